@@ -36,7 +36,7 @@ def coefficient_tests(
     """
     design = rows.select(features)
     model = least_squares(rows, features, label)
-    coefficients = np.append(*model.unscaled())
+    coefficients = model.raw_weights()
     df = rows.n - len(coefficients)
     if design_rank(rows, features) < len(coefficients):
         gram = np.block([[rows.n, rows.n * design.mean], [rows.n * design.mean[:, None], design.gram]])

@@ -49,11 +49,17 @@ class LinearModel:
         """The chance of class 1, if the weighted sum is a log-odds."""
         return F.expr(f"1 / (1 + exp(-{self.score_sql(features)}))")
 
-    def unscaled(self) -> tuple[float, np.ndarray]:
-        """The intercept and slopes that map raw features to the raw label."""
-        centres, scales = self.scaler.arrays([*self.coefficients, self.label])
-        slopes = np.array(list(self.coefficients.values())) / scales[:-1] * scales[-1]
-        return self.intercept * scales[-1] + centres[-1] - slopes @ centres[:-1], slopes
+    def raw_weights(self, names: Sequence[str] | None = None) -> np.ndarray:
+        """The intercept, then the slopes that map these raw features to the raw label."""
+        names = list(self.coefficients) if names is None else names
+        centres, scales = self.scaler.arrays([*names, self.label])
+        slopes = np.array([self.coefficients.get(name, 0.0) for name in names])
+        slopes = slopes / scales[:-1] * scales[-1]
+        return np.append(self.intercept * scales[-1] + centres[-1] - slopes @ centres[:-1], slopes)
+
+    def raw_terms(self) -> dict[str, float]:
+        """The :meth:`raw_weights` by name, for a report."""
+        return dict(zip([INTERCEPT, *self.coefficients], self.raw_weights().tolist(), strict=True))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its coefficient and the centre and scale of its feature."""
@@ -125,9 +131,9 @@ def least_squares(
 def errors(model: LinearModel, rows: Moments, label: str | None = None) -> Errors:
     """The model's errors on any rows, from their moments alone."""
     used = rows.select([*model.coefficients, label or model.label])
-    offset, slopes = model.unscaled()
-    weights = np.append(-slopes, 1.0)
-    sse = weights @ used.scatter @ weights + used.n * (weights @ used.mean - offset) ** 2
+    raw = model.raw_weights()
+    weights = np.append(-raw[1:], 1.0)
+    sse = weights @ used.scatter @ weights + used.n * (weights @ used.mean - raw[0]) ** 2
     return Errors(used.n, max(float(sse), 0.0), float(used.scatter[-1, -1]))
 
 

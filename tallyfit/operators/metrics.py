@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,12 @@ def mean_measure(confusions: Sequence[Confusion], measure: str) -> float:
     return fmean(getattr(confusion, measure) for confusion in confusions)
 
 
+def mean_and_deviation(runs: Sequence[Mapping[str, float]]) -> dict[str, dict[str, float]]:
+    """The mean and population deviation of each measure over folds or runs."""
+    columns = {name: [run[name] for run in runs] for name in runs[0]}
+    return {name: {"mean": np.mean(found), "std": np.std(found)} for name, found in columns.items()}
+
+
 def confusion_counts(
     df: DataFrame, actual: str, probability: str, by: Sequence[str] = (), cutoff: float = 0.5
 ) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyfit.functions.columns import all_finite, literal, quoted
-from tallyfit.operators.blocks import Blocks, cached_blocks
+from tallyfit.functions.columns import Features, all_finite, as_features, literal, quoted
+from tallyfit.operators.blocks import Blocks, aggregate_rows, cached_blocks, merge_keyed
+from tallyfit.operators.linear import Errors, LinearModel
+from tallyfit.operators.moments import Moments
 
 # How far above zero the lowest value is moved if it is not positive.
 SHIFT_MARGIN = 1e-6
@@ -51,6 +54,49 @@ class BoxCox:
         return f"(exp({log}) + {literal(self.shift)})"
 
 
+def clipped_log_errors(
+    df: DataFrame,
+    features: Features,
+    target: str,
+    group_sql: str,
+    models: Mapping[int, Sequence[LinearModel]],
+    highest: float,
+) -> dict[int, list[tuple[Errors, Errors]]]:
+    """Errors in original and in log units of models of ``ln(1 + target)``, all from one pass.
+
+    Each group of rows is predicted by its own models, and predictions are clipped to
+    ``[0, highest]``. These errors are not linear, so they cannot be had from moments.
+    """
+    names = list(as_features(features))
+    weights = {
+        group: np.array([model.raw_weights(names) for model in some]).T
+        for group, some in models.items()
+    }
+
+    def summarise(block: np.ndarray) -> dict[tuple[int, str], np.ndarray | Moments]:
+        sums = {}
+        for group, matrix in weights.items():
+            rows = block[block[:, 0] == group]
+            actual = np.column_stack([rows[:, 1], np.log1p(rows[:, 1])])
+            logs = np.clip(rows[:, 2:] @ matrix, 0, highest)
+            misses = np.expm1(logs) - actual[:, :1], logs - actual[:, 1:]
+            sums[group, "sse"] = np.square(misses).sum(1)
+            sums[group, "actual"] = Moments.of_block(("original", "log"), actual)
+        return sums
+
+    layout = [group_sql, quoted(target), "1", *as_features(features).values()]
+    sums = aggregate_rows(df, layout, summarise, merge_keyed)
+    sums = sums or summarise(np.empty((0, len(layout))))
+    found = {}
+    for group in models:
+        n, (sst, log_sst) = sums[group, "actual"].n, np.diag(sums[group, "actual"].scatter)
+        found[group] = [
+            (Errors(n, sse, sst), Errors(n, log_sse, log_sst))
+            for sse, log_sse in sums[group, "sse"].T
+        ]
+    return found
+
+
 def _best_power(logs: Blocks) -> float:
     """Search a grid of powers per pass, narrowing around the best; the problem is convex.
 

@@ -7,12 +7,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from tallyfit.functions.columns import Features
 from tallyfit.operators.diagnostics import goodness_of_fit
 from tallyfit.operators.linear import LinearModel, errors, least_squares
-from tallyfit.operators.moments import Moments, merged
+from tallyfit.operators.moments import Moments, merged, moments_by
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import RELATIVE_TOLERANCE, dense_ranks, ranked, weakest
+from tallyfit.operators.splits import Split
 
 
 class Fold(NamedTuple):
@@ -37,6 +40,12 @@ def leave_each_out(parts: Sequence[Moments]) -> list[Fold]:
     return [Fold(merged([*parts[:i], *parts[i + 1 :]]), part) for i, part in enumerate(parts)]
 
 
+def side_moments(df: DataFrame, features: Features, split: Split) -> Fold:
+    """The train side against the test side, from one pass."""
+    sides = moments_by(df, features, split.is_test_sql)
+    return Fold(train=sides[False], held_out=sides[True])
+
+
 def validate(fold: Fold, features: Sequence[str], label: str) -> Validation:
     """Fit by least squares and judge. The criteria are those of the standardised label."""
     if not fold.train.n:

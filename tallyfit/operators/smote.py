@@ -12,6 +12,7 @@ from tallyfit.functions.draws import DEFAULT_SEED, hash_sql, uniform
 from tallyfit.operators.joins import Lookup
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.ranking import row_numbers
+from tallyfit.operators.relational import select_columns
 from tallyfit.operators.scaling import UNSCALED, Scaler
 from tallyfit.session import concurrently, pin, small_table
 
@@ -87,6 +88,19 @@ def smote(
     )
 
 
+def balanced_rows(
+    df: DataFrame, key: str, features: Features, label: str, scaler: Scaler = UNSCALED
+) -> DataFrame:
+    """The label and ``vector`` of the real rows and of their :func:`smote` rows together."""
+    real = as_vectors(df, features, label)
+    return real.union(select_columns(smote(df, key, features, label, [scaler]), real.columns))
+
+
+def as_vectors(df: DataFrame, features: Features, label: str) -> DataFrame:
+    """Real rows in the form of synthetic ones: the label and ``vector``."""
+    return df.selectExpr(quoted(label), f"{array_sql(features)} AS vector")
+
+
 def vector_features(features: Features) -> dict[str, str]:
     """The same features, read from the array column ``vector``."""
     return {name: f"vector[{i}]" for i, name in enumerate(features)}

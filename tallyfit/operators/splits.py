@@ -22,9 +22,10 @@ from tallyfit.functions.draws import DEFAULT_SEED, hash_sql
 from tallyfit.operators.ranking import row_numbers
 from tallyfit.session import small_table
 
+# The number of the test side among the folds.
+TEST = -1
 MAX_STRATA = 100
 _BITS_PER_PASS = 10
-_TEST = -1
 
 Stratum = int | str | None
 _Group = tuple[int, Stratum]
@@ -48,11 +49,9 @@ class Split:
     @property
     def part_sql(self) -> str:
         """SQL for a row's fold, or -1 on the test side."""
-        draw = hash_sql(self.key, seed=self.seed)
-        stratum = quoted(self.strata) if self.strata else "0"
         cases = [
-            f"WHEN {stratum} <=> {literal(value)} AND {draw} <= {literal(last)} THEN {part}"
-            for value, parts in self.parts.items()
+            f"WHEN {self._up_to_sql(stratum, last)} THEN {part}"
+            for stratum, parts in self.parts.items()
             for part, last in parts
         ]
         return f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
@@ -60,7 +59,13 @@ class Split:
     @property
     def is_test_sql(self) -> str:
         """SQL that is true on the test side."""
-        return f"({self.part_sql} = {_TEST})"
+        ranges = [
+            self._up_to_sql(stratum, last)
+            for stratum, parts in self.parts.items()
+            for part, last in parts
+            if part == TEST
+        ]
+        return f"({' OR '.join(ranges) or 'false'})"
 
     @property
     def side(self) -> Column:
@@ -70,7 +75,7 @@ class Split:
     @property
     def fold(self) -> Column:
         """The column ``fold``, which is null on the test side."""
-        return F.expr(f"nullif({self.part_sql}, {_TEST}) AS fold")
+        return F.expr(f"nullif({self.part_sql}, {TEST}) AS fold")
 
     def train(self, df: DataFrame) -> DataFrame:
         """The train rows of ``df``."""
@@ -80,6 +85,10 @@ class Split:
         """The test rows of ``df``."""
         return df.where(self.is_test_sql)
 
+    def _up_to_sql(self, stratum: Stratum, last: int) -> str:
+        up_to = f"{hash_sql(self.key, seed=self.seed)} <= {literal(last)}"
+        return f"{quoted(self.strata)} <=> {literal(stratum)} AND {up_to}" if self.strata else up_to
+
 
 def holdout(
     df: DataFrame,
@@ -129,7 +138,7 @@ def repeated_holdouts(
 
     counts, last_draws = _order_statistics(draws, len(seeds), ends_of)
     sizes = sizes_of(counts)
-    n_test = sum(parts.get(_TEST, 0) for parts in sizes.values())
+    n_test = sum(parts.get(TEST, 0) for parts in sizes.values())
     return [
         Split(
             key,
@@ -177,7 +186,7 @@ def _part_sizes(
     for turn, stratum in enumerate(strata):
         held_out = counts[stratum] * n_test // total + (turn < spare)
         kept = counts[stratum] - held_out
-        parts = enumerate([held_out, *_even_sizes(kept, folds, dealt)], start=_TEST)
+        parts = enumerate([held_out, *_even_sizes(kept, folds, dealt)], start=TEST)
         sizes[stratum] = {part: size for part, size in parts if size}
         dealt += kept
     return sizes

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyfit.functions.columns import all_finite, literal, quoted, stacked, stacked_numbers
 from tallyfit.functions.numeric import CURVE_TRANSFORMS, transform_sql
 from tallyfit.operators.linear import errors, least_squares
-from tallyfit.operators.moments import moments_by
 from tallyfit.operators.ranking import tolerant_place
+from tallyfit.operators.selection import side_moments
+from tallyfit.operators.splits import Split
 from tallyfit.operators.trends import line_fits
 from tallyfit.session import small_table
 
@@ -54,7 +55,7 @@ def search_each(df: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     return tolerant_place(lines, ["column_name"], "rmse", "transform_name", tolerance=1e-12)
 
 
-def search_together(df: DataFrame, names: Sequence[str], label: str, is_test_sql: str) -> DataFrame:
+def search_together(df: DataFrame, names: Sequence[str], label: str, split: Split) -> DataFrame:
     """Apply each transform to all columns of a regression, and compare errors. One pass."""
     features = {label: quoted(label)}
     transforms = [*CURVE_TRANSFORMS, "plain"]
@@ -62,8 +63,7 @@ def search_together(df: DataFrame, names: Sequence[str], label: str, is_test_sql
         values = {f"{transform}({name})": transform_sql(transform, name) for name in names}
         features |= {name: f"IF({_is_usable_sql(x)}, {x}, 0)" for name, x in values.items()}
         features[f"{transform} is usable"] = " AND ".join(map(_is_usable_sql, values.values()))
-    sides = moments_by(df, features, is_test_sql)
-    train, test = sides[False], sides[True]
+    train, test = side_moments(df, features, split)
     rows = []
     for transform in transforms:
         is_valid = bool((train + test).select([f"{transform} is usable"]).low[0] > 0)

@@ -4,3 +4,18 @@ A job is a function ``job(spark, data_dir)`` that returns its result as a DataFr
 write files take an optional ``output_dir`` or ``model_dir``; without one they write to a new
 folder under ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import TypeVar
+
+Job = TypeVar("Job", bound=Callable)
+
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line under its own name. It is returned unchanged."""
+    JOBS[function.__name__] = function
+    return function

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -73,10 +73,17 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """Turn fitted state or a report into a DataFrame; NaN and infinities become null."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, map(defined, row), strict=True)) for row in rows]
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """Turn fitted state or a report into a DataFrame; NaN and infinities become null.
+
+    A row gives its values in the order of the schema, or by name.
+    """
+    struct, records = StructType.fromDDL(schema), []
+    for row in rows:
+        named = row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
+        records.append({name: defined(named[name]) for name in struct.names})
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
