@@ -91,18 +91,35 @@ def with_finite(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.withColumns({name: finite(name) for name in names})
 
 
-def stacked(
-    df: DataFrame, features: Features, name: str, value: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Long form: one row per input row and feature, so one aggregation serves all features."""
-    cells = ", ".join(
-        f"struct({literal(feature)} AS {quoted(name)}, {sql} AS {quoted(value)})"
-        for feature, sql in as_features(features).items()
-    )
-    return df.selectExpr(*map(quoted, keep), f"inline(array({cells}))")
+def element_sql(values: Iterable[str | int | float | None], position_sql: str) -> str:
+    """SQL for the one of these constants that stands at a position, counted from 0."""
+    return f"array({', '.join(map(literal, values))})[{position_sql}]"
+
 
+def cells(df: DataFrame, features: Features, keep: Sequence[str] = ()) -> DataFrame:
+    """Long form: a row of ``column_no`` and ``value`` per feature, so one aggregation serves all.
 
-def stacked_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The finite cells of numeric columns as rows of ``column_name`` and ``value``."""
+    Grouping by a position is several times faster than by a name; see :func:`with_column_name`.
+    """
+    values = ", ".join(as_features(features).values())
+    return df.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS (column_no, value)")
+
+
+def numeric_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The finite :func:`cells` of numeric columns."""
     numbers = {name: f"double({quoted(name)})" for name in names}
-    return stacked(df, numbers, "column_name", "value", keep).where(all_finite("value"))
+    return cells(df, numbers, keep).where(all_finite("value"))
+
+
+def with_column_name(df: DataFrame, features: Features, name: str = "column_name") -> DataFrame:
+    """Replace ``column_no`` by the name of the feature at that position."""
+    named = f"{element_sql(features, 'column_no')} AS {quoted(name)}"
+    return df.selectExpr(*(named if c == "column_no" else quoted(c) for c in df.columns))
+
+
+def stacked(
+    df: DataFrame, features: Features, name: str, value: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`cells` with the feature in the column ``name`` and its value in ``value``."""
+    long_form = cells(df, features, keep).withColumnRenamed("value", value)
+    return with_column_name(long_form, features, name)

@@ -18,7 +18,12 @@ DEFAULT_SEED = 42
 
 def hash_sql(*keys: str, seed: int | str) -> str:
     """SQL for a 64-bit draw. On a single bigint key it is one-to-one, so draws never tie."""
-    return f"xxhash64({literal(seed)}, {', '.join(map(quoted, keys))}, {literal(seed)})"
+    return seeded_hash_sql(literal(seed), *keys)
+
+
+def seeded_hash_sql(seed_sql: str, *keys: str) -> str:
+    """:func:`hash_sql` with a seed that may differ from row to row."""
+    return f"xxhash64({', '.join(map(quoted, keys))}, {seed_sql})"
 
 
 def uniform(*keys: str, seed: int | str) -> Column:

@@ -21,7 +21,7 @@ def _vectorised(function: Callable[..., np.ndarray], *arguments: ColumnLike) ->
         values = (array.to_numpy(zero_copy_only=False) for array in arrays)
         return pa.array(function(*values), pa.float64(), from_pandas=True)
 
-    udf = F.arrow_udf(evaluate, "double", F.ArrowUDFType.SCALAR)
+    udf = F.arrow_udf(evaluate, "double")
     return udf(*(column(argument).cast("double") for argument in arguments))
 
 

@@ -6,10 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import is_finite_sql, literal, quoted, stacked, with_finite
+from tallyfit.functions.columns import (
+    cells,
+    element_sql,
+    is_finite_sql,
+    literal,
+    quoted,
+    with_column_name,
+    with_finite,
+)
 from tallyfit.session import small_table
 
 
@@ -46,9 +54,20 @@ class EqualBins:
             for name, (low, high, _) in self.ranges.items()
         }
 
-    def assign(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One row of ``column_name`` and ``bin_no`` per finite cell."""
-        return stacked(df, self.features(), "column_name", "bin_no", keep).dropna(subset="bin_no")
+    def summarise(
+        self, df: DataFrame, aggregates: Sequence[Column] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The count ``n`` per ``column_name`` and non-empty ``bin_no``.
+
+        Further ``aggregates`` may use the columns in ``keep``.
+        """
+        counts = (
+            cells(df, self.features(), keep)
+            .dropna(subset="value")
+            .groupBy("column_no", F.col("value").alias("bin_no"))
+            .agg(F.count("*").alias("n"), *aggregates)
+        )
+        return with_column_name(counts, list(self.ranges))
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """Every bin of every column that has values, with its edges."""
@@ -64,7 +83,7 @@ class EqualBins:
 def histograms(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     """Counts and densities of the finite values of several columns, empty bins included."""
     grid = EqualBins.fit(df, names, bins, margin=0.5)
-    counts = grid.assign(df).groupBy("column_name", "bin_no").count()
+    counts = grid.summarise(df)
     return (
         grid.edges(df.sparkSession)
         .join(F.broadcast(counts), ["column_name", "bin_no"], "left")
@@ -73,8 +92,8 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
             "bin_no",
             "bin_low",
             "bin_high",
-            "nvl(count, 0) AS n",
-            "try_divide(nvl(count, 0) / n_values, width) AS density",
+            "nvl(n, 0) AS n",
+            "try_divide(nvl(n, 0) / n_values, width) AS density",
         )
     )
 
@@ -85,19 +104,19 @@ def pair_density(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     numbers = EqualBins.fit(df, names, bins).features()
     pairs = list(combinations(names, 2))
     # Each cell is counted under a single integer and named only after the aggregation.
-    cells = ", ".join(
+    codes = ", ".join(
         f"({i} * {bins} + {quoted(a)}) * {bins} + {quoted(b)}" for i, (a, b) in enumerate(pairs)
     )
-    first, second = (f"array({', '.join(map(literal, side))})" for side in zip(*pairs, strict=True))
+    pair_no = f"int(cell DIV {bins**2})"
     return (
         df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in numbers.items()))
-        .selectExpr(f"explode(array({cells})) AS cell")
+        .selectExpr(f"explode(array({codes})) AS cell")
         .dropna()
         .groupBy("cell")
         .count()
         .selectExpr(
-            f"{first}[int(cell DIV {bins**2})] AS column_a",
-            f"{second}[int(cell DIV {bins**2})] AS column_b",
+            f"{element_sql([a for a, _ in pairs], pair_no)} AS column_a",
+            f"{element_sql([b for _, b in pairs], pair_no)} AS column_b",
             f"int(cell DIV {bins} % {bins}) AS bin_a",
             f"cell % {bins} AS bin_b",
             "count AS n",

@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,31 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def split_by(table: pa.Table, key: str) -> dict[Any, pa.Table]:
+    """The rows for each value of a column with few values."""
+    values = pc.unique(table[key]).to_pylist()
+    return {value: table.filter(pc.equal(table[key], value)) for value in values}
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables of about this many rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_matrix(features: Features, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An ``array<double>`` column computed from blocks of feature rows, one result row per row."""
 
     def apply(vectors: pa.Array) -> pa.Array:
         return to_vectors(function(to_matrix(vectors)))
 
-    return F.arrow_udf(apply, "array<double>", F.ArrowUDFType.SCALAR)(F.expr(array_sql(features)))
+    return F.arrow_udf(apply, "array<double>")(F.expr(array_sql(features)))
 
 
 def merge_keyed(left: dict, right: dict) -> dict:
@@ -56,14 +75,37 @@ def merge_keyed(left: dict, right: dict) -> dict:
     return left | {key: left[key] + part if key in left else part for key, part in right.items()}
 
 
+def aggregate_batches(
+    df: DataFrame, summarise: Callable[[pa.RecordBatch], Any], merge: Merge = operator.add
+) -> Any:
+    """Merge ``summarise(batch)`` over all Arrow batches in one pass; ``None`` if there are none."""
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for part in map(summarise, batches):
+            total = part if total is None else merge(total, part)
+        if total is not None:
+            yield pa.record_batch({"partial": [cloudpickle.dumps(total)]})
+
+    partials = df.mapInArrow(summarise_partition, "partial binary")
+    tasks = partials.rdd.getNumPartitions()
+    if tasks <= FAN_IN:
+        parts = [cloudpickle.loads(row.partial) for row in partials.collect()]
+        return reduce(merge, parts) if parts else None
+
+    def merge_present(left: Any, right: Any) -> Any:
+        return right if left is None else left if right is None else merge(left, right)
+
+    return partials.rdd.map(lambda row: cloudpickle.loads(row.partial)).treeAggregate(
+        None, merge_present, merge_present, depth=math.ceil(math.log(tasks, FAN_IN))
+    )
+
+
 def aggregate_rows(
     df: DataFrame, layout: Sequence[str], summarise: Summarise, merge: Merge = operator.add
 ) -> Any:
-    """Merge ``summarise(block)`` over all rows in one pass; ``None`` if there are no rows.
-
-    ``layout`` gives the SQL for each column of a block. All values must be finite.
-    """
-    return _aggregate(_vectors(df, layout), lambda batch: [_block(batch)], summarise, merge)
+    """:func:`aggregate_batches` over finite matrices, whose columns ``layout`` gives as SQL."""
+    return aggregate_batches(_vectors(df, layout), lambda batch: summarise(_block(batch)), merge)
 
 
 class Blocks:
@@ -77,10 +119,11 @@ class Blocks:
         """Merge ``summarise(block)`` over all blocks in one pass; ``None`` if there are none."""
         width = self._width
 
-        def unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            return (np.frombuffer(cell.as_buffer()).reshape(-1, width) for cell in batch["block"])
+        def summarise_packed(batch: pa.RecordBatch) -> Any:
+            blocks = (np.frombuffer(cell.as_buffer()).reshape(-1, width) for cell in batch["block"])
+            return reduce(merge, map(summarise, blocks))
 
-        return _aggregate(self._packed, unpack, summarise, merge)
+        return aggregate_batches(self._packed, summarise_packed, merge)
 
 
 @contextmanager
@@ -107,26 +150,3 @@ def _block(batch: pa.RecordBatch) -> np.ndarray:
     if not np.isfinite(block).all():
         raise ValueError("features must be finite; fill or drop missing values first")
     return block
-
-
-def _aggregate(df: DataFrame, matrices: Callable, summarise: Summarise, merge: Merge) -> Any:
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for part in map(summarise, matrices(batch)):
-                total = part if total is None else merge(total, part)
-        if total is not None:
-            yield pa.record_batch({"partial": [cloudpickle.dumps(total)]})
-
-    partials = df.mapInArrow(summarise_partition, "partial binary")
-    tasks = partials.rdd.getNumPartitions()
-    if tasks <= FAN_IN:
-        parts = [cloudpickle.loads(row.partial) for row in partials.collect()]
-        return reduce(merge, parts) if parts else None
-
-    def merge_present(left: Any, right: Any) -> Any:
-        return right if left is None else left if right is None else merge(left, right)
-
-    return partials.rdd.map(lambda row: cloudpickle.loads(row.partial)).treeAggregate(
-        None, merge_present, merge_present, depth=math.ceil(math.log(tasks, FAN_IN))
-    )

@@ -140,15 +140,8 @@ def _kurtosis_z(kurtosis: float, n: float) -> float:
 def residual_profile(scored: DataFrame, bins: int) -> DataFrame:
     """Summarise ``residual`` in equal bins along ``actual``, ``fitted`` and ``residual``."""
     axes = EqualBins.fit(scored, ["actual", "fitted", "residual"], bins)
-    profile = (
-        axes.assign(scored, keep=["residual"])
-        .groupBy("column_name", "bin_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("residual").alias("mean_residual"),
-            F.expr("sqrt(avg(residual * residual)) AS rmse"),
-        )
-    )
+    measures = ("avg(residual) AS mean_residual", "sqrt(avg(residual * residual)) AS rmse")
+    profile = axes.summarise(scored, [F.expr(sql) for sql in measures], keep=["residual"])
     return profile.join(axes.edges(scored.sparkSession), ["column_name", "bin_no"]).selectExpr(
         "column_name AS axis", "bin_no", "bin_low", "bin_high", "n", "mean_residual", "rmse"
     )

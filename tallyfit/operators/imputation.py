@@ -9,11 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import array_sql, column, finite_sql, literal, quoted, with_finite
-from tallyfit.operators.neighbours import DEFAULT_LIMITS, SearchLimits, knn_join
+from tallyfit.functions.columns import (
+    all_finite,
+    array_sql,
+    column,
+    element_sql,
+    finite_sql,
+    literal,
+    quoted,
+    with_finite,
+)
+from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.profile import level_counts, top_levels
 from tallyfit.operators.quantiles import column_quantiles
 from tallyfit.operators.relational import columns_of_kind, derive_columns, select_columns
+from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits
 from tallyfit.session import concurrently
 
 FillValue = float | str | None
@@ -108,12 +118,14 @@ class KnnImputer:
     limits: SearchLimits = DEFAULT_LIMITS
 
     def gaps(self, df: DataFrame, key: str) -> DataFrame:
-        """One row per missing cell: its row's ``id`` and, as ``group``, its column's position."""
-        return self._cells(df, key).where("value IS NULL").drop("value")
+        """One query per missing cell: its row's ``id`` and, as ``need``, its column's position."""
+        incomplete = df.where(~F.coalesce(all_finite(*self.names), F.lit(False)))
+        cells = self._points(incomplete, key).selectExpr("*", "posexplode_outer(point) AS (need, x)")
+        return cells.where("x IS NULL").drop("x")
 
     def neighbours(self, df: DataFrame, key: str) -> DataFrame:
         """The :func:`knn_join` of all :meth:`gaps`."""
-        donors = self._cells(self.donors, self.donor_key).where("value IS NOT NULL")
+        donors = self._points(self.donors, self.donor_key)
         return knn_join(self.gaps(df, key), donors, self.k, self.slack, self.limits)
 
     def fills(self, df: DataFrame, key: str) -> DataFrame:
@@ -123,17 +135,17 @@ class KnnImputer:
             lambda: self.neighbours(df, key),
             lambda: column_means(self.donors, self.names),
         )
-        found = neighbours.groupBy("group", "id").agg(
+        found = neighbours.groupBy("group", "id", "need").agg(
             F.avg("value").alias("mean"), F.sort_array(F.collect_list("neighbour_id")).alias("ids")
         )
-        defaults = ", ".join(literal(means.get(name, self.fallback)) for name in self.names)
+        defaults = [means.get(name, self.fallback) for name in self.names]
         return (
             self.gaps(df, key)
-            .join(found, ["group", "id"], "left")
+            .join(found, ["group", "id", "need"], "left")
             .selectExpr(
                 f"id AS {quoted(key)}",
-                f"array({', '.join(map(literal, self.names))})[group] AS column_name",
-                f"coalesce(mean, array({defaults})[group]) AS imputed_value",
+                f"{element_sql(self.names, 'need')} AS column_name",
+                f"coalesce(mean, {element_sql(defaults, 'need')}) AS imputed_value",
                 "coalesce(ids, array()) AS donor_ids",
             )
         )
@@ -153,15 +165,6 @@ class KnnImputer:
         }
         return select_columns(derive_columns(df.join(per_row, key, "left"), filled), df.columns)
 
-    def _cells(self, df: DataFrame, key: str) -> DataFrame:
-        """One row per cell: its ``value`` and, as its ``point``, the rest of its row."""
-        cells = ", ".join(
-            f"struct({quoted(name)} AS value, "
-            f"{array_sql([other for other in self.names if other != name])} AS point)"
-            for name in self.names
-        )
-        return (
-            with_finite(df, self.names)
-            .selectExpr(f"bigint({quoted(key)}) id", f"posexplode(array({cells})) AS (group, cell)")
-            .select("group", "id", "cell.*")
-        )
+    def _points(self, df: DataFrame, key: str) -> DataFrame:
+        point = array_sql({name: finite_sql(quoted(name)) for name in self.names})
+        return df.selectExpr("0 AS group", f"bigint({quoted(key)}) AS id", f"{point} AS point")

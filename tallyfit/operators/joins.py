@@ -3,53 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, quoted
-from tallyfit.session import pin
+from tallyfit.session import pin, pin_and_measure
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, for many-to-one left joins. A miss gives nulls.
+    """A table with one row per key and a measured size, for many-to-one left joins.
 
-    It is broadcast only if its measured size is small. Otherwise both sides are shuffled, and the
-    rows of each hot key are salted over as many tasks as they need. The table is read more than
-    once, so it should be pinned or stored.
+    It is broadcast only if it is small. Otherwise both sides are shuffled, and the rows of each
+    hot key are salted over as many tasks as they need.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        on: Sequence[str],
-        broadcast_bytes: int = BROADCAST_BYTES,
-        rows_per_task: int = ROWS_PER_TASK,
-    ):
-        self.table = table
-        self.on = list(on)
-        self.broadcast_bytes = broadcast_bytes
-        self.rows_per_task = rows_per_task
-
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast. It is measured once."""
-        row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in self.table.dtypes)
-        size = self.table.selectExpr(f"sum({row_bytes})").collect()[0][0]
-        return (size or 0) <= self.broadcast_bytes
+    table: DataFrame
+    on: list[str]
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
+        """Compute and measure ``table`` once."""
+        row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in table.dtypes)
+        pinned, size = pin_and_measure(table, f"sum({row_bytes})")
+        return cls(pinned, list(on), size)
 
     def attach(self, df: DataFrame) -> DataFrame:
-        """Add the looked-up columns to every row of ``df``."""
-        if self.is_small:
+        """Add the looked-up columns to every row of ``df``; a miss gives nulls."""
+        if self.size_in_bytes <= BROADCAST_BYTES:
             return df.join(F.broadcast(self.table), self.on, "left")
         key = F.struct(*map(column, self.on))
         facts, table = df.withColumn("_key", key), self.table.withColumn("_key", key)
-        hot = F.broadcast(self._hot_keys(facts))
+        hot = F.broadcast(_hot_keys(facts))
         row_hash = f"xxhash64({', '.join(map(quoted, df.columns))})"
         salted = facts.join(hot, "_key", "left").selectExpr(
             *map(quoted, df.columns), f"pmod({row_hash}, nvl(_salts, 1)) AS _salt"
@@ -59,11 +51,12 @@ class Lookup:
         )
         return salted.join(copied.hint("merge"), [*self.on, "_salt"], "left").drop("_salt")
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """Keys with more rows than one task should take; there are under ``MAX_HOT_KEYS``."""
-        share = max(self.rows_per_task, facts.count() // MAX_HOT_KEYS)
-        counts = facts.groupBy("_key").count().where(f"count > {share}")
-        return pin(counts.selectExpr("_key", f"ceil(count / {share}) AS _salts"))
+
+def _hot_keys(facts: DataFrame) -> DataFrame:
+    """Keys with more rows than one task should take; there are under ``MAX_HOT_KEYS``."""
+    counts, total = pin_and_measure(facts.groupBy("_key").count(), "sum(count)")
+    share = max(ROWS_PER_TASK, total // MAX_HOT_KEYS)
+    return counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _salts")
 
 
 def _bytes_sql(name: str, kind: str) -> str:
@@ -77,7 +70,7 @@ def _bytes_sql(name: str, kind: str) -> str:
 
 def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Compute ``table`` once and attach it to ``df`` as a :class:`Lookup`."""
-    return Lookup(pin(table), on).attach(df)
+    return Lookup.of(table, on).attach(df)
 
 
 def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -87,8 +80,10 @@ def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         values = (F.first(column(name)).alias(name) for name in df.columns if name != key)
         return df.groupBy(column(key)).agg(F.count("*").alias(count), *values)
 
-    paired = pin(per_key(left, "_left").join(per_key(right, "_right"), key, "full"))
-    unpaired = paired.where("_left IS DISTINCT FROM 1 OR _right IS DISTINCT FROM 1").count()
+    paired, unpaired = pin_and_measure(
+        per_key(left, "_left").join(per_key(right, "_right"), key, "full"),
+        "count_if(_left IS DISTINCT FROM 1 OR _right IS DISTINCT FROM 1)",
+    )
     if unpaired:
         raise ValueError(f"{unpaired} values of {key} do not occur exactly once in both tables")
     return paired.drop("_left", "_right")

@@ -26,6 +26,9 @@ class Hits(NamedTuple):
     n_shared: np.ndarray
 
 
+_NO_HITS = Hits(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0))
+
+
 @dataclass(frozen=True, eq=False)
 class KdTree:
     """Nodes in level order. A node holds ``order[start : start + size]``; a leaf has ``left`` -1.
@@ -79,7 +82,8 @@ class KdTree:
         self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, known: np.ndarray
     ) -> KdTree:
         """The same cuts around other points, given the bounds of those in each leaf."""
-        tree = replace(self, low=self.low.copy(), high=self.high.copy(), known=self.known.copy())
+        boxes = {"low": self.low.copy(), "high": self.high.copy(), "known": self.known.copy()}
+        tree = replace(self, order=self.order[:0], **boxes)
         tree.low[leaves], tree.high[leaves], tree.known[leaves] = low, high, known
         for node in np.flatnonzero(self.left >= 0)[::-1]:
             children = slice(self.left[node], self.left[node] + 2)
@@ -87,6 +91,15 @@ class KdTree:
             tree.known[node] = tree.known[children].any(0)
         return tree
 
+    def fan_out(self, has: np.ndarray) -> float:
+        """How many leaves a typical point with only these coordinates cannot tell apart."""
+        leaves = np.ones(len(self.left))
+        for node in np.flatnonzero(self.left >= 0)[::-1]:
+            children = slice(self.left[node], self.left[node] + 2)
+            shares = self.size[children] / self.size[node] if has[self.axis[node]] else (1, 1)
+            leaves[node] = leaves[children] @ shares
+        return leaves[0]
+
     def leaf_of(self, points: np.ndarray, as_member: bool = False) -> np.ndarray:
         """A leaf near each point, or with ``as_member`` the leaf that it would be stored in."""
         node = np.zeros(len(points), np.int64)
@@ -119,13 +132,23 @@ class KdTree:
 
 def nearest(points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray) -> Hits:
     """The exact ``k`` nearest points of each query within its radius; earlier points win ties."""
-    tree = KdTree.build(points, max(_LEAF_SIZE, k))
-    stored = points[tree.order]
-    parts = []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = slice(first, first + _QUERIES_AT_ONCE)
-        hits = _search(tree, stored, queries[some], k, radius[some])
-        parts.append(hits._replace(query=hits.query + first))
+    has = ~np.isnan(queries)
+    packed = np.packbits(has, axis=1)
+    _, pattern, counts = np.unique(
+        packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True, return_counts=True
+    )
+    # Cuts along a coordinate are useless to queries that lack it; many such get their own tree.
+    pattern[counts[pattern] < _QUERIES_AT_ONCE] = -1
+    parts = [_NO_HITS]
+    for alike in (np.flatnonzero(pattern == value) for value in np.unique(pattern)):
+        axes = has[alike].any(0)
+        if not (len(points) and axes.any()):
+            continue
+        tree = KdTree.build(points[:, axes], max(_LEAF_SIZE, k))
+        stored = points[np.ix_(tree.order, axes)]
+        for some in np.array_split(alike, -(-len(alike) // _QUERIES_AT_ONCE)):
+            hits = _search(tree, stored, queries[np.ix_(some, axes)], k, radius[some])
+            parts.append(hits._replace(query=some[hits.query]))
     return Hits(*_joined(parts))
 
 
@@ -147,7 +170,7 @@ def _search(
     query, leaf, bound = tree.leaves_within(queries, radius)
     with np.errstate(all="ignore"):
         waiting = np.argsort(np.nan_to_num(bound / radius[query]))
-    best = Hits(query[:0], query[:0], bound[:0], bound[:0])
+    best = _NO_HITS
     while len(waiting):
         now, waiting = waiting[:_LEAVES_AT_ONCE], waiting[_LEAVES_AT_ONCE:]
         # A larger leaf holds copies of one point, of which only the first can be among the nearest.

@@ -37,8 +37,13 @@ class LinearModel:
     def score_sql(self, features: Features | None = None) -> str:
         """SQL for the weighted sum. A feature that ``features`` lacks counts as a raw 0."""
         given = as_features(list(self.coefficients) if features is None else features)
-        scaled = self.scaler.scaled({name: given.get(name, "0") for name in self.coefficients})
-        terms = [f"{literal(slope)} * {scaled[name]}" for name, slope in self.coefficients.items()]
+        centres, scales = self.scaler.arrays(list(self.coefficients))
+        terms = [
+            f"{literal(slope / scale)} * (({given.get(name, 0)}) - {literal(centre)})"
+            for (name, slope), centre, scale in zip(
+                self.coefficients.items(), centres, scales, strict=True
+            )
+        ]
         return sum_sql([literal(float(self.intercept)), *terms])
 
     def prediction(self, features: Features | None = None) -> Column:

@@ -7,41 +7,23 @@ distance of its k-th neighbour, and then only the cells that reach inside that b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import literal
-from tallyfit.functions.draws import uniform
-from tallyfit.operators.blocks import to_matrix
-from tallyfit.operators.kdtree import KdTree, nearest, ranges
-from tallyfit.session import pin, small_table
+from tallyfit.operators.blocks import in_chunks, split_by, to_matrix
+from tallyfit.operators.kdtree import nearest
+from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling
+from tallyfit.session import pin, pin_and_measure, small_table
 
-_HITS = "group int, id bigint, neighbour_id bigint, mean_square double, n_shared int, value double"
-_PLACED = "space int, id bigint, point array<double>, value double, leaf bigint"
-_ROUTED = "group int, id bigint, point array<double>, radius double, tile bigint"
-_SAMPLE_PER_CELL = 64
-_MAX_CELLS = 2**15
-_MAX_PROJECTIONS = 1024
-
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """Sizes, in rows, that shape the plan. None of them changes an exact result."""
-
-    broadcast_queries: int = 20_000
-    projection_queries: int = 5_000
-    cell_donors: int = 50_000
-    task_donors: int = 500_000
-    task_queries: int = 20_000
-
-
-DEFAULT_LIMITS = SearchLimits()
+_QUERY = ("group", "id", "need")
+_HITS = (
+    "group int, id bigint, need int, neighbour_id bigint, mean_square double, n_shared int,"
+    " value double"
+)
 
 
 def knn_join(
@@ -54,235 +36,123 @@ def knn_join(
     """For each query, its ``k`` nearest donors of the same group; the lower id wins ties.
 
     Both sides have ``group`` (an int with few values), a bigint ``id`` that is unique within its
-    group, and ``point`` (an array of finite doubles or nulls). Donors also carry a double
-    ``value``. Both are read several times, so they should be cheap to compute.
+    group, and ``point`` (an array of finite doubles or nulls). Both are read several times, so they
+    should be cheap to compute. A query may also have ``need``, the position of a coordinate that it
+    lacks: then only donors with that coordinate count, and it is returned as ``value``.
 
-    The result has ``group``, ``id``, ``place``, ``neighbour_id``, the donor's ``value``,
-    ``n_shared`` and ``mean_square``, the mean squared difference over the shared coordinates.
-    Points that share none are not neighbours.
+    The result has ``group``, ``id``, ``need``, ``place``, ``neighbour_id``, ``value``, ``n_shared``
+    and ``mean_square``, the mean squared difference over the shared coordinates. Points that share
+    none are not neighbours.
 
     A positive ``slack`` makes the search approximate: it skips cells that cannot improve a
     query's k-th ``mean_square`` by a factor of ``1 + slack`` (Arya et al., 1998).
     """
+    need = "need" if "need" in queries.columns else "-1 AS need"
+    queries = queries.selectExpr("group", "id", need, "point", "double('inf') AS radius")
+    donors = donors.select("group", "id", "point")
     if queries.count() <= limits.broadcast_queries:
         hits = _search_in_place(queries, donors, k, limits)
     else:
         hits = _search_by_cell(queries, donors, k, slack, limits)
-    closeness = Window.partitionBy("group", "id").orderBy("mean_square", "neighbour_id")
+    closeness = Window.partitionBy(*_QUERY).orderBy("mean_square", "neighbour_id")
     return hits.withColumn("place", F.row_number().over(closeness)).where(F.col("place") <= k)
 
 
-def _nearest_rows(queries: pa.Table, donors: pa.Table, k: int) -> pa.Table:
-    """One task's search: the nearest of these donors for each of these queries."""
-    donors = donors.sort_by("id")
-    radius = queries["radius"].to_numpy()
-    hits = nearest(to_matrix(donors["point"]), to_matrix(queries["point"]), k, radius)
-    return pa.table(
-        {
-            "group": queries["group"].take(hits.query),
-            "id": queries["id"].take(hits.query),
-            "neighbour_id": donors["id"].take(hits.point),
-            "mean_square": hits.mean_square,
-            "n_shared": hits.n_shared.astype(np.int32),
-            "value": donors["value"].take(hits.point),
-        }
-    )
-
-
-def _split(table: pa.Table | pa.RecordBatch, key: str) -> dict[int, pa.Table]:
-    keys = pc.unique(table[key]).to_pylist()
-    return {value: table.filter(pc.equal(table[key], value)) for value in keys}
-
-
 def _search_in_place(
     queries: DataFrame, donors: DataFrame, k: int, limits: SearchLimits
 ) -> DataFrame:
     """Send the few queries to every partition of the donors."""
-    unbounded = queries.selectExpr("group", "id", "point", "double('inf') AS radius")
-    shared = queries.sparkSession.sparkContext.broadcast(_split(unbounded.toArrow(), "group"))
-
-    def search_held(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, some in _split(pa.Table.from_batches(held), "group").items():
-            if group in shared.value:
-                yield from _nearest_rows(shared.value[group], some, k).to_batches()
+    shared = queries.sparkSession.sparkContext.broadcast(split_by(queries.toArrow(), "group"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= limits.task_donors:
-                yield from search_held(held)
-                held = []
-        if held:
-            yield from search_held(held)
+        for chunk in in_chunks(batches, limits.task_donors):
+            for group, some in split_by(chunk, "group").items():
+                if group in shared.value:
+                    ids, points = some["id"].to_numpy(), to_matrix(some["point"])
+                    hits, _ = _nearest_rows(shared.value[group], ids, points, k)
+                    yield from hits.to_batches()
 
-    return donors.select("group", "id", "point", "value").mapInArrow(search, _HITS)
+    return donors.mapInArrow(search, _HITS)
 
 
 def _search_by_cell(
     queries: DataFrame, donors: DataFrame, k: int, slack: float, limits: SearchLimits
 ) -> DataFrame:
-    queries, donors = _assign_spaces(queries, donors, limits)
-    # Of many copies of a point only the k lowest ids can be chosen; most go before the shuffle.
-    copy_no = F.row_number().over(Window.partitionBy("space", "point").orderBy("id"))
-    donors = pin(donors.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no"))
-    cells, tiled = _fill_cells(donors, _choose_cuts(donors, limits), limits)
-    unbounded = queries.selectExpr("*", "double('inf') AS radius")
-    at_home = _search_tiles(_route(unbounded, cells), tiled, k, limits)
-    if all(space.tiles.sum() == 1 for space in cells.values()):
-        return at_home
-    at_home = pin(at_home)
-    reach = at_home.groupBy("group", "id").agg(
-        F.expr(f"IF(count(*) < {k}, NULL, max(mean_square)) AS radius")
+    tiling, tiles = Tiling.of(queries, donors, k, limits)
+
+    def search(some: pa.Table, packed: pa.Table) -> pa.Table:
+        hits, _ = _nearest_rows(some, *tiling.unpack(packed), k)
+        return hits
+
+    def search_and_forward(some: pa.Table, packed: pa.Table) -> pa.Table:
+        """The hits in the home tile, and a copy of each query for every other tile in reach."""
+        hits, radius = _nearest_rows(some, *tiling.unpack(packed), k)
+        query, tile = tiling.farther_visits(some, radius / (1 + slack))
+        onward = some.select([*_QUERY, "point"]).take(query)
+        onward = onward.append_column("radius", [radius[query]]).append_column("tile", [tile])
+        return pa.concat_tables([hits, onward], promote_options="default")
+
+    schema = f"{_HITS}, point array<double>, radius double, tile bigint"
+    at_home, n_onward = pin_and_measure(
+        _with_tiles(pin(tiling.home_visits(queries)), tiles, search_and_forward, schema, limits),
+        "count(tile)",
     )
-    bounded = queries.join(reach, ["group", "id"], "left").fillna({"radius": np.inf})
-    farther = _route(bounded, cells, away_from_home=True, slack=slack)
-    return at_home.unionByName(_search_tiles(farther, tiled, k, limits))
-
-
-def _assign_spaces(
-    queries: DataFrame, donors: DataFrame, limits: SearchLimits
-) -> tuple[DataFrame, DataFrame]:
-    """Give each group a ``space`` of donors, and each common pattern of gaps a projected one.
-
-    Cuts along a coordinate cannot rule out any cell for a query that lacks it. Many such queries
-    therefore get a copy of the donors without that coordinate; rare ones search the full space.
-    """
-    queries = queries.withColumn("has", F.expr("transform(point, x -> x IS NOT NULL)"))
-    patterns = pin(queries.groupBy("group", "has").count())
-    common = patterns.where(F.col("count") >= limits.projection_queries)
-    own = common.orderBy(F.desc("count"), "group", "has").limit(_MAX_PROJECTIONS).drop("count")
-    others = patterns.join(own, ["group", "has"], "anti").select("group").distinct()
-    found = own.unionByName(others, allowMissingColumns=True).collect()
-    spaces = small_table(
-        queries.sparkSession,
-        [(space, *row) for space, row in enumerate(found)],
-        "space int, group int, has array<boolean>",
-    )
-    full = spaces.where("has IS NULL").selectExpr("group", "space AS full_space")
-    projected = "IF(has IS NULL, point, zip_with(point, has, (x, kept) -> IF(kept, x, NULL)))"
-    return (
-        queries.join(F.broadcast(spaces), ["group", "has"], "left")
-        .join(F.broadcast(full), "group", "left")
-        .selectExpr("group", "id", "point", "nvl(space, full_space) AS space"),
-        donors.join(F.broadcast(spaces), "group").selectExpr(
-            "space", "id", f"{projected} AS point", "value"
-        ),
-    )
-
-
-@dataclass(frozen=True, eq=False)
-class _Cells:
-    """The cells of one space. A cell is one tile, or several if one task cannot hold its donors."""
-
-    tree: KdTree
-    first_tile: np.ndarray
-    tiles: np.ndarray
-
-
-def _choose_cuts(donors: DataFrame, limits: SearchLimits) -> dict[int, KdTree]:
-    """Cut each space into cells of similar size, going by a sample of bounded size."""
-    sizes = dict(donors.groupBy("space").count().collect())
-    cell_size = max(limits.cell_donors, sum(sizes.values()) // _MAX_CELLS, _SAMPLE_PER_CELL)
-    rates = [
-        literal(_SAMPLE_PER_CELL / min(cell_size, sizes.get(space, 1)))
-        for space in range(max(sizes, default=0) + 1)
-    ]
-    sample = donors.where(uniform("id", seed="cuts") < F.expr(f"array({', '.join(rates)})[space]"))
-    return {
-        space: KdTree.build(
-            to_matrix(rows["point"]), _SAMPLE_PER_CELL if sizes[space] > cell_size else len(rows)
-        )
-        for space, rows in _split(sample.select("space", "point").toArrow(), "space").items()
-    }
-
-
-def _fill_cells(
-    donors: DataFrame, cuts: dict[int, KdTree], limits: SearchLimits
-) -> tuple[dict[int, _Cells], DataFrame]:
-    """Give every donor its ``tile``, and measure the bounds of each cell on all its donors."""
-    spark = donors.sparkSession
-    shared = spark.sparkContext.broadcast(cuts)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space, rows in _split(batch, "space").items():
-                leaves = shared.value[space].leaf_of(to_matrix(rows["point"]), as_member=True)
-                yield rows.append_column("leaf", pa.array(leaves))
-
-    def per_axis(template: str) -> str:
-        width = max((tree.low.shape[1] for tree in cuts.values()), default=1)
-        return f"array({', '.join(template.format(x=f'point[{i}]') for i in range(width))})"
-
-    placed = pin(donors.mapInArrow(place, _PLACED))
-    boxes = placed.groupBy("space", "leaf").agg(
-        F.expr(f"ceil(count(*) / {limits.task_donors}) AS tiles"),
-        F.expr(per_axis("IF(count({x}) = count(*), min({x}), NULL)")).alias("low"),
-        F.expr(per_axis("IF(count({x}) = count(*), max({x}), NULL)")).alias("high"),
-        F.expr(per_axis("count({x}) > 0")).alias("known"),
-    )
-    cells, directory, n_tiles = {}, [], 0
-    for space, rows in _split(boxes.toArrow(), "space").items():
-        leaves = rows["leaf"].to_numpy()
-        bounds = (to_matrix(rows[name]) for name in ("low", "high", "known"))
-        tiles = np.zeros(len(cuts[space].left), np.int64)
-        tiles[leaves] = rows["tiles"].to_numpy()
-        first_tile = n_tiles + np.cumsum(tiles) - tiles
-        cells[space] = _Cells(cuts[space].with_boxes(leaves, *bounds), first_tile, tiles)
-        directory += [(space, leaf, first_tile[leaf], tiles[leaf]) for leaf in leaves]
-        n_tiles += tiles.sum()
-    numbers = small_table(spark, directory, "space int, leaf bigint, first bigint, tiles bigint")
-    return cells, placed.join(F.broadcast(numbers), ["space", "leaf"]).selectExpr(
-        "id", "point", "value", "first + pmod(xxhash64(id), tiles) AS tile"
-    )
-
-
-def _route(
-    queries: DataFrame, cells: dict[int, _Cells], away_from_home: bool = False, slack: float = 0.0
+    hits = at_home.where("tile IS NULL").drop("point", "radius", "tile")
+    if not n_onward:
+        return hits
+    onward = at_home.where("tile IS NOT NULL").select(*_QUERY, "point", "radius", "tile")
+    return hits.union(_with_tiles(onward, tiles, search, _HITS, limits))
+
+
+def _with_tiles(
+    visits: DataFrame,
+    tiles: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    limits: SearchLimits,
 ) -> DataFrame:
-    """Send each query to its home tile, or to all other tiles within its ``radius``."""
-    shared = queries.sparkSession.sparkContext.broadcast(cells)
-
-    def visits(space: _Cells, rows: pa.RecordBatch) -> pa.RecordBatch:
-        points = to_matrix(rows["point"])
-        home = space.first_tile[space.tree.leaf_of(points)]
-        if not away_from_home:
-            return rows.append_column("tile", pa.array(home))
-        query, leaf, _ = space.tree.leaves_within(points, rows["radius"].to_numpy() / (1 + slack))
-        query = np.repeat(query, space.tiles[leaf])
-        tile = ranges(space.first_tile[leaf], space.tiles[leaf])
-        away = tile != home[query]
-        return rows.take(query[away]).append_column("tile", pa.array(tile[away]))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space, rows in _split(batch, "space").items():
-                if space in shared.value:
-                    yield visits(shared.value[space], rows.drop_columns("space"))
-
-    return queries.select("group", "id", "point", "radius", "space").mapInArrow(route, _ROUTED)
-
-
-def _search_tiles(routed: DataFrame, donors: DataFrame, k: int, limits: SearchLimits) -> DataFrame:
-    """Search each tile for its queries. A popular tile is copied to as many tasks as they need."""
-    spark, routed = routed.sparkSession, pin(routed)
-    plan, n_tasks = [], 0
-    for tile, n in sorted(routed.groupBy("tile").count().collect(), key=lambda row: -row[1]):
+    """Bring each tile and its visitors together. A popular tile is copied to several tasks."""
+    spark, plan, n_tasks = visits.sparkSession, [], 0
+    for tile, n in sorted(visits.groupBy("tile").count().collect(), key=lambda row: -row[1]):
         copies = -(-n // limits.task_queries)
         plan.append((tile, n_tasks, copies))
         n_tasks += copies
     tasks = F.broadcast(small_table(spark, plan, "tile bigint, first_task int, copies int"))
-    asking = routed.join(tasks, "tile").selectExpr(
-        "group", "id", "point", "radius", "first_task + int(pmod(xxhash64(id), copies)) AS task"
+    asking = visits.join(tasks, "tile").selectExpr(
+        *visits.columns, "first_task + int(pmod(xxhash64(id), copies)) AS task"
     )
-    giving = donors.join(tasks, "tile").selectExpr(
-        "id", "point", "value", "explode(sequence(first_task, first_task + copies - 1)) AS task"
+    giving = tiles.join(tasks, "tile").selectExpr(
+        "ids", "points", "explode(sequence(first_task, first_task + copies - 1)) AS task"
     )
     # An explicit count keeps Spark from merging partitions that are light in bytes but not in work.
-    partitions = max(1, min(n_tasks, 4 * spark.sparkContext.defaultParallelism))
+    partitions = max(1, min(n_tasks, 2 * spark.sparkContext.defaultParallelism))
     return (
         asking.repartitionById(partitions, "task")
         .groupBy("task")
         .cogroup(giving.repartitionById(partitions, "task").groupBy("task"))
-        .applyInArrow(lambda some, among: _nearest_rows(some, among, k), _HITS)
+        .applyInArrow(function, schema)
     )
+
+
+def _nearest_rows(
+    queries: pa.Table, ids: np.ndarray, points: np.ndarray, k: int
+) -> tuple[pa.Table, np.ndarray]:
+    """One task's search: the hits among these donors, and each query's k-th distance so far."""
+    wanted, needs = to_matrix(queries["point"]), queries["need"].to_numpy()
+    by_id, radius, found = np.argsort(ids), queries["radius"].to_numpy().copy(), []
+    for need in np.unique(needs):
+        asking = np.flatnonzero(needs == need)
+        usable = by_id if need < 0 else by_id[~np.isnan(points[by_id, need])]
+        hits = nearest(points[usable], wanted[asking], k, radius[asking])
+        query, donor = asking[hits.query], usable[hits.point]
+        radius[np.bincount(query, minlength=len(radius)) == k] = 0
+        np.maximum.at(radius, query, hits.mean_square)
+        columns = {
+            **{name: queries[name].take(query) for name in _QUERY},
+            "neighbour_id": ids[donor],
+            "mean_square": hits.mean_square,
+            "n_shared": hits.n_shared.astype(np.int32),
+            "value": pa.array(points[donor, need], mask=np.full(len(donor), need < 0)),
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found), radius

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import all_finite, literal, quoted, stacked_numbers
+from tallyfit.functions.columns import all_finite, literal, numeric_cells, quoted, with_column_name
 from tallyfit.functions.numeric import clip
 from tallyfit.operators.quantiles import column_quantiles
 
@@ -16,18 +16,15 @@ def zscore_outliers(
     df: DataFrame, key: str, names: Sequence[str], threshold: float = 3.0
 ) -> DataFrame:
     """The cells more than ``threshold`` population deviations from their column's mean."""
-    cells = stacked_numbers(df, names, [key])
-    per_column = cells.groupBy("column_name").agg(
+    cells = numeric_cells(df, names, [key])
+    per_column = cells.groupBy("column_no").agg(
         F.expr("avg(value) AS mean"),
         F.expr("IF(min(value) < max(value), stddev_pop(value), NULL) AS deviation"),
     )
-    return (
-        cells.join(F.broadcast(per_column), "column_name")
-        .selectExpr(
-            quoted(key), "column_name", "value", "try_divide(value - mean, deviation) AS z_score"
-        )
-        .where(F.abs("z_score") > threshold)
+    scored = cells.join(F.broadcast(per_column), "column_no").selectExpr(
+        quoted(key), "column_no", "value", "try_divide(value - mean, deviation) AS z_score"
     )
+    return with_column_name(scored.where(F.abs("z_score") > threshold), names)
 
 
 def percentile_outliers(df: DataFrame, value: str, lower: float, upper: float) -> DataFrame:

@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, finite, quoted, stacked, stacked_numbers
+from tallyfit.functions.columns import (
+    cells,
+    column,
+    finite,
+    numeric_cells,
+    quoted,
+    with_column_name,
+)
 from tallyfit.operators.joins import lookup_join
 from tallyfit.operators.quantiles import QUARTILES, quantile_of_ecdf
 from tallyfit.operators.ranking import ecdf, row_numbers, running_totals
 from tallyfit.operators.relational import columns_of_kind, kind_of
-from tallyfit.session import concurrently, pin, small_table
+from tallyfit.session import concurrently, small_table
 
 
 def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +57,8 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 def describe_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The :func:`group_stats` of each column, one row per ``column_name``."""
-    described = group_stats(stacked_numbers(df, names), "value", ["column_name"]).drop("n_rows")
+    statistics = group_stats(numeric_cells(df, names), "value", ["column_no"]).drop("n_rows")
+    described = with_column_name(statistics, names)
     wanted = small_table(df.sparkSession, zip(names), "column_name string")
     return wanted.join(F.broadcast(described), "column_name", "left").fillna({"n": 0})
 
@@ -62,12 +70,13 @@ def level_counts(
 
     Further ``aggregates`` may use the columns in ``keep``.
     """
-    return (
-        stacked(df, names, "column_name", "level_name", keep)
-        .dropna(subset="level_name")
-        .groupBy("column_name", "level_name")
+    counts = (
+        cells(df, names, keep)
+        .dropna(subset="value")
+        .groupBy("column_no", F.col("value").alias("level_name"))
         .agg(F.count("*").alias("n"), *aggregates)
     )
+    return with_column_name(counts, names)
 
 
 def top_levels(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
@@ -137,7 +146,7 @@ def crosstab(df: DataFrame, rows: str, columns: str, levels: Sequence[str | int]
 def box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts per group, with fences ``reach`` IQRs out.
 
-    For one box per column, pass :func:`stacked_numbers` and group by ``column_name``.
+    For one box per column, pass :func:`numeric_cells` and group by ``column_no``.
     """
     distribution = ecdf(df, value, by)
     quartiles = distribution.groupBy(*map(column, by)).agg(

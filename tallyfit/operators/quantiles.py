@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import all_finite, column, literal, quoted, stacked_numbers
+from tallyfit.functions.columns import all_finite, column, literal, numeric_cells, quoted
 from tallyfit.operators.ranking import ecdf
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -45,8 +45,8 @@ def column_quantiles(
 ) -> dict[str, list[float]]:
     """Exact quantiles of several columns from one scan. A column without values is left out."""
     named = {f"q{i}": p for i, p in enumerate(probabilities)}
-    rows = quantiles(stacked_numbers(df, names), "value", named, ["column_name"]).collect()
-    return {name: values for name, *values in rows}
+    rows = quantiles(numeric_cells(df, names), "value", named, ["column_no"]).collect()
+    return {names[position]: values for position, *values in rows}
 
 
 def approximate_quantiles(

@@ -13,9 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import ColumnLike, all_finite, column, literal, quoted
-from tallyfit.session import pin
+from tallyfit.functions.columns import ColumnLike, all_finite, column, element_sql, quoted
+from tallyfit.session import pin, pin_and_measure
 
+# The most rows of one group that go to one task.
+WINDOW_ROWS = 100_000
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
@@ -43,26 +45,40 @@ def row_numbers(
     df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
     """Number the rows of each group from 1. Without groups the result is also stored in order."""
-    sliced = _sorted_slices(df, [*by, *order_by])
+    if by:
+        counted = running_totals(df.withColumn("_one", F.lit(1)), order_by, ["_one"], by)
+        return counted.withColumnRenamed("_one_up_to", name).drop("_one", "_one_total")
+    sliced = _sorted_slices(df, order_by)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    overall = F.expr(f"array({', '.join(map(literal, starts))})[_slice] + _position")
-    numbered = sliced.withColumn(name, overall).drop("_slice", "_position")
-    if not by:
-        return numbered
-    grouped = numbered.withColumn("_group", _group_key(by))
-    firsts = pin(grouped.groupBy("_group").agg(F.min(column(name)).alias("_first")))
-    return (
-        grouped.join(firsts, "_group")
-        .withColumn(name, column(name) - F.col("_first") + 1)
-        .drop("_group", "_first")
-    )
+    place = F.expr(f"{element_sql(starts, '_slice')} + _position")
+    return sliced.withColumn(name, place).drop("_slice", "_position")
 
 
 def running_totals(
     df: DataFrame, order_by: Sequence[ColumnLike], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each amount's running sum ``<amount>_up_to`` and its group total ``<amount>_total``."""
+    """Add each amount's running sum ``<amount>_up_to`` and its group total ``<amount>_total``.
+
+    The groups are measured first; only if one is too large for a window are they sliced.
+    """
+    rows, size = pin_and_measure(df)
+    if by and size > WINDOW_ROWS:
+        [(size,)] = rows.groupBy(*map(column, by)).count().agg(F.max("count")).collect()
+    if not by or size > WINDOW_ROWS:
+        return _sliced_totals(rows, order_by, amounts, by)
+    group = Window.partitionBy(*map(column, by))
+    so_far = group.orderBy(*map(column, order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        "*",
+        *(F.sum(column(name)).over(so_far).alias(f"{name}_up_to") for name in amounts),
+        *(F.sum(column(name)).over(group).alias(f"{name}_total") for name in amounts),
+    )
+
+
+def _sliced_totals(
+    df: DataFrame, order_by: Sequence[ColumnLike], amounts: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     sliced = _sorted_slices(df, [*by, *order_by]).withColumn("_group", _group_key(by))
     all_slices = Window.partitionBy("_group")
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,12 +112,12 @@ def with_previous(df: DataFrame, order_by: Sequence[ColumnLike], value: str) ->
     """Add ``previous``: the number ``value`` in the row before, across the whole table."""
     sliced = _sorted_slices(df, order_by)
     last = dict(sliced.groupBy("_slice").agg(F.max_by(column(value), "_position")).collect())
-    carried = accumulate(range(max(last, default=0)), lambda held, i: last.get(i, held), initial=())
-    handed_over = ", ".join("double(NULL)" if held == () else literal(held) for held in carried)
+    handed_over = [None]
+    for i in range(max(last, default=0)):
+        handed_over.append(last.get(i, handed_over[-1]))
     within = F.lag(column(value)).over(Window.partitionBy("_slice").orderBy("_position"))
-    previous = F.when(F.col("_position") > 0, within).otherwise(
-        F.expr(f"array({handed_over})[_slice]")
-    )
+    across = F.expr(element_sql(handed_over, "_slice"))
+    previous = F.when(F.col("_position") > 0, within).otherwise(across)
     return sliced.withColumn("previous", previous).drop("_slice", "_position")
 
 

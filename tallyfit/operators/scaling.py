@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from tallyfit.functions.columns import (
     Features,
-    array_sql,
     as_features,
+    cells,
     finite_sql,
     literal,
     quoted,
@@ -113,17 +113,16 @@ def robust_by_fold(df: DataFrame, features: Features, fold_sql: str, folds: int)
     """For each fold, the robust scaler of the other folds' rows, all from one scan."""
     names = list(as_features(features))
     counts = (
-        df.selectExpr(f"{fold_sql} AS fold", f"{array_sql(features)} AS vector")
-        .selectExpr("fold", "posexplode(vector) AS (feature_no, value)")
-        .groupBy("fold", "feature_no", "value")
+        cells(df.selectExpr("*", f"{fold_sql} AS _fold"), features, keep=["_fold"])
+        .groupBy("_fold", "column_no", "value")
         .count()
         .selectExpr("*", f"explode(sequence(0, {folds - 1})) AS held_out")
-        .where("fold != held_out")
+        .where("_fold != held_out")
     )
-    cuts = quantiles(counts, "value", QUARTILES, ["held_out", "feature_no"], times="count")
+    cuts = quantiles(counts, "value", QUARTILES, ["held_out", "column_no"], times="count")
     found: list[dict[str, list[float]]] = [{} for _ in range(folds)]
-    for fold, feature_no, *quartiles in cuts.collect():
-        found[fold][names[feature_no]] = quartiles
+    for fold, position, *quartiles in cuts.collect():
+        found[fold][names[position]] = quartiles
     return [Scaler.robust(quartiles) for quartiles in found]
 
 

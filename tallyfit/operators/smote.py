@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import Features, array_sql, as_features, literal, quoted
+from tallyfit.functions.columns import Features, array_sql, as_features, element_sql, quoted
 from tallyfit.functions.draws import DEFAULT_SEED, hash_sql, uniform
 from tallyfit.operators.joins import Lookup
 from tallyfit.operators.neighbours import knn_join
@@ -16,6 +16,8 @@ from tallyfit.operators.relational import select_columns
 from tallyfit.operators.scaling import UNSCALED, Scaler
 from tallyfit.session import concurrently, pin, small_table
 
+_LAPS_PER_ROW = 10_000
+
 
 def smote(
     df: DataFrame,
@@ -29,8 +31,9 @@ def smote(
 ) -> DataFrame:
     """The synthetic rows that grow the smaller class of a 0/1 label to the size of the larger.
 
-    Each lies at a random ``gap`` between a random row of that class and one of its ``k`` nearest
-    others, measured in scaled units. Features must be finite. A class of under two rows gets none.
+    Each lies at a random ``gap`` between a base row of that class and one of its ``k`` nearest
+    others, measured in scaled units. The rows take turns as bases, in a random order. Features
+    must be finite. A class of under two rows gets none.
 
     Several training sets, such as those of a cross-validation, are balanced in one job by
     numbering them with ``group_sql`` and giving each its scaler.
@@ -52,39 +55,35 @@ def smote(
         if min(zeros, ones) >= 2
     ]
     wanted = small_table(spark, shortfalls, "group int, label int, have bigint, need bigint")
-    minority = pin(rows.join(F.broadcast(wanted), ["group", "label"], "semi").drop("label"))
-    numbered, near = concurrently(
+    minority = pin(rows.join(F.broadcast(wanted), ["group", "label"]))
+    shuffled = [F.expr(hash_sql("group", "id", seed=f"{seed}/base"))]
+    far_ends = minority.selectExpr("group", "id AS neighbour_id", "vector AS far_end")
+    bases, near, ends = concurrently(
         spark,
-        lambda: row_numbers(minority, ["id"], ["group"], "base_no"),
+        lambda: row_numbers(minority, shuffled, ["group"], "turn"),
         lambda: _nearest_others(minority, names, scalers, k),
+        lambda: Lookup.of(far_ends, ["group", "neighbour_id"]),
     )
-    bases = Lookup(pin(numbered.join(near, ["group", "id"])), ["group", "base_no"])
-    ends = Lookup(
-        minority.selectExpr("group", "id AS neighbour_id", "vector AS far_end"),
-        ["group", "neighbour_id"],
-    )
-
-    def draw(purpose: str) -> str:
-        return hash_sql("group", "synthetic_no", seed=f"{seed}/{purpose}")
-
-    draws = (
-        spark.range(1, max((need for *_, need in shortfalls), default=0) + 1)
-        .selectExpr("id AS synthetic_no", f"explode(sequence(0, {len(scalers) - 1})) AS group")
-        .join(F.broadcast(wanted), "group")
-        .where("synthetic_no <= need")
-        .withColumn("base_no", F.expr(f"pmod({draw('base')}, have) + 1"))
-        .withColumn("gap", uniform("group", "synthetic_no", seed=f"{seed}/gap"))
+    pick = hash_sql("group", "synthetic_no", seed=f"{seed}/neighbour")
+    laps = max((need // have for *_, have, need in shortfalls), default=0)
+    draws = pin(
+        _take_turns(bases.where("turn <= need").join(near, ["group", "id"]), laps)
+        .withColumn("neighbour_id", F.expr(f"near[int(pmod({pick}, size(near)))]"))
+        .select("group", "synthetic_no", "label", "id", "neighbour_id", "vector")
     )
-    neighbour = F.expr(f"near[int(pmod({draw('neighbour')}, size(near)))]")
     between = {n: f"vector[{i}] + gap * (far_end[{i}] - vector[{i}])" for i, n in enumerate(names)}
-    return ends.attach(bases.attach(draws).withColumn("neighbour_id", neighbour)).selectExpr(
-        "group",
-        "synthetic_no",
-        f"label AS {quoted(label)}",
-        "id AS base_id",
-        "neighbour_id",
-        "gap",
-        f"{array_sql(between)} AS vector",
+    return (
+        ends.attach(draws)
+        .withColumn("gap", uniform("group", "synthetic_no", seed=f"{seed}/gap"))
+        .selectExpr(
+            "group",
+            "synthetic_no",
+            f"label AS {quoted(label)}",
+            "id AS base_id",
+            "neighbour_id",
+            "gap",
+            f"{array_sql(between)} AS vector",
+        )
     )
 
 
@@ -106,20 +105,32 @@ def vector_features(features: Features) -> dict[str, str]:
     return {name: f"vector[{i}]" for i, name in enumerate(features)}
 
 
+def _take_turns(bases: DataFrame, laps: int) -> DataFrame:
+    """A copy of each base for every ``synthetic_no`` that falls to it.
+
+    If the class is so small that each base has very many, they are made in many tasks.
+    """
+    firsts = bases.selectExpr("*", f"explode(sequence(turn, need, have * {_LAPS_PER_ROW})) AS first")
+    cores = bases.sparkSession.sparkContext.defaultParallelism
+    last = f"least(need, first + have * {_LAPS_PER_ROW - 1})"
+    shared = firsts.repartition(cores, "first") if laps > _LAPS_PER_ROW else firsts
+    return shared.selectExpr("*", f"explode(sequence(first, {last}, have)) AS synthetic_no")
+
+
 def _nearest_others(
     minority: DataFrame, names: Sequence[str], scalers: Sequence[Scaler], k: int
 ) -> DataFrame:
     """For each row the ids of its ``k`` nearest other rows, as the array ``near``."""
     scales = zip(*(scaler.arrays(names)[1] for scaler in scalers), strict=True)
     scaled = {
-        name: f"vector[{i}] / array({', '.join(map(literal, by_group))})[group]"
+        name: f"vector[{i}] / {element_sql(by_group, 'group')}"
         for i, (name, by_group) in enumerate(zip(names, scales, strict=True))
     }
-    points = minority.selectExpr("group", "id", f"{array_sql(scaled)} AS point", "0D AS value")
+    points = minority.selectExpr("group", "id", f"{array_sql(scaled)} AS point")
     return (
         knn_join(points, points, k + 1)
         .where("neighbour_id != id")
-        .groupBy("group", "id")
+        .groupBy("group", "id", "need")
         .agg(F.expr("sort_array(collect_list(struct(place, neighbour_id))) AS found"))
         .selectExpr("group", "id", f"slice(found.neighbour_id, 1, {k}) AS near")
     )

@@ -14,22 +14,23 @@ from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, literal, quoted
-from tallyfit.functions.draws import DEFAULT_SEED, hash_sql
+from tallyfit.functions.draws import DEFAULT_SEED, hash_sql, seeded_hash_sql
+from tallyfit.operators.blocks import aggregate_batches, merge_keyed, to_matrix
 from tallyfit.operators.ranking import row_numbers
-from tallyfit.session import small_table
 
 # The number of the test side among the folds.
 TEST = -1
 MAX_STRATA = 100
 _BITS_PER_PASS = 10
+_LISTED_DRAWS = 4_096
 
 Stratum = int | str | None
 _Group = tuple[int, Stratum]
-_Histogram = dict[_Group, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -125,10 +126,8 @@ def repeated_holdouts(
     """One :func:`holdout` per seed, all from the same few passes."""
     if not 0 <= test_share <= 1 or folds < 1:
         raise ValueError("the test share must lie in [0, 1] and there must be a fold")
-    draws = df.selectExpr(
-        f"{quoted(strata) if strata else 0} AS stratum",
-        f"posexplode(array({', '.join(hash_sql(key, seed=s) for s in seeds)})) AS (run, draw)",
-    )
+    hashes = ", ".join(hash_sql(key, seed=seed) for seed in seeds)
+    draws = df.selectExpr(f"{quoted(strata) if strata else 0} stratum", f"array({hashes}) AS draws")
 
     def sizes_of(counts: dict[Stratum, int]) -> dict[Stratum, dict[int, int]]:
         return _part_sizes(counts, test_share, folds, max_test_rows)
@@ -136,7 +135,7 @@ def repeated_holdouts(
     def ends_of(counts: dict[Stratum, int]) -> dict[Stratum, list[int]]:
         return {s: list(accumulate(sizes.values())) for s, sizes in sizes_of(counts).items()}
 
-    counts, last_draws = _order_statistics(draws, len(seeds), ends_of)
+    counts, last_draws = _order_statistics(draws, ends_of)
     sizes = sizes_of(counts)
     n_test = sum(parts.get(TEST, 0) for parts in sizes.values())
     return [
@@ -152,6 +151,30 @@ def repeated_holdouts(
     ]
 
 
+def held_out_rows(df: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """A copy of each row for every one of these :func:`repeated_holdouts` that holds it out.
+
+    ``run`` is the split's position. The splits are data to one small expression, since an
+    expression for each would be too large for the JVM to compile.
+    """
+    ranges = ", ".join(
+        f"struct({run}, {literal(split.seed)}, {literal(stratum)}, {literal(last)})"
+        for run, split in enumerate(splits)
+        for stratum, parts in split.parts.items()
+        for part, last in parts
+        if part == TEST
+    )
+    if not ranges:
+        return df.selectExpr("*", "0 AS run").where("false")
+    key, strata = splits[0].key, splits[0].strata
+    return (
+        df.selectExpr("*", f"inline(array({ranges})) AS (run, _seed, _stratum, _last)")
+        .where(f"{quoted(strata) if strata else 0} <=> _stratum")
+        .where(f"{seeded_hash_sql('_seed', key)} <= _last")
+        .drop("_seed", "_stratum", "_last")
+    )
+
+
 def consecutive_folds_sql(df: DataFrame, key: str, folds: int) -> str:
     """SQL for unshuffled folds: runs of rows in key order, the earlier ones taking extra rows."""
     numbered = row_numbers(df.select(column(key).alias("key")), ["key"])
@@ -193,53 +216,58 @@ def _part_sizes(
 
 
 def _order_statistics(
-    draws: DataFrame,
-    runs: int,
-    ranks_of: Callable[[dict[Stratum, int]], dict[Stratum, list[int]]],
+    draws: DataFrame, ranks_of: Callable[[dict[Stratum, int]], dict[Stratum, list[int]]]
 ) -> tuple[dict[Stratum, int], dict[_Group, list[int]]]:
     """The size of each stratum, and per run and stratum the draws at the ranks asked for.
 
-    This is radix selection: each pass counts the next bits of the draws that share a wanted prefix.
-    What is collected depends on the number of ranks, not on the number of rows.
+    This is radix selection. A search knows a range of ``2**bits`` draws and a rank within it, and
+    each pass narrows the range by counting. What is collected does not grow with the rows.
     """
-    shift = 64 - _BITS_PER_PASS
-    histogram = _histogram(draws, shift, runs * MAX_STRATA)
-    counts = {stratum: int(sizes.sum()) for (_, stratum), (_, sizes) in histogram.items()}
+    bits = 64
+    histograms = _scan_ranges(draws, None, bits, count=True)
+    counts = {stratum: int(found.sum()) for (_, stratum, _), found in histograms.items()}
     ranks = ranks_of(counts)
-    # A search is the lowest draw that is still possible and the rank counted from there.
-    searches = {group: [(-(2**63), rank) for rank in ranks[group[1]]] for group in histogram}
+    searches = {(run, s): [(low, rank) for rank in ranks[s]] for run, s, low in histograms}
     while True:
-        crowd = 0
-        for group, (prefixes, sizes) in histogram.items():
-            before = np.cumsum(sizes) - sizes
-            for i, (lowest, rank) in enumerate(searches[group]):
-                rank += before[np.searchsorted(prefixes, lowest >> shift)]
-                found = np.searchsorted(before, rank) - 1
-                searches[group][i] = (int(prefixes[found]) << shift, rank - before[found])
-                crowd = max(crowd, sizes[found])
-        if shift == 0 or not searches:
-            return counts, {group: [draw for draw, _ in found] for group, found in searches.items()}
-        prefixes = {(*group, low >> shift) for group in searches for low, _ in searches[group]}
-        schema = f"its_run int, its_stratum {dict(draws.dtypes)['stratum']}, prefix bigint"
-        wanted = F.broadcast(small_table(draws.sparkSession, prefixes, schema))
-        match = f"run = its_run AND stratum <=> its_stratum AND shiftright(draw, {shift}) = prefix"
-        shift = max(shift - _BITS_PER_PASS, 0) if crowd > 2**_BITS_PER_PASS else 0
-        histogram = _histogram(draws.join(wanted, F.expr(match), "semi"), shift, len(prefixes))
-
-
-def _histogram(draws: DataFrame, shift: int, max_ranges: int) -> _Histogram:
-    """Per run and stratum, the ascending prefixes of the draws and how many draws have each."""
-    limit = max_ranges * 2**_BITS_PER_PASS
-    counted = draws.groupBy("run", "stratum", F.shiftright("draw", shift).alias("prefix")).count()
-    table = counted.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"a split can have {MAX_STRATA} strata at most")
-    lists = (
-        table.sort_by("prefix")
-        .group_by(["run", "stratum"], use_threads=False)
-        .aggregate([("prefix", "list"), ("count", "list")])
-    )
-    return {
-        (row["run"], row["stratum"]): (np.array(row["prefix_list"]), np.array(row["count_list"]))
-        for row in lists.to_pylist()
+        bits, crowd = bits - _BITS_PER_PASS, 0
+        for group, open_searches in searches.items():
+            for i, (low, rank) in enumerate(open_searches):
+                sizes = histograms[(*group, low)]
+                part = int(np.searchsorted(np.cumsum(sizes), rank))
+                open_searches[i] = (low + (part << bits), rank - int(sizes[:part].sum()))
+                crowd = max(crowd, sizes[part])
+        lows = {group: {low for low, _ in found} for group, found in searches.items()}
+        if crowd <= _LISTED_DRAWS:
+            break
+        if bits < _BITS_PER_PASS:
+            raise ValueError("a split needs unique keys")
+        histograms = _scan_ranges(draws, lows, bits, count=True)
+    listed = _scan_ranges(draws, lows, bits, count=False)
+    return counts, {
+        group: [sorted(listed[(*group, low)])[rank - 1] for low, rank in found]
+        for group, found in searches.items()
     }
+
+
+def _scan_ranges(
+    draws: DataFrame, lows: dict[_Group, set[int]] | None, bits: int, count: bool
+) -> dict[tuple[int, Stratum, int], np.ndarray | list[int]]:
+    """Per run, stratum and range: a histogram of the draws in the range, or else their list."""
+
+    def summarise(batch: pa.RecordBatch) -> dict:
+        strata = batch["stratum"].dictionary_encode("encode")
+        if len(strata.dictionary) > MAX_STRATA:
+            raise ValueError(f"a split can have {MAX_STRATA} strata at most")
+        by_run, found = to_matrix(batch["draws"]).T, {}
+        for code, stratum in enumerate(strata.dictionary.to_pylist()):
+            for run, values in enumerate(by_run.compress(strata.indices.to_numpy() == code, 1)):
+                for low in [-(2**63)] if lows is None else lows[run, stratum]:
+                    inside = values[(values >= low) & (values <= low + 2**bits - 1)]
+                    if count:
+                        parts = (inside >> bits - _BITS_PER_PASS) - (low >> bits - _BITS_PER_PASS)
+                        found[run, stratum, low] = np.bincount(parts, minlength=2**_BITS_PER_PASS)
+                    else:
+                        found[run, stratum, low] = inside.tolist()
+        return found
+
+    return aggregate_batches(draws, summarise, merge_keyed) or {}

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import all_finite, literal, quoted, stacked, stacked_numbers
+from tallyfit.functions.columns import all_finite, cells, literal, numeric_cells, quoted
 from tallyfit.functions.numeric import CURVE_TRANSFORMS, transform_sql
 from tallyfit.operators.linear import errors, least_squares
 from tallyfit.operators.ranking import tolerant_place
@@ -29,23 +29,21 @@ def _is_usable_sql(sql: str) -> str:
 
 def search_each(df: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """The line of the label on every transform of every column, ranked by error per column."""
-    keys, measures = ["column_name", "transform_name"], ["slope", "intercept", "rmse"]
-    candidates = {name: transform_sql(name, "value") for name in CURVE_TRANSFORMS}
-    cells = stacked_numbers(df.where(all_finite(label)), names, [label])
-    points = (
-        stacked(cells, candidates, "transform_name", "x", ["column_name", label])
-        .withColumn("usable", F.expr(_is_usable_sql("x")))
-        .withColumn("x", F.expr("IF(usable, x, 0)"))
-    )
+    keys, measures = ["measure_no", "column_no"], ["slope", "intercept", "rmse"]
+    candidates = {name: transform_sql(name, "raw") for name in CURVE_TRANSFORMS}
+    readings = numeric_cells(df.where(all_finite(label)), names, [label])
+    curved = cells(readings.toDF("y", "measure_no", "raw"), candidates, ["measure_no", "y"])
+    usable = _is_usable_sql("value")
+    points = curved.selectExpr("*", f"{usable} AS usable", f"IF({usable}, value, 0) AS x")
     wanted = small_table(
         df.sparkSession,
-        [(name, transform) for name in names for transform in candidates],
-        "column_name string, transform_name string",
+        [(*name, *kind) for name in enumerate(names) for kind in enumerate(candidates)],
+        "measure_no int, column_name string, column_no int, transform_name string",
     )
     is_valid = "nvl(bool_and(usable) AND count(slope) > 0, false)"
     lines = (
-        wanted.join(F.broadcast(line_fits(points, "x", label, [*keys, "usable"])), keys, "left")
-        .groupBy(keys)
+        wanted.join(F.broadcast(line_fits(points, "x", "y", [*keys, "usable"])), keys, "left")
+        .groupBy("column_name", "transform_name")
         .agg(
             F.expr("nvl(sum(n), 0) AS n"),
             F.expr(f"{is_valid} AS is_valid"),

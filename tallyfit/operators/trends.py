@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import all_finite, column, literal, quoted, stacked_numbers
+from tallyfit.functions.columns import all_finite, array_sql, column, numeric_cells, quoted
+from tallyfit.operators.blocks import aggregate_batches, to_matrix
 from tallyfit.operators.scores import ranked
 from tallyfit.session import small_table
 
@@ -44,30 +47,72 @@ def line_fits(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
     )
 
 
+class _PairMoments(NamedTuple):
+    """Matrices whose entry (i, j) describes column j over the rows that also have column i."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of_block(cls, block: np.ndarray) -> _PairMoments:
+        present = np.isfinite(block)
+        gapless, weights = np.where(present, block, np.nan), present.astype(float)
+        # Sums are taken about a value of each column, so that they do not cancel.
+        pivot = np.nan_to_num(gapless[present.argmax(0), np.arange(block.shape[1])])
+        shifted = np.nan_to_num(gapless - pivot)
+        n = weights.T @ weights
+        excess = weights.T @ shifted / np.maximum(n, 1)
+        low = np.array([np.fmin.reduce(gapless[has], initial=np.inf) for has in present.T])
+        high = np.array([np.fmax.reduce(gapless[has], initial=-np.inf) for has in present.T])
+        return cls(
+            n,
+            np.where(low == high, low, pivot + excess),
+            (weights.T @ shifted**2 - n * excess**2) * (low < high),
+            (shifted.T @ shifted - n * excess * excess.T) * (low < high) * (low < high).T,
+        )
+
+    def merge(self, other: _PairMoments) -> _PairMoments:
+        n, shift = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        return _PairMoments(
+            n,
+            np.where(self.n > 0, self.mean + shift * share, other.mean),
+            self.squares + other.squares + shift * shift * self.n * share,
+            self.products + other.products + shift * shift.T * self.n * share,
+        )
+
+
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Sample covariance and Pearson's r of every ordered pair of columns, in long form."""
-    pairs = list(combinations_with_replacement(names, 2))
-    points = ", ".join(
-        f"struct(double({quoted(a)}) AS x, double({quoted(b)}) AS y)" for a, b in pairs
+    """Sample covariance and Pearson's r of every ordered pair of columns, from one pass."""
+    pairs = aggregate_batches(
+        df.selectExpr(f"{array_sql(names)} AS vector"),
+        lambda batch: _PairMoments.of_block(to_matrix(batch["vector"])),
+        _PairMoments.merge,
     )
-    stacked = df.selectExpr(f"posexplode(array({points})) AS (pair, point)")
-    both_ways = sorted({(i, *way) for i, pair in enumerate(pairs) for way in (pair, pair[::-1])})
-    labels = small_table(df.sparkSession, both_ways, "pair int, column_a string, column_b string")
-    return (
-        line_fits(stacked.select("pair", "point.*"), "x", "y", ["pair"])
-        .join(F.broadcast(labels), "pair")
-        .select("column_a", "column_b", "n", "covariance", "correlation")
+    n, _, squares, products = pairs or np.zeros((4, len(names), len(names)))
+    with np.errstate(all="ignore"):
+        covariance = np.where(n > 1, products / (n - 1), np.nan)
+        correlation = np.clip(products / np.sqrt(squares * squares.T), -1, 1)
+    np.fill_diagonal(correlation, np.sign(correlation.diagonal()))
+    return small_table(
+        df.sparkSession,
+        [
+            (a, b, int(n[i, j]), covariance[i, j], correlation[i, j])
+            for (i, a), (j, b) in product(enumerate(names), repeat=2)
+        ],
+        "column_a string, column_b string, n bigint, covariance double, correlation double",
     )
 
 
 def trend_lines(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Each feature's line against the target, ranked by absolute and by signed correlation."""
-    fits = line_fits(stacked_numbers(df, features, [target]), "value", target, ["column_name"])
-    found = fits.selectExpr(
-        "column_name", "n", "correlation", "slope", "intercept", "pow(correlation, 2)"
-    )
+    fits = line_fits(numeric_cells(df, features, [target]), "value", target, ["column_no"])
+    found = fits.select("column_no", "n", "correlation", "slope", "intercept")
     lines = dict.fromkeys(features, (0, None, None, None, None))
-    lines |= {name: tuple(line) for name, *line in found.collect()}
+    for position, n, r, slope, intercept in found.collect():
+        lines[features[position]] = (n, r, slope, intercept, r and r**2)
     correlation = {name: line[1] for name, line in lines.items()}
     by_sign = ranked(correlation)
     by_size = ranked({name: r and abs(r) for name, r in correlation.items()})

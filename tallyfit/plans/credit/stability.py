@@ -13,14 +13,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import literal, stacked, stacked_numbers, sum_sql
+from tallyfit.functions.columns import element_sql, numeric_cells
 from tallyfit.operators.encoding import MAX_LEVELS
 from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.joins import Lookup
 from tallyfit.operators.logistic import COMPARABLE, Fit, Samples, logistic_trainer
 from tallyfit.operators.metrics import Confusion, mean_and_deviation
+from tallyfit.operators.profile import level_counts
 from tallyfit.operators.relational import derive_columns
-from tallyfit.operators.splits import Split, repeated_holdouts
+from tallyfit.operators.splits import Split, held_out_rows, repeated_holdouts
 from tallyfit.plans import job
 from tallyfit.plans.credit.model import BAD_LOAN_COST, CUTOFF, MODEL_FEATURES
 from tallyfit.plans.credit.preparation import (
@@ -97,24 +98,20 @@ def _per_run_sql(aggregate: str, runs: int) -> str:
 
 
 def _vocabularies(rows: DataFrame, runs: int) -> list[Vocabulary]:
-    counts = (
-        stacked(rows, APPLICANT_CATEGORIES, "name", "level", ["held_out"])
-        .dropna()
-        .groupBy("name", "level")
-        .agg(F.expr(_per_run_sql("count(*)", runs)))
-    )
+    per_run = F.expr(_per_run_sql("count(*)", runs)).alias("per_run")
+    counts = level_counts(rows, APPLICANT_CATEGORIES, ["held_out"], [per_run]).drop("n")
     found = [Vocabulary({name: {} for name in APPLICANT_CATEGORIES}) for _ in range(runs)]
-    for name, level, per_run in sorted(collect_bounded(counts, MAX_LEVELS, "levels")):
-        for vocabulary, n in zip(found, per_run, strict=True):
+    for name, level, sizes in sorted(collect_bounded(counts, MAX_LEVELS, "levels")):
+        for vocabulary, n in zip(found, sizes, strict=True):
             if n:
                 vocabulary.frequencies[name][level] = n
     return found
 
 
 def _column_means(rows: DataFrame, runs: int) -> dict[str, list[float | None]]:
-    cells = stacked_numbers(rows, NUMBERS, ["held_out"]).groupBy("column_name")
-    found = cells.agg(F.expr(_per_run_sql("avg(value)", runs))).collect()
-    return dict.fromkeys(NUMBERS, [None] * runs) | dict(found)
+    cells = numeric_cells(rows, NUMBERS, ["held_out"]).groupBy("column_no")
+    found = dict(cells.agg(F.expr(_per_run_sql("avg(value)", runs))).collect())
+    return {name: found.get(position, [None] * runs) for position, name in enumerate(NUMBERS)}
 
 
 def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
@@ -123,16 +120,16 @@ def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
     The nearest train rows of a run are the first among the nearest of all rows that the run does
     not hold out. If ``width`` of those are too few for any gap, the search is widened.
     """
-    donors = Lookup(rows.selectExpr(f"{KEY} AS neighbour_id", "held_out"), ["neighbour_id"])
+    donors = Lookup.of(rows.selectExpr(f"{KEY} AS neighbour_id", "held_out"), ["neighbour_id"])
     usable = f"slice(filter(found, near -> getbit(near.held_out, run) = 0).value, 1, {NEIGHBOURS})"
     cells = pin(
         donors.attach(pin(number_imputer(rows, width).neighbours(rows, KEY)))
-        .groupBy("group", "id")
+        .groupBy("id", "need")
         .agg(F.expr("sort_array(collect_list(struct(place, held_out, value))) AS found"))
         .selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
         .withColumn("usable", F.expr(usable))
         .selectExpr(
-            "group",
+            "need",
             f"id AS {KEY}",
             "run",
             "try_divide(aggregate(usable, 0D, (total, x) -> total + x), size(usable)) AS mean",
@@ -141,7 +138,7 @@ def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
     )
     if cells.where("too_few").count():
         return _neighbour_means(rows, runs, 2 * width)
-    means = ", ".join(f"max(IF(group = {i}, mean, NULL))" for i in range(len(NUMBERS)))
+    means = ", ".join(f"max(IF(need = {i}, mean, NULL))" for i in range(len(NUMBERS)))
     return cells.groupBy(KEY, "run").agg(F.expr(f"array({means}) AS near"))
 
 
@@ -154,8 +151,9 @@ def prepare_for_runs(
     train side and on the test side.
     """
     spark, runs = applications.sparkSession, len(splits)
-    bits = sum_sql([f"IF({split.is_test_sql}, {2**run}L, 0L)" for run, split in enumerate(splits)])
-    rows = pin(applications.withColumn("held_out", F.expr(bits)))
+    tested = held_out_rows(applications.select(KEY, LABEL), splits)
+    bits = tested.groupBy(KEY).agg(F.expr("bit_or(shiftleft(1L, run)) AS held_out"))
+    rows = pin(applications.join(bits, KEY, "left").fillna({"held_out": 0}))
     vocabularies, means, near = concurrently(
         spark,
         lambda: _vocabularies(rows, runs),
@@ -166,13 +164,12 @@ def prepare_for_runs(
     agreed = {name: found[0] for name, found in modes.items() if len(set(found)) == 1}
     varying = [*NUMBERS, *(name for name in modes if name not in agreed)]
     has_gap = " OR ".join(f"{name} IS NULL" for name in varying)
-
-    def of_run(values: Sequence) -> str:
-        return f"array({', '.join(map(literal, values))})[run]"
-
-    fills = {name: f"coalesce({name}, {of_run(modes[name])})" for name in modes.keys() - agreed}
+    fills = {
+        name: f"coalesce({name}, {element_sql(modes[name], 'run')})"
+        for name in modes.keys() - agreed
+    }
     for i, name in enumerate(NUMBERS):
-        fills[name] = f"coalesce({name}, near[{i}], {of_run(means[name])}, 0)"
+        fills[name] = f"coalesce({name}, near[{i}], {element_sql(means[name], 'run')}, 0)"
     rows = Imputer(agreed).apply(rows)
     per_run = rows.where(has_gap).selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
     variants = (

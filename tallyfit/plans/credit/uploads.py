@@ -69,9 +69,7 @@ def credit_nearest_applications(spark: SparkSession, data_dir: str) -> DataFrame
     point = f"{array_sql(APPLICANT_NUMBERS)} AS point"
     nearest = knn_join(
         requests.selectExpr("0 AS group", "request_no AS id", point),
-        with_finite(past, APPLICANT_NUMBERS).selectExpr(
-            "0 AS group", f"{KEY} AS id", point, "0D AS value"
-        ),
+        with_finite(past, APPLICANT_NUMBERS).selectExpr("0 AS group", f"{KEY} AS id", point),
         NEIGHBOURS,
     )
     return requests.join(nearest, F.col("request_no") == F.col("id")).selectExpr(

@@ -133,9 +133,12 @@ def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
             split.test(labelled), features, "price", str(TEST), {TEST: [model]}, HIGHEST_LOG_PRICE
         )[TEST]
         run.report("test_error", {"rmse_price": in_prices.rmse, "r2_log": in_logs.r2})
-    predicted = clip(model.prediction(features), 0.0, HIGHEST_LOG_PRICE).alias("predicted_log")
-    scored = rows.select("listing_id", split.side, "log_price", predicted)
-    return scored.withColumn("predicted_price", F.expm1("predicted_log"))
+    return (
+        rows.select("listing_id", split.side, "log_price", model.prediction(features).alias("fit"))
+        .withColumn("predicted_log", clip("fit", 0.0, HIGHEST_LOG_PRICE))
+        .withColumn("predicted_price", F.expm1("predicted_log"))
+        .drop("fit")
+    )
 
 
 @job

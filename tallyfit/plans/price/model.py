@@ -89,7 +89,7 @@ class PriceModel:
         """The inverse of :meth:`save`."""
         groups = run.read_table("property_groups", schema_of(PROPERTY_GROUPS.columns))
         regression = LinearModel.from_dict(run.read_json("regression"))
-        return cls(Lookup(groups, ["property_type"]), PricePreparation.load(run), regression)
+        return cls(Lookup.of(groups, ["property_type"]), PricePreparation.load(run), regression)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> PriceModel:

@@ -37,7 +37,7 @@ HOST_FLAGS = ("host_has_profile_pic", "host_identity_verified", "instant_bookabl
 RAW_CATEGORIES = ("room_type", "bed_type", "cancellation_policy", "city")
 CATEGORIES = ("property_group", *RAW_CATEGORIES)
 _TERMS = ("cleaning_fee", "host_identity_verified", "host_response_rate")
-NUMBERS = (*SIZES, *REVIEWS, LOCAL_PRICE, *_TERMS)
+_WITH_GAPS = (*SIZES, *REVIEWS, LOCAL_PRICE)
 RAW_INPUTS = (*SIZES, *REVIEWS, *_TERMS, *RAW_CATEGORIES, "property_type", "neighbourhood")
 
 # Years as a host, and the name of each span between them.
@@ -79,12 +79,12 @@ INTERACTIONS = {
     "strict_guests": "(policy_strict + policy_super_strict_60) * accommodates",
     "luxury_indicator": f"IF(bedrooms >= 3 AND bathrooms >= 2, {LOCAL_PRICE}, 0)",
 }
-FEATURES = (*NUMBERS, *INDICATORS, *INTERACTIONS)
+FEATURES = (*_WITH_GAPS, *_TERMS, *INDICATORS, *INTERACTIONS)
 
 
 def property_groups(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup from the many property types to a few groups."""
-    return Lookup(PROPERTY_GROUPS.read(spark, data_dir), ["property_type"])
+    return Lookup.of(PROPERTY_GROUPS.read(spark, data_dir), ["property_type"])
 
 
 def tidy(listings: DataFrame, groups: Lookup) -> DataFrame:
@@ -141,14 +141,15 @@ class PricePreparation:
     def fit(cls, listings: DataFrame) -> PricePreparation:
         """Learn from tidy listings."""
         medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE)
-        strategies = dict.fromkeys(NUMBERS, "median") | dict.fromkeys(CATEGORIES, "mode")
+        strategies = dict.fromkeys(_WITH_GAPS, "median") | dict.fromkeys(CATEGORIES, "mode")
         return cls(medians, Imputer.fit(medians.attach(listings), strategies, fallback=0.0))
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add all :data:`FEATURES` to tidy listings as columns of doubles."""
         filled = self.fills.apply(self.medians.attach(listings))
         flags = {name: f"double({indicator_sql(*level)})" for name, level in INDICATORS.items()}
-        return derive_columns(derive_columns(filled, flags), INTERACTIONS)
+        terms = {name: f"double({name})" for name in _TERMS}
+        return derive_columns(derive_columns(filled, terms | flags), INTERACTIONS)
 
     def save(self, run: OpenRun) -> None:
         """Keep the state for scoring."""
@@ -159,7 +160,7 @@ class PricePreparation:
     def load(cls, run: Run) -> PricePreparation:
         """The inverse of :meth:`save`."""
         schema = f"neighbourhood string, {LOCAL_PRICE} double"
-        medians = Lookup(run.read_table("neighbourhood_medians", schema), ["neighbourhood"])
+        medians = Lookup.of(run.read_table("neighbourhood_medians", schema), ["neighbourhood"])
         return cls(medians, Imputer(run.read_json("fill_values")))
 
 

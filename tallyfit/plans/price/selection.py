@@ -28,7 +28,7 @@ from tallyfit.operators.selection import (
     top_k_models,
     validate,
 )
-from tallyfit.operators.splits import consecutive_folds_sql, repeated_holdouts
+from tallyfit.operators.splits import consecutive_folds_sql, held_out_rows, repeated_holdouts
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import (
     FEATURES,
@@ -222,14 +222,8 @@ def price_repeated_holdout(
         lambda: moments(listings, columns),
         lambda: repeated_holdouts(listings, "listing_id", 0.2, run_nos, max_test_rows=HOLDOUT_ROWS),
     )
-    memberships = ", ".join(f"IF({split.is_test_sql}, {split.seed}, NULL)" for split in splits)
-    held_out = pin(
-        listings.selectExpr(
-            "listing_id",
-            *(f"{sql} AS {name}" for name, sql in columns.items()),
-            f"explode(array({memberships})) AS run_no",
-        ).dropna(subset="run_no")
-    )
+    rows = listings.selectExpr("listing_id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    held_out = pin(held_out_rows(rows, splits).selectExpr("*", "run + 1 AS run_no"))
     tests = moments_by(held_out, list(columns), "run_no")
     measures, capped_models = {}, {}
     for run_no in run_nos:

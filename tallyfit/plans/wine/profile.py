@@ -12,7 +12,6 @@ from tallyfit.operators.outliers import zscore_outliers
 from tallyfit.operators.scaling import Scaler, fit_scalers
 from tallyfit.operators.trends import correlation_matrix
 from tallyfit.plans import job
-from tallyfit.session import spread
 from tallyfit.sources.outputs import publish
 from tallyfit.sources.tables import WINE_MEASURES, WINE_SAMPLES
 
@@ -24,7 +23,7 @@ OUTLIER_DEVIATIONS = 3.0
 def wine_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give covariance and correlation of every pair among the measures and quality."""
     names = [*WINE_MEASURES, "quality"]
-    return correlation_matrix(spread(WINE_SAMPLES.read(spark, data_dir, names)), names)
+    return correlation_matrix(WINE_SAMPLES.read(spark, data_dir, names), names)
 
 
 @job

@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,13 +57,20 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_and_measure(df: DataFrame, aggregate_sql: str = "count(*)") -> tuple[DataFrame, int]:
+    """:func:`pin` a table, and take its size on the way without another pass."""
+    observation = Observation()
+    pinned = pin(df.observe(observation, F.expr(f"nvl({aggregate_sql}, 0) AS size")))
+    return pinned, observation.get["size"]
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of heavy per-row work.
+    """Share a scan with few splits among the cores, ahead of heavy per-row work.
 
-    Inputs with enough splits of their own are not shuffled.
+    Inputs with plenty of splits of their own are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.hint("rebalance") if df.rdd.getNumPartitions() < cores else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -22,6 +22,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

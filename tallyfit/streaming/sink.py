@@ -37,6 +37,8 @@ class StreamTable:
         """Add one micro-batch, unless the table already has it."""
         manifest = self._manifest()
         if batch_id <= manifest["batch_id"]:
+            # A replayed batch must still be computed, or the stream's state would miss its rows.
+            rows.write.format("noop").mode("append").save()
             return
         parts, batches = manifest["parts"], 1
         if self._merge:
