@@ -102,23 +102,18 @@ def pair_density(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     """Counts per non-empty two-dimensional bin, for every pair of columns in name order."""
     names = sorted(names)
     numbers = EqualBins.fit(df, names, bins).features()
-    pairs = list(combinations(names, 2))
-    # Each cell is counted under a single integer and named only after the aggregation.
-    codes = ", ".join(
-        f"({i} * {bins} + {quoted(a)}) * {bins} + {quoted(b)}" for i, (a, b) in enumerate(pairs)
-    )
-    pair_no = f"int(cell DIV {bins**2})"
     return (
-        df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in numbers.items()))
-        .selectExpr(f"explode(array({codes})) AS cell")
-        .dropna()
-        .groupBy("cell")
+        df.selectExpr(f"array({', '.join(numbers.values())}) AS bins")
+        .selectExpr("bins", "posexplode_outer(bins) AS (a, bin_a)")
+        .selectExpr("a", "bin_a", "posexplode_outer(bins) AS (b, bin_b)")
+        .where("a < b AND bin_a IS NOT NULL AND bin_b IS NOT NULL")
+        .groupBy("a", "b", "bin_a", "bin_b")
         .count()
         .selectExpr(
-            f"{element_sql([a for a, _ in pairs], pair_no)} AS column_a",
-            f"{element_sql([b for _, b in pairs], pair_no)} AS column_b",
-            f"int(cell DIV {bins} % {bins}) AS bin_a",
-            f"cell % {bins} AS bin_b",
+            f"{element_sql(names, 'a')} AS column_a",
+            f"{element_sql(names, 'b')} AS column_b",
+            "bin_a",
+            "bin_b",
             "count AS n",
         )
     )

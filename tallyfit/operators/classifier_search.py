@@ -7,7 +7,8 @@ from functools import cached_property
 
 import numpy as np
 
-from tallyfit.operators.logistic import COMPARABLE, PRECISE, Fit, LogisticTrainer, Objective
+from tallyfit.operators.descent import COMPARABLE, PRECISE, Tolerance
+from tallyfit.operators.logistic import Fit, LogisticTrainer, Objective
 from tallyfit.operators.metrics import Confusion, mean_measure
 from tallyfit.operators.scores import highest, ranked, weakest
 from tallyfit.operators.selection import chi2_scores, f_scores, survival_order
@@ -19,7 +20,7 @@ Scores = dict[str, float]
 
 
 def elimination_paths(
-    trainer: LogisticTrainer, fits: Sequence[Fit], keep: int = 1, tolerance: float = PRECISE
+    trainer: LogisticTrainer, fits: Sequence[Fit], keep: int = 1, tolerance: Tolerance = PRECISE
 ) -> list[list[Fit]]:
     """For each fit, its refits down to ``keep`` features, each without the weakest of the last.
 

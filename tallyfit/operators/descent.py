@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 MAX_PASSES = 200
 
 
+class Tolerance(NamedTuple):
+    """The error that may be left in a fit: in standard errors, or in typical rows' log-odds."""
+
+    standard_errors: float
+    log_odds: float
+
+
+# For coefficients that are reported, and for fits that only serve to compare candidates.
+PRECISE = Tolerance(standard_errors=1e-8, log_odds=0.0)
+COMPARABLE = Tolerance(standard_errors=1e-8, log_odds=1e-3)
+
+
 class Descent:
     """Damped Newton steps; a pass that brings no Hessian updates the last one by BFGS.
 
     Evaluate the loss at :attr:`trial` and call :meth:`advance` until :attr:`done`; the minimiser
-    is then in :attr:`trial`. ``tolerance`` is the error left, measured in standard errors.
+    is then in :attr:`trial`.
     """
 
-    def __init__(self, start: np.ndarray, curvature: np.ndarray | None, tolerance: float):
+    def __init__(self, start: np.ndarray, curvature: np.ndarray | None, tolerance: Tolerance):
         self.trial = start
         self.curvature = curvature
         self.done = False
@@ -35,7 +49,8 @@ class Descent:
         step = np.linalg.solve(self.curvature / np.outer(units, units), -gradient / units) / units
         self.trial = self._point + step
         # An exact Newton step squares the error; an approximate one only shrinks it.
-        self.done = -gradient @ step <= self._tolerance ** (2 if hessian is None else 1)
+        absolute, relative = (error ** (2 if hessian is None else 1) for error in self._tolerance)
+        self.done = -gradient @ step <= absolute + relative * loss
 
     def _learn_curvature(self, step: np.ndarray, change: np.ndarray) -> None:
         if step @ change > 0:

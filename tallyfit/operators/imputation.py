@@ -90,8 +90,8 @@ class Imputer:
         return derive_columns(df, added)
 
     def _expressions(self, df: DataFrame) -> list[tuple[str, str, str]]:
-        texts = columns_of_kind(df, "text")
-        present = {n: quoted(n) if n in texts else finite_sql(quoted(n)) for n in self.values}
+        forms = {"string": "{}", "double": finite_sql("{0}"), "float": finite_sql("{0}")}
+        present = {name: forms.get(kind, "double({})").format(quoted(name)) for name, kind in df.dtypes}
         return [
             (name, present[name], f"coalesce({present[name]}, {literal(value)})")
             for name, value in self.values.items()

@@ -138,7 +138,7 @@ def nearest(points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray)
         packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True, return_counts=True
     )
     # Cuts along a coordinate are useless to queries that lack it; many such get their own tree.
-    pattern[counts[pattern] < _QUERIES_AT_ONCE] = -1
+    pattern[(counts[pattern] < _QUERIES_AT_ONCE) | (has == has.any(0)).all(1)] = -1
     parts = [_NO_HITS]
     for alike in (np.flatnonzero(pattern == value) for value in np.unique(pattern)):
         axes = has[alike].any(0)

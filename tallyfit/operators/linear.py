@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import Features, as_features, literal, sum_sql
+from tallyfit.functions.columns import Features, as_features, element_sql, literal, sum_sql
 from tallyfit.operators.moments import Moments
 from tallyfit.operators.scaling import UNSCALED, Scaler
 from tallyfit.session import small_table
@@ -86,6 +86,14 @@ class LinearModel:
         return cls(**document | {"scaler": Scaler(**document["scaler"])})
 
 
+def grouped_score_sql(models: Sequence[LinearModel], features: Features, group_sql: str) -> str:
+    """SQL for each row's score under the model at the position that ``group_sql`` gives."""
+    inputs = as_features(features)
+    by_term = np.array([model.raw_weights(list(inputs)) for model in models]).T
+    terms = zip(by_term, ["1", *inputs.values()], strict=True)
+    return sum_sql([f"{element_sql(weights, group_sql)} * ({sql})" for weights, sql in terms])
+
+
 class Errors(NamedTuple):
     """How far a model is from ``n`` rows. Undefined measures are NaN."""
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_sql
-from tallyfit.operators.linear import INTERCEPT, variance_inflation
+from tallyfit.operators.linear import INTERCEPT, grouped_score_sql, variance_inflation
 from tallyfit.operators.logistic import Fit, LogisticTrainer, Objective, Samples, logistic_trainer
 from tallyfit.operators.metrics import mean_and_deviation, roc_auc
 from tallyfit.operators.moments import moments, moments_by
@@ -24,7 +25,7 @@ from tallyfit.plans.credit.preparation import (
     prepared_from_all,
     prepared_from_train_side,
 )
-from tallyfit.session import small_table
+from tallyfit.session import pin, small_table
 from tallyfit.sources.outputs import publish
 
 WEIGHTINGS = {"equal": 1.0, "cost": BAD_LOAN_COST}
@@ -84,8 +85,9 @@ def credit_cross_validate(
     All ten training sets share one neighbour search and one series of fitting passes.
     """
     prepared, split = prepared_from_train_side(spark, data_dir)
-    features = prepared.features(MODEL_FEATURES)
-    train = split.train(prepared.rows).select("*", split.fold)
+    vector = F.expr(array_sql(prepared.features(MODEL_FEATURES))).alias("vector")
+    train = pin(split.train(prepared.rows).select(KEY, LABEL, split.fold, vector))
+    features = vector_features(MODEL_FEATURES)
     parts = moments_by(train, features, "fold")
     folds = leave_each_out([parts[fold] for fold in range(FOLDS)])
     scalers = [Scaler.standard(fold.train) for fold in folds]
@@ -96,16 +98,14 @@ def credit_cross_validate(
     # A synthetic row is fitted on only by the training set it was made for, and never judged.
     real = Samples.cross_validation("fold", FOLDS)
     rows = synthetic.selectExpr(LABEL, "vector", "shiftleft(1L, group) AS fitted", "0L AS judged")
-    rows = rows.union(train.selectExpr(LABEL, array_sql(features), real.fitted_sql, real.held_out_sql))
+    rows = rows.union(train.selectExpr(LABEL, "vector", real.fitted_sql, real.held_out_sql))
     samples = Samples(FOLDS, "fitted", "judged")
     with logistic_trainer(rows, vector_features(features), LABEL, samples) as trainer:
         weights = (1.0, BAD_LOAN_COST)
         fits = trainer.fit([Objective(i, scaler, weights) for i, scaler in enumerate(scalers)])
         judged = trainer.confusions(fits, CUTOFF)
-    own_model = " ".join(
-        f"WHEN {fold} THEN {fit.model().score_sql(features)}" for fold, fit in enumerate(fits)
-    )
-    scored = train.selectExpr("fold", LABEL, f"CASE fold {own_model} END AS score")
+    own_score = grouped_score_sql([fit.model() for fit in fits], features, "fold")
+    scored = train.selectExpr("fold", LABEL, f"{own_score} AS score")
     areas = dict(roc_auc(scored, LABEL, "score", ["fold"]).collect())
     results = [
         counts.summary() | {"auc": areas.get(fold, math.nan)} for fold, counts in enumerate(judged)

@@ -10,14 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import element_sql, numeric_cells
+from tallyfit.functions.columns import array_sql, element_sql
+from tallyfit.operators.blocks import aggregate_batches, to_matrix
+from tallyfit.operators.descent import COMPARABLE
 from tallyfit.operators.encoding import MAX_LEVELS
 from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.joins import Lookup
-from tallyfit.operators.logistic import COMPARABLE, Fit, Samples, logistic_trainer
+from tallyfit.operators.logistic import Fit, Samples, logistic_trainer
 from tallyfit.operators.metrics import Confusion, mean_and_deviation
 from tallyfit.operators.profile import level_counts
 from tallyfit.operators.relational import derive_columns
@@ -91,27 +95,29 @@ FEATURE_SETS = (
 )
 
 
-def _per_run_sql(aggregate: str, runs: int) -> str:
-    """SQL for an array of one aggregate over the train rows of each run."""
-    parts = (f"{aggregate} FILTER (WHERE getbit(held_out, {run}) = 0)" for run in range(runs))
-    return f"array({', '.join(parts)})"
-
-
 def _vocabularies(rows: DataFrame, runs: int) -> list[Vocabulary]:
-    per_run = F.expr(_per_run_sql("count(*)", runs)).alias("per_run")
-    counts = level_counts(rows, APPLICANT_CATEGORIES, ["held_out"], [per_run]).drop("n")
+    """The levels among the train rows of each run."""
+    held_out = ", ".join(f"sum(getbit(held_out, {run}))" for run in range(runs))
+    counts = level_counts(rows, APPLICANT_CATEGORIES, ["held_out"], [F.expr(f"array({held_out})")])
     found = [Vocabulary({name: {} for name in APPLICANT_CATEGORIES}) for _ in range(runs)]
-    for name, level, sizes in sorted(collect_bounded(counts, MAX_LEVELS, "levels")):
-        for vocabulary, n in zip(found, sizes, strict=True):
-            if n:
-                vocabulary.frequencies[name][level] = n
+    for name, level, n, per_run in sorted(collect_bounded(counts, MAX_LEVELS, "levels")):
+        for vocabulary, n_held_out in zip(found, per_run, strict=True):
+            if n > n_held_out:
+                vocabulary.frequencies[name][level] = n - n_held_out
     return found
 
 
-def _column_means(rows: DataFrame, runs: int) -> dict[str, list[float | None]]:
-    cells = numeric_cells(rows, NUMBERS, ["held_out"]).groupBy("column_no")
-    found = dict(cells.agg(F.expr(_per_run_sql("avg(value)", runs))).collect())
-    return {name: found.get(position, [None] * runs) for position, name in enumerate(NUMBERS)}
+def _column_means(rows: DataFrame, runs: int) -> np.ndarray:
+    """The mean of each number among the train rows of each run; 0 if it has no value there."""
+
+    def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
+        numbers = to_matrix(batch["numbers"]).T
+        in_train = 1.0 - (batch["held_out"].to_numpy()[:, None] >> np.arange(runs) & 1)
+        return np.array([np.nan_to_num(numbers), ~np.isnan(numbers)]) @ in_train
+
+    vectors = rows.selectExpr("held_out", f"{array_sql(NUMBERS)} AS numbers")
+    found = aggregate_batches(vectors, sums_and_counts)
+    return np.zeros((len(NUMBERS), runs)) if found is None else found[0] / np.maximum(found[1], 1)
 
 
 def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
@@ -169,7 +175,7 @@ def prepare_for_runs(
         for name in modes.keys() - agreed
     }
     for i, name in enumerate(NUMBERS):
-        fills[name] = f"coalesce({name}, near[{i}], {element_sql(means[name], 'run')}, 0)"
+        fills[name] = f"coalesce({name}, near[{i}], {element_sql(means[i], 'run')})"
     rows = Imputer(agreed).apply(rows)
     per_run = rows.where(has_gap).selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
     variants = (

@@ -24,7 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs reuse many plan shapes; evicting their generated code would discard the JVM's work on it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_ROWS_WORTH_A_TASK = 4_000
 
 
 def build_session(
@@ -70,7 +73,10 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs with plenty of splits of their own are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.hint("rebalance") if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    tasks = min(cores, df.count() // _ROWS_WORTH_A_TASK)
+    return df.repartition(tasks) if tasks > 1 else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.functions.columns import ColumnLike, column, literal, quoted
-from tallyfit.functions.parsing import parse_number
+from tallyfit.functions.columns import ColumnLike, column, is_finite_sql, literal, quoted
 from tallyfit.functions.text import literal_pattern, split_text
 
 MISSING_MARKERS = ("", "NA", "NaN")
@@ -91,12 +90,15 @@ def split_quoted(line: ColumnLike, separator: str) -> Column:
 
     A line with an unclosed quote gives null.
     """
-    line = column(line)
-    mark = literal_pattern(separator)
-    field = f'\\G((?:[^"{mark}]++|"[^"]*+")*+){mark}'
-    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    quote_marks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(quote_marks % 2 == 0, F.transform(fields, lambda f: F.replace(f, F.lit('"'))))
+    line, mark, quote = column(line), literal_pattern(separator), F.lit('"')
+    # Few lines have a separator between quotes; the others need only a plain split.
+    is_plain = line.rlike(rf'\A[^"]*+(?:"[^"{mark}]*+"[^"]*+)*+\z')
+    is_balanced = (F.octet_length(line) - F.octet_length(F.replace(line, quote))) % 2 == 0
+    field = F.lit(rf'\G((?:[^"{mark}]++|"[^"]*+")*+){mark}')
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), field, 1)
+    return F.when(is_plain, split_text(F.replace(line, quote), separator)).when(
+        is_balanced, F.transform(fields, lambda text: F.replace(text, quote))
+    )
 
 
 def type_fields(
@@ -112,28 +114,31 @@ def type_fields(
     ``'bad_number'`` for an unreadable number, else ``'ok'``.
     """
     kept = [quoted(name) for name in lines.columns if name != "fields"]
-    texts = {name: _unless_missing(f"get(fields, {i})") for i, name in enumerate(columns)}
-    values, unreadable = {}, ["false"]
-    for name, text in texts.items():
-        if columns[name] == "double":
-            values[name] = parse_number(F.expr(f"trim({text})" if trim_numbers else text))
-            unreadable.append(f"({quoted(name)} IS NULL AND {text} IS NOT NULL)")
-        elif columns[name] == "boolean":
-            values[name] = F.expr(f"CASE {text} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END")
-        else:
-            values[name] = F.expr(text)
+    values, numeric_fields = [], []
+    for i, (name, kind) in enumerate(columns.items()):
+        value = f"get(fields, {i})"
+        if kind == "double":
+            numeric_fields.append(f"trim({value})" if trim_numbers else value)
+            value = f"get(_numbers, {len(numeric_fields) - 1})"
+        elif kind == "boolean":
+            value = f"CASE {value} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END"
+        values.append(f"{value} AS {quoted(name)}")
+    # Among these characters Spark's cast reads only decimal numbers, so one test covers the line.
+    n_read = f"size(filter(_numbers, x -> {is_finite_sql('x')}))"
     status = F.expr(
         f"""CASE WHEN array_size(fields) IS DISTINCT FROM {len(columns)} THEN 'bad_shape'
-                 WHEN {" OR ".join(unreadable)} THEN 'bad_number' ELSE 'ok' END"""
+                 WHEN array_join(_digits, '') RLIKE '[^0-9eE+.-]'
+                   OR {n_read} < size(array_compact(_digits))
+                 THEN 'bad_number' ELSE 'ok' END"""
     )
     return (
-        lines.withColumns(values)
+        lines.withColumn("fields", F.expr(f"transform(fields, x -> {_unless_missing('x')})"))
+        .withColumn("_digits", F.expr(f"array({', '.join(numeric_fields)})").cast("array<string>"))
+        .withColumn("_numbers", F.expr("transform(_digits, x -> try_cast(x AS double))"))
         .withColumn("status", status if refusal is None else F.coalesce(refusal, status))
-        .selectExpr(
-            *kept,
-            "status",
-            *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted, columns)),
-        )
+        .withColumn("fields", F.expr("IF(status = 'ok', fields, NULL)"))
+        .withColumn("_numbers", F.expr("IF(status = 'ok', _numbers, NULL)"))
+        .selectExpr(*kept, "status", *values)
     )
 
 
