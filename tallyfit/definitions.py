@@ -1,7 +1,7 @@
 """Plain SQL definitions of job results, in DuckDB's dialect, for checking jobs on small data.
 
-Each ``.sql`` file lies beside the job that it defines and reads the input tables by name. In a file,
-``@name`` stands for another definition and ``@name(x)`` for one of the :data:`SHORTHANDS`.
+Each ``.sql`` file lies beside the job that it defines and reads the input tables by name.
+In it, ``@name`` stands for another definition and ``@name(x)`` for one of the :data:`SHORTHANDS`.
 """
 
 from __future__ import annotations

@@ -96,7 +96,7 @@ def _simplex_search(
         centre = corners[rows, :-1].mean(1)
         away = centre - corners[rows, -1]
         mirrored = loss(rows, centre + away)
-        # Expand, accept, or contract outside or inside, by which corners the mirror image beats.
+        # Go farther, stay, or pull back part of the way, by which corners the mirror image beats.
         stride = np.select(list(mirrored < losses[rows][:, [0, -2, -1]].T), [2, 1, 0.5], -0.5)
         again, tried = stride != 1, mirrored.copy()
         tried[again] = loss(rows[again], (centre + stride[:, None] * away)[again])

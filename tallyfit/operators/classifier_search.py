@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 import numpy as np
@@ -142,19 +143,23 @@ def top_k_confusions(
 ) -> list[dict[tuple[str, int], Confusion]]:
     """For each objective, the held-out confusion of every selector's best k features, for all k.
 
-    Selection, scaling and fitting use only the objective's own training rows.
+    Selection, scaling and fitting use only the objective's own training rows. The selectors see
+    the classes as they are; the objective's class weights apply to the fits that are judged.
     """
-    full_fits = trainer.fit(objectives, COMPARABLE)
+    unweighted = [replace(objective, class_weights=(1.0, 1.0)) for objective in objectives]
+    full_fits = trainer.fit([*objectives, *unweighted], COMPARABLE)
+    paths = elimination_paths(trainer, full_fits[len(objectives) :], tolerance=COMPARABLE)
     candidates = []
-    for path in elimination_paths(trainer, full_fits, tolerance=COMPARABLE):
-        fits = {frozenset(fit.features): fit for fit in path}
-        named = {("rfe", len(fit.features)): fit for fit in path}
-        for selector, scores in univariate_scores(trainer, path[0].objective).items():
-            ranking = ranked(scores)
-            for k in range(1, len(ranking) + 1):
-                best = frozenset(ranking[:k])
-                named[selector, k] = fits[best] = fits.get(best) or path[0].restricted(best)
-        candidates.append(named)
+    for full, path in zip(full_fits, paths, strict=False):
+        orders = {name: ranked(s) for name, s in univariate_scores(trainer, full.objective).items()}
+        orders["rfe"] = survival_order([fit.features for fit in path])
+        subsets = {
+            (selector, k): frozenset(order[:k])
+            for selector, order in orders.items()
+            for k in range(1, len(order) + 1)
+        }
+        starts = {subset: full.restricted(subset) for subset in subsets.values()}
+        candidates.append({name: starts[subset] for name, subset in subsets.items()})
     guesses = list(dict.fromkeys(fit for named in candidates for fit in named.values()))
     judged = trainer.confusions(trainer.refine(guesses, COMPARABLE))
     counts = dict(zip(guesses, judged, strict=True))

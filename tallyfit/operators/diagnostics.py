@@ -39,7 +39,8 @@ def coefficient_tests(
     coefficients = model.raw_weights()
     df = rows.n - len(coefficients)
     if design_rank(rows, features) < len(coefficients):
-        gram = np.block([[rows.n, rows.n * design.mean], [rows.n * design.mean[:, None], design.gram]])
+        sums = rows.n * design.mean
+        gram = np.block([[rows.n, sums], [sums[:, None], design.gram]])
         coefficients = smallest_solution(gram, gram @ coefficients, np.ones(len(gram)))
         df = 0
     if df > 0:
@@ -51,7 +52,8 @@ def coefficient_tests(
         t_value = coefficients / std_error
     p_value = special.reported(special.t_two_sided(t_value, df))
     margin = special.t_critical(alpha, [df]) * std_error
-    columns = coefficients, std_error, t_value, p_value, coefficients - margin, coefficients + margin
+    interval = coefficients - margin, coefficients + margin
+    columns = coefficients, std_error, t_value, p_value, *interval
     return small_table(
         spark,
         zip([INTERCEPT, *features], *columns, strict=True),

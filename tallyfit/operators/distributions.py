@@ -8,6 +8,7 @@ are then evaluated exactly, on bounded runs of the sorted values.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from tallyfit.functions.families import FAMILIES
 from tallyfit.functions.likelihood import maximise_likelihood
 from tallyfit.functions.probability import kolmogorov_p_value
 from tallyfit.operators.binning import bin_no_sql
-from tallyfit.operators.joins import lookup_join
+from tallyfit.operators.joins import Lookup, lookup_join, shuffle_join
 from tallyfit.operators.ranking import ecdf, tolerant_place
 from tallyfit.session import pin
 
@@ -43,12 +44,16 @@ class GroupedSample:
         self._cores = df.sparkSession.sparkContext.defaultParallelism
         values = df.selectExpr(f"{self._group} AS group", f"double({quoted(value)}) AS x")
         self._steps = pin(ecdf(values.dropna(), "x", ["group"]).drop("ecdf"))
-        self._extents = self._steps.groupBy("group").agg(
+
+    @cached_property
+    def _extents(self) -> Lookup:
+        extents = self._steps.groupBy("group").agg(
             F.expr("count(*) AS n_distinct"),
             F.expr("min(x) AS low"),
             F.expr("max(x) AS high"),
             F.expr("sum(x * n) / sum(n) AS mean"),
         )
+        return Lookup(pin(extents), ["group"])
 
     def fit(self, families: Sequence[str], min_distinct: int) -> DataFrame:
         """Each family's maximum-likelihood fit to each group with enough distinct values.
@@ -63,7 +68,7 @@ class GroupedSample:
         searches = [name for name in families if name not in CLOSED_FORMS]
         parts = [self._by_formula(formulas, min_distinct)] if formulas else []
         parts += [self._by_search(searches, min_distinct)] if searches else []
-        tested = self._test(parts[0].unionByName(parts[1]) if parts[1:] else parts[0])
+        tested = self._test(reduce(lambda a, b: a.union(b), parts))
         return tolerant_place(tested, ["group"], "ks_d", "family", tolerance=1e-9).select(
             F.expr(f"group AS {self._group}"),
             "family",
@@ -81,34 +86,33 @@ class GroupedSample:
     def densities(self, fits: DataFrame, bins: int) -> DataFrame:
         """Each fit's density in the middle of every histogram bin, beside the observed density."""
         counts = (
-            lookup_join(self._steps, self._extents, ["group"])
+            self._extents.attach(self._steps)
             .groupBy("group", F.expr(f"{bin_no_sql('x', 'low', 'high', bins)} AS bin_no"))
             .agg(F.sum("n").alias("in_bin"))
         )
         density = F.pandas_udf(_densities, "array<double>")
         middles = f"transform(sequence(0, {bins - 1}), i -> low + (i + 0.5D) * width)"
-        return (
-            fits.where("converged")
-            .selectExpr(
-                f"{self._group} AS group",
-                "family",
-                "n AS n_total",
-                "concat(array(fit_location, fit_scale), fit_shapes) AS parameters",
-            )
-            .join(self._extents.selectExpr("*", f"(high - low) / {bins} AS width"), "group")
+        fitted = fits.where("converged").selectExpr(
+            f"{self._group} AS group",
+            "family",
+            "n AS n_total",
+            "concat(array(fit_location, fit_scale), fit_shapes) AS parameters",
+        )
+        curves = (
+            self._extents.attach(fitted)
+            .withColumn("width", F.expr(f"(high - low) / {bins}"))
             .withColumn("curve", density("family", "parameters", F.expr(middles)))
             .selectExpr("*", "posexplode_outer(curve) AS (bin_no, fitted_density)")
-            .join(counts, ["group", "bin_no"], "left")
-            .selectExpr(
-                f"group AS {self._group}",
-                "family",
-                "bin_no",
-                "low + bin_no * width AS bin_low",
-                "low + (bin_no + 1) * width AS bin_high",
-                "nvl(in_bin, 0) AS n",
-                "try_divide(nvl(in_bin, 0) / n_total, width) AS density",
-                "fitted_density",
-            )
+        )
+        return shuffle_join(curves, counts, ["group", "bin_no"], "left").selectExpr(
+            f"group AS {self._group}",
+            "family",
+            "bin_no",
+            "low + bin_no * width AS bin_low",
+            "low + (bin_no + 1) * width AS bin_high",
+            "nvl(in_bin, 0) AS n",
+            "try_divide(nvl(in_bin, 0) / n_total, width) AS density",
+            "fitted_density",
         )
 
     def _by_formula(self, families: Sequence[str], min_distinct: int) -> DataFrame:
@@ -117,7 +121,7 @@ class GroupedSample:
             for name in families
         )
         return (
-            lookup_join(self._steps, self._extents, ["group"])
+            self._extents.attach(self._steps)
             .where(f"n_distinct >= {min_distinct}")
             .groupBy("group", "low", "high", "mean")
             .agg(F.expr("sqrt(sum(n * pow(x - mean, 2)) / sum(n)) AS deviation"))

@@ -13,7 +13,7 @@ from tallyfit.operators.joins import Lookup
 from tallyfit.operators.profile import level_counts
 from tallyfit.operators.quantiles import quantiles
 from tallyfit.operators.ranking import row_numbers
-from tallyfit.session import collect_bounded
+from tallyfit.session import collect_bounded, pin
 
 # Beyond this many indicators, use target encoding: dense models grow with their square.
 MAX_LEVELS = 2_000
@@ -77,7 +77,7 @@ def target_encoding(
         table = rows.groupBy(column(name)).agg(F.avg(finite(target)).alias(output))
     else:
         raise ValueError(f"unknown statistic {statistic!r}")
-    return Lookup.of(table, [name])
+    return Lookup(pin(table), [name])
 
 
 def first_seen_codes(df: DataFrame, key: str, outputs: dict[str, str]) -> DataFrame:
@@ -95,7 +95,7 @@ def first_seen_codes(df: DataFrame, key: str, outputs: dict[str, str]) -> DataFr
         .select("*", "_cell.column_no")
     )
     numbered = row_numbers(first, ["key"], ["column_no"], "_place")
-    places = Lookup.of(numbered.select("_cell", "_place"), ["_cell"])
+    places = Lookup(pin(numbered.select("_cell", "_place")), ["_cell"])
     for name, code in outputs.items():
         placed = places.attach(df.withColumn("_cell", F.expr(cells[name])))
         df = placed.withColumn(code, F.expr("int(_place - 1)")).drop("_cell", "_place")

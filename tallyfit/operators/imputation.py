@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import (
@@ -19,6 +19,7 @@ from tallyfit.functions.columns import (
     quoted,
     with_finite,
 )
+from tallyfit.operators.joins import shuffle_join
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.profile import level_counts, top_levels
 from tallyfit.operators.quantiles import column_quantiles
@@ -90,8 +91,8 @@ class Imputer:
         return derive_columns(df, added)
 
     def _expressions(self, df: DataFrame) -> list[tuple[str, str, str]]:
-        forms = {"string": "{}", "double": finite_sql("{0}"), "float": finite_sql("{0}")}
-        present = {name: forms.get(kind, "double({})").format(quoted(name)) for name, kind in df.dtypes}
+        forms = {"string": "{0}", "double": finite_sql("{0}"), "float": finite_sql("{0}")}
+        present = {n: forms.get(kind, "double({0})").format(quoted(n)) for n, kind in df.dtypes}
         return [
             (name, present[name], f"coalesce({present[name]}, {literal(value)})")
             for name, value in self.values.items()
@@ -119,8 +120,8 @@ class KnnImputer:
 
     def gaps(self, df: DataFrame, key: str) -> DataFrame:
         """One query per missing cell: its row's ``id`` and, as ``need``, its column's position."""
-        incomplete = df.where(~F.coalesce(all_finite(*self.names), F.lit(False)))
-        cells = self._points(incomplete, key).selectExpr("*", "posexplode_outer(point) AS (need, x)")
+        points = self._points(df.where(~self._is_complete), key)
+        cells = points.selectExpr("*", "posexplode_outer(point) AS (need, x)")
         return cells.where("x IS NULL").drop("x")
 
     def neighbours(self, df: DataFrame, key: str) -> DataFrame:
@@ -139,19 +140,15 @@ class KnnImputer:
             F.avg("value").alias("mean"), F.sort_array(F.collect_list("neighbour_id")).alias("ids")
         )
         defaults = [means.get(name, self.fallback) for name in self.names]
-        return (
-            self.gaps(df, key)
-            .join(found, ["group", "id", "need"], "left")
-            .selectExpr(
-                f"id AS {quoted(key)}",
-                f"{element_sql(self.names, 'need')} AS column_name",
-                f"coalesce(mean, {element_sql(defaults, 'need')}) AS imputed_value",
-                "coalesce(ids, array()) AS donor_ids",
-            )
+        return shuffle_join(self.gaps(df, key), found, ["group", "id", "need"], "left").selectExpr(
+            f"id AS {quoted(key)}",
+            f"{element_sql(self.names, 'need')} AS column_name",
+            f"coalesce(mean, {element_sql(defaults, 'need')}) AS imputed_value",
+            "coalesce(ids, array()) AS donor_ids",
         )
 
     def apply(self, df: DataFrame, key: str, fills: DataFrame | None = None) -> DataFrame:
-        """Fill the columns in place, from the given :meth:`fills` if they are at hand."""
+        """Fill the columns in place, from :meth:`fills` if given. Complete rows stay put."""
         cells = self.fills(df, key) if fills is None else fills
         per_row = cells.groupBy(column(key)).agg(
             *(
@@ -163,7 +160,13 @@ class KnnImputer:
             name: f"coalesce({finite_sql(quoted(name))}, _fill_{i})"
             for i, name in enumerate(self.names)
         }
-        return select_columns(derive_columns(df.join(per_row, key, "left"), filled), df.columns)
+        incomplete = shuffle_join(df.where(~self._is_complete), per_row, [key], "left")
+        completed = select_columns(derive_columns(incomplete, filled), df.columns)
+        return df.where(self._is_complete).union(completed)
+
+    @property
+    def _is_complete(self) -> Column:
+        return F.coalesce(all_finite(*self.names), F.lit(False))
 
     def _points(self, df: DataFrame, key: str) -> DataFrame:
         point = array_sql({name: finite_sql(quoted(name)) for name in self.names})

@@ -1,45 +1,47 @@
-"""Joins of a fact table with what was learned from it, safe when a few keys hold most rows."""
+"""Joins whose plan rests on measured sizes, safe when a few keys hold most rows.
+
+Spark's own choice goes by estimates from compressed files, which can be too low by orders of
+magnitude once rows have been exploded or widened.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, quoted
-from tallyfit.session import pin, pin_and_measure
+from tallyfit.session import pin, scalar
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_TASK = 1_000_000
-MAX_HOT_KEYS = 10_000
+ROWS_PER_TASK = 500_000
+MAX_HOT_KEYS = 100_000
 
 
-@dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key and a measured size, for many-to-one left joins.
+    """A stored or pinned table with one row per key, for many-to-one left joins.
 
     It is broadcast only if it is small. Otherwise both sides are shuffled, and the rows of each
     hot key are salted over as many tasks as they need.
     """
 
-    table: DataFrame
-    on: list[str]
-    size_in_bytes: int
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table = table
+        self.on = list(on)
 
-    @classmethod
-    def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
-        """Compute and measure ``table`` once."""
-        row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in table.dtypes)
-        pinned, size = pin_and_measure(table, f"sum({row_bytes})")
-        return cls(pinned, list(on), size)
+    @cached_property
+    def size_in_bytes(self) -> int:
+        """About the memory that the table takes. It is measured once."""
+        row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in self.table.dtypes)
+        return scalar(self.table, f"sum({row_bytes})") or 0
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Add the looked-up columns to every row of ``df``; a miss gives nulls."""
         if self.size_in_bytes <= BROADCAST_BYTES:
             return df.join(F.broadcast(self.table), self.on, "left")
-        key = F.struct(*map(column, self.on))
+        key = F.xxhash64(*(column(name).cast(df.schema[name].dataType) for name in self.on))
         facts, table = df.withColumn("_key", key), self.table.withColumn("_key", key)
         hot = F.broadcast(_hot_keys(facts))
         row_hash = f"xxhash64({', '.join(map(quoted, df.columns))})"
@@ -49,28 +51,19 @@ class Lookup:
         copied = table.join(hot, "_key", "left").selectExpr(
             *map(quoted, self.table.columns), "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
         )
-        return salted.join(copied.hint("merge"), [*self.on, "_salt"], "left").drop("_salt")
-
-
-def _hot_keys(facts: DataFrame) -> DataFrame:
-    """Keys with more rows than one task should take; there are under ``MAX_HOT_KEYS``."""
-    counts, total = pin_and_measure(facts.groupBy("_key").count(), "sum(count)")
-    share = max(ROWS_PER_TASK, total // MAX_HOT_KEYS)
-    return counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _salts")
-
-
-def _bytes_sql(name: str, kind: str) -> str:
-    """SQL for about the memory that one value takes."""
-    if kind in ("string", "binary"):
-        return f"16L + nvl(octet_length({name}), 0)"
-    if kind in ("array<double>", "array<bigint>"):
-        return f"24L + 8 * nvl(array_size({name}), 0)"
-    return f"24L + nvl(octet_length(to_json({name})), 0)" if "<" in kind else "8L"
+        return shuffle_join(salted, copied, [*self.on, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Compute ``table`` once and attach it to ``df`` as a :class:`Lookup`."""
-    return Lookup.of(table, on).attach(df)
+    return Lookup(pin(table), on).attach(df)
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data and have few rows per key."""
+    return left.join(right.hint("merge"), list(on), how)
 
 
 def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -80,10 +73,23 @@ def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         values = (F.first(column(name)).alias(name) for name in df.columns if name != key)
         return df.groupBy(column(key)).agg(F.count("*").alias(count), *values)
 
-    paired, unpaired = pin_and_measure(
-        per_key(left, "_left").join(per_key(right, "_right"), key, "full"),
-        "count_if(_left IS DISTINCT FROM 1 OR _right IS DISTINCT FROM 1)",
-    )
+    paired = pin(shuffle_join(per_key(left, "_left"), per_key(right, "_right"), [key], "full"))
+    unpaired = paired.where("_left IS DISTINCT FROM 1 OR _right IS DISTINCT FROM 1").count()
     if unpaired:
         raise ValueError(f"{unpaired} values of {key} do not occur exactly once in both tables")
     return paired.drop("_left", "_right")
+
+
+def _hot_keys(facts: DataFrame) -> DataFrame:
+    """Hashes of the keys with more rows than one task should take: under ``MAX_HOT_KEYS``."""
+    counts = pin(facts.groupBy("_key").count())
+    share = max(ROWS_PER_TASK, (scalar(counts, "sum(count)") or 0) // MAX_HOT_KEYS)
+    return counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _salts")
+
+
+def _bytes_sql(name: str, kind: str) -> str:
+    if kind in ("string", "binary"):
+        return f"16L + nvl(octet_length({name}), 0)"
+    if kind in ("array<double>", "array<bigint>"):
+        return f"24L + 8 * nvl(array_size({name}), 0)"
+    return f"24L + nvl(octet_length(to_json({name})), 0)" if "<" in kind else "8L"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.blocks import in_chunks, split_by, to_matrix
 from tallyfit.operators.kdtree import nearest
 from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling
-from tallyfit.session import pin, pin_and_measure, small_table
+from tallyfit.session import pin, small_table
 
 _QUERY = ("group", "id", "need")
 _HITS = (
@@ -93,13 +93,9 @@ def _search_by_cell(
         return pa.concat_tables([hits, onward], promote_options="default")
 
     schema = f"{_HITS}, point array<double>, radius double, tile bigint"
-    at_home, n_onward = pin_and_measure(
-        _with_tiles(pin(tiling.home_visits(queries)), tiles, search_and_forward, schema, limits),
-        "count(tile)",
-    )
+    visits = pin(tiling.home_visits(queries))
+    at_home = pin(_with_tiles(visits, tiles, search_and_forward, schema, limits))
     hits = at_home.where("tile IS NULL").drop("point", "radius", "tile")
-    if not n_onward:
-        return hits
     onward = at_home.where("tile IS NOT NULL").select(*_QUERY, "point", "radius", "tile")
     return hits.union(_with_tiles(onward, tiles, search, _HITS, limits))
 

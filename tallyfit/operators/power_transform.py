@@ -73,28 +73,30 @@ def clipped_log_errors(
         for group, some in models.items()
     }
 
-    def summarise(block: np.ndarray) -> dict[tuple[int, str], np.ndarray | Moments]:
+    def summarise(block: np.ndarray) -> dict[tuple[int, str, str], np.ndarray | Moments]:
         sums = {}
         for group, matrix in weights.items():
             rows = block[block[:, 0] == group]
-            actual = np.column_stack([rows[:, 1], np.log1p(rows[:, 1])])
+            y, has_log = rows[:, 1:2], rows[:, 1] > -1
             logs = np.clip(rows[:, 2:] @ matrix, 0, highest)
-            misses = np.expm1(logs) - actual[:, :1], logs - actual[:, 1:]
-            sums[group, "sse"] = np.square(misses).sum(1)
-            sums[group, "actual"] = Moments.of_block(("original", "log"), actual)
+            pairs = {"original": (y, np.expm1(logs)), "log": (np.log1p(y[has_log]), logs[has_log])}
+            for unit, (actual, predicted) in pairs.items():
+                sums[group, unit, "sse"] = np.square(actual - predicted).sum(0)
+                sums[group, unit, "actual"] = Moments.of_block([target], actual)
         return sums
 
     layout = [group_sql, quoted(target), "1", *as_features(features).values()]
-    sums = aggregate_rows(df, layout, summarise, merge_keyed)
-    sums = sums or summarise(np.empty((0, len(layout))))
-    found = {}
-    for group in models:
-        n, (sst, log_sst) = sums[group, "actual"].n, np.diag(sums[group, "actual"].scatter)
-        found[group] = [
-            (Errors(n, sse, sst), Errors(n, log_sse, log_sst))
-            for sse, log_sse in sums[group, "sse"].T
-        ]
-    return found
+    totals = aggregate_rows(df, layout, summarise, merge_keyed)
+    totals = totals or summarise(np.empty((0, len(layout))))
+
+    def errors_of(group: int, unit: str) -> list[Errors]:
+        actual = totals[group, unit, "actual"]
+        return [Errors(actual.n, sse, actual.scatter[0, 0]) for sse in totals[group, unit, "sse"]]
+
+    return {
+        group: list(zip(errors_of(group, "original"), errors_of(group, "log"), strict=True))
+        for group in models
+    }
 
 
 def _best_power(logs: Blocks) -> float:

@@ -22,6 +22,22 @@ from tallyfit.operators.relational import columns_of_kind, kind_of
 from tallyfit.session import concurrently, small_table
 
 
+def _with_keys(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.where(" AND ".join(["true", *(f"{quoted(key)} IS NOT NULL" for key in by)]))
+
+
+def group_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The part of :func:`group_stats` that needs no order, so only group totals are shuffled."""
+    x, groups = finite(value), _with_keys(df, by).groupBy(*map(column, by))
+    return groups.agg(
+        F.count(x).alias("n"),
+        F.avg(x).alias("mean_value"),
+        F.stddev_samp(x).alias("std_sample"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
+    )
+
+
 def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Describe the finite values of a column per group; rows with a null key are left out.
 
@@ -30,7 +46,7 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     The table is scanned once, for the frequency of each value.
     """
     counts = (
-        df.where(" AND ".join(["true", *(f"{quoted(key)} IS NOT NULL" for key in by)]))
+        _with_keys(df, by)
         .groupBy(*map(column, by), finite(value).alias("_value"))
         .agg(F.count("*").alias("n_rows"))
         .selectExpr("*", "IF(_value IS NULL, 0, n_rows) AS n", "_value * n_rows AS sum")

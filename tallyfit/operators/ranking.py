@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnLike, all_finite, column, element_sql, quoted
-from tallyfit.session import pin, pin_and_measure
+from tallyfit.session import pin, scalar
 
 # The most rows of one group that go to one task.
 WINDOW_ROWS = 100_000
@@ -62,9 +62,10 @@ def running_totals(
 
     The groups are measured first; only if one is too large for a window are they sliced.
     """
-    rows, size = pin_and_measure(df)
+    rows = pin(df)
+    size = rows.count()
     if by and size > WINDOW_ROWS:
-        [(size,)] = rows.groupBy(*map(column, by)).count().agg(F.max("count")).collect()
+        size = scalar(rows.groupBy(_group_key(by)).count(), "max(count)")
     if not by or size > WINDOW_ROWS:
         return _sliced_totals(rows, order_by, amounts, by)
     group = Window.partitionBy(*map(column, by))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.columns import Features
 from tallyfit.operators.diagnostics import goodness_of_fit
@@ -16,6 +16,7 @@ from tallyfit.operators.moments import Moments, merged, moments_by
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import RELATIVE_TOLERANCE, dense_ranks, ranked, weakest
 from tallyfit.operators.splits import Split
+from tallyfit.session import small_table
 
 
 class Fold(NamedTuple):
@@ -55,6 +56,20 @@ def validate(fold: Fold, features: Sequence[str], label: str) -> Validation:
     return Validation(held_out.rmse, held_out.r2, fit["adj_r2"], fit["aic"], fit["bic"])
 
 
+def validation_table(
+    spark: SparkSession, folds: Sequence[Fold], test: Fold, features: Sequence[str], label: str
+) -> DataFrame:
+    """:func:`validate` on each fold, the mean and deviation over the folds, and on a hold-out."""
+    named = {f"fold_{i}": fold for i, fold in enumerate(folds)} | {"test": test}
+    results = {name: validate(fold, features, label) for name, fold in named.items()}
+    rows = [(name, fold.train.n, fold.held_out.n, *results[name]) for name, fold in named.items()]
+    by_fold = np.array(list(results.values())[:-1])
+    with np.errstate(invalid="ignore"):
+        rows += [("cv_mean", None, None, *by_fold.mean(0)), ("cv_std", None, None, *by_fold.std(0))]
+    measures = ", ".join(f"{name} double" for name in Validation._fields)
+    return small_table(spark, rows, f"held_out string, n_fit bigint, n_eval bigint, {measures}")
+
+
 def f_scores(rows: Moments, features: Sequence[str], label: str) -> dict[str, float]:
     """The F statistic of each feature's own line; NaN if r is undefined or ±1, or under 3 rows."""
     correlations = rows.select([*features, label]).correlations(label)

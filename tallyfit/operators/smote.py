@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import Features, array_sql, as_features, element_sql, quoted
 from tallyfit.functions.draws import DEFAULT_SEED, hash_sql, uniform
-from tallyfit.operators.joins import Lookup
+from tallyfit.operators.joins import Lookup, shuffle_join
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.ranking import row_numbers
 from tallyfit.operators.relational import select_columns
@@ -57,23 +57,23 @@ def smote(
     wanted = small_table(spark, shortfalls, "group int, label int, have bigint, need bigint")
     minority = pin(rows.join(F.broadcast(wanted), ["group", "label"]))
     shuffled = [F.expr(hash_sql("group", "id", seed=f"{seed}/base"))]
-    far_ends = minority.selectExpr("group", "id AS neighbour_id", "vector AS far_end")
-    bases, near, ends = concurrently(
+    bases, near = concurrently(
         spark,
         lambda: row_numbers(minority, shuffled, ["group"], "turn"),
         lambda: _nearest_others(minority, names, scalers, k),
-        lambda: Lookup.of(far_ends, ["group", "neighbour_id"]),
     )
     pick = hash_sql("group", "synthetic_no", seed=f"{seed}/neighbour")
     laps = max((need // have for *_, have, need in shortfalls), default=0)
     draws = pin(
-        _take_turns(bases.where("turn <= need").join(near, ["group", "id"]), laps)
+        _take_turns(shuffle_join(bases.where("turn <= need"), near, ["group", "id"]), laps)
         .withColumn("neighbour_id", F.expr(f"near[int(pmod({pick}, size(near)))]"))
         .select("group", "synthetic_no", "label", "id", "neighbour_id", "vector")
     )
+    far_ends = minority.selectExpr("group", "id AS neighbour_id", "vector AS far_end")
     between = {n: f"vector[{i}] + gap * (far_end[{i}] - vector[{i}])" for i, n in enumerate(names)}
     return (
-        ends.attach(draws)
+        Lookup(far_ends, ["group", "neighbour_id"])
+        .attach(draws)
         .withColumn("gap", uniform("group", "synthetic_no", seed=f"{seed}/gap"))
         .selectExpr(
             "group",
@@ -110,9 +110,9 @@ def _take_turns(bases: DataFrame, laps: int) -> DataFrame:
 
     If the class is so small that each base has very many, they are made in many tasks.
     """
-    firsts = bases.selectExpr("*", f"explode(sequence(turn, need, have * {_LAPS_PER_ROW})) AS first")
-    cores = bases.sparkSession.sparkContext.defaultParallelism
-    last = f"least(need, first + have * {_LAPS_PER_ROW - 1})"
+    stride, cores = f"have * {_LAPS_PER_ROW}", bases.sparkSession.sparkContext.defaultParallelism
+    firsts = bases.selectExpr("*", f"explode(sequence(turn, need, {stride})) AS first")
+    last = f"least(need, first + {stride} - 1)"
     shared = firsts.repartition(cores, "first") if laps > _LAPS_PER_ROW else firsts
     return shared.selectExpr("*", f"explode(sequence(first, {last}, have)) AS synthetic_no")
 

@@ -108,13 +108,14 @@ class Tiling:
                 for number, space in enumerate(self.spaces):
                     suits = space.axes.all() | (np.isnan(points) != space.axes).all(1)
                     own = np.flatnonzero((groups == space.group) & suits)
-                    chosen[own], home[own] = number, space.first_tile[space.tree.leaf_of(points[own])]
+                    chosen[own] = number
+                    home[own] = space.first_tile[space.tree.leaf_of(points[own])]
                 routed = batch.append_column("space", pa.array(chosen))
                 yield routed.append_column("tile", pa.array(home)).filter(home >= 0)
 
         return queries.mapInArrow(route, f"{queries.schema.toDDL()}, space bigint, tile bigint")
 
-    def farther_visits(self, queries: pa.Table, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def farther_visits(self, queries: pa.Table, radius: np.ndarray) -> tuple[np.ndarray, ...]:
         """For the queries of one home tile, each (query, other tile) within the query's radius."""
         space, home = self.spaces[queries["space"][0].as_py()], queries["tile"][0].as_py()
         query, leaf, _ = space.tree.leaves_within(to_matrix(queries["point"]), radius)
@@ -129,7 +130,8 @@ def _choose_spaces(queries: DataFrame, donors: DataFrame, limits: SearchLimits)
     with one pattern would so be copied more often than there are donors, the donors are instead
     copied once, without those coordinates.
     """
-    patterns = queries.groupBy("group", F.expr("transform(point, x -> x IS NOT NULL) AS has")).count()
+    pattern = F.expr("transform(point, x -> x IS NOT NULL) AS has")
+    patterns = queries.groupBy("group", pattern).count()
     common, counted = concurrently(
         queries.sparkSession,
         patterns.orderBy(F.desc("count"), "group", "has").limit(_MAX_PROJECTIONS).collect,

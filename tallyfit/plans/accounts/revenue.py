@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import lookup_join
+from tallyfit.operators.profile import group_summary
 from tallyfit.operators.relational import run_sql
 from tallyfit.operators.scenarios import profit_scenarios
 from tallyfit.plans import job
@@ -16,19 +18,18 @@ SCENARIOS = 500
 # The share of the list price that is left after the discount.
 NET_SHARE = 0.85
 
-# The lowest offer stands for its vendor. An aggregate finds it, as a window would put all of a
-# large vendor's offers into one task.
 VENDOR_OFFERS = """
-WITH chosen AS (
-    SELECT * FROM stock
-    WHERE vendor_id IS NOT NULL AND (:all_vendors OR array_contains(:vendors, vendor_id))
-),
-offers AS (SELECT DISTINCT vendor_id, price, quantity FROM chosen),
-lowest AS (SELECT vendor_id, min(struct(price, quantity)) AS offer FROM offers GROUP BY vendor_id)
-SELECT vendor_id, price, quantity,
-       price * :net_share * quantity AS total_revenue,
-       struct(price, quantity) = offer AS stands_for_vendor
-FROM offers JOIN lowest USING (vendor_id)
+SELECT vendor_id, price, quantity, price * :net_share * quantity AS total_revenue
+FROM stock
+WHERE vendor_id IS NOT NULL AND (:all_vendors OR array_contains(:vendors, vendor_id))
+GROUP BY vendor_id, price, quantity
+"""
+# The lowest offer stands for its vendor. Spark applies the rank limit before the shuffle, so only
+# one offer per vendor leaves each task.
+LOWEST_OFFERS = """
+SELECT vendor_id, struct(price, quantity) AS lowest
+FROM (SELECT *, row_number() OVER (PARTITION BY vendor_id ORDER BY price, quantity) AS n FROM stock)
+WHERE n = 1
 """
 
 
@@ -39,13 +40,22 @@ def vendor_revenue_sql(
     """Give the discounted revenue of every distinct offer, of all vendors or the listed ones."""
     names = {"l_suppkey": "vendor_id", "l_extendedprice": "price", "l_quantity": "quantity"}
     stock = LINEITEM.read(spark, data_dir, list(names)).withColumnsRenamed(names)
-    return run_sql(
+    offers = run_sql(
         VENDOR_OFFERS,
         {"stock": stock},
         all_vendors=vendors is None,
         vendors=F.array(*map(F.lit, vendors or [None])),
         net_share=NET_SHARE,
     )
+    marked = lookup_join(offers, run_sql(LOWEST_OFFERS, {"stock": stock}), ["vendor_id"])
+    return marked.selectExpr(*offers.columns, "struct(price, quantity) = lowest stands_for_vendor")
+
+
+@job
+def shipment_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the value of order lines per return flag, with five statistics from one pass."""
+    lines = LINEITEM.read(spark, data_dir, ["l_returnflag", "l_extendedprice"])
+    return group_summary(lines.toDF("return_flag", "price"), "price", ["return_flag"])
 
 
 @job

@@ -16,5 +16,6 @@ judged AS (
 )
 SELECT line_id, status, n[1] AS mom_age, n[2] AS dad_age, n[3] AS mom_educ, n[4] AS mom_marital,
        n[5] AS num_live, n[6] AS birth_month, n[7] AS gestation, f[8] AS sex, n[8] AS weight,
-       n[9] AS prenatal_start, CASE f[11] WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS preemie
+       n[9] AS prenatal_start,
+       CASE f[11] WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS preemie
 FROM judged

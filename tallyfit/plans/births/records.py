@@ -43,8 +43,9 @@ SEARCH_SLACK = 0.25
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line but headers and blank ones, typed and with its ``status``."""
-    lines = spread(BIRTH_LINES.read(spark, data_dir).where(r"line_no != 1 AND raw_line RLIKE r'\S'"))
-    return type_fields(lines.withColumn("fields", split_whitespace("raw_line")), FIELDS)
+    lines = spread(BIRTH_LINES.read(spark, data_dir))
+    records = lines.where("line_no != 1").where(lines.raw_line.rlike(r"\S"))
+    return type_fields(records.withColumn("fields", split_whitespace("raw_line")), FIELDS)
 
 
 def _records(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import all_finite, literal, stacked, with_finite
+from tallyfit.functions.columns import (
+    all_finite,
+    literal,
+    numeric_cells,
+    stacked,
+    with_column_name,
+    with_finite,
+)
 from tallyfit.functions.numeric import flag, ratio, recode
 from tallyfit.operators.imputation import column_medians
 from tallyfit.operators.kmeans import nearest_centroid
 from tallyfit.operators.metrics import roc_curves
-from tallyfit.operators.profile import level_counts
+from tallyfit.operators.profile import box_stats, crosstab, level_counts
 from tallyfit.operators.relational import append_rows, derive_columns
 from tallyfit.operators.smote import smote, vector_features
 from tallyfit.plans import job
@@ -54,6 +61,23 @@ def credit_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def credit_standing_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count applications by savings status, with a column for each usual checking status."""
+    applications = CREDIT_APPLICATIONS.read(spark, data_dir, ["savings_status", "checking_status"])
+    levels = list(STANDING_SCORES["checking_status"])
+    table = crosstab(applications, "savings_status", "checking_status", levels)
+    return table.toDF("savings_status", "no_account", "overdrawn", "under_200", "from_200")
+
+
+@job
+def credit_class_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give box plots of every applicant number for good and for bad loans."""
+    applications = labelled(CREDIT_APPLICATIONS.read(spark, data_dir, [LABEL, *APPLICANT_NUMBERS]))
+    cells = numeric_cells(applications, APPLICANT_NUMBERS, [LABEL])
+    return with_column_name(box_stats(cells, "value", ["column_no", LABEL]), APPLICANT_NUMBERS)
+
+
 @job
 def credit_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive standing scores, payment ratios and compound risk flags for every application."""

@@ -20,7 +20,7 @@ from tallyfit.operators.blocks import aggregate_batches, to_matrix
 from tallyfit.operators.descent import COMPARABLE
 from tallyfit.operators.encoding import MAX_LEVELS
 from tallyfit.operators.imputation import Imputer
-from tallyfit.operators.joins import Lookup
+from tallyfit.operators.joins import Lookup, shuffle_join
 from tallyfit.operators.logistic import Fit, Samples, logistic_trainer
 from tallyfit.operators.metrics import Confusion, mean_and_deviation
 from tallyfit.operators.profile import level_counts
@@ -126,7 +126,7 @@ def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
     The nearest train rows of a run are the first among the nearest of all rows that the run does
     not hold out. If ``width`` of those are too few for any gap, the search is widened.
     """
-    donors = Lookup.of(rows.selectExpr(f"{KEY} AS neighbour_id", "held_out"), ["neighbour_id"])
+    donors = Lookup(rows.selectExpr(f"{KEY} AS neighbour_id", "held_out"), ["neighbour_id"])
     usable = f"slice(filter(found, near -> getbit(near.held_out, run) = 0).value, 1, {NEIGHBOURS})"
     cells = pin(
         donors.attach(pin(number_imputer(rows, width).neighbours(rows, KEY)))
@@ -159,7 +159,7 @@ def prepare_for_runs(
     spark, runs = applications.sparkSession, len(splits)
     tested = held_out_rows(applications.select(KEY, LABEL), splits)
     bits = tested.groupBy(KEY).agg(F.expr("bit_or(shiftleft(1L, run)) AS held_out"))
-    rows = pin(applications.join(bits, KEY, "left").fillna({"held_out": 0}))
+    rows = pin(shuffle_join(applications, bits, [KEY], "left").fillna({"held_out": 0}))
     vocabularies, means, near = concurrently(
         spark,
         lambda: _vocabularies(rows, runs),
@@ -179,7 +179,7 @@ def prepare_for_runs(
     rows = Imputer(agreed).apply(rows)
     per_run = rows.where(has_gap).selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
     variants = (
-        derive_columns(per_run.join(near, [KEY, "run"], "left"), fills)
+        derive_columns(shuffle_join(per_run, near, [KEY, "run"], "left"), fills)
         .groupBy(rows.columns)
         .agg(F.expr("bit_or(shiftleft(1L, run)) AS runs"))
     )

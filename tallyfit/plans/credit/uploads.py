@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_sql, with_finite
+from tallyfit.operators.joins import shuffle_join
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.plans import job
 from tallyfit.plans.credit.preparation import KEY, NEIGHBOURS
@@ -64,15 +65,15 @@ def credit_nearest_applications(spark: SparkSession, data_dir: str) -> DataFrame
 
     The distance is Euclidean, scaled up from the numbers that both rows have to all five.
     """
-    requests = valid(read_requests(spark, data_dir))
+    requests = valid(read_requests(spark, data_dir)).withColumnRenamed("request_no", "id")
     past = spread(CREDIT_APPLICATIONS.read(spark, data_dir, [KEY, *APPLICANT_NUMBERS]))
     point = f"{array_sql(APPLICANT_NUMBERS)} AS point"
     nearest = knn_join(
-        requests.selectExpr("0 AS group", "request_no AS id", point),
+        requests.selectExpr("0 AS group", "id", point),
         with_finite(past, APPLICANT_NUMBERS).selectExpr("0 AS group", f"{KEY} AS id", point),
         NEIGHBOURS,
     )
-    return requests.join(nearest, F.col("request_no") == F.col("id")).selectExpr(
+    return shuffle_join(requests, nearest, ["id"]).selectExpr(
         "file_id",
         "line_no",
         "place",

@@ -121,16 +121,15 @@ def log_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regress log price on the train side and turn clipped predictions back into prices.
 
-    A price of -1 or less has no logarithm; such a listing is predicted but never fitted or judged.
+    A price of -1 or less has no logarithm; such a listing is predicted, but not fitted on.
     """
     rows, features, split = design = _Design.of(spark, data_dir)
-    labelled = rows.dropna(subset="log_price")
     with publish(spark, output_dir) as run:
         export_sides(run, rows, split, features, "log_price")
-        train = moments(split.train(labelled), design.with_label)
+        train = moments(split.train(rows).dropna(subset="log_price"), design.with_label)
         model = least_squares(train, list(features), "log_price")
         [(in_prices, in_logs)] = clipped_log_errors(
-            split.test(labelled), features, "price", str(TEST), {TEST: [model]}, HIGHEST_LOG_PRICE
+            split.test(rows), features, "price", str(TEST), {TEST: [model]}, HIGHEST_LOG_PRICE
         )[TEST]
         run.report("test_error", {"rmse_price": in_prices.rmse, "r2_log": in_logs.r2})
     return (
@@ -145,8 +144,8 @@ def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 def log_price_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many features the log-price model needs, measuring its error in price units."""
     rows, features, split = design = _Design.of(spark, data_dir)
-    train = split.train(rows).dropna(subset="log_price")
-    folds, _ = fold_moments(train, design.with_label, split)
+    train = split.train(rows)
+    folds, _ = fold_moments(train.dropna(subset="log_price"), design.with_label, split)
     candidates = [
         top_k_models(fold.train, list(features), "log_price", UNSCALED, SWEEP_SIZES)
         for fold in folds

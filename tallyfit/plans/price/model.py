@@ -16,7 +16,7 @@ from tallyfit.operators.metrics import percent_errors, regression_metrics
 from tallyfit.operators.moments import moments
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import ranked
-from tallyfit.operators.selection import validate
+from tallyfit.operators.selection import validation_table
 from tallyfit.operators.splits import Split
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import (
@@ -89,7 +89,7 @@ class PriceModel:
         """The inverse of :meth:`save`."""
         groups = run.read_table("property_groups", schema_of(PROPERTY_GROUPS.columns))
         regression = LinearModel.from_dict(run.read_json("regression"))
-        return cls(Lookup.of(groups, ["property_type"]), PricePreparation.load(run), regression)
+        return cls(Lookup(groups, ["property_type"]), PricePreparation.load(run), regression)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> PriceModel:
@@ -101,21 +101,9 @@ def saved_price_model(spark: SparkSession, data_dir: str, model_dir: str | None)
     return PriceModel.load(run)
 
 
-def validation_report(features: DataFrame, split: Split) -> DataFrame:
-    """The model's errors on each fold, their mean and deviation, and its errors on the test side."""
+def _validation(features: DataFrame, split: Split) -> DataFrame:
     folds, sides = fold_moments(features, [*MODEL_FEATURES, "price"], split)
-    named = {f"fold_{i}": fold for i, fold in enumerate(folds)} | {"test": sides}
-    results = {name: validate(fold, MODEL_FEATURES, "price") for name, fold in named.items()}
-    rows = [(name, fold.train.n, fold.held_out.n, *results[name]) for name, fold in named.items()]
-    by_fold = np.array(list(results.values())[:-1])
-    with np.errstate(invalid="ignore"):
-        rows += [("cv_mean", None, None, *by_fold.mean(0)), ("cv_std", None, None, *by_fold.std(0))]
-    return small_table(
-        features.sparkSession,
-        rows,
-        "held_out string, n_fit bigint, n_eval bigint, rmse double, r2 double, adj_r2 double,"
-        " aic double, bic double",
-    )
+    return validation_table(features.sparkSession, folds, sides, MODEL_FEATURES, "price")
 
 
 @job
@@ -128,7 +116,7 @@ def price_model_train(
     def evaluate(run: OpenRun) -> None:
         features, split = features_of_train_side(listings)
         export_sides(run, features, split, MODEL_FEATURES, "price")
-        run.report("validation", validation_report(features, split))
+        run.report("validation", _validation(features, split))
 
     with publish(spark, model_dir) as run:
         concurrently(
@@ -140,7 +128,7 @@ def price_model_train(
 @job
 def price_model_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the price model by five-fold cross-validation and on a hold-out."""
-    return validation_report(*features_of_train_side(tidy_listings(spark, data_dir)))
+    return _validation(*features_of_train_side(tidy_listings(spark, data_dir)))
 
 
 @job

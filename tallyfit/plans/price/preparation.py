@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import all_finite
 from tallyfit.functions.numeric import bin_label, flag, products, squares
@@ -23,7 +22,7 @@ from tallyfit.operators.relational import derive_columns
 from tallyfit.operators.selection import Fold, leave_each_out
 from tallyfit.operators.splits import TEST, Split, holdout
 from tallyfit.plans import job
-from tallyfit.session import concurrently, pin
+from tallyfit.session import concurrently, pin, scalar
 from tallyfit.sources.outputs import OpenRun, Run, publish
 from tallyfit.sources.tables import LISTINGS, PROPERTY_GROUPS
 
@@ -84,7 +83,7 @@ FEATURES = (*_WITH_GAPS, *_TERMS, *INDICATORS, *INTERACTIONS)
 
 def property_groups(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup from the many property types to a few groups."""
-    return Lookup.of(PROPERTY_GROUPS.read(spark, data_dir), ["property_type"])
+    return Lookup(PROPERTY_GROUPS.read(spark, data_dir), ["property_type"])
 
 
 def tidy(listings: DataFrame, groups: Lookup) -> DataFrame:
@@ -113,7 +112,7 @@ def tidy_listings(
 
 def latest_host(listings: DataFrame) -> int | None:
     """The Unix time at which the newest host joined; tenure is counted back from it."""
-    return listings.agg(F.max(F.unix_seconds("host_since"))).collect()[0][0]
+    return scalar(listings, "max(unix_seconds(host_since))")
 
 
 def split_listings(listings: DataFrame) -> Split:
@@ -160,7 +159,7 @@ class PricePreparation:
     def load(cls, run: Run) -> PricePreparation:
         """The inverse of :meth:`save`."""
         schema = f"neighbourhood string, {LOCAL_PRICE} double"
-        medians = Lookup.of(run.read_table("neighbourhood_medians", schema), ["neighbourhood"])
+        medians = Lookup(run.read_table("neighbourhood_medians", schema), ["neighbourhood"])
         return cls(medians, Imputer(run.read_json("fill_values")))
 
 

@@ -21,7 +21,8 @@ modes AS (
 filled AS (
     SELECT listing_id, price,
            coalesce(COLUMNS('^x_.*'), median(COLUMNS('^x_.*')) OVER (), 0) AS '\0',
-           coalesce(property_group, (SELECT level FROM modes WHERE name = 'property_group')) AS kind,
+           coalesce(property_group,
+                    (SELECT level FROM modes WHERE name = 'property_group')) AS kind,
            coalesce(room_type, (SELECT level FROM modes WHERE name = 'room_type')) AS room,
            coalesce(bed_type, (SELECT level FROM modes WHERE name = 'bed_type')) AS bed,
            coalesce(cancellation_policy,

@@ -94,7 +94,8 @@ def price_rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _eliminate_by_id_folds(features: DataFrame) -> tuple[Moments, dict[int, list[float]]]:
     """The moments of all rows, and the errors per size of eliminations over unshuffled folds."""
-    by_fold = moments_by(features, _WITH_PRICE, consecutive_folds_sql(features, "listing_id", FOLDS))
+    fold_sql = consecutive_folds_sql(features, "listing_id", FOLDS)
+    by_fold = moments_by(features, _WITH_PRICE, fold_sql)
     parts = [by_fold[fold] for fold in range(FOLDS)]
     whole = merged(parts)
     if whole.n < FOLDS:
@@ -149,7 +150,7 @@ def price_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_rows(judged: dict[tuple[str, int], list[tuple[float, float]]]) -> list[tuple]:
-    """From each fold's (rmse, r2): selector, k, both means, and whether k is the selector's best."""
+    """From each fold's (rmse, r2): selector, k, both means, and whether k is the best."""
     means = {candidate: np.mean(by_fold, axis=0) for candidate, by_fold in judged.items()}
     best = {
         selector: lowest({k: rmse for (name, k), (rmse, _) in means.items() if name == selector})

@@ -1,4 +1,4 @@
-"""Whether a transformed price is easier to predict than the price itself."""
+"""Whether a transformed or trimmed price is a better target than the price itself."""
 
 from __future__ import annotations
 
@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import as_features, literal, stacked
-from tallyfit.operators.linear import least_squares
+from tallyfit.operators.linear import errors, least_squares
 from tallyfit.operators.metrics import regression_metrics
-from tallyfit.operators.moments import moments
+from tallyfit.operators.moments import merged, moments, moments_by
 from tallyfit.operators.power_transform import BoxCox
+from tallyfit.operators.quantiles import column_quantiles
+from tallyfit.operators.scaling import Scaler
+from tallyfit.operators.splits import TEST
 from tallyfit.plans import job
+from tallyfit.plans.listings.profile import PRICE_BOUNDS
 from tallyfit.plans.price.model import MODEL_FEATURES
 from tallyfit.plans.price.preparation import (
     PricePreparation,
+    features_of_train_side,
     priced_listings,
     split_listings,
     tidy_listings,
@@ -63,7 +68,11 @@ def price_target_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = stacked(scored, restored, "target_form", "predicted", ["price"])
     forms = small_table(
         spark,
-        [("plain", None, None), ("log", box_cox.shift, None), ("box_cox", *asdict(box_cox).values())],
+        [
+            ("plain", None, None),
+            ("log", box_cox.shift, None),
+            ("box_cox", box_cox.shift, box_cox.power),
+        ],
         "target_form string, price_shift double, best_lambda double",
     )
     metrics = regression_metrics(predictions, "price", "predicted", ["target_form"])
@@ -75,3 +84,32 @@ def price_target_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
         "mae",
         "r2",
     )
+
+
+@job
+def price_outlier_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare keeping, clipping and dropping extreme training prices by error on all test prices.
+
+    Prices are extreme beyond the outlier percentiles, or over three deviations from the mean.
+    """
+    features, split = features_of_train_side(tidy_listings(spark, data_dir))
+    prices = split.train(features).select("price")
+    low, high = column_quantiles(prices, ["price"], PRICE_BOUNDS).get("price", (0.0, 0.0))
+    z_score = Scaler.standard(moments(prices, ["price"])).scaled(["price"])["price"]
+    # Train rows fall into four parts, by which of the two rules would drop them.
+    outside = f"int(price <= {literal(low)} OR price >= {literal(high)})"
+    part_sql = f"IF({split.is_test_sql}, {TEST}, {outside} + 2 * int(abs({z_score}) > 3))"
+    clipped = {"clipped": f"least(greatest(price, {literal(low)}), {literal(high)})"}
+    parts = moments_by(features, as_features([*MODEL_FEATURES, "price"]) | clipped, part_sql)
+    rows = []
+    for treatment, kept, label in (
+        ("keep", (0, 1, 2, 3), "price"),
+        ("clip_percentiles", (0, 1, 2, 3), "clipped"),
+        ("drop_percentiles", (0, 2), "price"),
+        ("drop_z_scores", (0, 1), "price"),
+    ):
+        train = merged(parts[part] for part in kept)
+        test = errors(least_squares(train, MODEL_FEATURES, label), parts[TEST], "price")
+        rows.append((treatment, train.n, test.n, test.rmse, test.r2))
+    schema = "treatment string, n_train bigint, n_test bigint, rmse double, r2 double"
+    return small_table(spark, rows, schema)

@@ -19,11 +19,12 @@ from tallyfit.operators.diagnostics import (
 )
 from tallyfit.operators.linear import LinearModel, errors, least_squares, variance_inflation
 from tallyfit.operators.metrics import regression_metrics
-from tallyfit.operators.moments import Moments, moments
+from tallyfit.operators.moments import Moments, merged, moments, moments_by
 from tallyfit.operators.pca import Pca
+from tallyfit.operators.relational import slice_rows
 from tallyfit.operators.scaling import fit_robust
-from tallyfit.operators.selection import side_moments
-from tallyfit.operators.splits import Split, holdout
+from tallyfit.operators.selection import Fold, leave_each_out, side_moments, validation_table
+from tallyfit.operators.splits import Split, holdout, kfold
 from tallyfit.operators.transform_search import search_each, search_together
 from tallyfit.operators.trends import line_fits
 from tallyfit.plans import job
@@ -36,6 +37,7 @@ MODEL_FEATURES = ("volatile_acidity", "chlorides", "sulphates", "alcohol")
 # The measures whose relation with quality may be curved; citric acid is often 0.
 POSITIVE_CURVED = ("volatile_acidity", "chlorides", "total_sulfur_dioxide", "sulphates", "alcohol")
 CURVED = (*POSITIVE_CURVED, "citric_acid")
+FOLDS = 5
 RESIDUAL_BINS = 8
 VARIANCE_SHARE = 0.8
 
@@ -117,6 +119,21 @@ def wine_quality_model(
     return samples.select("sample_id", LABEL, split.side, predicted)
 
 
+@job
+def wine_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the quality model on five shuffled folds, and on the newest fifth of the samples.
+
+    If the row ``'test'`` is clearly worse than the folds, the measures or ratings have drifted.
+    """
+    samples, names = rated_samples(spark, data_dir), [*MODEL_FEATURES, LABEL]
+    shuffled = kfold(samples, "sample_id", FOLDS)
+    newest = slice_rows(samples, {"sample_id": True}, start=shuffled.n_train * 4 // 5)
+    by_fold, test = moments_by(samples, names, shuffled.part_sql), moments(newest, names)
+    parts = [by_fold[fold] for fold in range(FOLDS)]
+    in_order = Fold(merged(parts).without(test), test)
+    return validation_table(spark, leave_each_out(parts), in_order, MODEL_FEATURES, LABEL)
+
+
 @job
 def wine_pca_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

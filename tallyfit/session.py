@@ -10,8 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,11 +59,9 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pin_and_measure(df: DataFrame, aggregate_sql: str = "count(*)") -> tuple[DataFrame, int]:
-    """:func:`pin` a table, and take its size on the way without another pass."""
-    observation = Observation()
-    pinned = pin(df.observe(observation, F.expr(f"nvl({aggregate_sql}, 0) AS size")))
-    return pinned, observation.get["size"]
+def scalar(df: DataFrame, aggregate_sql: str) -> Any:
+    """The value of one aggregate over a whole table."""
+    return df.selectExpr(aggregate_sql).collect()[0][0]
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _OTHER_TABLES = (
     "unit_ledger",
     "lineitem",
 )
-_CALL = '{};"{}";"single";"none";"no";"no";"no";"cellular";"may";"mon";9;1;999;0;"";1;93;-4;1;5e3;{}'
+_CALL = '{};"{}";"single";"none";"no";"no";"no";"phone";"may";"mon";9;1;999;0;"";1;93;-4;1;5e3;{}'
 _JUNK = {
     "neighbourhood": ["", " ", 'a "b", c', "line\nbreak", "cr\r\nlf\r", "é", "é", "\\"],
     "host_since": ["2019-02-30", "2019-4-8", " 2019-04-08", "13/1/2020", "2020-03-08 02:30:00"],

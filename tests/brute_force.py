@@ -1,4 +1,4 @@
-"""Slow, direct versions of the algorithms on in-memory tables. They share no code with the library."""
+"""Slow, direct versions of the algorithms, in memory. They share no code with the library."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Shared fixtures. Job tests run on an awkward copy of the smallest data set, or on ``--tables``."""
+"""Fixtures. Job tests run on an awkward copy of the smallest data set, or on ``--tables``."""
 
 from __future__ import annotations
 

@@ -22,10 +22,12 @@ DEFINITIONS = {
     adverts.car_formula_score: "formula_prices",
     credit_preparation.credit_features: "encoded_applications",
     credit_preparation.credit_prepare: "prepared_applications",
+    exploration.credit_class_boxes: "class_boxes",
     exploration.credit_level_crosstab: "level_crosstab",
     exploration.credit_nearest_centroid: "nearest_segment",
     exploration.credit_risk_flags: "risk_flags",
     exploration.credit_roc_curve: "roc_points",
+    exploration.credit_standing_crosstab: "standing_crosstab",
     log_model.log_price_features: "log_features",
     preparation.listing_clean: "cleaned_listings",
     preparation.listing_features: "price_features",
@@ -47,6 +49,7 @@ DEFINITIONS = {
     reshape.neighbourhood_coverage: "place_coverage",
     response.campaign_chi2_scores: "chi2_scores",
     response.campaign_ingest: "parsed_calls",
+    revenue.shipment_group_stats: "shipment_values",
     revenue.vendor_revenue_sql: "vendor_offers",
     spend.spend_ecdf: "spend_steps",
     trials.trial_stream_monitor: "arm_totals",

@@ -205,7 +205,8 @@ def test_forward_selection_elimination_and_their_duel(run, loans, x_split, cv_sc
     wanted = [cv_score(added[:k], bf.macro_f1, folds=5) for k in forward.round_no]
     assert_close(forward.macro_f1, wanted, SEARCH_TOLERANCE)
     assert (forward.gain > 0.001).all()
-    others = [cv_score([*added, name], bf.macro_f1, folds=5) for name in x_split.drop(columns=added)]
+    unused = x_split.drop(columns=added)
+    others = [cv_score([*added, name], bf.macro_f1, folds=5) for name in unused]
     assert max(others) <= wanted[-1] + SEARCH_TOLERANCE
 
     by_size = run(selection.credit_rfe_cv).sort_values("k")
@@ -228,7 +229,7 @@ def test_selection_sweep(run, loans, x_split):
     y, found = loans.risk_class, {}
     for held in (loans.fold == fold for fold in range(10)):
         fit = loans.fold.notna() & ~held
-        orders = selector_orders(x_split[fit], y[fit], "robust", bf.balancing_weights(y[fit]))
+        orders = selector_orders(x_split[fit], y[fit], "robust")
         for selector, order in orders.items():
             for k in (1, 7, 30):
                 chances = balanced_chances(x_split[order[:k]], y, fit, kind="robust")

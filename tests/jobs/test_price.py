@@ -54,7 +54,8 @@ def features_from(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def listings(sql, run):
     rows = tidy_rows(sql, "listings", "listing_id")
-    return rows[np.isfinite(rows.price)].join(run(preparation.listing_split).set_index("listing_id"))
+    split = run(preparation.listing_split).set_index("listing_id")
+    return rows[np.isfinite(rows.price)].join(split)
 
 
 @pytest.fixture(scope="module")
@@ -224,7 +225,7 @@ def test_cross_validated_elimination(run, listings, x_all):
 def sweep(x, y, listings, kind, measure):
     found = {}
     for fit, judge in fold_masks(listings):
-        fit, judge = fit & y.notna(), judge & y.notna()
+        fit = fit & y.notna()
         scaled = bf.scaling(x[fit], kind)(x)
         orders = {
             "rfe": elimination(scaled[fit], y[fit]),
@@ -320,6 +321,21 @@ def test_target_transforms(run, listings, x_split):
         assert_close(got.loc[form, "n_test":], wanted)
 
 
+def test_outlier_treatments(run, listings, x_split):
+    got = run(targets.price_outlier_treatments).set_index("treatment")
+    y, actual = (listings.price[listings.side == side] for side in ("train", "test"))
+    low, high = y.quantile([0.00025, 0.99925])
+    for treatment, target in {
+        "keep": y,
+        "clip_percentiles": y.clip(low, high),
+        "drop_percentiles": y[(y > low) & (y < high)],
+        "drop_z_scores": y[(y - y.mean()).abs() <= 3 * y.std(ddof=0)],
+    }.items():
+        x = x_split[MODEL_FEATURES]
+        pairs = actual, bf.predict(x.loc[target.index], target, x.loc[actual.index])
+        assert_close(got.loc[treatment], [len(target), len(actual), bf.rmse(*pairs), bf.r2(*pairs)])
+
+
 @pytest.fixture(scope="module")
 def log_design(listings, defined):
     derived = defined("log_features").set_index("listing_id").sort_index()
@@ -345,7 +361,7 @@ def test_log_price_model(run, listings, log_design):
 def test_log_price_sweep(run, listings, log_design):
     def measure(actual, predicted):
         clipped = predicted.clip(0, math.log(2001))
-        return bf.rmse(np.expm1(actual), np.expm1(clipped)), bf.r2(actual, clipped)
+        return bf.rmse(listings.price[actual.index], np.expm1(clipped)), bf.r2(actual, clipped)
 
     got = run(log_model.log_price_sweep).set_index(["selector", "k"])
     wanted = sweep(*log_design, listings, "none", measure)

@@ -114,8 +114,9 @@ def test_spectrum_and_projection(run, spectra):
     scaled, loadings = bf.scaling(spectra)(spectra), np.stack(spectrum.loadings)
     assert_close(loadings @ loadings.T, np.eye(64))
     assert_close(loadings @ np.cov(scaled.T) @ loadings.T, np.diag(spectrum.eigenvalue))
-    assert spectrum.eigenvalue.is_monotonic_decreasing and (loadings.max(1) > -loadings.min(1)).all()
-    assert_close(spectrum.cumulative_share, spectrum.eigenvalue.cumsum() / spectrum.eigenvalue.sum())
+    assert spectrum.eigenvalue.is_monotonic_decreasing
+    assert (loadings.max(1) > -loadings.min(1)).all()
+    assert_close(spectrum.cumulative_share, spectrum.eigenvalue.cumsum() / scaled.var().sum())
     scores = run(components.spectra_pca_project).pivot(index="reading_id", columns="component_no")
     kept = (spectrum.cumulative_share <= 0.95).sum() + 1
     assert_close(scores, scaled @ loadings[:kept].T)

@@ -22,7 +22,7 @@ def visits(sql):
 
 @pytest.fixture(scope="module")
 def spends(visits):
-    return {trial: np.sort(x) for trial, x in visits.dropna(subset="spend").groupby("trial_id").spend}
+    return {trial: np.sort(x.dropna()) for trial, x in visits.groupby("trial_id").spend}
 
 
 def both_arms(visits, name):
@@ -85,7 +85,8 @@ def t_test_power(effect, n):
 
 def test_sample_sizes(run, visits):
     for trial, d, h, for_spend, for_conversion in run(arms.trial_sample_sizes).to_numpy()[:20]:
-        (a, b), rates = (both_arms(visits[visits.trial_id == trial], c) for c in ("spend", "converted"))
+        own = visits[visits.trial_id == trial]
+        (a, b), rates = both_arms(own, "spend"), both_arms(own, "converted")
         assert_close(d, (b.mean() - a.mean()) / math.sqrt((a.var() + b.var()) / 2))
         assert_close([h], np.diff([2 * np.arcsin(math.sqrt(arm.mean())) for arm in rates]))
         if for_spend < 3000:

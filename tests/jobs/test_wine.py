@@ -109,6 +109,17 @@ def test_reloaded_quality_model(run, rated):
     assert_close(got.predicted_quality, wanted)
 
 
+def test_shuffled_folds_and_the_newest_samples(run, rated):
+    got = run(regression.wine_cross_validate).set_index("held_out")
+    x, cut = rated[list(regression.MODEL_FEATURES)], len(rated) * 4 // 5
+    predicted = bf.predict(x[:cut], rated.quality[:cut], x[cut:])
+    assert_close(got.loc["test", :"rmse"], [cut, len(predicted), bf.rmse(rated.quality, predicted)])
+    sizes = got.n_eval[got.index.str.startswith("fold")]
+    assert sizes.sum() == len(rated) and np.ptp(sizes) <= 1
+    in_sample = bf.rmse(rated.quality, bf.predict(x, rated.quality, x))
+    assert 0.99 < got.rmse["cv_mean"] / in_sample < 1.1
+
+
 def test_pca_regression(run, rated):
     got = run(regression.wine_pca_regression).sort_values("sample_id")
     train = rated.side == "train"

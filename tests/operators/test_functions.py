@@ -109,10 +109,10 @@ def test_draws_have_their_distributions(spark):
 
 def test_tail_probabilities():
     assert_close(special.t_critical(0.05, [1, 8, 1e12]), [12.7062047, 2.3060041, 1.9599640])
+    t = np.array([0, 0.3, 1, 2, 6])
     for df in (1, 2, 7.5, 300):
-        t = np.array([0, 0.3, 2, 6])
         assert_close(special.t_two_sided(t, df) / [bf.t_tail(x, df) for x in t], 1)
-    assert_close(special.t_two_sided([1, 2, 6], 1e11) / 2 / special.normal_cdf([-1, -2, -6]), 1, 1e-5)
+    assert_close(special.t_two_sided(t, 1e11) / (2 * special.normal_cdf(-t)), 1, 1e-5)
     assert_close(special.f_tail(3.3258345, 5, 10), 0.05)
     assert_close(special.kolmogorov_tail([0, 1.3580986]), [1, 0.05])
     assert np.isnan(special.t_two_sided([np.nan, 1], [5, np.nan])).all()

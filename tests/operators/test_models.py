@@ -91,7 +91,7 @@ def test_an_absent_feature_scores_as_a_raw_zero(summary, table):
     assert_close(*np.array(both.collect()).T)
 
 
-@pytest.mark.parametrize("label", ["label", "int(a > 4)", "1"], ids=["noisy", "separable", "single"])
+@pytest.mark.parametrize("label", ["label", "int(a > 4)", "1"], ids=["noisy", "separable", "one"])
 def test_logistic_fit_is_the_penalised_minimum(table, label):
     labelled = table.selectExpr(*FEATURES, f"{label} AS target")
     model = fit_logistic(labelled, FEATURES, "target", Objective(class_weights=(1.0, 3.0)))
@@ -201,7 +201,8 @@ def test_the_middle_qq_point_is_exactly_zero(spark):
 
 
 def test_likelihoods_without_a_maximum_are_reported(spark):
-    groups = {"heaped": [5.0] * 9 + [1.0, 2.0, 9.0], "fine": [1.0, 2.0, 4.0, 9.0], "few": [1.0, 2.0]}
+    few = [1.0, 2.0, 9.0]
+    groups = {"few": few, "fine": [*few, 4.0], "heaped": few + [5.0] * 9}
     rows = [(name, x) for name, values in groups.items() for x in [*values, None, math.inf]]
     sample = GroupedSample(spark.createDataFrame(rows, "g string, x double"), "g", "x")
     got = sample.fit(["gamma", "t"], min_distinct=4).toPandas().set_index(["g", "family"])

@@ -61,7 +61,8 @@ def test_whole_table_order(table, rows):
     ordered = rows.sort_values("id", ignore_index=True)
     lagged = ranking.with_previous(table, ["id"], "x").toPandas()
     assert_same_rows(lagged, ordered.assign(previous=ordered.x.shift()))
-    assert_same_rows(relational.slice_rows(table, {"id": True}, 120, 700).toPandas(), ordered[120:700])
+    sliced = relational.slice_rows(table, {"id": True}, 120, 700)
+    assert_same_rows(sliced.toPandas(), ordered[120:700])
     found = quantiles(table, "x", {"least": 0, "some": 0.123, "most": 1}).first()
     assert_close(list(found), rows.x.quantile([0, 0.123, 1]))
 
@@ -76,8 +77,8 @@ def test_head_and_tail_put_nulls_last(table, rows):
 def test_statistics_of_groups_without_spread_or_values(spark):
     rows = [("same", 0.1)] * 3 + [("one", 2.0), ("none", math.nan), ("none", None)]
     table = spark.createDataFrame(rows, "g string, x double")
-    got = group_stats(table, "x", ["g"]).select("g", "n_rows", "n", "std_sample", "q2", "mode_value")
-    assert sorted(got.collect()) == [
+    got = group_stats(table, "x", ["g"])
+    assert sorted(got.select("g", "n_rows", "n", "std_sample", "q2", "mode_value").collect()) == [
         ("none", 2, 0, None, None, None),
         ("one", 1, 1, None, 2.0, 2.0),
         ("same", 3, 3, 0.0, 0.1, 0.1),

@@ -104,7 +104,8 @@ def test_outliers(table):
 @pytest.mark.parametrize("power", [-0.7, 0.0, 9.0])
 def test_box_cox_recovers_the_power_and_inverts(spark, power):
     normal = np.random.default_rng(0).normal(0, 0.25 / max(abs(power), 0.3), 20_000)
-    skewed = (1 + power * normal[1 + power * normal > 0]) ** (1 / power) if power else np.exp(normal)
+    base = 1 + power * normal
+    skewed = base[base > 0] ** (1 / power) if power else np.exp(normal)
     table = spark.createDataFrame([(y,) for y in skewed.tolist()], "y double")
     transform = BoxCox.fit(table, "y")
     assert transform.shift == 0 and transform.power == pytest.approx(power, rel=0.05, abs=0.03)

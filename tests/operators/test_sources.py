@@ -34,7 +34,7 @@ def test_quoted_fields(spark):
     long = 'a"' * 100_000
     lines = {'a;"b;c"d;;""': ["a", "b;cd", "", ""], 'a;"b': None, "": [""], long: ["a" * 100_000]}
     table = spark.createDataFrame(list(zip(lines)), "line string")
-    assert [row[0] for row in table.select(split_quoted("line", ";")).collect()] == [*lines.values()]
+    assert table.select(split_quoted("line", ";")).collect() == list(zip(lines.values()))
 
 
 def test_csv_round_trip_keeps_every_short_text(spark, tmp_path):
