@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.columns import Features, array_sql
 
 # The most partial results that one process merges.
-FAN_IN = 32
+FAN_IN = 64
 
 Summarise = Callable[[np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, finite, literal, quoted
+from tallyfit.functions.columns import column, literal, quoted
 from tallyfit.operators.joins import Lookup
-from tallyfit.operators.profile import level_counts
+from tallyfit.operators.profile import group_summary, level_counts
 from tallyfit.operators.quantiles import quantiles
 from tallyfit.operators.ranking import row_numbers
 from tallyfit.session import collect_bounded, pin
@@ -69,15 +69,18 @@ class OneHot:
 def target_encoding(
     df: DataFrame, name: str, target: str, output: str, statistic: str = "median"
 ) -> Lookup:
-    """A lookup from each level to its exact median or mean target, for columns with many levels."""
+    """A lookup from each level to its exact median or mean target, for columns with many levels.
+
+    ``<output>_rows`` says how many rows the statistic rests on.
+    """
     rows = df.where(column(name).isNotNull())
     if statistic == "median":
         table = quantiles(rows, target, {output: 0.5}, [name])
     elif statistic == "mean":
-        table = rows.groupBy(column(name)).agg(F.avg(finite(target)).alias(output))
+        table = group_summary(rows, target, [name]).select(column(name), "n", "mean_value")
     else:
         raise ValueError(f"unknown statistic {statistic!r}")
-    return Lookup(pin(table), [name])
+    return Lookup(pin(table.toDF(name, f"{output}_rows", output)), [name])
 
 
 def first_seen_codes(df: DataFrame, key: str, outputs: dict[str, str]) -> DataFrame:

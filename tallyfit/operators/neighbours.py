@@ -50,8 +50,9 @@ def knn_join(
     need = "need" if "need" in queries.columns else "-1 AS need"
     queries = queries.selectExpr("group", "id", need, "point", "double('inf') AS radius")
     donors = donors.select("group", "id", "point")
-    if queries.count() <= limits.broadcast_queries:
-        hits = _search_in_place(queries, donors, k, limits)
+    n_queries = queries.count()
+    if n_queries <= limits.broadcast_queries:
+        hits = _search_in_place(queries, donors.where(F.lit(n_queries > 0)), k, limits)
     else:
         hits = _search_by_cell(queries, donors, k, slack, limits)
     closeness = Window.partitionBy(*_QUERY).orderBy("mean_square", "neighbour_id")

@@ -35,9 +35,10 @@ def quantiles(
     by: Sequence[str] = (),
     times: str | None = None,
 ) -> DataFrame:
-    """Exact quantiles per group, one column for each named probability."""
+    """Per group, the number ``n`` of values and an exact quantile for each named probability."""
     picks = [quantile_of_ecdf(value, p).alias(name) for name, p in probabilities.items()]
-    return ecdf(df, value, by, times).groupBy(*map(column, by)).agg(*picks)
+    groups = ecdf(df, value, by, times).groupBy(*map(column, by))
+    return groups.agg(F.sum("n").alias("n"), *picks)
 
 
 def column_quantiles(
@@ -46,7 +47,7 @@ def column_quantiles(
     """Exact quantiles of several columns from one scan. A column without values is left out."""
     named = {f"q{i}": p for i, p in enumerate(probabilities)}
     rows = quantiles(numeric_cells(df, names), "value", named, ["column_no"]).collect()
-    return {names[position]: values for position, *values in rows}
+    return {names[position]: values for position, _, *values in rows}
 
 
 def approximate_quantiles(

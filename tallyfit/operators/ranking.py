@@ -38,7 +38,7 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
 
 def _group_key(by: Sequence[str]) -> Column:
     """The keys as one struct, in which nulls equal each other."""
-    return F.expr(f"struct({', '.join(map(quoted, by))})" if by else "0")
+    return F.expr(f"struct({', '.join(map(quoted, by))})")
 
 
 def row_numbers(
@@ -62,11 +62,12 @@ def running_totals(
 
     The groups are measured first; only if one is too large for a window are they sliced.
     """
+    if not by:
+        whole = running_totals(df.withColumn("_whole", F.lit(0)), order_by, amounts, ["_whole"])
+        return whole.drop("_whole")
     rows = pin(df)
-    size = rows.count()
-    if by and size > WINDOW_ROWS:
-        size = scalar(rows.groupBy(_group_key(by)).count(), "max(count)")
-    if not by or size > WINDOW_ROWS:
+    sizes = rows.groupBy(_group_key(by)).count()
+    if rows.count() > WINDOW_ROWS and scalar(sizes, "max(count)") > WINDOW_ROWS:
         return _sliced_totals(rows, order_by, amounts, by)
     group = Window.partitionBy(*map(column, by))
     so_far = group.orderBy(*map(column, order_by)).rowsBetween(Window.unboundedPreceding, 0)

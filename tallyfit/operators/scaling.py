@@ -121,7 +121,7 @@ def robust_by_fold(df: DataFrame, features: Features, fold_sql: str, folds: int)
     )
     cuts = quantiles(counts, "value", QUARTILES, ["held_out", "column_no"], times="count")
     found: list[dict[str, list[float]]] = [{} for _ in range(folds)]
-    for fold, position, *quartiles in cuts.collect():
+    for fold, position, _, *quartiles in cuts.collect():
         found[fold][names[position]] = quartiles
     return [Scaler.robust(quartiles) for quartiles in found]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +122,8 @@ def _nearest_others(
     minority: DataFrame, names: Sequence[str], scalers: Sequence[Scaler], k: int
 ) -> DataFrame:
     """For each row the ids of its ``k`` nearest other rows, as the array ``near``."""
-    scales = zip(*(scaler.arrays(names)[1] for scaler in scalers), strict=True)
+    # The last digits of a scale depend on partitioning, and must not decide between tied rows.
+    scales = np.array([scaler.arrays(names)[1] for scaler in scalers], np.float32).T
     scaled = {
         name: f"vector[{i}] / {element_sql(by_group, 'group')}"
         for i, (name, by_group) in enumerate(zip(names, scales, strict=True))

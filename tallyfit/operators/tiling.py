@@ -139,11 +139,9 @@ def _choose_spaces(queries: DataFrame, donors: DataFrame, limits: SearchLimits)
     )
     sizes = dict(counted)
     cell_size = max(limits.cell_donors, sum(sizes.values()) // _MAX_CELLS, _SAMPLE_PER_CELL)
-    rates = [(group, _SAMPLE_PER_CELL / min(cell_size, n)) for group, n in sizes.items()]
-    rated = donors.join(
-        F.broadcast(small_table(donors.sparkSession, rates, "group int, rate double")), "group"
-    )
-    samples = split_by(rated.where(uniform("id", seed="cuts") < F.col("rate")).toArrow(), "group")
+    rates = (f"{group}, {_SAMPLE_PER_CELL} / {min(cell_size, n)}" for group, n in sizes.items())
+    is_drawn = uniform("id", seed="cuts") < F.expr(f"double(map({', '.join(rates)})[group])")
+    samples = split_by(donors.where(is_drawn).toArrow(), "group") if sizes else {}
 
     def space_of(group: int, axes: np.ndarray | None = None) -> _Space:
         points = to_matrix(samples[group].sort_by("id")["point"])

@@ -187,7 +187,7 @@ def prepare_for_runs(
     prepared = with_age_bin(complete.union(variants)).selectExpr(
         "* EXCEPT (runs, held_out)", "runs & ~held_out AS fitted", "runs & held_out AS judged"
     )
-    return prepared, vocabularies
+    return pin(prepared), vocabularies
 
 
 def judge_feature_sets(

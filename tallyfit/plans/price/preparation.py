@@ -18,6 +18,7 @@ from tallyfit.operators.encoding import indicator_sql, target_encoding
 from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.joins import Lookup
 from tallyfit.operators.moments import merged, moments_by
+from tallyfit.operators.quantiles import quantiles
 from tallyfit.operators.relational import derive_columns
 from tallyfit.operators.selection import Fold, leave_each_out
 from tallyfit.operators.splits import TEST, Split, holdout
@@ -36,7 +37,6 @@ HOST_FLAGS = ("host_has_profile_pic", "host_identity_verified", "instant_bookabl
 RAW_CATEGORIES = ("room_type", "bed_type", "cancellation_policy", "city")
 CATEGORIES = ("property_group", *RAW_CATEGORIES)
 _TERMS = ("cleaning_fee", "host_identity_verified", "host_response_rate")
-_WITH_GAPS = (*SIZES, *REVIEWS, LOCAL_PRICE)
 RAW_INPUTS = (*SIZES, *REVIEWS, *_TERMS, *RAW_CATEGORIES, "property_type", "neighbourhood")
 
 # Years as a host, and the name of each span between them.
@@ -78,7 +78,7 @@ INTERACTIONS = {
     "strict_guests": "(policy_strict + policy_super_strict_60) * accommodates",
     "luxury_indicator": f"IF(bedrooms >= 3 AND bathrooms >= 2, {LOCAL_PRICE}, 0)",
 }
-FEATURES = (*_WITH_GAPS, *_TERMS, *INDICATORS, *INTERACTIONS)
+FEATURES = (*SIZES, *REVIEWS, LOCAL_PRICE, *_TERMS, *INDICATORS, *INTERACTIONS)
 
 
 def property_groups(spark: SparkSession, data_dir: str) -> Lookup:
@@ -129,6 +129,13 @@ def fold_moments(
     return leave_each_out(by_fold), Fold(merged(by_fold), parts[TEST])
 
 
+def _local_prices(listings: DataFrame) -> tuple[Lookup, float]:
+    """Each neighbourhood's median price, and the median of that figure over the listings."""
+    medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE)
+    overall = quantiles(medians.table, LOCAL_PRICE, {"median": 0.5}, times=f"{LOCAL_PRICE}_rows")
+    return medians, overall.collect()[0]["median"] or 0.0
+
+
 @dataclass(frozen=True)
 class PricePreparation:
     """The neighbourhood medians and fill values of one set of training rows."""
@@ -139,9 +146,13 @@ class PricePreparation:
     @classmethod
     def fit(cls, listings: DataFrame) -> PricePreparation:
         """Learn from tidy listings."""
-        medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE)
-        strategies = dict.fromkeys(_WITH_GAPS, "median") | dict.fromkeys(CATEGORIES, "mode")
-        return cls(medians, Imputer.fit(medians.attach(listings), strategies, fallback=0.0))
+        strategies = dict.fromkeys((*SIZES, *REVIEWS), "median") | dict.fromkeys(CATEGORIES, "mode")
+        (medians, typical), fills = concurrently(
+            listings.sparkSession,
+            lambda: _local_prices(listings),
+            lambda: Imputer.fit(listings, strategies, fallback=0.0),
+        )
+        return cls(medians, Imputer(fills.values | {LOCAL_PRICE: typical}))
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add all :data:`FEATURES` to tidy listings as columns of doubles."""

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.operators.relational import append_rows
 from tallyfit.plans import job
 from tallyfit.plans.credit.model import saved_credit_model
 from tallyfit.plans.credit.uploads import parse_requests, refused
 from tallyfit.session import concurrently, pin
 from tallyfit.sources.outputs import scratch_location
 from tallyfit.sources.tables import REQUEST_FILES
+from tallyfit.streaming.arrivals import first_arrivals
 from tallyfit.streaming.sink import StreamTable, run_stream
 
 _COUNTED_STATUSES = {
@@ -45,12 +47,11 @@ class UploadTables(NamedTuple):
 def _ledger(files: DataFrame, requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per file, also if it has no lines."""
     counts = (F.count_if(F.col("status") == s).alias(n) for n, s in _COUNTED_STATUSES.items())
-    flagged = predictions.groupBy("file_id").agg(F.sum("predicted_class").alias("n_class_1"))
-    return (
-        files.select("file_id", "file_name")
-        .join(requests.groupBy("file_id").agg(*counts), "file_id", "left")
-        .join(flagged, "file_id", "left")
-        .fillna(0)
+    events = append_rows({"file": files, "line": requests, "prediction": predictions}, "event")
+    return events.groupBy("file_id").agg(
+        F.max("file_name").alias("file_name"),
+        *counts,
+        F.count_if(F.col("predicted_class") == 1).alias("n_class_1"),
     )
 
 
@@ -69,7 +70,8 @@ def credit_stream_score(
     tables = UploadTables.at(spark, output_dir)
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
-        files = pin(arrivals)
+        # A batch has one partition per state store, however few files it holds.
+        files = pin(arrivals).coalesce(spark.sparkContext.defaultParallelism)
         requests = parse_requests(files)
         scored = model.score(requests)
         predictions = pin(scored.select("file_id", "line_no", "probability", "predicted_class"))
@@ -82,5 +84,5 @@ def credit_stream_score(
         tables.ledger.add(_ledger(files, requests, predictions), batch_id)
 
     uploads = REQUEST_FILES.stream(spark, data_dir, files_per_batch).drop("received_at")
-    run_stream(uploads.dropDuplicates(["file_id"]), output_dir, handle, interval)
+    run_stream(first_arrivals(uploads, "file_id"), output_dir, handle, interval)
     return tables.ledger.read()

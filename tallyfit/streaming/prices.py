@@ -16,6 +16,7 @@ from tallyfit.plans.price.model import saved_price_model
 from tallyfit.plans.price.preparation import RAW_INPUTS
 from tallyfit.sources.outputs import scratch_location
 from tallyfit.sources.tables import LISTING_FEED
+from tallyfit.streaming.arrivals import first_arrivals
 from tallyfit.streaming.sink import StreamTable, run_stream
 
 _ERROR_SUMS = ("n", "error", "absolute_error", "squared_error")
@@ -102,9 +103,8 @@ def price_stream_daily_error(
         .where(all_finite("price"))
         .dropna(subset=["updated_at", "city"])
         .select("feed_id", "price", utc_day("updated_at").alias("update_day"), *RAW_INPUTS)
-        .dropDuplicates(["feed_id"])
     )
-    run_stream(messages, output_dir, accumulate, interval)
+    run_stream(first_arrivals(messages, "feed_id"), output_dir, accumulate, interval)
     return table.read().selectExpr(
         "update_day",
         "city",

@@ -15,6 +15,7 @@ from tallyfit.operators.experiments import in_arms
 from tallyfit.plans import job
 from tallyfit.sources.outputs import scratch_location
 from tallyfit.sources.tables import TRIAL_VISITS
+from tallyfit.streaming.arrivals import first_arrivals
 from tallyfit.streaming.sink import StreamTable, run_stream
 
 _DAY = ("trial_id", "arm", "visit_day")
@@ -93,11 +94,10 @@ def trial_stream_monitor(
         .dropna(subset="visited_at")
         .withColumns({"visit_day": utc_day("visited_at"), "spend": finite("spend")})
         .select("visit_id", *_DAY, "spend", "converted")
-        .dropDuplicates(["visit_id"])
     )
 
     def accumulate(arrivals: DataFrame, batch_id: int) -> None:
         table.add(_daily_totals(arrivals), batch_id)
 
-    run_stream(visits, output_dir, accumulate, interval)
+    run_stream(first_arrivals(visits, "visit_id"), output_dir, accumulate, interval)
     return running_view(table.read())

@@ -149,6 +149,14 @@ def test_holdout_scores(run, loans, x_split):
     assert_close(bf.predict(x, log_odds, x), log_odds)
 
 
+def test_test_rows_and_storage_layout_affect_no_train_row(spark, run, loans, tmp_path):
+    is_test = loans.side == "test"
+    altered = loans.assign(age=loans.age.mask(is_test, 99), job=loans.job.mask(is_test, "A"))
+    altered.sample(frac=1, random_state=0).to_parquet(tmp_path / "credit_applications.parquet")
+    again = model.credit_holdout_score(spark, str(tmp_path)).where("side = 'train'").toPandas()
+    bf.assert_same_rows(again, run(model.credit_holdout_score).query("side == 'train'"))
+
+
 def test_cross_validation(run, loans, cv_score):
     got = run(evaluation.credit_cross_validate).sort_values("fold")
     sizes = pd.crosstab(loans.fold, loans.risk_class)

@@ -64,7 +64,7 @@ def test_whole_table_order(table, rows):
     sliced = relational.slice_rows(table, {"id": True}, 120, 700)
     assert_same_rows(sliced.toPandas(), ordered[120:700])
     found = quantiles(table, "x", {"least": 0, "some": 0.123, "most": 1}).first()
-    assert_close(list(found), rows.x.quantile([0, 0.123, 1]))
+    assert_close(list(found), [len(rows), *rows.x.quantile([0, 0.123, 1])])
 
 
 def test_head_and_tail_put_nulls_last(table, rows):
