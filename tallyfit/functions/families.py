@@ -187,7 +187,7 @@ FAMILIES = {
         lambda z, df: _gamma(z / 2, df / 2) - np.log(2),
         lambda z, df: gamma_cdf(z / 2, df / 2),
         shapes=((2, 2000),),
-        starts=((2,), (10,), (1000,)),
+        starts=((2,), (4,), (1000,)),
         typical=lambda df: df,
     ),
     "crystalball": Family(
@@ -217,6 +217,14 @@ FAMILIES = {
         starts=((1.2,),),
         typical=lambda b: 0.4 ** (1 / b),
     ),
+    "gamma": Family(
+        POSITIVE,
+        _gamma,
+        gamma_cdf,
+        shapes=((1, 1000),),
+        starts=((1,), (2,), (500,)),
+        typical=lambda a: a,
+    ),
     # The customary first shape is redundant with the scale and is fixed at 1.
     "genexpon": Family(
         POSITIVE,
@@ -251,14 +259,6 @@ FAMILIES = {
         shapes=((0.5, 50),),
         starts=((1.5,),),
     ),
-    "gamma": Family(
-        POSITIVE,
-        _gamma,
-        gamma_cdf,
-        shapes=((1, 1000),),
-        starts=((1,), (5,), (500,)),
-        typical=lambda a: a,
-    ),
     "invgauss": Family(
         POSITIVE,
         _invgauss,
@@ -276,15 +276,13 @@ FAMILIES = {
         typical=lambda df, nc: df + nc,
     ),
     "norm": Family(LINE, lambda z: -(z**2) / 2 - _LOG_ROOT_TWO_PI, normal_cdf),
-    "pearson3": Family(
-        LINE, _pearson3, _pearson3_cdf, shapes=((-2, 2),), starts=((0.1,), (-0.1,))
-    ),
+    "pearson3": Family(LINE, _pearson3, _pearson3_cdf, shapes=((-2, 2),), starts=((0.1,), (-0.1,))),
     "t": Family(
         LINE,
         t_log_density,
         lambda z, df: 0.5 + np.sign(z) * (1 - t_two_sided(z, df)) / 2,
         shapes=((1, 1000),),
-        starts=((1,), (100,)),
+        starts=((1,), (1.5,), (100,)),
     ),
     "uniform": Family(UNIT, np.zeros_like, lambda z: z),
     "wald": Family(POSITIVE, _invgauss, _invgauss_cdf),

@@ -19,12 +19,12 @@ def maximise_likelihood(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ascending values and their weights: (location, scale, *shapes), and success."""
     weights = weights / weights.sum(1, keepdims=True)
-    mean = (weights * values).sum(1, keepdims=True)
-    median = np.take_along_axis(values, (weights.cumsum(1) < 0.5).sum(1, keepdims=True), 1)
+    median = _weighted_medians(values, weights)
     unit = (weights * np.abs(values - median)).sum(1, keepdims=True)
-    # Values and the landmarks (lowest, mean, highest) in deviations from the median.
+    # Values and the landmarks (lowest, mean, highest) in mean deviations from the median.
     x = (values - median) / unit
-    landmarks = np.column_stack([x[:, 0], (mean - median) / unit, x.max(1)])
+    clearance = _CLEARANCE + 4 * np.spacing(np.abs(values).max(1)) / unit[:, 0]
+    landmarks = np.column_stack([x[:, 0] - clearance, (weights * x).sum(1), x.max(1) + clearance])
     sample = np.repeat(np.arange(len(x)), len(family.starts))
 
     def loss(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -35,6 +35,12 @@ def maximise_likelihood(
         return np.where(np.isfinite(total), total, np.inf)
 
     starts = np.tile([[0.01, 0.0, *_angles(family, s)] for s in family.starts], (len(x), 1))
+    if family.starts[1:]:
+        # A narrow peak on the main cluster, or a support that begins right at the lowest value,
+        # can be a maximum of its own. The first of several starts looks there.
+        narrow = np.maximum(_weighted_medians(np.abs(x), weights), _CLEARANCE)
+        peak, edge = np.hstack([0.01 * narrow, np.log(narrow)]), (np.log(_CLEARANCE), 0.0)
+        starts[:: len(family.starts), :2] = peak if family.support == LINE else edge
     with np.errstate(all="ignore"):
         rough, _, _ = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
         points, losses, settled = _simplex_search(loss, rough, step=0.1, tolerance=_TOLERANCE)
@@ -45,6 +51,10 @@ def maximise_likelihood(
     return found, settled[best] & np.isfinite(losses[best])
 
 
+def _weighted_medians(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=1, weights=weights, method="inverted_cdf")[:, None]
+
+
 def _angles(family: Family, shapes: tuple[float, ...]) -> list[float]:
     """The inverse of the shape part of :func:`_decode`."""
     shares = [
@@ -64,12 +74,13 @@ def _decode(family: Family, points: np.ndarray, landmarks: np.ndarray) -> np.nda
         for share, (low, high) in zip(shares, family.shapes, strict=True)
     ]
     if family.support == LINE:
-        scale = np.exp(second)
-        location = first - scale * family.typical(*shapes) if family.typical else first
+        offset = family.typical(*shapes) if family.typical else 0.0
+        scale = np.exp(second) / np.hypot(1, offset)
+        location = first - scale * offset
     else:
-        location = lowest - np.exp(first) - _CLEARANCE
+        location = lowest - np.exp(first)
         if family.support == UNIT:
-            scale = highest + np.exp(second) + _CLEARANCE - location
+            scale = highest + np.exp(second) - location
         else:
             scale = (mean - location) * np.exp(second / 2)
             scale = scale / family.typical(*shapes) if family.typical else scale

@@ -188,17 +188,21 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 weights = np.array([np.pad(n, (0, width - len(n))) for n in some.n], float)
                 found, converged = maximise_likelihood(FAMILIES[name], values, weights)
                 if name == "t":
-                    converged &= _t_has_maximum(values, weights, scale=found[:, 1])
+                    converged &= _t_has_maximum(values, weights, found)
                 parameters = pd.Series(list(found), some.index).where(converged, None)
                 yield some[["group", "family"]].assign(parameters=parameters)
 
 
-def _t_has_maximum(values: np.ndarray, weights: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """With half of the rows or more on one value, the likelihood can grow as the scale vanishes."""
-    excess = 2 * weights.max(1) - weights.sum(1)
-    gaps = np.diff(values)
-    collapsed = scale < 0.01 * np.where(gaps > 0, gaps, np.inf).min(1)
-    return (excess < 0) | ((excess == 0) & ~collapsed)
+def _t_has_maximum(values: np.ndarray, weights: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Whether each fit beats a vanishing scale on the most frequent value.
+
+    That limit is infinite if the value holds over half of the rows, and finite at exactly half.
+    """
+    n, excess = weights.sum(1), 2 * weights.max(1) - weights.sum(1)
+    apart = np.abs(values - np.take_along_axis(values, weights.argmax(1)[:, None], 1))
+    limit = -n * np.log(np.pi) - 2 * (weights * np.log(np.where(apart > 0, apart, 1))).sum(1)
+    reached = (weights * _log_density("t", found.T[:, :, None], values)).sum(1)
+    return (excess < 0) | ((excess == 0) & (reached > limit + 1e-9 * n))
 
 
 def _standardised(name: str, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:

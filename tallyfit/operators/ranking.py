@@ -1,8 +1,8 @@
 """Ranks and running totals over tables, or groups, of any size.
 
-A window sends a whole group to one task. Here rows are range-partitioned into ordered *slices*
-instead, so a huge group spans many tasks; each slice is handled alone and then corrected by the
-totals of the slices before it.
+A window sends a whole group to one task, so it is used only for groups measured to be small.
+Otherwise rows are range-partitioned into ordered *slices*, and a huge group spans many tasks; each
+slice is handled alone and then corrected by the totals of the slices before it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnLike, all_finite, column, element_sql, quoted
+from tallyfit.operators.joins import shuffle_join
 from tallyfit.session import pin, scalar
 
 # The most rows of one group that go to one task.
@@ -104,7 +105,7 @@ def _sliced_totals(
         for name in amounts
     }
     return (
-        sliced.join(offsets, ["_group", "_slice"])
+        shuffle_join(sliced, offsets, ["_group", "_slice"])
         .withColumns(running)
         .drop("_group", "_slice", "_position")
     )

@@ -39,26 +39,34 @@ def mode(values: pd.Series):
     return values.mode().min()
 
 
-def scaling(x: pd.DataFrame, kind: str = "standard"):
-    """The function that scales rows by the statistics of ``x``."""
+def _statistics(x: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     centre, spread = {
-        "none": lambda: (0 * x.mean(), 1 + 0 * x.mean()),
-        "standard": lambda: (x.mean(), x.std(ddof=0).where(x.nunique() > 1, 0)),
-        "minmax": lambda: (x.min(), x.max() - x.min()),
-        "robust": lambda: (x.median(), x.quantile(0.75) - x.quantile(0.25)),
+        "none": lambda: (0, 1),
+        "standard": lambda: (x.mean(0), x.std(0) * (np.ptp(x, 0) > 0)),
+        "minmax": lambda: (x.min(0), np.ptp(x, 0)),
+        "robust": lambda: (np.median(x, 0), np.ptp(np.quantile(x, [0.25, 0.75], 0), 0)),
     }[kind]()
-    return lambda rows: (rows[x.columns] - centre) / spread.replace(0, 1)
+    return centre, np.where(spread == 0, 1, spread)
+
+
+def scaling(x: pd.DataFrame, kind: str = "standard"):
+    """The function that scales rows by the statistics of ``x``."""
+    centre, scale = _statistics(x.to_numpy(float), kind)
+    return lambda rows: (rows[x.columns] - centre) / scale
 
 
 def slopes(x: pd.DataFrame, y: pd.Series) -> pd.Series:
     """The least-squares slopes of smallest norm, with a free intercept."""
-    return pd.Series(np.linalg.lstsq(x - x.mean(), y - y.mean(), rcond=1e-11)[0], x.columns)
+    design = x.to_numpy(float)
+    return pd.Series(np.linalg.lstsq(design - design.mean(0), y - y.mean(), 1e-11)[0], x.columns)
 
 
 def predict(x: pd.DataFrame, y: pd.Series, rows: pd.DataFrame, kind: str = "standard") -> pd.Series:
     """Predictions for ``rows`` of the least-squares fit on scaled ``x``."""
-    scale = scaling(x, kind)
-    return (scale(rows) - scale(x).mean()) @ slopes(scale(x), y) + y.mean()
+    known, asked = x.to_numpy(float), rows[x.columns].to_numpy(float)
+    _, scale = _statistics(known, kind)
+    weights = slopes(pd.DataFrame(known / scale), y).to_numpy() / scale
+    return pd.Series((asked - known.mean(0)) @ weights + y.mean(), rows.index)
 
 
 def rmse(actual, predicted) -> float:
@@ -93,12 +101,14 @@ def logistic(x: pd.DataFrame, y, weight=1.0, free_intercept: bool = False) -> pd
 
 
 def chance(beta: pd.Series, x: pd.DataFrame) -> pd.Series:
-    return 1 / (1 + np.exp(-beta.iloc[0] - x[beta.index[1:]] @ beta.iloc[1:]))
+    log_odds = np.c_[np.ones(len(x)), x[beta.index[1:]]] @ beta.to_numpy()
+    return pd.Series(1 / (1 + np.exp(-log_odds)), x.index)
 
 
 def balancing_weights(y: pd.Series, cost: float = 1.0) -> np.ndarray:
-    sizes = y.value_counts()
-    return (sizes.max() / y.map(sizes) * np.where(y == 1, cost, 1)).to_numpy()
+    labels = y.to_numpy(int)
+    sizes = np.bincount(labels)
+    return (sizes.max() / sizes * [1, cost])[labels]
 
 
 def counts(actual, predicted) -> list[int]:

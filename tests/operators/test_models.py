@@ -210,6 +210,14 @@ def test_likelihoods_without_a_maximum_are_reported(spark):
     assert got.loc[("heaped", "t"), "fit_shapes":"p_value"].isna().all()
 
 
+def test_fits_find_a_narrow_peak_and_cope_with_a_large_offset(spark):
+    near, far = [-1.2, -0.5, 0.0, 0.1, 0.4, 0.9, 1.5], [99.0, 99.5, 100.0, 100.3, 101.0]
+    rows = [("peaks", x) for x in near + far] + [("offset", 1e9 + x) for x in (0, 0.1, 0.5, 3)]
+    sample = GroupedSample(spark.createDataFrame(rows, "g string, x double"), "g", "x")
+    got = sample.fit(["gamma", "t"], min_distinct=4).toPandas().set_index(["g", "family"])
+    assert got.fit_scale["peaks", "t"] < 5 and np.isfinite(got.log_likelihood).all()
+
+
 def test_a_large_group_recovers_its_parameters(spark):
     x = 10 + 2 * np.random.default_rng(0).gamma(3, size=40_000)
     sample = GroupedSample(spark.createDataFrame(pd.DataFrame({"g": 1, "x": x})), "g", "x")
