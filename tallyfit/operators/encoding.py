@@ -91,8 +91,9 @@ def first_seen_codes(df: DataFrame, key: str, outputs: dict[str, str]) -> DataFr
     cells = {
         name: f"struct({i} AS column_no, {quoted(name)} AS level)" for i, name in enumerate(outputs)
     }
+    all_cells = F.array(*map(F.expr, cells.values()))
     first = (
-        df.selectExpr(f"{quoted(key)} AS key", f"explode(array({', '.join(cells.values())})) _cell")
+        df.select(column(key).alias("key"), F.explode(all_cells).alias("_cell"))
         .groupBy("_cell")
         .agg(F.min("key").alias("key"))
         .select("*", "_cell.column_no")

@@ -81,22 +81,26 @@ class Imputer:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Fill the columns in place; numbers become doubles."""
-        return derive_columns(df, {name: filled for name, _, filled in self._expressions(df)})
+        return derive_columns(df, {name: self._filled_sql(df, name) for name in self.values})
 
     def with_indicators(self, df: DataFrame) -> DataFrame:
         """Keep the columns, and add ``m_<name>`` (1 if it was missing) and ``imp_<name>``."""
         added = {}
-        for name, present, filled in self._expressions(df):
-            added |= {f"m_{name}": f"int({present} IS NULL)", f"imp_{name}": filled}
+        for name in self.values:
+            added[f"m_{name}"] = f"int({_present_sql(df, name)} IS NULL)"
+            added[f"imp_{name}"] = self._filled_sql(df, name)
         return derive_columns(df, added)
 
-    def _expressions(self, df: DataFrame) -> list[tuple[str, str, str]]:
-        forms = {"string": "{0}", "double": finite_sql("{0}"), "float": finite_sql("{0}")}
-        present = {n: forms.get(kind, "double({0})").format(quoted(n)) for n, kind in df.dtypes}
-        return [
-            (name, present[name], f"coalesce({present[name]}, {literal(value)})")
-            for name, value in self.values.items()
-        ]
+    def _filled_sql(self, df: DataFrame, name: str) -> str:
+        return f"coalesce({_present_sql(df, name)}, {literal(self.values[name])})"
+
+
+def _present_sql(df: DataFrame, name: str) -> str:
+    """SQL for a column with null as its only kind of gap; a number becomes a double."""
+    kind = df.schema[name].dataType.typeName()
+    if kind in ("float", "double"):
+        return finite_sql(quoted(name))
+    return quoted(name) if kind == "string" else f"double({quoted(name)})"
 
 
 @dataclass(frozen=True)

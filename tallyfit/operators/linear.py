@@ -18,7 +18,7 @@ from tallyfit.session import small_table
 
 INTERCEPT = "const"
 # An eigenvalue of the correlation matrix this far below the largest is rounding noise.
-RANK_TOLERANCE = 1e-13
+RANK_TOLERANCE = 1e-12
 MAX_INFLATION = 1e10
 
 

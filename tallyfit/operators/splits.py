@@ -28,6 +28,7 @@ TEST = -1
 MAX_STRATA = 100
 _BITS_PER_PASS = 10
 _LISTED_DRAWS = 4_096
+_LOWEST_DRAW = -(2**63)
 
 Stratum = int | str | None
 _Group = tuple[int, Stratum]
@@ -127,7 +128,8 @@ def repeated_holdouts(
     if not 0 <= test_share <= 1 or folds < 1:
         raise ValueError("the test share must lie in [0, 1] and there must be a fold")
     hashes = ", ".join(hash_sql(key, seed=seed) for seed in seeds)
-    draws = df.selectExpr(f"{quoted(strata) if strata else 0} stratum", f"array({hashes}) AS draws")
+    stratum = quoted(strata) if strata else "0"
+    draws = df.selectExpr(f"{stratum} AS stratum", f"array({hashes}) AS draws")
 
     def sizes_of(counts: dict[Stratum, int]) -> dict[Stratum, dict[int, int]]:
         return _part_sizes(counts, test_share, folds, max_test_rows)
@@ -253,21 +255,24 @@ def _scan_ranges(
     draws: DataFrame, lows: dict[_Group, set[int]] | None, bits: int, count: bool
 ) -> dict[tuple[int, Stratum, int], np.ndarray | list[int]]:
     """Per run, stratum and range: a histogram of the draws in the range, or else their list."""
+    shift = bits - _BITS_PER_PASS
+
+    def describe(values: np.ndarray, low: int) -> np.ndarray | list[int]:
+        inside = values[(values >= low) & (values <= low + 2**bits - 1)]
+        if not count:
+            return inside.tolist()
+        return np.bincount((inside >> shift) - (low >> shift), minlength=2**_BITS_PER_PASS)
 
     def summarise(batch: pa.RecordBatch) -> dict:
         strata = batch["stratum"].dictionary_encode("encode")
         if len(strata.dictionary) > MAX_STRATA:
             raise ValueError(f"a split can have {MAX_STRATA} strata at most")
-        by_run, found = to_matrix(batch["draws"]).T, {}
-        for code, stratum in enumerate(strata.dictionary.to_pylist()):
-            for run, values in enumerate(by_run.compress(strata.indices.to_numpy() == code, 1)):
-                for low in [-(2**63)] if lows is None else lows[run, stratum]:
-                    inside = values[(values >= low) & (values <= low + 2**bits - 1)]
-                    if count:
-                        parts = (inside >> bits - _BITS_PER_PASS) - (low >> bits - _BITS_PER_PASS)
-                        found[run, stratum, low] = np.bincount(parts, minlength=2**_BITS_PER_PASS)
-                    else:
-                        found[run, stratum, low] = inside.tolist()
-        return found
+        by_run, codes = to_matrix(batch["draws"]).T, strata.indices.to_numpy()
+        return {
+            (run, stratum, low): describe(values, low)
+            for code, stratum in enumerate(strata.dictionary.to_pylist())
+            for run, values in enumerate(by_run.compress(codes == code, axis=1))
+            for low in (lows[run, stratum] if lows else [_LOWEST_DRAW])
+        }
 
     return aggregate_batches(draws, summarise, merge_keyed) or {}

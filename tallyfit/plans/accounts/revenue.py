@@ -48,7 +48,8 @@ def vendor_revenue_sql(
         net_share=NET_SHARE,
     )
     marked = lookup_join(offers, run_sql(LOWEST_OFFERS, {"stock": stock}), ["vendor_id"])
-    return marked.selectExpr(*offers.columns, "struct(price, quantity) = lowest stands_for_vendor")
+    is_lowest = "struct(price, quantity) = lowest AS stands_for_vendor"
+    return marked.selectExpr(*offers.columns, is_lowest)
 
 
 @job

@@ -57,8 +57,8 @@ def labelled(applications: DataFrame) -> DataFrame:
 
 
 def coded_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled applications after :func:`coded`, pinned for the passes that follow."""
-    return pin(coded(spread(labelled(CREDIT_APPLICATIONS.read(spark, data_dir)))))
+    """The labelled applications after :func:`coded`."""
+    return spread(coded(labelled(CREDIT_APPLICATIONS.read(spark, data_dir))), reuse=True)
 
 
 def split_applications(applications: DataFrame) -> Split:
@@ -112,7 +112,7 @@ class CreditPreparation:
     numbers: KnnImputer
 
     def apply(self, applicants: DataFrame, key: str) -> DataFrame:
-        """Fill the gaps in coded, pinned applicants and bin their age."""
+        """Fill the gaps in coded applicants and bin their age."""
         return self.fill_categories(self.numbers.apply(applicants, key))
 
     def fill_categories(self, applicants: DataFrame) -> DataFrame:

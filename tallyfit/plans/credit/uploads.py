@@ -11,7 +11,7 @@ from tallyfit.operators.neighbours import knn_join
 from tallyfit.plans import job
 from tallyfit.plans.credit.preparation import KEY, NEIGHBOURS
 from tallyfit.session import pin, spread
-from tallyfit.sources.delimited import split_uploads
+from tallyfit.sources.delimited import UploadFormat
 from tallyfit.sources.outputs import publish
 from tallyfit.sources.tables import (
     APPLICANT_CATEGORIES,
@@ -21,19 +21,32 @@ from tallyfit.sources.tables import (
     REQUEST_FILES,
 )
 
-# What a request gets in a text column that its file leaves out.
-ABSENT_TEXT = {"employment": "<1", **dict.fromkeys(APPLICANT_CATEGORIES, "")}
+# The defaults are what a request gets in a text column that its file leaves out.
+REQUEST_FORMAT = UploadFormat(
+    APPLICANT_COLUMNS,
+    defaults={"employment": "<1", **dict.fromkeys(APPLICANT_CATEGORIES, "")},
+    required=["age"],
+)
+
 
+def request_lines(files: DataFrame) -> DataFrame:
+    """The lines of uploaded files, not yet parsed."""
+    return REQUEST_FORMAT.split(files, "file_id", "body")
 
-def parse_requests(files: DataFrame) -> DataFrame:
-    """Every line of distinct files, typed and pinned, with a ``status`` and a ``request_no``."""
-    lines = split_uploads(files, "file_id", "body", APPLICANT_COLUMNS, ABSENT_TEXT, ["age"])
-    return pin(lines.withColumn("request_no", F.monotonically_increasing_id()))
+
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """The lines typed and pinned, each with a ``status`` and a unique ``request_no``."""
+    numbered = lines.withColumn("request_no", F.monotonically_increasing_id())
+    return pin(REQUEST_FORMAT.parse(numbered))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`parse_requests` of all uploads."""
-    return parse_requests(REQUEST_FILES.read_once(spark, data_dir, ["body"]))
+    """The parsed lines of all uploads.
+
+    Repeats are removed line by line, so the same shuffle shares a huge file among the tasks.
+    """
+    files = REQUEST_FILES.read(spark, data_dir, ["file_id", "body"])
+    return parse_requests(request_lines(files).distinct())
 
 
 def valid(requests: DataFrame) -> DataFrame:
@@ -66,7 +79,7 @@ def credit_nearest_applications(spark: SparkSession, data_dir: str) -> DataFrame
     The distance is Euclidean, scaled up from the numbers that both rows have to all five.
     """
     requests = valid(read_requests(spark, data_dir)).withColumnRenamed("request_no", "id")
-    past = spread(CREDIT_APPLICATIONS.read(spark, data_dir, [KEY, *APPLICANT_NUMBERS]))
+    past = spread(CREDIT_APPLICATIONS.read(spark, data_dir, [KEY, *APPLICANT_NUMBERS]), reuse=True)
     point = f"{array_sql(APPLICANT_NUMBERS)} AS point"
     nearest = knn_join(
         requests.selectExpr("0 AS group", "id", point),

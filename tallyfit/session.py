@@ -67,16 +67,18 @@ def scalar(df: DataFrame, aggregate_sql: str) -> Any:
     return df.selectExpr(aggregate_sql).collect()[0][0]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, reuse: bool = False) -> DataFrame:
     """Share a scan with few splits among the cores, ahead of heavy per-row work.
 
-    Inputs with plenty of splits of their own are not shuffled.
+    With ``reuse`` the shares are pinned for several passes. An input with plenty of splits of its
+    own is neither shuffled nor copied.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    tasks = min(cores, df.count() // _ROWS_WORTH_A_TASK) if splits < cores else 0
+    if tasks <= splits:
         return df
-    tasks = min(cores, df.count() // _ROWS_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 else df
+    return pin(df.repartition(tasks)) if reuse else df.repartition(tasks)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

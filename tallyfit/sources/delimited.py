@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,8 +124,8 @@ def type_fields(
         elif kind == "boolean":
             value = f"CASE {value} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END"
         values.append(f"{value} AS {quoted(name)}")
-    # Among these characters Spark's cast reads only decimal numbers, so one test covers the line.
     n_read = f"size(filter(_numbers, x -> {is_finite_sql('x')}))"
+    # Among these characters Spark's cast reads only decimal numbers, so one test covers the line.
     status = F.expr(
         f"""CASE WHEN array_size(fields) IS DISTINCT FROM {len(columns)} THEN 'bad_shape'
                  WHEN array_join(_digits, '') RLIKE '[^0-9eE+.-]'
@@ -142,46 +143,48 @@ def type_fields(
     )
 
 
-def split_uploads(
-    files: DataFrame,
-    key: str,
-    body: str,
-    columns: Mapping[str, str],
-    defaults: Mapping[str, str],
-    required: Sequence[str] = (),
-) -> DataFrame:
-    """Type the lines of whole, unquoted CSV files whose headers differ from file to file.
+@dataclass(frozen=True)
+class UploadFormat:
+    """Whole, unquoted CSV files held in a column, whose headers differ from file to file.
 
-    Gives ``key``, ``line_no``, ``raw_line``, ``status`` and ``columns`` for every non-empty line
-    after the header. Unknown columns are dropped and absent ones take their default, or null.
-    A file without a required column has the status ``'no_<column>'`` on all its lines.
+    Unknown columns are dropped and absent ones take their default, or null. A file without a
+    required column has the status ``'no_<column>'`` on all its lines.
     """
-    text = F.regexp_replace(column(body), rf"\A{_BYTE_ORDER_MARK}", "")
-    positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
-    lines = (
-        files.select(column(key), F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header", split_text(F.expr("lines[0]"), ","))
-        .selectExpr(quoted(key), "lines", "size(header) AS width", f"array({positions}) AS source")
-        .selectExpr(quoted(key), "width", "source", "posexplode(lines) AS (position, raw_line)")
-        .where("position > 0 AND raw_line != ''")
-        .withColumns({"line_no": F.expr("position + 1"), "given": split_text("raw_line", ",")})
-    )
-    aligned = ", ".join(f"get(given, source[{i}])" for i in range(len(columns)))
-    absent = {name: f"source[{i}] < 0" for i, name in enumerate(columns)}
-    refusals = [F.expr(f"IF({absent[name]}, {literal('no_' + name)}, NULL)") for name in required]
-    typed = type_fields(
-        lines.withColumn("fields", F.expr(f"IF(size(given) = width, array({aligned}), NULL)")),
-        columns,
-        refusal=F.coalesce(*refusals) if refusals else None,
-        trim_numbers=True,
-    )
-    filled = {
-        name: F.expr(f"IF(status = 'ok' AND {absent[name]}, {literal(default)}, {quoted(name)})")
-        for name, default in defaults.items()
-    }
-    return typed.withColumns(filled).selectExpr(
-        quoted(key), "line_no", "raw_line", "status", *map(quoted, columns)
-    )
+
+    columns: Mapping[str, str]
+    defaults: Mapping[str, str]
+    required: Sequence[str] = ()
+
+    def split(self, files: DataFrame, key: str, body: str) -> DataFrame:
+        """The non-empty lines after each header. A line carries what it needs of its header."""
+        text = F.regexp_replace(column(body), rf"\A{_BYTE_ORDER_MARK}", "")
+        places = ", ".join(f"int(array_position(header, {literal(n)})) - 1" for n in self.columns)
+        return (
+            files.select(column(key), F.split(text, r"\r?\n").alias("lines"))
+            .withColumn("header", split_text(F.expr("lines[0]"), ","))
+            .selectExpr(quoted(key), "lines", "size(header) AS width", f"array({places}) AS source")
+            .selectExpr(quoted(key), "width", "source", "posexplode_outer(lines) AS (i, raw_line)")
+            .where("i > 0 AND raw_line != ''")
+            .selectExpr(quoted(key), "i + 1 AS line_no", "raw_line", "width", "source")
+        )
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Give the lines from :meth:`split` a ``status`` and the typed columns."""
+        absent = {name: f"source[{i}] < 0" for i, name in enumerate(self.columns)}
+        aligned = ", ".join(f"get(fields, source[{i}])" for i in range(len(self.columns)))
+        refusals = [f"IF({absent[name]}, {literal('no_' + name)}, NULL)" for name in self.required]
+        split = lines.withColumn("fields", split_text("raw_line", ","))
+        typed = type_fields(
+            split.withColumn("fields", F.expr(f"IF(size(fields) = width, array({aligned}), NULL)")),
+            self.columns,
+            refusal=F.coalesce(*map(F.expr, refusals)) if refusals else None,
+            trim_numbers=True,
+        )
+        filled = {
+            name: F.expr(f"IF(status = 'ok' AND {absent[name]}, {literal(value)}, {quoted(name)})")
+            for name, value in self.defaults.items()
+        }
+        return typed.withColumns(filled).drop("width", "source")
 
 
 def _unless_missing(sql: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.relational import append_rows
 from tallyfit.plans import job
 from tallyfit.plans.credit.model import saved_credit_model
-from tallyfit.plans.credit.uploads import parse_requests, refused
+from tallyfit.plans.credit.uploads import parse_requests, refused, request_lines
 from tallyfit.session import concurrently, pin
 from tallyfit.sources.outputs import scratch_location
 from tallyfit.sources.tables import REQUEST_FILES
@@ -71,8 +71,9 @@ def credit_stream_score(
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         # A batch has one partition per state store, however few files it holds.
-        files = pin(arrivals).coalesce(spark.sparkContext.defaultParallelism)
-        requests = parse_requests(files)
+        cores = spark.sparkContext.defaultParallelism
+        files = pin(arrivals).coalesce(cores)
+        requests = parse_requests(request_lines(files).repartition(cores, "file_id", "line_no"))
         scored = model.score(requests)
         predictions = pin(scored.select("file_id", "line_no", "probability", "predicted_class"))
         concurrently(

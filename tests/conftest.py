@@ -11,12 +11,27 @@ import pandas as pd
 import pytest
 
 from tallyfit.definitions import definition
+from tallyfit.operators import joins, ranking, tiling
 from tallyfit.session import build_session
 from tests.awkward import write_awkward_copy
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="run the job tests on this folder under TEST_DATA_DIR")
+    parser.addoption("--large-plans", action="store_true", help="plan as if all tables were huge")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def size_limits(request):
+    """With ``--large-plans``, groups are sliced, lookups salted and neighbours searched by cell."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.config.getoption("--large-plans"):
+            patch.setattr(ranking, "WINDOW_ROWS", 0)
+            patch.setattr(joins, "BROADCAST_BYTES", 0)
+            patch.setattr(joins, "ROWS_PER_TASK", 50)
+            patch.setitem(vars(tiling.DEFAULT_LIMITS), "broadcast_queries", 0)
+            patch.setitem(vars(tiling.DEFAULT_LIMITS), "cell_donors", 64)
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyfit.operators import joins
 from tallyfit.operators.splits import holdout
 from tallyfit.plans.accounts.revenue import shipment_group_stats, unit_loss_risk
 from tallyfit.plans.price.model import PriceModel
@@ -45,7 +46,8 @@ def test_assigning_a_split_needs_no_shuffle(spark, data_dir, plan_of):
     assert shuffles(plan_of(samples.select("*", split.side, split.fold))) == 0
 
 
-def test_scoring_stays_in_the_jvm_and_needs_no_shuffle(spark, data_dir, plan_of):
+def test_scoring_with_small_lookups_needs_no_shuffle(spark, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20)
     model = PriceModel.fit(tidy_listings(spark, data_dir), property_groups(spark, data_dir))
     plan = plan_of(model.score(LISTING_FEED.read(spark, data_dir, RAW_INPUTS)))
     assert shuffles(plan) == 0 and "Python" not in plan and "NestedLoop" not in plan
