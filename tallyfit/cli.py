@@ -13,10 +13,21 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from tallyfit import plans, streaming
+from tallyfit.operators.hierarchy import LINKAGES, METRICS
 from tallyfit.session import build_session
 from tallyfit.sources.outputs import publish
 
-_OPTION_FORMS = {"int | None": {"type": int}, "Sequence[int] | None": {"type": int, "nargs": "+"}}
+_OPTIONS = {
+    "data_dir": {"help": "the folder that holds the input tables"},
+    "model_dir": {"help": "where the model is kept; a scoring job without it trains one first"},
+    "output_dir": {"help": "where the job writes its files (default: under spark.checkpoint.dir)"},
+    "predictions_dir": {"help": "the output folder of the scoring job"},
+    "files_per_batch": {"type": int, "help": "the most input files in one micro-batch"},
+    "interval": {"help": "keep running at this interval, such as '1 minute'"},
+    "linkage": {"choices": LINKAGES},
+    "metric": {"choices": METRICS},
+    "vendors": {"type": int, "nargs": "+", "help": "keep only these vendors"},
+}
 
 
 def all_jobs() -> dict[str, Callable]:
@@ -41,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
                 "--" + parameter.name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **_OPTION_FORMS.get(parameter.annotation, {}),
+                **_OPTIONS[parameter.name],
             )
         command.add_argument("--result-dir", help="write the returned rows here as Parquet")
     return parser

@@ -68,7 +68,7 @@ def selector_scores(trainer: LogisticTrainer, sample: int = 0) -> dict[str, Scor
 
 
 class CrossValidation:
-    """Judges feature sets on a trainer whose samples are ``Samples.cross_validation``.
+    """Assesses feature sets on a trainer whose samples are ``Samples.cross_validation``.
 
     Every fit standardises and balances within its own training rows. Balancing is by class
     weights: synthetic rows would need a new neighbour search for every candidate.
@@ -91,7 +91,7 @@ class CrossValidation:
         """The :func:`selector_scores` on all folds together."""
         return selector_scores(self.trainer, self.folds)
 
-    def judge(self, feature_sets: Iterable[Collection[str]]) -> list[list[Confusion]]:
+    def assess(self, feature_sets: Iterable[Collection[str]]) -> list[list[Confusion]]:
         """For each feature set, its confusion counts on each held-out fold."""
         sets = list(feature_sets)
         counts = self._confusions(self._full_fits[: self.folds], sets)
@@ -122,10 +122,10 @@ class CrossValidation:
         score = 0.0
         while len(chosen) < min(max_features, len(self.trainer.features)):
             candidates = [name for name in self.trainer.features if name not in chosen]
-            judged = self.judge([*chosen, name] for name in candidates)
+            assessed = self.assess([*chosen, name] for name in candidates)
             scores = {
                 name: mean_measure(folds, "macro_f1")
-                for name, folds in zip(candidates, judged, strict=True)
+                for name, folds in zip(candidates, assessed, strict=True)
             }
             best = highest(scores)
             if scores[best] - score <= min_gain:
@@ -144,7 +144,7 @@ def top_k_confusions(
     """For each objective, the held-out confusion of every selector's best k features, for all k.
 
     Selection, scaling and fitting use only the objective's own training rows. The selectors see
-    the classes as they are; the objective's class weights apply to the fits that are judged.
+    the classes as they are; the objective's class weights apply to the fits that are assessed.
     """
     unweighted = [replace(objective, class_weights=(1.0, 1.0)) for objective in objectives]
     full_fits = trainer.fit([*objectives, *unweighted], COMPARABLE)
@@ -161,6 +161,6 @@ def top_k_confusions(
         starts = {subset: full.restricted(subset) for subset in subsets.values()}
         candidates.append({name: starts[subset] for name, subset in subsets.items()})
     guesses = list(dict.fromkeys(fit for named in candidates for fit in named.values()))
-    judged = trainer.confusions(trainer.refine(guesses, COMPARABLE))
-    counts = dict(zip(guesses, judged, strict=True))
+    assessed = trainer.confusions(trainer.refine(guesses, COMPARABLE))
+    counts = dict(zip(guesses, assessed, strict=True))
     return [{name: counts[guess] for name, guess in named.items()} for named in candidates]

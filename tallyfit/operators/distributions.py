@@ -163,8 +163,8 @@ class GroupedSample:
         per_group = fits.groupBy("group").agg(
             F.expr("collect_list(struct(family, parameters)) AS fits")
         )
-        judge = F.pandas_udf(_judge, "log_likelihood double, ks_d double")
-        verdict = judge("family", "parameters", "steps.x", "steps.n", "steps.n_up_to", "n_total")
+        assess = F.pandas_udf(_assess, "log_likelihood double, ks_d double")
+        verdict = assess("family", "parameters", "steps.x", "steps.n", "steps.n_up_to", "n_total")
         return (
             lookup_join(runs, per_group, ["group"])
             .repartition(self._cores, "group", "run")
@@ -219,7 +219,7 @@ def _densities(*columns: pd.Series) -> pd.Series:
         return pd.Series([np.exp(_log_density(*row)) for row in zip(*columns, strict=True)])
 
 
-def _judge(*columns: pd.Series) -> pd.DataFrame:
+def _assess(*columns: pd.Series) -> pd.DataFrame:
     """The log-likelihood of each run of values, and its widest gap from the fitted distribution."""
     results = []
     with np.errstate(all="ignore"):

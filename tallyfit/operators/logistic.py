@@ -39,7 +39,7 @@ _INPUTS, _LABEL, _FITTED, _HELD_OUT = slice(-3), -3, -2, -1
 class Samples(NamedTuple):
     """Numbered training sets over one table, each with its held-out rows.
 
-    The two SQL expressions give, as bits, the samples that fit on a row and those that judge on it.
+    The two SQL expressions give, as bits, the samples that fit on a row and those that hold it out.
     """
 
     number: int
@@ -48,7 +48,7 @@ class Samples(NamedTuple):
 
     @classmethod
     def holdout(cls, is_test_sql: str) -> Samples:
-        """One sample that fits on the train side and judges on the test side."""
+        """One sample that fits on the train side and assesses on the test side."""
         return cls(1, f"int(NOT {is_test_sql})", f"int({is_test_sql})")
 
     @classmethod
@@ -124,14 +124,14 @@ class _Batch(NamedTuple):
 
 
 class LogisticTrainer:
-    """Fits and judges models on cached rows; get one from :func:`logistic_trainer`."""
+    """Fits and assesses models on cached rows; get one from :func:`logistic_trainer`."""
 
     def __init__(self, blocks: Blocks, features: Sequence[str], label: str, n_samples: int):
         self.features = tuple(features)
         self.label = label
         self._blocks = blocks
         self._n_samples = n_samples
-        self._column = {name: i for i, name in enumerate(features, 1)}
+        self._known_columns: dict[tuple[str, ...], np.ndarray] = {}
 
     @cached_property
     def _class_moments(self) -> dict[tuple[int, int], Moments]:
@@ -217,7 +217,11 @@ class LogisticTrainer:
         return [Confusion(*row) for row in counts.tolist()]
 
     def _columns(self, fit: Fit) -> np.ndarray:
-        return np.array([0, *(self._column[name] for name in fit.features)])
+        """Where the intercept and a fit's features stand in a cached row."""
+        if fit.features not in self._known_columns:
+            positions = [self.features.index(name) + 1 for name in fit.features]
+            self._known_columns[fit.features] = np.array([0, *positions])
+        return self._known_columns[fit.features]
 
     def _to_raw(self, objective: Objective) -> np.ndarray:
         """The matrix that turns coefficients of scaled features into those of raw ones."""

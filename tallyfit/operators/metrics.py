@@ -1,4 +1,4 @@
-"""Judging predictions: regression errors, confusion counts, ROC curves and agreement."""
+"""Assessing predictions: regression errors, confusion counts, ROC curves and agreement."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ def zscore_outliers(
 
 
 def percentile_outliers(df: DataFrame, value: str, lower: float, upper: float) -> DataFrame:
-    """Judge each finite value against two exact quantiles, and clip it to them.
+    """Assess each finite value against two exact quantiles, and clip it to them.
 
     The ``verdict`` is ``'low'``, ``'high'``, ``'inside'`` or, for neither, ``'on_bound'``.
     """

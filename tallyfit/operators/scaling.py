@@ -127,7 +127,7 @@ def robust_by_fold(df: DataFrame, features: Features, fold_sql: str, folds: int)
 
 
 def fit_scalers(df: DataFrame, names: Sequence[str]) -> dict[str, Scaler]:
-    """All of :data:`SCALERS`, each column judged by its own finite values."""
+    """All of :data:`SCALERS`, each column assessed by its own finite values."""
     summaries = with_finite(df, names).selectExpr(
         *(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in map(quoted, names))
     )

@@ -20,7 +20,7 @@ from tallyfit.session import small_table
 
 
 class Fold(NamedTuple):
-    """The moments of the rows that a model is fitted on, and of those it is judged on."""
+    """The moments of the rows that a model is fitted on, and of those it is assessed on."""
 
     train: Moments
     held_out: Moments
@@ -48,7 +48,7 @@ def side_moments(df: DataFrame, features: Features, split: Split) -> Fold:
 
 
 def validate(fold: Fold, features: Sequence[str], label: str) -> Validation:
-    """Fit by least squares and judge. The criteria are those of the standardised label."""
+    """Fit by least squares and assess. The criteria are those of the standardised label."""
     if not fold.train.n:
         return Validation(*[math.nan] * len(Validation._fields))
     held_out = errors(least_squares(fold.train, features, label), fold.held_out)

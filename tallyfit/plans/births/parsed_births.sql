@@ -4,7 +4,7 @@ WITH split AS (
     FROM birth_lines
     WHERE line_no != 1
 ),
-judged AS (
+assessed AS (
     SELECT line_id, list_select(fields, [1, 2, 3, 4, 5, 6, 7, 9, 10]) AS numeric_fields,
            [@decimal(x) FOR x IN numeric_fields] AS numbers,
            CASE WHEN len(fields) != 11 THEN 'bad_shape'
@@ -18,4 +18,4 @@ SELECT line_id, status, n[1] AS mom_age, n[2] AS dad_age, n[3] AS mom_educ, n[4]
        n[5] AS num_live, n[6] AS birth_month, n[7] AS gestation, f[8] AS sex, n[8] AS weight,
        n[9] AS prenatal_start,
        CASE f[11] WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS preemie
-FROM judged
+FROM assessed

@@ -15,7 +15,7 @@ split AS (
                 FOR i IN range(1, len(pieces) + 1)], ''), chr(256))] AS fields
     FROM decoded
 ),
-judged AS (
+assessed AS (
     SELECT line_id, list_select(fields, [1, 11, 12, 13, 14, 16, 17, 18, 19, 20]) AS numeric_fields,
            [@decimal(x) FOR x IN numeric_fields] AS numbers,
            CASE WHEN len(pieces) % 2 = 0 OR len(fields) != 21 THEN 'bad_shape'
@@ -30,4 +30,4 @@ SELECT line_id, status, n[1] AS age, f[2] AS job, f[3] AS marital, f[4] AS educa
        n[5] AS previous_calls, f[15] AS poutcome, n[6] AS emp_var_rate, n[7] AS cons_price_idx,
        n[8] AS cons_conf_idx, n[9] AS euribor3m, n[10] AS nr_employed,
        if(status = 'ok', if(f[21] = 'yes', 1, 0), NULL) AS subscribed
-FROM judged
+FROM assessed

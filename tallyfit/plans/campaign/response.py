@@ -117,7 +117,7 @@ def campaign_response_models(
         by_chi2 = ranked(_chi2(trainer.class_moments(), trainer.features))[:SELECTED]
         [path] = elimination_paths(trainer, trainer.fit([Objective()]), keep=SELECTED)
         fits = {"chi2": trainer.refine([path[0].restricted(by_chi2)])[0], "rfe": path[-1]}
-        judged = dict(zip(fits, trainer.confusions(list(fits.values())), strict=True))
+        assessed = dict(zip(fits, trainer.confusions(list(fits.values())), strict=True))
     columns = {name: f"probability_{name}" for name in fits}
     chances = (fit.model().probability(features).alias(columns[name]) for name, fit in fits.items())
     scored = calls.select("line_id", LABEL, split.side, *chances)
@@ -126,7 +126,7 @@ def campaign_response_models(
         curves = run.write_table("roc_curves", roc_curves(test, LABEL, "probability", ["selector"]))
         areas = dict(curves.where("point_no = 0").select("selector", "auc").collect())
         for name, fit in fits.items():
-            outcome = {"features": fit.features, "auc": areas.get(name), **judged[name].summary()}
+            outcome = {"features": fit.features, "auc": areas.get(name), **assessed[name].summary()}
             run.report(name, outcome)
     return scored
 
@@ -138,7 +138,7 @@ def campaign_smote_compare(
     """Show what oversampling does for the rare response, by fitting before and after it."""
     calls = _calls(spark, data_dir, OVERSAMPLED_FEATURES)
     split = holdout(calls, "line_id", TEST_SHARE)
-    # Sample 0 fits on the real train rows, sample 1 on the synthetic ones too; both judge the test.
+    # Sample 0 fits on the real train rows, sample 1 on the synthetic ones too. They share the test.
     rows = append_rows(
         {
             "train": as_vectors(split.train(calls), OVERSAMPLED_FEATURES, LABEL),

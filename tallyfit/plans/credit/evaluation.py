@@ -61,11 +61,11 @@ def credit_cutoff_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     with logistic_trainer(prepared.rows, prepared.features(), LABEL) as trainer:
         fits = _fit_weightings(trainer)
         for percent in CUTOFF_PERCENTS:
-            judged = trainer.confusions(list(fits.values()), percent / 100)
+            assessed = trainer.confusions(list(fits.values()), percent / 100)
             rows += [
                 {"weighting": weighting, "cutoff_pct": percent, **counts.summary()}
                 | {"n": sum(counts), "n_positive": counts.tp + counts.fn}
-                for weighting, counts in zip(fits, judged, strict=True)
+                for weighting, counts in zip(fits, assessed, strict=True)
             ]
     return small_table(
         spark,
@@ -95,20 +95,21 @@ def credit_cross_validate(
     synthetic = smote(
         training_sets.where("fold != held_out"), KEY, features, LABEL, scalers, "held_out"
     )
-    # A synthetic row is fitted on only by the training set it was made for, and never judged.
+    # A synthetic row is fitted on only by the training set it was made for, and never assessed.
     real = Samples.cross_validation("fold", FOLDS)
-    rows = synthetic.selectExpr(LABEL, "vector", "shiftleft(1L, group) AS fitted", "0L AS judged")
+    rows = synthetic.selectExpr(LABEL, "vector", "shiftleft(1L, group) AS fitted", "0L AS assessed")
     rows = rows.union(train.selectExpr(LABEL, "vector", real.fitted_sql, real.held_out_sql))
-    samples = Samples(FOLDS, "fitted", "judged")
+    samples = Samples(FOLDS, "fitted", "assessed")
     with logistic_trainer(rows, vector_features(features), LABEL, samples) as trainer:
         weights = (1.0, BAD_LOAN_COST)
         fits = trainer.fit([Objective(i, scaler, weights) for i, scaler in enumerate(scalers)])
-        judged = trainer.confusions(fits, CUTOFF)
+        assessed = trainer.confusions(fits, CUTOFF)
     own_score = grouped_score_sql([fit.model() for fit in fits], features, "fold")
     scored = train.selectExpr("fold", LABEL, f"{own_score} AS score")
     areas = dict(roc_auc(scored, LABEL, "score", ["fold"]).collect())
     results = [
-        counts.summary() | {"auc": areas.get(fold, math.nan)} for fold, counts in enumerate(judged)
+        counts.summary() | {"auc": areas.get(fold, math.nan)}
+        for fold, counts in enumerate(assessed)
     ]
     with publish(spark, output_dir) as run:
         run.report("over_folds", mean_and_deviation(results))

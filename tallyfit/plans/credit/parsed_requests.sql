@@ -17,7 +17,7 @@ aligned AS (
     FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
     WHERE line_no > 1 AND line != ''
 ),
-judged AS (
+assessed AS (
     SELECT *, [@decimal(x) FOR x IN [trim(padded, ' ') FOR padded IN fields[1:5]]] AS numbers,
            CASE WHEN NOT list_contains(header, 'age') THEN 'no_age'
                 WHEN len(given) != len(header) THEN 'bad_shape'
@@ -32,4 +32,4 @@ SELECT file_id, CAST(line_no AS INTEGER) AS line_no, status, n[1] AS duration,
        f[9] AS purpose, f[10] AS savings_status, f[11] AS personal_status, f[12] AS other_parties,
        f[13] AS property_magnitude, f[14] AS other_payment_plans, f[15] AS housing, f[16] AS job,
        f[17] AS own_telephone, f[18] AS foreign_worker
-FROM judged
+FROM assessed

@@ -119,8 +119,8 @@ def credit_subset_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     with _cross_validation(spark, data_dir, FOLDS, BAD_LOAN_COST) as validation:
         orders = {name: ranked(scores) for name, scores in validation.selector_scores().items()}
         candidates = list(tournament_candidates(orders).items())
-        judged = validation.judge(features for _, features in candidates)
-    f1 = {i: mean_measure(by_fold, "f1") for i, by_fold in enumerate(judged)}
+        assessed = validation.assess(features for _, features in candidates)
+    f1 = {i: mean_measure(by_fold, "f1") for i, by_fold in enumerate(assessed)}
     return small_table(
         spark,
         [(*candidates[i], f1[i], place) for place, i in enumerate(ranked(f1), 1)],
@@ -136,8 +136,8 @@ def credit_best_prefix(
     with _cross_validation(spark, data_dir, FOLDS) as validation:
         order = list(fuse_ranks(validation.selector_scores().values()))
         sizes = [k for k in PREFIX_SIZES if k <= len(order)]
-        judged = validation.judge(order[:k] for k in sizes)
-        means = dict(zip(sizes, map(_means, judged), strict=True))
+        assessed = validation.assess(order[:k] for k in sizes)
+        means = dict(zip(sizes, map(_means, assessed), strict=True))
         chosen = highest({k: mean["f1"] for k, mean in means.items()})
         [test] = validation.test([order[:chosen]])
     with publish(spark, output_dir) as run:
@@ -183,8 +183,8 @@ def credit_selector_duel(spark: SparkSession, data_dir: str) -> DataFrame:
         _, kept = by_size[highest({k: f1 for k, (f1, _) in by_size.items()})]
         added = validation.select_forward(FORWARD_LIMIT, FORWARD_MIN_GAIN)
         choices = {"rfe_cv": kept, "forward": sorted(added)}
-        judged, tests = validation.judge(choices.values()), validation.test(choices.values())
-    scores = {i: mean_measure(by_fold, "macro_f1") for i, by_fold in enumerate(judged)}
+        assessed, tests = validation.assess(choices.values()), validation.test(choices.values())
+    scores = {i: mean_measure(by_fold, "macro_f1") for i, by_fold in enumerate(assessed)}
     return small_table(
         spark,
         [
@@ -218,9 +218,9 @@ def credit_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, some in scalers.items()
             for fold, scaler in enumerate(some)
         }
-        judged = top_k_confusions(trainer, list(scaler_of))
+        assessed = top_k_confusions(trainer, list(scaler_of))
     folds_of: dict[tuple[str, str], dict[int, list[Confusion]]] = {}
-    for scaler, candidates in zip(scaler_of.values(), judged, strict=True):
+    for scaler, candidates in zip(scaler_of.values(), assessed, strict=True):
         for (selector, k), counts in candidates.items():
             folds_of.setdefault((scaler, selector), {}).setdefault(k, []).append(counts)
     rows = []

@@ -153,7 +153,7 @@ def prepare_for_runs(
 ) -> tuple[DataFrame, list[Vocabulary]]:
     """Every way in which some run prepares an application, and the vocabulary of each run.
 
-    The bits of ``fitted`` and ``judged`` say in which runs a row, prepared this way, is on the
+    The bits of ``fitted`` and ``assessed`` say in which runs a row, prepared this way, is on the
     train side and on the test side.
     """
     spark, runs = applications.sparkSession, len(splits)
@@ -185,12 +185,12 @@ def prepare_for_runs(
     )
     complete = rows.where(f"NOT ({has_gap})").selectExpr("*", f"{2**runs - 1}L AS runs")
     prepared = with_age_bin(complete.union(variants)).selectExpr(
-        "* EXCEPT (runs, held_out)", "runs & ~held_out AS fitted", "runs & held_out AS judged"
+        "* EXCEPT (runs, held_out)", "runs & ~held_out AS fitted", "runs & held_out AS assessed"
     )
     return pin(prepared), vocabularies
 
 
-def judge_feature_sets(
+def assess_feature_sets(
     applications: DataFrame, splits: Sequence[Split], feature_sets: Sequence[Sequence[str]]
 ) -> list[list[Confusion]]:
     """For each split, the test confusion of each set under balanced, cost-weighted classes."""
@@ -198,7 +198,7 @@ def judge_feature_sets(
     known = [vocabulary.features() for vocabulary in vocabularies]
     wanted = {name for names in feature_sets for name in names}
     features = {name: sql for of_run in known for name, sql in of_run.items() if name in wanted}
-    samples = Samples(len(splits), "fitted", "judged")
+    samples = Samples(len(splits), "fitted", "assessed")
     with logistic_trainer(rows, features, LABEL, samples) as trainer:
         guesses = []
         for run, of_run in enumerate(known):
@@ -214,8 +214,8 @@ def judge_feature_sets(
             replace(starts.get(guess.features, guess), objective=guess.objective, converged=False)
             for guess in guesses
         ]
-        judged = trainer.confusions(trainer.refine(guesses, COMPARABLE), CUTOFF)
-    return [judged[i : i + len(feature_sets)] for i in range(0, len(judged), len(feature_sets))]
+        assessed = trainer.confusions(trainer.refine(guesses, COMPARABLE), CUTOFF)
+    return [assessed[i : i + len(feature_sets)] for i in range(0, len(assessed), len(feature_sets))]
 
 
 @job
@@ -225,16 +225,16 @@ def credit_repeated_holdout(
     """Compare four hand-picked feature sets on 50 fresh stratified hold-outs."""
     applications = coded_applications(spark, data_dir)
     splits = repeated_holdouts(applications, KEY, TEST_SHARE, range(1, RUNS + 1), strata=LABEL)
-    judged = judge_feature_sets(applications, splits, FEATURE_SETS)
+    assessed = assess_feature_sets(applications, splits, FEATURE_SETS)
     with publish(spark, output_dir) as run:
-        for number, by_run in enumerate(zip(*judged, strict=True), 1):
+        for number, by_run in enumerate(zip(*assessed, strict=True), 1):
             spread = mean_and_deviation([counts.summary() for counts in by_run])
             run.report(f"feature_set_{number}", spread)
     return small_table(
         spark,
         [
             (run_no, number, sum(counts), *counts, counts.f1, counts.macro_f1)
-            for run_no, by_set in enumerate(judged, 1)
+            for run_no, by_set in enumerate(assessed, 1)
             for number, counts in enumerate(by_set, 1)
         ],
         "run_no int, feature_set int, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint,"

@@ -114,13 +114,13 @@ def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_percentile_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge and clip every price by extreme percentiles; write the outliers and the rest apart."""
+    """Assess and clip every price by extreme percentiles; write the outliers and the rest apart."""
     prices = pin(LISTINGS.read_once(spark, data_dir, ["price"]))
-    judged = percentile_outliers(prices, "price", *PRICE_BOUNDS)
+    assessed = percentile_outliers(prices, "price", *PRICE_BOUNDS)
     with publish(spark, output_dir) as run:
-        run.export("outliers", judged.where("verdict IN ('low', 'high')").orderBy("price"))
-        run.write_table("inside", judged.where("verdict = 'inside'").select(prices.columns))
-    return judged
+        run.export("outliers", assessed.where("verdict IN ('low', 'high')").orderBy("price"))
+        run.write_table("inside", assessed.where("verdict = 'inside'").select(prices.columns))
+    return assessed
 
 
 @job

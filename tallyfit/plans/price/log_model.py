@@ -152,9 +152,9 @@ def log_price_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     models = {fold: list(named.values()) for fold, named in enumerate(candidates)}
     found = clipped_log_errors(train, features, "price", split.part_sql, models, HIGHEST_LOG_PRICE)
-    judged = {
+    assessed = {
         candidate: [(in_prices.rmse, in_logs.r2) for in_prices, in_logs in by_fold]
         for candidate, *by_fold in zip(candidates[0], *found.values(), strict=True)
     }
     schema = "selector string, k int, rmse_price double, r2_log double, is_best boolean"
-    return small_table(spark, sweep_rows(judged), schema)
+    return small_table(spark, sweep_rows(assessed), schema)

@@ -127,7 +127,7 @@ def price_model_train(
 
 @job
 def price_model_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the price model by five-fold cross-validation and on a hold-out."""
+    """Assess the price model by five-fold cross-validation and on a hold-out."""
     return _validation(*features_of_train_side(tidy_listings(spark, data_dir)))
 
 

@@ -138,20 +138,20 @@ def price_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = []
     for name, by_fold in scalers.items():
-        judged: dict[tuple[str, int], list[tuple[float, float]]] = {}
+        assessed: dict[tuple[str, int], list[tuple[float, float]]] = {}
         for fold, scaler in zip(folds, by_fold, strict=True):
             models = top_k_models(fold.train, FEATURES, "price", scaler, SWEEP_SIZES)
             for candidate, model in models.items():
                 held_out = errors(model, fold.held_out)
-                judged.setdefault(candidate, []).append((held_out.rmse, held_out.r2))
-        rows += [(name, *row) for row in sweep_rows(judged)]
+                assessed.setdefault(candidate, []).append((held_out.rmse, held_out.r2))
+        rows += [(name, *row) for row in sweep_rows(assessed)]
     schema = "scaler string, selector string, k int, rmse double, r2 double, is_best boolean"
     return small_table(spark, rows, schema)
 
 
-def sweep_rows(judged: dict[tuple[str, int], list[tuple[float, float]]]) -> list[tuple]:
+def sweep_rows(assessed: dict[tuple[str, int], list[tuple[float, float]]]) -> list[tuple]:
     """From each fold's (rmse, r2): selector, k, both means, and whether k is the best."""
-    means = {candidate: np.mean(by_fold, axis=0) for candidate, by_fold in judged.items()}
+    means = {candidate: np.mean(by_fold, axis=0) for candidate, by_fold in assessed.items()}
     best = {
         selector: lowest({k: rmse for (name, k), (rmse, _) in means.items() if name == selector})
         for selector, _ in means
@@ -209,7 +209,7 @@ def price_selector_leaderboard(
 def price_repeated_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge a small price model on 100 fresh hold-outs, with and without capped training prices.
+    """Assess a small price model on 100 fresh hold-outs, with and without capped training prices.
 
     A run's training moments are those of all rows less those of its test rows, so only the test
     rows, 10,000 per run at most, are handled once per run.

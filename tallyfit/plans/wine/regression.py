@@ -121,7 +121,7 @@ def wine_quality_model(
 
 @job
 def wine_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the quality model on five shuffled folds, and on the newest fifth of the samples.
+    """Assess the quality model on five shuffled folds, and on the newest fifth of the samples.
 
     If the row ``'test'`` is clearly worse than the folds, the measures or ratings have drifted.
     """
@@ -160,7 +160,7 @@ def wine_pca_regression(
 
 
 def _check_winners(samples: DataFrame, split: Split, winners: Sequence[Sequence[str]]) -> DataFrame:
-    """Refit each measure's winning transform on the train side and judge it on the test side."""
+    """Refit each measure's winning transform on the train side and assess it on the test side."""
     curves = {f"{kind}({name})": transform_sql(kind, name) for name, kind in winners}
     points = stacked(with_finite(samples, CURVED), curves, "curve", "x", ["sample_id", LABEL])
     lines = line_fits(split.train(points), "x", LABEL, ["curve"])

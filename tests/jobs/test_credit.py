@@ -257,9 +257,9 @@ def test_shared_preparation_equals_relearning_for_each_split(spark, data_dir, lo
     splits = repeated_holdouts(applications, "application_id", 0.4, [1, 2], strata="risk_class")
     # The search starts too narrow, so it must widen itself.
     rows, vocabularies = stability.prepare_for_runs(applications, splits, width=10)
-    judged = stability.judge_feature_sets(applications, splits, [TWELVE])
+    assessed = stability.assess_feature_sets(applications, splits, [TWELVE])
     for number, vocabulary in enumerate(vocabularies):
-        own = rows.where(f"getbit(fitted | judged, {number}) = 1").orderBy("application_id")
+        own = rows.where(f"getbit(fitted | assessed, {number}) = 1").orderBy("application_id")
         features = vocabulary.features()
         got = np.array(own.selectExpr(f"getbit(fitted, {number})", *features.values()).collect())
         train = pd.Series(got[:, 0] == 1, loans.index)
@@ -267,7 +267,7 @@ def test_shared_preparation_equals_relearning_for_each_split(spark, data_dir, lo
         assert_close(got[:, 1:], x[list(features)])
         predicted = balanced_chances(x[TWELVE], loans.risk_class, train, cost=3)[~train] > 0.5
         wanted = bf.counts(loans.risk_class[~train], predicted)
-        np.testing.assert_allclose(judged[number][0], wanted, atol=1)
+        np.testing.assert_allclose(assessed[number][0], wanted, atol=1)
 
 
 def test_synthetic_rows_lie_between_near_neighbours(spark, run, loans, tmp_path):

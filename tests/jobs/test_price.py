@@ -90,14 +90,14 @@ def fold_masks(listings):
     return [(listings.fold.notna() & (listings.fold != i), listings.fold == i) for i in range(5)]
 
 
-def validation(x, y, fit, judge):
+def validation(x, y, fit, assess):
     predicted, n = bf.predict(x[fit], y[fit], x), fit.sum()
     k = 1 + np.linalg.matrix_rank(bf.scaling(x[fit])(x[fit]))
     unexplained = 1 - bf.r2(y[fit], predicted[fit])
     deviance = n * (math.log(2 * math.pi * unexplained) + 1)
     return [
-        bf.rmse(y[judge], predicted[judge]),
-        bf.r2(y[judge], predicted[judge]),
+        bf.rmse(y[assess], predicted[assess]),
+        bf.r2(y[assess], predicted[assess]),
         1 - unexplained * (n - 1) / (n - k),
         deviance + 2 * k,
         deviance + k * math.log(n),
@@ -224,7 +224,7 @@ def test_cross_validated_elimination(run, listings, x_all):
 
 def sweep(x, y, listings, kind, measure):
     found = {}
-    for fit, judge in fold_masks(listings):
+    for fit, assess in fold_masks(listings):
         fit = fit & y.notna()
         scaled = bf.scaling(x[fit], kind)(x)
         orders = {
@@ -233,8 +233,8 @@ def sweep(x, y, listings, kind, measure):
         }
         for selector, order in orders.items():
             for k in range(6, 30):
-                predicted = bf.predict(scaled.loc[fit, order[:k]], y[fit], scaled[judge], "none")
-                found.setdefault((selector, k), []).append(measure(y[judge], predicted))
+                predicted = bf.predict(scaled.loc[fit, order[:k]], y[fit], scaled[assess], "none")
+                found.setdefault((selector, k), []).append(measure(y[assess], predicted))
     return {candidate: np.mean(by_fold, axis=0) for candidate, by_fold in found.items()}
 
 

@@ -96,9 +96,9 @@ def test_outliers(table):
     assert [row[:3] for row in zscore_outliers(table, "id", NUMBERS, 1).collect()] == [
         (7, "Avg. Size", 9.0)
     ]
-    judged = percentile_outliers(table, "Avg. Size", 0.4, 0.9).toPandas()
-    assert list(judged.verdict) == ["low", "on_bound", "on_bound", "high"]
-    assert_close(judged["clipped_Avg. Size"], [2, 2, 2, 6.9])
+    assessed = percentile_outliers(table, "Avg. Size", 0.4, 0.9).toPandas()
+    assert list(assessed.verdict) == ["low", "on_bound", "on_bound", "high"]
+    assert_close(assessed["clipped_Avg. Size"], [2, 2, 2, 6.9])
 
 
 @pytest.mark.parametrize("power", [-0.7, 0.0, 9.0])
