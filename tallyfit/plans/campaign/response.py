@@ -65,8 +65,9 @@ SIGNIFICANT_CHI2 = 3.8
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line but headers and empty ones, typed and with its ``status``."""
-    lines = CAMPAIGN_LINES.read(spark, data_dir).where("line_no != 1 AND length(raw_line) > 0")
-    decoded = spread(lines).withColumn("raw_line", F.decode("raw_line", ENCODING))
+    lines = spread(CAMPAIGN_LINES.read(spark, data_dir))
+    records = lines.where("line_no != 1 AND length(raw_line) > 0")
+    decoded = records.withColumn("raw_line", F.decode("raw_line", ENCODING))
     typed = type_fields(decoded.withColumn("fields", split_quoted("raw_line", SEPARATOR)), FIELDS)
     return typed.withColumn(LABEL, F.expr(f"IF(status = 'ok', int({LABEL} <=> 'yes'), NULL)"))
 

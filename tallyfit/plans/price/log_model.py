@@ -32,7 +32,7 @@ from tallyfit.plans.price.preparation import (
     tidy_listings,
 )
 from tallyfit.plans.price.selection import SWEEP_SIZES, sweep_rows
-from tallyfit.session import concurrently, small_table
+from tallyfit.session import concurrently, pin, small_table
 from tallyfit.sources.exchange import export_sides
 from tallyfit.sources.outputs import publish
 from tallyfit.sources.tables import AMENITIES
@@ -103,7 +103,9 @@ class _Design(NamedTuple):
             lambda: Imputer.fit(split.train(rows), strategies, fallback=0.0),
             lambda: OneHot.fit(split.train(rows), _CATEGORIES, drop_first=True),
         )
-        return cls(fills.apply(rows), as_features(numbers) | one_hot.features(), split)
+        columns = ["listing_id", "price", "log_price", *strategies]
+        filled = pin(fills.apply(rows).selectExpr(*columns))
+        return cls(filled, as_features(numbers) | one_hot.features(), split)
 
     @property
     def with_label(self) -> dict[str, str]:

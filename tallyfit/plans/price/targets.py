@@ -64,7 +64,7 @@ def price_target_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
         least_squares(train, MODEL_FEATURES, form).prediction().alias(form) for form in targets
     )
     restored = {"plain": "plain"} | {form: t.inverse_sql(form) for form, t in transforms.items()}
-    scored = split.test(features).select("price", *fitted)
+    scored = pin(split.test(features).select("price", *fitted))
     predictions = stacked(scored, restored, "target_form", "predicted", ["price"])
     forms = small_table(
         spark,

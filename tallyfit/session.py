@@ -27,7 +27,6 @@ DEFAULT_SETTINGS = {
     # Jobs reuse many plan shapes; evicting their generated code would discard the JVM's work on it.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_ROWS_WORTH_A_TASK = 4_000
 
 
 def build_session(
@@ -67,7 +66,7 @@ def scalar(df: DataFrame, aggregate_sql: str) -> Any:
     return df.selectExpr(aggregate_sql).collect()[0][0]
 
 
-def spread(df: DataFrame, reuse: bool = False) -> DataFrame:
+def spread(df: DataFrame, reuse: bool = False, rows_per_task: int = 4_000) -> DataFrame:
     """Share a scan with few splits among the cores, ahead of heavy per-row work.
 
     With ``reuse`` the shares are pinned for several passes. An input with plenty of splits of its
@@ -75,7 +74,7 @@ def spread(df: DataFrame, reuse: bool = False) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    tasks = min(cores, df.count() // _ROWS_WORTH_A_TASK) if splits < cores else 0
+    tasks = min(cores, df.count() // rows_per_task) if splits < cores else 0
     if tasks <= splits:
         return df
     return pin(df.repartition(tasks)) if reuse else df.repartition(tasks)
