@@ -179,7 +179,7 @@ FAMILIES = {
         lambda z, df: _gamma(z**2 / 2, df / 2) + np.log(z),
         lambda z, df: gamma_cdf(z**2 / 2, df / 2),
         shapes=((1, 1000),),
-        starts=((3,),),
+        starts=((1,), (3,)),
         typical=np.sqrt,
     ),
     "chi2": Family(
@@ -214,7 +214,7 @@ FAMILIES = {
         lambda z, b: np.log(b) + (b - 1) * np.log(z) + z**b - np.expm1(z**b),
         lambda z, b: -np.expm1(-np.expm1(z**b)),
         shapes=((1, 100),),
-        starts=((1.2,),),
+        starts=((1,), (1.5,)),
         typical=lambda b: 0.4 ** (1 / b),
     ),
     "gamma": Family(
@@ -231,7 +231,7 @@ FAMILIES = {
         lambda z, b, c: np.log1p(-b * np.expm1(-c * z)) - _genexpon_hazard_sum(z, b, c),
         lambda z, b, c: -np.expm1(-_genexpon_hazard_sum(z, b, c)),
         shapes=((1e-3, 1e5), (1e-3, 1e5)),
-        starts=((10, 5),),
+        starts=((1e-3, 1), (10, 5)),
         typical=lambda b, c: 1 / (1 + 1 / (1 / b + 1 / np.sqrt(b * c))),
     ),
     "genextreme": Family(
