@@ -142,6 +142,7 @@ def _nearest_rows(
         usable = by_id if need < 0 else by_id[~np.isnan(points[by_id, need])]
         hits = nearest(points[usable], wanted[asking], k, radius[asking])
         query, donor = asking[hits.query], usable[hits.point]
+        # A query with k hits needs to look no farther than the last of them.
         radius[np.bincount(query, minlength=len(radius)) == k] = 0
         np.maximum.at(radius, query, hits.mean_square)
         columns = {

@@ -74,21 +74,17 @@ class Tiling:
                         yield _pack(number, space, groups[space.group], k)
 
         packed = pin(donors.mapInArrow(pack, _PACKED))
-        width = max((len(space.axes) for space in spaces), default=1)
-        boxes = split_by(_cell_boxes(packed, width, limits).toArrow(), "space")
-        measured, directory, n_tiles = [], [], 0
-        for number, space in enumerate(spaces):
-            leaves, tiles = boxes[number]["leaf"].to_numpy(), np.zeros_like(space.tree.left)
-            tiles[leaves] = boxes[number]["tiles"].to_numpy()
-            first_tile = n_tiles + np.cumsum(tiles) - tiles
-            bounds = (to_matrix(boxes[number][name]) for name in ("low", "high", "known"))
-            tree = space.tree.with_boxes(leaves, *bounds)
-            measured.append(replace(space, tree=tree, first_tile=first_tile, tiles=tiles))
-            directory += [(number, leaf, first_tile[leaf], tiles[leaf]) for leaf in leaves]
-            n_tiles += tiles.sum()
-        schema = "space bigint, leaf bigint, first_tile bigint, tiles bigint"
-        numbers = F.broadcast(small_table(donors.sparkSession, directory, schema))
-        return cls(measured), packed.join(numbers, ["space", "leaf"]).selectExpr(
+        measured = _measure_cells(spaces, packed, limits)
+        directory = small_table(
+            donors.sparkSession,
+            [
+                (number, leaf, space.first_tile[leaf], space.tiles[leaf])
+                for number, space in enumerate(measured)
+                for leaf in np.flatnonzero(space.tiles)
+            ],
+            "space bigint, leaf bigint, first_tile bigint, tiles bigint",
+        )
+        return cls(measured), packed.join(F.broadcast(directory), ["space", "leaf"]).selectExpr(
             "ids", "points", "first_tile + pmod(xxhash64(ids), tiles) AS tile"
         )
 
@@ -184,10 +180,25 @@ def _pack(number: int, space: _Space, donors: pa.Table, k: int) -> pa.RecordBatc
     )
 
 
-def _cell_boxes(packed: DataFrame, width: int, limits: SearchLimits) -> DataFrame:
-    bounds = (
-        f"array({', '.join(f'{extreme}({name}[{i}])' for i in range(width))}) AS {name}"
-        for name, extreme in (("low", "min"), ("high", "max"), ("known", "max"))
+def _measure_cells(spaces: list[_Space], packed: DataFrame, limits: SearchLimits) -> list[_Space]:
+    """The spaces with the true bounds of their cells, and with consecutive tile numbers."""
+    width = max((len(space.axes) for space in spaces), default=1)
+    extremes = {"low": "min", "high": "max", "known": "max"}
+    per_cell = packed.groupBy("space", "leaf").agg(
+        F.expr(f"ceil(sum(n) / {limits.task_donors}) AS tiles"),
+        *(
+            F.array(*(F.expr(f"{extreme}({name}[{i}])") for i in range(width))).alias(name)
+            for name, extreme in extremes.items()
+        ),
     )
-    tiles = F.expr(f"ceil(sum(n) / {limits.task_donors}) AS tiles")
-    return packed.groupBy("space", "leaf").agg(tiles, *map(F.expr, bounds))
+    measured, n_tiles = [], 0
+    for number, cells in sorted(split_by(per_cell.toArrow(), "space").items()):
+        leaves = cells["leaf"].to_numpy()
+        bounds = (to_matrix(cells[name]) for name in extremes)
+        tree = spaces[number].tree.with_boxes(leaves, *bounds)
+        tiles = np.zeros_like(tree.left)
+        tiles[leaves] = cells["tiles"].to_numpy()
+        first_tile = n_tiles + np.cumsum(tiles) - tiles
+        measured.append(replace(spaces[number], tree=tree, first_tile=first_tile, tiles=tiles))
+        n_tiles += tiles.sum()
+    return measured

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import array_sql
-from tallyfit.operators.linear import INTERCEPT, grouped_score_sql, variance_inflation
-from tallyfit.operators.logistic import Fit, LogisticTrainer, Objective, Samples, logistic_trainer
-from tallyfit.operators.metrics import mean_and_deviation, roc_auc
-from tallyfit.operators.moments import moments, moments_by
-from tallyfit.operators.scaling import Scaler
+from tallyfit.operators.linear import INTERCEPT, variance_inflation
+from tallyfit.operators.logistic import Fit, LogisticTrainer, logistic_trainer
+from tallyfit.operators.metrics import mean_and_deviation
+from tallyfit.operators.moments import moments
+from tallyfit.operators.oversampled_validation import cross_validate_with_smote
 from tallyfit.operators.scores import ranked
-from tallyfit.operators.selection import leave_each_out
-from tallyfit.operators.smote import smote, vector_features
 from tallyfit.plans import job
-from tallyfit.plans.credit.model import BAD_LOAN_COST, CUTOFF, MODEL_FEATURES
+from tallyfit.plans.credit.model import BAD_LOAN_COST, MODEL_FEATURES
 from tallyfit.plans.credit.preparation import (
     FOLDS,
     KEY,
@@ -25,7 +19,7 @@ from tallyfit.plans.credit.preparation import (
     prepared_from_all,
     prepared_from_train_side,
 )
-from tallyfit.session import pin, small_table
+from tallyfit.session import small_table
 from tallyfit.sources.outputs import publish
 
 WEIGHTINGS = {"equal": 1.0, "cost": BAD_LOAN_COST}
@@ -80,37 +74,13 @@ def credit_cutoff_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_cross_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cross-validate the credit model on ten folds, scaling and oversampling inside each.
-
-    All ten training sets share one neighbour search and one series of fitting passes.
-    """
+    """Cross-validate the credit model on ten folds, scaling and oversampling inside each."""
     prepared, split = prepared_from_train_side(spark, data_dir)
-    vector = F.expr(array_sql(prepared.features(MODEL_FEATURES))).alias("vector")
-    train = pin(split.train(prepared.rows).select(KEY, LABEL, split.fold, vector))
-    features = vector_features(MODEL_FEATURES)
-    parts = moments_by(train, features, "fold")
-    folds = leave_each_out([parts[fold] for fold in range(FOLDS)])
-    scalers = [Scaler.standard(fold.train) for fold in folds]
-    training_sets = train.selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS held_out")
-    synthetic = smote(
-        training_sets.where("fold != held_out"), KEY, features, LABEL, scalers, "held_out"
+    features = prepared.features(MODEL_FEATURES)
+    by_fold = cross_validate_with_smote(
+        split.train(prepared.rows), KEY, features, LABEL, split.part_sql, FOLDS, BAD_LOAN_COST
     )
-    # A synthetic row is fitted on only by the training set it was made for, and never assessed.
-    real = Samples.cross_validation("fold", FOLDS)
-    rows = synthetic.selectExpr(LABEL, "vector", "shiftleft(1L, group) AS fitted", "0L AS assessed")
-    rows = rows.union(train.selectExpr(LABEL, "vector", real.fitted_sql, real.held_out_sql))
-    samples = Samples(FOLDS, "fitted", "assessed")
-    with logistic_trainer(rows, vector_features(features), LABEL, samples) as trainer:
-        weights = (1.0, BAD_LOAN_COST)
-        fits = trainer.fit([Objective(i, scaler, weights) for i, scaler in enumerate(scalers)])
-        assessed = trainer.confusions(fits, CUTOFF)
-    own_score = grouped_score_sql([fit.model() for fit in fits], features, "fold")
-    scored = train.selectExpr("fold", LABEL, f"{own_score} AS score")
-    areas = dict(roc_auc(scored, LABEL, "score", ["fold"]).collect())
-    results = [
-        counts.summary() | {"auc": areas.get(fold, math.nan)}
-        for fold, counts in enumerate(assessed)
-    ]
+    results = [counts.summary() | {"auc": area} for counts, area in by_fold]
     with publish(spark, output_dir) as run:
         run.report("over_folds", mean_and_deviation(results))
     return small_table(

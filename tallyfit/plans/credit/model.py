@@ -30,7 +30,7 @@ from tallyfit.session import concurrently
 from tallyfit.sources.exchange import export_sides
 from tallyfit.sources.outputs import OpenRun, Run, latest, logger, publish
 
-# The features that earlier selection runs settled on.
+# The features of the production model.
 MODEL_FEATURES = (
     "credit_amount",
     "employment",

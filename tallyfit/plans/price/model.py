@@ -35,7 +35,7 @@ from tallyfit.sources.exchange import export_sides, read_portable_model, write_p
 from tallyfit.sources.outputs import OpenRun, Run, latest, publish
 from tallyfit.sources.tables import LISTING_FEED, PROPERTY_GROUPS, schema_of
 
-# Features that earlier selection runs found not worth keeping in the production model.
+# The features that the production model does without.
 _LEFT_OUT = (
     "host_response_rate",
     "group_house",

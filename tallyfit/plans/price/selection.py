@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions import special
-from tallyfit.functions.columns import as_features
 from tallyfit.operators.linear import errors, least_squares
 from tallyfit.operators.metrics import mean_and_deviation
 from tallyfit.operators.moments import Moments, merged, moments, moments_by
+from tallyfit.operators.relational import derive_columns
 from tallyfit.operators.scaling import Scaler, robust_by_fold
 from tallyfit.operators.scores import lowest, ranked
 from tallyfit.operators.selection import (
+    Fold,
     elimination_errors,
     elimination_path,
     f_scores,
@@ -35,6 +36,7 @@ from tallyfit.plans.price.preparation import (
     FOLDS,
     LOCAL_PRICE,
     SIZES,
+    TEST_SHARE,
     features_of_all,
     features_of_train_side,
     fold_moments,
@@ -205,6 +207,15 @@ def price_selector_leaderboard(
     return leaderboard
 
 
+def _with_and_without_cap(train: Moments, test: Moments) -> dict[str, float]:
+    """Test errors of the small model fitted on plain and on capped prices."""
+    measures = {}
+    for name, label in (("plain", "price"), ("capped", "capped")):
+        found = errors(least_squares(train, SMALL_MODEL, label), test, "price")
+        measures |= {f"rmse_{name}": found.rmse, f"r2_{name}": found.r2}
+    return measures
+
+
 @job
 def price_repeated_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -214,39 +225,28 @@ def price_repeated_holdout(
     A run's training moments are those of all rows less those of its test rows, so only the test
     rows, 10,000 per run at most, are handled once per run.
     """
-    columns = as_features([*SMALL_MODEL, "price"])
-    columns |= {"elevator": "nvl(elevator, 0)", "capped": f"least(price, {PRICE_CAP})"}
-    listings = features_of_all(spark, data_dir, ["elevator"])
+    names = [*SMALL_MODEL, "price", "capped"]
+    rows = derive_columns(
+        features_of_all(spark, data_dir, ["elevator"]),
+        {"elevator": "nvl(elevator, 0)", "capped": f"least(price, {PRICE_CAP})"},
+    ).select("listing_id", *names)
     run_nos = range(1, HOLDOUT_RUNS + 1)
-    whole, splits = concurrently(
-        spark,
-        lambda: moments(listings, columns),
-        lambda: repeated_holdouts(listings, "listing_id", 0.2, run_nos, max_test_rows=HOLDOUT_ROWS),
-    )
-    rows = listings.selectExpr("listing_id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    splits = repeated_holdouts(rows, "listing_id", TEST_SHARE, run_nos, max_test_rows=HOLDOUT_ROWS)
     held_out = pin(held_out_rows(rows, splits).selectExpr("*", "run + 1 AS run_no"))
-    tests = moments_by(held_out, list(columns), "run_no")
-    measures, capped_models = {}, {}
-    for run_no in run_nos:
-        train = whole.without(tests[run_no])
-        capped_models[run_no] = least_squares(train, SMALL_MODEL, "capped")
-        plain = errors(least_squares(train, SMALL_MODEL, "price"), tests[run_no])
-        capped = errors(capped_models[run_no], tests[run_no], "price")
-        measures[run_no] = {
-            "rmse_plain": plain.rmse,
-            "r2_plain": plain.r2,
-            "rmse_capped": capped.rmse,
-            "r2_capped": capped.r2,
-        }
+    whole, tests = concurrently(
+        spark, lambda: moments(rows, names), lambda: moments_by(held_out, names, "run_no")
+    )
+    runs = {run_no: Fold(whole.without(tests[run_no]), tests[run_no]) for run_no in run_nos}
+    measures = {run_no: _with_and_without_cap(*sides) for run_no, sides in runs.items()}
     best = lowest({run_no: found["rmse_capped"] for run_no, found in measures.items()})
     with publish(spark, output_dir) as run:
         run.report("spread", mean_and_deviation(list(measures.values())))
-        run.report("best_run", {"run_no": best, **capped_models[best].to_dict()})
+        run.report("best_run", least_squares(runs[best].train, SMALL_MODEL, "capped").raw_terms())
     results = small_table(
         spark,
         [
-            (run_no, whole.n - tests[run_no].n, tests[run_no].n, *found.values(), run_no == best)
-            for run_no, found in measures.items()
+            (run_no, train.n, test.n, *measures[run_no].values(), run_no == best)
+            for run_no, (train, test) in runs.items()
         ],
         "run_no int, n_train bigint, n_test bigint, rmse_plain double, r2_plain double,"
         " rmse_capped double, r2_capped double, is_best boolean",
