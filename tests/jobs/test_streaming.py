@@ -1,5 +1,7 @@
 """Streams resume after a stop without losing or doubling rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 from statistics import fmean, stdev
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.sources.tables import TRIAL_VISITS, schema_of
 from tallyfit.streaming.sink import StreamTable
-from tallyfit.streaming.trials import trial_stream_monitor
+from tallyfit.streaming.trials import totals_table, trial_stream_monitor
 
 
 def test_a_keyed_table_ignores_replays_and_merges_its_parts(spark, tmp_path):
@@ -51,3 +53,15 @@ def test_the_monitor_survives_a_crash_late_visits_and_repeats(spark, tmp_path, m
         (date(2025, 1, 2), 1, 2, 2, 1, spends[2], None),
         (date(2025, 1, 20), 2, 4, 4, 3, pytest.approx(fmean(spends)), pytest.approx(stdev(spends))),
     ]
+
+
+def test_a_table_can_be_read_while_its_stream_keeps_running(spark, data_dir, tmp_path):
+    table = totals_table(spark, str(tmp_path))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(trial_stream_monitor, spark, data_dir, str(tmp_path), interval="1 second")
+        while not job.done() and table.read().isEmpty():
+            time.sleep(0.2)
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+        assert job.result().count() == table.read().count()

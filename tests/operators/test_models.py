@@ -53,6 +53,15 @@ def test_many_partial_results_merge_in_a_tree(spark, monkeypatch):
     assert_close(found.deviation[0], np.arange(700).std())
 
 
+def test_a_fit_goes_on_after_its_cached_blocks_are_lost(spark, table):
+    with logistic_trainer(table, FEATURES, "label") as trainer:
+        [before] = trainer.fit([Objective()])
+        [cached] = spark.sparkContext._jsc.getPersistentRDDs().values()
+        cached.unpersist(True)
+        [after] = trainer.fit([Objective()])
+    assert list(after.weights) == list(before.weights)
+
+
 def test_gaps_in_features_are_an_error(table):
     with pytest.raises(Exception, match="must be finite"):
         moments(table, {"x": "nullif(a, 3)"})

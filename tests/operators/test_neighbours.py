@@ -94,9 +94,10 @@ def test_imputer_without_donors_uses_the_fallback(spark, limits):
     assert imputer.apply(table, "key").collect() == [(1, -1.0, 2.0)]
 
 
-def test_smote_is_repeatable_and_needs_two_minority_rows(spark):
+def test_smote_is_repeatable_and_needs_two_minority_rows(spark, monkeypatch):
     rows = spark.range(60).selectExpr("id", "double(id * id) AS x", "int(id >= 3) AS y")
     drawn = sorted(smote(rows, "id", ["x"], "y").collect())
+    monkeypatch.setattr("tallyfit.operators.smote._LAPS_PER_ROW", 4)
     assert drawn == sorted(smote(rows.repartition(5), "id", ["x"], "y").collect())
     assert len(drawn) == 54 and {row.y for row in drawn} == {0}
     assert len({(row.base_id, row.neighbour_id) for row in drawn}) == 6
