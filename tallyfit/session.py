@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -42,19 +43,34 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a session in a single process may leave the setting unset; it then gets a temporary
+    folder that goes when the process ends.
     """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if named and urlparse(named).path not in (current or ""):
         context.setCheckpointDir(named)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
+        folder = f"file://{tempfile.mkdtemp(prefix='tallyfit-')}"
+        context.setCheckpointDir(folder)
+        files, path = hadoop_path(spark, folder)
+        files.deleteOnExit(path)
     return context.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path of a location, in any store that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
+    """How many tasks share a measured amount of work: enough to bound each, and to fill the cores."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import Features, as_features, quoted
-from tallyfit.session import collect_bounded, defined, shared_folder
+from tallyfit.session import collect_bounded, defined, hadoop_path, shared_folder
 from tallyfit.sources.delimited import read_csv, write_csv
 
 logger = logging.getLogger("tallyfit")
@@ -49,7 +49,7 @@ class Run:
 
     def read_json(self, name: str) -> Any:
         """Read a small JSON document of this run."""
-        files, path = _resolve(self.spark, f"{self.path}/{name}.json")
+        files, path = hadoop_path(self.spark, f"{self.path}/{name}.json")
         with closing(files.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
@@ -118,27 +118,22 @@ def publish(spark: SparkSession, location: str | None = None) -> Iterator[OpenRu
 def latest(spark: SparkSession, location: str) -> Run:
     """The newest complete run at ``location``."""
     for _, name in sorted(_runs(spark, location), reverse=True):
-        files, marker = _resolve(spark, f"{location}/{name}/{_COMPLETE}")
+        files, marker = hadoop_path(spark, f"{location}/{name}/{_COMPLETE}")
         if files.exists(marker):
             return Run(spark, f"{location}/{name}")
     raise FileNotFoundError(f"no complete run under {location}")
 
 
 def _runs(spark: SparkSession, location: str) -> list[tuple[int, str]]:
-    files, path = _resolve(spark, location)
+    files, path = hadoop_path(spark, location)
     if not files.exists(path):
         return []
     matches = (_RUN_NAME.fullmatch(entry.getPath().getName()) for entry in files.listStatus(path))
     return [(int(match[1]), match[0]) for match in matches if match]
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _create(spark: SparkSession, location: str, content: bytes) -> None:
-    files, path = _resolve(spark, location)
+    files, path = hadoop_path(spark, location)
     with closing(files.create(path, False)) as stream:
         stream.write(content)
 
