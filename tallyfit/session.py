@@ -67,7 +67,7 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 
 def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
-    """How many tasks share a measured amount of work: enough to bound each, and to fill the cores."""
+    """How many tasks share a measured amount of work: enough to bound each and fill the cores."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
