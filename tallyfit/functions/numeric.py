@@ -31,15 +31,10 @@ TRANSFORMS = CURVE_TRANSFORMS | {
 
 
 def transform_sql(transform: str, name: str) -> str:
-    """SQL for one of :data:`TRANSFORMS` applied to a column."""
+    """SQL for one of :data:`TRANSFORMS` applied to a column; null outside its domain."""
     return "(" + TRANSFORMS[transform].format(x=f"double({quoted(name)})") + ")"
 
 
-def transformed(transform: str, name: str) -> Column:
-    """One of :data:`TRANSFORMS` applied to a column; null outside its domain."""
-    return F.expr(transform_sql(transform, name))
-
-
 def flag(condition: Column | str) -> Column:
     """1 where a condition (a Column or SQL text) holds; 0 where it is false or null."""
     return F.when(F.expr(condition) if isinstance(condition, str) else condition, 1).otherwise(0)

@@ -104,8 +104,9 @@ def pair_density(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     return (
         df.selectExpr(f"array({', '.join(numbers.values())}) AS bins")
         .selectExpr("bins", "posexplode_outer(bins) AS (a, bin_a)")
-        .selectExpr("a", "bin_a", "posexplode_outer(bins) AS (b, bin_b)")
-        .where("a < b AND bin_a IS NOT NULL AND bin_b IS NOT NULL")
+        .selectExpr("a", "bin_a", "posexplode(slice(bins, a + 2, size(bins))) AS (later, bin_b)")
+        .selectExpr("a", "a + 1 + later AS b", "bin_a", "bin_b")
+        .dropna()
         .groupBy("a", "b", "bin_a", "bin_b")
         .count()
         .selectExpr(

@@ -27,16 +27,23 @@ class Lookup:
     hot key are salted over as many tasks as they need.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], size_in_bytes: int | None = None):
         self.table = table
         self.on = list(on)
+        if size_in_bytes is not None:
+            self.size_in_bytes = size_in_bytes
 
     @cached_property
     def size_in_bytes(self) -> int:
-        """About the memory that the table takes. It is measured once."""
+        """About the memory that the table takes. It is measured once, unless it was given."""
         row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in self.table.dtypes)
         return scalar(self.table, f"sum({row_bytes})") or 0
 
+    @property
+    def max_rows(self) -> int:
+        """A bound on the number of rows, from :attr:`size_in_bytes`."""
+        return self.size_in_bytes // (8 * len(self.table.columns))
+
     def attach(self, df: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
         """Add the looked-up columns to every row of ``df``; a miss gives nulls.
 

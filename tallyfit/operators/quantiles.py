@@ -34,10 +34,14 @@ def quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     times: str | None = None,
+    max_distinct: int | None = None,
 ) -> DataFrame:
-    """Per group, the number ``n`` of values and an exact quantile for each named probability."""
+    """Per group, the number ``n`` of values and an exact quantile for each named probability.
+
+    ``times`` and ``max_distinct`` are as for :func:`ecdf`.
+    """
     picks = [quantile_of_ecdf(value, p).alias(name) for name, p in probabilities.items()]
-    groups = ecdf(df, value, by, times).groupBy(*map(column, by))
+    groups = ecdf(df, value, by, times, max_distinct).groupBy(*map(column, by))
     return groups.agg(F.sum("n").alias("n"), *picks)
 
 

@@ -8,12 +8,11 @@ slice is handled alone and then corrected by the totals of the slices before it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import ColumnLike, all_finite, column, element_sql, quoted
+from tallyfit.functions.columns import ColumnLike, all_finite, column, quoted
 from tallyfit.operators.joins import shuffle_join
 from tallyfit.session import pin, scalar
 
@@ -21,6 +20,7 @@ from tallyfit.session import pin, scalar
 WINDOW_ROWS = 100_000
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
+_HELPERS = ("_slice", "_position", "_handed")
 
 
 def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
@@ -37,6 +37,19 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
     )
 
 
+def _earlier_slices() -> WindowSpec:
+    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_handover(sliced: DataFrame, own: Column, handed: Column) -> DataFrame:
+    """Add ``_handed``, which each slice gets from the aggregates ``_own`` of the other slices.
+
+    That table has one row per partition, so it can be broadcast, and the rows stay in order.
+    """
+    per_slice = sliced.groupBy("_slice").agg(own.alias("_own"))
+    return sliced.join(F.broadcast(per_slice.select("_slice", handed.alias("_handed"))), "_slice")
+
+
 def _group_key(by: Sequence[str]) -> Column:
     """The keys as one struct, in which nulls equal each other."""
     return F.expr(f"struct({', '.join(map(quoted, by))})")
@@ -50,26 +63,32 @@ def row_numbers(
         counted = running_totals(df.withColumn("_one", F.lit(1)), order_by, ["_one"], by)
         return counted.withColumnRenamed("_one_up_to", name).drop("_one", "_one_total")
     sliced = _sorted_slices(df, order_by)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    place = F.expr(f"{element_sql(starts, '_slice')} + _position")
-    return sliced.withColumn(name, place).drop("_slice", "_position")
+    before = F.zeroifnull(F.sum("_own").over(_earlier_slices()))
+    numbered = _with_handover(sliced, F.count("*"), before)
+    return numbered.withColumn(name, F.expr("_handed + _position + 1")).drop(*_HELPERS)
 
 
 def running_totals(
-    df: DataFrame, order_by: Sequence[ColumnLike], amounts: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Sequence[ColumnLike],
+    amounts: Sequence[str],
+    by: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add each amount's running sum ``<amount>_up_to`` and its group total ``<amount>_total``.
 
-    The groups are measured first; only if one is too large for a window are they sliced.
+    The groups are measured first; only if one is too large for a window are they sliced. A
+    caller who knows that no group has more than ``max_rows`` rows can spare that.
     """
     if not by:
-        whole = running_totals(df.withColumn("_whole", F.lit(0)), order_by, amounts, ["_whole"])
-        return whole.drop("_whole")
-    rows = pin(df)
-    sizes = rows.groupBy(_group_key(by)).count()
-    if rows.count() > WINDOW_ROWS and scalar(sizes, "max(count)") > WINDOW_ROWS:
-        return _sliced_totals(rows, order_by, amounts, by)
+        whole = df.withColumn("_whole", F.lit(0))
+        return running_totals(whole, order_by, amounts, ["_whole"], max_rows).drop("_whole")
+    rows = df
+    if max_rows is None or max_rows > WINDOW_ROWS:
+        rows = pin(df)
+        sizes = rows.groupBy(_group_key(by)).count()
+        if rows.count() > WINDOW_ROWS and scalar(sizes, "max(count)") > WINDOW_ROWS:
+            return _sliced_totals(rows, order_by, amounts, by)
     group = Window.partitionBy(*map(column, by))
     so_far = group.orderBy(*map(column, order_by)).rowsBetween(Window.unboundedPreceding, 0)
     return rows.select(
@@ -112,27 +131,57 @@ def _sliced_totals(
 
 
 def with_previous(df: DataFrame, order_by: Sequence[ColumnLike], value: str) -> DataFrame:
-    """Add ``previous``: the number ``value`` in the row before, across the whole table."""
-    sliced = _sorted_slices(df, order_by)
-    last = dict(sliced.groupBy("_slice").agg(F.max_by(column(value), "_position")).collect())
-    handed_over = [None]
-    for i in range(max(last, default=0)):
-        handed_over.append(last.get(i, handed_over[-1]))
+    """Add ``previous``: the column ``value`` of the row before, across the whole table."""
+    last = F.struct(F.max_by(column(value), "_position").alias("value"))
+    handed = F.last("_own").over(_earlier_slices())["value"]
+    rows = _with_handover(_sorted_slices(df, order_by), last, handed)
     within = F.lag(column(value)).over(Window.partitionBy("_slice").orderBy("_position"))
-    across = F.expr(element_sql(handed_over, "_slice"))
-    previous = F.when(F.col("_position") > 0, within).otherwise(across)
-    return sliced.withColumn("previous", previous).drop("_slice", "_position")
+    previous = F.when(F.col("_position") > 0, within).otherwise(F.col("_handed"))
+    return rows.withColumn("previous", previous).drop(*_HELPERS)
+
+
+def dense_rank(
+    df: DataFrame,
+    value: str,
+    key: str,
+    by: Sequence[str] = (),
+    absolute: float = 0.0,
+    relative: float = 0.0,
+    name: str = "rank",
+) -> DataFrame:
+    """Rank the rows of each group from 1 for the highest value, without gaps; null has no rank.
+
+    A value ties with the one before it if they are within either tolerance. The unique ``key``
+    lets a value that many rows share spread over tasks.
+    """
+    order = [column(value).desc_nulls_last(), column(key)]
+    here = F.struct(_group_key(by or ["_any"]).alias("group"), column(value).alias("x"))
+    marked = df.withColumn("_any", F.lit(0)).withColumn("_here", here)
+    slack = F.greatest(F.lit(absolute), relative * F.abs("previous.x"), relative * F.abs("_here.x"))
+    ties = F.expr("previous.group <=> _here.group") & (F.expr("previous.x - _here.x") <= slack)
+    steps = with_previous(marked, [*by, *order], "_here").select(
+        *map(column, df.columns), F.when(ties, 0).otherwise(1).alias("_step")
+    )
+    rank = F.when(column(value).isNotNull(), F.col("_step_up_to")).alias(name)
+    return running_totals(steps, order, ["_step"], by).select(*map(column, df.columns), rank)
 
 
-def ecdf(df: DataFrame, value: str, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
+def ecdf(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    times: str | None = None,
+    max_distinct: int | None = None,
+) -> DataFrame:
     """The exact empirical distribution of the finite values in each group.
 
     One row per distinct value, with ``n`` rows at it, ``n_up_to``, ``n_total`` and ``ecdf``.
-    If the rows are already counted, ``times`` names their frequency.
+    If the rows are already counted, ``times`` names their frequency. ``max_distinct`` is a known
+    bound on the distinct values of a group.
     """
     n = F.sum(column(times)) if times else F.count("*")
     counts = df.where(all_finite(value)).groupBy(*map(column, [*by, value])).agg(n.alias("n"))
-    totals = running_totals(counts, [value], ["n"], by)
+    totals = running_totals(counts, [value], ["n"], by, max_distinct)
     return totals.selectExpr("*", "n_up_to / n_total AS ecdf")
 
 

@@ -15,9 +15,10 @@ from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.ranking import row_numbers
 from tallyfit.operators.relational import select_columns
 from tallyfit.operators.scaling import UNSCALED, Scaler
-from tallyfit.session import concurrently, pin, small_table
+from tallyfit.session import concurrently, pin, small_table, task_count
 
 _LAPS_PER_ROW = 10_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def smote(
@@ -65,8 +66,9 @@ def smote(
     )
     pick = hash_sql("group", "synthetic_no", seed=f"{seed}/neighbour")
     laps = max((need // have for *_, have, need in shortfalls), default=0)
+    tasks = task_count(spark, sum(need for *_, need in shortfalls), _ROWS_PER_TASK)
     draws = pin(
-        _take_turns(shuffle_join(bases.where("turn <= need"), near, ["group", "id"]), laps)
+        _take_turns(shuffle_join(bases.where("turn <= need"), near, ["group", "id"]), laps, tasks)
         .withColumn("neighbour_id", F.expr(f"near[int(pmod({pick}, size(near)))]"))
         .select("group", "synthetic_no", "label", "id", "neighbour_id", "vector")
     )
@@ -106,15 +108,15 @@ def vector_features(features: Features) -> dict[str, str]:
     return {name: f"vector[{i}]" for i, name in enumerate(features)}
 
 
-def _take_turns(bases: DataFrame, laps: int) -> DataFrame:
+def _take_turns(bases: DataFrame, laps: int, tasks: int) -> DataFrame:
     """A copy of each base for every ``synthetic_no`` that falls to it.
 
     If the class is so small that each base has very many, they are made in many tasks.
     """
-    stride, cores = f"have * {_LAPS_PER_ROW}", bases.sparkSession.sparkContext.defaultParallelism
+    stride = f"have * {_LAPS_PER_ROW}"
     firsts = bases.selectExpr("*", f"explode(sequence(turn, need, {stride})) AS first")
     last = f"least(need, first + {stride} - 1)"
-    shared = firsts.repartition(cores, "first") if laps > _LAPS_PER_ROW else firsts
+    shared = firsts.repartition(tasks, "first") if laps > _LAPS_PER_ROW else firsts
     return shared.selectExpr("*", f"explode(sequence(first, {last}, have)) AS synthetic_no")
 
 

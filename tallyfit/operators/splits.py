@@ -8,27 +8,27 @@ that can be applied to any table with the same key. Keys must be unique.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, literal, quoted
 from tallyfit.functions.draws import DEFAULT_SEED, hash_sql, seeded_hash_sql
-from tallyfit.operators.blocks import aggregate_batches, merge_keyed, to_matrix
 from tallyfit.operators.ranking import row_numbers
+from tallyfit.session import limit
 
 # The number of the test side among the folds.
 TEST = -1
-MAX_STRATA = 100
 _BITS_PER_PASS = 10
 _LISTED_DRAWS = 4_096
 _LOWEST_DRAW = -(2**63)
+_RANGE = ("run", "stratum", "low")
 
 Stratum = int | str | None
 _Group = tuple[int, Stratum]
@@ -129,7 +129,7 @@ def repeated_holdouts(
         raise ValueError("the test share must lie in [0, 1] and there must be a fold")
     hashes = ", ".join(hash_sql(key, seed=seed) for seed in seeds)
     stratum = quoted(strata) if strata else "0"
-    draws = df.selectExpr(f"{stratum} AS stratum", f"array({hashes}) AS draws")
+    draws = df.selectExpr(f"{stratum} AS stratum", f"posexplode(array({hashes})) AS (run, draw)")
 
     def sizes_of(counts: dict[Stratum, int]) -> dict[Stratum, dict[int, int]]:
         return _part_sizes(counts, test_share, folds, max_test_rows)
@@ -137,7 +137,7 @@ def repeated_holdouts(
     def ends_of(counts: dict[Stratum, int]) -> dict[Stratum, list[int]]:
         return {s: list(accumulate(sizes.values())) for s, sizes in sizes_of(counts).items()}
 
-    counts, last_draws = _order_statistics(draws, ends_of)
+    counts, last_draws = _order_statistics(draws, len(seeds), ends_of)
     sizes = sizes_of(counts)
     n_test = sum(parts.get(TEST, 0) for parts in sizes.values())
     return [
@@ -218,15 +218,15 @@ def _part_sizes(
 
 
 def _order_statistics(
-    draws: DataFrame, ranks_of: Callable[[dict[Stratum, int]], dict[Stratum, list[int]]]
+    draws: DataFrame, runs: int, ranks_of: Callable[[dict[Stratum, int]], dict[Stratum, list[int]]]
 ) -> tuple[dict[Stratum, int], dict[_Group, list[int]]]:
     """The size of each stratum, and per run and stratum the draws at the ranks asked for.
 
     This is radix selection. A search knows a range of ``2**bits`` draws and a rank within it, and
     each pass narrows the range by counting. What is collected does not grow with the rows.
     """
-    bits = 64
-    histograms = _scan_ranges(draws, None, bits, count=True)
+    bits, everything = 64, draws.withColumn("low", F.lit(_LOWEST_DRAW))
+    histograms = _histograms(everything, bits, runs * limit(draws.sparkSession, "maxStrata"))
     counts = {stratum: int(found.sum()) for (_, stratum, _), found in histograms.items()}
     ranks = ranks_of(counts)
     searches = {(run, s): [(low, rank) for rank in ranks[s]] for run, s, low in histograms}
@@ -238,41 +238,35 @@ def _order_statistics(
                 part = int(np.searchsorted(np.cumsum(sizes), rank))
                 open_searches[i] = (low + (part << bits), rank - int(sizes[:part].sum()))
                 crowd = max(crowd, sizes[part])
-        lows = {group: {low for low, _ in found} for group, found in searches.items()}
+        ranges = {literal(low + run) for (run, _), found in searches.items() for low, _ in found}
+        inside = draws.withColumn("low", F.expr(f"draw & {literal(-(2**bits))}")).where(
+            f"low + run IN ({', '.join(ranges) or 'NULL'})"
+        )
         if crowd <= _LISTED_DRAWS:
             break
         if bits < _BITS_PER_PASS:
             raise ValueError("a split needs unique keys")
-        histograms = _scan_ranges(draws, lows, bits, count=True)
-    listed = _scan_ranges(draws, lows, bits, count=False)
+        histograms = _histograms(inside, bits, len(ranges) * len(counts))
+    listed = defaultdict(list)
+    for *own_range, draw in _rows(inside.select(*_RANGE, "draw")):
+        listed[tuple(own_range)].append(draw)
     return counts, {
         group: [sorted(listed[(*group, low)])[rank - 1] for low, rank in found]
         for group, found in searches.items()
     }
 
 
-def _scan_ranges(
-    draws: DataFrame, lows: dict[_Group, set[int]] | None, bits: int, count: bool
-) -> dict[tuple[int, Stratum, int], np.ndarray | list[int]]:
-    """Per run, stratum and range: a histogram of the draws in the range, or else their list."""
-    shift = bits - _BITS_PER_PASS
-
-    def describe(values: np.ndarray, low: int) -> np.ndarray | list[int]:
-        inside = values[(values >= low) & (values <= low + 2**bits - 1)]
-        if not count:
-            return inside.tolist()
-        return np.bincount((inside >> shift) - (low >> shift), minlength=2**_BITS_PER_PASS)
-
-    def summarise(batch: pa.RecordBatch) -> dict:
-        strata = batch["stratum"].dictionary_encode("encode")
-        if len(strata.dictionary) > MAX_STRATA:
-            raise ValueError(f"a split can have {MAX_STRATA} strata at most")
-        by_run, codes = to_matrix(batch["draws"]).T, strata.indices.to_numpy()
-        return {
-            (run, stratum, low): describe(values, low)
-            for code, stratum in enumerate(strata.dictionary.to_pylist())
-            for run, values in enumerate(by_run.compress(codes == code, axis=1))
-            for low in (lows[run, stratum] if lows else [_LOWEST_DRAW])
-        }
-
-    return aggregate_batches(draws, summarise, merge_keyed) or {}
+def _histograms(draws: DataFrame, bits: int, most: int) -> dict[tuple, np.ndarray]:
+    """For each of at ``most`` ranges of ``2**bits`` draws, how many fall in each of its parts."""
+    shift, parts = bits - _BITS_PER_PASS, 2**_BITS_PER_PASS
+    part = F.expr(f"shiftright(draw, {shift}) - shiftright(low, {shift}) AS part")
+    found = defaultdict(lambda: np.zeros(parts, np.int64))
+    for *own_range, at, n in _rows(draws.groupBy(*_RANGE, part).count().limit(most * parts + 1)):
+        found[tuple(own_range)][at] = n
+        if len(found) > most:
+            raise ValueError("a split has more strata than spark.tallyfit.maxStrata allows")
+    return found
+
+
+def _rows(df: DataFrame) -> Iterator[tuple]:
+    return zip(*(values.to_pylist() for values in df.toArrow().columns), strict=True)

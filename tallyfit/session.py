@@ -29,6 +29,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Guards on state that is held in one place. Exceeding one is an error and never cuts a result.
+# A session can raise them, as in ``spark.tallyfit.maxLevels``.
+DEFAULT_LIMITS = {"maxLevels": 2_000, "maxClasses": 200, "maxStrata": 100, "maxReportRows": 10_000}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -96,11 +100,16 @@ def spread(df: DataFrame, reuse: bool = False, rows_per_task: int = 4_000) -> Da
     return pin(df.repartition(tasks)) if reuse else df.repartition(tasks)
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the :data:`DEFAULT_LIMITS`."""
+    return int(spark.conf.get(f"spark.tallyfit.{name}", str(DEFAULT_LIMITS[name])))
+
+
+def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     """Collect a summary that must be small, and fail rather than truncate it if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}")
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} {what}")
     return rows
 
 

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import Features, as_features, quoted
-from tallyfit.session import collect_bounded, defined, hadoop_path, shared_folder
+from tallyfit.operators.joins import Lookup
+from tallyfit.session import collect_bounded, defined, hadoop_path, limit, shared_folder
 from tallyfit.sources.delimited import read_csv, write_csv
 
 logger = logging.getLogger("tallyfit")
 
-MAX_REPORT_ROWS = 10_000
 _COMPLETE = "_COMPLETE"
 _RUN_NAME = re.compile(r"run-(\d{9})-[0-9a-f]+")
 
@@ -43,6 +43,11 @@ class Run:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{name}")
 
+    def read_lookup(self, name: str) -> Lookup:
+        """Read a lookup of this run, whose size is already known."""
+        saved = self.read_json(name)
+        return Lookup(self.read_table(name, saved["schema"]), saved["on"], saved["size_in_bytes"])
+
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read CSV files of this run with a declared schema."""
         return read_csv(self.spark, f"{self.path}/{name}", schema)
@@ -62,11 +67,17 @@ class OpenRun(Run):
         self._pool = pool
         self._exports: list[Future[None]] = []
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write Parquet and return the written table."""
-        df.write.parquet(f"{self.path}/{name}")
+    def write_table(self, name: str, df: DataFrame, **options: str | int) -> DataFrame:
+        """Write Parquet, with these options for the writer, and return the written table."""
+        df.write.options(**options).parquet(f"{self.path}/{name}")
         return self.read_table(name, df.schema)
 
+    def write_lookup(self, name: str, lookup: Lookup) -> None:
+        """Write a lookup with its keys and its measured size."""
+        schema = self.write_table(name, lookup.table).schema.toDDL()
+        size = lookup.size_in_bytes
+        self.write_json(name, {"schema": schema, "on": lookup.on, "size_in_bytes": size})
+
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write CSV with a header and return the written rows."""
         write_csv(df, f"{self.path}/{name}")
@@ -80,13 +91,12 @@ class OpenRun(Run):
 
     def write_json(self, name: str, document: Any) -> None:
         """Write a small JSON document."""
-        text = json.dumps(_plain(document), indent=2, ensure_ascii=False)
-        _create(self.spark, f"{self.path}/{name}.json", text.encode())
+        write_json(self.spark, f"{self.path}/{name}.json", document)
 
     def report(self, name: str, findings: Any) -> None:
         """Log a small DataFrame or document and keep it as JSON."""
         if isinstance(findings, DataFrame):
-            rows = collect_bounded(findings, MAX_REPORT_ROWS, f"rows in the report {name}")
+            rows = collect_bounded(findings, limit(self.spark, "maxReportRows"), f"rows in {name}")
             findings = [row.asDict() for row in rows]
         logger.info("%s: %s", name, _plain(findings))
         self.write_json(name, findings)
@@ -99,6 +109,11 @@ class OpenRun(Run):
         logger.info("wrote %s", self.path)
 
 
+def write_json(spark: SparkSession, location: str, document: Any) -> None:
+    """Write a small document into a new JSON file."""
+    _create(spark, location, json.dumps(_plain(document), indent=2, ensure_ascii=False).encode())
+
+
 def scratch_location(spark: SparkSession) -> str:
     """A new location in the shared folder, for a caller who names none."""
     return f"{shared_folder(spark)}/outputs/{uuid.uuid4().hex}"

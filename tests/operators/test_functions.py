@@ -87,7 +87,7 @@ def test_arithmetic_gives_null_where_undefined(check):
         "log1p": {0.0: 0, -1.0: None},
         "round_half_even": {2.5: 2, 3.5: 4},
     }.items():
-        check(numeric.transformed(transform, NAME), cases, "double")
+        check(F.expr(numeric.transform_sql(transform, NAME)), cases, "double")
 
 
 def test_bins_and_recodings(check):

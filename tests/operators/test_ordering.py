@@ -57,6 +57,14 @@ def test_group_statistics(table, rows):
     assert set(got.mode_value) == {7.0}
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_dense_ranks_tie_within_their_tolerance(table, rows):
+    blurred = table.withColumn("x", F.expr("nullif(x, 0) + id % 3 * 1e-10"))
+    got = ranking.dense_rank(blurred, "x", "id", ["g"], absolute=1e-9).select("id", "rank")
+    wanted = rows.x.replace(0, np.nan).groupby(rows.g, dropna=False).rank("dense", ascending=False)
+    assert_close(got.toPandas().sort_values("id")["rank"], wanted[rows.id.argsort()])
+
+
 def test_whole_table_order(table, rows):
     ordered = rows.sort_values("id", ignore_index=True)
     lagged = ranking.with_previous(table, ["id"], "x").toPandas()
