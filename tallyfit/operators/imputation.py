@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from tallyfit.functions.columns import (
 )
 from tallyfit.operators.joins import shuffle_join
 from tallyfit.operators.neighbours import knn_join
-from tallyfit.operators.profile import level_counts, top_levels
-from tallyfit.operators.quantiles import column_quantiles
+from tallyfit.operators.quantiles import column_quantiles, quantiles
 from tallyfit.operators.relational import columns_of_kind, derive_columns, select_columns
-from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits
-from tallyfit.session import concurrently
+from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling
+from tallyfit.session import concurrently, pin
+from tallyfit.sources.outputs import OpenRun, Run
 
 FillValue = float | str | None
 
@@ -41,20 +41,6 @@ def column_medians(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
     return {name: median for name, [median] in column_quantiles(df, names, [0.5]).items()}
 
 
-def column_modes(df: DataFrame, names: Sequence[str]) -> dict[str, FillValue]:
-    """Each column's most frequent value, the smallest of tied ones, if it has values."""
-    texts = [name for name in columns_of_kind(df, "text") if name in names]
-    numbers = [name for name in names if name not in texts]
-    modes = {}
-    for alike in filter(None, (texts, numbers)):
-        leaders = top_levels(level_counts(with_finite(df, numbers), alike))
-        modes |= dict(leaders.select("column_name", "level_name").collect())
-    return modes
-
-
-_STATISTICS = {"mean": column_means, "median": column_medians, "mode": column_modes}
-
-
 @dataclass(frozen=True)
 class Imputer:
     """One fill value per column; build it directly to fill with constants."""
@@ -65,18 +51,39 @@ class Imputer:
     def fit(
         cls, df: DataFrame, strategies: Mapping[str, str], fallback: float | None = None
     ) -> Imputer:
-        """Learn each column's ``'mean'``, ``'median'`` or ``'mode'``.
+        """Learn each column's ``'mean'``, ``'median'`` or ``'mode'``, from one count of all values.
 
-        A numeric column without any value takes ``fallback``.
+        The smallest of tied modes wins. A numeric column without any value takes ``fallback``.
         """
-        names_of: dict[str, list[str]] = {}
-        for name, strategy in strategies.items():
-            names_of.setdefault(strategy, []).append(name)
-        jobs = [partial(_STATISTICS[strategy], df, names) for strategy, names in names_of.items()]
-        texts = columns_of_kind(df, "text")
-        values = {name: None if name in texts else fallback for name in strategies}
-        for learned in concurrently(df.sparkSession, *jobs):
-            values |= learned
+        names, texts = list(strategies), columns_of_kind(df, "text")
+        pairs = (
+            ("NULL", quoted(name)) if name in texts else (_present_sql(df, name), "NULL")
+            for name in names
+        )
+        cells = ", ".join(
+            f"struct({i} AS column_no, double({number}) AS number, string({text}) AS text)"
+            for i, (number, text) in enumerate(pairs)
+        )
+        present = df.selectExpr(f"inline(array({cells}))").dropna(thresh=2)
+        counts = pin(present.groupBy(present.columns).agg(F.count("*").alias("n")))
+        summaries = counts.groupBy("column_no").agg(
+            F.expr("sum(number * n) / sum(n) AS mean"),
+            F.expr("min(struct(-n, number, text)) AS mode"),
+            F.expr("count(*) AS n_distinct"),
+        )
+        values = {name: None if name in texts else fallback for name in names}
+        by_median = {}
+        for i, mean, mode, n_distinct in summaries.collect():
+            if strategies[names[i]] == "median":
+                by_median[i] = n_distinct
+            else:
+                learned = {"mean": mean, "mode": mode.text if names[i] in texts else mode.number}
+                values[names[i]] = learned[strategies[names[i]]]
+        if by_median:
+            wanted = counts.where(F.col("column_no").isin(*by_median))
+            most = max(by_median.values())
+            medians = quantiles(wanted, "number", {"median": 0.5}, ["column_no"], "n", most)
+            values |= {names[i]: median for i, _, median in medians.collect()}
         return cls(values)
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -103,6 +110,13 @@ def _present_sql(df: DataFrame, name: str) -> str:
     return quoted(name) if kind == "string" else f"double({quoted(name)})"
 
 
+class IndexedDonors(NamedTuple):
+    """Donors as a saved imputer holds them: laid out by cell, with their column means."""
+
+    tiling: Tiling
+    means: dict[str, float]
+
+
 @dataclass(frozen=True)
 class KnnImputer:
     """Fills a number with its mean over the ``k`` nearest donor rows that have it.
@@ -114,14 +128,31 @@ class KnnImputer:
     ``donors`` and the tables to fill are read several times, so they should be pinned or stored.
     """
 
-    donors: DataFrame
+    donors: DataFrame | IndexedDonors
     donor_key: str
     names: Sequence[str]
     k: int = 5
     fallback: float | None = None
-    slack: float = 0.0
     limits: SearchLimits = DEFAULT_LIMITS
 
+    def save(self, run: OpenRun) -> None:
+        """Index the donors and keep them, so that filling a few rows later reads only near ones."""
+
+        def save_tiling() -> None:
+            points = self._points(self.donors, self.donor_key)
+            Tiling.of(None, points, self.k, self.limits).save(run, "donors")
+
+        means, _ = concurrently(run.spark, self._means, save_tiling)
+        settings = {name: getattr(self, name) for name in ("donor_key", "names", "k", "fallback")}
+        run.write_json("imputer", {"means": means, **settings})
+
+    @classmethod
+    def load(cls, run: Run, limits: SearchLimits = DEFAULT_LIMITS) -> KnnImputer:
+        """The inverse of :meth:`save`."""
+        settings = run.read_json("imputer")
+        donors = IndexedDonors(Tiling.load(run, "donors"), settings.pop("means"))
+        return cls(donors, limits=limits, **settings)
+
     def gaps(self, df: DataFrame, key: str) -> DataFrame:
         """One query per missing cell: its row's ``id`` and, as ``need``, its column's position."""
         points = self._points(df.where(~self._is_complete), key)
@@ -130,15 +161,14 @@ class KnnImputer:
 
     def neighbours(self, df: DataFrame, key: str) -> DataFrame:
         """The :func:`knn_join` of all :meth:`gaps`."""
-        donors = self._points(self.donors, self.donor_key)
-        return knn_join(self.gaps(df, key), donors, self.k, self.slack, self.limits)
+        indexed = isinstance(self.donors, IndexedDonors)
+        donors = self.donors.tiling if indexed else self._points(self.donors, self.donor_key)
+        return knn_join(self.gaps(df, key), donors, self.k, self.limits)
 
     def fills(self, df: DataFrame, key: str) -> DataFrame:
         """One row per gap: ``key``, ``column_name``, ``imputed_value`` and its ``donor_ids``."""
         neighbours, means = concurrently(
-            df.sparkSession,
-            lambda: self.neighbours(df, key),
-            lambda: column_means(self.donors, self.names),
+            df.sparkSession, lambda: self.neighbours(df, key), self._means
         )
         found = neighbours.groupBy("group", "id", "need").agg(
             F.avg("value").alias("mean"), F.sort_array(F.collect_list("neighbour_id")).alias("ids")
@@ -153,6 +183,8 @@ class KnnImputer:
 
     def apply(self, df: DataFrame, key: str, fills: DataFrame | None = None) -> DataFrame:
         """Fill the columns in place, from :meth:`fills` if given. Complete rows stay put."""
+        if df.where(~self._is_complete).isEmpty():
+            return with_finite(df, self.names)
         cells = self.fills(df, key) if fills is None else fills
         per_row = cells.groupBy(column(key)).agg(
             *(
@@ -168,6 +200,10 @@ class KnnImputer:
         completed = select_columns(derive_columns(incomplete, filled), df.columns)
         return df.where(self._is_complete).union(completed)
 
+    def _means(self) -> dict[str, float]:
+        indexed = isinstance(self.donors, IndexedDonors)
+        return self.donors.means if indexed else column_means(self.donors, self.names)
+
     @property
     def _is_complete(self) -> Column:
         return F.coalesce(all_finite(*self.names), F.lit(False))

@@ -7,6 +7,7 @@ first separated by which coordinates they lack, since that decides which distanc
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -78,6 +79,17 @@ class KdTree:
             n_nodes += len(size)
         return cls(*map(np.ascontiguousarray, _joined(levels)), order, leaf_size)
 
+    def to_bytes(self) -> bytes:
+        """The tree as a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> KdTree:
+        """The inverse of :meth:`to_bytes`."""
+        return cls(**np.load(io.BytesIO(data)))
+
     def with_boxes(
         self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, known: np.ndarray
     ) -> KdTree:

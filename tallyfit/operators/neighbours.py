@@ -7,7 +7,7 @@ distance of its k-th neighbour, and then only the cells that reach inside that b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.blocks import in_chunks, split_by, to_matrix
 from tallyfit.operators.kdtree import nearest
-from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling
-from tallyfit.session import pin, small_table
+from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling, meet, space_of, unpack
+from tallyfit.session import pin
+from tallyfit.sources.tables import schema_of
 
 _QUERY = ("group", "id", "need")
+_DONOR = ("group", "id", "point")
 _HITS = (
     "group int, id bigint, need int, neighbour_id bigint, mean_square double, n_shared int,"
     " value double"
@@ -27,11 +29,7 @@ _HITS = (
 
 
 def knn_join(
-    queries: DataFrame,
-    donors: DataFrame,
-    k: int,
-    slack: float = 0.0,
-    limits: SearchLimits = DEFAULT_LIMITS,
+    queries: DataFrame, donors: DataFrame | Tiling, k: int, limits: SearchLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """For each query, its ``k`` nearest donors of the same group; the lower id wins ties.
 
@@ -44,17 +42,18 @@ def knn_join(
     and ``mean_square``, the mean squared difference over the shared coordinates. Points that share
     none are not neighbours.
 
-    A positive ``slack`` makes the search approximate: it skips cells that cannot improve a
-    query's k-th ``mean_square`` by a factor of ``1 + slack`` (Arya et al., 1998).
+    For many searches among the same donors, pass their saved :class:`Tiling` in their place.
     """
     need = "need" if "need" in queries.columns else "-1 AS need"
     queries = queries.selectExpr("group", "id", need, "point", "double('inf') AS radius")
-    donors = donors.select("group", "id", "point")
-    n_queries = queries.count()
-    if n_queries <= limits.broadcast_queries:
-        hits = _search_in_place(queries, donors.where(F.lit(n_queries > 0)), k, limits)
+    if isinstance(donors, Tiling):
+        hits = _search_by_cell(queries, donors, k, limits)
+    elif (n_queries := queries.count()) <= limits.broadcast_queries:
+        needed = donors.select(*_DONOR).where(F.lit(n_queries > 0))
+        hits = _search_in_place(queries, needed, k, limits)
     else:
-        hits = _search_by_cell(queries, donors, k, slack, limits)
+        tiling = Tiling.of(queries, donors.select(*_DONOR), k, limits)
+        hits = _search_by_cell(queries, tiling, k, limits)
     closeness = Window.partitionBy(*_QUERY).orderBy("mean_square", "neighbour_id")
     return hits.withColumn("place", F.row_number().over(closeness)).where(F.col("place") <= k)
 
@@ -76,59 +75,33 @@ def _search_in_place(
     return donors.mapInArrow(search, _HITS)
 
 
-def _search_by_cell(
-    queries: DataFrame, donors: DataFrame, k: int, slack: float, limits: SearchLimits
-) -> DataFrame:
-    tiling, tiles = Tiling.of(queries, donors, k, limits)
+def _search_by_cell(queries: DataFrame, tiling: Tiling, k: int, limits: SearchLimits) -> DataFrame:
+    if k > tiling.k:
+        raise ValueError(f"these donors were laid out for {tiling.k} neighbours at most")
+    spaces = tiling.spaces
 
-    def search(some: pa.Table, packed: pa.Table) -> pa.Table:
-        hits, _ = _nearest_rows(some, *tiling.unpack(packed), k)
+    def search(some: pa.Table, tile: pa.Table) -> pa.Table:
+        hits, _ = _nearest_rows(some, *unpack(tile), k)
         return hits
 
-    def search_and_forward(some: pa.Table, packed: pa.Table) -> pa.Table:
-        """The hits in the home tile, and a copy of each query for every other tile in reach."""
-        hits, radius = _nearest_rows(some, *tiling.unpack(packed), k)
-        query, tile = tiling.farther_visits(some, radius / (1 + slack))
-        onward = some.select([*_QUERY, "point"]).take(query)
-        onward = onward.append_column("radius", [radius[query]]).append_column("tile", [tile])
-        return pa.concat_tables([hits, onward], promote_options="default")
-
-    schema = f"{_HITS}, point array<double>, radius double, tile bigint"
-    visits = pin(tiling.home_visits(queries))
-    at_home = pin(_with_tiles(visits, tiles, search_and_forward, schema, limits))
-    hits = at_home.where("tile IS NULL").drop("point", "radius", "tile")
-    onward = at_home.where("tile IS NOT NULL").select(*_QUERY, "point", "radius", "tile")
-    return hits.union(_with_tiles(onward, tiles, search, _HITS, limits))
-
-
-def _with_tiles(
-    visits: DataFrame,
-    tiles: DataFrame,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    limits: SearchLimits,
-) -> DataFrame:
-    """Bring each tile and its visitors together. A popular tile is copied to several tasks."""
-    spark, plan, n_tasks = visits.sparkSession, [], 0
-    for tile, n in sorted(visits.groupBy("tile").count().collect(), key=lambda row: -row[1]):
-        copies = -(-n // limits.task_queries)
-        plan.append((tile, n_tasks, copies))
-        n_tasks += copies
-    tasks = F.broadcast(small_table(spark, plan, "tile bigint, first_task int, copies int"))
-    asking = visits.join(tasks, "tile").selectExpr(
-        *visits.columns, "first_task + int(pmod(xxhash64(id), copies)) AS task"
-    )
-    giving = tiles.join(tasks, "tile").selectExpr(
-        "ids", "points", "explode(sequence(first_task, first_task + copies - 1)) AS task"
-    )
-    # An explicit count keeps Spark from merging partitions that are light in bytes but not in work.
-    partitions = max(1, min(n_tasks, 2 * spark.sparkContext.defaultParallelism))
-    return (
-        asking.repartitionById(partitions, "task")
-        .groupBy("task")
-        .cogroup(giving.repartitionById(partitions, "task").groupBy("task"))
-        .applyInArrow(function, schema)
-    )
+    def search_and_forward(some: pa.Table, tile: pa.Table) -> pa.Table:
+        """The hits in the home tile, and a copy of each query for every other cell in reach."""
+        hits, radius = _nearest_rows(some, *unpack(tile), k)
+        space = space_of(spaces, some)
+        query, leaf, _ = space.tree.leaves_within(to_matrix(some["point"]), radius)
+        onward = some.select([*_QUERY, "point", "tile"]).rename_columns({"tile": "home"})
+        onward = onward.append_column("radius", [radius]).take(query)
+        onward = onward.append_column("tile", [space.cells(leaf)])
+        elsewhere = onward.filter(onward["tile"].to_numpy() != onward["home"].to_numpy())
+        return pa.concat_tables([hits, elsewhere], promote_options="default")
+
+    route = {"point": "array<double>", "home": "bigint", "radius": "double", "tile": "bigint"}
+    visits, schema = tiling.home_visits(queries, limits), f"{_HITS}, {schema_of(route)}"
+    at_home = pin(meet(visits, tiling.tiles, search_and_forward, schema, limits.task_queries))
+    onward = at_home.where("tile IS NOT NULL").select(*_QUERY, *route)
+    visits = tiling.farther_visits(onward, limits)
+    farther = meet(visits, tiling.tiles, search, _HITS, limits.task_queries)
+    return at_home.where("tile IS NULL").drop(*route).union(farther)
 
 
 def _nearest_rows(

@@ -2,12 +2,14 @@
 
 A *space* is the donors of one group, seen through some of their coordinates. A k-d tree over a
 bounded sample cuts it into *cells*, whose exact bounds are then measured on all donors. A cell is
-stored as one *tile*, or as several if one task cannot hold it.
+stored as one *tile*. If one task cannot hold it, the executors cut it into tiles by a subtree of
+its own; subtrees stay in a table, so tiles are bounded however many donors there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import base64
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,162 +19,280 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.draws import uniform
 from tallyfit.operators.blocks import in_chunks, split_by, to_matrix, to_vectors
-from tallyfit.operators.kdtree import KdTree, ranges
-from tallyfit.session import concurrently, pin, small_table
+from tallyfit.operators.joins import Lookup
+from tallyfit.operators.kdtree import KdTree
+from tallyfit.session import concurrently, pin, task_count
+from tallyfit.sources.outputs import OpenRun, Run
 
 _SAMPLE_PER_CELL = 64
-_MAX_CELLS = 2**15
-_MAX_PROJECTIONS = 64
-_PACKED = (
-    "space bigint, leaf bigint, n bigint, ids binary, points binary, low array<double>,"
-    " high array<double>, known array<boolean>"
-)
+# A tile's number holds its space, its cell and its place in the cell, in so many bits each.
+_BITS = 20
+# Up to this many tiles are named in a filter that reaches the scan.
+_LISTED_TILES = 1_000
+# With unknown queries, each single gap is taken to be this common, as a share of the donors.
+_LIKELY_GAPS = 0.1
+_BOUNDS = {"low": "min", "high": "max", "known": "max"}
+_TILES = "tile bigint, ids binary, points binary"
+_TREES = "tile bigint, tree binary"
+_PACKED = f"{_TILES}, n bigint, low array<double>, high array<double>, known array<boolean>"
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """Sizes, in rows, that shape a neighbour search. None of them changes an exact result."""
+    """Sizes that shape a neighbour search. None of them changes its result."""
 
     broadcast_queries: int = 30_000
     cell_donors: int = 50_000
     task_donors: int = 300_000
     task_queries: int = 20_000
+    cells: int = 4_096
+    projections: int = 64
 
 
 DEFAULT_LIMITS = SearchLimits()
 
 
 @dataclass(frozen=True, eq=False)
-class _Space:
-    """``axes`` marks the coordinates in use; the tile arrays are indexed by tree node."""
+class Space:
+    """The cells of one group; ``axes`` marks the coordinates in use."""
 
+    number: int
     group: int
     axes: np.ndarray
     tree: KdTree
-    first_tile: np.ndarray | None = None
-    tiles: np.ndarray | None = None
+
+    def cells(self, leaves: np.ndarray) -> np.ndarray:
+        """The tile numbers of these leaves of the tree."""
+        return (self.number << _BITS | leaves) << _BITS
+
+    def seen(self, points: np.ndarray) -> np.ndarray:
+        """The points without the coordinates that are not in use."""
+        return np.where(self.axes, points, np.nan)
 
 
 @dataclass(frozen=True, eq=False)
 class Tiling:
-    """Says which tiles a query must visit. The full space of a group precedes its projections."""
+    """Donors laid out in tiles for searches of up to ``k`` neighbours, and the way to the tiles.
+
+    The full space of a group precedes its projections.
+    """
 
-    spaces: list[_Space]
+    spaces: list[Space]
+    tiles: DataFrame
+    subtrees: DataFrame | None
+    k: int
 
     @classmethod
     def of(
-        cls, queries: DataFrame, donors: DataFrame, k: int, limits: SearchLimits
-    ) -> tuple[Tiling, DataFrame]:
-        """Tile the donors for these queries; the tiles come as rows for :meth:`unpack`."""
+        cls, queries: DataFrame | None, donors: DataFrame, k: int, limits: SearchLimits
+    ) -> Tiling:
+        """Tile the donors to suit these queries, or any that may come."""
         spaces = _choose_spaces(queries, donors, limits)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, limits.task_donors):
-                groups = split_by(chunk.sort_by("id"), "group")
-                for number, space in enumerate(spaces):
-                    if space.group in groups:
-                        yield _pack(number, space, groups[space.group], k)
+                for group, own in split_by(chunk, "group").items():
+                    ids, points = own["id"].to_numpy(), to_matrix(own["point"])
+                    for space in (space for space in spaces if space.group == group):
+                        leaves = space.tree.leaf_of(space.seen(points), as_member=True)
+                        yield _pack(space, space.cells(leaves), ids, points, k)
 
         packed = pin(donors.mapInArrow(pack, _PACKED))
-        measured = _measure_cells(spaces, packed, limits)
-        directory = small_table(
-            donors.sparkSession,
-            [
-                (number, leaf, space.first_tile[leaf], space.tiles[leaf])
-                for number, space in enumerate(measured)
-                for leaf in np.flatnonzero(space.tiles)
-            ],
-            "space bigint, leaf bigint, first_tile bigint, tiles bigint",
-        )
-        return cls(measured), packed.join(F.broadcast(directory), ["space", "leaf"]).selectExpr(
-            "ids", "points", "first_tile + pmod(xxhash64(ids), tiles) AS tile"
-        )
-
-    def unpack(self, packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and points of a tile."""
-        ids, points = (b"".join(packed[name].to_pylist()) for name in ("ids", "points"))
-        width = len(self.spaces[0].axes)
-        return np.frombuffer(ids, np.int64), np.frombuffer(points).reshape(-1, width)
-
-    def home_visits(self, queries: DataFrame) -> DataFrame:
-        """The queries with the ``space`` that suits their gaps and the ``tile`` around them."""
+        cells = _measured(packed, spaces).toArrow()
+        numbers = cells["tile"].to_numpy()
+        for i, space in enumerate(spaces):
+            own = cells.filter(numbers >> 2 * _BITS == i)
+            spaces[i] = replace(space, tree=_around(space.tree, own, _BITS))
+        oversized = numbers[cells["n"].to_numpy() > limits.task_donors].tolist()
+        subtrees = None
+        if oversized:
+            is_oversized = F.col("tile").isin(oversized)
+            finer, subtrees = _split(packed.where(is_oversized), spaces, k, limits)
+            packed = packed.where(~is_oversized).union(finer)
+        return cls(spaces, packed.select("tile", "ids", "points"), subtrees, k)
+
+    def save(self, run: OpenRun, name: str) -> None:
+        """Write the tiles in order and in small row groups, so that a search reads only its own."""
+        ordered = self.tiles.repartitionByRange("tile").sortWithinPartitions("tile")
+        layout = {"parquet.block.size": 2**22, "parquet.page.size.row.check.min": 1}
+        run.write_table(f"{name}_tiles", ordered, **layout)
+        if self.subtrees is not None:
+            run.write_table(f"{name}_subtrees", self.subtrees)
+        spaces = [
+            (space.group, space.axes, base64.b64encode(space.tree.to_bytes()).decode())
+            for space in self.spaces
+        ]
+        run.write_json(name, {"k": self.k, "split": self.subtrees is not None, "spaces": spaces})
+
+    @classmethod
+    def load(cls, run: Run, name: str) -> Tiling:
+        """The inverse of :meth:`save`."""
+        saved = run.read_json(name)
+        spaces = [
+            Space(number, group, np.array(axes), KdTree.from_bytes(base64.b64decode(tree)))
+            for number, (group, axes, tree) in enumerate(saved["spaces"])
+        ]
+        subtrees = run.read_table(f"{name}_subtrees", _TREES) if saved["split"] else None
+        return cls(spaces, run.read_table(f"{name}_tiles", _TILES), subtrees, saved["k"])
+
+    def home_visits(self, queries: DataFrame, limits: SearchLimits) -> DataFrame:
+        """The queries with the ``tile`` around them, in the space that suits their gaps."""
+        spaces = self.spaces
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 points, groups = to_matrix(batch["point"]), batch["group"].to_numpy()
-                chosen, home = np.full((2, len(batch)), -1)
-                for number, space in enumerate(self.spaces):
+                home = np.full(len(batch), -1)
+                for space in spaces:
                     suits = space.axes.all() | (np.isnan(points) != space.axes).all(1)
                     own = np.flatnonzero((groups == space.group) & suits)
-                    chosen[own] = number
-                    home[own] = space.first_tile[space.tree.leaf_of(points[own])]
-                routed = batch.append_column("space", pa.array(chosen))
-                yield routed.append_column("tile", pa.array(home)).filter(home >= 0)
+                    home[own] = space.cells(space.tree.leaf_of(points[own]))
+                yield batch.append_column("tile", pa.array(home)).filter(home >= 0)
+
+        def descend(visits: pa.Table, tree: KdTree) -> pa.Table:
+            return _moved(visits, tree.leaf_of(to_matrix(visits["point"])))
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, tile bigint")
+        return self._through_subtrees(pin(routed), descend, limits)
+
+    def farther_visits(self, visits: DataFrame, limits: SearchLimits) -> DataFrame:
+        """Turn pinned visits of cells into visits of the tiles in reach, other than ``home``."""
+
+        def spread(some: pa.Table, tree: KdTree) -> pa.Table:
+            query, leaf, _ = tree.leaves_within(to_matrix(some["point"]), some["radius"].to_numpy())
+            moved = _moved(some.take(query), leaf)
+            return moved.filter(moved["tile"].to_numpy() != moved["home"].to_numpy())
+
+        return self._through_subtrees(visits, spread, limits)
+
+    def _through_subtrees(
+        self, visits: DataFrame, step: Callable[[pa.Table, KdTree], pa.Table], limits: SearchLimits
+    ) -> DataFrame:
+        def route(some: pa.Table, subtree: pa.Table) -> pa.Table:
+            return step(some, _tree_in(subtree)) if len(subtree) else some
+
+        if self.subtrees is None:
+            return visits
+        return pin(meet(visits, self.subtrees, route, visits.schema.toDDL(), limits.task_queries))
+
+
+def space_of(spaces: list[Space], rows: pa.Table | pa.RecordBatch) -> Space:
+    """The space that the tile of the first row lies in."""
+    return spaces[rows["tile"][0].as_py() >> 2 * _BITS]
+
+
+def unpack(tile: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and points in the rows of a tile."""
+    ids, points = (b"".join(tile[name].to_pylist()) for name in ("ids", "points"))
+    return np.frombuffer(ids, np.int64), np.frombuffer(points).reshape(len(ids) // 8, -1)
+
+
+def meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    per_task: int,
+    weight_sql: str = "1",
+    key: str = "id",
+) -> DataFrame:
+    """Apply ``function`` to the pinned visitors of each tile and to the hosts' rows for it.
+
+    Visitors beyond ``per_task`` are shared out by their ``key``, with a copy of the hosts for each
+    share. The hosts of tiles without a visitor are not shuffled, and often not read.
+    """
+    copies = F.expr(f"ceil(sum({weight_sql}) / {per_task}) AS copies")
+    plan = pin(visitors.groupBy("tile").agg(copies))
+    n_tiles, n_shares = plan.selectExpr("count(*)", "nvl(sum(copies), 0)").first()
+    if n_tiles <= _LISTED_TILES:
+        hosts = hosts.where(F.col("tile").isin([row.tile for row in plan.collect()]))
+    shares = Lookup(plan, ["tile"], size_in_bytes=16 * n_tiles)
+    asking = shares.attach(visitors, [key]).selectExpr(
+        *visitors.columns, f"pmod(xxhash64({key}), copies) AS share"
+    )
+    giving = shares.attach(hosts).selectExpr(
+        *hosts.columns, "explode(sequence(0L, copies - 1)) AS share"
+    )
 
-        return queries.mapInArrow(route, f"{queries.schema.toDDL()}, space bigint, tile bigint")
+    def without_share(some: pa.Table, own: pa.Table) -> pa.Table:
+        return function(some.drop_columns("share"), own) if len(some) else pa.table({})
 
-    def farther_visits(self, queries: pa.Table, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For the queries of one home tile, each (query, other tile) within the query's radius."""
-        space, home = self.spaces[queries["space"][0].as_py()], queries["tile"][0].as_py()
-        query, leaf, _ = space.tree.leaves_within(to_matrix(queries["point"]), radius)
-        tile = ranges(space.first_tile[leaf], space.tiles[leaf])
-        return np.repeat(query, space.tiles[leaf])[tile != home], tile[tile != home]
+    # An explicit count keeps Spark from merging partitions that are light in bytes but not in work.
+    partitions = max(1, min(n_shares**2, 2 * task_count(visitors.sparkSession, n_shares, 8)))
+    asking, giving = (
+        side.repartition(partitions, "tile", "share").groupBy("tile", "share")
+        for side in (asking, giving)
+    )
+    return asking.cogroup(giving).applyInArrow(without_share, schema)
 
 
-def _choose_spaces(queries: DataFrame, donors: DataFrame, limits: SearchLimits) -> list[_Space]:
+def _choose_spaces(
+    queries: DataFrame | None, donors: DataFrame, limits: SearchLimits
+) -> list[Space]:
     """The full space of every group, and a projection for each pattern of gaps that earns one.
 
     A query must look on both sides of every cut along a coordinate that it lacks. If the queries
     with one pattern would so be copied more often than there are donors, the donors are instead
-    copied once, without those coordinates.
+    copied once, and cut along the other coordinates only.
     """
-    pattern = F.expr("transform(point, x -> x IS NOT NULL) AS has")
-    patterns = queries.groupBy("group", pattern).count()
+
+    def common_patterns() -> list[tuple]:
+        patterns = queries.groupBy("group", F.expr("transform(point, x -> x IS NOT NULL) AS has"))
+        ranked = patterns.count().orderBy(F.desc("count"), "group", "has")
+        return ranked.limit(limits.projections).collect()
+
     common, counted = concurrently(
-        queries.sparkSession,
-        patterns.orderBy(F.desc("count"), "group", "has").limit(_MAX_PROJECTIONS).collect,
+        donors.sparkSession,
+        list if queries is None else common_patterns,
         donors.groupBy("group").count().collect,
     )
     sizes = dict(counted)
-    cell_size = max(limits.cell_donors, sum(sizes.values()) // _MAX_CELLS, _SAMPLE_PER_CELL)
+    cell_size = max(limits.cell_donors, sum(sizes.values()) // limits.cells, _SAMPLE_PER_CELL)
     rates = (f"{group}, {_SAMPLE_PER_CELL} / {min(cell_size, n)}" for group, n in sizes.items())
     is_drawn = uniform("id", seed="cuts") < F.expr(f"double(map({', '.join(rates)})[group])")
     samples = split_by(donors.where(is_drawn).toArrow(), "group") if sizes else {}
+    spaces: list[Space] = []
 
-    def space_of(group: int, axes: np.ndarray | None = None) -> _Space:
+    def add_space(group: int, axes: np.ndarray | None = None) -> Space:
         points = to_matrix(samples[group].sort_by("id")["point"])
         axes = np.ones(points.shape[1], bool) if axes is None else axes
         per_cell = _SAMPLE_PER_CELL if sizes[group] > cell_size else len(points)
-        return _Space(group, axes, KdTree.build(np.where(axes, points, np.nan), per_cell))
-
-    full = {group: space_of(group) for group in sorted(samples)}
-    projections = [
-        space_of(group, np.array(has))
-        for group, has, n in common
-        if group in full and n * (full[group].tree.fan_out(np.array(has)) - 1) > sizes[group]
-    ]
-    return [*full.values(), *projections]
-
-
-def _pack(number: int, space: _Space, donors: pa.Table, k: int) -> pa.RecordBatch:
-    """One row per cell for donors in id order. Of copies of a point, only the first k can win."""
-    points = np.where(space.axes, to_matrix(donors["point"]), np.nan)
-    leaf = space.tree.leaf_of(points, as_member=True)
-    _, point_no = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
-    order = np.lexsort((point_no, leaf))
+        tree = KdTree.build(np.where(axes, points, np.nan), per_cell)
+        spaces.append(Space(len(spaces), group, axes, tree))
+        return spaces[-1]
+
+    full = {group: add_space(group) for group in sorted(samples)}
+    for group, space in full.items() if queries is None else ():
+        single_gaps = ~np.eye(len(space.axes), dtype=bool)
+        common += [(group, has, _LIKELY_GAPS * sizes[group]) for has in single_gaps]
+    for group, has, n in common[: limits.projections]:
+        if group in full and n * (full[group].tree.fan_out(np.array(has)) - 1) > sizes[group]:
+            add_space(group, np.array(has))
+    return spaces
+
+
+def _pack(
+    space: Space, tile: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """One row per tile. Of donors that look alike and have the same gaps, only the first k can win.
+
+    Points keep the coordinates that the space does not use, because queries may ask for them.
+    """
+    looks = np.where(space.axes, points, np.isnan(points))
+    _, look = np.unique(looks.view(f"V{looks[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, look, tile))
     is_surplus = np.zeros(len(order), bool)
-    is_surplus[k:] = point_no[order[k:]] == point_no[order[:-k]]
+    is_surplus[k:] = look[order[k:]] == look[order[:-k]]
     order = order[~is_surplus]
-    ids, points = donors["id"].to_numpy()[order], points[order]
-    leaves, firsts, sizes = np.unique(leaf[order], return_index=True, return_counts=True)
-    gaps = np.isnan(points)
+    ids, points = ids[order], points[order]
+    tiles, firsts, sizes = np.unique(tile[order], return_index=True, return_counts=True)
+    gaps = np.isnan(space.seen(points))
     return pa.record_batch(
         {
-            "space": np.full(len(leaves), number),
-            "leaf": leaves,
-            "n": sizes,
+            "tile": tiles,
             "ids": [part.tobytes() for part in np.split(ids, firsts[1:])],
             "points": [part.tobytes() for part in np.split(points, firsts[1:])],
+            "n": sizes,
             "low": to_vectors(np.minimum.reduceat(np.where(gaps, -np.inf, points), firsts)),
             "high": to_vectors(np.maximum.reduceat(np.where(gaps, np.inf, points), firsts)),
             "known": to_vectors(np.logical_or.reduceat(~gaps, firsts)),
@@ -180,25 +300,66 @@ def _pack(number: int, space: _Space, donors: pa.Table, k: int) -> pa.RecordBatc
     )
 
 
-def _measure_cells(spaces: list[_Space], packed: DataFrame, limits: SearchLimits) -> list[_Space]:
-    """The spaces with the true bounds of their cells, and with consecutive tile numbers."""
+def _measured(packed: DataFrame, spaces: list[Space]) -> DataFrame:
+    """The number of donors in each tile, and their bounds."""
     width = max((len(space.axes) for space in spaces), default=1)
-    extremes = {"low": "min", "high": "max", "known": "max"}
-    per_cell = packed.groupBy("space", "leaf").agg(
-        F.expr(f"ceil(sum(n) / {limits.task_donors}) AS tiles"),
+    return packed.groupBy("tile").agg(
+        F.sum("n").alias("n"),
         *(
             F.array(*(F.expr(f"{extreme}({name}[{i}])") for i in range(width))).alias(name)
-            for name, extreme in extremes.items()
+            for name, extreme in _BOUNDS.items()
         ),
     )
-    measured, n_tiles = [], 0
-    for number, cells in sorted(split_by(per_cell.toArrow(), "space").items()):
-        leaves = cells["leaf"].to_numpy()
-        bounds = (to_matrix(cells[name]) for name in extremes)
-        tree = spaces[number].tree.with_boxes(leaves, *bounds)
-        tiles = np.zeros_like(tree.left)
-        tiles[leaves] = cells["tiles"].to_numpy()
-        first_tile = n_tiles + np.cumsum(tiles) - tiles
-        measured.append(replace(spaces[number], tree=tree, first_tile=first_tile, tiles=tiles))
-        n_tiles += tiles.sum()
-    return measured
+
+
+def _split(
+    packed: DataFrame, spaces: list[Space], k: int, limits: SearchLimits
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each cell by a tree over a sample of its own donors; gives the new rows and the trees."""
+    tile_size = min(limits.cell_donors, limits.task_donors)
+    per_tile = min(tile_size, _SAMPLE_PER_CELL)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drawn = []
+            for ids, points in (unpack(batch[row : row + 1]) for row in range(len(batch))):
+                draws = np.random.default_rng(ids[:1].view(np.uint64)).random(len(ids))
+                drawn.append(points[draws < per_tile / tile_size].tobytes())
+            yield pa.record_batch({"tile": batch["tile"], "points": drawn})
+
+    def cut(drawn: pa.Table) -> pa.Table:
+        space, data = space_of(spaces, drawn), b"".join(sorted(drawn["points"].to_pylist()))
+        tree = KdTree.build(space.seen(np.frombuffer(data).reshape(-1, len(space.axes))), per_tile)
+        return pa.table({"tile": drawn["tile"][:1], "tree": [tree.to_bytes()]})
+
+    def repack(rows: pa.Table, subtree: pa.Table) -> pa.Table:
+        space, (ids, points) = space_of(spaces, rows), unpack(rows)
+        leaves = _tree_in(subtree).leaf_of(space.seen(points), as_member=True)
+        return pa.table(_pack(space, rows["tile"][0].as_py() + leaves, ids, points, k))
+
+    def enclose(tiles: pa.Table, subtree: pa.Table) -> pa.Table:
+        tree = _around(_tree_in(subtree), tiles, 0)
+        return pa.table({"tile": subtree["tile"], "tree": [tree.to_bytes()]})
+
+    samples = packed.mapInArrow(sample, "tile bigint, points binary")
+    cuts = pin(samples.groupBy("tile").applyInArrow(cut, _TREES))
+    finer = pin(meet(packed, cuts, repack, _PACKED, limits.task_donors, "n", "ids"))
+    bounds = _measured(finer, spaces).withColumn("cell", F.expr(f"tile & {-(2**_BITS)}"))
+    subtrees = bounds.groupBy("cell").cogroup(cuts.groupBy("tile")).applyInArrow(enclose, _TREES)
+    return finer, pin(subtrees)
+
+
+def _around(tree: KdTree, tiles: pa.Table, shift: int) -> KdTree:
+    """The tree with the measured bounds of the tiles that are its leaves."""
+    leaves = tiles["tile"].to_numpy() >> shift & (2**_BITS - 1)
+    return tree.with_boxes(leaves, *(to_matrix(tiles[name]) for name in _BOUNDS))
+
+
+def _tree_in(subtree: pa.Table) -> KdTree:
+    return KdTree.from_bytes(subtree["tree"][0].as_py())
+
+
+def _moved(visits: pa.Table, leaves: np.ndarray) -> pa.Table:
+    """Visits of one cell as visits of these leaves of its subtree."""
+    tiles = pa.array(visits["tile"].to_numpy() + leaves)
+    return visits.set_column(visits.column_names.index("tile"), "tile", tiles)

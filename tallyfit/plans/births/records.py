@@ -37,8 +37,6 @@ FILL_STRATEGIES = {"dad_age": "mode", "mom_educ": "mean", "prenatal_start": "med
 FILLED = [f"{prefix}_{name}" for name in FILL_STRATEGIES for prefix in ("m", "imp")]
 # The edges of the parents' age bins, in years.
 AGE_EDGES = {"dad_age": (17, 27, 37, 48), "mom_age": (13, 23, 33, 42)}
-# The neighbour search skips regions that cannot improve a squared distance by this share.
-SEARCH_SLACK = 0.25
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +95,12 @@ def birth_weight_model(
 def birth_knn_impute_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill every missing number from five near records; write the table and list the fills."""
+    """Fill every missing number from five near records; write the table and list the fills.
+
+    Near records would do, but the search by cells finds the very nearest at any size.
+    """
     records = _records(spark, data_dir, list(FIELDS))
-    imputer = KnnImputer(records, "line_id", NUMBERS, slack=SEARCH_SLACK)
+    imputer = KnnImputer(records, "line_id", NUMBERS)
     fills = pin(imputer.fills(records, "line_id"))
     with publish(spark, output_dir) as run:
         run.write_table("births", imputer.apply(records, "line_id", fills))

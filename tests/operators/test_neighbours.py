@@ -1,16 +1,20 @@
 """The neighbour join against comparing every pair, on both of its plans."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyfit.operators.imputation import KnnImputer
 from tallyfit.operators.kdtree import nearest
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.smote import smote
 from tallyfit.operators.tiling import SearchLimits, Tiling
+from tallyfit.sources.outputs import publish
 from tests import brute_force as bf
 
 IN_PLACE = SearchLimits(task_donors=200)
@@ -63,18 +67,41 @@ def test_join_is_exact_within_groups(spark, limits):
 def test_only_gaps_in_a_wide_coordinate_earn_a_projection(spark):
     points = np.random.default_rng(0).random((3000, 2)) * [1e6, 1]
     queries = np.vstack([points * [np.nan, 1], points * [1, np.nan]])
-    tiling, _ = Tiling.of(as_table(spark, queries), as_table(spark, points), 5, BY_CELL)
+    tiling = Tiling.of(as_table(spark, queries), as_table(spark, points), 5, BY_CELL)
     assert [list(space.axes) for space in tiling.spaces] == [[True, True], [False, True]]
 
 
-def test_slack_keeps_nearly_all_true_neighbours(spark):
-    points = np.random.default_rng(3).normal(size=(1200, 6))
-    table = as_table(spark, points)
-    limits = SearchLimits(broadcast_queries=0, cell_donors=64)
-    got = knn_join(table, table, 5, slack=0.25, limits=limits).toPandas()
-    fifth = np.array([np.sort(bf.mean_squares(point, points))[4] for point in points])
-    assert len(got) == 5 * len(points)
-    assert (got.mean_square <= fifth[got.id - 2**40] * (1 + 1e-12)).mean() > 0.97
+def test_tiles_stay_bounded_when_the_cells_run_out(spark):
+    limits = SearchLimits(cell_donors=100, task_donors=300, cells=2)
+    for n in (1_000, 12_000):
+        tiling = Tiling.of(None, as_table(spark, awkward_points(n, 2, 5)), 5, limits)
+        sizes = tiling.tiles.groupBy("tile").agg(F.expr("sum(length(ids)) / 8 AS n"))
+        assert max(row.n for row in sizes.collect()) <= limits.task_donors
+
+
+def test_a_saved_imputer_reads_only_the_donors_near_its_gaps(spark, tmp_path):
+    def table_of(rows):
+        return spark.createDataFrame(rows.rename_axis("key").reset_index())
+
+    rows = pd.DataFrame(np.random.default_rng(0).random((3_000, 2)) * [1e6, 1], columns=["a", "b"])
+    with publish(spark, str(tmp_path)) as run:
+        KnnImputer(table_of(rows), "key", ["a", "b"], limits=SearchLimits(cell_donors=64)).save(run)
+    imputer = KnnImputer.load(run)
+    tiling, read = imputer.donors.tiling, spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(ids):
+        read.add(len(ids) // 8)
+        return ids
+
+    watched = replace(tiling, tiles=tiling.tiles.withColumn("ids", counted("ids")))
+    imputer = replace(imputer, donors=imputer.donors._replace(tiling=watched))
+    assert imputer.apply(table_of(rows[:3]), "key").count() == 3 and read.value == 0
+    # The gap in the wide coordinate is served by a projection, which must still supply its value.
+    requests = pd.DataFrame({"a": [5e5, np.nan, np.nan], "b": [np.nan, 0.5, np.nan]})
+    filled = imputer.apply(table_of(requests), "key").toPandas().sort_values("key")
+    bf.assert_close(filled[["a", "b"]], bf.knn_filled(requests, rows))
+    assert len(tiling.spaces) == 2 and 0 < read.value < len(rows) / 5
 
 
 @pytest.mark.parametrize("limits", [IN_PLACE, BY_CELL], ids=["in_place", "by_cell"])
