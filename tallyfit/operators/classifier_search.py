@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 
-from tallyfit.operators.descent import COMPARABLE, PRECISE, Tolerance
 from tallyfit.operators.logistic import Fit, LogisticTrainer, Objective
 from tallyfit.operators.metrics import Confusion, mean_measure
 from tallyfit.operators.scores import highest, ranked, weakest
@@ -21,7 +20,7 @@ Scores = dict[str, float]
 
 
 def elimination_paths(
-    trainer: LogisticTrainer, fits: Sequence[Fit], keep: int = 1, tolerance: Tolerance = PRECISE
+    trainer: LogisticTrainer, fits: Sequence[Fit], keep: int = 1
 ) -> list[list[Fit]]:
     """For each fit, its refits down to ``keep`` features, each without the weakest of the last.
 
@@ -44,7 +43,7 @@ def elimination_paths(
         guesses = [fit for path in paths for fit in path if not fit.converged]
         if not guesses:
             return paths
-        for fit in trainer.refine(guesses, tolerance):
+        for fit in trainer.refine(guesses):
             known[fit.objective, frozenset(fit.features)] = fit
 
 
@@ -85,7 +84,7 @@ class CrossValidation:
             self.trainer.objective(sample, balanced=True, cost=self.cost)
             for sample in range(self.folds + 1)
         ]
-        return self.trainer.fit(objectives, COMPARABLE)
+        return self.trainer.fit(objectives)
 
     def selector_scores(self) -> dict[str, Scores]:
         """The :func:`selector_scores` on all folds together."""
@@ -106,7 +105,7 @@ class CrossValidation:
 
         With it come the features that the same elimination leaves on all folds together.
         """
-        *by_fold, whole = elimination_paths(self.trainer, self._full_fits, keep, COMPARABLE)
+        *by_fold, whole = elimination_paths(self.trainer, self._full_fits, keep)
         counts = self.trainer.confusions([fit for path in by_fold for fit in path])
         return {
             len(fit.features): (mean_measure(counts[i :: len(whole)], "f1"), sorted(fit.features))
@@ -135,24 +134,34 @@ class CrossValidation:
 
     def _confusions(self, parents: Sequence[Fit], sets: list[Collection[str]]) -> list[Confusion]:
         guesses = [parent.restricted(features) for parent in parents for features in sets]
-        return self.trainer.confusions(self.trainer.refine(guesses, COMPARABLE))
+        return self.trainer.confusions(self.trainer.refine(guesses))
 
 
-def top_k_confusions(
+def selector_orders(
     trainer: LogisticTrainer, objectives: Sequence[Objective]
-) -> list[dict[tuple[str, int], Confusion]]:
-    """For each objective, the held-out confusion of every selector's best k features, for all k.
+) -> list[tuple[Fit, dict[str, list[str]]]]:
+    """For each objective, its fit on all features and their order, best first, by each selector.
 
-    Selection, scaling and fitting use only the objective's own training rows. The selectors see
-    the classes as they are; the objective's class weights apply to the fits that are assessed.
+    The selectors see the classes as they are; the objective's class weights apply to the fit.
     """
     unweighted = [replace(objective, class_weights=(1.0, 1.0)) for objective in objectives]
-    full_fits = trainer.fit([*objectives, *unweighted], COMPARABLE)
-    paths = elimination_paths(trainer, full_fits[len(objectives) :], tolerance=COMPARABLE)
-    candidates = []
-    for full, path in zip(full_fits, paths, strict=False):
+    full_fits = trainer.fit([*objectives, *unweighted])
+    found = []
+    for full, path in zip(full_fits, elimination_paths(trainer, full_fits[len(objectives) :])):
         orders = {name: ranked(s) for name, s in univariate_scores(trainer, full.objective).items()}
-        orders["rfe"] = survival_order([fit.features for fit in path])
+        found.append((full, {"rfe": survival_order([fit.features for fit in path]), **orders}))
+    return found
+
+
+def top_k_confusions(
+    trainer: LogisticTrainer, ranked_fits: Sequence[tuple[Fit, dict[str, list[str]]]]
+) -> list[dict[tuple[str, int], Confusion]]:
+    """For each of :func:`selector_orders`, the held-out confusion of every selector's best k.
+
+    Selection, scaling and fitting use only the objective's own training rows.
+    """
+    candidates = []
+    for full, orders in ranked_fits:
         subsets = {
             (selector, k): frozenset(order[:k])
             for selector, order in orders.items()
@@ -161,6 +170,6 @@ def top_k_confusions(
         starts = {subset: full.restricted(subset) for subset in subsets.values()}
         candidates.append({name: starts[subset] for name, subset in subsets.items()})
     guesses = list(dict.fromkeys(fit for named in candidates for fit in named.values()))
-    assessed = trainer.confusions(trainer.refine(guesses, COMPARABLE))
+    assessed = trainer.confusions(trainer.refine(guesses))
     counts = dict(zip(guesses, assessed, strict=True))
     return [{name: counts[guess] for name, guess in named.items()} for named in candidates]

@@ -2,23 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 MAX_PASSES = 200
-
-
-class Tolerance(NamedTuple):
-    """The error that may be left in a fit: in standard errors, or in typical rows' log-odds."""
-
-    standard_errors: float
-    log_odds: float
-
-
-# For coefficients that are reported, and for fits that only serve to compare candidates.
-PRECISE = Tolerance(standard_errors=1e-8, log_odds=0.0)
-COMPARABLE = Tolerance(standard_errors=1e-8, log_odds=1e-3)
+# Every fit ends with a step shorter than this many standard errors, however it got there.
+LAST_STEP = 1e-6
 
 
 class Descent:
@@ -28,11 +16,10 @@ class Descent:
     is then in :attr:`trial`.
     """
 
-    def __init__(self, start: np.ndarray, curvature: np.ndarray | None, tolerance: Tolerance):
+    def __init__(self, start: np.ndarray, curvature: np.ndarray | None):
         self.trial = start
         self.curvature = curvature
         self.done = False
-        self._tolerance = tolerance
         self._point, self._loss, self._gradient = start, np.inf, None
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray | None) -> None:
@@ -48,9 +35,7 @@ class Descent:
         units = np.sqrt(np.diag(self.curvature))
         step = np.linalg.solve(self.curvature / np.outer(units, units), -gradient / units) / units
         self.trial = self._point + step
-        # An exact Newton step squares the error; an approximate one only shrinks it.
-        absolute, relative = (error ** (2 if hessian is None else 1) for error in self._tolerance)
-        self.done = -gradient @ step <= absolute + relative * loss
+        self.done = -gradient @ step <= LAST_STEP**2
 
     def _learn_curvature(self, step: np.ndarray, change: np.ndarray) -> None:
         if step @ change > 0:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +16,7 @@ from tallyfit.operators.joins import Lookup
 from tallyfit.operators.profile import group_summary, level_counts
 from tallyfit.operators.quantiles import quantiles
 from tallyfit.operators.ranking import row_numbers
-from tallyfit.session import collect_bounded, pin
-
-# Beyond this many indicators, use target encoding: dense models grow with their square.
-MAX_LEVELS = 2_000
+from tallyfit.session import collect_bounded, limit, pin
 
 
 def indicator_sql(name: str, level: str) -> str:
@@ -24,13 +24,46 @@ def indicator_sql(name: str, level: str) -> str:
     return f"int({quoted(name)} <=> {literal(level)})"
 
 
-def level_frequencies(df: DataFrame, names: Sequence[str]) -> dict[str, dict[str, int]]:
-    """How often each level of each column occurs, with levels in code-point order."""
-    frequencies: dict[str, dict[str, int]] = {name: {} for name in names}
-    counts = collect_bounded(level_counts(df, names), MAX_LEVELS, "levels to encode as indicators")
-    for name, level, n in sorted(counts):
-        frequencies[name][level] = n
-    return frequencies
+class Levels(NamedTuple):
+    """What is kept of a column's levels: how many, the first, the commonest, and the ``listed``.
+
+    Order and ties go by code point.
+    """
+
+    size: int = 0
+    first: str | None = None
+    mode: str | None = None
+    listed: Sequence[str] = ()
+
+
+def level_summary(indicators: Collection[str]) -> list[Column]:
+    """Aggregates from :func:`level_counts` to :class:`Levels` that list only these indicators."""
+    is_listed = F.concat_ws("_", "column_name", "level_name").isin(*indicators)
+    return [
+        F.count("*"),
+        F.min("level_name"),
+        F.expr("min_by(level_name, struct(-n, level_name))"),
+        F.sort_array(F.collect_list(F.when(is_listed, F.col("level_name")))),
+    ]
+
+
+def learn_levels(
+    df: DataFrame, names: Sequence[str], indicators: Collection[str] | None = None
+) -> dict[str, Levels]:
+    """The levels of these columns from one pass, listing those with the named indicators, or all.
+
+    Only listing all is limited, by ``spark.tallyfit.maxLevels``: it serves dense models, which
+    grow with the square of their features. Beyond that, use :func:`target_encoding`.
+    """
+    counts, found = level_counts(df, names), dict.fromkeys(names, Levels())
+    if indicators is not None:
+        summaries = counts.groupBy("column_name").agg(*level_summary(indicators)).collect()
+        return found | {name: Levels(*summary) for name, *summary in summaries}
+    rows = collect_bounded(counts, limit(df.sparkSession, "maxLevels"), "levels in a dense model")
+    for name, own in groupby(sorted(rows), itemgetter(0)):
+        sizes = {level: n for _, level, n in own}
+        found[name] = Levels(len(sizes), min(sizes), max(sizes, key=sizes.get), list(sizes))
+    return found
 
 
 @dataclass(frozen=True)
@@ -42,12 +75,17 @@ class OneHot:
     @classmethod
     def fit(cls, df: DataFrame, names: Sequence[str], drop_first: bool = False) -> OneHot:
         """Learn the levels of all columns in one pass."""
-        return cls.of(level_frequencies(df, names), drop_first)
+        return cls.of(learn_levels(df, names), drop_first)
 
     @classmethod
-    def of(cls, frequencies: dict[str, dict[str, int]], drop_first: bool = False) -> OneHot:
-        """Take the levels from :func:`level_frequencies`, optionally without each first one."""
-        return cls({name: list(levels)[drop_first:] for name, levels in frequencies.items()})
+    def of(cls, learned: dict[str, Levels], drop_first: bool = False) -> OneHot:
+        """Encode the listed levels, optionally without the first of each column."""
+        return cls(
+            {
+                name: [level for level in own.listed if not drop_first or level != own.first]
+                for name, own in learned.items()
+            }
+        )
 
     def features(self) -> dict[str, str]:
         """The indicators."""
@@ -57,13 +95,17 @@ class OneHot:
             for level in levels
         }
 
-    def active_names(self) -> Column:
-        """The sorted names of the indicators that a row sets: the sparse form of the encoding."""
-        names = (
-            F.when(column(name).isin(levels), F.concat(F.lit(f"{name}_"), column(name)))
-            for name, levels in self.levels.items()
-        )
-        return F.sort_array(F.array_compact(F.array(*names)))
+
+def active_indicators(dropped: Mapping[str, str | None]) -> Column:
+    """The sparse one-hot form: the sorted names that a row sets, given each column's dropped level.
+
+    It needs no list of levels, and so has no limit.
+    """
+    names = (
+        F.when(~column(name).eqNullSafe(level), F.concat(F.lit(f"{name}_"), column(name)))
+        for name, level in dropped.items()
+    )
+    return F.sort_array(F.array_compact(F.array(*names)))
 
 
 def target_encoding(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tallyfit.functions.columns import Features, as_features, quoted
 from tallyfit.operators.blocks import Blocks, cached_blocks, merge_keyed
-from tallyfit.operators.descent import MAX_PASSES, PRECISE, Descent, Tolerance
+from tallyfit.operators.descent import MAX_PASSES, Descent
 from tallyfit.operators.linear import LinearModel
 from tallyfit.operators.metrics import Confusion
 from tallyfit.operators.moments import Moments
@@ -28,7 +28,8 @@ from tallyfit.operators.scaling import UNSCALED, Scaler
 
 # A set of samples travels as the bits of a double.
 MAX_SAMPLES = 52
-# Fits with more Hessian entries than this between them start with gradients only.
+# Fits with more Hessian entries than this between them start with gradients only. That
+# changes the cost of a pass, but not where a fit ends.
 _HESSIAN_BUDGET = 60_000
 _GRADIENT_ONLY_PASSES = 12
 _CELLS_AT_ONCE = 2**17
@@ -175,14 +176,14 @@ class LogisticTrainer:
         scaler = scaler or Scaler.standard(self.moments(sample))
         return Objective(sample, scaler, (weights[0], weights[1] * cost))
 
-    def fit(self, objectives: Sequence[Objective], tolerance: Tolerance = PRECISE) -> list[Fit]:
+    def fit(self, objectives: Sequence[Objective]) -> list[Fit]:
         """Minimise each objective over all features."""
-        return self.refine([Fit.from_zero(goal, self.features) for goal in objectives], tolerance)
+        return self.refine([Fit.from_zero(goal, self.features) for goal in objectives])
 
-    def refine(self, guesses: Sequence[Fit], tolerance: Tolerance = PRECISE) -> list[Fit]:
+    def refine(self, guesses: Sequence[Fit]) -> list[Fit]:
         """Bring all guesses to their minimum in shared passes."""
         descents = {
-            guess: Descent(guess.weights, guess.curvature, tolerance)
+            guess: Descent(guess.weights, guess.curvature)
             for guess in guesses
             if not guess.converged
         }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import (
@@ -95,15 +95,6 @@ def level_counts(
     return with_column_name(counts, names)
 
 
-def top_levels(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
-    """The most frequent level of each column in :func:`level_counts`; the first name wins ties.
-
-    Spark applies a rank limit within each partition, so only the leaders are shuffled.
-    """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("n"), "level_name"))
-    return counts.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
-
 def ranked_levels(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
     """:func:`level_counts` with the mean target and each level's place by frequency and by name."""
     means = [F.avg(finite(target)).alias(f"mean_{target}")]
@@ -152,11 +143,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def crosstab(df: DataFrame, rows: str, columns: str, levels: Sequence[str | int]) -> DataFrame:
-    """Two-way counts, with one column for each of the given levels."""
-    table = df.groupBy(column(rows)).pivot(quoted(columns), list(levels)).count()
-    cells = (f"nvl({name}, 0) AS {name}" for name in map(quoted, table.columns[1:]))
-    return table.where(column(rows).isNotNull()).selectExpr(quoted(rows), *cells)
+def crosstab(df: DataFrame, rows: str, columns: str, levels: Sequence[str | float]) -> DataFrame:
+    """Two-way counts of all rows: a column per given level, then ``other`` and ``missing``."""
+    level = column(columns)
+    return df.groupBy(column(rows)).agg(
+        *(F.count_if(level == each).alias(str(each)) for each in levels),
+        F.count_if(~level.isin(*levels) & level.isNotNull()).alias("other"),
+        F.count_if(level.isNull()).alias("missing"),
+    )
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:

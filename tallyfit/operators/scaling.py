@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import (
     Features,
@@ -22,7 +23,8 @@ from tallyfit.functions.columns import (
     with_finite,
 )
 from tallyfit.operators.moments import Moments
-from tallyfit.operators.quantiles import QUARTILES, column_quantiles, quantiles
+from tallyfit.operators.quantiles import QUARTILES, column_quantiles, quantile_of_ecdf
+from tallyfit.operators.ranking import running_totals
 from tallyfit.operators.relational import derive_columns
 from tallyfit.session import concurrently
 
@@ -109,23 +111,49 @@ def fit_robust(df: DataFrame, names: Sequence[str]) -> Scaler:
     return Scaler.robust(column_quantiles(df, names, list(QUARTILES.values()))).only(names)
 
 
-def robust_by_fold(df: DataFrame, features: Features, fold_sql: str, folds: int) -> list[Scaler]:
-    """For each fold, the robust scaler of the other folds' rows, all from one scan."""
-    names = list(as_features(features))
-    counts = (
-        cells(df.selectExpr("*", f"{fold_sql} AS _fold"), features, keep=["_fold"])
-        .groupBy("_fold", "column_no", "value")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {folds - 1})) AS held_out")
-        .where("_fold != held_out")
-    )
-    cuts = quantiles(counts, "value", QUARTILES, ["held_out", "column_no"], times="count")
-    found: list[dict[str, list[float]]] = [{} for _ in range(folds)]
-    for fold, position, _, *quartiles in cuts.collect():
-        found[fold][names[position]] = quartiles
+def robust_by_fold(
+    df: DataFrame, features: Features, fold_sql: str, trains: Sequence[Moments]
+) -> list[Scaler]:
+    """For each i, the robust scaler of the rows outside fold i, whose moments are ``trains[i]``.
+
+    The quartiles of a feature with two values follow from its moments. The others are counted in
+    one scan, with a row per distinct value that holds its frequency outside every fold.
+    """
+    features, folds = as_features(features), range(len(trains))
+    found = [_two_valued_quartiles(train.select(list(features))) for train in trains]
+    names = [name for name in features if not all(name in known for known in found)]
+    if names:
+        folded = df.selectExpr("*", f"{fold_sql} AS _fold")
+        counts = (
+            cells(folded, {name: f"double({features[name]})" for name in names}, keep=["_fold"])
+            .groupBy("column_no", "value")
+            .agg(*(F.expr(f"count_if(_fold != {i}) AS n{i}") for i in folds))
+        )
+        totals = running_totals(counts, ["value"], [f"n{i}" for i in folds], ["column_no"])
+        each = ", ".join(f"struct(n{i}_up_to AS n_up_to, n{i}_total AS n_total)" for i in folds)
+        cuts = (
+            totals.selectExpr("column_no", "value", f"posexplode(array({each})) AS (fold, own)")
+            .select("*", "own.*")
+            .where("n_total > 0")
+            .groupBy("fold", "column_no")
+            .agg(*(quantile_of_ecdf("value", p) for p in QUARTILES.values()))
+        )
+        for fold, position, *quartiles in cuts.collect():
+            found[fold][names[position]] = quartiles
     return [Scaler.robust(quartiles) for quartiles in found]
 
 
+def _two_valued_quartiles(rows: Moments) -> dict[str, Sequence[float]]:
+    """The quartiles of the columns that hold only their extremes, as their variance shows."""
+    found, positions = {}, np.array(list(QUARTILES.values())) * (rows.n - 1)
+    columns = zip(rows.names, rows.low, rows.mean, rows.high, rows.deviation**2, strict=True)
+    for name, low, mean, high, variance in columns:
+        if rows.n and np.isclose(variance, (high - mean) * (mean - low), rtol=1e-12, atol=0):
+            at_low = round(rows.n * (high - mean) / (high - low)) if high > low else 0
+            found[name] = low + (high - low) * np.clip(positions - at_low + 1, 0, 1)
+    return found
+
+
 def fit_scalers(df: DataFrame, names: Sequence[str]) -> dict[str, Scaler]:
     """All of :data:`SCALERS`, each column assessed by its own finite values."""
     summaries = with_finite(df, names).selectExpr(

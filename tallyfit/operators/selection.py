@@ -8,11 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import Features
+from tallyfit.functions.columns import Features, column
 from tallyfit.operators.diagnostics import goodness_of_fit
 from tallyfit.operators.linear import LinearModel, errors, least_squares
 from tallyfit.operators.moments import Moments, merged, moments_by
+from tallyfit.operators.profile import level_counts
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import RELATIVE_TOLERANCE, dense_ranks, ranked, weakest
 from tallyfit.operators.splits import Split
@@ -96,6 +98,21 @@ def chi2_scores(
     return dict(zip(features, scores.tolist(), strict=True))
 
 
+def level_chi2_scores(
+    df: DataFrame, names: Sequence[str], label: str, class_sizes: Mapping[int, int]
+) -> DataFrame:
+    """The :func:`chi2_scores` of the indicators of all levels, as rows ``(feature, chi2)``."""
+    total = sum(class_sizes.values())
+    shares = {value: size / total for value, size in class_sizes.items() if size}
+    terms = (
+        (F.count_if(column(label) == value) - share * F.count("*")) ** 2 / (share * F.count("*"))
+        for value, share in shares.items()
+    )
+    chi2 = F.when(F.count("*") < total, sum(terms, F.lit(0.0))).otherwise(0.0).alias("chi2")
+    feature = F.concat_ws("_", "column_name", "level_name").alias("feature")
+    return level_counts(df, names, [label], [chi2]).select(feature, "chi2")
+
+
 def elimination_path(
     rows: Moments, features: Sequence[str], label: str, scaler: Scaler | None = None
 ) -> list[LinearModel]:

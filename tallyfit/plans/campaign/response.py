@@ -13,10 +13,11 @@ from tallyfit.operators.encoding import OneHot
 from tallyfit.operators.logistic import Objective, Samples, logistic_trainer
 from tallyfit.operators.metrics import roc_curves
 from tallyfit.operators.moments import Moments, merged, moments_by
+from tallyfit.operators.ranking import dense_rank, row_numbers
 from tallyfit.operators.relational import append_rows
 from tallyfit.operators.scaling import Scaler
-from tallyfit.operators.scores import ranked
-from tallyfit.operators.selection import chi2_scores
+from tallyfit.operators.scores import RELATIVE_TOLERANCE, ranked
+from tallyfit.operators.selection import chi2_scores, level_chi2_scores
 from tallyfit.operators.smote import as_vectors, smote, vector_features
 from tallyfit.operators.splits import holdout
 from tallyfit.plans import job
@@ -91,18 +92,22 @@ def campaign_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def campaign_chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every number and level against the response by chi-square and mark the best."""
+    """Score every number and level against the response by chi-square and mark the best.
+
+    Levels are scored as the rows of a table, so there can be any number of them.
+    """
     calls = _calls(spark, data_dir, [*NUMBERS, *CATEGORIES])
-    features = as_features(NUMBERS) | OneHot.fit(calls, CATEGORIES).features()
-    classes = moments_by(calls, features, LABEL)
-    scores = _chi2([classes[0], classes[1]], list(features))
-    return small_table(
-        spark,
-        [
-            (name, scores[name], place, place <= SELECTED, scores[name] >= SIGNIFICANT_CHI2)
-            for place, name in enumerate(ranked(scores), 1)
-        ],
-        "feature string, chi2 double, place int, selected boolean, significant boolean",
+    classes = moments_by(calls, NUMBERS, LABEL)
+    numbers = _chi2([classes[0], classes[1]], NUMBERS).items()
+    levels = level_chi2_scores(calls, CATEGORIES, LABEL, {c: classes[c].n for c in (0, 1)})
+    scores = pin(small_table(spark, numbers, "feature string, chi2 double").union(levels))
+    tiers = dense_rank(scores, "chi2", "feature", relative=RELATIVE_TOLERANCE)
+    return row_numbers(tiers, ["rank", "feature"]).selectExpr(
+        "feature",
+        "chi2",
+        "int(place) AS place",
+        f"place <= {SELECTED} AS selected",
+        f"chi2 >= {SIGNIFICANT_CHI2}D AS significant",
     )
 
 

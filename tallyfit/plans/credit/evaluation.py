@@ -75,7 +75,7 @@ def credit_cross_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cross-validate the credit model on ten folds, scaling and oversampling inside each."""
-    prepared, split = prepared_from_train_side(spark, data_dir)
+    prepared, split = prepared_from_train_side(spark, data_dir, MODEL_FEATURES)
     features = prepared.features(MODEL_FEATURES)
     by_fold = cross_validate_with_smote(
         split.train(prepared.rows), KEY, features, LABEL, split.part_sql, FOLDS, BAD_LOAN_COST
@@ -94,7 +94,7 @@ def credit_cross_validate(
 @job
 def credit_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the credit model's features for collinearity with variance inflation factors."""
-    prepared = prepared_from_all(spark, data_dir)
+    prepared = prepared_from_all(spark, data_dir, MODEL_FEATURES)
     factors = variance_inflation(moments(prepared.rows, prepared.features(MODEL_FEATURES)))
     order = ranked(factors, descending=False)
     return small_table(

@@ -63,11 +63,15 @@ def credit_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def credit_standing_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count applications by savings status, with a column for each usual checking status."""
+    """Count all applications by savings status and checking status.
+
+    Each usual checking status has a column; the rest count as ``other`` or ``missing``.
+    """
     applications = CREDIT_APPLICATIONS.read(spark, data_dir, ["savings_status", "checking_status"])
     levels = list(STANDING_SCORES["checking_status"])
     table = crosstab(applications, "savings_status", "checking_status", levels)
-    return table.toDF("savings_status", "no_account", "overdrawn", "under_200", "from_200")
+    names = ("no_account", "overdrawn", "under_200", "from_200")
+    return table.withColumnsRenamed(dict(zip(levels, names, strict=True)))
 
 
 @job

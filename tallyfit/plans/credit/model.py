@@ -93,6 +93,15 @@ class CreditModel:
         run.write_json("classifier", self.classifier.to_dict())
         self.preparation.save(run)
 
+    @classmethod
+    def train(cls, training: Prepared, run: OpenRun) -> None:
+        """:meth:`fit` and :meth:`save`, with the donors indexed while the classifier is fitted."""
+        concurrently(
+            run.spark,
+            lambda: run.write_json("classifier", cls.fit(training).classifier.to_dict()),
+            lambda: training.preparation.save(run),
+        )
+
     @classmethod
     def load(cls, run: Run) -> CreditModel:
         """The inverse of :meth:`save`."""
@@ -104,7 +113,7 @@ def saved_credit_model(spark: SparkSession, data_dir: str, model_dir: str | None
     if model_dir:
         return CreditModel.load(latest(spark, model_dir))
     with publish(spark) as run:
-        CreditModel.fit(prepared_from_all(spark, data_dir)).save(run)
+        CreditModel.train(prepared_from_all(spark, data_dir, MODEL_FEATURES), run)
     return CreditModel.load(run)
 
 
@@ -113,10 +122,11 @@ def credit_model_train(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train the credit model on all labelled applications and save it; returns its terms."""
-    prepared = prepared_from_all(spark, data_dir)
+    prepared = prepared_from_all(spark, data_dir, MODEL_FEATURES)
+    columns = as_features([KEY, LABEL]) | prepared.features(MODEL_FEATURES)
     with publish(spark, model_dir) as run:
-        run.export("features", prepared.rows, as_features([KEY, LABEL]) | prepared.features())
-        CreditModel.fit(prepared).save(run)
+        run.export("features", prepared.rows, columns)
+        CreditModel.train(prepared, run)
     return CreditModel.load(run).classifier.terms(spark)
 
 
@@ -143,9 +153,9 @@ def credit_holdout_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the credit model on the train side alone, score both sides and report the test."""
-    prepared, split = prepared_from_train_side(spark, data_dir)
+    prepared, split = prepared_from_train_side(spark, data_dir, MODEL_FEATURES)
     with publish(spark, output_dir) as run:
-        export_sides(run, prepared.rows, split, prepared.features(), LABEL)
+        export_sides(run, prepared.rows, split, prepared.features(MODEL_FEATURES), LABEL)
         model = CreditModel.fit(prepared._replace(rows=split.train(prepared.rows)))
         scored = model.classify(prepared.rows)
         run.report("test", confusion(split.test(scored), LABEL, "probability", CUTOFF).summary())

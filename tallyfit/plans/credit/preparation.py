@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import as_features, with_finite
 from tallyfit.functions.numeric import bin_label, recode
-from tallyfit.operators.encoding import OneHot, level_frequencies
+from tallyfit.operators.encoding import Levels, OneHot, active_indicators, learn_levels
 from tallyfit.operators.imputation import Imputer, KnnImputer
+from tallyfit.operators.profile import level_counts
 from tallyfit.operators.splits import Split, holdout
 from tallyfit.plans import job
-from tallyfit.session import concurrently, pin, spread
-from tallyfit.sources.outputs import OpenRun, Run, publish
-from tallyfit.sources.tables import (
-    APPLICANT_CATEGORIES,
-    APPLICANT_NUMBERS,
-    CREDIT_APPLICATIONS,
-    schema_of,
-)
+from tallyfit.session import concurrently, limit, pin, spread
+from tallyfit.sources.outputs import OpenRun, Run, logger, publish
+from tallyfit.sources.tables import APPLICANT_CATEGORIES, APPLICANT_NUMBERS, CREDIT_APPLICATIONS
 
 KEY = "application_id"
 LABEL = "risk_class"
@@ -42,7 +38,9 @@ AGE_LABELS = ("18-25", "25-35", "35-50", "50-65", "65+")
 
 NUMBERS = (*APPLICANT_NUMBERS, "employment")
 NUMERIC_FEATURES = tuple(name for name in NUMBERS if name != "age")
-_DONOR_COLUMNS = {KEY: "bigint", **dict.fromkeys(NUMBERS, "double")}
+
+# The features that a job will ask for, or None for all. Only the latter limits the levels.
+Needed = Sequence[str] | None
 
 
 def coded(applicants: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def split_applications(applications: DataFrame) -> Split:
 
 def number_imputer(donors: DataFrame, k: int = NEIGHBOURS) -> KnnImputer:
     """Fills the numbers of an applicant from the most similar of these coded applications."""
-    return KnnImputer(donors.select(*_DONOR_COLUMNS), KEY, NUMBERS, k, fallback=0.0)
+    return KnnImputer(donors.select(KEY, *NUMBERS), KEY, NUMBERS, k, fallback=0.0)
 
 
 def with_age_bin(applicants: DataFrame) -> DataFrame:
@@ -80,27 +78,30 @@ def with_age_bin(applicants: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """How often each level of each category occurs in the training rows, in code-point order."""
+    """The levels of each category among the training rows, as far as a model needs them."""
 
-    frequencies: dict[str, dict[str, int]]
+    levels: dict[str, Levels]
 
     @property
     def modes(self) -> dict[str, str | None]:
         """The most frequent level of each category; the first wins ties."""
-        return {
-            name: max(levels, key=levels.get, default=None)
-            for name, levels in self.frequencies.items()
-        }
+        return {name: own.mode for name, own in self.levels.items()}
+
+    @property
+    def dropped(self) -> dict[str, str | None]:
+        """The first level of each category and the first age bin, which have no indicator."""
+        return {name: own.first for name, own in self.levels.items()} | {"age_bin": AGE_LABELS[0]}
 
     @property
-    def one_hot(self) -> OneHot:
-        """Indicators for all levels and age bins but the first of each."""
-        learned = OneHot.of(self.frequencies, drop_first=True)
-        return OneHot(learned.levels | {"age_bin": list(AGE_LABELS[1:])})
+    def n_features(self) -> int:
+        """How many features there are with all levels."""
+        indicators = sum(max(own.size - 1, 0) for own in self.levels.values())
+        return len(NUMERIC_FEATURES) + indicators + len(AGE_LABELS) - 1
 
     def features(self, names: Sequence[str] = ()) -> dict[str, str]:
-        """All features, or the named ones; an indicator that this vocabulary lacks is 0."""
-        known = as_features(NUMERIC_FEATURES) | self.one_hot.features()
+        """All listed features, or the named ones; an indicator that this vocabulary lacks is 0."""
+        levels = OneHot.of(self.levels, drop_first=True).levels | {"age_bin": AGE_LABELS[1:]}
+        known = as_features(NUMERIC_FEATURES) | OneHot(levels).features()
         return {name: known.get(name, "0") for name in names or known}
 
 
@@ -121,15 +122,15 @@ class CreditPreparation:
 
     def save(self, run: OpenRun) -> None:
         """Keep the state for scoring."""
-        run.write_json("levels", self.vocabulary.frequencies)
-        run.write_json("fill_values", self.vocabulary.modes)
-        run.write_table("donors", self.numbers.donors)
+        levels = self.vocabulary.levels
+        run.write_json("levels", {name: own._asdict() for name, own in levels.items()})
+        self.numbers.save(run)
 
     @classmethod
     def load(cls, run: Run) -> CreditPreparation:
         """The inverse of :meth:`save`."""
-        donors = run.read_table("donors", schema_of(_DONOR_COLUMNS))
-        return cls(Vocabulary(run.read_json("levels")), number_imputer(donors))
+        levels = {name: Levels(**own) for name, own in run.read_json("levels").items()}
+        return cls(Vocabulary(levels), KnnImputer.load(run))
 
 
 class Prepared(NamedTuple):
@@ -139,15 +140,15 @@ class Prepared(NamedTuple):
     preparation: CreditPreparation
 
     @classmethod
-    def of(cls, applications: DataFrame, training: DataFrame) -> Prepared:
+    def of(cls, applications: DataFrame, training: DataFrame, needed: Needed = None) -> Prepared:
         """Prepare coded applications with state learned from the ``training`` rows among them."""
         numbers = number_imputer(training)
-        filled, frequencies = concurrently(
+        filled, levels = concurrently(
             applications.sparkSession,
             lambda: numbers.apply(applications, KEY),
-            lambda: level_frequencies(training, APPLICANT_CATEGORIES),
+            lambda: learn_levels(training, APPLICANT_CATEGORIES, needed),
         )
-        preparation = CreditPreparation(Vocabulary(frequencies), numbers)
+        preparation = CreditPreparation(Vocabulary(levels), numbers)
         return cls(pin(preparation.fill_categories(filled)), preparation)
 
     def features(self, names: Sequence[str] = ()) -> dict[str, str]:
@@ -155,43 +156,51 @@ class Prepared(NamedTuple):
         return self.preparation.vocabulary.features(names)
 
 
-def prepared_from_all(spark: SparkSession, data_dir: str) -> Prepared:
+def prepared_from_all(spark: SparkSession, data_dir: str, needed: Needed = None) -> Prepared:
     """All labelled applications, prepared with state learned from all of them."""
     applications = coded_applications(spark, data_dir)
-    return Prepared.of(applications, applications)
+    return Prepared.of(applications, applications, needed)
 
 
-def prepared_from_train_side(spark: SparkSession, data_dir: str) -> tuple[Prepared, Split]:
+def prepared_from_train_side(
+    spark: SparkSession, data_dir: str, needed: Needed = None
+) -> tuple[Prepared, Split]:
     """All labelled applications, prepared with state from the train side only, and the split."""
     applications = coded_applications(spark, data_dir)
     split = split_applications(applications)
-    return Prepared.of(applications, split.train(applications)), split
+    return Prepared.of(applications, split.train(applications), needed), split
 
 
 @job
 def credit_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Code employment, fill categories by mode and numbers by neighbours, and bin age."""
-    rows, preparation = prepared_from_all(spark, data_dir)
+    rows, preparation = prepared_from_all(spark, data_dir, needed=())
     with publish(spark, output_dir) as run:
-        preparation.save(run)
+        run.write_json("fill_values", preparation.vocabulary.modes)
+        run.write_table("donors", preparation.numbers.donors)
     return rows.selectExpr(KEY, LABEL, *NUMBERS, "age_bin", *APPLICANT_CATEGORIES)
 
 
 @job
 def credit_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One-hot encode the prepared applications: sparse in the result, in full as CSV."""
-    prepared = prepared_from_all(spark, data_dir)
-    features, one_hot = prepared.features(), prepared.preparation.vocabulary.one_hot
+    """One-hot encode the prepared applications: sparse in the result, in full as CSV.
+
+    With more levels than ``spark.tallyfit.maxLevels``, the CSV is sparse as well.
+    """
+    rows, preparation = prepared_from_all(spark, data_dir, needed=())
+    vocabulary = preparation.vocabulary
+    encoded = rows.withColumn("indicators", active_indicators(vocabulary.dropped))
+    if sum(own.size for own in vocabulary.levels.values()) <= limit(spark, "maxLevels"):
+        columns = Vocabulary(learn_levels(rows, APPLICANT_CATEGORIES)).features()
+    else:
+        logger.warning("%d features are too many for a column each", vocabulary.n_features)
+        columns = as_features(NUMERIC_FEATURES) | {"indicators": "to_json(indicators)"}
     with publish(spark, output_dir) as run:
-        run.export("features", prepared.rows, as_features([KEY, LABEL]) | features)
-        run.write_json("vocabulary", one_hot.levels)
-    return prepared.rows.select(
-        KEY,
-        LABEL,
-        *NUMERIC_FEATURES,
-        one_hot.active_names().alias("indicators"),
-        F.lit(len(features)).alias("n_features"),
-    )
+        run.export("features", encoded, as_features([KEY, LABEL]) | columns)
+        run.write_table("vocabulary", level_counts(rows, APPLICANT_CATEGORIES))
+        run.write_json("dropped_levels", vocabulary.dropped)
+    n_features = F.lit(vocabulary.n_features).alias("n_features")
+    return encoded.select(KEY, LABEL, *NUMERIC_FEATURES, "indicators", n_features)
 
 
 @job

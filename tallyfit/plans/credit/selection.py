@@ -8,15 +8,9 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators.classifier_search import (
-    CrossValidation,
-    Scores,
-    selector_scores,
-    top_k_confusions,
-)
+from tallyfit.operators.classifier_search import CrossValidation, Scores, selector_scores
 from tallyfit.operators.logistic import Samples, logistic_trainer
 from tallyfit.operators.metrics import Confusion, mean_measure
-from tallyfit.operators.scaling import Scaler, robust_by_fold
 from tallyfit.operators.scores import highest, ranked
 from tallyfit.operators.selection import count_votes, fuse_ranks
 from tallyfit.plans import job
@@ -27,7 +21,7 @@ from tallyfit.plans.credit.preparation import (
     prepared_from_all,
     prepared_from_train_side,
 )
-from tallyfit.session import concurrently, small_table
+from tallyfit.session import small_table
 from tallyfit.sources.outputs import publish
 
 PICKS_PER_SELECTOR = 25
@@ -39,7 +33,7 @@ FORWARD_LIMIT = 25
 FORWARD_MIN_GAIN = 0.001
 
 _MEASURES = ("f1", "precision_score", "recall_score", "accuracy")
-_MEASURE_COLUMNS = ", ".join(f"{name} double" for name in _MEASURES)
+MEASURE_COLUMNS = ", ".join(f"{name} double" for name in _MEASURES)
 
 
 def _scores_on_all_rows(spark: SparkSession, data_dir: str) -> dict[str, Scores]:
@@ -59,7 +53,8 @@ def _cross_validation(
         yield CrossValidation(trainer, folds, cost)
 
 
-def _means(by_fold: Sequence[Confusion]) -> dict[str, float]:
+def mean_measures(by_fold: Sequence[Confusion]) -> dict[str, float]:
+    """F1, precision, recall and accuracy, each as a mean over the folds."""
     return {name: mean_measure(by_fold, name) for name in _MEASURES}
 
 
@@ -137,7 +132,7 @@ def credit_best_prefix(
         order = list(fuse_ranks(validation.selector_scores().values()))
         sizes = [k for k in PREFIX_SIZES if k <= len(order)]
         assessed = validation.assess(order[:k] for k in sizes)
-        means = dict(zip(sizes, map(_means, assessed), strict=True))
+        means = dict(zip(sizes, map(mean_measures, assessed), strict=True))
         chosen = highest({k: mean["f1"] for k, mean in means.items()})
         [test] = validation.test([order[:chosen]])
     with publish(spark, output_dir) as run:
@@ -145,7 +140,7 @@ def credit_best_prefix(
     return small_table(
         spark,
         [(k, order[:k], *mean.values(), k == chosen) for k, mean in means.items()],
-        f"k int, features array<string>, {_MEASURE_COLUMNS}, chosen boolean",
+        f"k int, features array<string>, {MEASURE_COLUMNS}, chosen boolean",
     )
 
 
@@ -194,41 +189,3 @@ def credit_selector_duel(spark: SparkSession, data_dir: str) -> DataFrame:
         "selector string, features array<string>, cv_macro_f1 double, is_winner boolean,"
         " n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint, test_macro_f1 double",
     )
-
-
-@job
-def credit_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate every combination of scaler, selector and number of features."""
-    prepared, split = prepared_from_train_side(spark, data_dir)
-    train, features = split.train(prepared.rows).select("*", split.fold), prepared.features()
-    samples = Samples.cross_validation("fold", FOLDS)
-    with logistic_trainer(train, features, LABEL, samples) as trainer:
-        by_fold, robust = concurrently(
-            spark,
-            lambda: [trainer.moments(fold) for fold in range(FOLDS)],
-            lambda: robust_by_fold(train, features, "fold", FOLDS),
-        )
-        scalers = {
-            "minmax": map(Scaler.minmax, by_fold),
-            "standard": map(Scaler.standard, by_fold),
-            "robust": robust,
-        }
-        scaler_of = {
-            trainer.objective(fold, balanced=True, scaler=scaler): name
-            for name, some in scalers.items()
-            for fold, scaler in enumerate(some)
-        }
-        assessed = top_k_confusions(trainer, list(scaler_of))
-    folds_of: dict[tuple[str, str], dict[int, list[Confusion]]] = {}
-    for scaler, candidates in zip(scaler_of.values(), assessed, strict=True):
-        for (selector, k), counts in candidates.items():
-            folds_of.setdefault((scaler, selector), {}).setdefault(k, []).append(counts)
-    rows = []
-    for combination, by_size in folds_of.items():
-        best = highest({k: mean_measure(counts, "f1") for k, counts in by_size.items()})
-        rows += [
-            (*combination, k, *_means(counts).values(), k == best)
-            for k, counts in sorted(by_size.items())
-        ]
-    schema = f"scaler string, selector string, k int, {_MEASURE_COLUMNS}, is_best boolean"
-    return small_table(spark, rows, schema)

@@ -7,8 +7,9 @@ run, a row is copied only where runs fill it differently, and all fits share the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import array_sql, element_sql
 from tallyfit.operators.blocks import aggregate_batches, to_matrix
-from tallyfit.operators.descent import COMPARABLE
-from tallyfit.operators.encoding import MAX_LEVELS
+from tallyfit.operators.encoding import Levels, level_summary
 from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.joins import Lookup, shuffle_join
-from tallyfit.operators.logistic import Fit, Samples, logistic_trainer
+from tallyfit.operators.logistic import MAX_SAMPLES, Fit, Samples, logistic_trainer
 from tallyfit.operators.metrics import Confusion, mean_and_deviation
 from tallyfit.operators.profile import level_counts
 from tallyfit.operators.relational import derive_columns
@@ -39,7 +39,7 @@ from tallyfit.plans.credit.preparation import (
     number_imputer,
     with_age_bin,
 )
-from tallyfit.session import collect_bounded, concurrently, pin, small_table
+from tallyfit.session import concurrently, pin, small_table
 from tallyfit.sources.outputs import publish
 from tallyfit.sources.tables import APPLICANT_CATEGORIES
 
@@ -95,16 +95,21 @@ FEATURE_SETS = (
 )
 
 
-def _vocabularies(rows: DataFrame, runs: int) -> list[Vocabulary]:
+def _vocabularies(rows: DataFrame, runs: int, needed: Collection[str]) -> list[Vocabulary]:
     """The levels among the train rows of each run."""
-    held_out = ", ".join(f"sum(getbit(held_out, {run}))" for run in range(runs))
-    counts = level_counts(rows, APPLICANT_CATEGORIES, ["held_out"], [F.expr(f"array({held_out})")])
-    found = [Vocabulary({name: {} for name in APPLICANT_CATEGORIES}) for _ in range(runs)]
-    for name, level, n, per_run in sorted(collect_bounded(counts, MAX_LEVELS, "levels")):
-        for vocabulary, n_held_out in zip(found, per_run, strict=True):
-            if n > n_held_out:
-                vocabulary.frequencies[name][level] = n - n_held_out
-    return found
+    in_train = ", ".join(f"count_if(getbit(held_out, {run}) = 0)" for run in range(runs))
+    per_run = F.expr(f"array({in_train}) AS per_run")
+    summaries = (
+        level_counts(rows, APPLICANT_CATEGORIES, ["held_out"], [per_run])
+        .selectExpr("column_name", "level_name", "posexplode(per_run) AS (run, n)")
+        .where("n > 0")
+        .groupBy("run", "column_name")
+        .agg(*level_summary(needed))
+    )
+    found = [dict.fromkeys(APPLICANT_CATEGORIES, Levels()) for _ in range(runs)]
+    for run, name, *summary in summaries.collect():
+        found[run][name] = Levels(*summary)
+    return list(map(Vocabulary, found))
 
 
 def _column_means(rows: DataFrame, runs: int) -> np.ndarray:
@@ -149,12 +154,15 @@ def _neighbour_means(rows: DataFrame, runs: int, width: int) -> DataFrame:
 
 
 def prepare_for_runs(
-    applications: DataFrame, splits: Sequence[Split], width: int = 4 * NEIGHBOURS
+    applications: DataFrame,
+    splits: Sequence[Split],
+    needed: Collection[str],
+    width: int = 4 * NEIGHBOURS,
 ) -> tuple[DataFrame, list[Vocabulary]]:
     """Every way in which some run prepares an application, and the vocabulary of each run.
 
     The bits of ``fitted`` and ``assessed`` say in which runs a row, prepared this way, is on the
-    train side and on the test side.
+    train side and on the test side. The vocabularies list the ``needed`` features.
     """
     spark, runs = applications.sparkSession, len(splits)
     tested = held_out_rows(applications.select(KEY, LABEL), splits)
@@ -162,7 +170,7 @@ def prepare_for_runs(
     rows = pin(shuffle_join(applications, bits, [KEY], "left").fillna({"held_out": 0}))
     vocabularies, means, near = concurrently(
         spark,
-        lambda: _vocabularies(rows, runs),
+        lambda: _vocabularies(rows, runs, needed),
         lambda: _column_means(rows, runs),
         lambda: _neighbour_means(rows, runs, width),
     )
@@ -194,9 +202,16 @@ def assess_feature_sets(
     applications: DataFrame, splits: Sequence[Split], feature_sets: Sequence[Sequence[str]]
 ) -> list[list[Confusion]]:
     """For each split, the test confusion of each set under balanced, cost-weighted classes."""
-    rows, vocabularies = prepare_for_runs(applications, splits)
-    known = [vocabulary.features() for vocabulary in vocabularies]
+    groups = batched(splits, MAX_SAMPLES)
+    return [row for some in groups for row in _assess_together(applications, some, feature_sets)]
+
+
+def _assess_together(
+    applications: DataFrame, splits: Sequence[Split], feature_sets: Sequence[Sequence[str]]
+) -> list[list[Confusion]]:
     wanted = {name for names in feature_sets for name in names}
+    rows, vocabularies = prepare_for_runs(applications, splits, wanted)
+    known = [vocabulary.features() for vocabulary in vocabularies]
     features = {name: sql for of_run in known for name, sql in of_run.items() if name in wanted}
     samples = Samples(len(splits), "fitted", "assessed")
     with logistic_trainer(rows, features, LABEL, samples) as trainer:
@@ -208,13 +223,13 @@ def assess_feature_sets(
                 for names in feature_sets
             ]
         # The runs share most of their rows, so the first one's fits are good starts for all.
-        firsts = trainer.refine(guesses[: len(feature_sets)], COMPARABLE)
+        firsts = trainer.refine(guesses[: len(feature_sets)])
         starts = {fit.features: fit for fit in firsts}
         guesses = [
             replace(starts.get(guess.features, guess), objective=guess.objective, converged=False)
             for guess in guesses
         ]
-        assessed = trainer.confusions(trainer.refine(guesses, COMPARABLE), CUTOFF)
+        assessed = trainer.confusions(trainer.refine(guesses), CUTOFF)
     return [assessed[i : i + len(feature_sets)] for i in range(0, len(assessed), len(feature_sets))]
 
 

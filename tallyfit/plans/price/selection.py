@@ -128,15 +128,12 @@ def price_rfe_cv(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def price_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate every combination of scaler, selector and number of price features."""
     features, split = features_of_train_side(tidy_listings(spark, data_dir))
-    (folds, _), robust = concurrently(
-        spark,
-        lambda: fold_moments(features, _WITH_PRICE, split),
-        lambda: robust_by_fold(split.train(features), FEATURES, split.part_sql, FOLDS),
-    )
+    folds, _ = fold_moments(features, _WITH_PRICE, split)
+    trains = [fold.train.select(FEATURES) for fold in folds]
     scalers = {
-        "minmax": [Scaler.minmax(fold.train.select(FEATURES)) for fold in folds],
-        "standard": [Scaler.standard(fold.train.select(FEATURES)) for fold in folds],
-        "robust": robust,
+        "minmax": map(Scaler.minmax, trains),
+        "standard": map(Scaler.standard, trains),
+        "robust": robust_by_fold(split.train(features), FEATURES, split.part_sql, trains),
     }
     rows = []
     for name, by_fold in scalers.items():

@@ -6,8 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyfit.operators.scaling import SCALERS
 from tallyfit.operators.splits import repeated_holdouts
-from tallyfit.plans.credit import evaluation, exploration, model, preparation, selection, stability
+from tallyfit.plans.credit import (
+    champion,
+    evaluation,
+    exploration,
+    model,
+    preparation,
+    selection,
+    stability,
+)
+from tallyfit.plans.credit.uploads import credit_request_ingest
 from tallyfit.sources.outputs import latest
 from tallyfit.sources.tables import APPLICANT_CATEGORIES, APPLICANT_NUMBERS
 from tallyfit.streaming.credit import UploadTables, credit_stream_score
@@ -16,8 +26,6 @@ from tests.brute_force import assert_close
 
 NUMBERS, CATEGORIES = list(APPLICANT_NUMBERS), list(APPLICANT_CATEGORIES)
 TWELVE = list(model.MODEL_FEATURES)
-# Searches stop a little short of the exact fit, which may move a row that lies on the cut-off.
-SEARCH_TOLERANCE = 0.01
 
 
 def features_from(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -157,13 +165,19 @@ def test_test_rows_and_storage_layout_affect_no_train_row(spark, run, loans, tmp
     bf.assert_same_rows(again, run(model.credit_holdout_score).query("side == 'train'"))
 
 
-def test_cross_validation(run, loans, cv_score):
+def test_cross_validation(run, loans, x_split, cv_score):
     got = run(evaluation.credit_cross_validate).sort_values("fold")
     sizes = pd.crosstab(loans.fold, loans.risk_class)
     assert list(got.tp + got.fn) == list(sizes[1]) and list(got.fp + got.tn) == list(sizes[0])
     allowed = 0.02 + 1 / math.sqrt(loans.fold.count())
     assert abs(got.f1.mean() - cv_score(TWELVE, cost=3)) <= allowed
-    assert got.auc.mean() > 0.6
+    x, y = x_split.reindex(columns=TWELVE, fill_value=0), loans.risk_class
+    areas = []
+    for held in (loans.fold == fold for fold in range(10)):
+        chances = balanced_chances(x, y, loans.fold.notna() & ~held, cost=3)
+        bad, good = (chances[held & (y == value)].to_numpy() for value in (1, 0))
+        areas.append((np.sign(bad[:, None] - good).mean() + 1) / 2)
+    assert abs(got.auc.mean() - np.mean(areas)) < 0.02 and (got.auc - areas).abs().max() < 0.1
 
 
 def test_variance_inflation(run, x_all):
@@ -197,30 +211,37 @@ def test_tournament(run, loans, x_split, cv_score):
         assert list(got.features[selector]) == sorted(order[:25])
     assert set(got.features["union_20"]) == {name for o in orders.values() for name in o[:20]}
     assert got.f1.round(9).is_monotonic_decreasing
-    assert_close(got.f1, [cv_score(names, cost=3) for names in got.features], SEARCH_TOLERANCE)
+    assert_close(got.f1, [cv_score(names, cost=3) for names in got.features])
 
 
 def test_best_prefix(run, cv_score):
     got = run(selection.credit_best_prefix).sort_values("k")
     assert list(got.k) == list(range(5, 31)) == [len(names) for names in got.features]
     assert list(got.index[got.chosen]) == [got.f1.round(9).idxmax()]
-    assert_close(got.f1[::5], [cv_score(names) for names in got.features[::5]], SEARCH_TOLERANCE)
+    assert_close(got.f1[::5], [cv_score(names) for names in got.features[::5]])
 
 
 def test_forward_selection_elimination_and_their_duel(run, loans, x_split, cv_score):
     forward = run(selection.credit_forward_selection).sort_values("round_no")
     added = list(forward.feature)
     wanted = [cv_score(added[:k], bf.macro_f1, folds=5) for k in forward.round_no]
-    assert_close(forward.macro_f1, wanted, SEARCH_TOLERANCE)
+    assert_close(forward.macro_f1, wanted)
     assert (forward.gain > 0.001).all()
     unused = x_split.drop(columns=added)
     others = [cv_score([*added, name], bf.macro_f1, folds=5) for name in unused]
-    assert max(others) <= wanted[-1] + SEARCH_TOLERANCE
+    assert max(others) <= wanted[-1] + selection.FORWARD_MIN_GAIN
 
     by_size = run(selection.credit_rfe_cv).sort_values("k")
     y, train = loans.risk_class, loans.side == "train"
     order = selector_orders(x_split[train], y[train], weight=bf.balancing_weights(y[train]))["rfe"]
     assert [list(names) for names in by_size.features] == [sorted(order[:k]) for k in by_size.k]
+    scores = []
+    for held in (loans.fold % 5 == fold for fold in range(5)):
+        fit = train & ~held
+        own = selector_orders(x_split[fit], y[fit], weight=bf.balancing_weights(y[fit]))["rfe"]
+        predicted = (balanced_chances(x_split[own[:k]], y, fit)[held] > 0.5 for k in by_size.k[::4])
+        scores.append([bf.f1(y[held], each) for each in predicted])
+    assert_close(by_size.f1[::4], np.mean(scores, axis=0))
 
     duel = run(selection.credit_selector_duel).set_index("selector")
     assert list(duel.features["forward"]) == sorted(added)
@@ -231,19 +252,68 @@ def test_forward_selection_elimination_and_their_duel(run, loans, x_split, cv_sc
         np.testing.assert_allclose(row[5:9], bf.counts(y[~train], predicted), atol=1)
 
 
-def test_selection_sweep(run, loans, x_split):
-    got = run(selection.credit_selection_sweep).set_index(["scaler", "selector", "k"])
+@pytest.mark.parametrize("scaler", SCALERS)
+def test_selection_sweep(run, loans, x_split, scaler):
+    got = run(champion.credit_selection_sweep).set_index(["scaler", "selector", "k"])
     assert len(got) == 9 * x_split.shape[1] and got.is_best.sum() == 9
     y, found = loans.risk_class, {}
     for held in (loans.fold == fold for fold in range(10)):
         fit = loans.fold.notna() & ~held
-        orders = selector_orders(x_split[fit], y[fit], "robust")
+        orders = selector_orders(x_split[fit], y[fit], scaler)
         for selector, order in orders.items():
             for k in (1, 7, 30):
-                chances = balanced_chances(x_split[order[:k]], y, fit, kind="robust")
+                chances = balanced_chances(x_split[order[:k]], y, fit, kind=scaler)
                 score = bf.f1(y[held], chances[held] > 0.5)
-                found.setdefault(("robust", selector, k), []).append(score)
-    assert_close(got.f1[list(found)], np.mean(list(found.values()), axis=1), SEARCH_TOLERANCE)
+                found.setdefault((scaler, selector, k), []).append(score)
+    assert_close(got.f1[list(found)], np.mean(list(found.values()), axis=1))
+
+
+def test_the_champion_is_the_best_of_the_sweeps_winners(spark, run, loans, x_split, tmp_path):
+    got = run(champion.credit_champion_model, model_dir=str(tmp_path)).sort_values("application_id")
+    sizes = run(champion.credit_selection_sweep).query("is_best").set_index(["scaler", "selector"])
+    y, train, candidates = loans.risk_class, loans.side == "train", []
+    for scaler in SCALERS:
+        for selector, order in selector_orders(x_split[train], y[train], scaler).items():
+            x, scores = x_split[order[: sizes.k[scaler, selector]]], []
+            for held in (loans.fold == fold for fold in range(10)):
+                chances = balanced_chances(x, y, train & ~held, kind=scaler)
+                scores.append(bf.f1(y[held], chances[held] > 0.5))
+            candidates.append((np.mean(scores), scaler, selector, x))
+    reported = latest(spark, str(tmp_path)).read_json("candidates")
+    assert [own["features"] for own in reported] == [list(x) for *_, x in candidates]
+    assert_close([own["measures"]["f1"] for own in reported], [f1 for f1, *_ in candidates])
+    _, scaler, selector, x = max(candidates, key=lambda own: round(own[0], 9))
+    assert set(zip(got.scaler, got.selector, got.k)) == {(scaler, selector, x.shape[1])}
+    assert list(got.side) == list(loans.side)
+    assert_close(got.probability, balanced_chances(x, y, train, kind=scaler))
+    assert_close(got.predicted_class, got.probability > 0.5)
+
+
+def test_fixed_feature_jobs_take_thousands_of_levels(spark, run, sql, data_dir, tmp_path):
+    rows = sql("SELECT * FROM credit_applications WHERE risk_class IN (0, 1)")
+    rows = rows.sample(2_400, replace=True, random_state=0).assign(application_id=range(2_400))
+    rows["job"] = [*(f"job {n}" for n in range(2_300)), *["job 7", None] * 50]
+    rows.to_parquet(tmp_path / "credit_applications.parquet", index=False)
+    (tmp_path / "request_files.parquet").symlink_to(f"{data_dir}/request_files.parquet")
+    rows, saved = rows.set_index("application_id"), {"model_dir": str(tmp_path / "model")}
+
+    def result(job, **options):
+        return job(spark, str(tmp_path), **options).toArrow().to_pandas()
+
+    x = features_from(rows, rows)
+    prepared = result(preparation.credit_prepare).sort_values("application_id")
+    assert list(prepared.job) == list(rows.job.fillna("job 7"))
+    encoded = result(preparation.credit_features).sort_values("application_id")
+    flags = x.drop(columns=list(preparation.NUMERIC_FEATURES)).sort_index(axis=1)
+    wanted = [list(flags.columns[on]) for on in flags.to_numpy() > 0]
+    assert list(map(list, encoded.indicators)) == wanted
+    assert set(encoded.n_features) == {x.shape[1]}
+    terms = result(model.credit_model_train, **saved).set_index("term")
+    assert_close(terms.feature_mean[TWELVE], x[TWELVE].mean())
+    scored = result(model.credit_batch_score, **saved)
+    assert scored.probability.count() == (run(credit_request_ingest).status == "ok").sum()
+    inflation = np.diag(x[TWELVE].T @ x[TWELVE]) * np.diag(np.linalg.inv(x[TWELVE].T @ x[TWELVE]))
+    assert_close(result(evaluation.credit_vif).set_index("feature").vif[TWELVE], inflation)
 
 
 def test_repeated_holdout_has_every_run_and_set(run, loans):
@@ -252,11 +322,11 @@ def test_repeated_holdout_has_every_run_and_set(run, loans):
     assert got.groupby("feature_set").f1.nunique().min() > 10
 
 
-def test_shared_preparation_equals_relearning_for_each_split(spark, data_dir, loans):
+def test_shared_preparation_equals_relearning_for_each_split(spark, data_dir, loans, x_all):
     applications = preparation.coded_applications(spark, data_dir)
     splits = repeated_holdouts(applications, "application_id", 0.4, [1, 2], strata="risk_class")
     # The search starts too narrow, so it must widen itself.
-    rows, vocabularies = stability.prepare_for_runs(applications, splits, width=10)
+    rows, vocabularies = stability.prepare_for_runs(applications, splits, list(x_all), width=10)
     assessed = stability.assess_feature_sets(applications, splits, [TWELVE])
     for number, vocabulary in enumerate(vocabularies):
         own = rows.where(f"getbit(fitted | assessed, {number}) = 1").orderBy("application_id")

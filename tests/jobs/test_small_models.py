@@ -1,9 +1,12 @@
 """The car, birth, campaign and spectra models against direct fits."""
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
+from tallyfit.definitions import definition
+from tallyfit.operators.tiling import DEFAULT_LIMITS
 from tallyfit.plans.births import records
 from tallyfit.plans.campaign import response
 from tallyfit.plans.cars import adverts
@@ -58,12 +61,33 @@ def test_birth_gaps_are_filled_from_near_records(spark, run, births, tmp_path):
         assert list(donors) == sorted(set(donors)) and len(donors) == min(5, len(distances))
         assert_close(value, (having.loc[donors] if len(donors) else having)[name].mean())
         near += list(distances[donors] <= distances.nsmallest(5).max())
-    assert np.mean(near) >= 0.9
+    assert all(near)
     filled = latest(spark, str(tmp_path)).read_table("births").toPandas().set_index("line_id")
     fills = got.pivot(index="line_id", columns="column_name", values="imputed_value")
     assert_close(filled.sort_index()[records.NUMBERS], numbers.fillna(fills))
 
 
+def test_both_neighbour_plans_fill_alike(spark, run, data_dir, monkeypatch):
+    in_place = run(records.birth_knn_impute_approx)
+    monkeypatch.setitem(vars(DEFAULT_LIMITS), "broadcast_queries", 0)
+    monkeypatch.setitem(vars(DEFAULT_LIMITS), "cell_donors", 64)
+    by_cell = records.birth_knn_impute_approx(spark, data_dir).toArrow().to_pandas()
+    bf.assert_same_rows(by_cell, in_place)
+
+
+def test_chi2_scores_of_thousands_of_levels(spark, tmp_path):
+    line = '30;"job {}";"s";"n";"no";"no";"no";"p";"may";"mon";{};1;999;0;"";1;93;-4;1;5e3;"{}"'
+    lines = [line.format(n % 2_300, n % 9, "no" if n % 7 else "yes").encode() for n in range(3_000)]
+    numbers = np.arange(2, 3_002, dtype="int32")
+    table = {"line_id": range(3_000), "file_name": "a", "line_no": numbers, "raw_line": lines}
+    pd.DataFrame(table).to_parquet(tmp_path / "campaign_lines.parquet")
+    connection = duckdb.connect()
+    connection.register("campaign_lines", pd.DataFrame(table))
+    got = response.campaign_chi2_scores(spark, str(tmp_path)).toArrow().to_pandas()
+    bf.assert_same_rows(got, connection.sql(definition("chi2_scores")).df())
+    assert len(got) > 2_300
+
+
 @pytest.fixture(scope="module")
 def calls(defined):
     return defined("parsed_calls").set_index("line_id").sort_index()
