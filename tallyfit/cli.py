@@ -17,6 +17,8 @@ from tallyfit.operators.hierarchy import LINKAGES, METRICS
 from tallyfit.session import build_session
 from tallyfit.sources.outputs import publish
 
+Jobs = dict[str, Callable]
+
 _OPTIONS = {
     "data_dir": {"help": "the folder that holds the input tables"},
     "model_dir": {"help": "where the model is kept; a scoring job without it trains one first"},
@@ -26,11 +28,17 @@ _OPTIONS = {
     "interval": {"help": "keep running at this interval, such as '1 minute'"},
     "linkage": {"choices": LINKAGES},
     "metric": {"choices": METRICS},
+    "clusters": {"type": int, "help": "how many clusters remain at the cut"},
+    "leaves": {"type": int, "help": "how many groups of close rows the merging starts from"},
+    "lifts": {"type": int, "nargs": "+", "help": "planned lifts in percentage points"},
+    "ratios": {"type": int, "nargs": "+", "help": "sizes of arm B in percent of arm A"},
+    "level": {"type": float, "help": "the significance level of the test"},
+    "power": {"type": float, "help": "the wanted chance of detecting the effect"},
     "vendors": {"type": int, "nargs": "+", "help": "keep only these vendors"},
 }
 
 
-def all_jobs() -> dict[str, Callable]:
+def all_jobs() -> Jobs:
     """Every batch and streaming job by name."""
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -38,11 +46,11 @@ def all_jobs() -> dict[str, Callable]:
     return dict(sorted(plans.JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command for each of these jobs, or of :func:`all_jobs`."""
     parser = argparse.ArgumentParser(prog="tallyfit", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -58,9 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job and show the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, result_dir = options.pop("function"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)

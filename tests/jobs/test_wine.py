@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyfit.plans.wine import clusters, cultivar, regression
+from tallyfit.sources.outputs import latest
 from tallyfit.sources.tables import WINE_MEASURES
 from tests import brute_force as bf
 from tests.brute_force import assert_close
@@ -200,7 +201,61 @@ def test_ward_tree(run, points):
     assert_close(within + (history.height[-2:] ** 2).sum() / 2, best_inertia(points, 1))
 
 
-def test_ward_matches_the_cultivars_better_than_single_linkage(run, samples):
-    got = run(clusters.wine_linkage_compare).set_index(["linkage", "metric"])
-    assert len(got) == 7 and set(got.n) == {samples.cultivar.count()}
+def test_every_sample_has_a_leaf_of_the_dendrogram(spark, run, samples, tmp_path):
+    history = run(clusters.wine_dendrogram, leaves=40, output_dir=str(tmp_path))
+    written = latest(spark, str(tmp_path))
+    leaf = written.read_table("sample_leaves").toPandas().set_index("sample_id").leaf
+    leaves = written.read_table("leaves").toPandas().set_index("leaf").sort_index()
+    assert sorted(leaf.index) == list(samples.index) and not history.is_exact.any()
+    assert_close(leaves[MEASURES], samples[MEASURES].groupby(leaf).mean())
+    sizes = dict(leaves.n_rows)
+    for step in history.sort_values("node").itertuples():
+        sizes[step.node] = sizes.pop(step.left_node) + sizes.pop(step.right_node)
+        assert sizes[step.node] == step.n_rows
+    assert sizes == {78: len(samples)}
+
+
+def cut_by_definition(points, linkage, metric, k):
+    """Cluster labels from merging single rows, with each distance taken from its definition."""
+    x = points.to_numpy()
+    between = np.array([np.linalg.norm(x - row, 2 - (metric == "manhattan"), 1) for row in x])
+    label, apart = np.arange(len(x)), between + np.diag(np.full(len(x), np.inf))
+    for _ in range(len(x) - k):
+        a, b = np.unravel_index(apart.argmin(), apart.shape)
+        label[label == b] = a
+        own, others = label == a, pd.Series(label).groupby(label).size().drop(a)
+        if linkage == "ward":
+            gaps = pd.DataFrame(x - x[own].mean(0)).groupby(label).mean().drop(a)
+            found = np.sqrt((gaps**2).sum(axis=1) * 2 / (1 / others + 1 / own.sum()))
+        else:
+            how = {"single": "min", "average": "mean", "complete": "max"}[linkage]
+            found = pd.Series(getattr(between[own], how)(0)).groupby(label).agg(how).drop(a)
+        apart[a, others.index] = apart[others.index, a] = found
+        apart[b] = apart[:, b] = np.inf
+    return pd.Series(label, points.index)
+
+
+def agreement_of(a, b):
+    table = pd.crosstab(a, b).to_numpy()
+    parts = (table.sum(0), table.sum(1), table[table > 0])
+    h_a, h_b, h_both = (-(n / n.sum()) @ np.log(n / n.sum()) for n in parts)
+    pairs_a, pairs_b, shared = (n @ (n - 1) / 2 for n in parts)
+    by_chance = pairs_a * pairs_b / math.comb(table.sum(), 2)
+    rand = (shared - by_chance) / ((pairs_a + pairs_b) / 2 - by_chance)
+    return [table.sum(), 2 - 2 * h_both / (h_a + h_b), rand]
+
+
+def test_every_linkage_equals_its_definition(run, samples, points):
+    got = run(clusters.wine_linkage_compare, leaves=len(points)).set_index(["linkage", "metric"])
+    assert len(got) == 7 and got.is_exact.all()
+    for method, row in got.iterrows():
+        wanted = agreement_of(cut_by_definition(points, *method, 3), samples.cultivar)
+        assert_close(row[["n", "nmi", "ari"]], wanted)
     assert got.ari["ward", "euclidean"] > max(0.3, got.ari["single", "euclidean"])
+
+
+def test_labels_for_any_linkage_and_cut(run, points):
+    options = {"linkage": "average", "metric": "manhattan", "clusters": 6, "leaves": len(points)}
+    got = run(clusters.wine_tree_clusters, **options).sort_values("sample_id")
+    wanted = cut_by_definition(points, "average", "manhattan", 6)
+    assert list(got.cluster_no) == list(pd.factorize(wanted)[0])
