@@ -1,4 +1,4 @@
-"""Maximising a family's likelihood for a batch of small weighted samples, inside one task."""
+"""Where the search for a family's maximum likelihood starts, for a batch of binned samples."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ import numpy as np
 from tallyfit.functions.families import LINE, UNIT, Family
 
 _TOLERANCE = 1e-7
+# This bounds the work on a start only; the search on all values goes on from wherever it ends.
 _MAX_STEPS = 600
 # The support always ends at least this many deviations beyond the extreme values.
 _CLEARANCE = 1e-8
 
 
-def maximise_likelihood(
+def search_starts(
     family: Family, values: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of ascending values and their weights: (location, scale, *shapes), and success."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of ascending values and their weights: a frame, a point and the axes to search along.
+
+    See :func:`parameters_at` for frames and points.
+    """
     weights = weights / weights.sum(1, keepdims=True)
     median = _weighted_medians(values, weights)
     unit = (weights * np.abs(values - median)).sum(1, keepdims=True)
@@ -42,13 +46,26 @@ def maximise_likelihood(
         peak, edge = np.hstack([0.01 * narrow, np.log(narrow)]), (np.log(_CLEARANCE), 0.0)
         starts[:: len(family.starts), :2] = peak if family.support == LINE else edge
     with np.errstate(all="ignore"):
-        rough, _, _ = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
-        points, losses, settled = _simplex_search(loss, rough, step=0.1, tolerance=_TOLERANCE)
+        rough, _ = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
+        points, losses = _simplex_search(loss, rough, step=0.1, tolerance=_TOLERANCE)
         best = losses.reshape(len(x), -1).argmin(1) + np.arange(len(x)) * len(family.starts)
-        found = _decode(family, points[best], landmarks)
-    found[:, :2] *= unit
-    found[:, :1] += median
-    return found, settled[best] & np.isfinite(losses[best])
+        # Steps along the principal axes of the curvature do not undo each other.
+        steps = 0.01 * np.vstack([np.zeros(points.shape[1]), np.eye(points.shape[1])])
+        near = np.array([[loss(best, points[best] + a + b) for a in steps] for b in steps])
+        curvature = near[1:, 1:] - near[:1, 1:] - near[1:, :1] + near[0, 0]
+        axes = np.linalg.eigh(np.nan_to_num(curvature.T, posinf=0, neginf=0))[1].mT
+    return np.hstack([median, unit, landmarks]), points[best], axes
+
+
+def parameters_at(family: Family, frame: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """(location, scale, *shapes) for search points, all of which stand for allowed parameters.
+
+    The frame holds a sample's centre and unit, and its lowest, mean and highest value in those.
+    """
+    found = _decode(family, points, frame[2:])
+    found[:, :2] *= frame[1]
+    found[:, 0] += frame[0]
+    return found
 
 
 def _weighted_medians(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -92,8 +109,8 @@ def _simplex_search(
     starts: np.ndarray,
     step: float,
     tolerance: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nelder and Mead's (1965) search for all rows in lockstep: points, losses, which settled."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Nelder and Mead's (1965) search for all rows in lockstep: the best points and their loss."""
     n, size = starts.shape
     corners = starts[:, None, :] + step * np.vstack([np.zeros(size), np.eye(size)])
     rows = np.arange(n)
@@ -119,4 +136,4 @@ def _simplex_search(
             shrunk = loss(np.repeat(stuck, size + 1), corners[stuck].reshape(-1, size))
             losses[stuck] = shrunk.reshape(len(stuck), -1)
     winner = (np.arange(n), losses.argmin(1))
-    return corners[winner], losses[winner], ~np.isin(np.arange(n), rows)
+    return corners[winner], losses[winner]

@@ -1,39 +1,59 @@
 """Fitting distributions to every group of a table and testing them by Kolmogorov-Smirnov.
 
-No group is ever held by one task. Parameters come from aggregates: closed formulas where they
-exist, else a search over a few hundred rank bins per group. The log-likelihood and the distance
-are then evaluated exactly, on bounded runs of the sorted values.
+No group is ever held by one task. Three families have formulas in the group's aggregates. For the
+others Spark climbs the likelihood: each pass sums it over all values at a few dozen points around
+every unfinished fit, and moves the fit to the best of them. A fit has converged when none is
+noticeably better. Rank bins serve only to choose a start from which a few passes are enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import literal, quoted
+from tallyfit.functions.columns import element_sql, literal, quoted
 from tallyfit.functions.families import FAMILIES
-from tallyfit.functions.likelihood import maximise_likelihood
-from tallyfit.functions.probability import kolmogorov_p_value
+from tallyfit.functions.likelihood import parameters_at, search_starts
+from tallyfit.functions.probability import kolmogorov_p_value, normal_cdf
 from tallyfit.operators.binning import bin_no_sql
 from tallyfit.operators.joins import Lookup, lookup_join, shuffle_join
 from tallyfit.operators.ranking import ecdf, tolerant_place
-from tallyfit.session import pin
+from tallyfit.session import pin, task_count
+
+
+class ClosedForm(NamedTuple):
+    """SQL for a family's fit and distribution function, and the entropy of its standard form."""
+
+    location: str
+    scale: str
+    cdf: str
+    entropy: str
+
 
-# Location and scale of the families whose maximum likelihood has a formula.
 CLOSED_FORMS = {
-    "norm": ("mean", "deviation"),
-    "expon": ("low", "mean - low"),
-    "uniform": ("low", "high - low"),
+    "norm": ClosedForm("mean", "deviation", "normal", "ln(2 * pi() * e()) / 2"),
+    "expon": ClosedForm("low", "mean - low", "-expm1(try_divide(low - x, mean - low))", "1"),
+    "uniform": ClosedForm("low", "high - low", "(x - low) / (high - low)", "0"),
 }
 # Bins per unit of the rank's logit: 1/64 of the rows in the middle, single values at the ends.
 BINS_PER_LOGIT = 16
+# A fit has converged when no step raises its log-likelihood by this much per row.
+LEAST_GAIN = 1e-5
+
+_STRIDES = (0.002, -0.002, 0.01, -0.01, 0.05, -0.05, 0.25, -0.25)
 _RUN_LENGTH = 4_096
 _GROUPS_AT_ONCE = 256
+_VALUES_PER_TASK = 2_000_000
+# The lowest and the highest value bound the support, so each has a bin to itself.
+_EXTREMES = ("n_up_to = n", "n_up_to = n_total")
+_VERDICT = "parameters array<double>, on_bound boolean, log_likelihood double, ks_d double"
+_SEARCH = "family string, frame array<double>, point array<double>, axes array<array<double>>"
 
 
 class GroupedSample:
@@ -41,7 +61,6 @@ class GroupedSample:
 
     def __init__(self, df: DataFrame, group: str, value: str):
         self._group = quoted(group)
-        self._cores = df.sparkSession.sparkContext.defaultParallelism
         values = df.selectExpr(f"{self._group} AS group", f"double({quoted(value)}) AS x")
         self._steps = pin(ecdf(values.dropna(), "x", ["group"]).drop("ecdf"))
 
@@ -60,15 +79,18 @@ class GroupedSample:
 
         Gives ``family``, ``n``, ``fit_shapes``, ``fit_location``, ``fit_scale``, ``converged``,
         ``log_likelihood``, ``ks_d`` and ``p_value``, which is optimistic because the same values
-        chose the parameters. Without a maximum, ``converged`` is false and the rest is null.
-        ``place`` ranks a group's families by ``ks_d``.
+        chose the parameters. ``place`` ranks a group's families by ``ks_d``.
+
+        ``outcome`` is ``'maximum'``, or ``'on_bound'`` if a shape is at the end of its range, as
+        for values that crowd at their lowest more than any bounded density allows. If it is
+        ``'no_maximum'``, ``converged`` is false and the fitted values are null.
         """
         min_distinct = max(min_distinct, 2)
         formulas = [name for name in families if name in CLOSED_FORMS]
         searches = [name for name in families if name not in CLOSED_FORMS]
         parts = [self._by_formula(formulas, min_distinct)] if formulas else []
         parts += [self._by_search(searches, min_distinct)] if searches else []
-        tested = self._test(reduce(lambda a, b: a.union(b), parts))
+        tested = reduce(DataFrame.unionByName, parts)
         return tolerant_place(tested, ["group"], "ks_d", "family", tolerance=1e-9).select(
             F.expr(f"group AS {self._group}"),
             "family",
@@ -80,6 +102,7 @@ class GroupedSample:
             "ks_d",
             kolmogorov_p_value(F.expr("sqrt(n) * ks_d")).alias("p_value"),
             F.expr("parameters IS NOT NULL AS converged"),
+            F.expr("nvl2(parameters, IF(on_bound, 'on_bound', 'maximum'), 'no_maximum') outcome"),
             "place",
         )
 
@@ -115,26 +138,62 @@ class GroupedSample:
             "fitted_density",
         )
 
+    @cached_property
+    def _size(self) -> int:
+        return self._steps.count()
+
     def _by_formula(self, families: Sequence[str], min_distinct: int) -> DataFrame:
-        fits = ", ".join(
-            f"struct('{name}' AS family, array({', '.join(CLOSED_FORMS[name])}) AS parameters)"
-            for name in families
-        )
-        return (
+        moments = (
             self._extents.attach(self._steps)
             .where(f"n_distinct >= {min_distinct}")
             .groupBy("group", "low", "high", "mean")
             .agg(F.expr("sqrt(sum(n * pow(x - mean, 2)) / sum(n)) AS deviation"))
-            .selectExpr("group", f"inline(array({fits}))")
+        )
+        forms = {name: CLOSED_FORMS[name] for name in families}
+        gaps = (
+            f"max(n / n_total / 2 + abs((n_up_to - n / 2) / n_total - ({form.cdf}))) AS {name}_gap"
+            for name, form in forms.items()
+        )
+        fits = ", ".join(
+            f"struct('{name}' AS family, array({form.location}, {form.scale}) AS parameters,"
+            f" -n_total * (ln({form.scale}) + {form.entropy}) AS log_likelihood,"
+            f" {name}_gap AS ks_d)"
+            for name, form in forms.items()
+        )
+        return (
+            lookup_join(self._steps, moments, ["group"])
+            .dropna(subset="deviation")
+            .withColumn("normal", normal_cdf(F.expr("try_divide(x - mean, deviation)")))
+            .groupBy(*moments.columns, "n_total")
+            .agg(*map(F.expr, gaps))
+            .selectExpr("group", "n_total AS n", "false AS on_bound", f"inline(array({fits}))")
         )
 
     def _by_search(self, families: Sequence[str], min_distinct: int) -> DataFrame:
-        """Search on the means of rank bins, whose number grows with the log of a group's size."""
+        tasks = task_count(self._steps.sparkSession, self._size * len(families), _VALUES_PER_TASK)
+        starts = pin(self._starts(families, min_distinct, tasks))
+        unfinished, finished = starts.dropna(subset="point"), [starts.where("point IS NULL")]
+        while not unfinished.isEmpty():
+            stepped = pin(self._step(unfinished, tasks))
+            finished.append(stepped.where("NOT improved").drop("improved"))
+            unfinished = stepped.where("improved").drop("improved")
+        assess = F.pandas_udf(_assess, _VERDICT)
+        run = ("steps.x", "steps.n", "steps.n_up_to", "n_total")
+        return (
+            self._on_runs(reduce(DataFrame.unionByName, finished).drop("axes"), tasks)
+            .withColumn("verdict", assess("family", "frame", "point", *run))
+            .selectExpr("group", "family", "n_total AS n", "verdict.*")
+            .groupBy("group", "family", "n", "parameters", "on_bound")
+            .agg(F.sum("log_likelihood").alias("log_likelihood"), F.max("ks_d").alias("ks_d"))
+        )
+
+    def _starts(self, families: Sequence[str], min_distinct: int, tasks: int) -> DataFrame:
+        """Fits to the means of rank bins, whose number grows with the log of a group's size."""
         below = "(n_up_to - n / 2)"
         rank_bin = f"floor({BINS_PER_LOGIT} * ln({below} / (n_total - {below})))"
         names = f"array({', '.join(map(literal, families))})"
         summaries = (
-            self._steps.groupBy("group", F.expr(rank_bin))
+            self._steps.groupBy("group", F.expr(rank_bin), *map(F.expr, _EXTREMES))
             .agg(
                 F.expr("IF(count(*) = 1, min(x), sum(x * n) / sum(n)) AS x"),
                 F.expr("sum(n) AS n"),
@@ -149,36 +208,47 @@ class GroupedSample:
             .selectExpr("group", "bins.x", "bins.n", f"posexplode({names}) AS (family_no, family)")
         )
         # The search is quickest when a task has many groups of one family.
-        shares = -(-self._cores // len(families))
+        shares = -(-tasks // len(families))
         task = F.expr(f"family_no * {shares} + int(pmod(xxhash64(group), {shares}))")
-        schema = f"group {summaries.dtypes[0][1]}, family string, parameters array<double>"
-        return summaries.repartitionById(shares * len(families), task).mapInPandas(_search, schema)
+        schema = f"group {summaries.dtypes[0][1]}, {_SEARCH}"
+        return summaries.repartitionById(shares * len(families), task).mapInPandas(_start, schema)
+
+    def _step(self, fits: DataFrame, tasks: int) -> DataFrame:
+        """Move each fit to the point around it that is likeliest for all values of its group."""
+        likelihoods = F.pandas_udf(_log_likelihoods, "array<double>")
+        per_run = likelihoods("family", "frame", "point", F.flatten("axes"), "steps.x", "steps.n")
+        best = (
+            self._on_runs(fits, tasks)
+            .withColumn("parts", per_run)
+            .selectExpr("group", "family", "n_total", "posexplode_outer(parts) AS (choice, part)")
+            .groupBy("group", "family", "choice")
+            .agg(F.expr("sum(part / n_total) AS mean"))
+            .groupBy("group", "family")
+            .agg(
+                F.expr("max_by(choice, struct(round(mean, 11), -choice)) AS choice"),
+                F.expr(f"max(mean) > max(IF(choice = 0, mean, NULL)) + {LEAST_GAIN} AS improved"),
+            )
+        )
+        axis = f"axes[int((choice - 1) DIV {len(_STRIDES)})]"
+        stride = element_sql(_STRIDES, f"(choice - 1) % {len(_STRIDES)}")
+        moved = f"IF(choice = 0, point, zip_with(point, {axis}, (at, way) -> at + {stride} * way))"
+        chosen = shuffle_join(fits, best, ["group", "family"])
+        return chosen.withColumn("point", F.expr(moved)).drop("choice")
 
-    def _test(self, fits: DataFrame) -> DataFrame:
+    def _on_runs(self, fits: DataFrame, tasks: int) -> DataFrame:
+        """Each fit beside each bounded run of its group's sorted values, which is in ``steps``."""
+        per_group = fits.groupBy("group").agg(F.expr("collect_list(struct(* EXCEPT (group))) fits"))
         runs = (
             self._steps.withColumn("run", F.expr(f"n_up_to DIV {_RUN_LENGTH}"))
+            .repartition(tasks, "group", "run")
             .groupBy("group", "n_total", "run")
             .agg(F.expr("collect_list(struct(x, n, n_up_to)) AS steps"))
         )
-        per_group = fits.groupBy("group").agg(
-            F.expr("collect_list(struct(family, parameters)) AS fits")
-        )
-        assess = F.pandas_udf(_assess, "log_likelihood double, ks_d double")
-        verdict = assess("family", "parameters", "steps.x", "steps.n", "steps.n_up_to", "n_total")
-        return (
-            lookup_join(runs, per_group, ["group"])
-            .repartition(self._cores, "group", "run")
-            .selectExpr("group", "n_total", "steps", "inline(fits)")
-            .withColumn("verdict", verdict)
-            .groupBy("group", "family", "parameters", F.col("n_total").alias("n"))
-            .agg(
-                F.sum("verdict.log_likelihood").alias("log_likelihood"),
-                F.max("verdict.ks_d").alias("ks_d"),
-            )
-        )
+        joined = Lookup(per_group, ["group"]).attach(runs, ["run"])
+        return joined.selectExpr("group", "n_total", "steps", "inline(fits)")
 
 
-def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, rows in batch.sort_values("x", key=lambda x: x.map(len)).groupby("family"):
             for first in range(0, len(rows), _GROUPS_AT_ONCE):
@@ -186,11 +256,14 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 width = len(some.x.iloc[-1])
                 values = np.array([np.pad(x, (0, width - len(x)), "edge") for x in some.x])
                 weights = np.array([np.pad(n, (0, width - len(n))) for n in some.n], float)
-                found, converged = maximise_likelihood(FAMILIES[name], values, weights)
+                frames, points, axes = search_starts(FAMILIES[name], values, weights)
+                point = pd.Series(list(points), some.index)
                 if name == "t":
-                    converged &= _t_has_maximum(values, weights, found)
-                parameters = pd.Series(list(found), some.index).where(converged, None)
-                yield some[["group", "family"]].assign(parameters=parameters)
+                    found = np.array([_parameters(name, *own) for own in zip(frames, points)])
+                    point = point.where(_t_has_maximum(values, weights, found), None)
+                yield some[["group", "family"]].assign(
+                    frame=list(frames), point=point, axes=axes.tolist()
+                )
 
 
 def _t_has_maximum(values: np.ndarray, weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -205,6 +278,10 @@ def _t_has_maximum(values: np.ndarray, weights: np.ndarray, found: np.ndarray) -
     return (excess < 0) | ((excess == 0) & (reached > limit + 1e-9 * n))
 
 
+def _parameters(name: str, frame: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return parameters_at(FAMILIES[name], frame, point[None])[0]
+
+
 def _standardised(name: str, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.clip((x - parameters[0]) / parameters[1], *FAMILIES[name].support)
 
@@ -219,15 +296,38 @@ def _densities(*columns: pd.Series) -> pd.Series:
         return pd.Series([np.exp(_log_density(*row)) for row in zip(*columns, strict=True)])
 
 
+def _log_likelihoods(*columns: pd.Series) -> pd.Series:
+    """Each run's log-likelihood at its fit's point, and then at every stride along every axis."""
+    results = []
+    with np.errstate(all="ignore"):
+        for name, frame, point, axes, x, n in zip(*columns, strict=True):
+            moves = axes.reshape(len(point), 1, -1) * np.array(_STRIDES)[:, None]
+            parameters = parameters_at(FAMILIES[name], frame, np.vstack([point, *(point + moves)]))
+            sums = _log_density(name, parameters.T[:, :, None], x) @ n
+            results.append(np.where(np.isfinite(sums), sums, -np.inf))
+    return pd.Series(results)
+
+
 def _assess(*columns: pd.Series) -> pd.DataFrame:
-    """The log-likelihood of each run of values, and its widest gap from the fitted distribution."""
+    """Each fit's parameters, and on one run of values its log-likelihood and its widest gap."""
     results = []
     with np.errstate(all="ignore"):
-        for name, parameters, x, n, n_up_to, n_total in zip(*columns, strict=True):
-            if parameters is None:
-                results.append((np.nan, np.nan))
+        for name, frame, point, x, n, n_up_to, n_total in zip(*columns, strict=True):
+            if point is None:
+                results.append((None, False, np.nan, np.nan))
                 continue
+            parameters = _parameters(name, frame, point)
             fitted = FAMILIES[name].cdf(_standardised(name, parameters, x), *parameters[2:])
             gaps = np.maximum(n_up_to / n_total - fitted, fitted - (n_up_to - n) / n_total)
-            results.append((n @ _log_density(name, parameters, x), gaps.max()))
-    return pd.DataFrame(results, columns=["log_likelihood", "ks_d"])
+            likelihood = n @ _log_density(name, parameters, x)
+            results.append((parameters, _on_bound(name, parameters[2:]), likelihood, gaps.max()))
+    return pd.DataFrame(results, columns=["parameters", "on_bound", "log_likelihood", "ks_d"])
+
+
+def _on_bound(name: str, shapes: np.ndarray) -> bool:
+    """Whether a change of 1% takes a shape out of its range or makes the density unbounded."""
+    family, nudges = FAMILIES[name], 0.01 * np.diag(shapes)
+    nudged = np.vstack([shapes + nudges, shapes - nudges])
+    low, high = np.reshape(family.shapes, (-1, 2)).T
+    refused = np.isnan(family.log_density(0.5, *nudged.T))
+    return bool((nudged < low).any() or (nudged > high).any() or refused.any())

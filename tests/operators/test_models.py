@@ -5,16 +5,17 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tallyfit.operators import blocks, logistic, metrics
-from tallyfit.operators.classifier_search import elimination_paths
+from tallyfit.operators import blocks, distributions, logistic, metrics
+from tallyfit.operators.classifier_search import CrossValidation, elimination_paths
 from tallyfit.operators.diagnostics import coefficient_tests, qq_points
 from tallyfit.operators.distributions import GroupedSample
 from tallyfit.operators.hierarchy import Leaves
 from tallyfit.operators.kmeans import Clustering, nearest_centroid, point_cloud
 from tallyfit.operators.linear import LinearModel, errors, least_squares, variance_inflation
-from tallyfit.operators.logistic import Objective, fit_logistic, logistic_trainer
+from tallyfit.operators.logistic import Objective, Samples, fit_logistic, logistic_trainer
 from tallyfit.operators.moments import Moments, moments
 from tallyfit.operators.multiclass import fit_softmax
 from tallyfit.operators.pca import Pca
@@ -120,6 +121,15 @@ def test_elimination_is_exact_with_gradients_only(table, rows, monkeypatch):
         assert_close(fit.weights, bf.logistic(x[list(fit.features)], rows.label))
 
 
+def test_selection_does_not_depend_on_the_hessian_budget(table, monkeypatch):
+    found = []
+    with logistic_trainer(table, FEATURES, "label", Samples.cross_validation("id % 3", 3)) as fits:
+        for budget in (0, 10**9):
+            monkeypatch.setattr(logistic, "_HESSIAN_BUDGET", budget)
+            found.append(CrossValidation(fits, 3).eliminate(keep=1))
+    assert found[0] == found[1]
+
+
 def test_softmax_with_one_class_or_none(table):
     for label, wanted in {"'only'": ("only", 1.0), "string(NULL)": (None, None)}.items():
         classifier = fit_softmax(table.selectExpr("a", f"{label} AS kind"), ["a"], "kind")
@@ -148,11 +158,22 @@ def test_clustering_does_not_depend_on_partitioning(table):
     found = []
     for layout in (table, table.repartition(5)):
         with point_cloud(layout, "id", {"a": "a / 9", "b": "b / 900"}) as cloud:
-            found.append(Leaves.of(cloud, limit=20))
+            found.append(Leaves.of(cloud, count=20))
     assert not found[0].is_exact and found[0].groups.sizes.sum() == 300
     assert_close(found[0].groups.means, found[1].groups.means)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_refined_ward_cut_is_near_the_least_sum_of_squares(spark, seed):
+    x = np.random.default_rng(seed).random(3_000)
+    table = spark.createDataFrame(pd.DataFrame({"x": x}).reset_index()).coalesce(1)
+    with point_cloud(table, "index", ["x"]) as cloud:
+        leaves = Leaves.of(cloud)
+        cut = leaves.refined_ward_cut(cloud, leaves.merge(), 3)
+    thirds = sum(len(part) * part.var() for part in np.split(np.sort(x), 3))
+    assert not leaves.is_exact and cut.inertia <= 1.03 * thirds
+
+
 @pytest.mark.parametrize(
     ("linkage", "metric"),
     [("ward", "euclidean"), *itertools.product(["single", "average", "complete"], ["manhattan"])],
@@ -217,6 +238,7 @@ def test_likelihoods_without_a_maximum_are_reported(spark):
     got = sample.fit(["gamma", "t"], min_distinct=4).toPandas().set_index(["g", "family"])
     assert list(got.index[~got.converged]) == [("heaped", "t")] and len(got) == 4
     assert got.loc[("heaped", "t"), "fit_shapes":"p_value"].isna().all()
+    assert got.outcome["heaped", "t"] == "no_maximum" and got.outcome["fine", "gamma"] == "on_bound"
 
 
 def test_fits_find_a_narrow_peak_and_cope_with_a_large_offset(spark):
@@ -236,3 +258,13 @@ def test_a_large_group_recovers_its_parameters(spark):
     assert_close([*best.fit_shapes, best.fit_location, best.fit_scale], [3, 10, 2], 0.02)
     curve = sample.densities(fits, 80).where("family = 'gamma'").toPandas()
     assert curve.n.sum() == len(x) and (curve.density - curve.fitted_density).abs().max() < 0.01
+
+
+def test_a_very_large_group_is_fitted_on_its_values_however_poor_the_start(spark, monkeypatch):
+    x = 3 * np.random.default_rng(0).standard_t(4, size=150_000)
+    sample = GroupedSample(spark.createDataFrame(pa.table({"g": [1] * len(x), "x": x})), "g", "x")
+    monkeypatch.setattr(distributions, "BINS_PER_LOGIT", 0.5)
+    got = sample.fit(["t"], min_distinct=4).first()
+    at_truth = np.sum(math.log(3 / 8 / 3) - 2.5 * np.log1p((x / 3) ** 2 / 4))
+    assert got.outcome == "maximum" and got.log_likelihood > at_truth - 2e-5 * len(x)
+    assert_close([*got.fit_shapes, got.fit_scale], [4, 3], 0.03)
