@@ -15,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import ColumnLike, column, is_finite_sql, literal, quoted
 from tallyfit.functions.text import literal_pattern, split_text
+from tallyfit.operators.joins import Lookup
+from tallyfit.session import pin
 
 MISSING_MARKERS = ("", "NA", "NaN")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A record runs to the next line break outside quotes; a quote that is never closed protects none.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
 # RFC 4180 quoting without trimming, so that every text survives a round trip.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -55,20 +59,46 @@ def read_delimited(
     columns: Mapping[str, str] | None = None,
     separator: str = ",",
     encoding: str = "UTF-8",
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read delimited files with a header; empty, ``NA`` and ``NaN`` fields are null.
+    """Read delimited files with a header each, giving every record a ``status`` and typed values.
 
-    ``columns`` maps the wanted header names to types. Without it, an extra pass infers the types.
+    Fields are matched to ``columns`` by the names in their own file's header, in any order.
+    Without ``columns``, an extra pass finds which of the first file's columns hold only numbers.
+    Quoting follows RFC 4180, and empty, ``NA`` and ``NaN`` fields are null. Blank lines and
+    repeats of the header are skipped. The statuses are those of :func:`type_fields`, and
+    ``'no_<column>'`` in a file whose header lacks a column.
+
+    Quoted line breaks need ``multiline``, with which each file is read whole by one task. Without
+    it, files are split among tasks and the lines of such a record are refused as ``'bad_shape'``.
     """
-    reader = spark.read.options(header=True, sep=separator, encoding=encoding, escape='"')
-    texts = reader.csv(path)
-    columns = columns or dict(reader.csv(path, inferSchema=True, nullValue="NA").dtypes)
-    return texts.selectExpr(
-        *(
-            f"try_cast({_unless_missing(quoted(name))} AS {kind}) AS {quoted(name)}"
-            for name, kind in columns.items()
-        )
+    texts = spark.read.text(path, wholetext=multiline)
+    decoded = F.decode(F.col("value").cast("binary"), encoding)
+    if encoding.upper() == "UTF-8":
+        decoded = F.ltrim(F.make_valid_utf8("value"), F.lit(_BYTE_ORDER_MARK))
+    line = F.explode(F.regexp_extract_all(decoded, F.lit(_RECORD), 0)) if multiline else decoded
+    origin = ("_metadata.file_path", "_metadata.file_block_start")
+    lines = texts.select(*origin, line.alias("line")).where("line != ''")
+    headers = pin(
+        lines.where("file_block_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line", "position").alias("header"))
+        .withColumn("names", split_csv("header", separator))
     )
+    names = list(columns or headers.agg(F.min_by("names", "file_path")).first()[0] or ())
+    places = (F.array_position("names", name).cast("int") - 1 for name in names)
+    layouts = headers.withColumns({"width": F.size("names"), "source": F.array(*places)})
+    records = (
+        Lookup(layouts.drop("names"), ["file_path"])
+        .attach(lines)
+        .where("line != header")
+        .select("width", "source", split_csv("line", separator).alias("fields"))
+        .withColumn("fields", _in_column_order(len(names)))
+    )
+    kinds = columns or _inferred_types(records, names)
+    typed = type_fields(records, kinds, _lacking(names, names), strict_flags=True)
+    return typed.toDF("_width", "_source", *typed.columns[2:]).drop("_width", "_source")
 
 
 def read_whitespace(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -102,27 +132,48 @@ def split_quoted(line: ColumnLike, separator: str) -> Column:
     )
 
 
+def split_csv(line: ColumnLike, separator: str) -> Column:
+    """Split a record whose fields are bare, or quoted with inner quote marks doubled.
+
+    A record with any other quoting gives null.
+    """
+    mark, quote = literal_pattern(separator), F.lit('"')
+    ended, field = F.concat(column(line), F.lit(separator)), rf'(?:"[^"]*+")++|[^"{mark}]*+'
+
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), quote)
+        return F.when(text.startswith('"'), inner).otherwise(text)
+
+    fields = F.regexp_extract_all(ended, F.lit(rf"\G({field}){mark}"), 1)
+    return F.when(ended.rlike(rf"\A(?:(?:{field}){mark})++\z"), F.transform(fields, unquoted))
+
+
 def type_fields(
     lines: DataFrame,
     columns: Mapping[str, str],
     refusal: Column | None = None,
     trim_numbers: bool = False,
+    strict_flags: bool = False,
 ) -> DataFrame:
     """Replace the array ``fields`` by ``status`` and one typed column per field.
 
-    Types are ``double``, ``boolean`` (``TRUE`` or ``FALSE``) and ``string``. The status is the
-    first that applies: the caller's ``refusal``, ``'bad_shape'`` for a wrong number of fields,
-    ``'bad_number'`` for an unreadable number, else ``'ok'``.
+    The status is the first that applies: the caller's ``refusal``, ``'bad_shape'`` for a wrong
+    number of fields, ``'bad_number'`` for a ``double`` that is no finite decimal number,
+    ``'bad_value'`` for a field of another type that Spark cannot cast, else ``'ok'``. Without
+    ``strict_flags``, a ``boolean`` other than ``TRUE`` and ``FALSE`` is merely null.
     """
     kept = [quoted(name) for name in lines.columns if name != "fields"]
-    values, numeric_fields = [], []
+    values, numeric_fields, unreadable = [], [], ["false"]
     for i, (name, kind) in enumerate(columns.items()):
         value = f"get(fields, {i})"
         if kind == "double":
             numeric_fields.append(f"trim({value})" if trim_numbers else value)
             value = f"get(_numbers, {len(numeric_fields) - 1})"
-        elif kind == "boolean":
+        elif kind == "boolean" and not strict_flags:
             value = f"CASE {value} WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END"
+        elif kind != "string":
+            unreadable.append(f"{value} IS NOT NULL AND try_cast({value} AS {kind}) IS NULL")
+            value = f"try_cast({value} AS {kind})"
         values.append(f"{value} AS {quoted(name)}")
     n_read = f"size(filter(_numbers, x -> {is_finite_sql('x')}))"
     # Among these characters Spark's cast reads only decimal numbers, so one test covers the line.
@@ -130,7 +181,8 @@ def type_fields(
         f"""CASE WHEN array_size(fields) IS DISTINCT FROM {len(columns)} THEN 'bad_shape'
                  WHEN array_join(_digits, '') RLIKE '[^0-9eE+.-]'
                    OR {n_read} < size(array_compact(_digits))
-                 THEN 'bad_number' ELSE 'ok' END"""
+                 THEN 'bad_number'
+                 WHEN {" OR ".join(unreadable)} THEN 'bad_value' ELSE 'ok' END"""
     )
     return (
         lines.withColumn("fields", F.expr(f"transform(fields, x -> {_unless_missing('x')})"))
@@ -171,13 +223,11 @@ class UploadFormat:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Give the lines from :meth:`split` a ``status`` and the typed columns."""
         absent = {name: f"source[{i}] < 0" for i, name in enumerate(self.columns)}
-        aligned = ", ".join(f"get(fields, source[{i}])" for i in range(len(self.columns)))
-        refusals = [f"IF({absent[name]}, {literal('no_' + name)}, NULL)" for name in self.required]
         split = lines.withColumn("fields", split_text("raw_line", ","))
         typed = type_fields(
-            split.withColumn("fields", F.expr(f"IF(size(fields) = width, array({aligned}), NULL)")),
+            split.withColumn("fields", _in_column_order(len(self.columns))),
             self.columns,
-            refusal=F.coalesce(*map(F.expr, refusals)) if refusals else None,
+            refusal=_lacking(list(self.columns), self.required),
             trim_numbers=True,
         )
         filled = {
@@ -187,5 +237,26 @@ class UploadFormat:
         return typed.withColumns(filled).drop("width", "source")
 
 
+def _in_column_order(count: int) -> Column:
+    """A line's ``fields`` at the places that ``source`` lists; null unless it has ``width``."""
+    picked = ", ".join(f"get(fields, source[{i}])" for i in range(count))
+    return F.expr(f"IF(size(fields) = width, array({picked}), NULL)").cast("array<string>")
+
+
+def _lacking(names: Sequence[str], required: Sequence[str]) -> Column:
+    """The status of a line whose ``source`` lacks a required column, or null."""
+    cases = (F.when(F.col("source")[names.index(name)] < 0, f"no_{name}") for name in required)
+    return F.coalesce(*cases, F.lit(None))
+
+
+def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each of the ``fields``, the narrowest of three types that holds all its values."""
+    kinds, value = ("bigint", "double", "string"), _unless_missing("value")
+    cases = " ".join(f"WHEN try_cast(value AS {kinds[i]}) IS NOT NULL THEN {i}" for i in (0, 1))
+    cells = records.select(F.posexplode("fields").alias("i", "value")).where(f"{value} IS NOT NULL")
+    widest = dict(cells.groupBy("i").agg(F.expr(f"max(CASE {cases} ELSE 2 END)")).collect())
+    return {name: kinds[widest.get(i, 2)] for i, name in enumerate(names)}
+
+
 def _unless_missing(sql: str) -> str:
     return f"IF({sql} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {sql})"

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -14,11 +15,47 @@ from tallyfit.sources.tables import Table
 def test_delimited_files_with_declared_or_inferred_types(spark, tmp_path):
     path = tmp_path / "calls.csv"
     path.write_bytes('name;emp.rate\n"a;é";1.5\nNA;NaN\n"say ""hi""";\n'.encode("latin-1"))
-    wanted = [("a;é", 1.5), (None, None), ('say "hi"', None)]
+    wanted = [("ok", "a;é", 1.5), ("ok", None, None), ("ok", 'say "hi"', None)]
     for columns in (None, {"name": "string", "emp.rate": "double"}):
         assert read_delimited(spark, str(path), columns, ";", "ISO-8859-1").collect() == wanted
 
 
+def test_each_file_is_aligned_by_its_own_header(spark, tmp_path):
+    files = {"a": "\ufeffx,y\r\n1,100\r\n\r\n", "b": 'y,extra,"x"\n700,?,7', "c": "x\n9\n", "d": ""}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    got = read_delimited(spark, str(tmp_path))
+    assert got.dtypes[1:] == [("x", "bigint"), ("y", "bigint")]
+    assert set(got.collect()) == {("ok", 1, 100), ("ok", 7, 700), ("no_y", None, None)}
+
+
+def test_broken_records_get_a_status_and_no_values(spark, tmp_path):
+    # These lines are deliberately corrupted.
+    lines = {
+        "oops,2,true": "bad_number",
+        "1,2.5,true": "bad_value",
+        "1,2,maybe": "bad_value",
+        "1,2": "bad_shape",
+        "1,2,true,4": "bad_shape",
+        '1,"2"3,true': "bad_shape",
+    }
+    (tmp_path / "a.csv").write_text("\n".join(["x,n,on", "1.5,2,true", *lines] * 300))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
+    got = read_delimited(session, str(tmp_path), {"x": "double", "n": "int", "on": "boolean"})
+    wanted = [("ok", 1.5, 2, True), *((status, None, None, None) for status in lines.values())]
+    assert Counter(got.collect()) == Counter(wanted * 300)
+
+
+def test_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,note\n1,"two\r\n""lines"""\n2,one\n3,"open\n4,last')
+    columns, refused = {"n": "int", "note": "string"}, ("bad_shape", None, None)
+    rest = [("ok", 2, "one"), refused, ("ok", 4, "last")]
+    whole = read_delimited(spark, str(tmp_path), columns, multiline=True)
+    assert whole.collect() == [("ok", 1, 'two\r\n"lines"'), *rest]
+    assert read_delimited(spark, str(tmp_path), columns).collect() == [refused, refused, *rest]
+
+
 def test_whitespace_files(spark, tmp_path):
     path = tmp_path / "births.txt"
     path.write_text("age\tearly\n 30 \t TRUE\r\n\nNA maybe\n3kg FALSE\n30\n")
