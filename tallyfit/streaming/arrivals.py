@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfit.functions.columns import column
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Drop every row whose non-null ``key`` has been seen before, however long ago.
 
     Spark's streaming de-duplication shuffles every row, so a flood of copies would land on one
-    task. Copies that arrive together are therefore dropped where they are read.
+    task. Copies that arrive together are therefore dropped where they are read, which a stream
+    cannot do with built-in functions. Only the keys leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    thinned = stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(column(key)))
+    return thinned.dropDuplicates([key])

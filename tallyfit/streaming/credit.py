@@ -11,12 +11,13 @@ from tallyfit.operators.relational import append_rows
 from tallyfit.plans import job
 from tallyfit.plans.credit.model import saved_credit_model
 from tallyfit.plans.credit.uploads import parse_requests, refused, request_lines
-from tallyfit.session import concurrently, pin
+from tallyfit.session import concurrently, pin, scalar, task_count
 from tallyfit.sources.outputs import scratch_location
 from tallyfit.sources.tables import REQUEST_FILES
 from tallyfit.streaming.arrivals import first_arrivals
 from tallyfit.streaming.sink import StreamTable, run_stream
 
+_BYTES_PER_TASK = 32 * 2**20
 _COUNTED_STATUSES = {
     "n_scored": "ok",
     "n_no_age": "no_age",
@@ -71,9 +72,10 @@ def credit_stream_score(
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         # A batch has one partition per state store, however few files it holds.
-        cores = spark.sparkContext.defaultParallelism
-        files = pin(arrivals).coalesce(cores)
-        requests = parse_requests(request_lines(files).repartition(cores, "file_id", "line_no"))
+        files = pin(arrivals)
+        tasks = task_count(spark, scalar(files, "sum(octet_length(body))") or 0, _BYTES_PER_TASK)
+        files = files.coalesce(tasks)
+        requests = parse_requests(request_lines(files).repartition(tasks, "file_id", "line_no"))
         scored = model.score(requests)
         predictions = pin(scored.select("file_id", "line_no", "probability", "predicted_class"))
         concurrently(

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections import deque
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.session import small_table
-from tallyfit.sources.outputs import latest, publish
+from tallyfit.session import hadoop_path, small_table
+from tallyfit.sources.outputs import Run, write_json
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Appended parts of this size are not worth rewriting.
+_FULL_PART_BYTES = 2**30
 
 
 class StreamTable:
     """A table that takes each micro-batch once, even if the batch is replayed after a failure.
 
-    A batch is published together with the list of live parts, so readers see all of it or none.
+    A batch becomes visible with a numbered manifest of the live parts, so readers see all of it or
+    none. A pointer names a recent manifest, and nobody has to list the folder.
+
     Without ``merge`` rows are appended. With it the table is keyed: ``merge`` reduces rows to one
     per key, must not care about their order or grouping, and is applied when the table is read.
     An update thus costs about its own size rather than a rewrite of the table. Parts that hold
-    equally many batches are merged, which keeps their number logarithmic.
+    equally many batches are combined, which keeps their number logarithmic. A writer removes the
+    parts that it has itself written and superseded, once readers have had ``retention_seconds``.
     """
 
     def __init__(
@@ -30,43 +38,80 @@ class StreamTable:
         location: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        retention_seconds: float = 3_600,
     ):
         self._spark, self._location, self._schema, self._merge = spark, location, schema, merge
+        self._retention_seconds = retention_seconds
+        self._written: dict[str, str] = {}
+        self._superseded: deque[tuple[float, str]] = deque()
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch, unless the table already has it."""
-        manifest = self._manifest()
+        version, manifest = self._newest()
         if batch_id <= manifest["batch_id"]:
             # A replayed batch must still be computed, or the stream's state would miss its rows.
             rows.write.format("noop").mode("append").save()
             return
-        parts, batches = manifest["parts"], 1
-        if self._merge:
-            while parts and parts[-1]["batches"] <= batches:
-                batches += parts[-1]["batches"]
-                rows = rows.unionByName(self._read_parts([parts.pop()]))
-            rows = self._merge(rows)
-        with publish(self._spark, self._location) as run:
-            run.write_table("rows", rows)
-            parts.append({"run": run.path.rsplit("/", 1)[1], "batches": batches})
-            run.write_json("manifest", {"batch_id": batch_id, "parts": parts})
+        parts, absorbed, batches = manifest["parts"], [], 1
+        while parts and parts[-1]["batches"] <= batches and not parts[-1]["full"]:
+            batches += parts[-1]["batches"]
+            absorbed.append(parts.pop())
+        rows = rows.unionByName(self._read_parts(absorbed)) if absorbed else rows
+        parts.append(self._write_part(self._merge(rows) if self._merge else rows, batches))
+        self._commit(version + 1, {"batch_id": batch_id, "parts": parts})
+        self._retire(absorbed)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        parts = self._manifest()["parts"]
+        parts = self._newest()[1]["parts"]
         rows = self._read_parts(parts) if parts else small_table(self._spark, [], self._schema)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def _manifest(self) -> dict[str, Any]:
-        try:
-            return latest(self._spark, self._location).read_json("manifest")
-        except FileNotFoundError:
-            return {"batch_id": -1, "parts": []}
-
     def _read_parts(self, parts: list[dict[str, Any]]) -> DataFrame:
-        paths = [f"{self._location}/{part['run']}/rows" for part in parts]
+        paths = [f"{self._location}/parts/{part['name']}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _write_part(self, rows: DataFrame, batches: int) -> dict[str, Any]:
+        name = uuid.uuid4().hex
+        folder = f"{self._location}/parts/{name}"
+        rows.write.parquet(folder)
+        self._written[name] = folder
+        files, path = hadoop_path(self._spark, folder)
+        full = not self._merge and files.getContentSummary(path).getLength() >= _FULL_PART_BYTES
+        return {"name": name, "batches": batches, "full": full}
+
+    def _newest(self) -> tuple[int, dict[str, Any]]:
+        """The last manifest and its number. The pointer may lag behind, but never runs ahead."""
+        files, pointer = self._path("pointer")
+        marks = files.listStatus(pointer) if files.exists(pointer) else []
+        version = max((int(mark.getPath().getName()) for mark in marks), default=0)
+        while files.exists(self._path(f"manifests/{version + 1}.json")[1]):
+            version += 1
+        if not version:
+            return 0, {"batch_id": -1, "parts": []}
+        return version, Run(self._spark, self._location).read_json(f"manifests/{version}")
+
+    def _commit(self, version: int, manifest: dict[str, Any]) -> None:
+        """Publish a manifest by renaming it, and then move the pointer, an empty file's name."""
+        draft = f"manifests/draft-{uuid.uuid4().hex}.json"
+        write_json(self._spark, f"{self._location}/{draft}", manifest)
+        files, final = self._path(f"manifests/{version}.json")
+        if files.exists(final) or not files.rename(self._path(draft)[1], final):
+            raise RuntimeError(f"another writer has added a batch to {self._location}")
+        old, new = (self._path(f"pointer/{number}")[1] for number in (version - 1, version))
+        if not (files.exists(old) and files.rename(old, new)):
+            files.createNewFile(new)
+
+    def _retire(self, parts: list[dict[str, Any]]) -> None:
+        now, own = time.monotonic(), (self._written.pop(part["name"], None) for part in parts)
+        self._superseded.extend((now + self._retention_seconds, path) for path in own if path)
+        while self._superseded and self._superseded[0][0] <= now:
+            files, path = hadoop_path(self._spark, self._superseded.popleft()[1])
+            files.delete(path, True)
+
+    def _path(self, name: str) -> tuple[Any, Any]:
+        return hadoop_path(self._spark, f"{self._location}/{name}")
+
 
 def run_stream(
     stream: DataFrame,

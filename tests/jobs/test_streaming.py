@@ -26,6 +26,21 @@ def test_a_keyed_table_ignores_replays_and_merges_its_parts(spark, tmp_path):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_an_append_table_stays_compact_and_retires_only_its_own_parts(spark, tmp_path):
+    def add(batches):
+        table = StreamTable(spark, str(tmp_path), "id bigint", retention_seconds=0)
+        for batch_id in batches:
+            table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        return table
+
+    add([0])
+    [inherited] = (tmp_path / "parts").iterdir()
+    table = add(range(1, 9))
+    assert sorted(row.id for row in table.read().collect()) == list(range(9))
+    assert inherited.exists() and len(list((tmp_path / "parts").iterdir())) == 3
+    assert [mark.name for mark in (tmp_path / "pointer").glob("[0-9]*")] == ["9"]
+
+
 def test_the_monitor_survives_a_crash_late_visits_and_repeats(spark, tmp_path, monkeypatch):
     data_dir, output_dir = str(tmp_path / "in [1]"), str(tmp_path / "out")
 
