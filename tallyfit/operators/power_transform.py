@@ -21,10 +21,15 @@ _FINEST_STEP = 1e-3
 
 @dataclass(frozen=True)
 class BoxCox:
-    """``((y - shift)^power - 1) / power``, which is ``ln(y - shift)`` at power 0."""
+    """``(r^power - 1) / power``, which is ``ln r`` at power 0, of ``r = (y - shift) / unit``.
+
+    A fit takes the geometric mean as its unit. That changes the result only by a linear map, but
+    keeps the digits that a strongly negative power would otherwise round away.
+    """
 
     shift: float
     power: float
+    unit: float = 1.0
 
     @classmethod
     def fit(cls, df: DataFrame, name: str) -> BoxCox:
@@ -35,23 +40,30 @@ class BoxCox:
         if low == high:
             return cls(logarithm.shift, 1.0)
         with cached_blocks(values, [logarithm.forward_sql(y)]) as logs:
-            return cls(logarithm.shift, _best_power(logs))
+            n, total = logs.aggregate(lambda block: np.array([len(block), block.sum()]))
+            return cls(logarithm.shift, _best_power(logs, n, total), float(np.exp(total / n)))
 
     @property
     def logarithm(self) -> BoxCox:
         """The log transform with the same shift."""
         return BoxCox(self.shift, 0.0)
 
+    @property
+    def textbook(self) -> BoxCox:
+        """The same transform in the target's own unit."""
+        return BoxCox(self.shift, self.power)
+
     def forward_sql(self, sql: str) -> str:
         """SQL for the transformed value."""
-        log, power = f"ln({sql} - {literal(self.shift)})", literal(self.power)
+        log = f"ln(({sql} - {literal(self.shift)}) / {literal(self.unit)})"
+        power = literal(self.power)
         return f"(expm1({power} * {log}) / {power})" if self.power else log
 
     def inverse_sql(self, sql: str) -> str:
         """SQL for the original value; null if no value transforms to this one."""
         power = literal(self.power)
         log = f"log1p({power} * ({sql})) / {power}" if self.power else sql
-        return f"(exp({log}) + {literal(self.shift)})"
+        return f"(exp({log}) * {literal(self.unit)} + {literal(self.shift)})"
 
 
 def clipped_log_errors(
@@ -99,13 +111,12 @@ def clipped_log_errors(
     }
 
 
-def _best_power(logs: Blocks) -> float:
+def _best_power(logs: Blocks, n: float, total: float) -> float:
     """Search a grid of powers per pass, narrowing around the best; the problem is convex.
 
     Once values are divided by their geometric mean, the likelihood is highest where the variance
     of the transformed values is lowest.
     """
-    n, total = logs.aggregate(lambda block: np.array([len(block), block.sum()]))
     centre, reach = 0.0, 4.0
     while True:
         powers = centre + reach * _GRID

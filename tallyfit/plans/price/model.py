@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import all_finite
 from tallyfit.functions.numeric import bin_label
+from tallyfit.operators.binning import histograms
 from tallyfit.operators.joins import Lookup, pair_rows
 from tallyfit.operators.linear import LinearModel, least_squares
 from tallyfit.operators.metrics import percent_errors, regression_metrics
 from tallyfit.operators.moments import moments
+from tallyfit.operators.relational import align_schema
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import ranked
 from tallyfit.operators.selection import validation_table
 from tallyfit.operators.splits import Split
+from tallyfit.operators.trends import line_fits
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import (
     FEATURES,
@@ -30,10 +33,11 @@ from tallyfit.plans.price.preparation import (
     tidy,
     tidy_listings,
 )
-from tallyfit.session import concurrently, pin, small_table
+from tallyfit.session import concurrently, scalar, small_table
 from tallyfit.sources.exchange import export_sides, read_portable_model, write_portable_model
 from tallyfit.sources.outputs import OpenRun, Run, latest, publish
-from tallyfit.sources.tables import LISTING_FEED, PROPERTY_GROUPS, schema_of
+from tallyfit.sources.tables import LISTING_FEED
+from tallyfit.storage import store
 
 # The features that the production model does without.
 _LEFT_OUT = (
@@ -56,6 +60,7 @@ PORTABLE_FEATURES = [
 PRICE_EDGES = (0, 100, 200, 300, 500, 1000, 5000)
 PRICE_RANGES = ("$0-100", "$100-200", "$200-300", "$300-500", "$500-1000", "$1000+")
 REPORTED_FEATURES = 15
+RESIDUAL_BINS = 100
 
 
 @dataclass(frozen=True)
@@ -74,22 +79,26 @@ class PriceModel:
         return cls(groups, preparation, least_squares(rows, MODEL_FEATURES, "price"))
 
     def score(self, raw: DataFrame) -> DataFrame:
-        """Add the features and ``predicted_price`` to raw listings, each row on its own."""
-        prepared = self.preparation.apply(tidy(raw, self.groups))
+        """Add the features and ``predicted_price`` to raw listings, each row on its own.
+
+        An input column that the listings lack counts as missing in every row.
+        """
+        inputs = {name: LISTING_FEED.columns[name] for name in RAW_INPUTS}
+        aligned = align_schema(raw, dict(raw.dtypes) | inputs)
+        prepared = self.preparation.apply(tidy(aligned, self.groups))
         return prepared.withColumn("predicted_price", self.regression.prediction())
 
     def save(self, run: OpenRun) -> None:
         """Write the whole model into a run."""
         run.write_json("regression", self.regression.to_dict())
-        run.write_table("property_groups", self.groups.table)
+        run.write_lookup("property_groups", self.groups)
         self.preparation.save(run)
 
     @classmethod
     def load(cls, run: Run) -> PriceModel:
         """The inverse of :meth:`save`."""
-        groups = run.read_table("property_groups", schema_of(PROPERTY_GROUPS.columns))
         regression = LinearModel.from_dict(run.read_json("regression"))
-        return cls(Lookup(groups, ["property_type"]), PricePreparation.load(run), regression)
+        return cls(run.read_lookup("property_groups"), PricePreparation.load(run), regression)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> PriceModel:
@@ -136,25 +145,22 @@ def price_batch_score(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Price every message of the feed with the saved model; returns the written predictions."""
-    model = saved_price_model(spark, data_dir, model_dir)
-    scored = model.score(pin(LISTING_FEED.read_once(spark, data_dir, ["listing_id", *RAW_INPUTS])))
+    model, feed = concurrently(
+        spark,
+        lambda: saved_price_model(spark, data_dir, model_dir),
+        lambda: store(LISTING_FEED.read_once(spark, data_dir, ["listing_id", *RAW_INPUTS])),
+    )
+    scored = model.score(feed)
     with publish(spark, output_dir) as run:
         run.export("features", scored, ["feed_id", *model.regression.coefficients])
         predictions = scored.select("feed_id", "listing_id", "predicted_price")
         return run.write_csv("predictions", predictions)
 
 
-@job
-def price_accuracy_report(
-    spark: SparkSession,
-    data_dir: str,
-    predictions_dir: str | None = None,
-    output_dir: str | None = None,
+def _priced_predictions(
+    spark: SparkSession, data_dir: str, predictions_dir: str | None
 ) -> DataFrame:
-    """Compare written predictions with actual prices, overall and per price range.
-
-    ``predictions_dir`` is the output of :func:`price_batch_score`, which runs first without one.
-    """
+    """The written prediction of each message whose actual price is known, beside that price."""
     if predictions_dir:
         schema = "feed_id bigint, listing_id bigint, predicted_price double"
         predictions = latest(spark, predictions_dir).read_csv("predictions", schema)
@@ -165,14 +171,49 @@ def price_accuracy_report(
         predictions.select("feed_id", "predicted_price").dropna(),
         "feed_id",
     )
+    return pairs.where(all_finite("price"))
+
+
+@job
+def price_accuracy_report(
+    spark: SparkSession,
+    data_dir: str,
+    predictions_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Compare written predictions with actual prices, overall and per price range.
+
+    ``predictions_dir`` is the output of :func:`price_batch_score`, which runs first without one.
+    """
+    pairs = _priced_predictions(spark, data_dir, predictions_dir)
     ranges = F.array_compact(F.array(bin_label("price", PRICE_EDGES, PRICE_RANGES), F.lit("all")))
-    banded = pairs.where(all_finite("price")).withColumn("price_range", F.explode(ranges))
+    banded = pairs.withColumn("price_range", F.explode(ranges))
     absolute = regression_metrics(banded, "price", "predicted_price", ["price_range"])
     relative = percent_errors(banded, "price", "predicted_price", (20, 30), ["price_range"])
     with publish(spark, output_dir) as run:
         return run.write_csv("accuracy", absolute.join(relative, "price_range", "left"))
 
 
+@job
+def price_prediction_line(
+    spark: SparkSession,
+    data_dir: str,
+    predictions_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fit predicted on actual price; a slope below 1 shows a pull towards the mean.
+
+    Also gives the mean residual, actual less predicted, and writes a histogram of the residuals.
+    ``predictions_dir`` is the output of :func:`price_batch_score`, which runs first without one.
+    """
+    pairs = _priced_predictions(spark, data_dir, predictions_dir)
+    residuals = pairs.selectExpr("price - predicted_price AS residual")
+    with publish(spark, output_dir) as run:
+        run.write_table("residual_histogram", histograms(residuals, ["residual"], RESIDUAL_BINS))
+    mean = F.lit(scalar(residuals, "avg(residual)")).cast("double").alias("mean_residual")
+    return line_fits(pairs, "price", "predicted_price").select("n", "slope", "intercept", mean)
+
+
 @job
 def price_feature_impact(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None

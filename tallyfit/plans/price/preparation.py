@@ -26,6 +26,7 @@ from tallyfit.plans import job
 from tallyfit.session import concurrently, pin, scalar
 from tallyfit.sources.outputs import OpenRun, Run, publish
 from tallyfit.sources.tables import LISTINGS, PROPERTY_GROUPS
+from tallyfit.storage import store
 
 TEST_SHARE = 0.2
 FOLDS = 5
@@ -106,8 +107,8 @@ def priced_listings(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 def tidy_listings(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = RAW_INPUTS
 ) -> DataFrame:
-    """The priced listings after :func:`tidy`, pinned for the passes that follow."""
-    return pin(tidy(priced_listings(spark, data_dir, columns), property_groups(spark, data_dir)))
+    """The priced listings after :func:`tidy`, stored so that each pass reads only its columns."""
+    return store(tidy(priced_listings(spark, data_dir, columns), property_groups(spark, data_dir)))
 
 
 def latest_host(listings: DataFrame) -> int | None:
@@ -132,7 +133,8 @@ def fold_moments(
 def _local_prices(listings: DataFrame) -> tuple[Lookup, float]:
     """Each neighbourhood's median price, and the median of that figure over the listings."""
     medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE)
-    overall = quantiles(medians.table, LOCAL_PRICE, {"median": 0.5}, times=f"{LOCAL_PRICE}_rows")
+    times = f"{LOCAL_PRICE}_rows"
+    overall = quantiles(medians.table, LOCAL_PRICE, {"median": 0.5}, (), times, medians.max_rows)
     return medians, overall.collect()[0]["median"] or 0.0
 
 
@@ -163,15 +165,13 @@ class PricePreparation:
 
     def save(self, run: OpenRun) -> None:
         """Keep the state for scoring."""
-        run.write_table("neighbourhood_medians", self.medians.table)
+        run.write_lookup("neighbourhood_medians", self.medians)
         run.write_json("fill_values", self.fills.values)
 
     @classmethod
     def load(cls, run: Run) -> PricePreparation:
         """The inverse of :meth:`save`."""
-        schema = f"neighbourhood string, {LOCAL_PRICE} double"
-        medians = Lookup(run.read_table("neighbourhood_medians", schema), ["neighbourhood"])
-        return cls(medians, Imputer(run.read_json("fill_values")))
+        return cls(run.read_lookup("neighbourhood_medians"), Imputer(run.read_json("fill_values")))
 
 
 def features_of_all(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:

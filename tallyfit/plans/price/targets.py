@@ -41,9 +41,10 @@ def price_box_cox(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "price",
         f"{literal(transform.shift)} AS price_shift",
         f"{literal(transform.power)} AS best_lambda",
-        f"{transform.forward_sql('price')} AS box_cox",
+        f"{transform.textbook.forward_sql('price')} AS box_cox",
         f"{transform.logarithm.forward_sql('price')} AS log_target",
-    ).withColumn("restored", F.expr(transform.inverse_sql("box_cox")))
+        f"{transform.inverse_sql(transform.forward_sql('price'))} AS restored",
+    )
 
 
 @job

@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,6 +15,7 @@ from tallyfit.plans.trials.arms import trial_welch_test
 from tallyfit.plans.wine.cultivar import wine_class_report
 from tallyfit.session import pin
 from tallyfit.sources.tables import LISTING_FEED, WINE_SAMPLES
+from tallyfit.storage import Workspace, store
 
 
 @pytest.fixture
@@ -40,6 +43,20 @@ def test_only_partial_aggregates_are_shuffled(spark, data_dir, plan_of, job):
     assert shuffles(plan) == 1 and "partial_count" in plan
 
 
+def test_later_passes_read_only_their_columns_of_the_tidy_listings(spark, data_dir, plan_of):
+    plan = plan_of(tidy_listings(spark, data_dir).where("price > 100").select("listing_id"))
+    assert "ReadSchema: struct<listing_id:bigint,price:double>" in plan
+    assert "GreaterThan(price,100.0)" in plan
+
+
+def test_a_workspace_removes_only_its_own_tables(spark):
+    with Workspace(spark) as workspace:
+        passing = workspace.store(spark.range(3))
+        lasting = store(passing)
+    exists = [Path(urlparse(each.inputFiles()[0]).path).exists() for each in (passing, lasting)]
+    assert exists == [False, True] and lasting.count() == 3
+
+
 def test_assigning_a_split_needs_no_shuffle(spark, data_dir, plan_of):
     samples = WINE_SAMPLES.read(spark, data_dir)
     split = holdout(samples, "sample_id", 0.2, folds=5, strata="cultivar")

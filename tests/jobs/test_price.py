@@ -163,6 +163,18 @@ def test_batch_scores_and_accuracy_report(run, scored_feed, model_dir, tmp_path)
         assert_close(got[5:], [y.mean(), fitted.mean(), percent.median(), *shares])
 
 
+def test_prediction_line(spark, run, scored_feed, model_dir, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("predictions_dir", "output_dir")}
+    run(model.price_batch_score, model_dir=model_dir, output_dir=folders["predictions_dir"])
+    got = run(model.price_prediction_line, **folders)
+    known = scored_feed[np.isfinite(scored_feed.price)]
+    residuals = known.price - known.predicted_price
+    line = np.polyfit(known.price, known.predicted_price, 1)
+    assert_close(got, [[len(known), *line, residuals.mean()]])
+    bins = latest(spark, folders["output_dir"]).read_table("residual_histogram").orderBy("bin_no")
+    assert [row.n for row in bins.collect()] == list(np.histogram(residuals, 100)[0])
+
+
 def test_streamed_scores_keep_the_newest_message(run, scored_feed, model_dir):
     got = run(prices.price_stream_score, model_dir=model_dir, files_per_batch=1)
     ordered = scored_feed.sort_values(["updated_at", "feed_id"], na_position="first")

@@ -55,9 +55,13 @@ def test_one_hot_keeps_case_and_ignores_unseen_levels(table):
 
 
 def test_one_hot_refuses_too_many_levels_instead_of_dropping_some(spark):
-    names = spark.range(encoding.MAX_LEVELS + 1).selectExpr("string(id) AS name")
+    session = spark.newSession()
+    names = session.range(2_001).selectExpr("string(id) AS name")
     with pytest.raises(ValueError, match="levels"):
         encoding.OneHot.fit(names, ["name"])
+    assert encoding.learn_levels(names, ["name"], ["name_7"]) == {"name": (2_001, "0", "0", ["7"])}
+    session.conf.set("spark.tallyfit.maxLevels", 3_000)
+    assert len(encoding.OneHot.fit(names, ["name"]).features()) == 2_001
 
 
 def test_target_and_first_seen_encodings(table):
@@ -69,7 +73,8 @@ def test_target_and_first_seen_encodings(table):
 
 def test_crosstab(table):
     got = crosstab(table, "x.y", "Avg. Size", [2.0, 9.0])
-    assert sorted(got.collect()) == [("B", 1, 1), ("a'", 0, 0), ("b", 1, 0)]
+    wanted = {("B", 1, 1, 0, 0), ("a'", 0, 0, 1, 0), ("b", 1, 0, 1, 0), (None, 0, 0, 1, 1)}
+    assert set(got.collect()) == wanted and sum(sum(row[1:]) for row in wanted) == table.count()
 
 
 def test_scalers_invert_and_send_constants_to_zero(table):
@@ -113,6 +118,15 @@ def test_box_cox_recovers_the_power_and_inverts(spark, power):
     assert_close(restored.toPandas().squeeze(), skewed)
 
 
+def test_box_cox_inverts_at_a_strongly_negative_power(spark):
+    prices = 100 + np.random.default_rng(0).exponential(10, 1_400)
+    table = spark.createDataFrame([(y,) for y in prices.tolist()], "y double")
+    transform = BoxCox.fit(table, "y")
+    restored = table.selectExpr(transform.inverse_sql(transform.forward_sql("y")))
+    assert transform.power < -6
+    assert_close(restored.toPandas().squeeze(), prices, 1e-12)
+
+
 def test_box_cox_of_equal_values_and_outside_its_range(table):
     assert BoxCox.fit(table.selectExpr("-same AS y"), "y") == BoxCox(-0.1 - 1e-6, 1.0)
     assert table.selectExpr(BoxCox(0.0, 0.5).inverse_sql("-3")).first() == (None,)
