@@ -152,3 +152,42 @@ def sample_sizes(
             "needed_for_outcome": z_test_size,
         }
     )
+
+
+def planned_sizes(
+    df: DataFrame,
+    arm: str,
+    outcome: str,
+    by: Sequence[str],
+    lift_points: Sequence[int],
+    ratio_percents: Sequence[int],
+    alpha: float = 0.05,
+    power: float = 0.8,
+) -> DataFrame:
+    """Per segment, lift and ratio, the rows that a z test needs to detect that lift of a rate.
+
+    The baseline is the rate in the control arm, a lift is in percentage points, and a ratio is the
+    size of the treatment arm in percent of the control's. A target beyond 0 to 1 has no sizes.
+    """
+    if min(ratio_percents) <= 0:
+        raise ValueError("the treatment arm needs a positive size")
+    shift = literal(detectable_shift(alpha, power))
+    return (
+        df.where((column(arm) == ARMS["a"]) & column(outcome).isNotNull())
+        .groupBy(*map(column, by))
+        .agg(F.count("*").alias("n_baseline"), F.count_if(column(outcome)).alias("hits"))
+        .withColumn("lift_points", F.explode(F.lit(list(lift_points))))
+        .withColumn("ratio_pct", F.explode(F.lit(list(ratio_percents))))
+        .selectExpr(
+            *map(quoted, by),
+            "lift_points",
+            "ratio_pct",
+            "n_baseline",
+            "hits / n_baseline AS baseline_rate",
+            "(100 * hits + lift_points * n_baseline) / (100 * n_baseline) AS target_rate",
+            "nanvl(2 * asin(sqrt(target_rate)) - 2 * asin(sqrt(baseline_rate)), NULL) AS cohen_h",
+            f"ceil(pow(try_divide({shift}, cohen_h), 2) * (1 + 100 / ratio_pct)) AS needed_a",
+            "(needed_a * ratio_pct + 99) DIV 100 AS needed_b",
+            "needed_a + needed_b AS needed_total",
+        )
+    )

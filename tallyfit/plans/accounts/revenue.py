@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import all_finite
 from tallyfit.operators.joins import lookup_join
 from tallyfit.operators.profile import group_summary
+from tallyfit.operators.ranking import row_numbers, running_share
 from tallyfit.operators.relational import run_sql
 from tallyfit.operators.scenarios import profit_scenarios
 from tallyfit.plans import job
@@ -66,3 +68,16 @@ def unit_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = ["fixed_cost", "variable_cost"]
     risks = profit_scenarios(ledger, "unit_id", "revenue", costs, SCENARIOS)
     return risks.withColumnRenamed("n_periods", "n_months")
+
+
+@job
+def unit_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the business units by total revenue, with the running share of all revenue.
+
+    Totals that are equal in whole cents tie, and the lower id goes first.
+    """
+    months = UNIT_LEDGER.read(spark, data_dir, ["unit_id", "revenue"]).where(all_finite("revenue"))
+    totals = months.groupBy("unit_id").agg(F.sum("revenue").alias("total_revenue"))
+    placed = row_numbers(totals, [F.round("total_revenue", 2).desc(), "unit_id"])
+    shares = running_share(placed, ["place"], "total_revenue")
+    return shares.withColumnRenamed("share", "revenue_share")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import cells, finite
+from tallyfit.functions.numeric import row_mean
 from tallyfit.operators.binning import histograms
 from tallyfit.operators.metrics import agreement
 from tallyfit.operators.outliers import percentile_outliers
@@ -15,6 +18,7 @@ from tallyfit.operators.profile import (
     ranked_levels,
 )
 from tallyfit.operators.quantiles import approximate_quantiles
+from tallyfit.operators.ranking import dense_rank, row_numbers
 from tallyfit.operators.trends import trend_lines
 from tallyfit.plans import job
 from tallyfit.session import pin
@@ -42,6 +46,12 @@ HISTOGRAM_BINS = 50
 REPORTED_PERCENTS = (1, 25, 50, 75, 99)
 # The quantiles beyond which a price counts as extreme.
 PRICE_BOUNDS = (0.00025, 0.99925)
+SCORED_MEASURES = {
+    "price": "price",
+    "rating": "review_scores_rating",
+    "reviews": "number_of_reviews",
+}
+TIED_MEANS = 1e-9
 
 
 @job
@@ -130,3 +140,23 @@ def area_grouping_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement(listings, "neighbourhood", "zipcode").withColumnsRenamed(
         {"n_a": "n_neighbourhoods", "n_b": "n_zipcodes"}
     )
+
+
+@job
+def neighbourhood_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all neighbourhoods by mean price, rating and reviews, and order them by mean rank.
+
+    A neighbourhood without values for a measure has no rank there, and its other ranks decide.
+    """
+    listings = LISTINGS.read_once(spark, data_dir, ["neighbourhood", *SCORED_MEASURES.values()])
+    means = (F.avg(finite(of)).alias(f"mean_{name}") for name, of in SCORED_MEASURES.items())
+    places = listings.dropna(subset="neighbourhood").groupBy("neighbourhood")
+    summary = pin(places.agg(F.count("*").alias("n_listings"), *means))
+    measures = cells(summary, summary.columns[2:], keep=summary.columns)
+    ranked = dense_rank(measures, "value", "neighbourhood", ["column_no"], absolute=TIED_MEANS)
+    ranks = [f"{name}_rank" for name in SCORED_MEASURES]
+    card = ranked.groupBy(summary.columns).agg(
+        *(F.expr(f"max(IF(column_no = {i}, rank, NULL)) {name}") for i, name in enumerate(ranks))
+    )
+    scored = card.withColumn("mean_rank", row_mean(*ranks))
+    return row_numbers(scored, [F.asc_nulls_last("mean_rank"), "neighbourhood"])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.operators.experiments import (
     in_arms,
     mean_intervals,
+    planned_sizes,
     proportion_test,
     sample_sizes,
     welch_test,
@@ -47,3 +50,17 @@ def trial_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_sizes(visits, "arm", "spend", "converted", ["trial_id"]).withColumnsRenamed(
         {"needed_for_value": "needed_for_spend", "needed_for_outcome": "needed_for_conversion"}
     )
+
+
+@job
+def trial_planned_sizes(
+    spark: SparkSession,
+    data_dir: str,
+    lifts: Sequence[int] = (3, 4),
+    ratios: Sequence[int] = (100, 50),
+    level: float = 0.05,
+    power: float = 0.8,
+) -> DataFrame:
+    """Plan follow-up trials: the visits per arm needed to detect a lift of the control's rate."""
+    visits = _visits(spark, data_dir, "converted")
+    return planned_sizes(visits, "arm", "converted", ["trial_id"], lifts, ratios, level, power)

@@ -21,19 +21,28 @@ def pytest_addoption(parser):
     parser.addoption("--large-plans", action="store_true", help="plan as if all tables were huge")
 
 
+def plan_for_large_tables(patch: pytest.MonkeyPatch) -> None:
+    """Have groups sliced, lookups salted and neighbours searched by cell, however few the rows."""
+    patch.setattr(ranking, "WINDOW_ROWS", 0)
+    patch.setattr(joins, "BROADCAST_BYTES", 0)
+    patch.setattr(joins, "ROWS_PER_TASK", 50)
+    patch.setitem(vars(tiling.DEFAULT_LIMITS), "broadcast_queries", 0)
+    patch.setitem(vars(tiling.DEFAULT_LIMITS), "cell_donors", 64)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def size_limits(request):
-    """With ``--large-plans``, groups are sliced, lookups salted and neighbours searched by cell."""
     with pytest.MonkeyPatch.context() as patch:
         if request.config.getoption("--large-plans"):
-            patch.setattr(ranking, "WINDOW_ROWS", 0)
-            patch.setattr(joins, "BROADCAST_BYTES", 0)
-            patch.setattr(joins, "ROWS_PER_TASK", 50)
-            patch.setitem(vars(tiling.DEFAULT_LIMITS), "broadcast_queries", 0)
-            patch.setitem(vars(tiling.DEFAULT_LIMITS), "cell_donors", 64)
+            plan_for_large_tables(patch)
         yield
 
 
+@pytest.fixture
+def large_plans(monkeypatch):
+    plan_for_large_tables(monkeypatch)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {

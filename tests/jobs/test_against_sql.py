@@ -37,6 +37,7 @@ DEFINITIONS = {
     profile.listing_level_counts: "level_counts",
     profile.listing_numeric_profile: "numeric_profile",
     profile.neighbourhood_price_stats: "neighbourhood_prices",
+    profile.neighbourhood_scorecard: "neighbourhood_ranks",
     profile.price_box_stats: "price_boxes",
     profile.price_percentile_outliers: "price_outliers",
     profile.price_trend_lines: "price_trends",
@@ -50,6 +51,7 @@ DEFINITIONS = {
     response.campaign_chi2_scores: "chi2_scores",
     response.campaign_ingest: "parsed_calls",
     revenue.shipment_group_stats: "shipment_values",
+    revenue.unit_revenue_share: "revenue_shares",
     revenue.vendor_revenue_sql: "vendor_offers",
     spend.spend_ecdf: "spend_steps",
     trials.trial_stream_monitor: "arm_totals",
@@ -65,3 +67,12 @@ DEFINITIONS = {
 @pytest.mark.parametrize("job", DEFINITIONS)
 def test_job_equals_its_definition(job, run, defined):
     assert_same_rows(run(job), defined(DEFINITIONS[job]))
+
+
+@pytest.mark.usefixtures("large_plans")
+@pytest.mark.parametrize(
+    "job",
+    [preparation.listing_clean, credit_preparation.credit_prepare, revenue.unit_revenue_share],
+)
+def test_the_plans_for_large_tables_give_the_same_rows(job, spark, data_dir, defined):
+    assert_same_rows(job(spark, data_dir).toArrow().to_pandas(), defined(DEFINITIONS[job]))

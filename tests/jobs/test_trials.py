@@ -1,11 +1,13 @@
 """A/B statistics, distribution fits and scenarios against direct computations."""
 
+import itertools
 import math
 from statistics import NormalDist
 
 import numpy as np
 import pytest
 
+from tallyfit.operators.experiments import planned_sizes
 from tallyfit.plans.accounts.revenue import unit_loss_risk, vendor_revenue_sql
 from tallyfit.plans.trials import arms, spend
 from tests import brute_force as bf
@@ -45,7 +47,14 @@ def test_mean_intervals(run, visits):
         assert_close([tail, low + high], [0.05, 2 * mean])
 
 
+def assert_keys(got, visits, keys, needed=()):
+    """One row for each key that a visit in either arm has."""
+    known = visits[visits.arm.isin(["A", "B"])].dropna(subset=[*keys, *needed])
+    bf.assert_same_rows(got[keys], known[keys].drop_duplicates())
+
+
 def test_welch(run, visits):
+    assert_keys(run(arms.trial_welch_test), visits, ["trial_id"], ["spend"])
     for row in run(arms.trial_welch_test).itertuples():
         a, b = both_arms(visits[visits.trial_id == row.trial_id], "spend")
         assert_close(row[2:6], [len(a), len(b), a.mean(), b.mean()])
@@ -60,6 +69,7 @@ def test_welch(run, visits):
 
 
 def test_proportions(run, visits):
+    assert_keys(run(arms.trial_proportion_test), visits, ["trial_id", "channel"], ["converted"])
     groups = dict(list(visits.groupby(["trial_id", "channel"])))
     for row in run(arms.trial_proportion_test).itertuples():
         a, b = both_arms(groups[row.trial_id, row.channel], "converted")
@@ -84,7 +94,8 @@ def t_test_power(effect, n):
 
 
 def test_sample_sizes(run, visits):
-    for trial, d, h, for_spend, for_conversion in run(arms.trial_sample_sizes).to_numpy()[:20]:
+    assert_keys(run(arms.trial_sample_sizes), visits, ["trial_id"])
+    for trial, d, h, for_spend, for_conversion in run(arms.trial_sample_sizes).to_numpy():
         own = visits[visits.trial_id == trial]
         (a, b), rates = both_arms(own, "spend"), both_arms(own, "converted")
         assert_close(d, (b.mean() - a.mean()) / math.sqrt((a.var() + b.var()) / 2))
@@ -98,6 +109,29 @@ def test_sample_sizes(run, visits):
             assert fewer < 0.8 <= enough
 
 
+def test_planned_sizes(run, visits):
+    got = run(arms.trial_planned_sizes)
+    controls = visits[visits.arm == "A"].dropna(subset="converted").groupby("trial_id").converted
+    keys = itertools.product(controls.groups, (3, 4), (50, 100))
+    assert sorted(zip(got.trial_id, got.lift_points, got.ratio_pct)) == list(keys)
+    for row in got.itertuples():
+        own, ratio = controls.get_group(row.trial_id), row.ratio_pct / 100
+        rates = [own.mean(), own.mean() + row.lift_points / 100]
+        [h] = np.diff(2 * np.arcsin(np.sqrt(rates)))
+        assert_close(row[4:8], [len(own), *rates, h])
+        shifts = h * np.sqrt(np.array([row.needed_a - 1, row.needed_a]) * ratio / (1 + ratio))
+        fewer, enough = normal_cdf(shifts - 1.95996398454) + normal_cdf(-shifts - 1.95996398454)
+        assert fewer < 0.8 <= enough
+        assert row.needed_b == math.ceil(ratio * row.needed_a) == row.needed_total - row.needed_a
+
+
+def test_planned_sizes_at_the_edges(spark):
+    rows = [(rate, "A", n < rate) for rate in (9, 97, 98) for n in range(100)]
+    table = spark.createDataFrame([*rows, (9, "B", True)], "rate int, arm string, hit boolean")
+    got = planned_sizes(table, "arm", "hit", ["rate"], [3], [100]).orderBy("rate")
+    assert [row.needed_total for row in got.collect()] == [2 * 1_632, 2 * 130, None]
+
+
 def test_closed_form_fits(run, spends):
     got = run(spend.spend_distribution_fit)
     assert len(got) == 3 * sum(len(set(x)) > 1 for x in spends.values())
@@ -155,13 +189,17 @@ def test_shape_fits_reach_the_maximum(run, spends):
         assert_close(row.ks_d, ks_distance(area + (row.family == "t") / 2), 1e-5)
 
 
-def test_family_ranking(run):
-    got = run(spend.spend_family_ranking).query("n >= 100")
-    assert set(got.groupby("trial_id").size()) == {23} and got.converged.mean() > 0.98
+def test_family_ranking(run, spends):
+    got = run(spend.spend_family_ranking)
+    fitted = {trial: 23 for trial, x in spends.items() if len(set(x)) > 3}
+    assert dict(got.groupby("trial_id").place.nunique()) == fitted
+    assert got.converged.all() and set(got.outcome) == {"maximum", "on_bound"}
+    assert np.isfinite(got[["log_likelihood", "ks_d"]]).all(axis=None)
     for _, fits in got.dropna().sort_values("place").groupby("trial_id"):
         assert fits.ks_d.round(8).is_monotonic_increasing and fits.p_value.iloc[0] > 0.01
-    # A family fits at least as well as those that it contains.
-    mean = got.assign(mean=got.log_likelihood / got.n).pivot(index="trial_id", columns="family")
+    # With enough values for one clear maximum, a family fits as well as those that it contains.
+    mean = got.assign(mean=got.log_likelihood / got.n).query("n >= 100")
+    mean = mean.pivot(index="trial_id", columns="family")
     contained = {
         "chi2": "gamma",
         "gamma": "expon",
