@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
+from tallyfit.llm.expressions import let
 from tallyfit.llm.rows import DEFAULT_FIELDS, KEY, Fields
 from tallyfit.storage import Workspace, store
 
@@ -23,6 +24,8 @@ FEATURES = 2**18
 
 # Weights are whole multiples of this, so their sums do not depend on the order of the rows.
 _UNIT = 2.0**-20
+# A feature in fewer examples than this is not tested for a weight of its own.
+_LEAST_EXAMPLES = 3
 _FEATURE = f"pmod(xxhash64(word), {FEATURES})"
 
 
@@ -48,16 +51,19 @@ class DomainClassifier:
         """Learn from the documents of at most ``max_examples`` labels, chosen by a hash of the id.
 
         ``labels`` has the id column and ``label_name``. Labels that are null, not in ``domains``
-        or without a document are ignored, and copies of a text count once per label. A domain
-        without examples is never predicted; with no examples at all, all are equally likely.
+        or without a document are ignored. Copies of a text count once per label, and so do most
+        near copies, whose words would otherwise pass for marks of their domain. A domain without
+        examples is never predicted; with no examples at all, all are equally likely.
         """
         number = F.array_position(F.lit(list(domains)), column(label_name).cast("string")) - 1
         known = labels.select(fields.id.alias("id"), number.alias("domain")).where("domain >= 0")
         sample = known.distinct().orderBy(F.xxhash64("id"), "domain").limit(max_examples)
         texts = docs.select(fields.id.alias("id"), fields.text.alias("text"))
+        labelled = texts.join(F.broadcast(sample), "id")
+        alike = labelled.groupBy("domain", _sketch(F.col("text")).alias("sketch"))
         per_domain = [F.count_if(F.col("domain") == d).alias(f"n{d}") for d in range(len(domains))]
         with Workspace(docs.sparkSession) as workspace:
-            examples = workspace.store(texts.join(F.broadcast(sample), "id").drop("id").distinct())
+            examples = workspace.store(alike.agg(F.min("text").alias("text")))
             sizes = list(examples.agg(*per_domain).first())
             word = F.explode(F.array_distinct(_tokens(F.col("text")))).alias("word")
             by_feature = examples.select("domain", word).groupBy(F.expr(_FEATURE).alias("feature"))
@@ -100,10 +106,21 @@ def _tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
 
 
+def _sketch(text: Column) -> Column:
+    """The least hash of five consecutive tokens, which near copies tend to share."""
+
+    def hashes(tokens: Column) -> Column:
+        return F.transform(tokens, lambda _, at: F.xxhash64(F.slice(tokens, at + 1, 5)))
+
+    return F.array_min(let(_tokens(text), hashes))
+
+
 def _weights(counts: DataFrame, commonest: int) -> tuple[list[float], DataFrame]:
     """The shared weight of each domain, and what telling features add to it."""
     names = counts.columns[1:]
-    totals = [total or 0 for total in counts.agg(*map(F.sum, names)).first()]
+    is_tested = sum(map(F.col, names)) >= _LEAST_EXAMPLES
+    summary = counts.agg(F.count_if(is_tested), *map(F.sum, names)).first()
+    n_tested, *totals = (value or 0 for value in summary)
     base, base_total = F.col(names[commonest]), totals[commonest]
 
     def own_weight(count: Column, total: int) -> Column:
@@ -114,7 +131,7 @@ def _weights(counts: DataFrame, commonest: int) -> tuple[list[float], DataFrame]
             for seen, expected in ((count, share), (base, 1 - share))
         )
         ratio = (count / share + 1) / (base / (1 - share) + 1)
-        return F.when(sum(terms) > math.log(FEATURES), F.log(ratio))
+        return F.when(is_tested & (sum(terms) > math.log(n_tested + 1)), F.log(ratio))
 
     weights = [own_weight(F.col(name), total) for name, total in zip(names, totals)]
 
