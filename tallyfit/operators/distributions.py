@@ -24,7 +24,7 @@ from tallyfit.functions.probability import kolmogorov_p_value, normal_cdf
 from tallyfit.operators.binning import bin_no_sql
 from tallyfit.operators.joins import Lookup, lookup_join, shuffle_join
 from tallyfit.operators.ranking import ecdf, tolerant_place
-from tallyfit.session import pin, task_count
+from tallyfit.session import concurrently, pin, task_count
 
 
 class ClosedForm(NamedTuple):
@@ -52,6 +52,7 @@ _GROUPS_AT_ONCE = 256
 _VALUES_PER_TASK = 2_000_000
 # The lowest and the highest value bound the support, so each has a bin to itself.
 _EXTREMES = ("n_up_to = n", "n_up_to = n_total")
+_MAX_FIT_BYTES = 512
 _VERDICT = "parameters array<double>, on_bound boolean, log_likelihood double, ks_d double"
 _SEARCH = "family string, frame array<double>, point array<double>, axes array<array<double>>"
 
@@ -138,10 +139,6 @@ class GroupedSample:
             "fitted_density",
         )
 
-    @cached_property
-    def _size(self) -> int:
-        return self._steps.count()
-
     def _by_formula(self, families: Sequence[str], min_distinct: int) -> DataFrame:
         moments = (
             self._extents.attach(self._steps)
@@ -170,17 +167,24 @@ class GroupedSample:
         )
 
     def _by_search(self, families: Sequence[str], min_distinct: int) -> DataFrame:
-        tasks = task_count(self._steps.sparkSession, self._size * len(families), _VALUES_PER_TASK)
-        starts = pin(self._starts(families, min_distinct, tasks))
+        work = self._steps.count() * len(families)
+        tasks = task_count(self._steps.sparkSession, work, _VALUES_PER_TASK)
+        starts, runs = concurrently(
+            self._steps.sparkSession,
+            lambda: pin(self._starts(families, min_distinct, tasks)),
+            lambda: pin(self._runs(tasks)),
+        )
         unfinished, finished = starts.dropna(subset="point"), [starts.where("point IS NULL")]
-        while not unfinished.isEmpty():
-            stepped = pin(self._step(unfinished, tasks))
+        n_fits, n_unfinished = starts.selectExpr("count(*)", "count(point)").first()
+        while n_unfinished:
+            stepped = pin(_step(unfinished, _on_runs(runs, unfinished, n_unfinished)))
             finished.append(stepped.where("NOT improved").drop("improved"))
             unfinished = stepped.where("improved").drop("improved")
+            n_unfinished = unfinished.count()
         assess = F.pandas_udf(_assess, _VERDICT)
         run = ("steps.x", "steps.n", "steps.n_up_to", "n_total")
         return (
-            self._on_runs(reduce(DataFrame.unionByName, finished).drop("axes"), tasks)
+            _on_runs(runs, reduce(DataFrame.unionByName, finished).drop("axes"), n_fits)
             .withColumn("verdict", assess("family", "frame", "point", *run))
             .selectExpr("group", "family", "n_total AS n", "verdict.*")
             .groupBy("group", "family", "n", "parameters", "on_bound")
@@ -213,39 +217,43 @@ class GroupedSample:
         schema = f"group {summaries.dtypes[0][1]}, {_SEARCH}"
         return summaries.repartitionById(shares * len(families), task).mapInPandas(_start, schema)
 
-    def _step(self, fits: DataFrame, tasks: int) -> DataFrame:
-        """Move each fit to the point around it that is likeliest for all values of its group."""
-        likelihoods = F.pandas_udf(_log_likelihoods, "array<double>")
-        per_run = likelihoods("family", "frame", "point", F.flatten("axes"), "steps.x", "steps.n")
-        best = (
-            self._on_runs(fits, tasks)
-            .withColumn("parts", per_run)
-            .selectExpr("group", "family", "n_total", "posexplode_outer(parts) AS (choice, part)")
-            .groupBy("group", "family", "choice")
-            .agg(F.expr("sum(part / n_total) AS mean"))
-            .groupBy("group", "family")
-            .agg(
-                F.expr("max_by(choice, struct(round(mean, 11), -choice)) AS choice"),
-                F.expr(f"max(mean) > max(IF(choice = 0, mean, NULL)) + {LEAST_GAIN} AS improved"),
-            )
-        )
-        axis = f"axes[int((choice - 1) DIV {len(_STRIDES)})]"
-        stride = element_sql(_STRIDES, f"(choice - 1) % {len(_STRIDES)}")
-        moved = f"IF(choice = 0, point, zip_with(point, {axis}, (at, way) -> at + {stride} * way))"
-        chosen = shuffle_join(fits, best, ["group", "family"])
-        return chosen.withColumn("point", F.expr(moved)).drop("choice")
-
-    def _on_runs(self, fits: DataFrame, tasks: int) -> DataFrame:
-        """Each fit beside each bounded run of its group's sorted values, which is in ``steps``."""
-        per_group = fits.groupBy("group").agg(F.expr("collect_list(struct(* EXCEPT (group))) fits"))
-        runs = (
+    def _runs(self, tasks: int) -> DataFrame:
+        """Each group's sorted values in bounded runs, as the array ``steps``."""
+        return (
             self._steps.withColumn("run", F.expr(f"n_up_to DIV {_RUN_LENGTH}"))
             .repartition(tasks, "group", "run")
             .groupBy("group", "n_total", "run")
             .agg(F.expr("collect_list(struct(x, n, n_up_to)) AS steps"))
         )
-        joined = Lookup(per_group, ["group"]).attach(runs, ["run"])
-        return joined.selectExpr("group", "n_total", "steps", "inline(fits)")
+
+
+def _on_runs(runs: DataFrame, fits: DataFrame, n_fits: int) -> DataFrame:
+    """Each fit beside each run of its group."""
+    per_group = fits.groupBy("group").agg(F.expr("collect_list(struct(* EXCEPT (group))) AS fits"))
+    joined = Lookup(per_group, ["group"], n_fits * _MAX_FIT_BYTES).attach(runs, ["run"])
+    return joined.selectExpr("group", "n_total", "steps", "inline(fits)")
+
+
+def _step(fits: DataFrame, on_runs: DataFrame) -> DataFrame:
+    """Move each fit to the point around it that is likeliest for all values of its group."""
+    likelihoods = F.pandas_udf(_log_likelihoods, "array<double>")
+    per_run = likelihoods("family", "frame", "point", F.flatten("axes"), "steps.x", "steps.n")
+    best = (
+        on_runs.withColumn("parts", per_run)
+        .selectExpr("group", "family", "n_total", "posexplode_outer(parts) AS (choice, part)")
+        .groupBy("group", "family", "choice")
+        .agg(F.expr("sum(part / n_total) AS mean"))
+        .groupBy("group", "family")
+        .agg(
+            F.expr("max_by(choice, struct(round(mean, 11), -choice)) AS choice"),
+            F.expr(f"max(mean) > max(IF(choice = 0, mean, NULL)) + {LEAST_GAIN} AS improved"),
+        )
+    )
+    axis = f"axes[int((choice - 1) DIV {len(_STRIDES)})]"
+    stride = element_sql(_STRIDES, f"(choice - 1) % {len(_STRIDES)}")
+    moved = f"IF(choice = 0, point, zip_with(point, {axis}, (at, way) -> at + {stride} * way))"
+    chosen = shuffle_join(fits, best, ["group", "family"])
+    return chosen.withColumn("point", F.expr(moved)).drop("choice")
 
 
 def _start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
