@@ -5,8 +5,10 @@ add ``r[i] t[i] p[i, d]`` tokens to domain ``d``, where ``p`` is a classifier's
 rates minimise the sum over domains of ``(expected - target)² / supply`` within ``[0, max_rate]``.
 
 Projected gradient descent finds them, from equal rates. With each document weighted by its tokens,
-the curvature of that sum is at most 1, so a step of 1 always descends. A step is one aggregation,
-and only the totals of the domains leave the executors.
+the curvature of that sum is at most 1, so the plain step of length 1 always descends. Where domains
+overlap it creeps, so each pass also tries the gradient scaled by the curvature among the rates that
+are not on a bound (Bertsekas, 1982), and takes whichever step does best. A pass is one aggregation,
+and only sums per domain leave the executors.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ from tallyfit.llm.expressions import count_up
 from tallyfit.llm.rows import DEFAULT_FIELDS, KEY, Fields, attach
 from tallyfit.storage import Workspace, store
 
+# The steps that a pass tries: how much of the plain gradient step is in each, and its length.
+_TRIALS = ((1.0, 1), (0.1, 1), (0.01, 1), (0.001, 1), (0.001, 4))
 _STEPS_PER_TABLE = 8
 
 
@@ -58,7 +64,7 @@ def mix_to_targets(
 
     The mixture has ``total_tokens`` tokens, or as many as the corpus. A domain without a weight is
     aimed at zero, and one without any supply leaves its weight to the others. The descent stops
-    when a step moves the rates by less than ``tolerance`` of their start, as a mean over tokens.
+    when the relative error of the totals, or what a step takes off it, is below ``tolerance``.
 
     Every row stays and gains ``n_tokens``, ``posteriors`` (by domain), ``domain`` (the likeliest;
     the first of equals), ``rate`` and ``copies``: the rate, rounded up or down by a hash of id and
@@ -70,14 +76,10 @@ def mix_to_targets(
     with Workspace(docs.sparkSession) as workspace:
         members = workspace.store(classifier.posteriors(docs, fields))
         supply = _token_sums(members, *_shares(F.lit(1.0), len(domains)))
-        tokens = sum(supply)
-        budget = tokens if total_tokens is None else total_tokens
+        budget = supply.sum() if total_tokens is None else total_tokens
         wanted = [weights.get(name, 0) if have else 0 for name, have in zip(domains, supply)]
-        targets = [budget * weight / (sum(wanted) or 1) for weight in wanted]
-        start = min(budget / (tokens or 1), max_rate)
-        rated, expected = _descend(
-            members, supply, targets, start, max_rate, tolerance * start * tokens, workspace
-        )
+        targets = budget * np.array(wanted) / (sum(wanted) or 1)
+        rated, expected = _descend(members, supply, targets, max_rate, tolerance, workspace)
         rated = rated.withColumn("rate", F.expr("IF(n_tokens > 0, rate, 0D)"))
         copies = F.floor(F.col("rate") + uniform(*KEY, seed=seed)).cast("int")
         drawn = store(rated.withColumn("copies", copies))
@@ -93,31 +95,44 @@ def mix_to_targets(
             "copies": own["copies"],
         }
 
-    by_domain = (dict(zip(domains, values)) for values in (supply, targets, expected))
+    by_domain = (dict(zip(domains, values.tolist())) for values in (supply, targets, expected))
     return Mixture(attach(docs, drawn, fields, outputs), *by_domain)
 
 
 def _descend(
     members: DataFrame,
-    supply: list[float],
-    targets: list[float],
-    start: float,
+    supply: np.ndarray,
+    targets: np.ndarray,
     max_rate: float,
-    least_movement: float,
+    tolerance: float,
     workspace: Workspace,
-) -> tuple[DataFrame, list[float]]:
+) -> tuple[DataFrame, np.ndarray]:
     """The members with their fitted ``rate``, and the expected tokens of each domain."""
+    size, scale = len(supply), np.where(supply > 0, supply, 1)
+    start = min(targets.sum() / (supply.sum() or 1), max_rate)
     rated = members.withColumn("rate", F.lit(float(start)))
-    expected, steps = [start * have for have in supply], 0
-    while True:
-        gaps = [(goal - now) / (have or 1) for goal, now, have in zip(targets, expected, supply)]
-        pull = sum(F.col("posteriors")[d] * gap for d, gap in enumerate(gaps))
-        rate = F.least(F.greatest(F.col("rate") + pull, F.lit(0.0)), F.lit(float(max_rate)))
-        movement = F.abs(rate - F.col("rate"))
-        moved, *expected = _token_sums(rated, movement, *_shares(rate, len(gaps)))
-        rated, steps = rated.withColumn("rate", rate), steps + 1
-        if moved <= least_movement:
-            return rated, expected
+    expected, curvature = start * supply, np.diag(scale)
+    is_free = ((F.col("rate") > 0) & (F.col("rate") < max_rate)).cast("double")
+    products = [pair for share in _shares(is_free, size) for pair in _shares(share, size)]
+
+    def error(totals: np.ndarray) -> float:
+        return math.sqrt(((totals - targets) ** 2 / scale).sum() / scale.sum())
+
+    def projected_step(damping: float, length: float) -> Column:
+        metric = (1 - damping) * curvature + damping * np.diag(scale)
+        pulls = np.linalg.solve(metric, length * (targets - expected)).tolist()
+        moved = F.col("rate") + sum(F.col("posteriors")[d] * pull for d, pull in enumerate(pulls))
+        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+
+    for steps in count(1):
+        trials = [projected_step(*trial) for trial in _TRIALS]
+        shares = (share for trial in trials for share in _shares(trial, size))
+        sums = _token_sums(rated, *products, *shares).reshape(-1, size)
+        rate, reached = min(zip(trials, sums[size:]), key=lambda trial: error(trial[1]))
+        rated = rated.withColumn("rate", rate)
+        if min(error(reached), error(expected) - error(reached)) <= tolerance * start:
+            return rated, reached
+        expected, curvature = reached, sums[:size]
         if steps % _STEPS_PER_TABLE == 0:
             rated = workspace.store(rated)
             workspace.release(members)
@@ -128,7 +143,7 @@ def _shares(rate: Column, domains: int) -> list[Column]:
     return [rate * F.col("posteriors")[d] for d in range(domains)]
 
 
-def _token_sums(members: DataFrame, *values: Column) -> list[float]:
+def _token_sums(members: DataFrame, *values: Column) -> np.ndarray:
     """Each value summed over all tokens of the corpus."""
     tokens = F.col("repeats") * F.col("n_tokens")
-    return [total or 0.0 for total in members.agg(*(F.sum(tokens * x) for x in values)).first()]
+    return np.array(members.agg(*(F.zeroifnull(F.sum(tokens * x)) for x in values)).first())

@@ -1,17 +1,20 @@
 """Domain posteriors and the sampling rates fitted to them."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyfit.llm import jobs
+from tallyfit.llm import jobs, mixing
 from tallyfit.llm.domains import DomainClassifier
 from tallyfit.llm.mixing import mix_to_targets
 from tests.llm.cases import ODD_ROWS, collected, prose, split, table
 
 LABEL_SCHEMA = "doc_id bigint, domain string"
 DOMAINS = ["news", "code", "verse", "unseen"]
+SIZES = ("1 AS repeats", "1 + doc_id % 50 AS n_tokens")
 TRUTH = {number: DOMAINS[(number % 10 > 5) + (number % 10 > 7)] for number in range(600)}
 ROWS = [
     *((n, f"{prose(n, 5 + n % 40)} {f'{domain} ' * (n % 7 > 0)}") for n, domain in TRUTH.items()),
@@ -51,9 +54,7 @@ def test_expected_tokens_meet_the_targets(spark, classifier, capsys):
 
 
 def test_targets_out_of_reach_get_the_least_squares_rates(spark, classifier):
-    mixture = mix_to_targets(
-        table(spark, ROWS), classifier, {"verse": 1}, max_rate=2, tolerance=2e-3
-    )
+    mixture = mix_to_targets(table(spark, ROWS), classifier, {"verse": 1}, max_rate=2)
     tokens, posteriors, rates, _ = arrays(mixture)
     shares, supply = posteriors[:, :3], tokens @ posteriors[:, :3]
     target, best = np.array([0, 0, tokens.sum()]), np.ones(len(tokens))
@@ -64,6 +65,23 @@ def test_targets_out_of_reach_get_the_least_squares_rates(spark, classifier):
     assert mixture.expected["verse"] < mixture.targets["verse"]
 
 
+def test_overlapping_domains_settle_in_few_passes(spark, monkeypatch):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "repeat('x ', 1 + id % 50) AS text")
+
+    class Blurred:
+        domains = ["a", "b"]
+
+        def posteriors(self, rows, fields):
+            chance = 0.005 + 0.9 * (F.col("doc_id") / 4_000) ** 4
+            both = F.array(1 - chance, chance).alias("posteriors")
+            return rows.select(*fields.key, *map(F.expr, SIZES), both)
+
+    passes = Mock(wraps=mixing._token_sums)
+    monkeypatch.setattr(mixing, "_token_sums", passes)
+    mixture = mix_to_targets(docs, Blurred(), {"a": 0.985, "b": 0.015})
+    assert mixture.expected == pytest.approx(mixture.targets, rel=0.005) and passes.call_count < 20
+
+
 def test_without_labels_all_rates_are_equal(spark):
     docs, labels = table(spark, ODD_ROWS), table(spark, [], LABEL_SCHEMA)
     ignorant = DomainClassifier.fit(docs, labels, ["a", "b"])
