@@ -109,15 +109,21 @@ def active_indicators(dropped: Mapping[str, str | None]) -> Column:
 
 
 def target_encoding(
-    df: DataFrame, name: str, target: str, output: str, statistic: str = "median"
+    df: DataFrame,
+    name: str,
+    target: str,
+    output: str,
+    statistic: str = "median",
+    n_rows: int | None = None,
 ) -> Lookup:
     """A lookup from each level to its exact median or mean target, for columns with many levels.
 
-    ``<output>_rows`` says how many rows the statistic rests on.
+    ``<output>_rows`` says how many rows the statistic rests on. Giving the table's ``n_rows`` can
+    spare a measuring pass.
     """
     rows = df.where(column(name).isNotNull())
     if statistic == "median":
-        table = quantiles(rows, target, {output: 0.5}, [name])
+        table = quantiles(rows, target, {output: 0.5}, [name], max_distinct=n_rows)
     elif statistic == "mean":
         table = group_summary(rows, target, [name]).select(column(name), "n", "mean_value")
     else:

@@ -39,11 +39,6 @@ class Lookup:
         row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in self.table.dtypes)
         return scalar(self.table, f"sum({row_bytes})") or 0
 
-    @property
-    def max_rows(self) -> int:
-        """A bound on the number of rows, from :attr:`size_in_bytes`."""
-        return self.size_in_bytes // (8 * len(self.table.columns))
-
     def attach(self, df: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
         """Add the looked-up columns to every row of ``df``; a miss gives nulls.
 

@@ -17,7 +17,7 @@ from tallyfit.operators.joins import shuffle_join
 from tallyfit.session import pin, scalar
 
 # The most rows of one group that go to one task.
-WINDOW_ROWS = 100_000
+WINDOW_ROWS = 500_000
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 _HELPERS = ("_slice", "_position", "_handed")

@@ -129,7 +129,9 @@ def robust_by_fold(
             .groupBy("column_no", "value")
             .agg(*(F.expr(f"count_if(_fold != {i}) AS n{i}") for i in folds))
         )
-        totals = running_totals(counts, ["value"], [f"n{i}" for i in folds], ["column_no"])
+        # Every row lies outside at least one of any two folds.
+        most = trains[0].n + trains[1].n if len(trains) > 1 else None
+        totals = running_totals(counts, ["value"], [f"n{i}" for i in folds], ["column_no"], most)
         each = ", ".join(f"struct(n{i}_up_to AS n_up_to, n{i}_total AS n_total)" for i in folds)
         cuts = (
             totals.selectExpr("column_no", "value", f"posexplode(array({each})) AS (fold, own)")

@@ -83,16 +83,19 @@ class PriceModel:
 
         An input column that the listings lack counts as missing in every row.
         """
-        inputs = {name: LISTING_FEED.columns[name] for name in RAW_INPUTS}
-        aligned = align_schema(raw, dict(raw.dtypes) | inputs)
+        absent = {n: LISTING_FEED.columns[n] for n in RAW_INPUTS if n not in raw.columns}
+        aligned = align_schema(raw, dict(raw.dtypes) | absent) if absent else raw
         prepared = self.preparation.apply(tidy(aligned, self.groups))
         return prepared.withColumn("predicted_price", self.regression.prediction())
 
     def save(self, run: OpenRun) -> None:
         """Write the whole model into a run."""
         run.write_json("regression", self.regression.to_dict())
-        run.write_lookup("property_groups", self.groups)
-        self.preparation.save(run)
+        concurrently(
+            run.spark,
+            lambda: run.write_lookup("property_groups", self.groups),
+            lambda: self.preparation.save(run),
+        )
 
     @classmethod
     def load(cls, run: Run) -> PriceModel:

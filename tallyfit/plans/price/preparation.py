@@ -130,12 +130,13 @@ def fold_moments(
     return leave_each_out(by_fold), Fold(merged(by_fold), parts[TEST])
 
 
-def _local_prices(listings: DataFrame) -> tuple[Lookup, float]:
+def _local_prices(listings: DataFrame, n_rows: int) -> tuple[Lookup, float]:
     """Each neighbourhood's median price, and the median of that figure over the listings."""
-    medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE)
+    medians = target_encoding(listings, "neighbourhood", "price", LOCAL_PRICE, n_rows=n_rows)
     times = f"{LOCAL_PRICE}_rows"
-    overall = quantiles(medians.table, LOCAL_PRICE, {"median": 0.5}, (), times, medians.max_rows)
-    return medians, overall.collect()[0]["median"] or 0.0
+    overall = quantiles(medians.table, LOCAL_PRICE, {"median": 0.5}, (), times, n_rows)
+    rows, _ = concurrently(listings.sparkSession, overall.collect, lambda: medians.size_in_bytes)
+    return medians, rows[0]["median"] or 0.0
 
 
 @dataclass(frozen=True)
@@ -146,12 +147,12 @@ class PricePreparation:
     fills: Imputer
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> PricePreparation:
-        """Learn from tidy listings."""
+    def fit(cls, listings: DataFrame, n_rows: int | None = None) -> PricePreparation:
+        """Learn from tidy listings, which are counted unless ``n_rows`` is given."""
         strategies = dict.fromkeys((*SIZES, *REVIEWS), "median") | dict.fromkeys(CATEGORIES, "mode")
         (medians, typical), fills = concurrently(
             listings.sparkSession,
-            lambda: _local_prices(listings),
+            lambda: _local_prices(listings, n_rows or listings.count()),
             lambda: Imputer.fit(listings, strategies, fallback=0.0),
         )
         return cls(medians, Imputer(fills.values | {LOCAL_PRICE: typical}))
@@ -183,7 +184,7 @@ def features_of_all(spark: SparkSession, data_dir: str, extra: Sequence[str] = (
 def features_of_train_side(listings: DataFrame) -> tuple[DataFrame, Split]:
     """Tidy listings with features learned from the train side only, and the split."""
     split = split_listings(listings)
-    return PricePreparation.fit(split.train(listings)).apply(listings), split
+    return PricePreparation.fit(split.train(listings), split.n_train).apply(listings), split
 
 
 @job

@@ -5,7 +5,8 @@ Each job scans the prepared listings once for their moments; all its fits follow
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -130,20 +131,25 @@ def price_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     features, split = features_of_train_side(tidy_listings(spark, data_dir))
     folds, _ = fold_moments(features, _WITH_PRICE, split)
     trains = [fold.train.select(FEATURES) for fold in folds]
-    scalers = {
-        "minmax": map(Scaler.minmax, trains),
-        "standard": map(Scaler.standard, trains),
-        "robust": robust_by_fold(split.train(features), FEATURES, split.part_sql, trains),
-    }
-    rows = []
-    for name, by_fold in scalers.items():
+
+    def assess(name: str, scalers: Iterable[Scaler]) -> list[tuple]:
         assessed: dict[tuple[str, int], list[tuple[float, float]]] = {}
-        for fold, scaler in zip(folds, by_fold, strict=True):
+        for fold, scaler in zip(folds, scalers, strict=True):
             models = top_k_models(fold.train, FEATURES, "price", scaler, SWEEP_SIZES)
             for candidate, model in models.items():
                 held_out = errors(model, fold.held_out)
                 assessed.setdefault(candidate, []).append((held_out.rmse, held_out.r2))
-        rows += [(name, *row) for row in sweep_rows(assessed)]
+        return [(name, *row) for row in sweep_rows(assessed)]
+
+    def by_moments() -> list[tuple]:
+        minmax, standard = map(Scaler.minmax, trains), map(Scaler.standard, trains)
+        return assess("minmax", minmax) + assess("standard", standard)
+
+    def by_quartiles() -> list[tuple]:
+        train = split.train(features)
+        return assess("robust", robust_by_fold(train, FEATURES, split.part_sql, trains))
+
+    rows = chain(*concurrently(spark, by_moments, by_quartiles))
     schema = "scaler string, selector string, k int, rmse double, r2 double, is_best boolean"
     return small_table(spark, rows, schema)
 

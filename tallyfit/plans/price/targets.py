@@ -54,7 +54,7 @@ def price_target_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_listings(listings)
     preparation, box_cox = concurrently(
         spark,
-        lambda: PricePreparation.fit(split.train(listings)),
+        lambda: PricePreparation.fit(split.train(listings), split.n_train),
         lambda: BoxCox.fit(split.train(listings), "price"),
     )
     features = preparation.apply(listings)

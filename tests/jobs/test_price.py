@@ -11,7 +11,7 @@ from tallyfit.plans.listings.profile import price_quantiles_approx
 from tallyfit.plans.price import log_model, model, preparation, selection, targets
 from tallyfit.plans.price.model import MODEL_FEATURES
 from tallyfit.sources.outputs import latest
-from tallyfit.sources.tables import AMENITIES
+from tallyfit.sources.tables import AMENITIES, LISTING_FEED
 from tallyfit.streaming import prices
 from tests import brute_force as bf
 from tests.brute_force import assert_close
@@ -163,6 +163,16 @@ def test_batch_scores_and_accuracy_report(run, scored_feed, model_dir, tmp_path)
         assert_close(got[5:], [y.mean(), fitted.mean(), percent.median(), *shares])
 
 
+def test_an_absent_input_scores_like_a_missing_one(spark, data_dir, model_dir):
+    saved = model.PriceModel.load(latest(spark, model_dir))
+    feed = LISTING_FEED.read(spark, data_dir)
+    absent, missing = (
+        saved.score(rows).select("feed_id", "predicted_price").toPandas()
+        for rows in (feed.drop("beds"), feed.withColumn("beds", feed.beds * math.nan))
+    )
+    bf.assert_same_rows(absent, missing)
+
+
 def test_prediction_line(spark, run, scored_feed, model_dir, tmp_path):
     folders = {name: str(tmp_path / name) for name in ("predictions_dir", "output_dir")}
     run(model.price_batch_score, model_dir=model_dir, output_dir=folders["predictions_dir"])
