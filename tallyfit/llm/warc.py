@@ -6,6 +6,7 @@ never become visible.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -213,8 +214,7 @@ def _without_final_zero(members: bytes) -> bytes:
     A gzip member ends with the top byte of its length, which is zero below 16 MiB. After a longer
     one, an empty member provides the zero.
     """
-    empty = bytes.fromhex("1f8b080000000000000303000000000000000000")
-    return (members + empty if members[-1] else members)[:-1]
+    return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
 
 def _parsed(files: Iterator[pa.RecordBatch]) -> Iterator[Row]:

@@ -108,6 +108,13 @@ def test_segments_across_files_and_every_fault(spark, tmp_path):
     assert [row.payload for row in got if row.payload is not None] == [b"abc0123456789"] * 2
 
 
+def test_a_record_beyond_sixteen_mebibytes(spark, tmp_path):
+    pages = spark.range(1).selectExpr("id AS page_id", "'' AS url", "repeat('x', 17000000) AS html")
+    write_archives(pages, str(tmp_path / "large"), Layout(segment_bytes=2**25))
+    got = read_archives(spark, str(tmp_path / "large")).select("status", "payload_bytes")
+    assert got.collect() == [("ok", 17_000_000)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(table(spark, [], PAGE_SCHEMA), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
