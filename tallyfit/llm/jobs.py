@@ -107,12 +107,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(pages: DataFrame, links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Judge pages by ``URL_RULES`` and by a given graph of hosts."""
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, links, seeds)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules or else by its host's standing in the link graph."""
     pages = PAGES.read(spark, data_dir)
-    seeds = seed_hosts(pages, URL_RULES, BLOCKED_HOST_WORDS)
-    judged = judge_urls(pages.drop("html"), URL_RULES, host_links(pages), seeds)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return page_verdicts(pages, host_links(pages), seed_hosts(pages, URL_RULES, BLOCKED_HOST_WORDS))
 
 
 def labelled_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:

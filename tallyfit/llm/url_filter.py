@@ -3,28 +3,32 @@
 Trust flows along links from trusted hosts, as a personalised PageRank (Gyöngyi et al., 2004).
 Distrust flows against the links from blocked hosts (Krishnan and Raj, 2006), because a host chooses
 where it links but not who links to it.
+
+The seeds' mass moves one link per step, and a host's score is all that has passed through it. Once
+the moving mass keeps its shape and only fades, the remaining steps are a geometric series, which is
+added at once (Kamvar et al., 2003).
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
 from tallyfit.llm.rows import unused_name
-from tallyfit.operators.joins import Lookup, shuffle_join
+from tallyfit.operators.joins import Lookup
 from tallyfit.storage import Workspace, store
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'<>\s]+)"""
 _CHANNELS = ("trust", "distrust")
+_NODE = ("channel", "host")
 
 
 class Rule(NamedTuple):
@@ -40,7 +44,8 @@ class Propagation:
     """How standing spreads, and how much distrust blocks a host.
 
     The scores of each kind add up to the number of its seeds, so ``min_distrust`` is a share of
-    what one blocked seed starts with. Spreading ends when ``tolerance`` of the mass is left.
+    what one blocked seed starts with. Spreading ends when no more than ``tolerance`` of the mass
+    can still be misplaced.
     """
 
     damping: float = 0.85
@@ -139,42 +144,78 @@ def host_standing(
         arcs = _arcs(links, workspace)
         known = seeds.where("host != '' AND trusted IS NOT NULL").groupBy("host")
         channel = F.when(F.every("trusted"), "trust").otherwise("distrust").alias("channel")
-        waves = [workspace.store(known.agg(channel).selectExpr("channel", "host", "1D AS mass"))]
-        start = left = total = _masses(waves[0])
-        while any(left[each] > propagation.tolerance * start[each] for each in left):
-            moved = shuffle_join(arcs, waves[-1], ["channel", "host"])
-            arriving = F.sum(F.col("mass") / F.col("degree") * propagation.damping).alias("mass")
-            wave = moved.groupBy("channel", F.col("next").alias("host")).agg(arriving)
-            waves.append(workspace.store(wave))
-            left = _masses(waves[-1])
-            total = total + left
-
-        def score(each: str) -> Column:
-            mass = F.sum(F.when(F.col("channel") == each, F.col("mass")).otherwise(0.0))
-            return (mass * (start[each] / (total[each] or 1))).alias(each)
-
-        flows = [wave.withColumn("seed", F.lit(wave is waves[0])) for wave in waves]
+        start = ("true AS seed", "0D AS passed", "0D AS before", "1D AS mass")
+        flow = workspace.store(known.agg(channel).selectExpr(*_NODE, *start))
+        own = (_sum_in(each, F.col("score")).alias(each) for each in _CHANNELS)
         seeded = F.max(F.when(F.col("seed"), F.col("channel") == "distrust")).alias("blocked")
-        scores = reduce(DataFrame.union, flows).groupBy("host").agg(*map(score, _CHANNELS), seeded)
+        scores = _spread(flow, arcs, propagation, workspace).groupBy("host").agg(*own, seeded)
         suspect = (F.col("distrust") >= propagation.min_distrust) & F.expr("distrust > trust")
         return store(scores.withColumn("blocked", F.coalesce("blocked", suspect)))
 
 
 def _arcs(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """``(channel, host, next, degree)``: the links for trust, and the same reversed for distrust.
-
-    Joins are between stored tables, so that Spark can split the partition of a hub.
-    """
+    """``(channel, host, next, degree)``: the links for trust, and reversed for distrust."""
     between_hosts = links.where("source != target AND source != '' AND target != ''")
     edges = between_hosts.select("source", "target").distinct()
     both = "stack(2, 'trust', source, target, 'distrust', target, source) AS (channel, host, next)"
     arcs = workspace.store(edges.selectExpr(both))
-    degrees = workspace.store(arcs.groupBy("channel", "host").agg(F.count("*").alias("degree")))
-    return workspace.store(shuffle_join(arcs, degrees, ["channel", "host"]))
+    degrees = workspace.store(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+    weighted = workspace.store(Lookup(degrees, _NODE).attach(arcs, ["next"]))
+    workspace.release(arcs, degrees)
+    return weighted
+
+
+def _spread(
+    flow: DataFrame, arcs: DataFrame, propagation: Propagation, workspace: Workspace
+) -> DataFrame:
+    """Step until the bound on the error meets the tolerance, and add each node's ``score``.
+
+    If a step scales the moving mass by ``decay`` but for a ``drift``, the geometric series leaves
+    ``drift / (1 - decay)`` unexplained; without the series, all the moving mass is unexplained.
+    """
+    damping = propagation.damping
+    n_seeds = moving = passed = _channel_sums(flow, F.col("mass"))
+    while True:
+        earlier, flow = flow, workspace.store(_stepped(flow, arcs, damping))
+        workspace.release(earlier)
+        before, moving = moving, _channel_sums(flow, F.col("mass"))
+        decay = moving / np.where(before > 0, before, 1)
+        drift = _channel_sums(flow, F.abs(F.col("mass") - _by_channel(decay) * F.col("before")))
+        unexplained = np.minimum(moving, drift / (1 - decay))
+        series = np.where(unexplained < moving, 1 / (1 - decay), 1)
+        total = passed + moving * series
+        if all(unexplained * damping / (1 - damping) <= propagation.tolerance * total):
+            score = F.col("passed") + F.col("mass") * _by_channel(series)
+            scale = _by_channel(n_seeds / np.where(total > 0, total, 1))
+            return flow.withColumn("score", score * scale)
+        passed = passed + moving
+
+
+def _stepped(flow: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+    """The flow one link later. The arcs of a hub are salted, unless no arc needs shuffling."""
+    moving = Lookup(flow.where("mass > 0").select(*_NODE, "mass"), _NODE)
+    share = (F.col("mass") / F.col("degree") * damping).alias("mass")
+    sent = moving.attach(arcs, ["next"]).select("channel", F.col("next").alias("host"), share)
+    staying = flow.selectExpr(*_NODE, "seed", "passed + mass AS passed", "mass AS before")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("passed", "before", "mass"))
+    return (
+        staying.unionByName(sent.where("mass > 0"), allowMissingColumns=True)
+        .groupBy(*_NODE)
+        .agg(F.max("seed").alias("seed"), *sums)
+    )
+
+
+def _sum_in(channel: str, value: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("channel") == channel, value)))
+
+
+def _channel_sums(flow: DataFrame, value: Column) -> np.ndarray:
+    return np.array(flow.agg(*(_sum_in(each, value) for each in _CHANNELS)).first())
 
 
-def _masses(wave: DataFrame) -> Counter[str]:
-    return Counter(dict(wave.groupBy("channel").sum("mass").collect()))
+def _by_channel(values: np.ndarray) -> Column:
+    trust, distrust = values.tolist()
+    return F.when(F.col("channel") == "trust", trust).otherwise(distrust)
 
 
 def _folded(host: Column) -> Column:

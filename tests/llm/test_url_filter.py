@@ -1,8 +1,11 @@
 """URL rules, and host standing against a direct solution of the PageRank equations."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pytest
 
-from tallyfit.llm import jobs
+from tallyfit.llm import jobs, url_filter
 from tallyfit.llm.url_filter import Propagation, host_links, host_standing, judge_urls, seed_hosts
 from tests.llm.cases import collected, ordered, table
 
@@ -57,6 +60,32 @@ def test_standing_equals_personalised_pagerank(spark):
     assert {row.host for row in standing if row.blocked} == suspect > {"x"}
 
 
+@pytest.mark.parametrize("plan", ["many_partitions", "large_plans"])
+def test_a_graph_with_cycles_and_a_hub_settles_in_few_steps(spark, monkeypatch, request, plan):
+    request.getfixturevalue(plan)
+    monkeypatch.setattr(url_filter, "_stepped", steps := Mock(wraps=url_filter._stepped))
+    hosts = [f"h{number}" for number in range(120)]
+    pairs = np.random.default_rng(0).choice(hosts, (2_400, 2)).tolist()
+    links = {(one, other) for one, other in pairs if one != other}
+    links |= {(host, "h0") for host in hosts[1:]}
+    seeds = table(spark, [("h1", True), ("h2", True), ("h3", False)], SEED_SCHEMA)
+    standing = host_standing(table(spark, links, LINK_SCHEMA), seeds).collect()
+    trust = pagerank(hosts, links, {"h1", "h2"}, 0.85)
+    distrust = pagerank(hosts, {link[::-1] for link in links}, {"h3"}, 0.85)
+    assert sorted(row.host for row in standing) == sorted(hosts)
+    assert sum(abs(row.trust - trust[row.host]) for row in standing) < 2e-3
+    assert sum(abs(row.distrust - distrust[row.host]) for row in standing) < 1e-3
+    assert steps.call_count < 10
+
+
+def test_mass_that_circles_for_ever_still_settles(spark):
+    ring = {("a", "b"), ("b", "c"), ("c", "a")}
+    seeds = table(spark, [("a", True)], SEED_SCHEMA)
+    standing = host_standing(table(spark, ring, LINK_SCHEMA), seeds, Propagation(damping=0.3))
+    wanted = pagerank(["a", "b", "c"], ring, {"a"}, 0.3)
+    assert {row.host: row.trust for row in standing.collect()} == pytest.approx(wanted, abs=1e-3)
+
+
 def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
     rows = [
         ("http://spam.net/", '<a href="http://victim.net/">'),
