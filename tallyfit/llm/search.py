@@ -3,9 +3,10 @@
 Each task indexes the texts that it reads, so no posting is shuffled. Document frequencies and the
 mean length are summed over all shards, which makes scores the same under any sharding.
 
-Queries are broadcast in blocks of bounded size. The shards are searched in waves of growing size
+Queries with the same text are one question, so a group of copies is never scored pair by pair.
+Questions are broadcast in blocks of bounded size. The shards are searched in waves of growing size
 by :mod:`tallyfit.llm.wand`. After each wave, Spark merges the best hits, and the k-th score of
-each query is the threshold that the next wave starts from.
+each question is the threshold that the next wave starts from.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.llm.rows import DEFAULT_FIELDS, KEY, Fields, bounded_parts
+from tallyfit.llm.rows import DEFAULT_FIELDS, Fields, bounded_parts
 from tallyfit.llm.wand import PostingLists
 from tallyfit.llm.words import (
     ALPHANUMERIC,
@@ -35,7 +36,7 @@ from tallyfit.llm.words import (
     run_starts,
     slabs,
 )
-from tallyfit.operators.joins import shuffle_join
+from tallyfit.operators.joins import Lookup, shuffle_join
 from tallyfit.storage import Workspace, store
 
 SHARD_WORDS = 2_500_000
@@ -103,15 +104,18 @@ class SearchIndex:
         Each distinct term of a query adds ``ln(1 + (N - n + 0.5) / (n + 0.5))`` times
         ``f (k1 + 1) / (f + k1 (1 - b + b length / mean length))``. Ties go to the smaller id, with
         null last. Only documents that share a term are hits, so a null or empty query has none.
-        Repeated queries are answered once.
+        Rows equal in id and text are answered once.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         terms = per_text(_distinct_terms, F.make_valid_utf8(fields.text), "array<bigint>")
-        parsed = queries.select(*fields.key, fields.id.alias("id"), terms.alias("terms"))
+        question = F.md5(fields.text).alias("question")
+        parsed = queries.select(fields.id.alias("query_id"), question, terms.alias("terms"))
         with Workspace(queries.sparkSession) as workspace:
-            asked = workspace.store(parsed.distinct())
-            block, count = bounded_parts(asked, F.xxhash64(*KEY), F.size("terms") + k, block_terms)
+            askers = workspace.store(parsed.distinct())
+            asked = workspace.store(askers.drop("query_id").distinct())
+            size = F.size("terms") + k
+            block, count = bounded_parts(asked, F.xxhash64("question"), size, block_terms)
             asked = asked.withColumn("block", block)
             used = asked.select("block", F.explode("terms").alias("term")).distinct()
             known = workspace.store(shuffle_join(used, self.frequencies, ["term"]))
@@ -120,18 +124,19 @@ class SearchIndex:
                 self._answer(asked.where(own), known.where(own), scoring, workspace)
                 for own in (F.col("block") == number for number in range(count))
             ]
-        return reduce(DataFrame.union, answers)
+            by_question = Lookup(reduce(DataFrame.union, answers), ["question"])
+            answered = by_question.attach(askers.drop("terms"))
+            return store(answered.select("query_id", F.inline("hits")))
 
     def _answer(
         self, asked: DataFrame, known: DataFrame, scoring: _Scoring, workspace: Workspace
     ) -> DataFrame:
-        """Search all shards for one block of queries."""
+        """Search all shards for one block, and give the at most ``k`` ``hits`` of each question."""
         context = asked.sparkSession.sparkContext
-        queries = asked.select("id", "terms").toArrow()
+        queries = asked.select("question", "terms").toArrow()
         block = context.broadcast(_query_block(queries, known.toArrow(), self.n_docs))
         doc_type = self.shards.schema["ids"].dataType.elementType.simpleString()
-        query_type = dict(asked.dtypes)["id"]
-        schema = f"query bigint, query_id {query_type}, doc_id {doc_type}, score double"
+        schema = f"query bigint, question string, doc_id {doc_type}, score double"
         order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
 
         best, thresholds = None, np.zeros(len(queries))
@@ -148,8 +153,8 @@ class SearchIndex:
             thresholds[last["query"].to_numpy()] = last["score"].to_numpy()
             done, reach = reach, reach * _WAVE_GROWTH
         block.destroy()
-        score = (F.col("score") * SCORE_UNIT).alias("score")
-        return store(best.select("query_id", "rank", "doc_id", score))
+        hit = F.struct("rank", "doc_id", (F.col("score") * SCORE_UNIT).alias("score"))
+        return workspace.store(best.groupBy("question").agg(F.collect_list(hit).alias("hits")))
 
 
 class _Scoring:
@@ -163,7 +168,7 @@ class _Scoring:
         self, block: Broadcast, floors: Broadcast, done: float, shards: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Each shard's best hits that reach the floors, which a share ``done`` of shards set."""
-        query_ids, offsets, query_terms, vocabulary, idf = block.value
+        questions, offsets, query_terms, vocabulary, idf = block.value
         for shard in (row for batch in shards for row in batch.to_struct_array()):
             list_of = pd.Index(shard["terms"].values.to_numpy()).get_indexer(vocabulary)
             postings = self._postings(shard, list_of[list_of >= 0], idf[list_of >= 0])
@@ -175,8 +180,8 @@ class _Scoring:
             query = np.repeat(np.arange(len(found)), [len(docs) for docs, _ in found])
             if len(query):
                 docs, scores = map(np.concatenate, zip(*found))
-                columns = [query, query_ids.take(query), shard["ids"].values.take(docs), scores]
-                yield pa.record_batch(columns, ["query", "query_id", "doc_id", "score"])
+                columns = [query, questions.take(query), shard["ids"].values.take(docs), scores]
+                yield pa.record_batch(columns, ["query", "question", "doc_id", "score"])
 
     def _postings(self, shard: pa.StructScalar, asked: np.ndarray, idf: np.ndarray) -> PostingLists:
         """The lists of a shard with their BM25 impacts; ``idf`` is that of the ``asked`` lists."""
@@ -190,14 +195,14 @@ class _Scoring:
 
 
 def _query_block(queries: pa.Table, known: pa.Table, n_docs: int) -> tuple:
-    """Query ids, and each query's terms as positions in a vocabulary that comes with its idf."""
+    """The questions, and their terms as positions in a vocabulary that comes with its idf."""
     terms = queries["terms"].combine_chunks()
     positions, vocabulary = pd.factorize(terms.flatten().to_numpy())
     having = np.zeros(len(vocabulary))
     having[pd.Index(vocabulary).get_indexer(known["term"].to_numpy())] = known["n_docs"].to_numpy()
     idf = np.log1p((n_docs - having + 0.5) / (having + 0.5))
     offsets = boundaries(terms.value_lengths().to_numpy())
-    return queries["id"].combine_chunks(), offsets, positions.astype(np.int32), vocabulary, idf
+    return queries["question"].combine_chunks(), offsets, positions.astype(np.int32), vocabulary, idf
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

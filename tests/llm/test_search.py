@@ -3,11 +3,12 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tallyfit.llm import jobs
+from tallyfit.llm import jobs, search
 from tallyfit.llm.search import SearchIndex
 from tallyfit.llm.wand import PostingLists
 from tests.llm.cases import ODD_ROWS, prose, table
@@ -75,6 +76,15 @@ def test_results_do_not_depend_on_shards_or_blocks(spark, shard_words, block_ter
     assert_same_hits(got.collect(), best_matches(rows, queries, 5))
 
 
+def test_copies_of_a_query_are_searched_once_and_all_answered(spark, monkeypatch, large_plans):
+    monkeypatch.setattr(search, "_query_block", blocks := Mock(wraps=search._query_block))
+    rows = [(number, prose(number if number % 3 else 0, 40, 300)) for number in range(360)]
+    queries = [*rows[::3], rows[1]]
+    got = SearchIndex.build(table(spark, rows)).search(table(spark, queries), k=3)
+    assert_same_hits(got.collect(), best_matches(rows, queries, 3))
+    assert [len(call.args[0]) for call in blocks.call_args_list] == [2]
+
+
 def test_empty_tables_give_no_hits(spark):
     some, wordless, none = (table(spark, rows) for rows in ([(1, "word")], [(1, None)], []))
     for docs, queries in ((some, none), (none, some), (wordless, some)):
