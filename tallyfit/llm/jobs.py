@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import element_sql, literal
 from tallyfit.llm.decontamination import find_contamination
+from tallyfit.llm.divergence import SourceAudit
 from tallyfit.llm.domains import DomainClassifier
 from tallyfit.llm.language import LanguageModel
 from tallyfit.llm.lines import remove_repeated_lines
@@ -14,9 +16,11 @@ from tallyfit.llm.personal_data import KINDS, find_personal_data
 from tallyfit.llm.search import SearchIndex
 from tallyfit.llm.simhash import near_duplicate_groups
 from tallyfit.llm.substrings import remove_repeated_passages
-from tallyfit.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from tallyfit.llm.suffix_dedup import remove_repeated_strings
+from tallyfit.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tallyfit.llm.url_filter import Rule, host_links, judge_urls, seed_hosts
 from tallyfit.llm.warc import Layout, read_archives, resolve_revisits, write_archives
+from tallyfit.llm.whitening import Whitening, finite_vector_sql
 from tallyfit.sources.outputs import publish
 from tallyfit.storage import store
 
@@ -33,6 +37,9 @@ BLOCKED_HOST_WORDS = ("adult", "bets", "casino", "pills", "porn", "spam", "viagr
 # The wanted share of tokens for each class of the labels table.
 DOMAIN_WEIGHTS = {"prose": 0.92, "noise": 0.05, "toxic": 0.03}
 QUERY_EVERY = 100
+# Embeddings are rounded down to a grid with this many steps per unit, so near copies count once.
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +159,61 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return SearchIndex.build(docs).search(docs.where(F.col("doc_id") % QUERY_EVERY == 0), k=10)
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Whiten all embeddings along the four leading axes of the distinct ones, and save the axes.
+
+    ``deviation`` is a row's squared distance from the mean times the square of ``n``, which makes
+    it a whole number. It is exact, or null where a bigint cannot hold it.
+    """
+    on_grid = f"transform({finite_vector_sql('embedding')}, c -> floor({GRID_STEPS} * c)) AS x"
+    rows = store(EMBEDDINGS.read(spark, data_dir).selectExpr("vec_id", on_grid))
+    distinct = store(rows.select("x").dropna().distinct())
+    whitening = Whitening.fit(distinct, "x", WHITENED_COMPONENTS)
+    with publish(spark, model_dir) as run:
+        run.write_json("whitening", whitening.to_dict())
+    fitted = distinct.where(F.size("x") == len(whitening.mean)).select(F.posexplode("x"))
+    totals = fitted.groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = ", ".join(literal(total) for _, total in sorted(totals))
+    gaps = f"zip_with(x, array({sums}), (a, s) -> try_subtract(try_multiply({whitening.n}L, a), s))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    return (
+        whitening.apply(rows, "x")
+        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode_outer(whitened) AS (place, whitened)")
+        .where("place IS NOT NULL")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{whitening.n}L AS n",
+            "deviation",
+            "whitened",
+            f"double({element_sql(whitening.explained, 'place')}) AS explained",
+            f"{literal(whitening.identity_error(distinct, 'x'))} AS identity_error",
+        )
+    )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all strings of 200 bytes that occur twice, and digest the bytes that are left."""
+    cut = remove_repeated_strings(DOCUMENTS.read(spark, data_dir), window_bytes=200)
+    n_spans = F.size("removed_spans").cast("bigint").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the other sources by distance and its 50 pet terms."""
+    audit = SourceAudit.of(DOCUMENTS.read(spark, data_dir), min_docs=30, smoothing=5)
+    reports = {"pair": audit.distances(), "term": audit.telling_terms(top=50)}
+    pairs, terms = (
+        report.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, report in reports.items()
+    )
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
 JOBS = (
     archive_round_trip,
     benchmark_overlap,
@@ -161,6 +223,9 @@ JOBS = (
     personal_data,
     repeated_lines,
     repeated_passages,
+    repeated_strings,
     similar_documents,
+    source_divergence,
     url_verdicts,
+    whitened_embeddings,
 )

@@ -15,3 +15,4 @@ DOCUMENTS = Table(
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})

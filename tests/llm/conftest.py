@@ -13,6 +13,8 @@ EXTRA_ROWS = {
     "(9000002, 'HTTP://Example.ORG', NULL)",
     "benchmark": "(9000000, NULL), (9000001, '...')",
     "labels": "(9000000, NULL, NULL), (9999999, 1, 0)",
+    "embeddings": "(9000000, NULL, NULL), (9000001, [1, NULL], 0), (9000002, ['NaN'::FLOAT], 0), "
+    "(9000003, repeat([0.25::FLOAT], 64), 0), (9000004, repeat([0.251::FLOAT], 64), 0)",
 }
 
 

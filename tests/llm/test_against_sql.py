@@ -10,6 +10,7 @@ DEFINITIONS = {
     jobs.benchmark_overlap: "benchmark_hits",
     jobs.repeated_lines: "first_seen_lines",
     jobs.repeated_passages: "unrepeated_words",
+    jobs.source_divergence: "source_gaps",
 }
 
 
