@@ -13,7 +13,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from tallyfit import plans, streaming
-from tallyfit.operators.hierarchy import LINKAGES, METRICS
+from tallyfit.operators.linkage import LINKAGES, METRICS
 from tallyfit.session import build_session
 from tallyfit.sources.outputs import publish
 
@@ -29,7 +29,7 @@ _OPTIONS = {
     "linkage": {"choices": LINKAGES},
     "metric": {"choices": METRICS},
     "clusters": {"type": int, "help": "how many clusters remain at the cut"},
-    "leaves": {"type": int, "help": "how many groups of close rows the merging starts from"},
+    "leaves": {"type": int, "help": "approximate: merge this many groups of close rows"},
     "lifts": {"type": int, "nargs": "+", "help": "planned lifts in percentage points"},
     "ratios": {"type": int, "nargs": "+", "help": "sizes of arm B in percent of arm A"},
     "level": {"type": float, "help": "the significance level of the test"},

@@ -124,8 +124,13 @@ class KdTree:
             moving = moving[self.left[node[moving]] >= 0]
         return node
 
-    def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-        """Each point, leaf and least possible distance that is within the point's radius."""
+    def leaves_within(
+        self, points: np.ndarray, radius: np.ndarray, order: int = 2
+    ) -> list[np.ndarray]:
+        """Each point, leaf and least possible distance that is within the point's radius.
+
+        With ``order`` 1, the distance is the mean absolute difference instead.
+        """
         present = ~np.isnan(points)
         query, node = np.arange(len(points)), np.zeros(len(points), np.int64)
         found = []
@@ -134,7 +139,8 @@ class KdTree:
             gap = np.fmax(np.maximum(self.low.take(node, 0) - at, at - self.high.take(node, 0)), 0)
             shared = _count_true(present.take(query, 0) & self.known.take(node, 0))
             with np.errstate(all="ignore"):
-                bound = np.einsum("ij,ij->i", gap, gap) * (1 - 1e-12) / shared
+                total = np.einsum("ij,ij->i", gap, gap) if order == 2 else gap.sum(1)
+                bound = total * (1 - 1e-12) / shared
             near, left = bound <= radius[query], self.left[node]
             done, deeper = near & (left < 0), near & (left >= 0)
             found.append((query[done], node[done], bound[done]))

@@ -246,7 +246,7 @@ def agreement_of(a, b):
 
 
 def test_every_linkage_equals_its_definition(run, samples, points):
-    got = run(clusters.wine_linkage_compare, leaves=len(points)).set_index(["linkage", "metric"])
+    got = run(clusters.wine_linkage_compare).set_index(["linkage", "metric"])
     assert len(got) == 7 and got.is_exact.all()
     for method, row in got.iterrows():
         wanted = agreement_of(cut_by_definition(points, *method, 3), samples.cultivar)
@@ -255,7 +255,15 @@ def test_every_linkage_equals_its_definition(run, samples, points):
 
 
 def test_labels_for_any_linkage_and_cut(run, points):
-    options = {"linkage": "average", "metric": "manhattan", "clusters": 6, "leaves": len(points)}
+    options = {"linkage": "average", "metric": "manhattan", "clusters": 6}
     got = run(clusters.wine_tree_clusters, **options).sort_values("sample_id")
     wanted = cut_by_definition(points, "average", "manhattan", 6)
     assert list(got.cluster_no) == list(pd.factorize(wanted)[0])
+
+
+def test_a_sample_first_joins_its_nearest_different_sample(run, points):
+    got = run(clusters.wine_isolated_samples).sort_values("sample_id")
+    between = np.array([np.linalg.norm(points - row, axis=1) for row in points.to_numpy()])
+    assert_close(got.height, np.where(between > 0, between, np.inf).min(1))
+    assert list(got.n_copies) == list((between == 0).sum(1))
+    assert got.n_joined.min() >= 1 and got.n_joined[got.height.idxmax()] > len(points) / 2
