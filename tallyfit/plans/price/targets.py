@@ -31,11 +31,15 @@ from tallyfit.sources.outputs import publish
 
 @job
 def price_box_cox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the Box-Cox power that makes prices most nearly normal; transform and restore them."""
+    """Find the Box-Cox power that makes prices most nearly normal; transform and restore them.
+
+    The saved state inverts the column ``box_cox``. ``restored`` inverts it before it is rounded to
+    a double, which at a strongly negative power no longer tells prices apart.
+    """
     prices = pin(priced_listings(spark, data_dir))
     transform = BoxCox.fit(prices, "price")
     with publish(spark, output_dir) as run:
-        run.report("box_cox", asdict(transform))
+        run.report("box_cox", asdict(transform.textbook))
     return prices.selectExpr(
         "listing_id",
         "price",

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyfit.definitions import SHORTHANDS
+from tallyfit.operators.power_transform import BoxCox
 from tallyfit.plans.listings.profile import price_quantiles_approx
 from tallyfit.plans.price import log_model, model, preparation, selection, targets
 from tallyfit.plans.price.model import MODEL_FEATURES
@@ -311,8 +312,11 @@ def assert_best_power(prices, shift, power):
     assert np.argmax(nearby) == 1
 
 
-def test_box_cox(run, listings):
-    got = run(targets.price_box_cox).sort_values("listing_id")
+def test_box_cox(spark, run, listings, tmp_path):
+    got = run(targets.price_box_cox, output_dir=str(tmp_path)).sort_values("listing_id")
+    saved = BoxCox(**latest(spark, str(tmp_path)).read_json("box_cox"))
+    inverted = spark.createDataFrame(got).selectExpr(saved.inverse_sql("box_cox")).collect()
+    assert_close(np.ravel(inverted), listings.price)
     [shift], [power] = got.price_shift.unique(), got.best_lambda.unique()
     assert_best_power(listings.price, shift, power)
     assert_close(got.box_cox, ((listings.price - shift) ** power - 1) / power)
