@@ -63,11 +63,16 @@ def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 
 def map_matrix(features: Features, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An ``array<double>`` column computed from blocks of feature rows, one result row per row."""
+    return map_vectors(F.expr(array_sql(features)), function)
+
+
+def map_vectors(vector: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """:func:`map_matrix` for features that are one column of equally long arrays."""
 
     def apply(vectors: pa.Array) -> pa.Array:
         return to_vectors(function(to_matrix(vectors)))
 
-    return F.arrow_udf(apply, "array<double>")(F.expr(array_sql(features)))
+    return F.arrow_udf(apply, "array<double>")(vector)
 
 
 def merge_keyed(left: dict, right: dict) -> dict:
@@ -75,10 +80,21 @@ def merge_keyed(left: dict, right: dict) -> dict:
     return left | {key: left[key] + part if key in left else part for key, part in right.items()}
 
 
+def add_each(left: tuple, right: tuple) -> tuple:
+    """Merge two tuples by adding the values at equal positions."""
+    return tuple(a + b for a, b in zip(left, right, strict=True))
+
+
 def aggregate_batches(
-    df: DataFrame, summarise: Callable[[pa.RecordBatch], Any], merge: Merge = operator.add
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], Any],
+    merge: Merge = operator.add,
+    tasks: int | None = None,
 ) -> Any:
-    """Merge ``summarise(batch)`` over all Arrow batches in one pass; ``None`` if there are none."""
+    """Merge ``summarise(batch)`` over all Arrow batches in one pass; ``None`` if there are none.
+
+    Giving the number of partitions as ``tasks`` spares looking it up for every pass.
+    """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -88,7 +104,7 @@ def aggregate_batches(
             yield pa.record_batch({"partial": [cloudpickle.dumps(total)]})
 
     partials = df.mapInArrow(summarise_partition, "partial binary")
-    tasks = partials.rdd.getNumPartitions()
+    tasks = tasks or partials.rdd.getNumPartitions()
     if tasks <= FAN_IN:
         parts = [cloudpickle.loads(row.partial) for row in partials.collect()]
         return reduce(merge, parts) if parts else None
@@ -111,41 +127,47 @@ def aggregate_rows(
 class Blocks:
     """Feature rows packed into cached matrices, so that repeated passes cost no conversion."""
 
-    def __init__(self, packed: DataFrame, width: int):
-        self._packed = packed
-        self._width = width
+    def __init__(self, packed: DataFrame):
+        self._packed, self._tasks = packed, packed.rdd.getNumPartitions()
 
     def aggregate(self, summarise: Summarise, merge: Merge = operator.add) -> Any:
         """Merge ``summarise(block)`` over all blocks in one pass; ``None`` if there are none."""
-        width = self._width
 
         def summarise_packed(batch: pa.RecordBatch) -> Any:
-            blocks = (np.frombuffer(cell.as_buffer()).reshape(-1, width) for cell in batch["block"])
+            cells = zip(batch["block"], batch["rows"].to_pylist(), strict=True)
+            blocks = (np.frombuffer(cell.as_buffer()).reshape(rows, -1) for cell, rows in cells)
             return reduce(merge, map(summarise, blocks))
 
-        return aggregate_batches(self._packed, summarise_packed, merge)
+        return aggregate_batches(self._packed, summarise_packed, merge, self._tasks)
 
 
 @contextmanager
-def cached_blocks(df: DataFrame, layout: Sequence[str]) -> Iterator[Blocks]:
-    """Keep ``df`` as :class:`Blocks` during a fit. Spark rebuilds any that an executor loses."""
+def cached_blocks(df: DataFrame, layout: Sequence[str] | Column) -> Iterator[Blocks]:
+    """Keep ``df`` as :class:`Blocks` during a fit. Spark rebuilds any that an executor loses.
+
+    ``layout`` is SQL for each column of the blocks, or one column of equally long arrays.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"block": [_block(batch).tobytes()]})
+            yield pa.record_batch({"block": [_block(batch).tobytes()], "rows": [len(batch)]})
 
-    packed = _vectors(df, layout).mapInArrow(pack, "block binary")
+    packed = _vectors(df, layout).mapInArrow(pack, "block binary, rows bigint")
     try:
-        yield Blocks(packed.persist(), len(layout))
+        yield Blocks(packed.persist())
     finally:
         packed.unpersist()
 
 
-def _vectors(df: DataFrame, layout: Sequence[str]) -> DataFrame:
+def _vectors(df: DataFrame, layout: Sequence[str] | Column) -> DataFrame:
+    if isinstance(layout, Column):
+        return df.select(layout.cast("array<double>").alias("vector"))
     return df.selectExpr(f"array({', '.join(f'double({sql})' for sql in layout)}) AS vector")
 
 
 def _block(batch: pa.RecordBatch) -> np.ndarray:
+    if len(pc.unique(batch["vector"].value_lengths())) > 1:
+        raise ValueError("all arrays must have the same length")
     block = to_matrix(batch["vector"])
     if not np.isfinite(block).all():
         raise ValueError("features must be finite; fill or drop missing values first")

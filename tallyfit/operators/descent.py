@@ -1,12 +1,17 @@
-"""The state of one convex fit between Spark passes."""
+"""The steps of a convex fit between Spark passes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 
 MAX_PASSES = 200
 # Every fit ends with a step shorter than this many standard errors, however it got there.
 LAST_STEP = 1e-6
+# A Newton step is solved until this share of the gradient is left.
+_LOOSENESS = 0.1
 
 
 class Descent:
@@ -45,3 +50,49 @@ class Descent:
                 + np.outer(change, change / (step @ change))
                 - np.outer(expected, expected / (step @ expected))
             )
+
+
+class Expansion(NamedTuple):
+    """A loss around one point, for fits too wide for a Hessian.
+
+    ``curve`` multiplies a direction by the Hessian, which takes a pass. ``precondition`` roughly
+    undoes that, without one.
+    """
+
+    loss: float
+    gradient: np.ndarray
+    curve: Callable[[np.ndarray], np.ndarray]
+    precondition: Callable[[np.ndarray], np.ndarray]
+
+
+def newton_cg(
+    start: np.ndarray, expand: Callable[[np.ndarray], Expansion], last_step: float = LAST_STEP
+) -> np.ndarray:
+    """Minimise by Newton steps that conjugate gradients solve loosely (Dembo and Steihaug, 1983).
+
+    The fit ends with a step shorter than ``last_step`` standard errors.
+    """
+    point, here = start, expand(start)
+    for _ in range(MAX_PASSES):
+        step = _conjugate_gradients(here)
+        if -np.sum(here.gradient * step) <= last_step**2:
+            return point + step
+        while not (there := expand(point + step)).loss <= here.loss * (1 + 1e-11):
+            step = step / 2
+        point, here = point + step, there
+    raise RuntimeError("the fit did not converge")
+
+
+def _conjugate_gradients(at: Expansion) -> np.ndarray:
+    step, left = np.zeros_like(at.gradient), -at.gradient
+    direction = at.precondition(left)
+    size = np.sum(left * direction)
+    goal = _LOOSENESS**2 * size
+    while size > goal:
+        curved = at.curve(direction)
+        length = size / np.sum(direction * curved)
+        step, left = step + length * direction, left - length * curved
+        wanted = at.precondition(left)
+        size, before = np.sum(left * wanted), size
+        direction = wanted + size / before * direction
+    return step

@@ -53,7 +53,7 @@ def learn_levels(
     """The levels of these columns from one pass, listing those with the named indicators, or all.
 
     Only listing all is limited, by ``spark.tallyfit.maxLevels``: it serves dense models, which
-    grow with the square of their features. Beyond that, use :func:`target_encoding`.
+    grow with the square of their features. Beyond that, use :mod:`tallyfit.operators.sparse`.
     """
     counts, found = level_counts(df, names), dict.fromkeys(names, Levels())
     if indicators is not None:

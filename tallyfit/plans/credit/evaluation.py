@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators.linear import INTERCEPT, variance_inflation
-from tallyfit.operators.logistic import Fit, LogisticTrainer, logistic_trainer
+from tallyfit.operators.linear import variance_inflation
 from tallyfit.operators.metrics import mean_and_deviation
 from tallyfit.operators.moments import moments
 from tallyfit.operators.oversampled_validation import cross_validate_with_smote
 from tallyfit.operators.scores import ranked
+from tallyfit.operators.sparse import SparseDesign, sparse_design
+from tallyfit.operators.sparse_fits import confusion_at, fit_logistic
 from tallyfit.plans import job
 from tallyfit.plans.credit.model import BAD_LOAN_COST, MODEL_FEATURES
 from tallyfit.plans.credit.preparation import (
@@ -19,48 +23,39 @@ from tallyfit.plans.credit.preparation import (
     prepared_from_all,
     prepared_from_train_side,
 )
-from tallyfit.session import small_table
+from tallyfit.session import concurrently, small_table
 from tallyfit.sources.outputs import publish
 
 WEIGHTINGS = {"equal": 1.0, "cost": BAD_LOAN_COST}
 CUTOFF_PERCENTS = (40, 50)
 
 
-def _fit_weightings(trainer: LogisticTrainer) -> dict[str, Fit]:
-    fits = trainer.fit([trainer.objective(cost=cost) for cost in WEIGHTINGS.values()])
-    return dict(zip(WEIGHTINGS, fits, strict=True))
+def _fit_weightings(spark: SparkSession, design: SparseDesign) -> dict[str, np.ndarray]:
+    fits = (partial(fit_logistic, design, cost) for cost in WEIGHTINGS.values())
+    return dict(zip(WEIGHTINGS, concurrently(spark, *fits), strict=True))
 
 
 @job
 def credit_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit bad loans on all standardised features, with equal and with cost-based class weights."""
-    prepared = prepared_from_all(spark, data_dir)
-    with logistic_trainer(prepared.rows, prepared.features(), LABEL) as trainer:
-        fits = _fit_weightings(trainer)
-    return small_table(
-        spark,
-        [
-            (weighting, term, coefficient)
-            for weighting, fit in fits.items()
-            for term, coefficient in zip((INTERCEPT, *fit.features), fit.weights, strict=True)
-        ],
-        "weighting string, term string, coefficient double",
-    )
+    prepared = prepared_from_all(spark, data_dir, needed=())
+    encoding = prepared.sparse_encoding()
+    with sparse_design(prepared.rows, encoding, LABEL) as design:
+        terms = encoding.terms(_fit_weightings(spark, design))
+    by_weighting = terms.unpivot("name", list(WEIGHTINGS), "weighting", "coefficient")
+    return by_weighting.selectExpr("weighting", "name AS term", "coefficient")
 
 
 @job
 def credit_cutoff_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a lower probability cut-off does to the errors of both weightings."""
-    prepared, rows = prepared_from_all(spark, data_dir), []
-    with logistic_trainer(prepared.rows, prepared.features(), LABEL) as trainer:
-        fits = _fit_weightings(trainer)
-        for percent in CUTOFF_PERCENTS:
-            assessed = trainer.confusions(list(fits.values()), percent / 100)
-            rows += [
-                {"weighting": weighting, "cutoff_pct": percent, **counts.summary()}
-                | {"n": sum(counts), "n_positive": counts.tp + counts.fn}
-                for weighting, counts in zip(fits, assessed, strict=True)
-            ]
+    prepared, rows = prepared_from_all(spark, data_dir, needed=()), []
+    with sparse_design(prepared.rows, prepared.sparse_encoding(), LABEL) as design:
+        for weighting, weights in _fit_weightings(spark, design).items():
+            for percent in CUTOFF_PERCENTS:
+                counts = confusion_at(design, weights, percent / 100)
+                found = counts.summary() | {"n": sum(counts), "n_positive": counts.tp + counts.fn}
+                rows.append({"weighting": weighting, "cutoff_pct": percent} | found)
     return small_table(
         spark,
         rows,

@@ -18,10 +18,12 @@ from tallyfit.functions.numeric import bin_label, recode
 from tallyfit.operators.encoding import Levels, OneHot, active_indicators, learn_levels
 from tallyfit.operators.imputation import Imputer, KnnImputer
 from tallyfit.operators.profile import level_counts
+from tallyfit.operators.sparse import SparseEncoding
 from tallyfit.operators.splits import Split, holdout
 from tallyfit.plans import job
-from tallyfit.session import concurrently, limit, pin, spread
-from tallyfit.sources.outputs import OpenRun, Run, logger, publish
+from tallyfit.session import concurrently, pin, spread
+from tallyfit.sources.exchange import export_encoded
+from tallyfit.sources.outputs import OpenRun, Run, publish
 from tallyfit.sources.tables import APPLICANT_CATEGORIES, APPLICANT_NUMBERS, CREDIT_APPLICATIONS
 
 KEY = "application_id"
@@ -155,6 +157,11 @@ class Prepared(NamedTuple):
         """All features of the rows, or the named ones."""
         return self.preparation.vocabulary.features(names)
 
+    def sparse_encoding(self) -> SparseEncoding:
+        """All features of all the rows, with no limit on the levels."""
+        numbers = Vocabulary({}).features()
+        return SparseEncoding.fit(self.rows, numbers, APPLICANT_CATEGORIES)
+
 
 def prepared_from_all(spark: SparkSession, data_dir: str, needed: Needed = None) -> Prepared:
     """All labelled applications, prepared with state learned from all of them."""
@@ -183,20 +190,12 @@ def credit_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def credit_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One-hot encode the prepared applications: sparse in the result, in full as CSV.
-
-    With more levels than ``spark.tallyfit.maxLevels``, the CSV is sparse as well.
-    """
-    rows, preparation = prepared_from_all(spark, data_dir, needed=())
+    """One-hot encode the prepared applications: sparse in the result, in full as CSV."""
+    rows, preparation = prepared = prepared_from_all(spark, data_dir, needed=())
     vocabulary = preparation.vocabulary
     encoded = rows.withColumn("indicators", active_indicators(vocabulary.dropped))
-    if sum(own.size for own in vocabulary.levels.values()) <= limit(spark, "maxLevels"):
-        columns = Vocabulary(learn_levels(rows, APPLICANT_CATEGORIES)).features()
-    else:
-        logger.warning("%d features are too many for a column each", vocabulary.n_features)
-        columns = as_features(NUMERIC_FEATURES) | {"indicators": "to_json(indicators)"}
     with publish(spark, output_dir) as run:
-        run.export("features", encoded, as_features([KEY, LABEL]) | columns)
+        export_encoded(run, "features", rows, [KEY, LABEL], prepared.sparse_encoding())
         run.write_table("vocabulary", level_counts(rows, APPLICANT_CATEGORIES))
         run.write_json("dropped_levels", vocabulary.dropped)
     n_features = F.lit(vocabulary.n_features).alias("n_features")

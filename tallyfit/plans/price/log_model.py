@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,13 @@ from tallyfit.functions.numeric import bin_label, clip, flag, ratio
 from tallyfit.functions.parsing import tenure_years
 from tallyfit.operators.encoding import OneHot
 from tallyfit.operators.imputation import Imputer
-from tallyfit.operators.linear import least_squares
-from tallyfit.operators.moments import moments
+from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.power_transform import clipped_log_errors
 from tallyfit.operators.scaling import UNSCALED
 from tallyfit.operators.selection import top_k_models
-from tallyfit.operators.splits import TEST, Split
+from tallyfit.operators.sparse import SparseEncoding
+from tallyfit.operators.sparse_fits import least_squares_model
+from tallyfit.operators.splits import Split
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import (
     CATEGORIES,
@@ -33,8 +33,8 @@ from tallyfit.plans.price.preparation import (
 )
 from tallyfit.plans.price.selection import SWEEP_SIZES, sweep_rows
 from tallyfit.session import concurrently, pin, small_table
-from tallyfit.sources.exchange import export_sides
-from tallyfit.sources.outputs import publish
+from tallyfit.sources.exchange import export_encoded
+from tallyfit.sources.outputs import OpenRun, publish
 from tallyfit.sources.tables import AMENITIES
 
 # Predictions are limited to prices from 0 to 2000.
@@ -57,6 +57,7 @@ DERIVED = (
 )
 _SOURCES = (*SIZES, *REVIEWS, "host_since", "property_type")
 _PASSED_ON = ("host_response_rate", *HOST_FLAGS, *AMENITIES)
+_NUMBERS = (*DERIVED, *_PASSED_ON)
 _CATEGORIES = (*CATEGORIES, "host_stage")
 
 
@@ -83,33 +84,15 @@ def with_log_features(listings: DataFrame) -> DataFrame:
     )
 
 
-class _Design(NamedTuple):
-    """Filled rows and their features, with all state learned from the train side."""
-
-    rows: DataFrame
-    features: dict[str, str]
-    split: Split
-
-    @classmethod
-    def of(cls, spark: SparkSession, data_dir: str) -> _Design:
-        listings = tidy_listings(spark, data_dir, [*_SOURCES, *_PASSED_ON, *RAW_CATEGORIES])
-        rows, split = concurrently(
-            spark, lambda: with_log_features(listings), lambda: split_listings(listings)
-        )
-        numbers = (*DERIVED, *_PASSED_ON)
-        strategies = dict.fromkeys(numbers, "median") | dict.fromkeys(_CATEGORIES, "mode")
-        fills, one_hot = concurrently(
-            spark,
-            lambda: Imputer.fit(split.train(rows), strategies, fallback=0.0),
-            lambda: OneHot.fit(split.train(rows), _CATEGORIES, drop_first=True),
-        )
-        columns = ["listing_id", "price", "log_price", *strategies]
-        filled = pin(fills.apply(rows).selectExpr(*columns))
-        return cls(filled, as_features(numbers) | one_hot.features(), split)
-
-    @property
-    def with_label(self) -> dict[str, str]:
-        return self.features | as_features(["log_price"])
+def _filled_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
+    """Pinned rows without gaps, which are filled from the train side, and the split."""
+    listings = tidy_listings(spark, data_dir, [*_SOURCES, *_PASSED_ON, *RAW_CATEGORIES])
+    rows, split = concurrently(
+        spark, lambda: with_log_features(listings), lambda: split_listings(listings)
+    )
+    strategies = dict.fromkeys(_NUMBERS, "median") | dict.fromkeys(_CATEGORIES, "mode")
+    fills = Imputer.fit(split.train(rows), strategies, fallback=0.0)
+    return pin(fills.apply(rows).select("listing_id", "price", "log_price", *strategies)), split
 
 
 @job
@@ -125,29 +108,41 @@ def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A price of -1 or less has no logarithm; such a listing is predicted, but not fitted on.
     """
-    rows, features, split = design = _Design.of(spark, data_dir)
+    rows, split = _filled_listings(spark, data_dir)
+    encoding = SparseEncoding.fit(split.train(rows), _NUMBERS, _CATEGORIES)
+
+    def export(run: OpenRun, side: str, own: DataFrame) -> None:
+        run.export(f"{side}_labels", own, ["listing_id", "log_price"])
+        export_encoded(run, f"{side}_features", own, ["listing_id"], encoding)
+
+    def predict() -> DataFrame:
+        known = split.train(rows).dropna(subset="log_price")
+        fitted = least_squares_model(known, encoding, "log_price").score(rows, "fit")
+        clipped = clip("fit", 0.0, HIGHEST_LOG_PRICE).alias("predicted_log")
+        predicted = fitted.select("listing_id", "price", split.side, "log_price", clipped)
+        return pin(predicted.withColumn("predicted_price", F.expm1("predicted_log")))
+
     with publish(spark, output_dir) as run:
-        export_sides(run, rows, split, features, "log_price")
-        train = moments(split.train(rows).dropna(subset="log_price"), design.with_label)
-        model = least_squares(train, list(features), "log_price")
-        [(in_prices, in_logs)] = clipped_log_errors(
-            split.test(rows), features, "price", str(TEST), {TEST: [model]}, HIGHEST_LOG_PRICE
-        )[TEST]
+        predicted, _, _ = concurrently(
+            spark,
+            predict,
+            lambda: export(run, "train", split.train(rows)),
+            lambda: export(run, "test", split.test(rows)),
+        )
+        in_prices = regression_metrics(split.test(predicted), "price", "predicted_price").first()
+        in_logs = regression_metrics(split.test(predicted), "log_price", "predicted_log").first()
         run.report("test_error", {"rmse_price": in_prices.rmse, "r2_log": in_logs.r2})
-    return (
-        rows.select("listing_id", split.side, "log_price", model.prediction(features).alias("fit"))
-        .withColumn("predicted_log", clip("fit", 0.0, HIGHEST_LOG_PRICE))
-        .withColumn("predicted_price", F.expm1("predicted_log"))
-        .drop("fit")
-    )
+    return predicted.drop("price")
 
 
 @job
 def log_price_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many features the log-price model needs, measuring its error in price units."""
-    rows, features, split = design = _Design.of(spark, data_dir)
+    rows, split = _filled_listings(spark, data_dir)
     train = split.train(rows)
-    folds, _ = fold_moments(train.dropna(subset="log_price"), design.with_label, split)
+    features = as_features(_NUMBERS) | OneHot.fit(train, _CATEGORIES, drop_first=True).features()
+    with_label = features | as_features(["log_price"])
+    folds, _ = fold_moments(train.dropna(subset="log_price"), with_label, split)
     candidates = [
         top_k_models(fold.train, list(features), "log_price", UNSCALED, SWEEP_SIZES)
         for fold in folds

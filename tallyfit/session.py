@@ -31,7 +31,13 @@ DEFAULT_SETTINGS = {
 
 # Guards on state that is held in one place. Exceeding one is an error and never cuts a result.
 # A session can raise them, as in ``spark.tallyfit.maxLevels``.
-DEFAULT_LIMITS = {"maxLevels": 2_000, "maxClasses": 200, "maxStrata": 100, "maxReportRows": 10_000}
+DEFAULT_LIMITS = {
+    "maxLevels": 2_000,
+    "maxCoefficients": 1_000_000,
+    "maxClasses": 200,
+    "maxStrata": 100,
+    "maxReportRows": 10_000,
+}
 
 
 def build_session(

@@ -17,11 +17,10 @@ from tallyfit.functions.columns import ColumnLike, column, is_finite_sql, litera
 from tallyfit.functions.text import literal_pattern, split_text
 from tallyfit.operators.joins import Lookup
 from tallyfit.session import pin
+from tallyfit.sources.records import decoded_line, read_records
 
 MISSING_MARKERS = ("", "NA", "NaN")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A record runs to the next line break outside quotes; a quote that is never closed protects none.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
 # RFC 4180 quoting without trimming, so that every text survives a round trip.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -39,6 +38,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_LOSSLESS_CSV).csv(path)
 
 
+def write_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write a column of finished lines into a new folder, with the header first in every file."""
+    # The lower 33 bits of this id are a row's position in its partition.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    headed = lines.toDF("line").select(F.concat_ws("\n", F.when(is_first, header), "line"))
+    if lines.isEmpty():
+        headed = lines.sparkSession.range(1).select(F.lit(header))
+    headed.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def csv_field(text: ColumnLike, separator: str = ",") -> Column:
+    """A text as a field, which stands in quotes if it must. Null is an empty field."""
+    text = F.coalesce(column(text).cast("string"), F.lit(""))
+    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(rf'["\r\n{literal_pattern(separator)}]'), escaped).otherwise(text)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on a malformed row or another header."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -60,44 +76,50 @@ def read_delimited(
     separator: str = ",",
     encoding: str = "UTF-8",
     multiline: bool = False,
+    positions: bool = False,
+    missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """Read delimited files with a header each, giving every record a ``status`` and typed values.
 
     Fields are matched to ``columns`` by the names in their own file's header, in any order.
     Without ``columns``, an extra pass finds which of the first file's columns hold only numbers.
-    Quoting follows RFC 4180, and empty, ``NA`` and ``NaN`` fields are null. Blank lines and
+    Quoting follows RFC 4180, and the fields listed as ``missing`` are null. Blank lines and
     repeats of the header are skipped. The statuses are those of :func:`type_fields`, and
     ``'no_<column>'`` in a file whose header lacks a column.
 
-    Quoted line breaks need ``multiline``, with which each file is read whole by one task. Without
-    it, files are split among tasks and the lines of such a record are refused as ``'bad_shape'``.
+    Files are always split among tasks. Quoted line breaks need ``multiline``, which costs a
+    second pass; without it the lines of such a record are refused as ``'bad_shape'``. With
+    ``positions`` as well, the columns of :func:`read_records` come first and say where a record is.
     """
-    texts = spark.read.text(path, wholetext=multiline)
-    decoded = F.decode(F.col("value").cast("binary"), encoding)
-    if encoding.upper() == "UTF-8":
-        decoded = F.ltrim(F.make_valid_utf8("value"), F.lit(_BYTE_ORDER_MARK))
-    line = F.explode(F.regexp_extract_all(decoded, F.lit(_RECORD), 0)) if multiline else decoded
-    origin = ("_metadata.file_path", "_metadata.file_block_start")
-    lines = texts.select(*origin, line.alias("line")).where("line != ''")
+    if multiline:
+        lines = read_records(spark, path, separator, encoding)
+        firsts = lines.where("record_no = 0").withColumn("position", F.col("line_no"))
+    elif positions:
+        raise ValueError("positions are known only with multiline")
+    else:
+        origin = ("_metadata.file_path", "_metadata.file_block_start")
+        line = decoded_line(encoding).alias("line")
+        lines = spark.read.text(path).select(*origin, line).where("line != ''")
+        position = F.monotonically_increasing_id()
+        firsts = lines.where("file_block_start = 0").withColumn("position", position)
     headers = pin(
-        lines.where("file_block_start = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path")
+        firsts.groupBy("file_path")
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("names", split_csv("header", separator))
     )
     names = list(columns or headers.agg(F.min_by("names", "file_path")).first()[0] or ())
     places = (F.array_position("names", name).cast("int") - 1 for name in names)
     layouts = headers.withColumns({"width": F.size("names"), "source": F.array(*places)})
+    kept = ("width", "source", *(("file_path", "record_no", "line_no") if positions else ()))
     records = (
         Lookup(layouts.drop("names"), ["file_path"])
         .attach(lines)
         .where("line != header")
-        .select("width", "source", split_csv("line", separator).alias("fields"))
+        .select(*kept, split_csv("line", separator).alias("fields"))
         .withColumn("fields", _in_column_order(len(names)))
     )
-    kinds = columns or _inferred_types(records, names)
-    typed = type_fields(records, kinds, _lacking(names, names), strict_flags=True)
+    kinds = columns or _inferred_types(records, names, missing)
+    typed = type_fields(records, kinds, _lacking(names, names), strict_flags=True, missing=missing)
     return typed.toDF("_width", "_source", *typed.columns[2:]).drop("_width", "_source")
 
 
@@ -154,6 +176,7 @@ def type_fields(
     refusal: Column | None = None,
     trim_numbers: bool = False,
     strict_flags: bool = False,
+    missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """Replace the array ``fields`` by ``status`` and one typed column per field.
 
@@ -184,8 +207,9 @@ def type_fields(
                  THEN 'bad_number'
                  WHEN {" OR ".join(unreadable)} THEN 'bad_value' ELSE 'ok' END"""
     )
+    present = F.expr(f"transform(fields, x -> {_unless_missing('x', missing)})")
     return (
-        lines.withColumn("fields", F.expr(f"transform(fields, x -> {_unless_missing('x')})"))
+        lines.withColumn("fields", present)
         .withColumn("_digits", F.expr(f"array({', '.join(numeric_fields)})").cast("array<string>"))
         .withColumn("_numbers", F.expr("transform(_digits, x -> try_cast(x AS double))"))
         .withColumn("status", status if refusal is None else F.coalesce(refusal, status))
@@ -249,14 +273,16 @@ def _lacking(names: Sequence[str], required: Sequence[str]) -> Column:
     return F.coalesce(*cases, F.lit(None))
 
 
-def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _inferred_types(
+    records: DataFrame, names: Sequence[str], missing: Sequence[str]
+) -> dict[str, str]:
     """For each of the ``fields``, the narrowest of three types that holds all its values."""
-    kinds, value = ("bigint", "double", "string"), _unless_missing("value")
+    kinds, value = ("bigint", "double", "string"), _unless_missing("value", missing)
     cases = " ".join(f"WHEN try_cast(value AS {kinds[i]}) IS NOT NULL THEN {i}" for i in (0, 1))
     cells = records.select(F.posexplode("fields").alias("i", "value")).where(f"{value} IS NOT NULL")
     widest = dict(cells.groupBy("i").agg(F.expr(f"max(CASE {cases} ELSE 2 END)")).collect())
     return {name: kinds[widest.get(i, 2)] for i, name in enumerate(names)}
 
 
-def _unless_missing(sql: str) -> str:
-    return f"IF({sql} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {sql})"
+def _unless_missing(sql: str, missing: Sequence[str]) -> str:
+    return f"IF({sql} IN ({', '.join(map(literal, [None, *missing]))}), NULL, {sql})"

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import Features, as_features
 from tallyfit.operators.linear import INTERCEPT, LinearModel
 from tallyfit.operators.scaling import Scaler
+from tallyfit.operators.sparse import SparseEncoding
 from tallyfit.operators.splits import Split
-from tallyfit.session import pin
+from tallyfit.session import pin, scalar
+from tallyfit.sources.delimited import csv_field, write_lines
 from tallyfit.sources.outputs import OpenRun, Run
 
 
@@ -32,6 +36,27 @@ def export_sides(run: OpenRun, df: DataFrame, split: Split, features: Features,
         run.export(f"{side}_labels", rows, [split.key, label])
 
 
+def export_encoded(
+    run: OpenRun, name: str, df: DataFrame, keep: Sequence[str], encoding: SparseEncoding
+) -> None:
+    """Write CSV with the columns ``keep`` and a named column for every feature, however many.
+
+    A line is put together from the runs of zeros between its indicators, so the plan stays narrow.
+    """
+    names = encoding.features.select(F.struct("feature_no", csv_field("name").alias("field")))
+    listed = scalar(names.toDF("named"), "sort_array(collect_list(named)).field")
+    fields = [*map(csv_field, keep), *(F.expr(f"string({x})") for x in encoding.numbers.values())]
+    before = f"array_prepend(ones, {len(encoding.numbers) - 1}L)"
+    after = f"array_append(ones, {encoding.n_features}L)"
+    zeros = f"zip_with({before}, {after}, (a, b) -> repeat(',0', int(b - a - 1)))"
+    lines = (
+        encoding.apply(df)
+        .select(F.concat_ws(",", *fields).alias("head"), F.expr("array_compact(feature_nos) ones"))
+        .selectExpr(f"concat(head, array_join({zeros}, ',1'))")
+    )
+    write_lines(lines, ",".join([*keep, *listed]), f"{run.path}/{name}")
+
+
 def write_portable_model(run: OpenRun, model: LinearModel) -> None:
     """Write coefficients, scaler statistics and feature order as three files keyed by name."""
     run.write_json("coefficients", {INTERCEPT: model.intercept, **model.coefficients})
