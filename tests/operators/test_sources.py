@@ -1,7 +1,9 @@
 """Reading delimited files and tables, and outputs that are replaced as a whole."""
 
+import csv
 import itertools
 import math
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -51,11 +53,40 @@ def test_quoted_line_breaks(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'n,note\n1,"two\r\n""lines"""\n2,one\n3,"open\n4,last')
     columns, refused = {"n": "int", "note": "string"}, ("bad_shape", None, None)
     rest = [("ok", 2, "one"), refused, ("ok", 4, "last")]
-    whole = read_delimited(spark, str(tmp_path), columns, multiline=True)
-    assert whole.collect() == [("ok", 1, 'two\r\n"lines"'), *rest]
+    whole = read_delimited(spark, str(tmp_path), columns, multiline=True, positions=True)
+    in_order = sorted(whole.collect())
+    assert [row[1:3] for row in in_order] == [(1, 2), (2, 4), (3, 5), (3, 6)]
+    assert [row[3:] for row in in_order] == [("ok", 1, 'two\r\n"lines"'), *rest]
     assert read_delimited(spark, str(tmp_path), columns).collect() == [refused, refused, *rest]
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    draw, path = random.Random(1), tmp_path / "notes.csv"
+    pieces = ["a", "é", " ", "\\", ";", '"', '""', "\n", "\r\n", "\n\n", '\n7;"x";y\n', "NA"]
+    with path.open("w", encoding="latin-1", newline="") as file:
+        writer = csv.writer(file, delimiter=";")
+        writer.writerow(["n", "first\nnote", "second"])
+        for n in range(600):
+            sizes = (3_000 if n == 300 else draw.randrange(6) for _ in range(2))
+            writer.writerow([n, *("".join(draw.choices(pieces, k=size)) for size in sizes)])
+            file.write({100: "\n", 200: '-1;a 5" nail;\n'}.get(n, ""))
+    with path.open(encoding="latin-1", newline="") as file:
+        reader, wanted, line = csv.reader(file, delimiter=";"), [], 1
+        for fields in reader:
+            values = ["bad_shape", None, None, None] if "-1" in fields else ["ok", *fields]
+            wanted += [(len(wanted), line, *values)] if fields else []
+            line = reader.line_num + 1
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_500)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    options = {"multiline": True, "positions": True, "missing": ()}
+    columns = dict.fromkeys(wanted[0][3:], "string")
+    got = read_delimited(session, str(path), columns, ";", "ISO-8859-1", **options)
+    assert session.read.text(str(path)).rdd.getNumPartitions() > 15
+    assert sorted(row[1:] for row in got.collect()) == wanted[1:]
+
+
 def test_whitespace_files(spark, tmp_path):
     path = tmp_path / "births.txt"
     path.write_text("age\tearly\n 30 \t TRUE\r\n\nNA maybe\n3kg FALSE\n30\n")
