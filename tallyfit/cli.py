@@ -30,6 +30,8 @@ _OPTIONS = {
     "metric": {"choices": METRICS},
     "clusters": {"type": int, "help": "how many clusters remain at the cut"},
     "leaves": {"type": int, "help": "approximate: merge this many groups of close rows"},
+    "components": {"type": int, "help": "how many principal components to keep"},
+    "recall": {"type": float, "help": "the share of true neighbours to find; 1 searches exactly"},
     "lifts": {"type": int, "nargs": "+", "help": "planned lifts in percentage points"},
     "ratios": {"type": int, "nargs": "+", "help": "sizes of arm B in percent of arm A"},
     "level": {"type": float, "help": "the significance level of the test"},
