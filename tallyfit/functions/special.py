@@ -95,20 +95,34 @@ def beta_cdf(odds: ArrayLike, a: ArrayLike, b: ArrayLike) -> np.ndarray:
 def gamma_cdf(x: ArrayLike, shape: float) -> np.ndarray:
     """The regularised lower incomplete gamma function; 0 for negative x."""
     x = np.clip(np.asarray(x, float), 0, 1e300)
-    near = x < shape + 1
     with np.errstate(all="ignore"):
-        front = np.exp(shape * np.log(x) - x - math.lgamma(shape))
-        low, high = np.where(near, x, 0), np.where(near, 1e300, x)
-        series = addend = np.full_like(x, 1 / shape)
-        for i in range(1, _MAX_TERMS):
-            addend = addend * low / (shape + i)
-            series = series + addend
-            if not (addend > 1e-16 * series).any():
-                break
-        fraction = _continued_fraction(
-            high + 1 - shape, lambda i: (i * (shape - i), high + 2 * i + 1 - shape)
-        )
-    return np.where(near, front * series, 1 - front / fraction)
+        tail = np.exp(shape * np.log(x) - x - math.lgamma(shape)) * _gamma_factor(x, shape)
+    return np.where(x < shape + 1, tail, 1 - tail)
+
+
+def gamma_log_tails(log_x: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithms of the gamma distribution's mass below and above x, however small."""
+    with np.errstate(all="ignore"):
+        x = np.exp(log_x := np.minimum(log_x, 690))
+        tail = shape * log_x - x - log_gamma(shape) + np.log(_gamma_factor(x, shape))
+        rest = np.log1p(-np.exp(tail))
+    return np.where(x < shape + 1, tail, rest), np.where(x < shape + 1, rest, tail)
+
+
+def _gamma_factor(x: np.ndarray, shape: ArrayLike) -> np.ndarray:
+    """The lower tail, or from ``shape + 1`` on the upper, over ``x^shape e^-x / Γ(shape)``."""
+    near = x < shape + 1
+    low, high = np.where(near, x, 0), np.where(near, 1e300, x)
+    series = addend = np.ones_like(x) / shape
+    for i in range(1, _MAX_TERMS):
+        addend = addend * low / (shape + i)
+        series = series + addend
+        if not (addend > 1e-16 * series).any():
+            break
+    fraction = _continued_fraction(
+        high + 1 - shape, lambda i: (i * (shape - i), high + 2 * i + 1 - shape)
+    )
+    return np.where(near, series, 1 / fraction)
 
 
 def f_tail(f: ArrayLike, df_model: ArrayLike, df_residual: ArrayLike) -> np.ndarray:

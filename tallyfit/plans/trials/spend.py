@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.functions.families import FAMILIES
 from tallyfit.operators.distributions import CLOSED_FORMS, GroupedSample
 from tallyfit.operators.ranking import ecdf
+from tallyfit.operators.spacings import fit_gamma_by_spacings
 from tallyfit.plans import job
 from tallyfit.session import pin
 from tallyfit.sources.outputs import publish
@@ -63,6 +64,13 @@ def spend_shape_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def spend_spacing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a gamma to each trial's spend by spacings, which also suits a J-shaped spend."""
+    fits = fit_gamma_by_spacings(_spends(spark, data_dir), "trial_id", "spend")
+    return fits.selectExpr("* EXCEPT (ks_d)", "fit_shape < 1 AS is_j_shaped", "ks_d")
+
+
 @job
 def spend_family_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 23 families to each trial's spend and rank them by Kolmogorov-Smirnov distance."""
