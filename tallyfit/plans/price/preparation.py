@@ -56,6 +56,11 @@ INDICATORS = {
     "policy_super_strict_60": ("cancellation_policy", "super_strict_60"),
     **{name: ("city", city) for name, city in _CITIES.items()},
 }
+FLAGS = {
+    **{name: f"double({name})" for name in _TERMS},
+    **{name: f"double({indicator_sql(*level)})" for name, level in INDICATORS.items()},
+}
+FILL_STRATEGIES = dict.fromkeys((*SIZES, *REVIEWS), "median") | dict.fromkeys(CATEGORIES, "mode")
 INTERACTIONS = {
     **squares("accommodates", "bedrooms", "bathrooms", "beds"),
     **products(
@@ -149,20 +154,17 @@ class PricePreparation:
     @classmethod
     def fit(cls, listings: DataFrame, n_rows: int | None = None) -> PricePreparation:
         """Learn from tidy listings, which are counted unless ``n_rows`` is given."""
-        strategies = dict.fromkeys((*SIZES, *REVIEWS), "median") | dict.fromkeys(CATEGORIES, "mode")
         (medians, typical), fills = concurrently(
             listings.sparkSession,
             lambda: _local_prices(listings, n_rows or listings.count()),
-            lambda: Imputer.fit(listings, strategies, fallback=0.0),
+            lambda: Imputer.fit(listings, FILL_STRATEGIES, fallback=0.0),
         )
         return cls(medians, Imputer(fills.values | {LOCAL_PRICE: typical}))
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add all :data:`FEATURES` to tidy listings as columns of doubles."""
         filled = self.fills.apply(self.medians.attach(listings))
-        flags = {name: f"double({indicator_sql(*level)})" for name, level in INDICATORS.items()}
-        terms = {name: f"double({name})" for name in _TERMS}
-        return derive_columns(derive_columns(filled, terms | flags), INTERACTIONS)
+        return derive_columns(derive_columns(filled, FLAGS), INTERACTIONS)
 
     def save(self, run: OpenRun) -> None:
         """Keep the state for scoring."""
