@@ -2,7 +2,8 @@
 
 Membership is soft: document ``i`` with ``t[i]`` tokens, drawn at the rate ``r[i]``, is expected to
 add ``r[i] t[i] p[i, d]`` tokens to domain ``d``, where ``p`` is a classifier's posterior. The
-rates minimise the sum over domains of ``(expected - target)² / supply`` within ``[0, max_rate]``.
+rates are not negative, and minimise the sum over domains of ``(expected - target)²``, each over the
+larger of the domain's supply and its target. A scarce domain is repeated as often as it takes.
 
 Projected gradient descent finds them, from equal rates. With each document weighted by its tokens,
 the curvature of that sum is at most 1, so the plain step of length 1 always descends. Where domains
@@ -25,11 +26,17 @@ from pyspark.sql import functions as F
 from tallyfit.functions.draws import DEFAULT_SEED, uniform
 from tallyfit.llm.domains import DomainClassifier
 from tallyfit.llm.expressions import count_up
-from tallyfit.llm.rows import DEFAULT_FIELDS, KEY, Fields, attach
+from tallyfit.llm.rows import DEFAULT_FIELDS, KEY, Fields, attach, unused_name
+from tallyfit.session import scalar
+from tallyfit.sources.outputs import logger
 from tallyfit.storage import Workspace, store
 
+# A target counts as met within this share of it, or of the domain's supply if that is larger.
+MET_WITHIN = 0.01
+COPIES_PER_TASK = 1_000
+
 # The steps that a pass tries: how much of the plain gradient step is in each, and its length.
-_TRIALS = ((1.0, 1), (0.1, 1), (0.01, 1), (0.001, 1), (0.001, 4))
+_TRIALS = ((1.0, 1), (0.1, 1), (0.01, 1), (0.001, 1), (0.001, 4), (1e-7, 1))
 _STEPS_PER_TABLE = 8
 
 
@@ -44,10 +51,27 @@ class Mixture:
     supply: dict[str, float]
     targets: dict[str, float]
     expected: dict[str, float]
+    most_copies: int
+
+    def report(self) -> dict[str, dict[str, float]]:
+        """The three token counts of each domain, and whether its target is ``met``."""
+        report = {}
+        for domain, target in self.targets.items():
+            supply, expected = self.supply[domain], self.expected[domain]
+            met = abs(expected - target) <= MET_WITHIN * max(supply, target)
+            report[domain] = {"supply": supply, "target": target, "expected": expected, "met": met}
+        return report
 
     def sample(self) -> DataFrame:
         """Each document as often as it was drawn, numbered from 0 in ``copy``."""
-        return self.rows.withColumn("copy", F.explode(count_up(F.col("copies"))))
+        if self.most_copies <= COPIES_PER_TASK:
+            return self.rows.withColumn("copy", F.explode(count_up(F.col("copies"))))
+        # The copies of one document are too many for a task, so they are dealt out in lots.
+        lot, size = unused_name(self.rows), F.lit(COPIES_PER_TASK)
+        lots = self.rows.withColumn(lot, F.explode(count_up(F.ceil(F.col("copies") / size))))
+        first = F.col(lot) * size
+        copy = F.explode(F.sequence(first, F.least(first + size, F.col("copies")) - 1))
+        return lots.hint("rebalance").withColumn("copy", copy).drop(lot)
 
 
 def mix_to_targets(
@@ -55,7 +79,7 @@ def mix_to_targets(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     seed: int = DEFAULT_SEED,
     fields: Fields = DEFAULT_FIELDS,
@@ -65,10 +89,13 @@ def mix_to_targets(
     The mixture has ``total_tokens`` tokens, or as many as the corpus. A domain without a weight is
     aimed at zero, and one without any supply leaves its weight to the others. The descent stops
     when the relative error of the totals, or what a step takes off it, is below ``tolerance``.
+    Target and expected tokens are logged for each domain, as a warning where they differ: no
+    document may belong to it clearly enough, or a given ``max_rate`` may forbid the repeats.
 
     Every row stays and gains ``n_tokens``, ``posteriors`` (by domain), ``domain`` (the likeliest;
     the first of equals), ``rate`` and ``copies``: the rate, rounded up or down by a hash of id and
     text. Null and blank texts have rate zero. Repeated rows each count, and are drawn alike.
+    A text of any length is split into tokens by one task, at a few times its size in memory.
     """
     domains = classifier.domains
     if set(weights) - set(domains) or not all(0 <= w < math.inf for w in weights.values()):
@@ -81,7 +108,7 @@ def mix_to_targets(
         targets = budget * np.array(wanted) / (sum(wanted) or 1)
         rated, expected = _descend(members, supply, targets, max_rate, tolerance, workspace)
         rated = rated.withColumn("rate", F.expr("IF(n_tokens > 0, rate, 0D)"))
-        copies = F.floor(F.col("rate") + uniform(*KEY, seed=seed)).cast("int")
+        copies = F.floor(F.col("rate") + uniform(*KEY, seed=seed))
         drawn = store(rated.withColumn("copies", copies))
 
     def outputs(own: Column) -> dict[str, Column]:
@@ -96,7 +123,11 @@ def mix_to_targets(
         }
 
     by_domain = (dict(zip(domains, values.tolist())) for values in (supply, targets, expected))
-    return Mixture(attach(docs, drawn, fields, outputs), *by_domain)
+    most_copies = scalar(drawn, "max(copies)") or 0
+    mixture = Mixture(attach(docs, drawn, fields, outputs), *by_domain, most_copies)
+    for domain, tokens in mixture.report().items():
+        (logger.info if tokens["met"] else logger.warning)("tokens of %s: %s", domain, tokens)
+    return mixture
 
 
 def _descend(
@@ -108,7 +139,7 @@ def _descend(
     workspace: Workspace,
 ) -> tuple[DataFrame, np.ndarray]:
     """The members with their fitted ``rate``, and the expected tokens of each domain."""
-    size, scale = len(supply), np.where(supply > 0, supply, 1)
+    size, scale = len(supply), np.where(supply > 0, np.maximum(supply, targets), 1)
     start = min(targets.sum() / (supply.sum() or 1), max_rate)
     rated = members.withColumn("rate", F.lit(float(start)))
     expected, curvature = start * supply, np.diag(scale)

@@ -5,10 +5,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyfit.llm import jobs, mixing
-from tallyfit.llm.domains import DomainClassifier
+from tallyfit.llm.domains import FEATURES, DomainClassifier
 from tallyfit.llm.mixing import mix_to_targets
 from tests.llm.cases import ODD_ROWS, collected, prose, split, table
 
@@ -53,16 +54,49 @@ def test_expected_tokens_meet_the_targets(spark, classifier, capsys):
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
 
 
-def test_targets_out_of_reach_get_the_least_squares_rates(spark, classifier):
+def test_targets_out_of_reach_get_the_least_squares_rates(spark, classifier, caplog):
     mixture = mix_to_targets(table(spark, ROWS), classifier, {"verse": 1}, max_rate=2)
     tokens, posteriors, rates, _ = arrays(mixture)
-    shares, supply = posteriors[:, :3], tokens @ posteriors[:, :3]
     target, best = np.array([0, 0, tokens.sum()]), np.ones(len(tokens))
+    shares, scale = posteriors[:, :3], np.maximum(tokens @ posteriors[:, :3], target)
     for _ in range(3_000):
-        best = np.clip(best + shares @ ((target - (best * tokens) @ shares) / supply), 0, 2)
-    got, least = ((((own * tokens) @ shares - target) ** 2 / supply).sum() for own in (rates, best))
+        best = np.clip(best + shares @ ((target - (best * tokens) @ shares) / scale), 0, 2)
+    got, least = ((((own * tokens) @ shares - target) ** 2 / scale).sum() for own in (rates, best))
     assert rates.max() == 2 and rates.min() == 0 and got == pytest.approx(least, rel=0.01)
     assert mixture.expected["verse"] < mixture.targets["verse"]
+    assert not mixture.report()["verse"]["met"] and "tokens of verse" in caplog.text
+
+
+def test_a_scarce_domain_is_repeated_until_its_target_is_met(spark, classifier, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_TASK", 7)
+    rows = [row for row in ROWS[:600] if TRUTH[row[0]] != "verse" or row[0] < 20]
+    mixture = mix_to_targets(table(spark, rows), classifier, {"news": 1, "code": 1, "verse": 18})
+    tokens, posteriors, rates, copies = arrays(mixture)
+    targets = tokens.sum() * np.array([0.05, 0.05, 0.9, 0])
+    assert targets[2] > 20 * mixture.supply["verse"]
+    np.testing.assert_allclose((rates * tokens) @ posteriors, targets, 0.005)
+    assert all(own["met"] for own in mixture.report().values())
+    drawn = collected(mixture.sample(), "doc_id", "copy")
+    assert len(set(drawn)) == len(drawn) == copies.sum() and copies.max() > 20
+
+
+def test_rates_off_their_bound_are_the_nearest_to_equal_ones(spark, classifier):
+    weights = {"news": 0.55, "code": 0.25, "verse": 0.2}
+    mixture = mix_to_targets(table(spark, ROWS[:600]), classifier, weights)
+    tokens, posteriors, rates, _ = arrays(mixture)
+    shares, targets = posteriors[:, :3], tokens.sum() * np.array([*weights.values()])
+    pulls = np.linalg.solve(shares.T * tokens @ shares, targets - tokens @ shares)
+    np.testing.assert_allclose(rates, 1 + shares @ pulls, 1e-5)
+
+
+def test_posteriors_follow_from_the_weights_of_the_distinct_words(spark, classifier):
+    extras = {feature: own for feature, *own in classifier.extras.fillna(0).collect()}
+    mixture = mix_to_targets(table(spark, ROWS), classifier, {"news": 1})
+    for text, posteriors in collected(mixture.rows, "text", "posteriors"):
+        features = [xxhash.xxh64_intdigest(w.encode(), 42) % FEATURES for w in set(split(text))]
+        own = sum(np.array(extras.get(feature, 0)) / 2**20 for feature in features)
+        odds = classifier.priors + len(features) * np.array(classifier.shared) + own
+        np.testing.assert_allclose([*posteriors.values()], np.exp(odds - np.logaddexp.reduce(odds)))
 
 
 def test_overlapping_domains_settle_in_few_passes(spark, monkeypatch):
