@@ -4,12 +4,13 @@ Every language has its own probabilities for the pieces of one fixed, public voc
 algorithm sums the probabilities of all ways to cut a word into pieces, and a text is as likely as
 its words together. Training is expectation-maximisation on the same lattices.
 
-Texts are lower-cased and split at ASCII characters other than letters. A run of letters beyond
-``LONGEST_WORD`` bytes, as in scripts without spaces, is read as several words.
+Texts are lower-cased and split at ASCII characters other than letters. A word may have any length,
+as in scripts without spaces, and all its segmentations count.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,17 +24,18 @@ from pyspark.sql import functions as F
 from tallyfit.functions.columns import column
 from tallyfit.functions.draws import uniform
 from tallyfit.llm.lattice import Lattice, Vocabulary
+from tallyfit.llm.long_runs import LongLattice, independent_parts
 from tallyfit.llm.rows import DEFAULT_FIELDS, Fields, annotate
-from tallyfit.llm.words import ALPHABETIC, Words, byte_strings, per_text, ranges, slabs
+from tallyfit.llm.words import ALPHABETIC, Words, byte_strings, per_text, slabs
 from tallyfit.session import collect_bounded
 from tallyfit.storage import Workspace
 
 UNDETERMINED = "und"
-LONGEST_WORD = 40
 
-# This share of each model is spread evenly over the pieces. With it, no word's probability
-# underflows for a vocabulary of up to 400,000 pieces.
+# This share of each model is spread evenly over the pieces. With it and up to 400,000 pieces, the
+# probability of a word of ``_PLAIN_BYTES`` does not underflow; longer ones are rescaled on the way.
 _SMOOTHING = 0.01
+_PLAIN_BYTES = 40
 _SLAB_CELLS = 2**25
 
 
@@ -63,6 +65,8 @@ class LanguageModel:
         that ``TOKENIZER_DIR`` names. Rows with a null label or text are ignored, and ids are not
         read. More than ``max_languages`` labels are an error, as the model is broadcast.
         """
+        if not (vocabulary_path or "TOKENIZER_DIR" in os.environ):
+            raise ValueError("give a vocabulary_path, or name its folder in TOKENIZER_DIR")
         path = vocabulary_path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
         vocabulary = Vocabulary.read(path)
         rows = labelled.select(column(label_name).cast("string"), fields.text)
@@ -72,7 +76,7 @@ class LanguageModel:
         probabilities = _smoothed(np.zeros((len(vocabulary.is_piece), len(sizes))), vocabulary)
         if sizes:
             with Workspace(labelled.sparkSession) as workspace:
-                counts = workspace.store(_word_counts(rows, sizes, texts_per_language))
+                counts = workspace.store(_word_counts(rows, sizes, texts_per_language, vocabulary))
                 for _ in range(passes):
                     used = _expected_pieces(counts, vocabulary, probabilities)
                     probabilities = _smoothed(used, vocabulary)
@@ -84,6 +88,8 @@ class LanguageModel:
 
         Only the text is read, and every row stays. Ties go to the first language by name. A null
         text or one without a letter is ``und`` with score 0, as is any if no language was learned.
+        Repeated rows get the same answer. Time grows in proportion to a text's length, and memory
+        is about twenty times that length.
         """
         return annotate(
             docs,
@@ -97,11 +103,17 @@ class LanguageModel:
         min_score: float = 0.65,
         fields: Fields = DEFAULT_FIELDS,
         label_name: str = "lang",
+        max_bits_per_byte: float = math.inf,
     ) -> DataFrame:
-        """Keep the rows that are not ``und`` and reach ``min_score``, and relabel them."""
+        """Keep the rows that are not ``und`` and reach ``min_score``, and relabel them.
+
+        The score only compares the languages, so gibberish can be clearly one of them. It goes if
+        even its likeliest language needs more than ``max_bits_per_byte`` to spell its words.
+        """
 
         def accepted(best: Column) -> Column:
-            return (best["language"] != UNDETERMINED) & (best["score"] >= min_score)
+            is_clear = (best["score"] >= min_score) & (best["bits"] <= max_bits_per_byte)
+            return (best["language"] != UNDETERMINED) & is_clear
 
         # A plain filter would be pushed below the projection, and every text scored twice.
         kept = F.explode(F.filter(F.array(self._prediction(docs, fields)), accepted))
@@ -109,53 +121,79 @@ class LanguageModel:
 
     def _prediction(self, docs: DataFrame, fields: Fields) -> Column:
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+            return F.expr(f"struct('{UNDETERMINED}' AS language, 0D AS score, 0D AS bits)")
         names, priors = pa.array(self.languages), np.log(self.priors)
         shared = docs.sparkSession.sparkContext.broadcast((*self.vocabulary, self.probabilities))
 
         def predict(texts: pa.Array) -> pa.Array:
             *trie, probabilities = shared.value
-            odds = log_likelihoods(texts, Vocabulary(*trie), probabilities) + priors
+            words, owners = _words(texts, Vocabulary(*trie))
+            logs = _summed(words, owners, len(texts), Vocabulary(*trie), probabilities)
+            n_bytes = np.bincount(owners, pc.binary_length(words).to_numpy(), len(texts))
+            odds, bits = logs + priors, -logs.max(1) / np.log(2) / np.maximum(n_bytes, 1)
             score = 1 / np.exp(odds - odds.max(1, keepdims=True)).sum(1)
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             language = pc.if_else(lettered, names.take(odds.argmax(1)), UNDETERMINED)
-            columns = [language, pc.if_else(lettered, score, 0.0)]
-            return pa.StructArray.from_arrays(columns, ["language", "score"])
+            columns = [language, pc.if_else(lettered, score, 0.0), pa.array(bits)]
+            return pa.StructArray.from_arrays(columns, ["language", "score", "bits"])
 
         slab_bytes = _SLAB_CELLS // max(len(self.languages), 4)
         text = F.make_valid_utf8(fields.text)
-        return per_text(predict, text, "language string, score double", slab_bytes)
+        return per_text(predict, text, "language string, score double, bits double", slab_bytes)
 
 
 def log_likelihoods(
     texts: pa.Array, vocabulary: Vocabulary, probabilities: np.ndarray
 ) -> np.ndarray:
     """The log probability of each text in each language. A distinct word is scored once."""
-    words, owners = _words(texts)
+    return _summed(*_words(texts, vocabulary), len(texts), vocabulary, probabilities)
+
+
+def _summed(
+    words: pa.Array,
+    owners: np.ndarray,
+    n_texts: int,
+    vocabulary: Vocabulary,
+    probabilities: np.ndarray,
+) -> np.ndarray:
     coded, languages = words.dictionary_encode(), probabilities.shape[1]
     scores = np.empty((languages, len(coded.dictionary)))
-    for positions, lattice in Lattice.in_chunks(coded.dictionary, vocabulary, languages):
-        scores[:, positions] = np.log(lattice.likelihoods(probabilities)).T
+    for positions, lattice in _lattices(coded.dictionary, vocabulary, languages):
+        scores[:, positions] = lattice.log_likelihoods(probabilities).T
     codes = coded.indices.to_numpy().astype(np.intp)
-    return np.stack([np.bincount(owners, own[codes], len(texts)) for own in scores], axis=1)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, each after a space unless it continues a long run, and the text of each."""
-    words = Words(pc.utf8_lower(texts), ALPHABETIC)
-    joined, at = words.joined()
-    stretches = (np.diff(at) - 1) // LONGEST_WORD + 1
-    cuts = np.repeat(at[:-1], stretches) + LONGEST_WORD * ranges(0, stretches)
-    owners = np.repeat(np.repeat(np.arange(len(texts)), words.counts), stretches)
-    return byte_strings(b" " + joined, np.append(cuts, at[-1])), owners
-
-
-def _word_counts(rows: DataFrame, sizes: dict[str, int], texts_per_language: int) -> DataFrame:
+    return np.stack([np.bincount(owners, own[codes], n_texts) for own in scores], axis=1)
+
+
+def _words(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
+    """All words, each after a space and long ones in independent parts, and the text of each."""
+    found = Words(pc.utf8_lower(texts), ALPHABETIC)
+    joined, at = found.joined()
+    words, owners = byte_strings(b" " + joined, at), np.repeat(np.arange(len(texts)), found.counts)
+    if not (is_long := np.diff(at) > _PLAIN_BYTES).any():
+        return words, owners
+    parts, word = independent_parts(words.filter(is_long), vocabulary)
+    owners = np.append(owners[~is_long], owners[is_long][word])
+    return pa.concat_arrays([words.filter(~is_long), parts]), owners
+
+
+def _lattices(
+    words: pa.Array, vocabulary: Vocabulary, models: int
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lattices that hold all the words, each with the positions of its own."""
+    is_long = pc.binary_length(words).to_numpy() > _PLAIN_BYTES
+    for kind, own in ((Lattice, np.flatnonzero(~is_long)), (LongLattice, np.flatnonzero(is_long))):
+        for positions, lattice in kind.in_chunks(words.take(own), vocabulary, models):
+            yield own[positions], lattice
+
+
+def _word_counts(
+    rows: DataFrame, sizes: dict[str, int], texts_per_language: int, vocabulary: Vocabulary
+) -> DataFrame:
     """``(language, word, count)`` over a sample of the labelled texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[slab] for batch in batches for slab in slabs(batch["text"])):
-            words, owners = _words(part["text"])
+            words, owners = _words(part["text"], vocabulary)
             pairs = pa.table({"language": part["language"].take(owners), "word": words})
             counted = pairs.group_by(pairs.column_names, False).aggregate([([], "count_all")])
             yield from counted.to_batches()
@@ -181,7 +219,7 @@ def _expected_pieces(
             for language in pc.unique(batch["language"]).to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
                 frequency, used = own["count"].to_numpy(), 0
-                for positions, lattice in Lattice.in_chunks(own["word"], Vocabulary(*trie), 2):
+                for positions, lattice in _lattices(own["word"], Vocabulary(*trie), 2):
                     used += lattice.expected_pieces(current[:, language], frequency[positions])
                 pieces = np.flatnonzero(used)
                 cells = pieces * current.shape[1] + language

@@ -83,9 +83,9 @@ class Lattice:
         for part in portions(lengths[order], _CELLS_AT_ONCE // (models + 4)):
             yield order[part], cls(words.take(order[part]), vocabulary)
 
-    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The probability of each word under each column of piece ``probabilities``."""
-        return self._totals(self._forward(probabilities))
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """The log probability of each word under each column of piece ``probabilities``."""
+        return np.log(self._totals(self._forward(probabilities)))
 
     def expected_pieces(self, probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used in these ``counts`` of the words."""

@@ -1,6 +1,6 @@
 """The lattice against a list of all segmentations, and held-out accuracy."""
 
-import math
+import zlib
 from itertools import product
 
 import numpy as np
@@ -10,6 +10,7 @@ import pytest
 from tallyfit.llm import jobs
 from tallyfit.llm.language import LanguageModel, log_likelihoods
 from tallyfit.llm.lattice import Lattice, Vocabulary
+from tallyfit.llm.long_runs import LongLattice
 from tests.llm.cases import ODD_ROWS, collected, ordered, table
 
 PIECES = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"abb", b" abab"]
@@ -27,10 +28,10 @@ LABELLED = [
 ]
 
 
-def node(piece: bytes) -> int:
+def node(piece: bytes, vocabulary: Vocabulary = VOCABULARY) -> int:
     at = 0
     for byte in piece:
-        at = VOCABULARY.edges.get_loc(at * 256 + byte) + 1
+        at = vocabulary.edges.get_loc(at * 256 + byte) + 1
     return at
 
 
@@ -50,17 +51,39 @@ def test_forward_sums_all_segmentations():
     np.testing.assert_allclose(got, np.log(wanted))
 
 
-def test_expected_pieces_weigh_all_segmentations():
+@pytest.mark.parametrize("kind", [Lattice, LongLattice])
+def test_expected_pieces_weigh_all_segmentations(kind):
     model, counts = PROBABILITIES[:, 0], np.arange(len(WORDS))
     words, wanted = [f" {word}".encode() for word in WORDS], np.zeros(len(model))
     for word, count in zip(words, counts):
         cuts = segmentations(word)
         for cut in cuts:
             np.add.at(wanted, cut, count * model[cut].prod() / sum(model[c].prod() for c in cuts))
-    got = Lattice(pa.array(words), VOCABULARY).expected_pieces(model, counts)
+    got = kind(pa.array(words), VOCABULARY).expected_pieces(model, counts)
     np.testing.assert_allclose(got, wanted)
 
 
+@pytest.mark.parametrize("size", [39, 40, 41, 120, 5_000])
+def test_long_runs_equal_a_direct_recursion(size):
+    pieces = [*PIECES, *(piece.encode() for piece in ("猫", "と犬", "犬は森", "は")), "の".encode()[:2]]
+    vocabulary, draw = Vocabulary.of(pieces), np.random.default_rng(size)
+    probabilities = draw.random((len(vocabulary.is_piece), 2)) * [1e-7, 0.3]
+    runs = ["ab" * size, "".join(draw.choice([*"ab"], size)), "猫と犬は森の" * size]
+    runs = [run[:size] for run in runs]
+
+    def log_likelihood(run: str) -> np.ndarray:
+        data, forward = f" {run}".encode(), [np.zeros(2)]
+        for end in range(1, len(data) + 1):
+            last = {data[end - 1 : end], *filter(data[:end].endswith, pieces)}
+            ways = (forward[-len(p)] + np.log(probabilities[node(p, vocabulary)]) for p in last)
+            forward.append(np.logaddexp.reduce([*ways]))
+        return forward[-1]
+
+    wanted = [*map(log_likelihood, runs)]
+    got = log_likelihoods(pa.array([*runs, " ".join(runs)]), vocabulary, probabilities)
+    np.testing.assert_allclose(got, [*wanted, sum(wanted)], 1e-11)
+
+
 def test_odd_texts_and_ties(spark):
     model = LanguageModel.fit(table(spark, LABELLED, "text string, lang string"), passes=2)
     texts = {
@@ -91,6 +114,7 @@ def test_job_is_accurate_on_held_out_documents(spark, corpus_dir, corpus):
     documents = corpus.sql("FROM documents").df()
     got = jobs.languages(spark, corpus_dir).toArrow().to_pandas().merge(documents)
     tested = got[got.held_out & got.lang.notna() & (got.text.str.len() > 0)]
-    assert len(got) == len(documents) and math.isclose(got.held_out.mean(), 0.25, abs_tol=0.05)
+    assert len(got) == len(documents)
+    assert list(got.held_out) == [zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in got.doc_id]
     assert (tested.lang_pred == tested.lang).mean() >= 0.98
     assert set(got[got.doc_id >= 9_000_000].lang_pred) == {"und"}
