@@ -7,14 +7,19 @@ never become visible.
 from __future__ import annotations
 
 import gzip
+import io
+import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,22 +27,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyfit.functions.columns import column
 from tallyfit.llm.rows import Fields
 from tallyfit.llm.warc_format import (
+    BadFraming,
     Record,
     chunked_response,
     compressed_record,
+    digested,
     http_payload,
-    payload_digest,
     records,
+    stream_of,
     whole_number,
 )
 from tallyfit.operators.joins import Lookup
-from tallyfit.session import hadoop_path
+from tallyfit.session import hadoop_path, scalar
 from tallyfit.storage import store
 
 PAGE_FIELDS = Fields("page_id", "html")
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PACK_BYTES = 2**20
+_ARROW_STORES = "^(file|hdfs|s3a?|gs):"
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2**24,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 _RECORD = pa.schema(
     {
         "record_id": pa.string(),
@@ -116,37 +129,46 @@ def write_archives(
             raise OSError(f"could not name the archive {name} in {folder}")
 
 
-def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 2**28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_payload_bytes: int = 2**28, split_bytes: int = 2**26
+) -> DataFrame:
     """One row per record of the plain or gzipped WARC files at ``location``, payload decoded.
 
-    Segments may lie in any files and any order. Only they are shuffled: they are grouped by their
-    origin, ordered by number and checked against the declared total length. Each file is held in
-    memory in its packed form while it is read, and Spark allows it up to 2 GB.
+    Each file is parsed once. Segments may lie in any files and any order. Only they are shuffled:
+    they are grouped by their origin, ordered by number, checked against the declared total length
+    and streamed through the decoder. A record of any size thus gets its ``payload_bytes`` and
+    ``payload_digest``, and only ``payload`` is null beyond ``max_payload_bytes``. A record that is
+    not segmented must fit in a task's memory.
+
+    A file beyond ``split_bytes`` is read in ranges by several tasks, if Arrow can open its store
+    (local, HDFS, S3 or GCS). A range begins at the first gzip member with a record, so an archive
+    that holds other archives uncompressed should not be split. Other files are held whole.
 
     No record is dropped. A faulty one has a null payload and a ``status`` other than ``ok``:
     ``unreadable``, ``truncated``, ``missing_segment``, ``conflicting_segments``, ``wrong_length``,
-    ``too_large`` (segments beyond ``max_record_bytes``), ``bad_framing`` or ``wrong_digest``.
-    A revisit has only the declared digest; see :func:`resolve_revisits`. A record that was stored
-    twice comes back twice.
+    ``bad_framing`` or ``wrong_digest``. A revisit has only the declared digest; see
+    :func:`resolve_revisits`. A record that was stored twice comes back twice.
     """
-    files = spark.read.format("binaryFile").load(location).select("content")
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_decoded(row) for row in _parsed(batches) if row["number"] is None)
-        return _batches(rows, _RECORD)
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for row in _parsed(batches) if row["number"] is not None), _SEGMENT)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (_described(record) for part in _rows(batches) for record in _records(part))
+        rows = (
+            _decoded(row, [row["payload"]], max_payload_bytes) if row["number"] is None else row
+            for row in found
+        )
+        return _batches(rows, _SEGMENT)
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (group for _, group in groupby(_rows(batches), itemgetter("origin")))
-        rows = (row for group in groups for row in _reassembled(group, max_record_bytes))
+        rows = (row for group in groups for row in _reassembled(group, max_payload_bytes))
         return _batches(rows, _RECORD)
 
-    pieces = files.mapInArrow(segments, from_arrow_schema(_SEGMENT))
-    ordered = pieces.repartition("origin").sortWithinPartitions("origin", "number")
-    schema = from_arrow_schema(_RECORD)
-    return files.mapInArrow(whole, schema).union(ordered.mapInArrow(reassemble, schema))
+    parts = _file_parts(spark.read.format("binaryFile").load(location), split_bytes)
+    parsed = store(parts.mapInArrow(parse, from_arrow_schema(_SEGMENT)), **_SMALL_ROW_GROUPS)
+    segments = parsed.where("number IS NOT NULL").repartition("origin")
+    ordered = segments.sortWithinPartitions("origin", "number")
+    whole = parsed.where("number IS NULL").select(_RECORD.names)
+    return whole.union(ordered.mapInArrow(reassemble, from_arrow_schema(_RECORD)))
 
 
 def resolve_revisits(
@@ -186,7 +208,8 @@ def _members(page: Row, layout: Layout) -> Iterator[bytes]:
         }
         return compressed_record(common | headers, block, layout.gzip_level)
 
-    own = {"Page-ID": page["id"], "WARC-Payload-Digest": f"sha1:{payload_digest(page['payload'])}"}
+    digest, _, _ = digested([page["payload"]])
+    own = {"Page-ID": page["id"], "WARC-Payload-Digest": f"sha1:{digest}"}
     if page["response"] not in (None, page["name"]):
         refers = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(page["response"], 1)}
         yield record("revisit", 1, own | refers, b"")
@@ -217,10 +240,27 @@ def _without_final_zero(members: bytes) -> bytes:
     return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
 
-def _parsed(files: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    for batch in files:
-        for content in batch["content"]:
-            yield from map(_described, records(content.as_py()))
+def _file_parts(files: DataFrame, split_bytes: int) -> DataFrame:
+    """A row for each range of a large file, and one with the ``content`` of each other file."""
+    is_split = (F.col("length") > split_bytes) & F.col("path").rlike(_ARROW_STORES)
+    whole = files.selectExpr("path", "0L AS start", "length AS end", "content")
+    n_ranges = scalar(files.where(is_split), f"sum(ceil(length / {split_bytes}))")
+    if not n_ranges:
+        return whole
+    starts = F.expr(f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
+    ranges = files.where(is_split).select("path", starts).repartition(n_ranges)
+    # Spark skips a file by its length before it loads the content.
+    small = whole.where(F.col("end") <= split_bytes)
+    return small.union(ranges.selectExpr("*", f"start + {split_bytes}", "binary(NULL)"))
+
+
+def _records(part: Row) -> Iterator[Record]:
+    if part["content"] is not None:
+        yield from records(io.BytesIO(part["content"]))
+        return
+    files, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", part["path"]), safe="/:@"))
+    with files.open_input_file(path) as file:
+        yield from records(io.BufferedReader(file, _PACK_BYTES), part["start"], part["end"])
 
 
 def _described(record: Record) -> Row:
@@ -250,42 +290,49 @@ def _described(record: Record) -> Row:
 def _reassembled(segments: Iterator[Row], max_bytes: int) -> Iterator[Row]:
     """The record that the ordered segments of one origin make up, once per copy of its head."""
     first = last = next(segments)
-    blocks, size, count, copies = [first["payload"]], len(first["payload"]), 1, 1
-    faults = {first["status"]}
-    for segment in segments:
-        faults.add(segment["status"])
-        if segment["number"] == last["number"]:
+    size, count, copies, faults = len(first["payload"]), 1, 1, {first["status"]}
+
+    def blocks() -> Iterator[bytes]:
+        nonlocal last, size, count, copies
+        yield first["payload"]
+        for segment in segments:
+            faults.add(segment["status"])
+            if segment["number"] != last["number"]:
+                last, size, count = segment, size + len(segment["payload"]), count + 1
+                yield segment["payload"]
+                continue
             copies += segment["number"] == 1
             if segment["payload"] != last["payload"]:
                 faults.add("conflicting_segments")
-            continue
-        last, size, count = segment, size + len(segment["payload"]), count + 1
-        if size <= max_bytes:
-            blocks.append(segment["payload"])
+
+    record = _decoded(first, unread := blocks(), max_bytes)
+    deque(unread, maxlen=0)
     if faults != {"ok"}:
-        status = min(faults - {"ok"})
+        record = _faulty(first, min(faults - {"ok"}))
     elif first["number"] != 1 or last["number"] != count or last["total"] is None:
-        status = "missing_segment"
+        record = _faulty(first, "missing_segment")
     elif last["total"] != size:
-        status = "wrong_length"
-    else:
-        status = "too_large" if size > max_bytes else "ok"
-    joined = {"payload": b"".join(blocks), "n_segments": count, "status": status}
-    yield from [_decoded(first | joined)] * copies
+        record = _faulty(first, "wrong_length")
+    yield from [record | {"n_segments": count}] * copies
 
 
-def _decoded(row: Row) -> Row:
-    """Replace the raw block by the verified payload."""
+def _decoded(row: Row, blocks: Iterable[bytes], max_bytes: int) -> Row:
+    """The row with the verified payload that these raw blocks hold."""
     if row["status"] != "ok" or row["record_type"] == "revisit":
         return row | {"payload": None}
     framed = (row["content_type"] or "").lower().startswith("application/http")
-    payload = http_payload(row["payload"]) if framed else row["payload"]
-    if payload is None:
-        return row | {"payload": None, "status": "bad_framing"}
-    digest = payload_digest(payload)
+    pieces = http_payload(stream_of(blocks)) if framed else blocks
+    try:
+        digest, size, payload = digested(pieces, max_bytes)
+    except BadFraming:
+        return _faulty(row, "bad_framing")
     if row["payload_digest"] not in (None, digest):
-        return row | {"payload": None, "status": "wrong_digest"}
-    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+        return _faulty(row, "wrong_digest")
+    return row | {"payload": payload, "payload_bytes": size, "payload_digest": digest}
+
+
+def _faulty(row: Row, status: str) -> Row:
+    return row | {"payload": None, "status": status}
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
+import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_HEADER_END = re.compile(rb"\r?\n\r?\n")
-_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked\s*$", re.IGNORECASE | re.MULTILINE)
+_VERSION, _GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
+_READ_BYTES, _PIECE_BYTES = 2**14, 2**18
+_CHUNKED = re.compile(rb"transfer-encoding:.*chunked\s*", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -26,9 +28,19 @@ class Record(NamedTuple):
     status: str
 
 
-def payload_digest(payload: bytes) -> str:
-    """The SHA-1 of a payload in base 32."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+class BadFraming(Exception):
+    """An HTTP message has no end to its headers, or broken chunks."""
+
+
+def digested(pieces: Iterable[bytes], max_bytes: int = 0) -> tuple[str, int, bytes | None]:
+    """A payload's SHA-1 in base 32 and its length, and the payload if it is within the bound."""
+    digest, size, kept = hashlib.sha1(), 0, []
+    for piece in pieces:
+        digest.update(piece)
+        if (size := size + len(piece)) <= max_bytes:
+            kept.append(piece)
+    payload = b"".join(kept) if size <= max_bytes else None
+    return base64.b32encode(digest.digest()).decode(), size, payload
 
 
 def compressed_record(headers: dict[str, object], block: bytes, level: int) -> bytes:
@@ -41,22 +53,112 @@ def compressed_record(headers: dict[str, object], block: bytes, level: int) -> b
     return zlib.compress(b"%s\r\n\r\n%s\r\n\r\n" % (head, block), level, wbits=31)
 
 
-def records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped file, unpacked one at a time.
+def records(file: BinaryIO, start: int = 0, end: float = math.inf) -> Iterator[Record]:
+    """The records of a gzipped file whose members begin in a range of bytes, one at a time.
 
-    Bytes that are no record are reported once as ``unreadable``, and reading goes on at the next
-    version line. A record that the file cuts short is ``truncated``.
+    All records of a plain file belong to its first range. Bytes that are no record are reported as
+    ``unreadable``, and reading goes on at the next version line or sound member. A record that the
+    file cuts short is ``truncated``.
     """
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    head = _read_at(file, 0, _READ_BYTES)
+    if not head.startswith(_GZIP_MAGIC) and (_VERSION in head or _next_member(file, 0) is None):
+        file.seek(0)
+        yield from () if start else _parsed(stream_of(pieces_of(file)))
+        return
+    members = _Members(file, _next_member(file, start) if start else 0, end)
+    while members.at is not None and members.at < end:
+        yield from _parsed(stream_of(members.inflated()))
+
+
+def stream_of(pieces: Iterable[bytes]) -> BinaryIO:
+    """The pieces as one stream, each of which is asked for only when it is needed."""
+    return io.BufferedReader(_Pieces(pieces), _READ_BYTES)
+
+
+class _Pieces(io.RawIOBase):
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._left = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._left = self._left or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(self._left))
+        buffer[:size], self._left = self._left[:size], self._left[size:]
+        return size
+
+
+@dataclass
+class _Members:
+    """A walk over gzip members. It stands ``at`` the next one, or at None if there is no more."""
+
+    file: BinaryIO
+    at: int | None
+    end: float
+
+    def inflated(self) -> Iterator[bytes]:
+        """The bytes up to the first record beyond ``end``. A fault skips ahead and is raised."""
+        while self.at is not None and (self.at < self.end or not _has_record(self.file, self.at)):
+            try:
+                yield from self._member()
+            except (EOFError, zlib.error):
+                self.at = _next_member(self.file, self.at + 1)
+                raise
+
+    def _member(self) -> Iterator[bytes]:
+        """The last piece of a member is held back until its checksum has been checked."""
+        inflater, position, held = zlib.decompressobj(31), self.at, b""
+        while not inflater.eof:
+            packed = inflater.unconsumed_tail or _read_at(self.file, position, _READ_BYTES)
+            if not packed and position == self.at:
+                self.at = None
+                return
+            if len(held) > 2 * _PIECE_BYTES:
+                yield held[:_PIECE_BYTES]
+                held = held[_PIECE_BYTES:]
+            piece = inflater.decompress(packed, _PIECE_BYTES)
+            if not (packed or piece or inflater.eof):
+                yield held
+                raise EOFError
+            left = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            held, position = held + piece, position + len(packed) - len(left)
+        self.at = position
+        yield held
+
+
+def _read_at(file: BinaryIO, position: int, size: int) -> bytes:
+    file.seek(position)
+    return file.read(size)
+
+
+def _has_record(file: BinaryIO, position: int) -> bool:
+    """Whether a gzip member stands here that begins with a record."""
+    try:
+        packed = _read_at(file, position, _READ_BYTES)
+        return zlib.decompressobj(31).decompress(packed, len(_VERSION)) == _VERSION
+    except zlib.error:
+        return False
+
+
+def _next_member(file: BinaryIO, position: int) -> int | None:
+    """The first place from here on that :func:`_has_record`."""
+    while len(packed := _read_at(file, position, _READ_BYTES)) >= len(_GZIP_MAGIC):
+        for magic in re.finditer(_GZIP_MAGIC, packed):
+            if _has_record(file, position + magic.start()):
+                return position + magic.start()
+        position += len(packed) - len(_GZIP_MAGIC) + 1
+    return None
+
+
+def _parsed(stream: BinaryIO) -> Iterator[Record]:
     headers, lost = {}, False
     try:
         for line in stream:
-            headers = _headers(stream) if line.startswith(b"WARC/") else {}
+            headers = _headers(stream) if line.startswith(_VERSION) else {}
             length = whole_number(headers.get("content-length"))
             if length is not None:
-                block = b"".join(_pieces(stream, length))
+                block = b"".join(pieces_of(stream, length))
                 yield Record(headers, block, "ok" if len(block) == length else "truncated")
                 headers, lost = {}, False
             elif line.strip() and not lost:
@@ -64,7 +166,7 @@ def records(content: bytes) -> Iterator[Record]:
                 lost = True
     except EOFError:
         yield Record(headers, b"", "truncated")
-    except (gzip.BadGzipFile, zlib.error):
+    except zlib.error:
         yield Record(headers, b"", "unreadable")
 
 
@@ -81,23 +183,23 @@ def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
     return b"%sTransfer-Encoding: chunked\r\n\r\n%s0\r\n\r\n" % (head, body)
 
 
-def http_payload(message: bytes) -> bytes | None:
-    """The body of an HTTP message without its chunked framing; None if the framing is broken."""
-    end = _HEADER_END.search(message)
-    if not end:
-        return None
-    if not _CHUNKED.search(message, 0, end.start()):
-        return message[end.end() :]
-    chunks, at = [], end.end()
-    while line := _CHUNK_SIZE.match(message, at):
-        size = int(line[1], 16)
-        if size == 0:
-            return b"".join(chunks)
-        at = line.end() + size + 2
-        if message[at - 2 : at] != b"\r\n":
+def http_payload(message: BinaryIO) -> Iterator[bytes]:
+    """The pieces of an HTTP message's body, without its chunked framing."""
+    is_chunked = False
+    while (line := message.readline(_PIECE_BYTES)) not in (b"\r\n", b"\n"):
+        if not line:
+            raise BadFraming
+        is_chunked |= bool(_CHUNKED.fullmatch(line))
+    if not is_chunked:
+        yield from pieces_of(message)
+        return
+    while size := _CHUNK_SIZE.fullmatch(message.readline(_PIECE_BYTES)):
+        if not int(size[1], 16):
+            return
+        yield from pieces_of(message, int(size[1], 16))
+        if message.read(2) != b"\r\n":
             break
-        chunks.append(message[line.end() : at - 2])
-    return None
+    raise BadFraming
 
 
 def _headers(stream: BinaryIO) -> dict[str, str]:
@@ -112,8 +214,8 @@ def _headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+def pieces_of(stream: BinaryIO, length: float = math.inf) -> Iterator[bytes]:
     """Up to ``length`` bytes, without reserving memory for a length that may be false."""
-    while length and (piece := stream.read(min(length, 2**20))):
+    while length and (piece := stream.read(min(length, _PIECE_BYTES))):
         length -= len(piece)
         yield piece

@@ -3,10 +3,14 @@
 import base64
 import gzip
 import hashlib
+import io
 import zlib
 
+import pytest
+
 from tallyfit.llm import jobs
 from tallyfit.llm.warc import Layout, read_archives, resolve_revisits, write_archives
+from tallyfit.llm.warc_format import records
 from tallyfit.storage import store
 from tests.llm.cases import ordered, prose, table
 
@@ -76,7 +80,8 @@ def test_segments_across_files_and_every_fault(spark, tmp_path):
         "c.warc": [
             *sound[:-1],
             segments("conflict", block=HTTP.upper())[3],
-            *segments("large", 2_400, b"x" * 2_400),
+            *segments("large", 2_419, b"HTTP/1.0 200 OK\r\n\r\n" + b"x" * 2_400),
+            record("echo", b"", "WARC-Type: revisit", "WARC-Refers-To: large"),
             response("framing", HTTP.replace(b"A\r", b"9\r")),
             response("digest", HTTP, f"WARC-Payload-Digest: sha1:{digest(b'')}"),
             response("plain", b"HTTP/1.0 200 OK\r\n\r\nabc0123456789"),
@@ -98,7 +103,8 @@ def test_segments_across_files_and_every_fault(spark, tmp_path):
         "orphan2": "missing_segment",
         "conflict": "conflicting_segments",
         "length": "wrong_length",
-        "large": "too_large",
+        "large": "ok",
+        "echo": "ok",
         "framing": "bad_framing",
         "digest": "wrong_digest",
         "lonely": "missing_response",
@@ -106,6 +112,36 @@ def test_segments_across_files_and_every_fault(spark, tmp_path):
         "torn": "truncated",
     }
     assert [row.payload for row in got if row.payload is not None] == [b"abc0123456789"] * 2
+    large = [(row.record_id, row.payload_digest) for row in got if row.payload_bytes == 2_400]
+    assert dict(large) == dict.fromkeys(["large", "echo"], digest(b"x" * 2_400))
+
+
+def members(count: int) -> list[bytes]:
+    return [gzip.compress(record(str(n), prose(n, 200).encode()), mtime=0) for n in range(count)]
+
+
+@pytest.mark.parametrize("damaged", [0, 3, 99])
+@pytest.mark.parametrize("split_bytes", [10**6, 700])
+def test_a_corrupt_member_loses_only_its_own_record(damaged, split_bytes):
+    parts = members(100)
+    for place in (0, 2, 12, 60, 300, len(parts[damaged]) - 6):
+        packed = bytearray(b"".join(parts))
+        packed[sum(map(len, parts[:damaged])) + place] ^= 0x55
+        file, starts = io.BytesIO(packed), range(0, len(packed), split_bytes)
+        found = [each for at in starts for each in records(file, at, at + split_bytes)]
+        sound = [int(each.headers["warc-record-id"]) for each in found if each.status == "ok"]
+        assert sound == [n for n in range(100) if n != damaged] and len(found) == 100
+
+
+def test_large_files_are_read_in_ranges(spark, tmp_path):
+    (tmp_path / "many members.warc.gz").write_bytes(b"".join(members(100)))
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(gzip.decompress(b"".join(members(30)))))
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(b"".join(members(20))))
+    (tmp_path / "small.warc.gz").write_bytes(b"".join(members(2)))
+    archived = read_archives(spark, str(tmp_path), split_bytes=5_000)
+    wanted = [(str(n), prose(n, 200).encode()) for size in (100, 30, 20, 2) for n in range(size)]
+    assert sorted(archived.select("record_id", "payload").collect()) == sorted(wanted)
+    assert len(archived.inputFiles()) > 5
 
 
 def test_a_record_beyond_sixteen_mebibytes(spark, tmp_path):
