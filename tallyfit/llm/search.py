@@ -45,7 +45,7 @@ BLOCK_TERMS = 2_000_000
 # Each term's contribution is rounded up to a whole number of these.
 SCORE_UNIT = 2.0**-28
 
-_WAVE_GROWTH = 8
+_WAVE_GROWTH = 4
 _ROW_GROUP_PER_SHARD = {
     "parquet.block.size": 2**16,
     "parquet.page.size.row.check.min": 1,
@@ -74,7 +74,7 @@ class SearchIndex:
         """Index every row, in shards of about ``shard_words`` words.
 
         A null or empty text counts as a document of length zero and is never found. Repeated rows
-        are separate documents.
+        are separate documents. A text of any length is indexed whole, by one task.
         """
         rows = docs.select(fields.id.alias("id"), F.make_valid_utf8(fields.text).alias("text"))
         schema = (
@@ -172,12 +172,15 @@ class _Scoring:
         for shard in (row for batch in shards for row in batch.to_struct_array()):
             list_of = pd.Index(shard["terms"].values.to_numpy()).get_indexer(vocabulary)
             postings = self._postings(shard, list_of[list_of >= 0], idf[list_of >= 0])
-            wanted = np.split(list_of[query_terms], offsets[1:-1])
+            lists_asked = list_of[query_terms]
+            bounds = boundaries(np.append(postings.bounds, 0)[lists_asked])
+            hopeful = np.flatnonzero(np.diff(bounds[offsets]) >= np.maximum(floors.value, 1))
+            wanted = (lists_asked[offsets[query] : offsets[query + 1]] for query in hopeful)
             found = [
                 postings.top(own[own >= 0], self.k, floor, int(done * self._n_docs))
-                for own, floor in zip(wanted, floors.value)
+                for own, floor in zip(wanted, floors.value[hopeful])
             ]
-            query = np.repeat(np.arange(len(found)), [len(docs) for docs, _ in found])
+            query = np.repeat(hopeful, np.array([len(docs) for docs, _ in found], int))
             if len(query):
                 docs, scores = map(np.concatenate, zip(*found))
                 columns = [query, questions.take(query), shard["ids"].values.take(docs), scores]
@@ -202,7 +205,8 @@ def _query_block(queries: pa.Table, known: pa.Table, n_docs: int) -> tuple:
     having[pd.Index(vocabulary).get_indexer(known["term"].to_numpy())] = known["n_docs"].to_numpy()
     idf = np.log1p((n_docs - having + 0.5) / (having + 0.5))
     offsets = boundaries(terms.value_lengths().to_numpy())
-    return queries["question"].combine_chunks(), offsets, positions.astype(np.int32), vocabulary, idf
+    questions = queries["question"].combine_chunks()
+    return questions, offsets, positions.astype(np.int32), vocabulary, idf
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

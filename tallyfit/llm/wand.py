@@ -1,65 +1,77 @@
 """Block-max WAND (Ding and Suel, 2011) over the posting lists of one shard.
 
-Documents are visited in order, a stretch at a time so that NumPy takes each step for many at once.
-The threshold is the k-th best score so far. In each stretch:
+All lists are cut at the same document numbers into *blocks*, and each knows its highest impact in
+every block. The threshold is the k-th best score so far. Within a block, each list has a cursor:
 
-1. Cursors of long lists lag behind, while their upper bounds together stay under the threshold.
-2. The other cursors move on. A document that they stop at is a *pivot* if their scores and the
-   upper bounds of the lagging lists reach the threshold.
-3. Shallow move: the test is repeated with the maxima of the pivot's block as the bounds.
-4. Deep move: the lagging cursors skip to the pivots that remain, and only these are scored.
+1. The cursors are ordered by their document, and their block maxima are summed in that order. The
+   *pivot* is the document at which the sum reaches the threshold; no earlier one can.
+2. Without a pivot, all cursors jump past the block.
+3. If cursors stand before the pivot, they skip to it. Otherwise it is scored, and they move on.
+
+Blocks do not depend on each other, so NumPy takes each step for many of them at once. A block whose
+maxima cannot reach the threshold even together is jumped before any cursor enters it. The threshold
+is raised between stretches of blocks, which grow as it settles.
 
 Impacts are whole numbers, so sums are exact in any order and no tie is pruned by a rounding error.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tallyfit.llm.words import boundaries, ranges, run_starts
 
-BLOCK_DOCS = 32
+# A query of hundreds of terms has a posting in nearly every document, so only short blocks prune.
+BLOCK_DOCS = 4
 
-_FIRST_STRETCH = 256
+_FIRST_STRETCH = 32
 _STRETCH_GROWTH = 7
-# The more of the threshold is granted to lagging lists, the fewer postings are read, but the more
-# documents become pivots.
-_LAG_SHARE = 0.6
+# A list with postings in this share of the blocks has its maxima in a row with a place for each.
+_DENSE_SHARE = 1 / 16
+# Every map of a block's documents, and the first document in each; the block's end if it has none.
+_MAPS = np.arange(2**BLOCK_DOCS, dtype=np.uint8)
+_FIRST_DOC = np.minimum(np.bitwise_count(~_MAPS & (_MAPS - 1)), BLOCK_DOCS).astype(np.intp)
+
+
+class _Entries(NamedTuple):
+    """A list's part of a block: its ``highest`` impact, its documents, and its first posting."""
+
+    highest: np.ndarray
+    map: np.ndarray
+    first: np.ndarray
 
 
 class PostingLists:
-    """Lists of ``(document, impact)`` laid end to end, with block maxima and skip pointers.
+    """Lists of ``(document, impact)`` laid end to end, with their block maxima.
 
     ``counts`` are the lengths of the lists, and ``tie_order`` ranks documents of equal score.
-    ``postings_read`` counts the work done.
+    ``bounds`` are the maxima of whole lists, and ``postings_read`` counts the postings in the
+    blocks that cursors have entered.
     """
 
     def __init__(
         self, counts: np.ndarray, docs: np.ndarray, impacts: np.ndarray, tie_order: np.ndarray
     ):
-        self.size, self.postings_read = len(tie_order), 0
-        self._docs, self._impacts, self._tie_order = docs, impacts, tie_order
-        self._counts, self._starts = counts, boundaries(counts)
-        self._keys = np.repeat(np.arange(len(counts)) * self.size, counts) + docs
-        self._bounds = np.maximum.reduceat(impacts, self._starts[:-1])
-
-        # Only a list with about a posting per block is worth skipping through.
-        blocks = -(-self.size // BLOCK_DOCS)
-        long = np.flatnonzero(counts >= blocks)
-        self._row = np.full(len(counts), -1)
-        self._row[long] = np.arange(len(long))
-        at = ranges(self._starts[long], counts[long])
-        cells = np.repeat(np.arange(len(long)) * blocks, counts[long]) + docs[at] // BLOCK_DOCS
-        first = run_starts(cells)[:-1]
-
-        def table(values: np.ndarray) -> np.ndarray:
-            filled = np.zeros((len(long), blocks), values.dtype)
-            filled.flat[cells[first]] = values
-            return filled
-
-        self._block_max = table(np.maximum.reduceat(impacts[at], first))
-        self._block_docs = table(np.bitwise_or.reduceat(_bit(docs[at]), first))
-        self._block_start = table(at[first])
+        self._impacts, self._tie_order, self.postings_read = impacts, tie_order, 0
+        self._best_tie = np.minimum.reduceat(tie_order, np.arange(0, len(tie_order), BLOCK_DOCS))
+        owner = np.repeat(np.arange(len(counts)), counts)
+        first = run_starts(owner << 32 | docs // BLOCK_DOCS)[:-1]
+        maps = np.bitwise_or.reduceat(np.uint8(1) << (docs % BLOCK_DOCS).astype(np.uint8), first)
+        self._listed = _Entries(np.maximum.reduceat(impacts, first), maps, first.astype(np.int32))
+        owner, self._block = owner[first], docs[first] // BLOCK_DOCS
+        self._n_entries = np.bincount(owner)
+        self._first_entry = boundaries(self._n_entries)[:-1]
+        self.bounds = np.maximum.reduceat(self._listed.highest, self._first_entry)
+
+        is_dense = self._n_entries >= _DENSE_SHARE * len(self._best_tie)
+        self._row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        shape, tabled = (is_dense.sum(), len(self._best_tie)), np.flatnonzero(is_dense[owner])
+        self._dense = _Entries(*(np.zeros(shape, values.dtype) for values in self._listed))
+        cells = self._row[owner[tabled]] * shape[1] + self._block[tabled]
+        for table, values in zip(self._dense, self._listed):
+            table.put(cells, values[tabled])
 
     def top(
         self, lists: np.ndarray, k: int, threshold: float = 0, docs_seen: int = 0
@@ -68,55 +80,78 @@ class PostingLists:
 
         The more documents the threshold rests on, the longer the stretches between its updates.
         """
+        rows, n_blocks = self._row[lists], len(self._best_tie)
+        rows, short = rows[rows >= 0], lists[rows < 0]
+        listed = ranges(self._first_entry[short], self._n_entries[short])
+        reach = self._dense.highest.take(rows, 0).sum(0)
+        reach += np.bincount(self._block.take(listed), self._listed.highest.take(listed), n_blocks)
+
         best, scores = np.empty(0, np.intp), np.empty(0)
-        lists = lists[np.argsort(self._bounds[lists] / self._counts[lists])]
-        threshold, start, cursors = max(threshold, 1), 0, self._starts[lists]
-        while start < self.size and self._bounds[lists].sum() >= threshold:
-            end = start + max(_FIRST_STRETCH, _STRETCH_GROWTH * (docs_seen + start))
-            stops = self._seek(lists, end)
-            found, found_scores = self._stretch(lists, cursors, stops, threshold)
-            if len(found):
-                best, scores = np.append(best, found), np.append(scores, found_scores)
-                order = np.lexsort((self._tie_order[best], -scores))[:k]
-                best, scores = best[order], scores[order]
-                threshold = scores[-1] if len(scores) == k else threshold
-            start, cursors = end, stops
+        threshold, last_tie, end = max(threshold, 1), np.inf, 0
+        while (start := end) < n_blocks:
+            end += max(_FIRST_STRETCH, _STRETCH_GROWTH * (docs_seen // BLOCK_DOCS + start))
+            # A block whose documents would all lose a tie must beat the threshold.
+            needed = threshold + (self._best_tie[start:end] > last_tie)
+            if not len(entered := np.flatnonzero(reach[start:end] >= needed)):
+                continue
+            docs, totals = self._searched(rows, listed, start + entered, needed[entered])
+            best, scores = np.append(best, docs), np.append(scores, totals)
+            order = np.lexsort((self._tie_order[best], -scores))[:k]
+            best, scores = best[order], scores[order]
+            if len(best) == k:
+                threshold, last_tie = scores[-1], self._tie_order[best[-1]]
         return best, scores
 
-    def _seek(self, lists: np.ndarray, doc: int) -> np.ndarray:
-        """In each list, the first posting at or after a document."""
-        if doc >= self.size:
-            return self._starts[lists + 1]
-        return np.searchsorted(self._keys, lists * self.size + doc)
-
-    def _stretch(
-        self, lists: np.ndarray, cursors: np.ndarray, stops: np.ndarray, threshold: float
+    def _searched(
+        self, rows: np.ndarray, listed: np.ndarray, blocks: np.ndarray, thresholds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The documents between ``cursors`` and ``stops`` that reach the threshold, with scores."""
-        rows = self._row[lists]
-        bounds = np.where(rows >= 0, self._bounds[lists], 0)
-        lagging = (rows >= 0) & (np.cumsum(bounds) < _LAG_SHARE * threshold)
-        rows = rows[lagging]
-
-        at = ranges(cursors[~lagging], (stops - cursors)[~lagging])
-        leading = np.bincount(self._docs.take(at), self._impacts.take(at))
-        pivots = np.flatnonzero(leading >= threshold - bounds[lagging].sum())
-        self.postings_read += len(at)
-        if not len(pivots):
-            return pivots, leading[:0]
-
-        block_bounds = self._block_max[rows].sum(0)
-        pivots = pivots[leading[pivots] + block_bounds[pivots // BLOCK_DOCS] >= threshold]
-
-        cells = rows[:, None] * self._block_max.shape[1] + pivots // BLOCK_DOCS
-        present, own = self._block_docs.take(cells), _bit(pivots)
-        at = self._block_start.take(cells) + np.bitwise_count(present & (own - 1))
-        lagged = self._impacts.take(at, mode="clip") * (present & own > 0)
-        self.postings_read += at.size
-        scores = leading[pivots] + lagged.sum(0)
-        return pivots[scores >= threshold], scores[scores >= threshold]
-
-
-def _bit(docs: np.ndarray) -> np.ndarray:
-    """The bit that stands for each document in the map of its block."""
-    return (1 << docs % BLOCK_DOCS).astype(np.uint32)
+        """The documents of some blocks that reach their thresholds, with their scores."""
+        lanes, lane_of = np.arange(len(blocks)), np.full(len(self._best_tie), -1)
+        lane_of[blocks] = lanes
+        listed = listed.compress(lane_of.take(self._block.take(listed)) >= 0)
+        lane = lane_of.take(self._block.take(listed))
+        cells = rows[:, None] * len(lane_of) + blocks
+
+        maxima = np.zeros(len(_MAPS) * len(lanes))
+        for entries, at, own_lane in ((self._dense, cells, lanes), (self._listed, listed, lane)):
+            maps, highest = entries.map.take(at), entries.highest.take(at.ravel())
+            maxima += np.bincount((own_lane * len(_MAPS) + maps).ravel(), highest, len(maxima))
+            self.postings_read += int(np.bitwise_count(maps).sum(dtype=np.uint32))
+        to_score = _pivots(maxima.reshape(len(lanes), -1).T, thresholds)
+
+        entry, offset = np.divmod(np.flatnonzero(to_score.take(lane, 0)), BLOCK_DOCS)
+        impacts = self._impacts_at(self._listed, listed[entry], offset)
+        from_listed = np.bincount(lane[entry] * BLOCK_DOCS + offset, impacts, to_score.size)
+        lane, offset = np.nonzero(to_score)
+        totals = self._impacts_at(self._dense, cells.take(lane, 1), offset).sum(0)
+        totals += from_listed[to_score.ravel()]
+        reached = totals >= thresholds[lane]
+        return (blocks[lane] * BLOCK_DOCS + offset)[reached], totals[reached]
+
+    def _impacts_at(self, entries: _Entries, at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What some entries add to the documents at these offsets in their blocks."""
+        present, own = entries.map.take(at), (1 << offsets).astype(np.uint8)
+        postings = entries.first.take(at) + np.bitwise_count(present & (own - 1))
+        return self._impacts.take(postings, mode="clip") * (present & own > 0)
+
+
+def _pivots(maxima: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Move cursors through blocks, a column each, and mark the documents that must be scored.
+
+    Lists with the same documents in a block move alike, so they share a cursor: a row of ``maxima``
+    holds the summed block maxima of the lists with one of the ``_MAPS``.
+    """
+    lanes, to_score = np.arange(len(thresholds)), np.zeros((len(thresholds), BLOCK_DOCS), bool)
+    ahead = np.repeat(_MAPS[:, None], len(lanes), 1)
+    while len(lanes):
+        places = (_FIRST_DOC * len(lanes)).take(ahead) + np.arange(len(lanes))
+        by_doc = np.bincount(places.ravel(), maxima.ravel(), (BLOCK_DOCS + 1) * len(lanes))
+        summed = by_doc.reshape(-1, len(lanes))[:BLOCK_DOCS].cumsum(0)
+        pivot, first_cursor = (summed < thresholds[lanes]).sum(0), (summed == 0).sum(0)
+        is_scored = (pivot == first_cursor) & (pivot < BLOCK_DOCS)
+        to_score[lanes[is_scored], pivot[is_scored]] = True
+        target = (pivot + is_scored).astype(np.uint8)
+        going = np.flatnonzero(target < BLOCK_DOCS)
+        ahead = ahead.take(going, 1) & (np.uint8(255) << target[going])
+        lanes, maxima = lanes[going], maxima.take(going, 1)
+    return to_score

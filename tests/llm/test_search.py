@@ -59,7 +59,16 @@ def test_pruning_is_exact_and_skips_postings(query_terms):
             docs, got = postings.top(lists, 5, floor)
             assert (docs.tolist(), got.tolist()) == (wanted.tolist(), scores[wanted].tolist())
             in_lists += np.count_nonzero(impacts[lists])
-    assert query_terms == 1 or postings.postings_read < 0.7 * in_lists
+    assert postings.postings_read < 0.7 * in_lists
+
+
+@pytest.mark.parametrize("query_terms", [1, 3])
+def test_blocks_without_a_winner_are_jumped(query_terms):
+    docs = np.tile(np.arange(100_000), query_terms)
+    impacts = np.where(docs < 10, 1_000.0, 1 + docs % 900)
+    postings = PostingLists(np.full(query_terms, 100_000), docs, impacts, np.arange(100_000))
+    assert postings.top(np.arange(query_terms), 10)[0].tolist() == list(range(10))
+    assert postings.postings_read < 0.002 * len(docs)
 
 
 @pytest.mark.parametrize(("shard_words", "block_terms"), [(10**6, 10**6), (700, 150)])
