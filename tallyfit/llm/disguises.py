@@ -39,13 +39,21 @@ _DOT = rf"(?i: ?{_OPEN}(?:dot|point|punkt|punto|\.){_CLOSE} ?|[ _-]dot[ _-]| \.
 _AT = rf"(?i: ?{_OPEN}(?:at|arobase|arroba|@){_CLOSE} ?|_at_| @ )"
 _LABEL = "[A-Za-z0-9_+-]++"
 _DOMAIN = re.compile(rf"{_LABEL}(?:(?:\.|{_DOT}){_LABEL})++(?!@|{_AT}|(?i: at ){_LABEL}{_DOT})")
-_HANDLE = re.compile(r"(?:[a-z][._][a-z0-9]+|[a-z][0-9]+)$", re.IGNORECASE)
+# What ends the name of a file or of a site, and words that announce an address.
+_ENDINGS = "com|org|net|io|html?|php|aspx?|js|css|json|xml|pdf|txt|csv|docx?|zip|exe|png|jpg|py|md"
+_CUES = "e?mail|contact|write|reach|send|message"
+_PERSON = rf"(?<![\w/.-])[a-z]+[._](?!(?:{_ENDINGS})$)[a-z]{{2,}}[0-9]*"
+_ANNOUNCED = rf"\b(?:{_CUES})\b\W+(?:\w+ ){{0,2}}[a-z]{{2,}}[0-9]+"
+_HANDLE = re.compile(rf"(?:{_PERSON}|{_ANNOUNCED})$", re.IGNORECASE)
+# White space other than one blank, beside a bracket, an "at" or a "dot".
+_MARK, _GAP = r"[\[\](){}<>@]", r"(?:\s{2,}+|[^\S ])"
+_LOOSE_SPACE = rf"(?:(?<={_MARK})|(?<=\bat)|(?<=\bdot)){_GAP}|(?<!\s){_GAP}(?={_MARK}|at\b|dot\b)"
 
 
 class Transducer(NamedTuple):
     """Rewrites each match of ``pattern``, or leaves it where ``rewrite`` gives None.
 
-    ``trigger``, an RE2 pattern, finds a match in every text without ASCII digits that it changes.
+    ``trigger``, an RE2 pattern, matches every text without ASCII digits where it reveals anything.
     """
 
     pattern: re.Pattern[str]
@@ -141,6 +149,11 @@ TRANSDUCERS = (
         rf"(?i:\b(?:{'|'.join(word for word in _DIGITS if word not in _EVERYDAY)})\b)",
     ),
     Transducer(re.compile(r"\bplus[ -]?(?=[0-9])", re.IGNORECASE), lambda _: "+", "[0-9]"),
+    Transducer(
+        re.compile(rf"(?=\s)(?:{_LOOSE_SPACE})", re.IGNORECASE),
+        lambda _: " ",
+        r"(?i:[\[({<]\s*(?:at|arobase|arroba|dot)\s*[\])}>]|\sdot\s|\sat\s+[\w+-]+\.[\w+-])",
+    ),
     Transducer(re.compile(" at ", re.IGNORECASE), _bare_at, r"(?i: at [\w+-]+\.[\w+-])"),
     Transducer(re.compile(_AT), lambda _: "@", _AT),
     Transducer(re.compile(_DOT), lambda _: ".", _DOT),

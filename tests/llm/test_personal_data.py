@@ -20,6 +20,8 @@ DISGUISED = {
     "jo dot doe at mail dot example dot org": ("email", "jo.doe@mail.example.org"),
     "jo AT example.com": ("email", "jo@example.com"),
     "jo.doe at example.com": ("email", "jo.doe@example.com"),
+    "jo  [at]  example  [dot]  com": ("email", "jo@example.com"),
+    "jo [at]\nexample\tdot\r\ncom": ("email", "jo@example.com"),
     "jo&#64;example&#46;com": ("email", "jo@example.com"),
     "jо＠ехаmple．соm": ("email", "jo@example.com"),
     "j\u200bo\u200b@\u200bexample.com": ("email", "jo@example.com"),
@@ -32,6 +34,8 @@ DISGUISED = {
 }
 HARMLESS = [
     "look at example.com",
+    "see index.html at example.com",
+    "download v2 at example.com or python3 at example.org",
     "we meet @ 5.30 on the dot at noon",
     "un deux trois, one dot two",
     "dos " * 17,
@@ -81,6 +85,25 @@ def test_disguised_spans_point_at_their_source_characters(spark):
             assert spans == [(kind, written, value)]
 
 
+def test_generated_disguises_map_back_to_their_exact_offsets(spark):
+    draw, wanted = random.Random(1), {}
+    gaps = [" ", "  ", "\n", " \t ", "\xa0"]
+    marks = {"@": ["[at]", "( AT )", "{\nat}", "<arroba>"], ".": ["[dot]", "(  punto )", "dot"]}
+    letters = {"a": "aа", "e": "eе", "o": ["o", "ο", "o\u200b"], "m": "mｍ", "1": "1１١"}
+
+    def disguised(character: str) -> str:
+        if character in marks:
+            return draw.choice(gaps) + draw.choice(marks[character]) + draw.choice(gaps)
+        return draw.choice(letters.get(character, character))
+
+    for kind, value in [("email", "joanna.moore@mail.example.org"), ("ip", "198.51.100.17")] * 300:
+        before = "".join(draw.choices(["😀", "x  (y)  ", "\u200b", "nine ", "&#46;"], k=6)) + "; "
+        written = "".join(map(disguised, value))
+        wanted[f"{before}{written}; (end)"] = [(kind, len(before), len(before + written), value)]
+    for text, spans in spans_by_text(spark, wanted).items():
+        assert [tuple(span.values())[:4] for span in spans] == wanted[text]
+
+
 def test_harmless_odd_and_very_long_texts_have_no_spans(spark):
     long = ["a" * 400_000 + " @", "1" * 400_000, "9" * 9_000 + ".1.1.1", "+1" + " " * 400_000]
     rows = [*enumerate(HARMLESS + long), *ODD_ROWS]
