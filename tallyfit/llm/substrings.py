@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyfit.llm.expressions import covered
@@ -59,7 +59,8 @@ def remove_repeated_passages(
 
     Every row stays. The text is replaced, keeping its layout, and ``n_words``, ``n_removed`` and
     ``removed_spans`` (word numbers from 0, end exclusive) are added. Null texts, empty ones and
-    those shorter than a window are unchanged.
+    those shorter than a window are unchanged. A text of any length is read whole by one task, at
+    about twenty times its size in memory.
     """
     found = repeated_spans(docs, window_words, first_level, fields)
     joined, name = with_findings(docs, found, fields)
@@ -101,7 +102,7 @@ def repeated_spans(
             survivors = workspace.store(longer.repeated(longer.extended(survivors, level)))
             workspace.release(rows)
             rows, level = survivors, longer
-        by_slab = survivors.union(directory).groupBy("slab")
+        by_slab = level.grouped(survivors.union(directory), F.hash("slab"), "slab")
         return store(by_slab.applyInArrow(lambda rows: level.spans(rows), _SPANS).distinct())
 
 
@@ -155,7 +156,7 @@ class _Level:
             slab = rows["slab"][0].as_py()
             return pa.table(self._dealt(slab, starts[whole], names[whole], names[right[whole]]))
 
-        return survivors.groupBy("slab").applyInArrow(extend, _ROWS)
+        return self.grouped(survivors, F.hash("slab"), "slab").applyInArrow(extend, _ROWS)
 
     def repeated(self, windows: DataFrame) -> DataFrame:
         """Keep the windows whose name occurs more than once in the corpus."""
@@ -163,7 +164,7 @@ class _Level:
         def count(rows: pa.Table) -> pa.Table:
             bucket = rows["bucket"][0].as_py()
             if bucket < 0:
-                return rows.drop_columns("group")
+                return rows.drop_columns(["group", "task"])
             records, sizes = self._unpacked(rows)
             names = _names(records)
             order = np.argsort(names)
@@ -173,8 +174,15 @@ class _Level:
             cuts = run_starts(slab)
             return pa.table(_packed(records[kept], cuts, bucket, slab[cuts[:-1]]))
 
-        grouped = windows.withColumn("group", F.expr("IF(bucket < 0, slab, 0)"))
-        return grouped.groupBy("bucket", "group").applyInArrow(count, _ROWS)
+        rows = windows.withColumn("group", F.expr("IF(bucket < 0, slab, 0)"))
+        number = F.expr("IF(bucket < 0, hash(slab), bucket)")
+        return self.grouped(rows, number, "bucket", "group").applyInArrow(count, _ROWS)
+
+    def grouped(self, rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+        """Groups dealt to tasks in turn by their ``number``, three buckets' worth to a task."""
+        tasks = math.ceil(self.buckets / 3)
+        dealt = rows.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
 
     def spans(self, rows: pa.Table) -> pa.Table:
         """Merge the windows of one slab into spans of its texts."""
