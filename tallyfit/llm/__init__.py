@@ -4,6 +4,8 @@ They share these rules:
 
 - An operator keeps all columns of its input, whatever they are called. A column that it adds
   replaces an input column of the same name.
-- Whole texts are processed. A null text counts as an empty one and stays null.
+- Whole texts are processed, in time that is proportional to their length. One task takes a text,
+  and needs up to about twenty times its size in memory.
+- A null text counts as an empty one and stays null.
 - Rows that are equal in id and text get equal results, and a null id is an id like any other.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tallyfit.llm.simhash import near_duplicate_groups
 from tallyfit.llm.substrings import remove_repeated_passages
 from tallyfit.llm.suffix_dedup import remove_repeated_strings
 from tallyfit.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from tallyfit.llm.url_filter import Rule, host_links, judge_urls, seed_hosts
+from tallyfit.llm.url_filter import Rule, host_links, judge_urls, reprint_links, seed_hosts
 from tallyfit.llm.warc import Layout, read_archives, resolve_revisits, write_archives
 from tallyfit.llm.whitening import Whitening, finite_vector_sql
 from tallyfit.sources.outputs import publish
@@ -55,7 +57,7 @@ def archive_round_trip(
     """Write the pages to WARC archives, read them back and list what each record holds."""
     with publish(spark, output_dir) as run:
         write_archives(PAGES.read(spark, data_dir), f"{run.path}/archives", ARCHIVE_LAYOUT)
-    listed = store(read_archives(spark, f"{run.path}/archives").drop("payload"))
+    listed = store(read_archives(spark, f"{run.path}/archives", max_payload_bytes=0))
     return resolve_revisits(listed, ["payload_bytes", "payload_digest"]).selectExpr(
         "bigint(page_id) AS page_id",
         "payload_bytes",
@@ -114,31 +116,40 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_verdicts(pages: DataFrame, links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Judge pages by ``URL_RULES`` and by a given graph of hosts."""
-    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, links, seeds)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
-
+def url_verdicts(spark: SparkSession, data_dir: str, reprint_weight: float = 0.5) -> DataFrame:
+    """Allow or block every page, by the rules or else by its host's standing in the link graph.
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the rules or else by its host's standing in the link graph."""
+    Besides anchors, a title that two hosts share is a link of ``reprint_weight``, which may be 0.
+    """
     pages = PAGES.read(spark, data_dir)
-    return page_verdicts(pages, host_links(pages), seed_hosts(pages, URL_RULES, BLOCKED_HOST_WORDS))
+    links = host_links(pages).unionByName(reprint_links(pages, reprint_weight), True)
+    seeds = seed_hosts(pages, URL_RULES, BLOCKED_HOST_WORDS)
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, links, seeds)
+    reasons = ("decided_by", "trust", "distrust")
+    return judged.select("page_id", "host", "path", "rule", "verdict", *reasons)
 
 
-def labelled_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+def labelled_mixture(docs: DataFrame, labels: DataFrame, max_rate: float = math.inf) -> Mixture:
     """Mix documents to ``DOMAIN_WEIGHTS``, with the domains learned from the labels table."""
     domain = F.expr(
         "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'noise'"
         " WHEN toxic = 0 AND quality = 1 THEN 'prose' END"
     )
     classifier = DomainClassifier.fit(docs, labels.withColumn("domain", domain), [*DOMAIN_WEIGHTS])
-    return mix_to_targets(docs, classifier, DOMAIN_WEIGHTS)
+    return mix_to_targets(docs, classifier, DOMAIN_WEIGHTS, max_rate=max_rate)
 
 
-def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the sampling rate and the copies that bring domains to their weights."""
-    mixture = labelled_mixture(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+def mixing_rates(
+    spark: SparkSession, data_dir: str, max_rate: float = math.inf, output_dir: str | None = None
+) -> DataFrame:
+    """Give every document the sampling rate and the copies that bring domains to their weights.
+
+    The job reports each domain's target and expected tokens.
+    """
+    docs, labels = DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir)
+    mixture = labelled_mixture(docs, labels, max_rate)
+    with publish(spark, output_dir) as run:
+        run.write_json("tokens", mixture.report())
     posteriors = (F.col("posteriors")[name].alias(f"p_{name}") for name in DOMAIN_WEIGHTS)
     return mixture.rows.select(
         "doc_id", "source", "n_tokens", "domain", *posteriors, "rate", "copies"

@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.rows import unused_name
+from tallyfit.llm.rows import Fields, unused_name
 from tallyfit.operators.joins import Lookup
 from tallyfit.storage import Workspace, store
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'<>\s]+)"""
+_PAGE_FIELDS = Fields("page_id", "html")
 _CHANNELS = ("trust", "distrust")
 _NODE = ("channel", "host")
 
@@ -70,6 +71,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the blocking. Without one, ``rule``
     is null and the page is blocked if :func:`host_standing` blocks its host. A null url, or one
     without ``://``, has an empty host and path and is allowed. Repeated rows all stay.
+    ``decided_by`` is ``rule``, ``seed``, ``propagation``, or ``default`` for an unreached host.
+    A url or page of any length is matched in one scan.
     """
     name, url = unused_name(pages), column(url_name).cast("string")
     packed = pages.select(F.struct("*").alias("page"), url.alias("url"), host_of(url).alias("host"))
@@ -83,6 +86,10 @@ def judge_urls(
         "rule": F.col("rule.name"),
         **{channel: F.coalesce(channel, F.lit(0.0)) for channel in _CHANNELS},
         "verdict": F.coalesce("rule.verdict", by_standing),
+        "decided_by": F.expr(
+            "CASE WHEN rule IS NOT NULL THEN 'rule' WHEN seed THEN 'seed'"
+            " WHEN NOT seed THEN 'propagation' ELSE 'default' END"
+        ),
     }
     finding = F.struct(*(value.alias(key) for key, value in found.items())).alias(name)
     added = {key: F.col(name)[key] for key in found}
@@ -107,6 +114,27 @@ def host_links(pages: DataFrame, url_name: str = "url", html_name: str = "html")
     return sourced.select("source", targets).withColumn("target", _folded(F.col("target")))
 
 
+def reprint_links(
+    pages: DataFrame, weight: float, fields: Fields = _PAGE_FIELDS, url_name: str = "url"
+) -> DataFrame:
+    """Links from each host that carries a title to the host of the first page with that title.
+
+    Mirrors and scrapers seldom link to what they copy. A title on two hosts gives a link of this
+    ``weight``, and more hosts share it, so a common title such as "Home" carries next to nothing.
+    Pages without a host or a title give no link, and null ids come last.
+    """
+    title = F.trim(F.regexp_extract(fields.text, "(?i)<title>([^<]*)", 1)).alias("title")
+    source = host_of(column(url_name).cast("string")).alias("source")
+    titled = pages.select(fields.id.alias("id"), source, title).where("'' NOT IN (title, source)")
+    carried = store(titled.groupBy("title", "source").agg(F.min("id").alias("id")))
+    origins = carried.groupBy("title").agg(
+        F.min(F.struct(F.isnull("id"), "id", "source"))["source"].alias("target"),
+        F.try_divide(F.lit(float(weight)), F.count("*") - 1).alias("weight"),
+    )
+    linked = Lookup(store(origins.where("weight > 0")), ["title"]).attach(carried, ["source"])
+    return linked.where("source != target").select("source", "target", "weight")
+
+
 def seed_hosts(
     pages: DataFrame,
     rules: Sequence[Rule],
@@ -133,12 +161,15 @@ def seed_hosts(
 def host_standing(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """``(host, trust, distrust, blocked)`` for every host that the seeds' mass reaches.
+    """``(host, trust, distrust, blocked, seed)`` for every host that the seeds' mass reaches.
 
     ``links`` are ``(source, target)`` and ``seeds`` are ``(host, trusted)``. Repeated rows count
     once; loops and rows with a null or an empty host are ignored. A host seeded both ways is
     blocked. Seeds keep their verdict, and another host is blocked if its distrust reaches
     ``min_distrust`` and exceeds its trust. Mass at a dead end goes back to the seeds.
+
+    A link may have a ``weight`` up to 1, and then passes on only that part of its share. Of
+    repeated links the heaviest counts, and a null weight is 1.
     """
     with Workspace(links.sparkSession) as workspace:
         arcs = _arcs(links, workspace)
@@ -150,15 +181,17 @@ def host_standing(
         seeded = F.max(F.when(F.col("seed"), F.col("channel") == "distrust")).alias("blocked")
         scores = _spread(flow, arcs, propagation, workspace).groupBy("host").agg(*own, seeded)
         suspect = (F.col("distrust") >= propagation.min_distrust) & F.expr("distrust > trust")
+        scores = scores.withColumn("seed", F.isnotnull("blocked"))
         return store(scores.withColumn("blocked", F.coalesce("blocked", suspect)))
 
 
 def _arcs(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """``(channel, host, next, degree)``: the links for trust, and reversed for distrust."""
+    """``(channel, host, next, weight, degree)``: the links for trust, and reversed for distrust."""
     between_hosts = links.where("source != target AND source != '' AND target != ''")
-    edges = between_hosts.select("source", "target").distinct()
+    weight = F.expr("least(double(weight), 1D)" if "weight" in links.columns else "1D")
+    edges = between_hosts.groupBy("source", "target").agg(F.max(weight).alias("weight"))
     both = "stack(2, 'trust', source, target, 'distrust', target, source) AS (channel, host, next)"
-    arcs = workspace.store(edges.selectExpr(both))
+    arcs = workspace.store(edges.selectExpr(both, "weight"))
     degrees = workspace.store(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")))
     weighted = workspace.store(Lookup(degrees, _NODE).attach(arcs, ["next"]))
     workspace.release(arcs, degrees)
@@ -194,7 +227,7 @@ def _spread(
 def _stepped(flow: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
     """The flow one link later. The arcs of a hub are salted, unless no arc needs shuffling."""
     moving = Lookup(flow.where("mass > 0").select(*_NODE, "mass"), _NODE)
-    share = (F.col("mass") / F.col("degree") * damping).alias("mass")
+    share = (F.expr("mass * weight / degree") * damping).alias("mass")
     sent = moving.attach(arcs, ["next"]).select("channel", F.col("next").alias("host"), share)
     staying = flow.selectExpr(*_NODE, "seed", "passed + mass AS passed", "mass AS before")
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("passed", "before", "mass"))

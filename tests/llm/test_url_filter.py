@@ -1,12 +1,24 @@
 """URL rules, and host standing against a direct solution of the PageRank equations."""
 
+import os
+import re
+from collections import Counter, defaultdict
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
+import duckdb
 import numpy as np
 import pytest
 
 from tallyfit.llm import jobs, url_filter
-from tallyfit.llm.url_filter import Propagation, host_links, host_standing, judge_urls, seed_hosts
+from tallyfit.llm.url_filter import (
+    Propagation,
+    host_links,
+    host_standing,
+    judge_urls,
+    reprint_links,
+    seed_hosts,
+)
 from tests.llm.cases import collected, ordered, table
 
 PAGE_SCHEMA = "url string, html string"
@@ -25,14 +37,26 @@ RULED = {
 }
 
 
-def pagerank(hosts: list[str], links: set[tuple], seeds: set[str], damping: float) -> dict:
+def pagerank(hosts: list[str], links: set | dict, seeds: set[str], damping: float) -> dict:
+    """Links may come with weights. What a host does not pass on goes back to the seeds."""
+    weights = links if isinstance(links, dict) else dict.fromkeys(links, 1)
     restart = np.array([host in seeds for host in hosts]) / len(seeds)
-    linked = np.array([[(source, target) in links for source in hosts] for target in hosts])
-    steps = np.where(linked.any(0), linked / np.maximum(linked.sum(0), 1), restart[:, None])
+    linked = np.array([[weights.get((source, target), 0) for source in hosts] for target in hosts])
+    steps = linked / np.maximum((linked > 0).sum(0), 1)
+    steps += np.outer(restart, 1 - steps.sum(0))
     scores = np.linalg.solve(np.eye(len(hosts)) - damping * steps, (1 - damping) * restart)
     return dict(zip(hosts, scores * len(seeds)))
 
 
+def ruled(host: str, path: str) -> tuple[str | None, str | None]:
+    fitting = [
+        (rule.host + rule.path, rule.verdict)
+        for rule in jobs.URL_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    return max(fitting, key=lambda own: len(own[0]), default=(None, None))
+
+
 def test_the_longest_rule_decides(spark):
     urls = [*RULED, None, "http://example.org/ES/"]
     pages = table(spark, [(url, None) for url in urls], PAGE_SCHEMA)
@@ -108,16 +132,61 @@ def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages, [], host_links(pages), seed_hosts(pages, [])).collect() == []
 
 
-def test_job(spark, corpus_dir, corpus):
+def test_a_copied_title_blocks_a_host_but_a_common_one_blocks_none(spark):
+    titles = [("spam", "Home"), ("bets", "Win big"), ("mirror", "Win big"), ("bare", None)]
+    titles += [(f"site{letter}", "Home") for letter in "abcdefgh"]
+    rows = [
+        (number, f"http://{host}.net/", title and f"<TITLE> {title}</TITLE>")
+        for number, (host, title) in enumerate(titles)
+    ]
+    pages = table(spark, [*rows, (None, None, "<title>Home")], f"page_id bigint, {PAGE_SCHEMA}")
+    seeds = seed_hosts(pages, [], ["spam", "bets"])
+    judged = judge_urls(pages, [], reprint_links(pages, 0.5), seeds)
+    got = collected(judged, "host", "verdict", "decided_by")
+    blocked = {host: reason for host, verdict, reason in got if verdict == "block"}
+    assert blocked == {"spam.net": "seed", "bets.net": "seed", "mirror.net": "propagation"}
+    assert ("bare.net", "allow", "default") in got
+
+
+def test_job_on_odd_pages(spark, corpus_dir, corpus):
     urls = dict(corpus.sql("SELECT page_id, url FROM pages").fetchall())
-    got = jobs.url_verdicts(spark, corpus_dir).collect()
+    got = jobs.url_verdicts(spark, corpus_dir, reprint_weight=0).collect()
     assert sorted(row.page_id for row in got) == sorted(urls)
     for row in got:
         assert (row.host + row.path).lower() in (urls[row.page_id] or "").lower()
-        fitting = [
-            (rule.host + rule.path, rule.verdict)
-            for rule in jobs.URL_RULES
-            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
-        ]
-        unruled = (None, "block" if row.distrust > row.trust else "allow")
-        assert (row.rule, row.verdict) == max(fitting, key=lambda own: len(own[0]), default=unruled)
+        rule, verdict = ruled(row.host, row.path)
+        unruled = "block" if row.distrust > row.trust else "allow"
+        assert (row.rule, row.verdict) == (rule, verdict or unruled)
+
+
+def test_job_follows_the_rules_and_then_the_graph(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    pages = duckdb.sql(f"SELECT page_id, url, html FROM '{folder}/pages.parquet' ORDER BY 1")
+    carriers, links, votes, by_rule = defaultdict(dict), {}, defaultdict(Counter), {}
+    for page_id, url, html in pages.fetchall():
+        _, host, path, *_ = urlsplit(url)
+        by_rule[page_id] = ruled(host, path)[1]
+        votes[host][by_rule[page_id]] += 1
+        carriers[re.search("<title>([^<]*)", html)[1].strip(" ")][host] = True
+    for first, *others in (hosts for title, hosts in carriers.items() if title):
+        for other in others:
+            links[other, first] = max(links.get((other, first), 0), 0.5 / len(others))
+
+    def mostly(verdict: str) -> set[str]:
+        return {host for host, own in votes.items() if 2 * own[verdict] > own.total()}
+
+    hosts, words = list(votes), set(jobs.BLOCKED_HOST_WORDS)
+    blocked = mostly("block") | {host for host in hosts if words & set(re.split(r"\W", host))}
+    trusted = mostly("allow") - blocked
+    trust = pagerank(hosts, links, trusted, 0.85)
+    distrust = pagerank(hosts, {link[::-1]: links[link] for link in links}, blocked, 0.85)
+
+    got = jobs.url_verdicts(spark, folder).collect()
+    assert sorted(row.page_id for row in got) == list(by_rule)
+    for row in got:
+        wanted = trust[row.host], distrust[row.host]
+        assert (row.trust, row.distrust) == pytest.approx(wanted, abs=2e-3)
+        suspect = row.host not in trusted and row.distrust >= 0.05 and row.distrust > row.trust
+        by_graph = "block" if row.host in blocked or suspect else "allow"
+        assert row.verdict == (by_rule[row.page_id] or by_graph)
+    assert any(row.trust and row.distrust for row in got if row.decided_by == "propagation")
