@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents`` and
-leave out any others. An empty table passes through every stage.
+leave out any others. An empty table passes through every stage. A text of any length is judged
+whole, in time that is proportional to it, by a task that needs about twenty times its size.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The languages are learned from the rows that have a label; a row without one is judged like any
     other. Null texts and those without a letter go, and so does everything if no row has a label.
+    A text that ties between two languages is not clear, nor is gibberish, which no language spells
+    in fewer bits than its plain bytes take. Repeated rows share their fate.
     """
-    return LanguageModel.fit(docs).keep_identified(docs).select(*DOCUMENTS.columns)
+    kept = LanguageModel.fit(docs).keep_identified(docs, max_bits_per_byte=8)
+    return kept.select(*DOCUMENTS.columns)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +67,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each document as often as the target weights of the domains call for.
 
     Adds ``domain``, ``rate`` and ``copy``. Null and blank texts are never drawn, and repeated rows
-    are drawn alike.
+    are drawn alike. No rate is capped. The target and expected tokens of each domain are logged,
+    as a warning if no rates can meet the target.
     """
     mixture = labelled_mixture(docs.select(*DOCUMENTS.columns), LABELS.read(spark, sf_dir))
     return mixture.sample().select(*DOCUMENTS.columns, "domain", "rate", "copy")

@@ -1,11 +1,18 @@
 """Every stage of the corpus pipeline takes effect and leaves clean documents alone."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
-from tallyfit.llm.tables import DOCUMENTS
+from tallyfit.llm.jobs import DOMAIN_WEIGHTS
+from tallyfit.llm.tables import DOCUMENTS, LABELS
+from tallyfit.session import small_table
 from tallyfit.sources.tables import schema_of
-from tests.llm.cases import ODD_ROWS, prose, table
+from tests.llm.cases import ODD_ROWS, REPEATED_ROW, prose, split, table
 
 SCHEMA = schema_of(DOCUMENTS.columns)
+OUTPUT_NAMES = [f"'x' AS {name}" for name in ("n_removed", "n_words", "rate", "copies", "domain")]
 MENU = "home\nsearch\nlog in\n"
 
 
@@ -19,11 +26,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus_dir, corpus):
         (2_003, prose(1_000, 80).upper()),
         (2_004, f"{prose(4, 80)} {leak}"),
         (2_005, "12 + 34"),
+        (2_006, "xqzj kkwv zzzq qqxj vvbn mmwq"),
         *ODD_ROWS,
     ]
-    rows = [(number, text, "en" if number == 1_000 else None, None, None) for number, text in texts]
+    unlabelled = (1_001, 2_001, 2_006)
+    rows = [(n, text, None if n in unlabelled else "en", None, None) for n, text in texts]
     removed = {
-        "language_id": [2_005, 900, 901, 902, None],
+        "language_id": [2_005, 2_006, 900, 901, 902, None],
         "line_dedup": [2_002],
         "simhash_near_dedup": [2_003, 905],
         "benchmark_decontamination": [2_004],
@@ -39,7 +48,43 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus_dir, corpus):
         assert sorted((row.doc_id for row in rows), key=str) == sorted(ids, key=str), name
     assert (2_001, prose(2, 80), "en", None, len(prose(2, 80))) in rows
     mixed = mix(spark, table(spark, rows, SCHEMA), corpus_dir).collect()
-    assert mixed and {row[:5] for row in mixed} <= set(rows)
+    # No labelled document is left, so all domains are equally likely and every rate is the same.
+    [rate] = {round(row.rate, 9) for row in mixed}
+    copies = Counter(row[:5] for row in mixed)
+    assert set(copies) <= set(rows) and all(abs(copies[row] - rate) < 1 for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("line_dedup", []),
+        ("simhash_near_dedup", [ODD_ROWS[1], ODD_ROWS[2], REPEATED_ROW, (None, None)]),
+        ("benchmark_decontamination", []),
+    ],
+)
+def test_later_filters_take_the_odd_rows_directly(spark, corpus_dir, name, gone):
+    docs = table(spark, [(*row, None, None, None) for row in ODD_ROWS], SCHEMA)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, docs.selectExpr("*", *OUTPUT_NAMES), corpus_dir)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(ODD_ROWS) - Counter(gone)
+
+
+def test_mixing_meets_its_weights_with_scarce_domains_and_odd_rows(spark, tmp_path):
+    kinds = ["prose"] * 1_960 + ["noise"] * 20 + ["toxic"] * 20
+    flags = [(n, int(kind != "noise"), int(kind == "toxic")) for n, kind in enumerate(kinds)]
+    small_table(spark, flags, schema_of(LABELS.columns)).write.parquet(f"{tmp_path}/labels.parquet")
+    sizes = {"prose": 400, "noise": 10, "toxic": 10}
+    texts = [(n, prose(n, sizes[kind], 9).replace("w", kind)) for n, kind in enumerate(kinds)]
+    # One copy more or less of the wordiest odd row would outweigh a whole domain.
+    odd = [(n and 5_000 + n, text) for n, text in ODD_ROWS if len(split(text)) < 1_000]
+    docs = table(spark, [(*row, None, None, None) for row in texts + odd], SCHEMA)
+    mixed = corpus_pipeline.mix(spark, docs.selectExpr("*", *OUTPUT_NAMES), str(tmp_path))
+    tokens = Counter()
+    for text, domain, copies in mixed.groupBy("text", "domain").count().collect():
+        assert split(text)
+        tokens[domain] += copies * len(split(text))
+    shares = {domain: count / tokens.total() for domain, count in tokens.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.005)
 
 
 def test_an_empty_table_passes_through_every_stage(spark, corpus_dir):
