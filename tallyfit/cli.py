@@ -62,7 +62,7 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
                 "--" + parameter.name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
+                **_OPTIONS.get(parameter.name, {"type": type(parameter.default)}),
             )
         command.add_argument("--result-dir", help="write the returned rows here as Parquet")
     return parser
