@@ -21,7 +21,8 @@ class Family(NamedTuple):
     """A log density and a distribution function, both called as ``f(z, *shapes)``.
 
     ``shapes`` holds each shape's range and ``starts`` the shapes to search from. ``typical`` gives
-    a central z, which keeps the search well scaled while the shapes move.
+    a central z, which keeps the search well scaled while the shapes move. A density that
+    ``is_notched`` vanishes at 0, so the likelihood has a maximum between any two values.
     """
 
     support: tuple[float, float]
@@ -30,6 +31,7 @@ class Family(NamedTuple):
     shapes: tuple[tuple[float, float], ...] = ()
     starts: tuple[tuple[float, ...], ...] = ((),)
     typical: Callable[..., np.ndarray] | None = None
+    is_notched: bool = False
 
 
 def _log_normal_cdf(z):
@@ -171,7 +173,7 @@ FAMILIES = {
         _burr,
         lambda z, c, d: _genlogistic_cdf(c * np.log(z), d),
         shapes=((1, 200), (0.01, 100)),
-        starts=((4, 1),),
+        starts=((2, 0.55), (2, 1), (4, 1), (8, 0.3), (101, 0.01)),
         typical=lambda c, d: (2 ** (1 / d) - 1) ** (-1 / c),
     ),
     "chi": Family(
@@ -190,15 +192,22 @@ FAMILIES = {
         starts=((2,), (4,), (1000,)),
         typical=lambda df: df,
     ),
+    # If over one row in eleven has the highest value, a spike there is infinitely likely. The
+    # fit is then the best regular maximum.
     "crystalball": Family(
-        LINE, _crystalball, _crystalball_cdf, shapes=((0.1, 10), (1.1, 100)), starts=((2, 5),)
+        LINE,
+        _crystalball,
+        _crystalball_cdf,
+        shapes=((0.1, 10), (1.1, 100)),
+        starts=((0.5, 1.5), (0.3, 3), (2, 5)),
     ),
     "dgamma": Family(
         LINE,
         lambda z, a: _gamma(np.abs(z) + 1e-300, a) - np.log(2),
         lambda z, a: 0.5 + np.sign(z) * gamma_cdf(np.abs(z), a) / 2,
         shapes=((1, 100),),
-        starts=((1,), (1.5,)),
+        starts=((1,), (1.5,), (4,)),
+        is_notched=True,
     ),
     "expon": Family(POSITIVE, np.negative, lambda z: -np.expm1(-z)),
     "exponnorm": Family(
@@ -206,7 +215,7 @@ FAMILIES = {
         _exponnorm,
         lambda z, k: normal_cdf(z) - k * np.exp(_exponnorm(z, k)),
         shapes=((0.05, 1000),),
-        starts=((1,),),
+        starts=((900,), (1,), (100,)),
         typical=lambda k: k,
     ),
     "exponpow": Family(
@@ -246,11 +255,16 @@ FAMILIES = {
         _gengamma,
         lambda z, a, c: gamma_cdf(z**c, a),
         shapes=((0.05, 1000), (0.1, 20)),
-        starts=((3, 1),),
+        starts=((1.05, 1), (3, 1)),
         typical=lambda a, c: a ** (1 / c),
     ),
     "genlogistic": Family(
-        LINE, _genlogistic, _genlogistic_cdf, shapes=((0.01, 1000),), starts=((1,),), typical=np.log
+        LINE,
+        _genlogistic,
+        _genlogistic_cdf,
+        shapes=((0.01, 1000),),
+        starts=((0.02,), (0.1,), (1,)),
+        typical=np.log,
     ),
     "gennorm": Family(
         LINE,
@@ -272,11 +286,17 @@ FAMILIES = {
         _ncx2,
         _ncx2_cdf,
         shapes=((2, 1000), (1e-3, 1000)),
-        starts=((4, 4),),
+        starts=((2.1, 4), (4, 4)),
         typical=lambda df, nc: df + nc,
     ),
     "norm": Family(LINE, lambda z: -(z**2) / 2 - _LOG_ROOT_TWO_PI, normal_cdf),
-    "pearson3": Family(LINE, _pearson3, _pearson3_cdf, shapes=((-2, 2),), starts=((0.1,), (-0.1,))),
+    "pearson3": Family(
+        LINE,
+        _pearson3,
+        _pearson3_cdf,
+        shapes=((-2, 2),),
+        starts=((0.1,), (-0.1,), (0.7,), (-0.7,)),
+    ),
     "t": Family(
         LINE,
         t_log_density,

@@ -48,6 +48,11 @@ def search_starts(
     with np.errstate(all="ignore"):
         rough, _ = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
         points, losses = _simplex_search(loss, rough, step=0.1, tolerance=_TOLERANCE)
+        while family.is_notched:
+            moved, before = _in_best_gaps(loss, points, x[sample]), losses
+            points, losses = _simplex_search(loss, moved, step=0.01, tolerance=_TOLERANCE)
+            if not (losses < before - 100 * _TOLERANCE).any():
+                break
         best = losses.reshape(len(x), -1).argmin(1) + np.arange(len(x)) * len(family.starts)
         # Steps along the principal axes of the curvature do not undo each other.
         steps = 0.01 * np.vstack([np.zeros(points.shape[1]), np.eye(points.shape[1])])
@@ -68,6 +73,16 @@ def parameters_at(family: Family, frame: np.ndarray, points: np.ndarray) -> np.n
     return found
 
 
+def _in_best_gaps(
+    loss: Callable[[np.ndarray, np.ndarray], np.ndarray], points: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """The points with their location halfway between the two values that suit it best."""
+    rows = np.arange(len(points))
+    locations = np.column_stack([points[:, 0], (values[:, 1:] + values[:, :-1]) / 2])
+    losses = [loss(rows, np.column_stack([at, points[:, 1:]])) for at in locations.T]
+    return np.column_stack([locations[rows, np.argmin(losses, axis=0)], points[:, 1:]])
+
+
 def _weighted_medians(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.quantile(values, 0.5, axis=1, weights=weights, method="inverted_cdf")[:, None]
 
