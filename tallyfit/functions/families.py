@@ -173,7 +173,7 @@ FAMILIES = {
         _burr,
         lambda z, c, d: _genlogistic_cdf(c * np.log(z), d),
         shapes=((1, 200), (0.01, 100)),
-        starts=((2, 0.55), (2, 1), (4, 1), (8, 0.3), (101, 0.01)),
+        starts=((2, 0.55), (2, 1), (4, 1), (8, 0.3)),
         typical=lambda c, d: (2 ** (1 / d) - 1) ** (-1 / c),
     ),
     "chi": Family(

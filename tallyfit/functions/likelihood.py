@@ -9,8 +9,8 @@ import numpy as np
 from tallyfit.functions.families import LINE, UNIT, Family
 
 _TOLERANCE = 1e-7
-# This bounds the work on a start only; the search on all values goes on from wherever it ends.
-_MAX_STEPS = 600
+# These bound the work on a start only; the search on all values goes on from wherever it ends.
+_MAX_STEPS, _MAX_RESTARTS = 600, 8
 # The support always ends at least this many deviations beyond the extreme values.
 _CLEARANCE = 1e-8
 
@@ -46,11 +46,11 @@ def search_starts(
         peak, edge = np.hstack([0.01 * narrow, np.log(narrow)]), (np.log(_CLEARANCE), 0.0)
         starts[:: len(family.starts), :2] = peak if family.support == LINE else edge
     with np.errstate(all="ignore"):
-        rough, _ = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
-        points, losses = _simplex_search(loss, rough, step=0.1, tolerance=_TOLERANCE)
-        while family.is_notched:
-            moved, before = _in_best_gaps(loss, points, x[sample]), losses
-            points, losses = _simplex_search(loss, moved, step=0.01, tolerance=_TOLERANCE)
+        points, losses = _simplex_search(loss, starts, step=0.5, tolerance=100 * _TOLERANCE)
+        # A simplex can go flat against a bound, so it is set up anew for as long as that helps.
+        for _ in range(_MAX_RESTARTS):
+            points = _in_best_gaps(loss, points, x[sample]) if family.is_notched else points
+            before, (points, losses) = losses, _simplex_search(loss, points, 0.1, _TOLERANCE)
             if not (losses < before - 100 * _TOLERANCE).any():
                 break
         best = losses.reshape(len(x), -1).argmin(1) + np.arange(len(x)) * len(family.starts)
