@@ -42,8 +42,9 @@ BUCKET_BYTES = 8 * 2**20
 
 _ROWS = "bucket bigint, slab bigint, records binary"
 _SPANS = "id_hash bigint, text_hash bigint, spans array<struct<start: int, end: int>>"
-# Rows in these two buckets stay with their slab: its list of texts, and windows that repeat in it.
-_DIRECTORY, _SETTLED = -2, -1
+# Rows in negative buckets are only passed on: a slab's list of texts, and from the second of these
+# numbers downwards, the windows that repeat within it.
+_DIRECTORY, _SETTLED = -1, -2
 _ENTRY = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("first", "<i8")])
 
 
@@ -174,8 +175,8 @@ class _Level:
             cuts = run_starts(slab)
             return pa.table(_packed(records[kept], cuts, bucket, slab[cuts[:-1]]))
 
-        rows = windows.withColumn("group", F.expr("IF(bucket < 0, slab, 0)"))
-        number = F.expr("IF(bucket < 0, hash(slab), bucket)")
+        rows = windows.withColumn("group", F.expr(f"IF(bucket = {_DIRECTORY}, slab, 0)"))
+        number = F.expr(f"IF(bucket = {_DIRECTORY}, hash(slab), bucket)")
         return self.grouped(rows, number, "bucket", "group").applyInArrow(count, _ROWS)
 
     def grouped(self, rows: DataFrame, number: Column, *keys: str) -> GroupedData:
@@ -206,7 +207,9 @@ class _Level:
         order = np.argsort(names)
         bucket = (combine(~right, left) % np.uint64(self.buckets)).view(np.int64)
         ordered = names[order]
-        bucket[order[2:][ordered[2:] == ordered[:-2]]] = _SETTLED
+        settled = order[2:][ordered[2:] == ordered[:-2]]
+        portion = np.arange(len(settled)) * self.buckets // max(len(names), 1)
+        bucket[settled] = _SETTLED - (bucket.sum() + portion) % self.buckets
         order = np.sort(bucket << 32 | np.arange(len(bucket))) & (2**32 - 1)
         records = np.empty(len(order), [("start", "<u4"), ("name", "<u8")])
         records["start"], records["name"], bucket = starts[order], names[order], bucket[order]
