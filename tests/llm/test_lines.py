@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyfit.llm import jobs
 from tallyfit.llm.lines import remove_repeated_lines
 from tests.llm.cases import ODD_ROWS, collected, ordered, table
 
@@ -50,3 +51,8 @@ def test_runs_without_python_and_on_an_empty_table(spark, capsys):
     remove_repeated_lines(table(spark, ROWS[:3])).explain()
     assert not re.search("Python|Arrow|Pandas|Broadcast", capsys.readouterr().out)
     assert remove_repeated_lines(table(spark, [])).collect() == []
+
+
+def test_job(spark, corpus_dir, corpus):
+    wanted = first_seen(corpus.sql("SELECT doc_id, text FROM documents").fetchall(), 3)
+    assert ordered(map(tuple, jobs.repeated_lines(spark, corpus_dir).collect())) == wanted

@@ -1,10 +1,11 @@
 """Repeated passages against a count of every window."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
-from tallyfit.llm import substrings
+from tallyfit.llm import jobs, substrings
 from tallyfit.llm.substrings import remove_repeated_passages
 from tests.llm.cases import ODD_ROWS, collected, ordered, prose, split, table
 
@@ -53,3 +54,9 @@ def test_the_rest_keeps_its_layout(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
+
+
+def test_job(spark, corpus_dir, corpus):
+    wanted = without_repeats(corpus.sql("SELECT doc_id, text FROM documents").fetchall(), 35)
+    digested = [(*counts, sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in wanted]
+    assert ordered(map(tuple, jobs.repeated_passages(spark, corpus_dir).collect())) == digested
