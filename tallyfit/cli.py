@@ -29,6 +29,7 @@ _OPTIONS = {
     "linkage": {"choices": LINKAGES},
     "metric": {"choices": METRICS},
     "clusters": {"type": int, "help": "how many clusters remain at the cut"},
+    "max_height": {"type": float, "help": "the greatest distance at which clusters still merge"},
     "leaves": {"type": int, "help": "approximate: merge this many groups of close rows"},
     "components": {"type": int, "help": "how many principal components to keep"},
     "recall": {"type": float, "help": "the share of true neighbours to find; 1 searches exactly"},
