@@ -1,9 +1,11 @@
 """Wu-Manber search against trying every window at every word."""
 
 import re
+from hashlib import sha256
 
 import pytest
 
+from tallyfit.llm import jobs
 from tallyfit.llm.decontamination import PART_BYTES, drop_contaminated, find_contamination
 from tests.llm.cases import FOLD, ODD_ROWS, collected, ordered, prose, table
 
@@ -72,3 +74,12 @@ def test_empty_tables(spark):
     assert find_contamination(table(spark, []), benchmark(spark)).collect() == []
     found = find_contamination(table(spark, ROWS[:1]), benchmark(spark, []))
     assert collected(found, "n_words", "hit_spans", "items") == [(13, [], [])]
+
+
+def test_job(spark, corpus_dir, corpus):
+    rows = corpus.sql("SELECT doc_id, text FROM documents").fetchall()
+    wanted = [
+        (*counts, len(items), sha256(",".join(items).encode()).hexdigest(), hit)
+        for *counts, items, hit in overlaps(rows, corpus.sql("FROM benchmark").fetchall())
+    ]
+    assert ordered(map(tuple, jobs.benchmark_overlap(spark, corpus_dir).collect())) == wanted
