@@ -39,7 +39,7 @@ from tallyfit.operators.joins import Lookup, shuffle_join
 from tallyfit.session import task_count
 from tallyfit.storage import Workspace, store
 
-SHARD_ENTRIES = 250_000
+SHARD_ENTRIES = 125_000
 TASK_CONTEXTS = 50_000
 # Levels count as equal in size unless the older is larger by more than this factor.
 LEVEL_RATIO = 1.5
