@@ -40,7 +40,7 @@ from tallyfit.session import task_count
 from tallyfit.storage import Workspace, store
 
 SHARD_ENTRIES = 125_000
-TASK_CONTEXTS = 50_000
+TASK_CONTEXTS = 20_000
 # Levels count as equal in size unless the older is larger by more than this factor.
 LEVEL_RATIO = 1.5
 
@@ -252,7 +252,6 @@ def _compared(contexts: DataFrame, window: int, workspace: Workspace) -> Iterato
     """
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.group_by([*KEY, "start", "lead", "bytes"], use_threads=False).aggregate([])
         at, first, end = repeated_windows(rows["bytes"], rows["lead"].to_numpy(), window)
         runs = {"start": rows["start"].to_numpy()[at] + first, "windows": end - first}
         narrow = {name: values.astype(np.int32) for name, values in runs.items()}
