@@ -39,12 +39,17 @@ class Lookup:
         row_bytes = " + ".join(_bytes_sql(quoted(name), kind) for name, kind in self.table.dtypes)
         return scalar(self.table, f"sum({row_bytes})") or 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast."""
+        return self.size_in_bytes <= BROADCAST_BYTES
+
     def attach(self, df: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
         """Add the looked-up columns to every row of ``df``; a miss gives nulls.
 
         The rows of a hot key are told apart by the columns ``salt_by``, or else by all.
         """
-        if self.size_in_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return df.join(F.broadcast(self.table), self.on, "left")
         key = F.xxhash64(*(column(name).cast(df.schema[name].dataType) for name in self.on))
         facts, table = df.withColumn("_key", key), self.table.withColumn("_key", key)

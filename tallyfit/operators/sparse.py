@@ -28,6 +28,7 @@ from tallyfit.operators.profile import level_counts
 from tallyfit.operators.ranking import row_numbers
 from tallyfit.session import limit, pin, small_table
 from tallyfit.sources.outputs import OpenRun, Run
+from tallyfit.storage import store
 
 _LEVEL = ("column_name", "level_name")
 _VOCABULARY = "column_name string, level_name string, feature_no bigint"
@@ -257,5 +258,6 @@ def _per_category(
         own, helper = table.where(f"column_name = {literal(category)}"), f"_found_{len(found)}"
         levels = Lookup(own.select("level_name", value).toDF("_level", helper), ["_level"], size)
         df = levels.attach(df.withColumn("_level", column(category))).drop("_level")
+        df = df if levels.is_small else store(df)
         found.append(F.col(helper))
     return df.withColumn(name, F.array(*found)).drop(*found)

@@ -1,7 +1,8 @@
 """Intermediate results as Parquet tables in the shared folder.
 
 Like a checkpoint, such a table cuts the lineage and outlives the loss of any executor. Unlike one,
-it is compressed, and later passes read only the columns and row groups that they need.
+it is compressed, and later passes read only the columns and row groups that they need. It also
+resets Spark's size estimates, which a loop of joins would multiply until planning never ends.
 """
 
 from __future__ import annotations
