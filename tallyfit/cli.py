@@ -31,6 +31,9 @@ _OPTIONS = {
     "clusters": {"type": int, "help": "how many clusters remain at the cut"},
     "max_height": {"type": float, "help": "the greatest distance at which clusters still merge"},
     "leaves": {"type": int, "help": "approximate: merge this many groups of close rows"},
+    "shortlist": {"type": int, "help": "search among only so many of the strongest levels"},
+    "keep": {"type": int, "help": "how many features the elimination leaves"},
+    "share": {"type": float, "help": "the share of features that a refit drops; 0 drops one"},
     "components": {"type": int, "help": "how many principal components to keep"},
     "recall": {"type": float, "help": "the share of true neighbours to find; 1 searches exactly"},
     "lifts": {"type": int, "nargs": "+", "help": "planned lifts in percentage points"},

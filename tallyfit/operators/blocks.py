@@ -27,6 +27,7 @@ FAN_IN = 64
 
 Summarise = Callable[[np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]
+Change = Callable[[np.ndarray], np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -127,15 +128,22 @@ def aggregate_rows(
 class Blocks:
     """Feature rows packed into cached matrices, so that repeated passes cost no conversion."""
 
-    def __init__(self, packed: DataFrame):
-        self._packed, self._tasks = packed, packed.rdd.getNumPartitions()
+    def __init__(self, packed: DataFrame, changes: Sequence[Change] = ()):
+        self._packed, self._changes, self._tasks = packed, changes, packed.rdd.getNumPartitions()
+
+    def mapped(self, change: Change) -> Blocks:
+        """The same cached rows, with ``change`` applied to each block whenever it is read."""
+        return Blocks(self._packed, (*self._changes, change))
 
     def aggregate(self, summarise: Summarise, merge: Merge = operator.add) -> Any:
         """Merge ``summarise(block)`` over all blocks in one pass; ``None`` if there are none."""
+        changes = self._changes
 
         def summarise_packed(batch: pa.RecordBatch) -> Any:
             cells = zip(batch["block"], batch["rows"].to_pylist(), strict=True)
             blocks = (np.frombuffer(cell.as_buffer()).reshape(rows, -1) for cell, rows in cells)
+            for change in changes:
+                blocks = map(change, blocks)
             return reduce(merge, map(summarise, blocks))
 
         return aggregate_batches(self._packed, summarise_packed, merge, self._tasks)

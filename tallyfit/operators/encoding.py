@@ -53,13 +53,15 @@ def learn_levels(
     """The levels of these columns from one pass, listing those with the named indicators, or all.
 
     Only listing all is limited, by ``spark.tallyfit.maxLevels``: it serves dense models, which
-    grow with the square of their features. Beyond that, use :mod:`tallyfit.operators.sparse`.
+    grow with the square of their features. Beyond that, use :mod:`tallyfit.operators.sparse`,
+    or list the strongest levels with :func:`tallyfit.operators.screening.shortlist_levels`.
     """
     counts, found = level_counts(df, names), dict.fromkeys(names, Levels())
     if indicators is not None:
         summaries = counts.groupBy("column_name").agg(*level_summary(indicators)).collect()
         return found | {name: Levels(*summary) for name, *summary in summaries}
-    rows = collect_bounded(counts, limit(df.sparkSession, "maxLevels"), "levels in a dense model")
+    what = "levels in a dense model; a feature search can take a shortlist of them"
+    rows = collect_bounded(counts, limit(df.sparkSession, "maxLevels"), what)
     for name, own in groupby(sorted(rows), itemgetter(0)):
         sizes = {level: n for _, level, n in own}
         found[name] = Levels(len(sizes), min(sizes), max(sizes, key=sizes.get), list(sizes))

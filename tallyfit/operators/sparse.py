@@ -173,6 +173,26 @@ class SparseDesign:
         raw[0] -= raw[1:] @ np.append(self._number_means, self._shares)
         return raw
 
+    def standardised_weights(self, raw: np.ndarray) -> np.ndarray:
+        """The weights that score these rows as an intercept and slopes on unscaled features do."""
+        weights = np.divide(raw, self._per_unit, out=np.zeros(self.width), where=self._per_unit > 0)
+        weights[0] += raw[1:] @ np.append(self._number_means, self._shares)
+        return weights
+
+    def narrowed(self, kept: np.ndarray) -> SparseDesign:
+        """The design of only the features with these rising numbers. No row is copied."""
+        n_numbers = len(self._number_means)
+        numbers, levels = np.split(kept, [np.searchsorted(kept, n_numbers)])
+
+        def renumbered(block: np.ndarray) -> np.ndarray:
+            places = block[:, 1 + n_numbers :].astype(np.intp)
+            at = np.searchsorted(kept, places)
+            at[np.append(kept, -1)[at] != places] = len(kept)
+            return np.hstack([block[:, np.append(0, 1 + numbers)], at])
+
+        n_indicators = np.bincount(self._category[levels - n_numbers], minlength=1).tolist()
+        return SparseDesign(self._blocks.mapped(renumbered), len(numbers), n_indicators)
+
     def products(self, weights: np.ndarray, respond: Respond) -> Products:
         """One pass, in which ``respond`` gets ``Z weights`` for each row of ``weights``."""
         means, width = self._number_means, self.width

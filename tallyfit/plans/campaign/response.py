@@ -17,8 +17,10 @@ from tallyfit.operators.ranking import dense_rank, row_numbers
 from tallyfit.operators.relational import append_rows
 from tallyfit.operators.scaling import Scaler
 from tallyfit.operators.scores import RELATIVE_TOLERANCE, ranked
+from tallyfit.operators.screening import shortlist_levels
 from tallyfit.operators.selection import chi2_scores, level_chi2_scores
 from tallyfit.operators.smote import as_vectors, smote, vector_features
+from tallyfit.operators.sparse_fits import fit_logistic
 from tallyfit.operators.splits import holdout
 from tallyfit.plans import job
 from tallyfit.session import pin, small_table, spread
@@ -113,12 +115,17 @@ def campaign_chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def campaign_response_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shortlist: int | None = None
 ) -> DataFrame:
-    """Fit response models on features chosen by chi-square and by elimination; compare by ROC."""
+    """Fit response models on features chosen by chi-square and by elimination; compare by ROC.
+
+    With ``shortlist``, only so many levels take part: the strongest on the train side.
+    """
     calls = _calls(spark, data_dir, [*NUMBERS, *CATEGORIES])
     split = holdout(calls, "line_id", TEST_SHARE)
-    features = as_features(NUMBERS) | OneHot.fit(split.train(calls), CATEGORIES).features()
+    train = split.train(calls)
+    levels = shortlist_levels(train, NUMBERS, CATEGORIES, LABEL, fit_logistic, shortlist)
+    features = as_features(NUMBERS) | OneHot.of(levels).features()
     with logistic_trainer(calls, features, LABEL, Samples.holdout(split.is_test_sql)) as trainer:
         by_chi2 = ranked(_chi2(trainer.class_moments(), trainer.features))[:SELECTED]
         [path] = elimination_paths(trainer, trainer.fit([Objective()]), keep=SELECTED)

@@ -23,7 +23,7 @@ from tallyfit.plans.credit.preparation import (
     LABEL,
     Prepared,
     coded_applications,
-    prepared_from_train_side,
+    prepared_for_search,
     split_applications,
 )
 from tallyfit.plans.credit.selection import MEASURE_COLUMNS, mean_measures
@@ -107,9 +107,13 @@ def _sweep(prepared: Prepared, split: Split, samples: int) -> Iterator[Sweep]:
 
 
 @job
-def credit_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_selection_sweep(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Cross-validate every combination of scaler, selector and number of features."""
-    with _sweep(*prepared_from_train_side(spark, data_dir), FOLDS) as sweep:
+    applications = coded_applications(spark, data_dir)
+    split = split_applications(applications)
+    with _sweep(prepared_for_search(applications, split, shortlist), split, FOLDS) as sweep:
         assessed = sweep.by_size()
     best = {choice: best_size(by_size) for choice, by_size in assessed.items()}
     return small_table(
@@ -125,15 +129,16 @@ def credit_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def credit_champion_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, shortlist: int | None = None
 ) -> DataFrame:
     """Train and save the best of the sweep's nine winners, and score all applications with it.
 
     Test rows affect neither the choice nor the fit. The scoring jobs can load the saved model.
+    With ``shortlist``, only so many levels take part: the strongest on the train side.
     """
     applications = coded_applications(spark, data_dir)
     split = split_applications(applications)
-    prepared = Prepared.of(applications, split.train(applications))
+    prepared = prepared_for_search(applications, split, shortlist)
     with _sweep(prepared, split, FOLDS + 1) as sweep:
         candidates = sweep.candidates()
         winner = candidates[highest({i: own.measures["f1"] for i, own in enumerate(candidates)})]

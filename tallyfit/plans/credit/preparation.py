@@ -18,7 +18,9 @@ from tallyfit.functions.numeric import bin_label, recode
 from tallyfit.operators.encoding import Levels, OneHot, active_indicators, learn_levels
 from tallyfit.operators.imputation import Imputer, KnnImputer
 from tallyfit.operators.profile import level_counts
+from tallyfit.operators.screening import shortlist_levels
 from tallyfit.operators.sparse import SparseEncoding
+from tallyfit.operators.sparse_fits import fit_logistic
 from tallyfit.operators.splits import Split, holdout
 from tallyfit.plans import job
 from tallyfit.session import concurrently, pin, spread
@@ -178,6 +180,24 @@ def prepared_from_train_side(
     return Prepared.of(applications, split.train(applications), needed), split
 
 
+def prepared_for_search(
+    applications: DataFrame, split: Split | None, shortlist: int | None
+) -> Prepared:
+    """Coded applications with all levels listed, or only a ``shortlist`` of the strongest.
+
+    Everything is learned from the train side of the split, or without one from all rows.
+    """
+    training = split.train if split else lambda rows: rows
+    if shortlist is None:
+        return Prepared.of(applications, training(applications))
+    rows, preparation = Prepared.of(applications, training(applications), needed=())
+    numbers = Vocabulary({}).features()
+    levels = shortlist_levels(
+        training(rows), numbers, APPLICANT_CATEGORIES, LABEL, fit_logistic, shortlist
+    )
+    return Prepared(rows, CreditPreparation(Vocabulary(levels), preparation.numbers))
+
+
 @job
 def credit_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Code employment, fill categories by mode and numbers by neighbours, and bin age."""

@@ -1,4 +1,8 @@
-"""Which features the credit model needs. Each job caches its rows once and batches its fits."""
+"""Which features the credit model needs. Each job caches its rows once and batches its fits.
+
+The searches fit a model per feature. For categories with thousands of levels, give a ``shortlist``:
+only so many levels then take part, those that survive elimination in blocks on the training rows.
+"""
 
 from __future__ import annotations
 
@@ -18,8 +22,9 @@ from tallyfit.plans.credit.model import BAD_LOAN_COST
 from tallyfit.plans.credit.preparation import (
     FOLDS,
     LABEL,
-    prepared_from_all,
-    prepared_from_train_side,
+    coded_applications,
+    prepared_for_search,
+    split_applications,
 )
 from tallyfit.session import small_table
 from tallyfit.sources.outputs import publish
@@ -36,17 +41,21 @@ _MEASURES = ("f1", "precision_score", "recall_score", "accuracy")
 MEASURE_COLUMNS = ", ".join(f"{name} double" for name in _MEASURES)
 
 
-def _scores_on_all_rows(spark: SparkSession, data_dir: str) -> dict[str, Scores]:
-    prepared = prepared_from_all(spark, data_dir)
+def _scores_on_all_rows(
+    spark: SparkSession, data_dir: str, shortlist: int | None
+) -> dict[str, Scores]:
+    prepared = prepared_for_search(coded_applications(spark, data_dir), None, shortlist)
     with logistic_trainer(prepared.rows, prepared.features(), LABEL) as trainer:
         return selector_scores(trainer)
 
 
 @contextmanager
 def _cross_validation(
-    spark: SparkSession, data_dir: str, folds: int, cost: float = 1.0
+    spark: SparkSession, data_dir: str, shortlist: int | None, folds: int, cost: float = 1.0
 ) -> Iterator[CrossValidation]:
-    prepared, split = prepared_from_train_side(spark, data_dir)
+    applications = coded_applications(spark, data_dir)
+    split = split_applications(applications)
+    prepared = prepared_for_search(applications, split, shortlist)
     rows = prepared.rows.selectExpr("*", f"{split.part_sql} % {folds} AS fold")
     samples = Samples.cross_validation("fold", folds)
     with logistic_trainer(rows, prepared.features(), LABEL, samples) as trainer:
@@ -59,9 +68,11 @@ def mean_measures(by_fold: Sequence[Confusion]) -> dict[str, float]:
 
 
 @job
-def credit_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_rank_fusion(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Rank the features by elimination, F score and chi-square, and average the three ranks."""
-    scores = _scores_on_all_rows(spark, data_dir)
+    scores = _scores_on_all_rows(spark, data_dir, shortlist)
     return small_table(
         spark,
         [
@@ -74,9 +85,11 @@ def credit_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credit_feature_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_feature_votes(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Let elimination, F score and chi-square each pick 25 features, and count the votes."""
-    orders = [ranked(scores) for scores in _scores_on_all_rows(spark, data_dir).values()]
+    orders = list(map(ranked, _scores_on_all_rows(spark, data_dir, shortlist).values()))
     votes = count_votes(orders, PICKS_PER_SELECTOR)
     return small_table(
         spark,
@@ -109,9 +122,11 @@ def tournament_candidates(orders: dict[str, list[str]]) -> dict[str, list[str]]:
 
 
 @job
-def credit_subset_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_subset_tournament(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Form feature subsets from the selectors' votes and rank them by cross-validated F1."""
-    with _cross_validation(spark, data_dir, FOLDS, BAD_LOAN_COST) as validation:
+    with _cross_validation(spark, data_dir, shortlist, FOLDS, BAD_LOAN_COST) as validation:
         orders = {name: ranked(scores) for name, scores in validation.selector_scores().items()}
         candidates = list(tournament_candidates(orders).items())
         assessed = validation.assess(features for _, features in candidates)
@@ -125,10 +140,10 @@ def credit_subset_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def credit_best_prefix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shortlist: int | None = None
 ) -> DataFrame:
     """Find how many of the top features by fused rank give the best F1, and test that choice."""
-    with _cross_validation(spark, data_dir, FOLDS) as validation:
+    with _cross_validation(spark, data_dir, shortlist, FOLDS) as validation:
         order = list(fuse_ranks(validation.selector_scores().values()))
         sizes = [k for k in PREFIX_SIZES if k <= len(order)]
         assessed = validation.assess(order[:k] for k in sizes)
@@ -145,9 +160,11 @@ def credit_best_prefix(
 
 
 @job
-def credit_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_forward_selection(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Add features one at a time for as long as cross-validated macro F1 improves."""
-    with _cross_validation(spark, data_dir, SEARCH_FOLDS) as validation:
+    with _cross_validation(spark, data_dir, shortlist, SEARCH_FOLDS) as validation:
         added = validation.select_forward(FORWARD_LIMIT, FORWARD_MIN_GAIN)
     before = [0.0, *added.values()]
     return small_table(
@@ -158,9 +175,9 @@ def credit_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credit_rfe_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_rfe_cv(spark: SparkSession, data_dir: str, shortlist: int | None = None) -> DataFrame:
     """Choose how many features to keep by cross-validated recursive elimination."""
-    with _cross_validation(spark, data_dir, SEARCH_FOLDS) as validation:
+    with _cross_validation(spark, data_dir, shortlist, SEARCH_FOLDS) as validation:
         by_size = validation.eliminate(FEWEST_FEATURES)
     chosen = highest({k: f1 for k, (f1, _) in by_size.items()})
     return small_table(
@@ -171,9 +188,11 @@ def credit_rfe_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credit_selector_duel(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_selector_duel(
+    spark: SparkSession, data_dir: str, shortlist: int | None = None
+) -> DataFrame:
     """Set cross-validated elimination against forward selection, and test both choices."""
-    with _cross_validation(spark, data_dir, SEARCH_FOLDS) as validation:
+    with _cross_validation(spark, data_dir, shortlist, SEARCH_FOLDS) as validation:
         by_size = validation.eliminate(FEWEST_FEATURES)
         _, kept = by_size[highest({k: f1 for k, (f1, _) in by_size.items()})]
         added = validation.select_forward(FORWARD_LIMIT, FORWARD_MIN_GAIN)

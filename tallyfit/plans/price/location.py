@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.metrics import regression_metrics
-from tallyfit.operators.sparse import SparseEncoding, SparseModel
-from tallyfit.operators.sparse_fits import least_squares_model
+from tallyfit.operators.ranking import dense_rank
+from tallyfit.operators.scores import RELATIVE_TOLERANCE
+from tallyfit.operators.screening import (
+    DROPPED_SHARE,
+    eliminate_in_blocks,
+    f_score_table,
+    held_out_errors,
+    survival_table,
+)
+from tallyfit.operators.sparse import SparseEncoding, SparseModel, sparse_design
+from tallyfit.operators.sparse_fits import fit_least_squares, least_squares_model
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import REVIEWS, SIZES, priced_listings, split_listings
+from tallyfit.session import pin, small_table
 from tallyfit.sources.outputs import OpenRun, Run, latest, publish, scratch_location
 from tallyfit.sources.tables import LISTING_FEED
 from tallyfit.storage import store
 
 NUMBERS = (*SIZES, *REVIEWS)
 PLACES_AND_KINDS = ("neighbourhood", "city", "room_type", "property_type")
+FILL_STRATEGIES = dict.fromkeys(NUMBERS, "median") | dict.fromkeys(PLACES_AND_KINDS, "mode")
+KEPT_FEATURES = 30
 
 
 @dataclass(frozen=True)
@@ -31,8 +43,7 @@ class LocationModel:
     @classmethod
     def fit(cls, listings: DataFrame) -> LocationModel:
         """Learn from priced listings, with an indicator for every level but each column's first."""
-        strategies = dict.fromkeys(NUMBERS, "median") | dict.fromkeys(PLACES_AND_KINDS, "mode")
-        fills = Imputer.fit(listings, strategies, fallback=0.0)
+        fills = Imputer.fit(listings, FILL_STRATEGIES, fallback=0.0)
         encoding = SparseEncoding.fit(listings, NUMBERS, PLACES_AND_KINDS)
         return cls(fills, least_squares_model(fills.apply(listings), encoding, "price"))
 
@@ -51,12 +62,16 @@ class LocationModel:
         return cls(Imputer(run.read_json("fill_values")), SparseModel.load(run))
 
 
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store(priced_listings(spark, data_dir, [*NUMBERS, *PLACES_AND_KINDS]))
+
+
 @job
 def price_location_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Fit and save a price model with an effect per neighbourhood, and predict both sides."""
-    listings = store(priced_listings(spark, data_dir, [*NUMBERS, *PLACES_AND_KINDS]))
+    listings = _listings(spark, data_dir)
     split = split_listings(listings)
     model = LocationModel.fit(split.train(listings))
     with publish(spark, model_dir) as run:
@@ -78,3 +93,49 @@ def price_location_score(
     feed = LISTING_FEED.read_once(spark, data_dir, ["listing_id", *NUMBERS, *PLACES_AND_KINDS])
     scored = LocationModel.load(latest(spark, model_dir)).score(feed)
     return scored.select("feed_id", "listing_id", "predicted_price")
+
+
+@job
+def price_location_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every number and every single place or kind by how much it alone says about price.
+
+    Gaps are filled from all priced listings. Levels are scored as the rows of a table, so there can
+    be any number of them. Equal scores share their ``f_rank``.
+    """
+    listings = _listings(spark, data_dir)
+    filled = Imputer.fit(listings, FILL_STRATEGIES, fallback=0.0).apply(listings)
+    scores = pin(f_score_table(filled, NUMBERS, PLACES_AND_KINDS, "price"))
+    named = scores.withColumn("feature", F.concat_ws("_", "column_name", "level_name"))
+    ranks = dense_rank(named, "f_score", "feature", relative=RELATIVE_TOLERANCE, name="f_rank")
+    return ranks.drop("feature")
+
+
+@job
+def price_location_elimination(
+    spark: SparkSession,
+    data_dir: str,
+    keep: int = KEPT_FEATURES,
+    share: float = DROPPED_SHARE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Rank all features of the neighbourhood model by recursive elimination on the train side.
+
+    Each refit drops the weakest ``share``, until ``keep`` are left. The job reports the test error
+    of every fit and saves the last one, which ``price_location_score`` can load.
+    """
+    listings = _listings(spark, data_dir)
+    split = split_listings(listings)
+    fills = Imputer.fit(split.train(listings), FILL_STRATEGIES, fallback=0.0)
+    encoding = SparseEncoding.fit(split.train(listings), NUMBERS, PLACES_AND_KINDS)
+    with (
+        sparse_design(fills.apply(split.train(listings)), encoding, "price") as train,
+        sparse_design(fills.apply(split.test(listings)), encoding, "price") as test,
+    ):
+        steps = eliminate_in_blocks(train, fit_least_squares, keep, share)
+        errors = held_out_errors(train, test, steps)
+    smallest = SparseModel.of(encoding, train.raw_weights(steps[-1].weights(train.width)))
+    by_size = [(len(step.slopes), rmse) for step, rmse in zip(steps, errors, strict=True)]
+    with publish(spark, model_dir) as run:
+        LocationModel(fills, smallest).save(run)
+        run.report("test_errors", small_table(spark, by_size, "n_features int, rmse double"))
+    return survival_table(encoding, steps)

@@ -15,9 +15,10 @@ from tallyfit.operators.imputation import Imputer
 from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.power_transform import clipped_log_errors
 from tallyfit.operators.scaling import UNSCALED
+from tallyfit.operators.screening import shortlist_levels
 from tallyfit.operators.selection import top_k_models
 from tallyfit.operators.sparse import SparseEncoding
-from tallyfit.operators.sparse_fits import least_squares_model
+from tallyfit.operators.sparse_fits import fit_least_squares, least_squares_model
 from tallyfit.operators.splits import Split
 from tallyfit.plans import job
 from tallyfit.plans.price.preparation import (
@@ -136,11 +137,17 @@ def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def log_price_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many features the log-price model needs, measuring its error in price units."""
+def log_price_sweep(spark: SparkSession, data_dir: str, shortlist: int | None = None) -> DataFrame:
+    """Find how many features the log-price model needs, measuring its error in price units.
+
+    With ``shortlist``, only so many levels take part: the strongest on the train side.
+    """
     rows, split = _filled_listings(spark, data_dir)
     train = split.train(rows)
-    features = as_features(_NUMBERS) | OneHot.fit(train, _CATEGORIES, drop_first=True).features()
+    levels = shortlist_levels(
+        train, _NUMBERS, _CATEGORIES, "log_price", fit_least_squares, shortlist
+    )
+    features = as_features(_NUMBERS) | OneHot.of(levels, drop_first=True).features()
     with_label = features | as_features(["log_price"])
     folds, _ = fold_moments(train.dropna(subset="log_price"), with_label, split)
     candidates = [

@@ -132,6 +132,17 @@ def by_score(scores: pd.Series) -> list[str]:
     return sorted(scores.index, key=lambda name: (-keys[name], name))
 
 
+def eliminate_in_blocks(x: pd.DataFrame, fit, keep: int, share: float) -> list[pd.Series]:
+    """The weights of each fit, strongest first; tied ones stay in the order of the columns."""
+    weights = fit(x)
+    strength = (weights.abs() / weights.abs().max()).round(7)
+    weights = weights[(-strength).sort_values(kind="stable").index]
+    if len(weights) <= keep:
+        return [weights]
+    staying = weights.index[: max(keep, len(weights) - max(1, int(share * len(weights))))]
+    return [weights, *eliminate_in_blocks(x.loc[:, x.columns.isin(staying)], fit, keep, share)]
+
+
 def eliminate(x: pd.DataFrame, fit, tie: float = 1e-7) -> list[str]:
     """Names from the last survivor to the first dropped; ``fit`` gives slopes for columns."""
     left, dropped = list(x.columns), []

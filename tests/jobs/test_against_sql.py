@@ -9,7 +9,7 @@ from tallyfit.plans.cars import adverts
 from tallyfit.plans.credit import exploration, uploads
 from tallyfit.plans.credit import preparation as credit_preparation
 from tallyfit.plans.listings import profile, reshape
-from tallyfit.plans.price import log_model, preparation
+from tallyfit.plans.price import location, log_model, preparation
 from tallyfit.plans.trials import spend
 from tallyfit.plans.wine import profile as wine_profile
 from tallyfit.plans.wine import regression
@@ -28,6 +28,7 @@ DEFINITIONS = {
     exploration.credit_risk_flags: "risk_flags",
     exploration.credit_roc_curve: "roc_points",
     exploration.credit_standing_crosstab: "standing_crosstab",
+    location.price_location_f_scores: "location_f_scores",
     log_model.log_price_features: "log_features",
     preparation.listing_clean: "cleaned_listings",
     preparation.listing_features: "price_features",

@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import shutil
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,10 @@ import pandas as pd
 import pytest
 
 from tallyfit.operators import sparse_fits
-from tallyfit.plans.credit import evaluation, preparation
+from tallyfit.plans.campaign import response
+from tallyfit.plans.credit import champion, evaluation, preparation, selection
 from tallyfit.plans.price import location, log_model
+from tallyfit.plans.price.preparation import listing_split
 from tallyfit.sources.outputs import latest
 from tallyfit.sources.tables import APPLICANT_NUMBERS
 from tests import brute_force as bf
@@ -37,6 +40,12 @@ def csv_rows(folder: str) -> tuple[list[str], list[list[str]]]:
     return list(header), [row for rows in files for row in rows[1:]]
 
 
+def location_features(train: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
+    texts = some[TEXTS].fillna(train[TEXTS].apply(bf.mode))
+    numbers = bf.finite(some[NUMBERS]).fillna(bf.finite(train[NUMBERS]).median())
+    return numbers.join(bf.indicators(texts, train, TEXTS, drop_first=True))
+
+
 @pytest.mark.parametrize("dense_width", [0, 10_000])
 def test_location_model_is_least_squares_of_smallest_norm(
     spark, data_dir, sql, monkeypatch, tmp_path, dense_width
@@ -45,12 +54,7 @@ def test_location_model_is_least_squares_of_smallest_norm(
     got = location.price_location_model(spark, data_dir, str(tmp_path)).toPandas()
     rows = got.merge(sql("SELECT DISTINCT * EXCLUDE (price) FROM listings"), validate="1:1")
     train = rows[rows.side == "train"]
-
-    def features(some: pd.DataFrame) -> pd.DataFrame:
-        texts = some[TEXTS].fillna(train[TEXTS].apply(bf.mode))
-        numbers = bf.finite(some[NUMBERS]).fillna(bf.finite(train[NUMBERS]).median())
-        return numbers.join(bf.indicators(texts, train, TEXTS, drop_first=True))
-
+    features = partial(location_features, train)
     x = features(train)
     assert set(got.n_features) == {x.shape[1]}
     assert_close(rows.predicted_price, bf.predict(x, train.price, features(rows)), 1e-6)
@@ -111,3 +115,59 @@ def test_log_price_model_with_thousands_of_collinear_levels(spark, tmp_path):
     assert_close(seen.predicted_log, seen.log_price.clip(0, math.log(2001)))
     header, rows = csv_rows(f"{latest(spark, out).path}/test_features")
     assert len(header) > 2_400 and [*map(len, rows)] == [len(header)] * (got.side == "test").sum()
+
+
+def test_location_elimination(spark, data_dir, sql, run, tmp_path):
+    got = location.price_location_elimination(spark, data_dir, 8, 0.5, str(tmp_path)).toPandas()
+    listings = sql("SELECT DISTINCT * FROM listings")
+    rows = run(listing_split)[["listing_id", "side"]].merge(listings, validate="1:1")
+    train, test = (rows[rows.side == side] for side in ("train", "test"))
+    features = partial(location_features, train)
+    x = features(train)
+    fits = bf.eliminate_in_blocks(bf.scaling(x)(x), lambda z: bf.slopes(z, train.price), 8, 0.5)
+
+    last = pd.concat(fit.to_frame("weight").assign(n=len(fit)) for fit in reversed(fits))
+    last, got = last[~last.index.duplicated()], got.sort_values("place")
+    assert list(got.column_name + ("_" + got.level_name).fillna("")) == list(last.index)
+    assert list(got.place) == list(range(1, len(last) + 1))
+    assert_close(got[["last_weight", "last_model_size"]], last, 1e-6)
+
+    predictions = (bf.predict(x[fit.index], train.price, features(test)) for fit in fits)
+    errors = [(len(fit), bf.rmse(test.price, own)) for fit, own in zip(fits, predictions)]
+    assert_close(pd.DataFrame(latest(spark, str(tmp_path)).read_json("test_errors")), errors, 1e-6)
+    scored = location.price_location_score(spark, data_dir, str(tmp_path)).toPandas()
+    feed = sql("SELECT DISTINCT * FROM listing_feed").merge(scored, "left", validate="1:1")
+    wanted = bf.predict(x[fits[-1].index], train.price, features(feed))
+    assert_close(feed.predicted_price, wanted, 1e-6)
+
+
+def test_location_rankings_of_an_empty_table(spark, tmp_path):
+    folder = rewritten(tmp_path, "sf0.001", "listings", "FROM given LIMIT 0")
+    scores = location.price_location_f_scores(spark, folder).toPandas()
+    places = location.price_location_elimination(spark, folder, keep=2).toPandas()
+    assert sorted(scores.column_name) == sorted(NUMBERS) and scores.f_rank.isna().all()
+    assert list(places.sort_values("place").column_name) == NUMBERS
+
+
+def test_a_shortlist_finds_the_telling_level_among_thousands(spark, tmp_path):
+    is_telling = "risk_class = 1 AND hash(application_id) % 3 = 0"
+    purpose = f"if({is_telling}, 'telling', 'p' || application_id) AS purpose"
+    query = f"SELECT * REPLACE ({purpose}) FROM given LIMIT 2400"
+    folder = rewritten(tmp_path, "sf0.01", "credit_applications", query)
+    with pytest.raises(ValueError, match="shortlist"):
+        selection.credit_rank_fusion(spark, folder)
+    got = selection.credit_rank_fusion(spark, folder, shortlist=40).toPandas()
+    assert len(got) == 40 + len(preparation.Vocabulary({}).features())
+    assert got.set_index("place").feature[1] == "purpose_telling"
+
+
+def test_the_champion_is_chosen_and_saved_with_its_shortlist(spark, data_dir, tmp_path):
+    got = champion.credit_champion_model(spark, data_dir, str(tmp_path), shortlist=4).toPandas()
+    levels = latest(spark, str(tmp_path)).read_json("levels").values()
+    assert sum(len(set(own["listed"]) - {own["first"]}) for own in levels) == 4
+    assert got.probability.between(0, 1).all() and got.probability.nunique() > 1
+
+
+@pytest.mark.parametrize("job", [log_model.log_price_sweep, response.campaign_response_models])
+def test_a_shortlist_with_room_for_all_levels_changes_nothing(run, job):
+    bf.assert_same_rows(run(job, shortlist=500), run(job))
