@@ -16,13 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.session import hadoop_path, shared_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE = "tallyfit.tableScope"
 
 
 def store(df: DataFrame, **options: str | int) -> DataFrame:
-    """Compute ``df`` once into a table that lasts as long as the application."""
+    """Compute ``df`` once into a table.
+
+    It lasts until the enclosing :func:`temporary_tables` block ends, or else the application.
+    """
     return _write(df, options)[0]
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables stored within the block when it ends, so a long session fills no disk.
+
+    A job's result may rest on such tables, so write or collect it inside the block. Other threads
+    are not affected, except for those that the block starts through ``concurrently``.
+    """
+    context, scope = spark.sparkContext, f"tables-{uuid.uuid4().hex}"
+    files, path = hadoop_path(spark, f"{shared_folder(spark)}/{scope}")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        files.delete(path, True)
+
+
 class Workspace:
     """The tables of an algorithm with several passes, removed as soon as it is done with them.
 
@@ -57,16 +79,21 @@ class Workspace:
 
 def _write(df: DataFrame, options: dict[str, str | int]) -> tuple[DataFrame, str]:
     spark = df.sparkSession
-    folder = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = f"{shared_folder(spark)}/{scope or 'tables'}/{uuid.uuid4().hex}"
     df.write.options(**options).parquet(folder)
-    files, path = hadoop_path(spark, folder)
-    files.deleteOnExit(path)
+    if not scope:
+        files, path = hadoop_path(spark, folder)
+        files.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+    """Only a block that changes the setting restores it, so overlapping ones leave no trace."""
+    if (before := spark.conf.get(name)) == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
