@@ -8,9 +8,10 @@ every block. The threshold is the k-th best score so far. Within a block, each l
 2. Without a pivot, all cursors jump past the block.
 3. If cursors stand before the pivot, they skip to it. Otherwise it is scored, and they move on.
 
-Blocks do not depend on each other, so NumPy takes each step for many of them at once. A block whose
-maxima cannot reach the threshold even together is jumped before any cursor enters it. The threshold
-is raised between stretches of blocks, which grow as it settles.
+Blocks do not depend on each other, so NumPy takes each step for many of them at once. Cursors enter
+only *live* blocks (Dimopoulos, Nepomnyachiy and Suel, 2013): those with a document for which the
+block maxima of the lists that hold it reach the threshold together. The threshold is raised between
+stretches of blocks, which grow as it settles.
 
 Impacts are whole numbers, so sums are exact in any order and no tie is pruned by a rounding error.
 """
@@ -30,6 +31,8 @@ _FIRST_STRETCH = 32
 _STRETCH_GROWTH = 7
 # A list with postings in this share of the blocks has its maxima in a row with a place for each.
 _DENSE_SHARE = 1 / 16
+# To find live blocks, those maxima are rounded up to so many levels; 16 bits hold a sum of as many.
+_LEVELS = 255
 # Every map of a block's documents, and the first document in each; the block's end if it has none.
 _MAPS = np.arange(2**BLOCK_DOCS, dtype=np.uint8)
 _FIRST_DOC = np.minimum(np.bitwise_count(~_MAPS & (_MAPS - 1)), BLOCK_DOCS).astype(np.intp)
@@ -73,6 +76,16 @@ class PostingLists:
         for table, values in zip(self._dense, self._listed):
             table.put(cells, values[tabled])
 
+        # Every posting's block maximum, and its place: by document within the block, then by block.
+        self._counts, self._first_posting = counts, boundaries(counts)[:-1]
+        self._ceiling = np.repeat(self._listed.highest, np.bitwise_count(maps))
+        self._place = docs % BLOCK_DOCS * shape[1] + docs // BLOCK_DOCS
+        self._level = self.bounds[is_dense].max(initial=0) // _LEVELS + 1
+        self._levels = np.zeros((shape[0], BLOCK_DOCS * shape[1]), np.uint8)
+        tabled = np.flatnonzero((row := np.repeat(self._row, counts)) >= 0)
+        levels = np.ceil(self._ceiling[tabled] / self._level)
+        self._levels[row[tabled], self._place[tabled]] = levels
+
     def top(
         self, lists: np.ndarray, k: int, threshold: float = 0, docs_seen: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +95,12 @@ class PostingLists:
         """
         rows, n_blocks = self._row[lists], len(self._best_tie)
         rows, short = rows[rows >= 0], lists[rows < 0]
-        listed = ranges(self._first_entry[short], self._n_entries[short])
-        reach = self._dense.highest.take(rows, 0).sum(0)
-        reach += np.bincount(self._block.take(listed), self._listed.highest.take(listed), n_blocks)
-
         best, scores = np.empty(0, np.intp), np.empty(0)
         threshold, last_tie, end = max(threshold, 1), np.inf, 0
+        if (reach := self._reach(rows, short)).max() < threshold:
+            return best, scores
+
+        listed = ranges(self._first_entry[short], self._n_entries[short])
         while (start := end) < n_blocks:
             end += max(_FIRST_STRETCH, _STRETCH_GROWTH * (docs_seen // BLOCK_DOCS + start))
             # A block whose documents would all lose a tie must beat the threshold.
@@ -102,6 +115,15 @@ class PostingLists:
                 threshold, last_tie = scores[-1], self._tie_order[best[-1]]
         return best, scores
 
+    def _reach(self, rows: np.ndarray, short: np.ndarray) -> np.ndarray:
+        """For each block, a score that none of its documents exceeds in these lists."""
+        at = ranges(self._first_posting[short], self._counts[short])
+        reach = np.bincount(self._place.take(at), self._ceiling.take(at), self._levels.shape[1])
+        for first in range(0, len(rows), _LEVELS):
+            levels = self._levels.take(rows[first : first + _LEVELS], 0)
+            reach = reach + levels.sum(0, np.uint16) * self._level
+        return reach.reshape(BLOCK_DOCS, -1).max(0)
+
     def _searched(
         self, rows: np.ndarray, listed: np.ndarray, blocks: np.ndarray, thresholds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -104,3 +104,16 @@ def test_job(spark, corpus_dir, corpus):
     rows = corpus.sql("SELECT doc_id, text FROM documents").fetchall()
     wanted = best_matches(rows, [row for row in rows if row[0] % 100 == 0], 10)
     assert_same_hits(jobs.similar_documents(spark, corpus_dir).collect(), wanted)
+
+
+def test_long_queries_enter_only_blocks_where_one_document_can_win():
+    draw = np.random.default_rng(5)
+    impacts = draw.integers(900, 1_000, (700, 2_001)) * (draw.random((700, 2_001)) < 0.1) * 1.0
+    impacts[:, 77] = 999
+    present, tie_order = impacts > 0, np.arange(2_001)
+    postings = PostingLists(present.sum(1), present.nonzero()[1], impacts[present], tie_order)
+    scores = impacts.sum(0)
+    wanted = np.argsort(-scores, kind="stable")[:5]
+    docs, got = postings.top(np.arange(700), 5, scores[wanted[-1]])
+    assert (docs.tolist(), got.tolist()) == (wanted.tolist(), scores[wanted].tolist())
+    assert postings.postings_read < 0.05 * present.sum()
