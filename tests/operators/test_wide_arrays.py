@@ -129,3 +129,17 @@ def test_a_crowd_of_copies_is_split_and_the_exact_search_is_kept(spark, options)
 def test_with_few_rows_all_others_are_neighbours(spark, count):
     found = approximate_neighbours(table(spark, np.eye(3)[:count]), "id", "x", 5)
     assert found.rows.count() == count * (count - 1)
+
+
+def test_derived_features_exist_only_for_a_few_rows_at_a_time(spark):
+    def products(x: np.ndarray) -> np.ndarray:
+        if len(x) > 256:
+            raise MemoryError
+        return (x[:, :3, None] * x[:, None, 3:]).reshape(len(x), -1)
+
+    x = np.random.default_rng(4).normal(1, size=(1_000, 6))
+    wide, rows = np.vstack([*map(products, np.split(x, 4))]), table(spark, x).coalesce(1)
+    pca = leading_components(rows, "x", count=2, expand=products)
+    got = rows.withColumn("x", pca.scores(rows.x, products)).toArrow().sort_by("id")
+    left, singular, _ = np.linalg.svd((wide - wide.mean(0)) / wide.std(0), full_matrices=False)
+    assert_close(np.abs(to_matrix(got["x"])), np.abs(left * singular)[:, :2])
