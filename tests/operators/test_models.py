@@ -268,3 +268,13 @@ def test_a_very_large_group_is_fitted_on_its_values_however_poor_the_start(spark
     at_truth = np.sum(math.log(3 / 8 / 3) - 2.5 * np.log1p((x / 3) ** 2 / 4))
     assert got.outcome == "maximum" and got.log_likelihood > at_truth - 2e-5 * len(x)
     assert_close([*got.fit_shapes, got.fit_scale], [4, 3], 0.03)
+
+
+def test_small_groups_climb_without_a_pass_per_step(spark, monkeypatch):
+    x = 3 * np.random.default_rng(0).standard_t(4, size=3_000)
+    sample = GroupedSample(spark.createDataFrame(pa.table({"g": [1] * len(x), "x": x})), "g", "x")
+    monkeypatch.setattr(distributions, "BINS_PER_LOGIT", 0.5)
+    monkeypatch.setattr(distributions, "_step", lambda *_: pytest.fail("a pass for one step"))
+    got = sample.fit(["t"], min_distinct=4).first()
+    at_truth = np.sum(math.log(3 / 8 / 3) - 2.5 * np.log1p((x / 3) ** 2 / 4))
+    assert got.outcome == "maximum" and got.log_likelihood > at_truth
