@@ -136,15 +136,21 @@ class Tiling:
         return cls(spaces, run.read_table(f"{name}_tiles", _TILES), subtrees, saved["k"])
 
     def home_visits(self, queries: DataFrame, limits: SearchLimits) -> DataFrame:
-        """The queries with the ``tile`` around them, in the space that suits their gaps."""
-        spaces = self.spaces
+        """The queries with the ``tile`` around them, in the space that suits their gaps.
+
+        Any space with all coordinates of a query can serve it. The best spares it the most cells.
+        """
+        full = {space.group: space.tree for space in self.spaces if space.axes.all()}
+        spaces = sorted(
+            self.spaces, key=lambda own: (full[own.group].fan_out(own.axes), -own.axes.sum())
+        )
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 points, groups = to_matrix(batch["point"]), batch["group"].to_numpy()
                 home = np.full(len(batch), -1)
                 for space in spaces:
-                    suits = space.axes.all() | (np.isnan(points) != space.axes).all(1)
+                    suits = (np.isnan(points) | space.axes).all(1)
                     own = np.flatnonzero((groups == space.group) & suits)
                     home[own] = space.cells(space.tree.leaf_of(points[own]))
                 yield batch.append_column("tile", pa.array(home)).filter(home >= 0)

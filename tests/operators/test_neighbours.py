@@ -13,7 +13,7 @@ from tallyfit.operators.imputation import KnnImputer
 from tallyfit.operators.kdtree import nearest
 from tallyfit.operators.neighbours import knn_join
 from tallyfit.operators.smote import smote
-from tallyfit.operators.tiling import SearchLimits, Tiling
+from tallyfit.operators.tiling import SearchLimits, Tiling, space_of
 from tallyfit.sources.outputs import publish
 from tests import brute_force as bf
 
@@ -129,3 +129,15 @@ def test_smote_is_repeatable_and_needs_two_minority_rows(spark, monkeypatch):
     assert len(drawn) == 54 and {row.y for row in drawn} == {0}
     assert len({(row.base_id, row.neighbour_id) for row in drawn}) == 6
     assert smote(rows.where("id >= 2"), "id", ["x"], "y").count() == 0
+
+
+def test_a_projection_also_serves_queries_with_further_gaps(spark):
+    donors = np.random.default_rng(0).random((3_000, 3)) * [1e6, 1, 1]
+    queries = donors[:20] * [np.nan, 1, np.nan]
+    limits, asking = SearchLimits(cell_donors=64), as_table(spark, queries)
+    tiling = Tiling.of(None, as_table(spark, donors), 5, limits)
+    visits = tiling.home_visits(asking, limits).toArrow()
+    assert not any(space_of(tiling.spaces, visits[row:]).axes[0] for row in range(20))
+    got = knn_join(asking, tiling, 5, limits).toPandas().sort_values(["id", "place"])
+    wanted = [2**40 + i for point in queries for i in nearest_by_brute_force(point, donors, 5)]
+    assert got.neighbour_id.tolist() == wanted
