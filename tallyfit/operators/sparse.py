@@ -158,7 +158,7 @@ class SparseDesign:
             return Moments.of_block(names, dense), counts[n_numbers:-1]
 
         nothing = Moments.empty(names), np.zeros(n_features - n_numbers)
-        dense, counts = blocks.aggregate(summarise, add_each) or nothing
+        dense, counts = blocks.aggregate(summarise, add_each, 8 * n_features) or nothing
         shares = counts / max(dense.n, 1)
         deviation = np.append(dense.deviation[1:], np.sqrt(shares * (1 - shares)))
         self.n, self.width, self.label_mean = dense.n, 1 + n_features, float(dense.mean[0])
@@ -210,7 +210,7 @@ class SparseDesign:
             sums[:, : len(dense)] = responses @ dense.T
             return sums, np.square(dense) @ responses[-1], extra
 
-        sums, number_squares, extra = self._blocks.aggregate(summarise, add_each)
+        sums, number_squares, extra = self._blocks.aggregate(summarise, add_each, 8 * width)
         with_features = (sums - sums[:, :1] * self._offsets) * self._per_unit
         return Products(with_features, extra, partial(self._precondition, sums[-1], number_squares))
 
