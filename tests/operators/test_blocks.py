@@ -5,6 +5,7 @@ import os
 import numpy as np
 
 from tallyfit.operators.blocks import cached_blocks
+from tallyfit.session import spread
 
 
 def test_large_partial_results_are_merged_by_executors(spark):
@@ -21,3 +22,11 @@ def test_large_partial_results_are_merged_by_executors(spark):
     with cached_blocks(spark.range(0, width, 1, 20).where("id >= 9000"), ["id"]) as blocks:
         found = blocks.aggregate(counts, merge, 8 * width)
     assert (found == (np.arange(width) >= 9_000)).all()
+
+
+def test_tasks_grow_with_the_rows_when_these_are_bounded(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 300 * cores, 1, cores)
+    assert spread(rows) is rows and spread(rows, most_rows=300) is rows
+    shared = spread(rows, most_rows=100)
+    assert shared.rdd.getNumPartitions() == 3 * cores and shared.count() == 300 * cores
