@@ -8,6 +8,7 @@ first separated by which coordinates they lack, since that decides which distanc
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import numpy as np
 _LEAF_SIZE = 24
 _QUERIES_AT_ONCE = 512
 _LEAVES_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 2**15
 
 
 class Hits(NamedTuple):
@@ -131,10 +133,19 @@ class KdTree:
 
         With ``order`` 1, the distance is the mean absolute difference instead.
         """
-        present = ~np.isnan(points)
-        query, node = np.arange(len(points)), np.zeros(len(points), np.int64)
-        found = []
-        while len(query):
+        return _joined(list(self.portions_within(points, radius, order)))
+
+    def portions_within(
+        self, points: np.ndarray, radius: np.ndarray, order: int = 2
+    ) -> Iterator[list[np.ndarray]]:
+        """:meth:`leaves_within` in bounded portions, between which the radii may shrink."""
+        present, found, n_found = ~np.isnan(points), [], 0
+        waiting = [(np.arange(len(points)), np.zeros(len(points), np.int64))]
+        while waiting:
+            query, node = waiting.pop()
+            if len(query) > _PAIRS_AT_ONCE:
+                waiting.append((query[_PAIRS_AT_ONCE:], node[_PAIRS_AT_ONCE:]))
+                query, node = query[:_PAIRS_AT_ONCE], node[:_PAIRS_AT_ONCE]
             at = points.take(query, 0)
             gap = np.fmax(np.maximum(self.low.take(node, 0) - at, at - self.high.take(node, 0)), 0)
             shared = _count_true(present.take(query, 0) & self.known.take(node, 0))
@@ -144,8 +155,11 @@ class KdTree:
             near, left = bound <= radius[query], self.left[node]
             done, deeper = near & (left < 0), near & (left >= 0)
             found.append((query[done], node[done], bound[done]))
-            query, node = np.repeat(query[deeper], 2), (left[deeper, None] + [0, 1]).ravel()
-        return _joined(found)
+            if deeper.any():
+                waiting.append((np.repeat(query[deeper], 2), (left[deeper, None] + [0, 1]).ravel()))
+            if (n_found := n_found + done.sum()) >= _PAIRS_AT_ONCE or not waiting:
+                yield _joined(found)
+                found, n_found = [], 0
 
 
 def nearest(points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray) -> Hits:
@@ -185,15 +199,11 @@ def _search(
         around = stored.take((first[:, None] + np.arange(width)).ravel(), 0)
         distances = _mean_square(np.repeat(queries, width, 0), around)[0].reshape(-1, width)
         radius = np.fmin(radius, np.partition(distances, k - 1)[:, k - 1])
-    query, leaf, bound = tree.leaves_within(queries, radius)
-    with np.errstate(all="ignore"):
-        waiting = np.argsort(np.nan_to_num(bound / radius[query]))
     best = _NO_HITS
-    while len(waiting):
-        now, waiting = waiting[:_LEAVES_AT_ONCE], waiting[_LEAVES_AT_ONCE:]
+    for query, leaf in _visits(tree, queries, radius):
         # A larger leaf holds copies of one point, of which only the first can be among the nearest.
-        counts = np.minimum(tree.size[leaf[now]], tree.leaf_size)
-        asking, at = np.repeat(query[now], counts), ranges(tree.start[leaf[now]], counts)
+        counts = np.minimum(tree.size[leaf], tree.leaf_size)
+        asking, at = np.repeat(query, counts), ranges(tree.start[leaf], counts)
         distance, shared = _mean_square(queries.take(asking, 0), stored.take(at, 0))
         close = np.flatnonzero(distance <= radius[asking])
         new = Hits(asking[close], tree.order[at[close]], distance[close], shared[close])
@@ -203,10 +213,22 @@ def _search(
         best = Hits(*(values[ranking[place < k]] for values in pool))
         last = ranking[place == k - 1]
         radius[pool.query[last]] = pool.mean_square[last]
-        waiting = waiting[bound[waiting] <= radius[query[waiting]]]
     return best
 
 
+def _visits(
+    tree: KdTree, queries: np.ndarray, radius: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Queries and leaves in their reach, a few at a time, while the caller shrinks the radii."""
+    for query, leaf, bound in tree.portions_within(queries, radius):
+        with np.errstate(all="ignore"):
+            waiting = np.argsort(np.nan_to_num(bound / radius[query]))
+        while len(waiting):
+            now, waiting = waiting[:_LEAVES_AT_ONCE], waiting[_LEAVES_AT_ONCE:]
+            yield query[now], leaf[now]
+            waiting = waiting[bound[waiting] <= radius[query[waiting]]]
+
+
 def _mean_square(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row by row, the distance (NaN if no coordinate is shared) and the shared coordinates."""
     with np.errstate(all="ignore"):

@@ -1,5 +1,6 @@
 """The neighbour join against comparing every pair, on both of its plans."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -141,3 +142,17 @@ def test_a_projection_also_serves_queries_with_further_gaps(spark):
     got = knn_join(asking, tiling, 5, limits).toPandas().sort_values(["id", "place"])
     wanted = [2**40 + i for point in queries for i in nearest_by_brute_force(point, donors, 5)]
     assert got.neighbour_id.tolist() == wanted
+
+
+def test_queries_that_reach_every_leaf_take_bounded_memory():
+    donors = np.random.default_rng(0).random((60_000, 3)) * [1e9, 1, 1]
+    queries = np.vstack([donors[:1], donors[:300] * [np.nan, 1, np.nan]])
+    tracemalloc.start()
+    try:
+        hits = nearest(donors, queries, 5, np.full(len(queries), np.inf))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * 2**20
+    for i in range(0, len(queries), 30):
+        assert list(hits.point[hits.query == i]) == nearest_by_brute_force(queries[i], donors, 5)
