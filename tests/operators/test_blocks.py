@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from tallyfit.operators.blocks import cached_blocks
+from tallyfit.operators.blocks import aggregate_batches, cached_blocks
 from tallyfit.session import spread
 
 
@@ -30,3 +30,12 @@ def test_tasks_grow_with_the_rows_when_these_are_bounded(spark):
     assert spread(rows) is rows and spread(rows, most_rows=300) is rows
     shared = spread(rows, most_rows=100)
     assert shared.rdd.getNumPartitions() == 3 * cores and shared.count() == 300 * cores
+
+
+def test_python_holds_few_of_a_tasks_blocks_at_once(spark, monkeypatch):
+    def largest_batch(df, *_):
+        return aggregate_batches(df, lambda batch: batch.nbytes, max)
+
+    monkeypatch.setattr("tallyfit.operators.blocks.aggregate_batches", largest_batch)
+    with cached_blocks(spark.range(0, 100_000, 1, 1), ["id"] * 40) as blocks:
+        assert blocks.aggregate(len) < 10 * 2**20
