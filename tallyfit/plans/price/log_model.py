@@ -33,10 +33,11 @@ from tallyfit.plans.price.preparation import (
     tidy_listings,
 )
 from tallyfit.plans.price.selection import SWEEP_SIZES, sweep_rows
-from tallyfit.session import concurrently, pin, small_table
+from tallyfit.session import concurrently, small_table
 from tallyfit.sources.exchange import export_encoded
 from tallyfit.sources.outputs import OpenRun, publish
 from tallyfit.sources.tables import AMENITIES
+from tallyfit.storage import store
 
 # Predictions are limited to prices from 0 to 2000.
 HIGHEST_LOG_PRICE = math.log1p(2000)
@@ -86,14 +87,14 @@ def with_log_features(listings: DataFrame) -> DataFrame:
 
 
 def _filled_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
-    """Pinned rows without gaps, which are filled from the train side, and the split."""
+    """Stored rows without gaps, which are filled from the train side, and the split."""
     listings = tidy_listings(spark, data_dir, [*_SOURCES, *_PASSED_ON, *RAW_CATEGORIES])
     rows, split = concurrently(
         spark, lambda: with_log_features(listings), lambda: split_listings(listings)
     )
     strategies = dict.fromkeys(_NUMBERS, "median") | dict.fromkeys(_CATEGORIES, "mode")
     fills = Imputer.fit(split.train(rows), strategies, fallback=0.0)
-    return pin(fills.apply(rows).select("listing_id", "price", "log_price", *strategies)), split
+    return store(fills.apply(rows).select("listing_id", "price", "log_price", *strategies)), split
 
 
 @job
@@ -121,7 +122,7 @@ def log_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         fitted = least_squares_model(known, encoding, "log_price").score(rows, "fit")
         clipped = clip("fit", 0.0, HIGHEST_LOG_PRICE).alias("predicted_log")
         predicted = fitted.select("listing_id", "price", split.side, "log_price", clipped)
-        return pin(predicted.withColumn("predicted_price", F.expm1("predicted_log")))
+        return store(predicted.withColumn("predicted_price", F.expm1("predicted_log")))
 
     with publish(spark, output_dir) as run:
         predicted, _, _ = concurrently(

@@ -9,6 +9,7 @@ import pytest
 from tallyfit.operators import joins
 from tallyfit.operators.splits import holdout
 from tallyfit.plans.accounts.revenue import shipment_group_stats, unit_loss_risk
+from tallyfit.plans.price.log_model import _filled_listings
 from tallyfit.plans.price.model import PriceModel
 from tallyfit.plans.price.preparation import RAW_INPUTS, property_groups, tidy_listings
 from tallyfit.plans.trials.arms import trial_welch_test
@@ -49,6 +50,11 @@ def test_later_passes_read_only_their_columns_of_the_tidy_listings(spark, data_d
     assert "GreaterThan(price,100.0)" in plan
 
 
+def test_later_passes_read_only_their_columns_of_the_log_features(spark, data_dir, plan_of):
+    rows, _ = _filled_listings(spark, data_dir)
+    assert "ReadSchema: struct<log_price:double>" in plan_of(rows.select("log_price"))
+
+
 def test_a_workspace_removes_only_its_own_tables(spark):
     with Workspace(spark) as workspace:
         passing = workspace.store(spark.range(3))
