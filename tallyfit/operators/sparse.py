@@ -26,10 +26,13 @@ from tallyfit.operators.linear import INTERCEPT, LinearModel
 from tallyfit.operators.moments import Moments
 from tallyfit.operators.profile import level_counts
 from tallyfit.operators.ranking import row_numbers
-from tallyfit.session import limit, pin, small_table
+from tallyfit.session import limit, pin, small_table, spread
 from tallyfit.sources.outputs import OpenRun, Run
 from tallyfit.storage import store
 
+# The most bytes of a design that one task reads in a pass.
+TASK_BYTES = 2**27
+
 _LEVEL = ("column_name", "level_name")
 _VOCABULARY = "column_name string, level_name string, feature_no bigint"
 _TERMS = "column_name string, level_name string, coefficient double"
@@ -264,7 +267,9 @@ def sparse_design(df: DataFrame, encoding: SparseEncoding, label: str) -> Iterat
     size, numbers = encoding.n_features, encoding.numbers
     places = (f"nvl(feature_nos[{i}], {size})" for i in range(len(encoding.categories)))
     layout = [*as_features([label]).values(), *numbers.values(), *places]
-    rows = pin(encoding.apply(df).selectExpr(*(f"{sql} AS c{i}" for i, sql in enumerate(layout))))
+    named = (f"{sql} AS c{i}" for i, sql in enumerate(layout))
+    rows, per_task = store(encoding.apply(df).selectExpr(*named)), TASK_BYTES // (8 * len(layout))
+    rows = spread(rows, rows_per_task=per_task, most_rows=per_task)
     with cached_blocks(rows, rows.columns) as blocks:
         yield SparseDesign(blocks, len(numbers), encoding.n_indicators)
 

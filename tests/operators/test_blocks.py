@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from tallyfit.operators import sparse
 from tallyfit.operators.blocks import aggregate_batches, cached_blocks
 from tallyfit.session import spread
 
@@ -39,3 +40,10 @@ def test_python_holds_few_of_a_tasks_blocks_at_once(spark, monkeypatch):
     monkeypatch.setattr("tallyfit.operators.blocks.aggregate_batches", largest_batch)
     with cached_blocks(spark.range(0, 100_000, 1, 1), ["id"] * 40) as blocks:
         assert blocks.aggregate(len) < 10 * 2**20
+
+
+def test_no_task_reads_more_than_its_share_of_a_design(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "TASK_BYTES", 16 * 500)
+    rows = spark.range(0, 5_000, 1, 1).selectExpr("double(id) AS x", "double(id % 7) AS y")
+    with sparse.sparse_design(rows, sparse.SparseEncoding.fit(rows, ["x"], []), "y") as design:
+        assert design.dense_sums(lambda z, _: [len(z)]) == [500] * 10
