@@ -2,8 +2,9 @@
 
 In many dimensions an exact search must visit most cells. Here each *table* gives every point a code
 that says on which side of some random hyperplanes it lies (Charikar, 2002). Near points share long
-prefixes, so the rows are sorted by code and cut into buckets of equal size: a crowded region, even
-one of copies, is simply cut more often (Bawa et al., 2005). Each bucket is searched exactly.
+prefixes, so the codes are cut into *regions* of about equal size: a crowd, even one of copies, is
+simply cut more often (Bawa et al., 2005). A table shuffles the points once, by region. A task then
+cuts its region into buckets in the same way, several times over, and searches each bucket exactly.
 
 The true neighbours of a sample of *probes* are found in one pass over all rows. Tables are added
 until the probes' recall is high enough, so the promise holds for any size and shape of data.
@@ -15,18 +16,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
 from tallyfit.functions.draws import DEFAULT_SEED, uniform
 from tallyfit.operators.blocks import aggregate_batches, to_matrix
 from tallyfit.operators.neighbours import knn_join
-from tallyfit.operators.ranking import row_numbers
 from tallyfit.session import pin, task_count
 
 PROBES = 1_000
 _HYPERPLANES = 256
+_CODE = np.dtype([("sides", f"S{_HYPERPLANES // 8}"), ("along", float), ("id", np.int64)])
+_BUCKETS_PER_REGION = 32
+_SAMPLE_PER_REGION = 32
+_REGIONS_PER_TASK = 2
+# How often each of several regions is cut into buckets, which spares tables and so shuffles.
+_ORDERS = 4
 _QUERIES_AT_ONCE = 256
 # Candidates are chosen by a formula that rounds coarsely, so a few more are measured exactly.
 _SPARE_CANDIDATES = 3
@@ -67,9 +73,13 @@ def approximate_neighbours(
     is_probe = uniform("id", seed=f"{seed}/probes") < PROBES / n
     probes = points.where(is_probe).toArrow().sort_by("id")
     reach, best = _kth_distances(points, probes, k), None
+    bucket_rows = max(bucket_rows, 2 * (k + 1))
+    region_rows = _BUCKETS_PER_REGION * bucket_rows
+    orders = _ORDERS if n > region_rows else 1
     for table in range(max_tables):
-        code = _code(to_matrix(probes["point"]), np.random.default_rng([seed, table]))
-        hits = _search(points.withColumn("code", code), n, k, max(bucket_rows, 2 * (k + 1)))
+        planes = _Planes.between(to_matrix(probes["point"]), np.random.default_rng([seed, table]))
+        regions = _regions(points, planes, k, region_rows, seed)
+        hits = _search(regions, planes, k, bucket_rows, orders, [seed, table, 1])
         best = pin(_ranked(hits if best is None else hits.union(best.drop("place")), k))
         found = best.where(is_probe).toArrow()
         own_reach = reach[np.searchsorted(probes["id"].to_numpy(), found["id"].to_numpy())]
@@ -79,39 +89,70 @@ def approximate_neighbours(
     return Neighbours(_exact(points, k), 1.0, max_tables)
 
 
-def _code(sample: np.ndarray, random: np.random.Generator) -> Column:
-    """A point's sides of the planes halfway between sampled points, then a further projection."""
-    a, b = sample[random.integers(len(sample), size=(2, _HYPERPLANES))]
-    normals, offsets = a - b, np.sum((a - b) * (a + b), axis=1) / 2
-    direction = random.normal(size=sample.shape[1])
+class _Planes(NamedTuple):
+    """Planes halfway between sampled points, and a direction that orders what they do not part."""
 
-    def encode(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors)
-        sides = [row.tobytes() for row in np.packbits(points @ normals.T > offsets, axis=1)]
-        along = np.sum(points * direction, axis=1)
-        return pa.StructArray.from_arrays([pa.array(sides), pa.array(along)], ["sides", "along"])
+    normals: np.ndarray
+    offsets: np.ndarray
+    direction: np.ndarray
 
-    return F.arrow_udf(encode, "sides binary, along double")("point")
+    @classmethod
+    def between(cls, sample: np.ndarray, random: np.random.Generator) -> _Planes:
+        a, b = sample[random.integers(len(sample), size=(2, _HYPERPLANES))]
+        return cls(a - b, np.sum((a - b) * (a + b), axis=1) / 2, random.normal(size=a.shape[1]))
 
+    def codes(self, ids: pa.Array, vectors: pa.Array) -> np.ndarray:
+        points, codes = to_matrix(vectors), np.empty(len(ids), _CODE)
+        sides = np.packbits(points @ self.normals.T > self.offsets, axis=1)
+        codes["sides"], codes["id"] = sides.view(_CODE["sides"]).ravel(), ids.to_numpy()
+        codes["along"] = np.sum(points * self.direction, axis=1)
+        return codes
 
-def _search(coded: DataFrame, n: int, k: int, bucket_rows: int) -> DataFrame:
-    """The nearest rows within the buckets of one table."""
 
-    def search(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("id")
-        neighbours, distances = _nearest(bucket, bucket, k)
-        columns = [np.repeat(bucket["id"].to_numpy(), k), neighbours.ravel(), distances.ravel()]
-        return pa.table(columns, ["id", "neighbour_id", "distance"])
+def _regions(points: DataFrame, planes: _Planes, k: int, rows: int, seed: int) -> GroupedData:
+    """Ranges of codes with about so many ``rows`` and more than ``k``, cut at a hashed sample."""
+    step = max(_SAMPLE_PER_REGION, k + 1)
+    drawn = points.where(uniform("id", seed=f"{seed}/regions") < step / rows)
+    parts = aggregate_batches(drawn, lambda batch: [planes.codes(*batch.columns)])
+    cuts = np.sort(np.concatenate(parts or [np.empty(0, _CODE)]))[step:-step:step]
 
-    buckets = -(-n // bucket_rows)
-    tasks = min(buckets, task_count(coded.sparkSession, buckets, 64))
-    return (
-        row_numbers(coded, ["code", "id"])
-        .selectExpr("id", "point", f"int((place - 1) / {n} * {buckets}) AS bucket")
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(search, _HITS)
-    )
+    def region(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, planes.codes(ids, vectors)), pa.int32())
+
+    tasks = min(len(cuts) + 1, task_count(points.sparkSession, len(cuts) + 1, _REGIONS_PER_TASK))
+    located = points.withColumn("region", F.arrow_udf(region, "int")("id", "point"))
+    return located.repartitionById(tasks, "region").groupBy("region")
+
+
+def _search(
+    regions: GroupedData, planes: _Planes, k: int, bucket_rows: int, orders: int, seed: list[int]
+) -> DataFrame:
+    """The nearest rows within buckets, into which each region is cut in so many ``orders``.
+
+    The first order is by the table's ``planes``, the others by planes between the region's rows.
+    """
+
+    def search(region: pa.Table) -> pa.Table:
+        region, random = region.sort_by("id"), np.random.default_rng(seed)
+        ids, shape = region["id"].to_numpy(), (len(region), orders, k)
+        neighbours, distances = np.empty(shape, np.int64), np.empty(shape)
+        bucket_nos = (np.arange(len(ids)) / len(ids) * -(-len(ids) // bucket_rows)).astype(int)
+        parts = region.select(["id", "point"]).to_batches(bucket_rows)
+        for order in range(orders):
+            own = _Planes.between(to_matrix(region["point"]), random) if order else planes
+            by_code = np.concatenate([own.codes(*some.columns) for some in parts]).argsort()
+            for at in map(np.sort, np.split(by_code, 1 + np.flatnonzero(np.diff(bucket_nos)))):
+                bucket = region.take(at)
+                neighbours[at, order], distances[at, order] = _nearest(bucket, bucket, k)
+        found = [values.reshape(len(ids), -1) for values in (neighbours, distances)]
+        by_distance = np.lexsort(found)
+        ranked = np.take_along_axis(found[0], by_distance, 1)
+        is_repeat = np.pad(ranked[:, 1:] == ranked[:, :-1], [(0, 0), (1, 0)])
+        best = np.take_along_axis(by_distance, is_repeat.argsort(kind="stable")[:, :k], 1)
+        columns = (np.take_along_axis(values, best, 1).ravel() for values in found)
+        return pa.table([np.repeat(ids, k), *columns], ["id", "neighbour_id", "distance"])
+
+    return regions.applyInArrow(search, _HITS)
 
 
 def _kth_distances(points: DataFrame, probes: pa.Table, k: int) -> np.ndarray:

@@ -143,3 +143,16 @@ def test_derived_features_exist_only_for_a_few_rows_at_a_time(spark):
     got = rows.withColumn("x", pca.scores(rows.x, products)).toArrow().sort_by("id")
     left, singular, _ = np.linalg.svd((wide - wide.mean(0)) / wide.std(0), full_matrices=False)
     assert_close(np.abs(to_matrix(got["x"])), np.abs(left * singular)[:, :2])
+
+
+def test_many_regions_need_few_shuffles_in_any_order_of_rows(spark):
+    x = np.random.default_rng(5).normal(size=(4_000, 5))
+    rows = table(spark, x)
+    first, again = (
+        approximate_neighbours(own, "id", "x", 3, bucket_rows=40)
+        for own in (rows, rows.repartition(3))
+    )
+    got = sorted(first.rows.collect())
+    assert got == sorted(again.rows.collect()) and first.n_tables <= 3
+    third = [np.partition(np.linalg.norm(x - row, axis=1), 3)[3] for row in x]
+    assert np.mean([row.distance for row in got] <= np.repeat(third, 3) + 1e-12) > 0.93
