@@ -66,28 +66,32 @@ class Expansion(NamedTuple):
 
 
 def newton_cg(
-    start: np.ndarray, expand: Callable[[np.ndarray], Expansion], last_step: float = LAST_STEP
+    start: np.ndarray,
+    expand: Callable[[np.ndarray], Expansion],
+    last_step: float = LAST_STEP,
+    polish: bool = False,
 ) -> np.ndarray:
     """Minimise by Newton steps that conjugate gradients solve loosely (Dembo and Steihaug, 1983).
 
-    The fit ends with a step shorter than ``last_step`` standard errors.
+    The fit ends with a step shorter than ``last_step`` standard errors. With ``polish`` that step
+    is solved closely, so that the gradient left is small however the sums were rounded.
     """
     point, here = start, expand(start)
     for _ in range(MAX_PASSES):
         step = _conjugate_gradients(here)
         if -np.sum(here.gradient * step) <= last_step**2:
-            return point + step
+            return point + (_conjugate_gradients(here, _LOOSENESS**2) if polish else step)
         while not (there := expand(point + step)).loss <= here.loss * (1 + 1e-11):
             step = step / 2
         point, here = point + step, there
     raise RuntimeError("the fit did not converge")
 
 
-def _conjugate_gradients(at: Expansion) -> np.ndarray:
+def _conjugate_gradients(at: Expansion, looseness: float = _LOOSENESS) -> np.ndarray:
     step, left = np.zeros_like(at.gradient), -at.gradient
     direction = at.precondition(left)
     size = np.sum(left * direction)
-    goal = _LOOSENESS**2 * size
+    goal = looseness**2 * size
     while size > goal:
         curved = at.curve(direction)
         length = size / np.sum(direction * curved)

@@ -117,7 +117,7 @@ def fit_logistic(design: SparseDesign, cost: float = 1.0) -> np.ndarray:
 
     descent = Descent(np.zeros(design.width), None)
     if design.n and design.width > DENSE_WIDTH:
-        return newton_cg(descent.trial, expand)
+        return newton_cg(descent.trial, expand, polish=True)
     for _ in range(MAX_PASSES):
         at = descent.trial
         if descent.done or not design.n:
