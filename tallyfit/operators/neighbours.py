@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.blocks import in_chunks, split_by, to_matrix
 from tallyfit.operators.kdtree import nearest
-from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling, meet, space_of, unpack
+from tallyfit.operators.tiling import DEFAULT_LIMITS, SearchLimits, Tiling, meet, unpack
 from tallyfit.session import pin
 from tallyfit.sources.tables import schema_of
 
@@ -78,30 +78,25 @@ def _search_in_place(
 def _search_by_cell(queries: DataFrame, tiling: Tiling, k: int, limits: SearchLimits) -> DataFrame:
     if k > tiling.k:
         raise ValueError(f"these donors were laid out for {tiling.k} neighbours at most")
-    spaces = tiling.spaces
 
     def search(some: pa.Table, tile: pa.Table) -> pa.Table:
         hits, _ = _nearest_rows(some, *unpack(tile), k)
         return hits
 
-    def search_and_forward(some: pa.Table, tile: pa.Table) -> pa.Table:
-        """The hits in the home tile, and a copy of each query for every other cell in reach."""
+    def search_home(some: pa.Table, tile: pa.Table) -> pa.Table:
+        """The hits in the home tile, and each query with the radius that they leave it."""
         hits, radius = _nearest_rows(some, *unpack(tile), k)
-        space = space_of(spaces, some)
-        query, leaf, _ = space.tree.leaves_within(to_matrix(some["point"]), radius)
-        onward = some.select([*_QUERY, "point", "tile"]).rename_columns({"tile": "home"})
-        onward = onward.append_column("radius", [radius]).take(query)
-        onward = onward.append_column("tile", [space.cells(leaf)])
-        elsewhere = onward.filter(onward["tile"].to_numpy() != onward["home"].to_numpy())
-        return pa.concat_tables([hits, elsewhere], promote_options="default")
-
-    route = {"point": "array<double>", "home": "bigint", "radius": "double", "tile": "bigint"}
+        bounded = some.select([*_QUERY, "point", "tile"]).rename_columns({"tile": "home"})
+        bounded = bounded.append_column("radius", [radius])
+        return pa.concat_tables([hits, bounded], promote_options="default")
+
+    route = {"point": "array<double>", "home": "bigint", "radius": "double"}
     visits, schema = tiling.home_visits(queries, limits), f"{_HITS}, {schema_of(route)}"
-    at_home = pin(meet(visits, tiling.tiles, search_and_forward, schema, limits.task_queries))
-    onward = at_home.where("tile IS NOT NULL").select(*_QUERY, *route)
+    at_home = pin(meet(visits, tiling.tiles, search_home, schema, limits.task_queries))
+    onward = at_home.where("home IS NOT NULL").select(*_QUERY, *route)
     visits = tiling.farther_visits(onward, limits)
     farther = meet(visits, tiling.tiles, search, _HITS, limits.task_queries)
-    return at_home.where("tile IS NULL").drop(*route).union(farther)
+    return at_home.where("home IS NULL").drop(*route).union(farther)
 
 
 def _nearest_rows(

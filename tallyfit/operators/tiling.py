@@ -161,15 +161,31 @@ class Tiling:
         routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, tile bigint")
         return self._through_subtrees(pin(routed), descend, limits)
 
-    def farther_visits(self, visits: DataFrame, limits: SearchLimits) -> DataFrame:
-        """Turn pinned visits of cells into visits of the tiles in reach, other than ``home``."""
+    def farther_visits(self, queries: DataFrame, limits: SearchLimits) -> DataFrame:
+        """A copy of each query for every ``tile`` within its ``radius``, other than its ``home``.
+
+        A query may reach every cell, so a task hands on its copies in bounded portions.
+        """
+        spaces = self.spaces
+
+        def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                home, radius = batch["home"].to_numpy(), batch["radius"].to_numpy()
+                points, numbers = to_matrix(batch["point"]), home >> 2 * _BITS
+                for space in (spaces[number] for number in np.unique(numbers)):
+                    own = np.flatnonzero(numbers == space.number)
+                    for query, leaf, _ in space.tree.portions_within(points[own], radius[own]):
+                        cells, asking = space.cells(leaf), own[query]
+                        away = cells != home[asking]
+                        yield batch.take(asking[away]).append_column("tile", pa.array(cells[away]))
 
         def spread(some: pa.Table, tree: KdTree) -> pa.Table:
             query, leaf, _ = tree.leaves_within(to_matrix(some["point"]), some["radius"].to_numpy())
             moved = _moved(some.take(query), leaf)
             return moved.filter(moved["tile"].to_numpy() != moved["home"].to_numpy())
 
-        return self._through_subtrees(visits, spread, limits)
+        visits = queries.mapInArrow(forward, f"{queries.schema.toDDL()}, tile bigint")
+        return self._through_subtrees(pin(visits), spread, limits)
 
     def _through_subtrees(
         self, visits: DataFrame, step: Callable[[pa.Table, KdTree], pa.Table], limits: SearchLimits

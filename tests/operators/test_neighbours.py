@@ -156,3 +156,22 @@ def test_queries_that_reach_every_leaf_take_bounded_memory():
     assert peak < 25 * 2**20
     for i in range(0, len(queries), 30):
         assert list(hits.point[hits.query == i]) == nearest_by_brute_force(queries[i], donors, 5)
+
+
+def test_visits_to_every_cell_are_made_in_bounded_portions(spark, monkeypatch):
+    points, limits = np.random.default_rng(0).random((4_000, 2)), SearchLimits(cell_donors=64)
+    table = as_table(spark, points)
+    tiling = Tiling.of(table, table, 5, limits)
+    at_home = tiling.home_visits(table, limits).withColumnRenamed("tile", "home")
+    queries = at_home.withColumn("radius", F.lit(np.inf))
+    steps, map_in_arrow = [], type(table).mapInArrow
+
+    def watched(df, step, schema):
+        steps.append(step)
+        return map_in_arrow(df, step, schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", watched)
+    visits, n_cells = tiling.farther_visits(queries, limits), (tiling.spaces[0].tree.left < 0).sum()
+    sizes = [len(batch) for batch in steps[0](queries.toArrow().combine_chunks().to_batches())]
+    assert visits.select("id", "tile").distinct().count() == len(points) * (n_cells - 1)
+    assert sum(sizes) == len(points) * (n_cells - 1) > 2**18 and max(sizes) <= 2**16
