@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import Features, as_features, column, literal, sum_sql
-from tallyfit.operators.blocks import Blocks, Merge, add_each, cached_blocks
+from tallyfit.operators.blocks import (
+    Blocks,
+    Merge,
+    add_each,
+    aggregate_rows,
+    cached_blocks,
+)
 from tallyfit.operators.joins import Lookup, shuffle_join
 from tallyfit.operators.linear import INTERCEPT, LinearModel
 from tallyfit.operators.moments import Moments
@@ -196,6 +202,46 @@ class SparseDesign:
         n_indicators = np.bincount(self._category[levels - n_numbers], minlength=1).tolist()
         return SparseDesign(self._blocks.mapped(renumbered), len(numbers), n_indicators)
 
+    @property
+    def widest_category(self) -> np.ndarray:
+        """The numbers of the features of the category with the most indicators."""
+        widest = np.bincount(self._category, minlength=1).argmax()
+        return len(self._number_means) + np.flatnonzero(self._category == widest)
+
+    def shares(self, indicators: np.ndarray) -> np.ndarray:
+        """The share of the rows that sets each of the features with these numbers."""
+        return self._shares[indicators - len(self._number_means)]
+
+    def level_sums(self, summarise: Callable[[np.ndarray, np.ndarray, np.ndarray], Any]) -> Any:
+        """Group the rows by their level of the :attr:`widest_category`, and add up summaries.
+
+        ``summarise`` gets, for some levels, whether they have an indicator, their numbers of rows,
+        and their means of the centred label and of all other standardised features.
+        """
+        own, n_numbers = self.widest_category, len(self._number_means)
+        centres = np.append(self.label_mean, self._number_means).tolist()
+        numbers = [f"x{i}" for i in range(len(centres))]
+        places = [f"place{i}" for i in range(self._category.max() + 1)]
+        level = places[self._category[own[0] - n_numbers]]
+        rest = np.setdiff1d(np.arange(self.width), own + 1)
+        flags = (
+            f"IF({places[self._category[number - n_numbers]]} = {number}, n, 0)"
+            for number in rest[len(numbers) :] - 1
+        )
+        totals = [F.expr(f"sum({sql}) AS total{i}") for i, sql in enumerate([*numbers, *flags])]
+        layout = [f"{level} < {self.width - 1}", "n", *(f"total{i} / n" for i in range(len(rest)))]
+        offsets, per_unit, names = self._offsets[rest], self._per_unit[rest], [*numbers, *places]
+
+        def standardised(block: np.ndarray) -> Any:
+            return summarise(block[:, 0] == 1, block[:, 1], (block[:, 2:] - offsets) * per_unit)
+
+        with self._blocks.mapped(lambda block: block[:, : len(names)]).as_table(names) as rows:
+            sums = (F.sum(F.col(x) - at).alias(x) for x, at in zip(numbers, centres, strict=True))
+            # Rows stay narrow in both shuffles; a column per indicator comes only after them.
+            cells = rows.groupBy(places).agg(F.count("*").alias("n"), *sums).repartition(level)
+            levels = cells.groupBy(level).agg(F.sum("n").alias("n"), *totals)
+            return aggregate_rows(levels, layout, standardised)
+
     def products(self, weights: np.ndarray, respond: Respond) -> Products:
         """One pass, in which ``respond`` gets ``Z weights`` for each row of ``weights``."""
         means, width = self._number_means, self.width

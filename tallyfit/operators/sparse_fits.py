@@ -1,7 +1,8 @@
 """Least squares and logistic regression on a sparse design, at one Spark aggregation per step.
 
-Up to ``DENSE_WIDTH`` columns, tasks sum all cross-products, which takes the fewest passes. Wider
-designs are only ever multiplied by vectors. Both ways end at the same weights.
+Up to ``DENSE_WIDTH`` columns, tasks sum all cross-products, which takes the fewest passes. Least
+squares does so too if only one category makes the design wider. Other wide designs are only ever
+multiplied by vectors. All ways end at the same weights.
 """
 
 from __future__ import annotations
@@ -35,13 +36,61 @@ def fit_least_squares(design: SparseDesign) -> np.ndarray:
     """The standardised weights of least squares; those of smallest norm if they are not unique."""
     if not design.n:
         return np.zeros(design.width)
-    if design.width > DENSE_WIDTH:
+    if design.width - len(design.widest_category) > DENSE_WIDTH:
         return _lsqr(design)
+    if design.width > DENSE_WIDTH:
+        return _within_levels(design)
     mean = design.label_mean
     sums = design.dense_sums(lambda z, labels: z[:, 1:].T @ np.hstack([labels - mean, z[:, 1:]]))
     return np.append(mean, np.linalg.pinv(sums[:, 1:], RANK_TOLERANCE, hermitian=True) @ sums[:, 0])
 
 
+def _within_levels(design: SparseDesign) -> np.ndarray:
+    """Fit the other features within the levels of the widest category (Frisch and Waugh, 1933).
+
+    A level's effect is then its mean residual, so the passes are few and fixed, and only the last
+    one returns a vector with an entry per level. Whatever the rows leave open, such as the slope of
+    a feature that is constant within every level, is chosen to give the smallest norm.
+    """
+    n, mean, levels = design.n, design.label_mean, design.widest_category
+    others = np.setdiff1d(np.arange(design.width - 1), levels)
+
+    def of_rows(z: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        values = np.hstack([labels - mean, z[:, 1:]])
+        return values.T @ values
+
+    def of_levels(is_set: np.ndarray, counts: np.ndarray, means: np.ndarray) -> np.ndarray:
+        """Cross-products weighted by rows, by the indicators' variances, and of the base level."""
+        values = np.column_stack([means, np.ones(len(means))])
+        variances = is_set * counts / n * (1 - counts / n)
+        return np.array([values.T * weight @ values for weight in (counts, variances, ~is_set)])
+
+    total = design.narrowed(others).dense_sums(of_rows)
+    between, level_norm, base = design.level_sums(of_levels)
+    within = total - between[:-1, :-1]
+    spreads, axes = np.linalg.eigh(within[1:, 1:])
+    is_fixed = spreads > RANK_TOLERANCE * np.trace(total[1:, 1:])
+    slopes = axes[:, is_fixed] @ (within[0, 1:] @ axes[:, is_fixed] / spreads[is_fixed])
+
+    # A level's effect is its means, and a one, times this mix: 1, -slopes, -(the base's residual).
+    mix = np.concatenate([[1], -slopes, [0]])
+    free = np.pad(axes[:, ~is_fixed], [(1, 1), (0, 0)])
+    if base.any():
+        mix[-1], free[-1] = -base[-1] @ mix, -base[-1] @ free
+    else:
+        free = np.column_stack([free, np.eye(len(mix))[-1]])
+    norm = level_norm + np.diag(np.pad(np.ones(len(others)), 1))
+    mix -= free @ np.linalg.pinv(free.T @ norm @ free, hermitian=True) @ free.T @ norm @ mix
+
+    weights = np.zeros(design.width)
+    weights[0], weights[1 + others] = mean, -mix[1:-1]
+    [sums], _, _ = design.products(weights, lambda labels, scores: (labels - scores, 0))
+    shares = design.shares(levels)
+    weights[1 + levels] = sums[1 + levels] * (1 - shares) / n
+    weights[1 + levels] += np.sqrt(shares * (1 - shares)) * mix[-1]
+    return weights
+
+
 def _lsqr(design: SparseDesign, tolerance: float = 1e-12) -> np.ndarray:
     """LSQR (Paige and Saunders, 1982), whose steps all lie in the span of the rows.
 
