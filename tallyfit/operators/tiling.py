@@ -31,6 +31,10 @@ _BITS = 20
 _LISTED_TILES = 1_000
 # With unknown queries, each single gap is taken to be this common, as a share of the donors.
 _LIKELY_GAPS = 0.1
+# A task packs about this many coordinates at a time.
+_PACKED_AT_ONCE = 2**17
+# With very many cells it takes more, so that a packed row has about this many donors at least.
+_PACKED_PER_CELL = 32
 _BOUNDS = {"low": "min", "high": "max", "known": "max"}
 _TILES = "tile bigint, ids binary, points binary"
 _TREES = "tile bigint, tree binary"
@@ -88,9 +92,12 @@ class Tiling:
     ) -> Tiling:
         """Tile the donors to suit these queries, or any that may come."""
         spaces = _choose_spaces(queries, donors, limits)
+        width = max((len(space.axes) for space in spaces), default=1)
+        n_cells = max((np.count_nonzero(space.tree.left < 0) for space in spaces), default=1)
+        at_once = min(max(_PACKED_AT_ONCE // width, _PACKED_PER_CELL * n_cells), limits.task_donors)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, limits.task_donors):
+            for chunk in in_chunks(batches, at_once):
                 for group, own in split_by(chunk, "group").items():
                     ids, points = own["id"].to_numpy(), to_matrix(own["point"])
                     for space in (space for space in spaces if space.group == group):

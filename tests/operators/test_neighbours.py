@@ -175,3 +175,11 @@ def test_visits_to_every_cell_are_made_in_bounded_portions(spark, monkeypatch):
     sizes = [len(batch) for batch in steps[0](queries.toArrow().combine_chunks().to_batches())]
     assert visits.select("id", "tile").distinct().count() == len(points) * (n_cells - 1)
     assert sum(sizes) == len(points) * (n_cells - 1) > 2**18 and max(sizes) <= 2**16
+
+
+def test_a_task_packs_its_donors_a_few_at_a_time(spark):
+    point = "array(double(id), double(id % 7), 0D, 1D) AS point"
+    donors = spark.range(0, 150_000, 1, 1).selectExpr("0 AS group", "id", point)
+    tiles = Tiling.of(donors, donors, 5, SearchLimits(cell_donors=200_000)).tiles
+    sizes = [n for [n] in tiles.selectExpr("length(ids) DIV 8").collect()]
+    assert sum(sizes) == 150_000 and max(sizes) <= 50_000
