@@ -31,6 +31,8 @@ _BITS = 20
 _LISTED_TILES = 1_000
 # With unknown queries, each single gap is taken to be this common, as a share of the donors.
 _LIKELY_GAPS = 0.1
+# Sending a query to a further cell and searching there costs as much as copying so many donors.
+_VISIT_COST = 8
 # A task packs about this many coordinates at a time.
 _PACKED_AT_ONCE = 2**17
 # With very many cells it takes more, so that a packed row has about this many donors at least.
@@ -260,9 +262,9 @@ def _choose_spaces(
 ) -> list[Space]:
     """The full space of every group, and a projection for each pattern of gaps that earns one.
 
-    A query must look on both sides of every cut along a coordinate that it lacks. If the queries
-    with one pattern would so be copied more often than there are donors, the donors are instead
-    copied once, and cut along the other coordinates only.
+    A query must look on both sides of every cut along a coordinate that it lacks. If these visits
+    by the queries with one pattern would cost more than a copy of the donors, the donors are
+    instead copied once, and cut along the other coordinates only.
     """
 
     def common_patterns() -> list[tuple]:
@@ -294,8 +296,11 @@ def _choose_spaces(
     for group, space in full.items() if queries is None else ():
         single_gaps = ~np.eye(len(space.axes), dtype=bool)
         common += [(group, has, _LIKELY_GAPS * sizes[group]) for has in single_gaps]
+    # Visits that are only guessed at count for less, since a saved copy takes disk for good.
+    cost = 1 if queries is None else _VISIT_COST
     for group, has, n in common[: limits.projections]:
-        if group in full and n * (full[group].tree.fan_out(np.array(has)) - 1) > sizes[group]:
+        visits = n * (full[group].tree.fan_out(np.array(has)) - 1) if group in full else 0
+        if cost * visits > sizes.get(group, 0):
             add_space(group, np.array(has))
     return spaces
 

@@ -183,3 +183,10 @@ def test_a_task_packs_its_donors_a_few_at_a_time(spark):
     tiles = Tiling.of(donors, donors, 5, SearchLimits(cell_donors=200_000)).tiles
     sizes = [n for [n] in tiles.selectExpr("length(ids) DIV 8").collect()]
     assert sum(sizes) == 150_000 and max(sizes) <= 50_000
+
+
+def test_rare_gaps_earn_a_projection_before_their_visits_outnumber_the_donors(spark):
+    donors = np.random.default_rng(0).random((3_000, 2)) * [1e6, 1]
+    queries = as_table(spark, donors[:20] * [np.nan, 1])
+    tiling = Tiling.of(queries, as_table(spark, donors), 5, SearchLimits(cell_donors=64))
+    assert [list(space.axes) for space in tiling.spaces] == [[True, True], [False, True]]
