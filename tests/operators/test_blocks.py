@@ -47,3 +47,13 @@ def test_no_task_reads_more_than_its_share_of_a_design(spark, monkeypatch):
     rows = spark.range(0, 5_000, 1, 1).selectExpr("double(id) AS x", "double(id % 7) AS y")
     with sparse.sparse_design(rows, sparse.SparseEncoding.fit(rows, ["x"], []), "y") as design:
         assert design.dense_sums(lambda z, _: [len(z)]) == [500] * 10
+
+
+def test_many_partial_results_are_merged_by_the_workers_that_made_them(spark, monkeypatch):
+    driver = os.getpid()
+
+    def pools(*parts):
+        return set().union(*parts, [os.getppid()] if os.getpid() != driver else [])
+
+    monkeypatch.setattr("tallyfit.operators.blocks.FAN_IN", 3)
+    assert len(aggregate_batches(spark.range(0, 20, 1, 20), lambda _: pools(), pools)) == 1
