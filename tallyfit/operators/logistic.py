@@ -32,7 +32,10 @@ MAX_SAMPLES = 52
 # changes the cost of a pass, but not where a fit ends.
 _HESSIAN_BUDGET = 60_000
 _GRADIENT_ONLY_PASSES = 12
-_CELLS_AT_ONCE = 2**17
+# So many cells of a pass stay in the processor's cache.
+_CELLS_AT_ONCE = 2**15
+# From this many models on, those that differ in one column share the work on the others.
+_SHARING_MODELS = 8
 # The columns of a cached row: a one and the features, the label, and its two sets of samples.
 _INPUTS, _LABEL, _FITTED, _HELD_OUT = slice(-3), -3, -2, -1
 
@@ -297,31 +300,157 @@ def _add_all(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray
     return [a + b for a, b in zip(left, right, strict=True)]
 
 
+class _Sums:
+    """The losses, gradients and any Hessians of a batch, as the rows of each class are added.
+
+    With ``sign`` -1 for class 1, every row's loss is ln(1 + e^margin) for a margin of sign * score.
+    """
+
+    def __init__(self, batch: _Batch):
+        self._raw, self._columns = batch.raw, batch.hessian_columns
+        self._losses, self._gradients = np.zeros(len(batch.raw)), np.zeros_like(batch.raw)
+        self._hessians = [np.zeros((len(used), len(used))) for used in self._columns]
+
+    def add(self, block: np.ndarray, rows: np.ndarray, sign: int, weight: float) -> None:
+        # A loop over the models is worth longer rows, even if these leave the cache.
+        cells, signed = _CELLS_AT_ONCE * (4 if self._columns else 1), sign * self._raw
+        for part in _slices(len(rows), cells // max(signed.shape)):
+            inputs = block.take(rows[part], 0)[:, _INPUTS]
+            wrong, total, excess = _chances(signed @ inputs.T)
+            self._losses += weight * (_log_sums(total) + excess.sum(1))
+            self._gradients += sign * weight * (wrong @ inputs)
+            if self._columns:
+                inputs, roots = inputs.T.copy(), np.sqrt(weight * wrong / total)
+                for hessian, used, root in zip(self._hessians, self._columns, roots, strict=True):
+                    rooted = inputs[used] * root
+                    hessian += rooted @ rooted.T
+
+    def result(self) -> list[np.ndarray]:
+        return [self._losses, self._gradients, *self._hessians]
+
+
+class _SharedSums:
+    """:class:`_Sums` of models that each add a column to the same others, in their columns only.
+
+    The products of the common columns serve all models. Rows that agree in these columns are of
+    only two kinds to a model that adds a 0/1 column, so it takes each kind once, with its count.
+    """
+
+    def __init__(self, raw: np.ndarray, used: np.ndarray, is_own: np.ndarray):
+        self._raw, self._used = raw, used
+        self._common, self._own = used[0, ~is_own[0]], used[is_own]
+        # The sums list a model's own column last; these are the places of its columns there.
+        position = np.full(raw.shape[1], len(self._common))
+        position[self._common] = np.arange(len(self._common))
+        self._places = position[used]
+        self._losses, self._gradients = np.zeros(len(raw)), np.zeros(used.shape)
+        self._upper = np.zeros((*used.shape, used.shape[1]))
+
+    @classmethod
+    def of(cls, batch: _Batch) -> _SharedSums | None:
+        columns = batch.hessian_columns
+        if len(columns) < _SHARING_MODELS or len(set(map(len, columns))) > 1:
+            return None
+        used = np.array(columns)
+        is_own = np.bincount(used.ravel())[used] < len(used)
+        return cls(batch.raw, used, is_own) if (is_own.sum(1) == 1).all() else None
+
+    def add(self, block: np.ndarray, rows: np.ndarray, sign: int, weight: float) -> None:
+        common = block[:, self._common].take(rows, 0)
+        order = np.argsort(common @ np.cos(np.arange(common.shape[1])))
+        common, own = common.take(order, 0), block.take(rows[order], 0).T[self._own]
+        firsts = np.flatnonzero(np.append(True, (common[1:] != common[:-1]).any(1)))
+        is_counted = np.zeros(len(own), bool)
+        if 3 * len(firsts) < len(rows):
+            is_counted = ((own == 0) | (own == 1)).all(1)
+            ones = np.add.reduceat(own, firsts, 1)[is_counted]
+            for value, counts in enumerate([np.diff(firsts, append=len(rows)) - ones, ones]):
+                values = np.full_like(counts, value)
+                self._add(is_counted, common[firsts], values, counts, sign, weight)
+        self._add(~is_counted, common, own[~is_counted], None, sign, weight)
+
+    def _add(
+        self,
+        models: np.ndarray,
+        common: np.ndarray,
+        own: np.ndarray,
+        counts: np.ndarray | None,
+        sign: int,
+        weight: float,
+    ) -> None:
+        if not len(own):
+            return
+        signed, (low, high) = sign * self._raw[models], np.triu_indices(len(self._common))
+        slopes, own_slopes = signed[:, self._common], signed[range(len(own)), self._own[models]]
+        losses, inner = np.zeros(len(own)), np.zeros((len(own), len(low)))
+        gradients, border = np.zeros((2, len(own), len(self._common) + 1))
+        for part in _slices(len(common), _CELLS_AT_ONCE // max(inner.shape)):
+            shared, added = common[part].T.copy(), own[:, part]
+            margins = slopes @ shared
+            margins += own_slopes[:, None] * added
+            wrong, total, excess = _chances(margins)
+            if counts is None:
+                losses += _log_sums(total) + excess.sum(1)
+            else:
+                losses += np.vecdot(np.log(total) + excess, counts[:, part])
+                wrong *= counts[:, part]
+            curvatures = np.divide(wrong, total, out=total)
+            inner += curvatures @ (shared[low] * shared[high]).T
+            curvatures *= added
+            for sums, factors in ((gradients, wrong), (border, curvatures)):
+                sums[:, :-1] += factors @ shared.T
+                sums[:, -1] += np.vecdot(factors, added)
+        self._losses[models] += weight * losses
+        self._gradients[models] += sign * weight * gradients
+        self._upper[np.flatnonzero(models)[:, None], low, high] += weight * inner
+        self._upper[models, :, -1] += weight * border
+
+    def result(self) -> list[np.ndarray]:
+        model, places = np.arange(len(self._raw))[:, None], self._places
+        gradients = np.zeros_like(self._raw)
+        gradients[model, self._used] = self._gradients[model, places]
+        ends = places[:, :, None], places[:, None]
+        hessians = self._upper[model[:, None], np.minimum(*ends), np.maximum(*ends)]
+        return [self._losses, gradients, *hessians]
+
+
 def _derivatives(block: np.ndarray, batches: list[_Batch]) -> list[np.ndarray]:
     """Per batch: the models' losses, their gradients, then any Hessians, all for raw features."""
-    sums = []
+    found, labels, fitted = [], block[:, _LABEL].copy(), block[:, _FITTED].copy()
     for batch in batches:
-        rows = np.flatnonzero(_has(block[:, _FITTED], batch.sample))
-        losses, gradients = np.zeros(len(batch.raw)), np.zeros_like(batch.raw)
-        hessians = [np.zeros((len(used), len(used))) for used in batch.hessian_columns]
-        at_once = max(_CELLS_AT_ONCE // max(batch.raw.shape), 64)
-        for first in range(0, len(rows), at_once):
-            some = block.take(rows[first : first + at_once], 0)
-            is_positive = some[:, _LABEL] == batch.positive
-            weight = np.where(is_positive, batch.class_weights[1], batch.class_weights[0])
-            # With class 1 rows negated, every row's loss is ln(1 + e^margin).
-            signed = np.ascontiguousarray(some[:, _INPUTS].T) * np.where(is_positive, -1.0, 1.0)
-            margin = batch.raw @ signed
-            odds = np.exp(np.clip(margin, -100, 100))
-            total = odds + 1
-            losses += np.maximum(np.log(total), margin, out=margin) @ weight
-            wrong = np.divide(odds, total, out=odds)
-            gradients += wrong @ (signed * weight).T
-            for i, used in enumerate(batch.hessian_columns):
-                rooted = signed[used] * np.sqrt(weight * wrong[i] / total[i])
-                hessians[i] += rooted @ rooted.T
-        sums += [losses, gradients, *hessians]
-    return sums
+        sums = _SharedSums.of(batch) or _Sums(batch)
+        is_fitted, is_positive = _has(fitted, batch.sample), labels == batch.positive
+        for label, weight in enumerate(batch.class_weights):
+            rows = np.flatnonzero(is_fitted & (is_positive == label))
+            sums.add(block, rows, 1 - 2 * label, weight)
+        found += sums.result()
+    return found
+
+
+def _slices(length: int, at_once: int) -> Iterator[slice]:
+    at_once = max(at_once, 64)
+    return (slice(first, first + at_once) for first in range(0, length, at_once))
+
+
+def _chances(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chance of the wrong class, 1 + e^margin, and the loss lost by capping margins at 100.
+
+    The margins are overwritten.
+    """
+    excess = np.zeros((len(margins), 1))
+    if not -100 <= margins.min() <= margins.max() <= 100:
+        excess = np.maximum(margins - 100, 0)
+        margins.clip(-100, 100, out=margins)
+    odds = np.exp(margins, out=margins)
+    total = odds + 1
+    return np.divide(odds, total, out=odds), total, excess
+
+
+def _log_sums(totals: np.ndarray) -> np.ndarray:
+    """Each row's sum of logarithms, of which one serves six capped totals without overflow."""
+    grouped = totals.shape[1] // 6 * 6
+    products = totals[:, :grouped].reshape(len(totals), 6, grouped // 6).prod(1)
+    return np.log(products).sum(1) + np.log(totals[:, grouped:]).sum(1)
 
 
 def _confusions(block: np.ndarray, batches: list[_Batch], log_odds: float) -> np.ndarray:
