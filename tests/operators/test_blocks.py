@@ -57,3 +57,15 @@ def test_many_partial_results_are_merged_by_the_workers_that_made_them(spark, mo
 
     monkeypatch.setattr("tallyfit.operators.blocks.FAN_IN", 3)
     assert len(aggregate_batches(spark.range(0, 20, 1, 20), lambda _: pools(), pools)) == 1
+
+
+def test_blocks_are_cached_in_small_arrays_and_come_back_whole(spark):
+    layout = [f"11 * id + {i}" for i in range(11)]
+    with cached_blocks(spark.range(0, 60_001, 1, 1), layout) as blocks:
+        found = blocks.aggregate(lambda block: [block])
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        sizes = [len(array) for array in cached[max(cached)].first().buffers()]
+    # From half a megabyte on, the JVM may give an array whole heap regions of its own.
+    assert sum(sizes) > 2**22 and max(sizes) < 2**19
+    assert list(map(len, found)) == [10_000] * 6 + [1]
+    assert (np.vstack(found).ravel() == np.arange(11 * 60_001)).all()
