Join the lines of multi-line CSV records while scanning

Symptom: listing_multiline_ingest spills to disk once a task's lines outgrow its memory.
Evidence: read_records regrouped every multi-line record with collect_list, which sorts all of a task's lines on both sides of a shuffle (1,400,004 rows, 92 MB for 1.4 million listings); with less execution memory only those two stages spilled.
Fix: The scan joins a record's lines batch by batch once both readings of the quotes agree; only records before that point or across a batch edge are still regrouped.
Effect: at 1 GB of input CPU 1258 -> 975 s, shuffle 2.15 -> 1.20 GB, spill 0.90 -> 0.00 GB, read 4.30 -> 3.55 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5347 -> 4175 s, shuffle 12.91 -> 7.21 GB, spill 5.41 -> 0.00 GB, read 25.99 -> 21.66 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1182 -> 910 s, shuffle 2.09 -> 1.17 GB, spill 0.88 -> 0.00 GB, read 4.27 -> 3.56 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,6 +4,10 @@ Whether a line break ends a record depends on every quote before it, which a tas
 file has not seen. But there are only two possibilities: its split begins inside quotes or outside.
 So each task scans its lines both ways. A prefix scan over one summary per split then tells which
 way was right, and how many lines and records came before.
+
+The two ways usually agree from the first closing quote on, and from there the task joins the lines
+of each record as they pass. Only the records before that point, and those that cross the edge of a
+batch, are put together by a shuffle.
 """
 
 from __future__ import annotations
@@ -49,7 +53,7 @@ def read_records(
         F.concat(F.lit('"'), "line").rlike(ends_open).alias("stays_open"),
     )
     head = "file_path string, split bigint"
-    counters = ", ".join(f"{name} bigint" for name in _SCANNED)
+    counters = ", ".join(f"{name} bigint" for name in (*_SCANNED, "breaks"))
     scanned = store(marked.mapInArrow(_scan_both_ways, f"{head}, line string, {counters}"))
     last_lines = scanned.groupBy(*_SPLIT).agg(*(F.max_by(c, "place").alias(c) for c in _SCANNED))
     starts = pin(last_lines.groupBy("file_path").applyInArrow(_scan_splits, f"{head}, {_STARTS}"))
@@ -57,7 +61,7 @@ def read_records(
     placed = placed.selectExpr(
         "file_path",
         "records_before + IF(way = 0, begun_0, begun_1) - 1 AS record_no",
-        "lines_before + place AS line_no",
+        "lines_before + place - breaks AS line_no",
         "line",
         "IF(way = 0, quotes_0, quotes_1) = 0 OR record_no = unclosed AS is_whole",
     )
@@ -87,8 +91,27 @@ def _scan_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 begins, found[f"quotes_{way}"] = _scan(lines, last[f"quotes_{way}"] >= 2)
                 found[f"begun_{way}"] = last[f"begun_{way}"] + np.cumsum(begins)
             last = {name: values[-1] for name, values in found.items()}
-            kept = {name: lines[name] for name in (*_SPLIT, "line")}
-            yield pa.record_batch(kept | {name: found[name] for name in _SCANNED})
+            yield _join_settled(lines, found)
+
+
+def _join_settled(lines: pa.RecordBatch, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each record that begins and ends among these lines in both ways.
+
+    It has the ``place`` of its last line and holds so many line ``breaks``. Other lines stay apart.
+    """
+    quotes = found["quotes_0"] | found["quotes_1"]
+    begins, ends = quotes % 2 == 0, quotes < 2
+    is_settled = np.logical_or.accumulate(begins) & np.logical_or.accumulate(ends[::-1])[::-1]
+    edges = np.append(np.flatnonzero(begins | ~is_settled), len(lines))
+    lasts = edges[1:] - 1
+    rows = {name: lines[name][: len(lasts)] for name in _SPLIT}
+    rows["line"] = pc.binary_join(
+        pa.ListArray.from_arrays(edges, lines["line"]), pa.scalar("\n", lines["line"].type)
+    )
+    rows |= {name: found[name][lasts] for name in _SCANNED}
+    for way in "01":
+        rows[f"quotes_{way}"][is_settled[lasts]] = 0
+    return pa.record_batch(rows | {"breaks": np.diff(edges) - 1})
 
 
 def _scan(lines: pa.RecordBatch, is_open: bool) -> tuple[np.ndarray, np.ndarray]:

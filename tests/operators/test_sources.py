@@ -9,9 +9,12 @@ from datetime import datetime
 
 import pytest
 
+from tallyfit.operators import joins
 from tallyfit.sources.delimited import read_delimited, read_whitespace, split_quoted
 from tallyfit.sources.outputs import latest, publish
+from tallyfit.sources.records import read_records
 from tallyfit.sources.tables import Table
+from tests.shuffles import shuffled_rows
 
 
 def test_delimited_files_with_declared_or_inferred_types(spark, tmp_path):
@@ -87,6 +90,33 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     assert sorted(row[1:] for row in got.collect()) == wanted[1:]
 
 
+def test_only_records_at_the_edge_of_a_split_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20)
+    records = [f'{n},"first\nsecond, {n}"' for n in range(3_000)]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    got = read_records(session, str(tmp_path))
+    assert 0 < sum(shuffled_rows(got)) < 30
+    wanted = [(n, 2 * n + 1, record) for n, record in enumerate(records)]
+    assert sorted(row[1:] for row in got.collect()) == wanted
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 10_000])
+def test_odd_records_do_not_depend_on_where_batches_end(spark, tmp_path, batch_rows):
+    # Made up for the test: repeats, blank lines, empty fields and a quote that is never closed.
+    text = b'"n",x\n1,"a\nb"\n1,"a\nb"\n\n\r\n,"\n\n"\r\n,\n2,"c\nd","open\n\n3,e\n'
+    for name, content in {"a": text, "b": text, "empty": b""}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    whole = [(0, 1, '"n",x'), (1, 2, '1,"a\nb"'), (2, 4, '1,"a\nb"'), (3, 8, ',"\n\n"')]
+    rest = [(4, 11, ","), (5, 12, '2,"c'), (5, 13, 'd","open'), (5, 15, "3,e")]
+    got = read_records(session, str(tmp_path)).collect()
+    assert sorted(row[1:] for row in got) == sorted((whole + rest) * 2)
+
+
 def test_whitespace_files(spark, tmp_path):
     path = tmp_path / "births.txt"
     path.write_text("age\tearly\n 30 \t TRUE\r\n\nNA maybe\n3kg FALSE\n30\n")
