Remove repeated listings once for the feature impact report

Symptom: price_feature_impact shuffles about nine times the bytes it reads when it has to train its model first.
Evidence: Training and the correlations each scanned the listings and removed repeats with an identical 107 MB shuffle, 214 of the 244 MB on 1.4 million listings.
Fix: The de-duplicated listings are kept on executor disk, not in memory, for both uses and released afterwards; with a saved model they are used once and not kept.
Effect: at 1 GB of input CPU 783 -> 748 s, shuffle 2.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3332 -> 3158 s, shuffle 20.13 -> 8.14 GB, spill 15.19 -> 5.06 GB, read 5.60 -> 9.36 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 618 -> 850 s, shuffle 2.43 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,12 +223,19 @@ def price_feature_impact(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Report the features that move the saved model's prediction most, with their correlations."""
-    model = saved_price_model(spark, data_dir, model_dir)
-    slopes = model.regression.coefficients
-    strongest = ranked({name: abs(slope) for name, slope in slopes.items()})
-    top = strongest[:REPORTED_FEATURES]
-    listings = model.score(priced_listings(spark, data_dir, RAW_INPUTS))
-    correlations = moments(listings, [*top, "price"]).correlations("price")
+    listings = priced_listings(spark, data_dir, RAW_INPUTS)
+    if not model_dir:
+        # Training starts from the same plan, so Spark removes the repeats once for both uses.
+        listings.persist(StorageLevel.DISK_ONLY)
+    try:
+        model = saved_price_model(spark, data_dir, model_dir)
+        slopes = model.regression.coefficients
+        strongest = ranked({name: abs(slope) for name, slope in slopes.items()})
+        top = strongest[:REPORTED_FEATURES]
+        correlations = moments(model.score(listings), [*top, "price"]).correlations("price")
+    finally:
+        if not model_dir:
+            listings.unpersist()
     summary = small_table(
         spark,
         [

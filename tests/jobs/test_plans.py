@@ -10,8 +10,8 @@ from tallyfit.operators import joins
 from tallyfit.operators.splits import holdout
 from tallyfit.plans.accounts.revenue import shipment_group_stats, unit_loss_risk
 from tallyfit.plans.price.log_model import _filled_listings
-from tallyfit.plans.price.model import PriceModel
-from tallyfit.plans.price.preparation import RAW_INPUTS, property_groups, tidy_listings
+from tallyfit.plans.price.model import PriceModel, price_feature_impact
+from tallyfit.plans.price.preparation import RAW_INPUTS, property_groups, tidy, tidy_listings
 from tallyfit.plans.trials.arms import trial_welch_test
 from tallyfit.plans.wine.cultivar import wine_class_report
 from tallyfit.session import pin
@@ -76,6 +76,22 @@ def test_scoring_with_small_lookups_needs_no_shuffle(spark, data_dir, plan_of, m
     assert shuffles(plan) == 0 and "Python" not in plan and "NestedLoop" not in plan
 
 
+def test_feature_impact_removes_repeated_listings_once(spark, data_dir, plan_of, monkeypatch):
+    plans = []
+
+    def watched_tidy(listings, groups):
+        plans.append(plan_of(listings))
+        return tidy(listings, groups)
+
+    for module in ("preparation", "model"):
+        monkeypatch.setattr(f"tallyfit.plans.price.{module}.tidy", watched_tidy)
+    price_feature_impact(spark, data_dir)
+    training, scoring = plans
+    assert "StorageLevel(disk, 1 replicas)" in training
+    assert "StorageLevel(disk, 1 replicas)" in scoring
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_iterative_fits_release_their_cache(spark, data_dir):
     wine_class_report(spark, data_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -210,6 +210,14 @@ def test_feature_impact(run, listings, x_all, model_dir):
     assert_close(got.correlation, x[got.feature].corrwith(listings.price))
 
 
+def test_feature_impact_treats_copies_and_gaps_alike_without_a_saved_model(run, model_dir):
+    got = run(model.price_feature_impact).sort_values("place")
+    wanted = run(model.price_feature_impact, model_dir=model_dir).sort_values("place")
+    assert list(got.feature) == list(wanted.feature)
+    assert_close(got.coefficient, wanted.coefficient)
+    assert_close(got.correlation, wanted.correlation)
+
+
 def test_scores_from_json_files(run, listings, feed, x_all):
     got = run(model.price_json_model_score).sort_values("feed_id")
     y = listings.price
