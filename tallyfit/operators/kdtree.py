Keep donors with gaps in the cell of their neighbours

Symptom: credit_nearest_applications shuffles about eleven times the bytes it reads.
Evidence: Each pattern of missing numbers got a cell of its own that nearly every request had to visit, so 112,355 requests made 571,346 further visits (16 MB) and 1.75 million candidate hits (20 MB).
Fix: Cells set donors apart only for lacking the coordinate being cut; bounds are still measured on all donors, so the search stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 545 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 138 MB; at 6 GB of input CPU 4024 -> 2531 s, shuffle 8.97 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 512 MB; with hot keys, at 1 GB of input CPU 736 -> 554 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 138 MB.

@@ -1,8 +1,8 @@
 """A k-d tree over points with missing coordinates, searched for many points at a time.
 
 It cuts space into the cells that Spark partitions by, and finds neighbours inside a task. The
-distance is the mean squared difference over the coordinates that both points have. Points are
-first separated by which coordinates they lack, since that decides which distances apply.
+distance is the mean squared difference over the coordinates that both points have. Inside a task,
+points are first separated by which coordinates they lack, since that decides which distances apply.
 """
 
 from __future__ import annotations
@@ -52,8 +52,12 @@ class KdTree:
     leaf_size: int
 
     @classmethod
-    def build(cls, points: np.ndarray, leaf_size: int) -> KdTree:
-        """Split all nodes of a level at once, each at the mean of its widest coordinate."""
+    def build(cls, points: np.ndarray, leaf_size: int, gaps_first: bool = True) -> KdTree:
+        """Split all nodes of a level at once, each at the mean of its widest coordinate.
+
+        Without ``gaps_first``, the points that lack a coordinate are set apart only when it is the
+        next to be cut. Bounds are then looser, but the neighbours of a point lie in fewer leaves.
+        """
         coordinates, order = np.ascontiguousarray(points.T), np.arange(len(points))
         start, size = np.array([0]), np.array([len(points)])
         levels, n_nodes = [], 1
@@ -64,8 +68,13 @@ class KdTree:
             high = np.maximum.reduceat(held, firsts, axis=1).T
             lacking = np.add.reduceat(np.isnan(held), firsts, axis=1).T
             known = lacking < size[:, None]
-            mixed, width = (lacking * known).any(1), np.nan_to_num(high - low)
-            axis = np.where(mixed, (lacking * known).argmax(1), width.argmax(1))
+            gaps, width = lacking * known, np.nan_to_num(high - low)
+            if not gaps_first:
+                least, most = (f.reduceat(held, firsts, axis=1).T for f in (np.fmin, np.fmax))
+                width = np.nan_to_num(most - least)
+                gaps *= width == width.max(1, keepdims=True)
+            mixed = gaps.any(1)
+            axis = np.where(mixed, gaps.argmax(1), width.argmax(1))
             values = held[axis[node], np.arange(len(at))]
             mean = np.add.reduceat(values / size[node], firsts)
             inside = np.clip(mean, low[nodes, axis], np.nextafter(high[nodes, axis], -np.inf))

@@ -4,6 +4,9 @@ A *space* is the donors of one group, seen through some of their coordinates. A
 bounded sample cuts it into *cells*, whose exact bounds are then measured on all donors. A cell is
 stored as one *tile*. If one task cannot hold it, the executors cut it into tiles by a subtree of
 its own; subtrees stay in a table, so tiles are bounded however many donors there are.
+
+Donors with gaps share the cell of their complete neighbours unless they lack a coordinate that is
+cut. A cell for each pattern of gaps would have to be visited by nearly every query.
 """
 
 from __future__ import annotations
@@ -288,7 +291,7 @@ def _choose_spaces(
         points = to_matrix(samples[group].sort_by("id")["point"])
         axes = np.ones(points.shape[1], bool) if axes is None else axes
         per_cell = _SAMPLE_PER_CELL if sizes[group] > cell_size else len(points)
-        tree = KdTree.build(np.where(axes, points, np.nan), per_cell)
+        tree = KdTree.build(np.where(axes, points, np.nan), per_cell, gaps_first=False)
         spaces.append(Space(len(spaces), group, axes, tree))
         return spaces[-1]
 

@@ -72,6 +72,28 @@ def test_only_gaps_in_a_wide_coordinate_earn_a_projection(spark):
     assert [list(space.axes) for space in tiling.spaces] == [[True, True], [False, True]]
 
 
+def test_gaps_in_narrow_coordinates_cost_no_visits(spark):
+    random, limits = np.random.default_rng(0), SearchLimits(cell_donors=500)
+    donors, queries = (random.random((n, 4)) * [1e6, 1, 1, 1] for n in (4000, 200))
+    donors[:, 1:][random.random((4000, 3)) < 0.1] = np.nan
+    asking = as_table(spark, queries).withColumn("radius", F.lit(1e6))
+    tiling = Tiling.of(asking, as_table(spark, donors), 5, limits)
+    at_home = tiling.home_visits(asking, limits).withColumnRenamed("tile", "home")
+    assert tiling.farther_visits(at_home, limits).count() < 30
+
+
+def test_cells_treat_empty_points_and_repeated_ids_like_a_search_in_place(spark):
+    donors, queries = awkward_points(400, 4, 3), awkward_points(60, 4, 4)
+    donors[1::50] = queries[1::20] = np.nan
+    twice = as_table(spark, donors).union(as_table(spark, donors[:100]))
+    in_place, by_cell = (
+        sorted(knn_join(as_table(spark, queries), twice, 5, limits).drop("value").collect())
+        for limits in (IN_PLACE, SearchLimits(broadcast_queries=0, cell_donors=64))
+    )
+    assert by_cell == in_place
+    assert len(by_cell) == 5 * (~np.isnan(queries)).any(1).sum()
+
+
 def test_tiles_stay_bounded_when_the_cells_run_out(spark):
     limits = SearchLimits(cell_donors=100, task_donors=300, cells=2)
     for n in (1_000, 12_000):
