Shuffle neighbour hits once for ranking and joining

Symptom: credit_nearest_applications shuffles and sorts its winning hits a second time just to attach each request's file and line.
Evidence: Hits were ranked by (group, id, need) but joined by id, which moved 561,640 rows (8 MB) again on 400,000 applications.
Fix: The search by cell partitions its hits by id and they are ranked with the id first, so the join reuses both the partitioning and the order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 545 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 138 MB; at 6 GB of input CPU 4024 -> 2531 s, shuffle 8.97 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 512 MB; with hot keys, at 1 GB of input CPU 736 -> 554 s, shuffle 0.98 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 138 MB.

@@ -54,7 +54,8 @@ def knn_join(
     else:
         tiling = Tiling.of(queries, donors.select(*_DONOR), k, limits)
         hits = _search_by_cell(queries, tiling, k, limits)
-    closeness = Window.partitionBy(*_QUERY).orderBy("mean_square", "neighbour_id")
+    # With the id first, a join back to the queries needs no sort of its own.
+    closeness = Window.partitionBy("id", "group", "need").orderBy("mean_square", "neighbour_id")
     return hits.withColumn("place", F.row_number().over(closeness)).where(F.col("place") <= k)
 
 
@@ -96,7 +97,8 @@ def _search_by_cell(queries: DataFrame, tiling: Tiling, k: int, limits: SearchLi
     onward = at_home.where("home IS NOT NULL").select(*_QUERY, *route)
     visits = tiling.farther_visits(onward, limits)
     farther = meet(visits, tiling.tiles, search, _HITS, limits.task_queries)
-    return at_home.where("home IS NULL").drop(*route).union(farther)
+    # One shuffle by id serves both the ranking and a join back to the queries.
+    return at_home.where("home IS NULL").drop(*route).union(farther).repartition("id")
 
 
 def _nearest_rows(

@@ -9,6 +9,7 @@ import pytest
 from tallyfit.operators import joins
 from tallyfit.operators.splits import holdout
 from tallyfit.plans.accounts.revenue import shipment_group_stats, unit_loss_risk
+from tallyfit.plans.credit.uploads import credit_nearest_applications
 from tallyfit.plans.price.log_model import _filled_listings
 from tallyfit.plans.price.model import PriceModel, price_feature_impact
 from tallyfit.plans.price.preparation import RAW_INPUTS, property_groups, tidy, tidy_listings
@@ -92,6 +93,12 @@ def test_feature_impact_removes_repeated_listings_once(spark, data_dir, plan_of,
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_hits_are_shuffled_and_sorted_once(spark, data_dir, plan_of, large_plans):
+    plan = plan_of(credit_nearest_applications(spark, data_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\nInput .*neighbour_id", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_iterative_fits_release_their_cache(spark, data_dir):
     wine_class_report(spark, data_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
